@@ -17,7 +17,7 @@ from trovemart.functions.geo import on_earth
 from trovemart.functions.text import parse_number, without_byte_order_mark
 from trovemart.operators.constraints import ConstraintViolation
 from trovemart.operators.frames import computed_once
-from trovemart.operators.skew import spread
+from trovemart.operators.sizes import spread
 from trovemart.sources.scratch import materialize_measured
 from trovemart.sources.store import Store, Table
 
@@ -71,9 +71,9 @@ def parse_documents(files: DataFrame) -> DataFrame:
         F.transform(F.lit(list(FIELDS)), index_of).alias("indexes"),
         F.map_from_arrays(other_names, F.transform(other_names, index_of)).alias("other_indexes"),
     )
-    records = layouts.select(
-        "file_name", "indexes", "other_indexes", F.posexplode("records").alias("number", "record")
-    ).filter("number > 0")
+    records = layouts.selectExpr("file_name", "indexes", "other_indexes", "posexplode(records) AS (number, record)")
+    # Finding the records of a file takes one task, but their fields need not, even if that file holds most of them.
+    records = spread(records.filter("number > 0"), "file_name", "number")
     documents = computed_once(records, "fields", csv_fields(F.col("record"))).select(
         F.concat_ws("#", "file_name", "number").alias("doc_id"),
         "file_name",
@@ -122,7 +122,7 @@ def shard_borders(documents: DataFrame, shards: int) -> list[list[float]]:
 def in_shards(documents: DataFrame, borders: Sequence[Sequence[float]]) -> DataFrame:
     """Give each document its ``shard``, and lay the documents out for writing."""
     lon, lat = F.col("lon"), F.col("lat")
-    passed = (((lon > longitude) | ((lon == longitude) & (lat > latitude))).cast("int") for longitude, latitude in borders)
+    passed = (((lon > x) | ((lon == x) & (lat > y))).cast("int") for x, y in borders)
     sharded = documents.withColumn("shard", F.when(lon.isNull(), 0).otherwise(sum(passed, F.lit(1))))
     return STAGE_DOCUMENTS.clustered(sharded)
 

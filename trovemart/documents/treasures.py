@@ -29,7 +29,9 @@ def treasure_documents(sources: Sources) -> DataFrame:
     treasures = sources.treasure.selectExpr("id AS treasure_id", "difficulty", "terrain", "city_city_id AS city_id")
     cities = sources.city.selectExpr("city_id", "struct(city_name AS name, country_code, latitude, longitude) AS city")
     nested = lookup_join(treasures, cities, "city_id", "left").join(stages, "treasure_id", "left")
-    return nested.selectExpr("hex(treasure_id) AS id", "difficulty", "terrain", "city", "coalesce(stages, array()) AS stages")
+    return nested.selectExpr(
+        "hex(treasure_id) AS id", "difficulty", "terrain", "city", "coalesce(stages, array()) AS stages"
+    )
 
 
 def export_treasure_documents(sources: Sources, store: Store) -> DataFrame:

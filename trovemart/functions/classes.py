@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ TYPE_ATTRIBUTES = {"difficulty": 4, "terrain": 4, "size": 3, "visibility": 2}
 # Keys and labels of the weather classes, and the millimetres per reading from which it counts as raining.
 RAIN, NO_RAIN, UNKNOWN_WEATHER = 0, 1, 2
 WEATHER_LABELS = ("Rain", "No rain", "Unknown")
-RAIN_THRESHOLD = "0.1"
+RAIN_THRESHOLD = Decimal("0.10")
 RAIN_TYPE = "decimal(5,2)"
 # The shortest and longest hint of medium length.
 MEDIUM_DESCRIPTION = (20, 40)
@@ -21,7 +23,7 @@ MEDIUM_DESCRIPTION = (20, 40)
 
 def is_find() -> Column:
     """Whether a log's ``log_type`` says that the treasure was found; null for a null type."""
-    return F.col("log_type") == FOUND_LOG_TYPE
+    return F.expr(f"log_type = {FOUND_LOG_TYPE}")
 
 
 def experience_level(finds: Column) -> Column:
@@ -34,22 +36,23 @@ def finds_needed(level: Column) -> Column:
     return F.coalesce(*(F.when(level == name, needed) for name, needed in LEVELS.items()))
 
 
-def type_key(difficulty: Column, terrain: Column, size: Column, visibility: Column) -> Column:
-    """Number the treasure types from 1 to 300; null if an attribute is null or out of range."""
-    key = F.lit(0)
-    for value, highest in zip((difficulty, terrain, size, visibility), TYPE_ATTRIBUTES.values()):
-        key = key * (highest + 1) + F.when(value.between(0, highest), value)
-    return key + 1
+def type_key(difficulty: str, terrain: str, size: str, visibility: str) -> Column:
+    """Number the types in these four columns from 1 to 300; null if an attribute is null or out of range."""
+    key = "0"
+    for column, highest in zip((difficulty, terrain, size, visibility), TYPE_ATTRIBUTES.values()):
+        key = f"({key}) * {highest + 1} + if({column} BETWEEN 0 AND {highest}, {column}, NULL)"
+    return F.expr(f"{key} + 1")
 
 
 def rain_amount(reading: Column) -> Column:
     """Millimetres rounded half up to two decimals; null for NaN and for values of 1000 or more."""
-    return reading.try_cast(RAIN_TYPE)
+    # The cast goes through text, so it is skipped for the many dry readings.
+    return F.when(reading == 0, F.expr(f"CAST(0 AS {RAIN_TYPE})")).otherwise(reading.try_cast(RAIN_TYPE))
 
 
 def is_raining(amount: Column) -> Column:
     """Whether a rounded amount counts as rain; null for a null amount."""
-    return amount >= F.lit(RAIN_THRESHOLD).cast(RAIN_TYPE)
+    return amount >= RAIN_THRESHOLD
 
 
 def weather_key(amount: Column) -> Column:

@@ -28,11 +28,12 @@ def csv_records(file_text: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """The fields of a record as written, that is, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_IN_RECORD))
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_IN_RECORD))
+    return F.when(F.contains(record, F.lit('"')), matched).otherwise(F.split(record, ","))
 
 
 def csv_value(field: Column) -> Column:
     """The exact text that a field stands for."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    return F.when(F.startswith(field, F.lit('"')), F.concat(inside, after)).otherwise(field)

@@ -35,15 +35,17 @@ def duplicate_groups(cities: DataFrame, max_km: float = 10) -> DataFrame:
     side = chord_km(max_km) / math.sqrt(3) * (1 - 1e-9)
     latitude, longitude = F.col("latitude"), F.col("longitude")
     name = F.translate(F.trim("city_name"), string.ascii_uppercase, string.ascii_lowercase)
-    comparable = F.coalesce(on_earth(latitude, longitude), F.lit(False)) & name.isNotNull() & F.col("country_code").isNotNull()
-    indexes = (F.floor(value / side).alias(axis) for axis, value in in_space(latitude, longitude).items())
-    binned = cities.filter(comparable).select("city_id", "latitude", "longitude", "country_code", name.alias("name"), *indexes)
+    is_located = on_earth(latitude, longitude).eqNullSafe(True)
+    comparable = is_located & name.isNotNull() & F.col("country_code").isNotNull()
+    indexes = {axis: F.floor(value / side) for axis, value in in_space(latitude, longitude).items()}
+    binned = cities.filter(comparable).withColumns({"name": name, **indexes})
+    binned = binned.select("city_id", "latitude", "longitude", *_CELL)
 
     cells = with_unique_number(binned.select(*_CELL).distinct(), "cell")
     towns = materialize(lookup_join(binned, cells, _CELL).select("city_id", "latitude", "longitude", "cell"))
     components = connected_components(_linked_cells(towns, cells, max_km)).withColumnRenamed("vertex", "cell")
-    members = lookup_join(towns, components, "cell", "left").selectExpr("city_id", "coalesce(component, cell) AS component")
-    members = materialize(members)
+    labelled = lookup_join(towns, components, "cell", "left")
+    members = materialize(labelled.selectExpr("city_id", "coalesce(component, cell) AS component"))
 
     groups = members.groupBy("component").agg(F.min("city_id").alias("group_id"), F.count("*").alias("group_size"))
     alone = cities.filter(~comparable).selectExpr("city_id", "city_id AS group_id", "1L AS group_size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trovemart.functions.text import clean_name, escape_quotes, id_from_base64, parse_number, trim_white_space
 from trovemart.operators.frames import computed_once
-from trovemart.operators.skew import spread
+from trovemart.operators.sizes import spread
 from trovemart.sources.operational import SCHEMAS
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
@@ -38,7 +38,7 @@ CITY_SCRIPT = Table("city_inserts", "statement string", format="text")
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _PADDING = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"(?s)\A﻿?+(?:<\?xml\s.*?\?>)?+({_PADDING})(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?+"
+_PROLOG = rf"(?s)\A\uFEFF?+(?:<\?xml\s.*?\?>)?+({_PADDING})(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?+"
 _OPENS_WITH_ROOT = rf"(?s)\A{_PADDING}<CountryList[\s/>]"
 _CLOSES_WITH_ROOT = rf"(?s)<(?:/CountryList\s*+>|CountryList(?:\s[^<]*)?/>){_PADDING}\z"
 
@@ -109,15 +109,16 @@ def city_inserts(parsed: DataFrame) -> DataFrame:
 
     Coordinates are copied into the statement unchecked, so run the script only for files that you trust.
     """
-    position = (F.when(trim_white_space(F.col(name)) != "", F.col(name)).otherwise("NULL") for name in ("latitude", "longitude"))
-    values = (_quotable("city_id"), _quotable("city_name"), *position, _quotable("postal_code"), _quotable("country_code"))
-    return city_texts(parsed).select("file_name", F.format_string(CITY_INSERT, *values).alias("statement"))
+    town, position = map(_quotable, ("city_id", "city_name")), map(_text_or_null, ("latitude", "longitude"))
+    statement = F.format_string(CITY_INSERT, *town, *position, *map(_quotable, ("postal_code", "country_code")))
+    return city_texts(parsed).select("file_name", statement.alias("statement"))
 
 
 def load_staging(store: Store, files: DataFrame) -> None:
     """Replace the staging tables of cities and countries, and the quarantine of unreadable files."""
     parsed = materialize(parse_files(files))
-    store.commit(STAGED_CITIES.replace(cities(parsed)), STAGED_COUNTRIES.replace(countries(parsed)), _quarantine(parsed))
+    staged = STAGED_CITIES.replace(cities(parsed)), STAGED_COUNTRIES.replace(countries(parsed))
+    store.commit(*staged, _quarantine(parsed))
 
 
 def write_script(store: Store, files: DataFrame, script: Table) -> DataFrame:
@@ -136,5 +137,9 @@ def _quotable(column: str) -> Column:
     return escape_quotes(F.coalesce(column, F.lit("")))
 
 
+def _text_or_null(column: str) -> Column:
+    return F.when(trim_white_space(F.col(column)) != "", F.col(column)).otherwise("NULL")
+
+
 def _quarantine(parsed: DataFrame) -> Change:
     return UNREADABLE_FILES.replace(parsed.filter(F.col("problem").isNotNull()))

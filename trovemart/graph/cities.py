@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from trovemart.graph.load import Graph
 from trovemart.operators.frames import small_table, top_per_group, union_all
-from trovemart.operators.overlap import block_join
-from trovemart.operators.skew import lookup_join, sized
+from trovemart.operators.sizes import sized
+from trovemart.operators.skew import block_join, lookup_join
 from trovemart.sources.scratch import materialize
 
 # So many of the widest-ranging hunters get a bit each in a 64-bit mask.

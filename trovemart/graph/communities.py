@@ -80,7 +80,7 @@ def _merge(hunters: DataFrame, treasures: DataFrame, network: Network, edges: in
     gain = F.col("links") - F.expr("seeks * partner_sought + partner_seeks * sought") / edges
     choices = top_per_group(pairs.withColumn("gain", gain).filter("gain > 0"), ["label"], [F.desc("gain"), "partner"])
     # Only the smaller of two moves, so that communities never just swap their labels.
-    moves = materialize(choices.filter("struct(seeks, label) < struct(partner_seeks, partner)").select("label", "partner"))
+    moves = materialize(choices.filter("(seeks, label) < (partner_seeks, partner)").select("label", "partner"))
     onward = moves.toDF("partner", "onward")
     targets = lookup_join(moves, onward, "partner", "left")
     moved = lookup_join(hunters, targets, "label", "left")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trovemart.graph.load import Graph
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.overlap import overlapping_sets
-from trovemart.operators.skew import lookup_join, sized
+from trovemart.operators.sizes import sized
+from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize
 
 
@@ -39,7 +40,9 @@ def hunter_pairs(seeks: DataFrame, min_shared: int, min_similarity: float = 0.0,
     return pairs.toDF("hunter_a", "hunter_b", "shared_treasures", "similarity")
 
 
-def treasure_suggestions(seeks: DataFrame, count: int = 5, min_shared: int = 3, min_similarity: float = 0.1) -> DataFrame:
+def treasure_suggestions(
+    seeks: DataFrame, count: int = 5, min_shared: int = 3, min_similarity: float = 0.1
+) -> DataFrame:
     """For each hunter, the unsought treasures that the most of their close ``fellows`` seek."""
     pairs = hunter_pairs(seeks, min_shared, min_similarity)
     close = materialize(pairs.selectExpr("stack(2, hunter_a, hunter_b, hunter_b, hunter_a) AS (hunter_id, fellow)"))

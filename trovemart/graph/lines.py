@@ -9,7 +9,8 @@ from trovemart.functions.calendar import month_start
 from trovemart.functions.csv_text import csv_fields, csv_value
 from trovemart.functions.text import id_from_hex, id_to_hex
 from trovemart.operators.frames import computed_once
-from trovemart.operators.skew import lookup_join, spread
+from trovemart.operators.sizes import spread
+from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import SCHEMAS, Sources
 from trovemart.sources.store import Store, Table
 from trovemart.warehouse.logs import distinct_logs
@@ -77,7 +78,8 @@ def visit_records(sources: Sources) -> DataFrame:
     treasures = sources.treasure.selectExpr("id AS treasure_id", "city_city_id AS city_id")
     places = lookup_join(treasures, addresses, "city_id").drop("city_id")
 
-    records = distinct_logs(logs.withColumn("month", month_start(F.col("received_at"))), "hunter_id", "treasure_id", "month")
+    monthly = logs.withColumn("month", month_start(F.col("received_at")))
+    records = distinct_logs(monthly, "hunter_id", "treasure_id", "month")
     records = lookup_join(records, hunters, "hunter_id", census=logs)
     records = lookup_join(records, places, "treasure_id", census=logs)
     return records.withColumns({name: id_to_hex(F.col(name)) for name in ("hunter_id", "log_id", "treasure_id")})

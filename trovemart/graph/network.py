@@ -26,7 +26,7 @@ MAX_OPEN_LEVELS = 32
 
 @dataclass(frozen=True)
 class Network:
-    """Numbered ``vertices`` (``vertex, kind, vertex_id, degree``) and ``edges`` from hunter ``src`` to treasure ``dst``.
+    """Numbered ``vertices`` (``vertex, kind, vertex_id, degree``) and ``edges`` (hunter ``src``, treasure ``dst``).
 
     Numbers are a quarter of the size of the text ids, and keep apart a hunter and a treasure with equal ids.
     """

@@ -45,11 +45,12 @@ FIND_PROBABILITIES = Table("find_probabilities", "log_id binary, found boolean,
 
 
 def examples(sources: Sources, cutoff: str) -> DataFrame:
-    """Each visit with its features, its outcome ``found``, and whether it ``is_training``: before the date ``cutoff``."""
+    """Each visit with its features, its outcome ``found``, and ``is_training`` if it lies before ``cutoff``."""
     logs = sources.treasure_log
-    visits = distinct_logs(logs.dropna(subset=["log_type", "log_time"]), "hunter_id", "treasure_id", "log_type", "log_time")
+    complete = logs.dropna(subset=["log_type", "log_time"])
+    visits = with_treasure(distinct_logs(complete, "hunter_id", "treasure_id", "log_type", "log_time"), sources)
     homes = sources.user_table.selectExpr("id AS hunter_id", "city_city_id AS home_id")
-    visits = lookup_join(with_treasure(visits, sources, "difficulty", "terrain", "city_id"), homes, "hunter_id", "left", census=logs)
+    visits = lookup_join(visits, homes, "hunter_id", "left", census=logs)
     # Training visits have negative steps. All later ones share step 0, so none can learn another's outcome.
     step = F.least(F.floor(F.datediff(calendar_date(F.col("log_time")), F.lit(cutoff)) / STEP_DAYS), F.lit(0))
     visits = materialize(
@@ -74,10 +75,12 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
     imagined = [([0.0] * len(FEATURES), found, 1) for found in (False, True)]
     # Sorted and in one partition, the sums of the fit always add up in the same order.
     rows = sorted(map(tuple, combinations)) + imagined
-    weighted = small_table(training.sparkSession, rows, "indicators array<double>, found boolean, weight bigint").coalesce(1)
+    weighted = small_table(training.sparkSession, rows, "indicators array<double>, found boolean, weight bigint")
+    labelled = weighted.coalesce(1).withColumns(
+        {"features": array_to_vector(F.col("indicators")), "label": F.col("found").cast("double")}
+    )
     penalty = PRIOR_STRENGTH / sum(weight for *_, weight in rows)
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5)
-    return regression.fit(weighted.select(array_to_vector(F.col("indicators")).alias("features"), F.expr("double(found) AS label"), "weight"))
+    return LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5).fit(labelled)
 
 
 def predict(model: LogisticRegressionModel, visits: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def train_and_score(sources: Sources, store: Store, cutoff: str) -> None:
     training = visits.filter("is_training")
     folder = f"{store.root}/{MODEL_FOLDER}/{uuid.uuid4().hex}"
     fit(training).save(folder)
-    scored = materialize(FIND_PROBABILITIES.conform(predict(LogisticRegressionModel.load(folder), visits.filter("NOT is_training"))))
+    predicted = predict(LogisticRegressionModel.load(folder), visits.filter("NOT is_training"))
+    scored = materialize(FIND_PROBABILITIES.conform(predicted))
     report = score_report(store.spark, "find_probability", "log_loss", *_log_losses(scored, training))
     store.commit(FIND_PROBABILITIES.replace(scored), report, notes={MODEL_FOLDER: folder}, check=False)
 

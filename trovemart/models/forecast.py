@@ -15,7 +15,7 @@ from trovemart.models.scores import score_report
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize, materialize_measured
 from trovemart.sources.store import Store, Table
-from trovemart.warehouse.logs import distinct_logs, found_logs, timed_logs, with_treasure
+from trovemart.warehouse.logs import found_logs, logs_with_treasure, timed_logs
 
 # In days. The year is 52 weeks and the level four, so that both hold every weekday equally often.
 YEAR = 364
@@ -33,10 +33,10 @@ CITY_FORECASTS = Table("city_forecasts", "city_id binary, date date, actual bigi
 
 def daily_finds(sources: Sources, start: str) -> DataFrame:
     """``city_id, day, finds``, where day 0 is the date ``start``."""
-    finds = distinct_logs(found_logs(timed_logs(sources.treasure_log)), "treasure_id", "log_time")
-    day = F.datediff(calendar_date(F.col("log_time")), F.lit(start)).alias("day")
-    placed = with_treasure(finds, sources, "city_id").filter(F.col("city_id").isNotNull())
-    return placed.groupBy("city_id", day).agg(F.count("*").alias("finds"))
+    day = F.datediff(calendar_date(F.col("log_time")), F.lit(start))
+    finds = found_logs(timed_logs(sources.treasure_log)).withColumn("day", day)
+    placed = logs_with_treasure(finds, sources, "city_id", "day").filter("city_id IS NOT NULL")
+    return placed.groupBy("city_id", "day").agg(F.count("*").alias("finds"))
 
 
 def total_forecast(history: np.ndarray, days: int) -> np.ndarray:
@@ -74,7 +74,9 @@ def forecast_cities(sources: Sources, store: Store, start: str, days: int = 28,
     )
     totals = F.posexplode(F.lit(total_forecast(history, days).tolist())).alias("day", "total")
     rows = cities.select("city_id", "share", "baseline", totals).join(daily, ["city_id", "day"], "left").fillna(0)
-    forecasts = rows.withColumns({"date": F.date_add(F.lit(start), day), "actual": finds, "forecast": F.expr("share * total")})
+    forecasts = rows.withColumns(
+        {"date": F.date_add(F.lit(start), day), "actual": finds, "forecast": F.expr("share * total")}
+    )
 
     errors = (F.sum((F.col(name) - F.col("actual")) ** 2) for name in ("forecast", "baseline"))
     forecasts, *scores = materialize_measured(forecasts, *errors)

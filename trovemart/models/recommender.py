@@ -75,7 +75,8 @@ def train_and_recommend(training: Graph, later_seeks: DataFrame, store: Store, c
         lambda: materialize(recommend(tastes, rankings, training.seeks, count)),
         lambda: hits(recommend(tastes.filter("scope = 'anywhere'"), rankings, training.seeks, count)),
     )
-    store.commit(score_report(store.spark, "treasure_recommender", "hits", hits(recommended), baseline_hits), check=False)
+    report = score_report(store.spark, "treasure_recommender", "hits", hits(recommended), baseline_hits)
+    store.commit(report, check=False)
     return recommended
 
 

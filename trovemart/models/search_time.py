@@ -5,14 +5,12 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.classes import RAIN
 from trovemart.operators.frames import small_table
 from trovemart.sources.store import Store, Table
 from trovemart.warehouse.star import Star
-from trovemart.warehouse.tables import RAIN_DIM, TYPE_DIM
 
 TERMS = {
     "intercept": "1",
@@ -25,6 +23,7 @@ TERMS = {
     "professional": "experience_level = 'Professional'",
     "pirate": "experience_level = 'Pirate'",
 }
+_INPUTS = "search_time difficulty terrain size total_stages description_length weather_key experience_level".split()
 
 SEARCH_TIME_MODEL = Table("search_time_model", "term string, coefficient double, facts bigint")
 
@@ -36,7 +35,7 @@ def fit_search_time(star: Star, store: Store) -> None:
     pseudo-inverse stays exact where terms are constant or dependent, as when no find was made in the rain.
     """
     columns = [*TERMS.values(), "ln(search_time)"]
-    facts = star.facts(TYPE_DIM, RAIN_DIM).filter("search_time > 0")
+    facts = star.facts(*_INPUTS).filter("search_time > 0")
     values = facts.selectExpr(*(f"double({column}) AS v{index}" for index, column in enumerate(columns)))
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     count, *sums = values.agg(F.count("*"), *(F.expr(f"sum(v{i} * v{j})") for i, j in pairs)).first()
@@ -46,7 +45,8 @@ def fit_search_time(star: Star, store: Store) -> None:
         products = np.zeros((len(columns), len(columns)))
         for (i, j), total in zip(pairs, sums):
             products[i, j] = products[j, i] = total
-        rows = [(term, float(weight), count) for term, weight in zip(TERMS, _solve(products[:-1, :-1], products[:-1, -1]))]
+        weights = _solve(products[:-1, :-1], products[:-1, -1])
+        rows = [(term, float(weight), count) for term, weight in zip(TERMS, weights)]
     store.commit(SEARCH_TIME_MODEL.replace(small_table(store.spark, rows, SEARCH_TIME_MODEL.columns)))
 
 

@@ -13,7 +13,7 @@ from trovemart.operators.frames import small_table
 from trovemart.session import shuffle_partitions
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store, Table
-from trovemart.warehouse.logs import distinct_logs, with_treasure
+from trovemart.warehouse.logs import logs_with_treasure
 
 SATURDAY = 5
 # The coordinates of a hunter, before each is standardised.
@@ -26,13 +26,14 @@ SEGMENT_CENTRES = Table("segment_centres", "segment int, centre array<double>")
 def hunter_behaviour(sources: Sources, min_visits: int = 5) -> DataFrame:
     """``visits, find_rate, avg_difficulty, weekend_share`` of each hunter with enough visits to judge by."""
     logs = sources.treasure_log.dropna(subset=["hunter_id", "log_time"])
-    visits = with_treasure(distinct_logs(logs, "hunter_id", "treasure_id", "log_type", "log_time"), sources, "difficulty")
+    logs = logs.withColumn("on_weekend", F.weekday(calendar_date(F.col("log_time"))) >= SATURDAY)
+    visits = logs_with_treasure(logs, sources, "hunter_id", "log_type", "difficulty", "on_weekend")
     rated = visits.filter(F.col("difficulty").between(0, TYPE_ATTRIBUTES["difficulty"]))
     hunters = rated.groupBy("hunter_id").agg(
         F.count("*").alias("visits"),
         (F.count_if(is_find()) / F.count("*")).alias("find_rate"),
         F.avg("difficulty").alias("avg_difficulty"),
-        (F.count_if(F.weekday(calendar_date(F.col("log_time"))) >= SATURDAY) / F.count("*")).alias("weekend_share"),
+        (F.count_if("on_weekend") / F.count("*")).alias("weekend_share"),
     )
     return hunters.filter(F.col("visits") >= min_visits)
 
@@ -51,8 +52,9 @@ def fit_segments(hunters: DataFrame, store: Store, segments: int = 5, seed: int
         points = arranged.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.005).fit(points)
         centres = sorted(centre.round(9).tolist() for centre in model.clusterCenters())
+    scales = [(name, *pair) for name, pair in scaling.items()]
     store.commit(
-        SEGMENT_SCALING.replace(small_table(store.spark, [(name, *pair) for name, pair in scaling.items()], SEGMENT_SCALING.columns)),
+        SEGMENT_SCALING.replace(small_table(store.spark, scales, SEGMENT_SCALING.columns)),
         SEGMENT_CENTRES.replace(small_table(store.spark, enumerate(centres), SEGMENT_CENTRES.columns)),
     )
 

@@ -26,6 +26,7 @@ class RowRule:
     column: str
     name: str
     broken: str
+    needs_all_rows = False
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,14 @@ class TableRule:
     """A rule that involves other rows or tables.
 
     ``offenders`` gets the rows and a function that reads other tables. An ``occurrences`` column in its
-    result says how many violations a row stands for; the default is one.
+    result says how many violations a row stands for; the default is one. A rule that ``needs_all_rows``
+    would raise false alarms on a part of the table.
     """
 
     column: str
     name: str
     offenders: Callable[[DataFrame, ReadTable], DataFrame]
+    needs_all_rows: bool = False
 
 
 Rule = RowRule | TableRule
@@ -58,17 +61,21 @@ def unique(*columns: str) -> Rule:
     """No two rows agree in all the columns. Every row after a key's first is one violation."""
 
     def repeated(rows: DataFrame, _: ReadTable) -> DataFrame:
-        return rows.groupBy(*columns).agg((F.count("*") - 1).alias("occurrences")).filter("occurrences > 0")
+        return rows.groupBy(*columns).agg(F.expr("count(*) - 1 AS occurrences")).filter("occurrences > 0")
 
     return TableRule(", ".join(columns), "repeat", repeated)
 
 
-def foreign_key(column: str, parent: Any, parent_key: str | None = None) -> Rule:
-    """The column's values occur in table ``parent``, under ``parent_key`` or under the same name."""
+def foreign_key(column: str, parent: Any, parent_key: str | None = None, whole_rows: bool = False) -> Rule:
+    """The column's values occur in table ``parent``, under ``parent_key`` or under the same name.
+
+    The offenders are the dangling values, which is cheap, or with ``whole_rows`` the rows that hold them.
+    """
 
     def dangling(rows: DataFrame, read: ReadTable) -> DataFrame:
-        known = read(parent).select(F.col(parent_key or column).alias(column))
-        return lookup_join(rows.filter(F.col(column).isNotNull()), known, column, "left_anti")
+        known = read(parent).select(parent_key or column).toDF(column)
+        filled = rows.filter(f"`{column}` IS NOT NULL")
+        return lookup_join(filled if whole_rows else filled.select(column), known, column, "left_anti")
 
     return TableRule(column, "dangling", dangling)
 
@@ -82,29 +89,29 @@ def violations(table_name: str, rows: DataFrame, rules: Sequence[Rule], read: Re
     row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
     if row_rules:
         offending = rows.filter(" OR ".join(f"({rule.broken})" for rule in row_rules))
-        labels = [F.when(F.expr(rule.broken), F.struct(*_label(rule))) for rule in row_rules]
-        found.append(offending.select(F.inline(F.array_compact(F.array(*labels))), *_evidence(offending)))
+        labels = ", ".join(f"CASE WHEN {rule.broken} THEN struct({', '.join(_label(rule))}) END" for rule in row_rules)
+        found.append(offending.selectExpr(f"inline(array_compact(array({labels})))", *_evidence(offending)))
     for rule in rules:
         if isinstance(rule, TableRule):
             offending = rule.offenders(rows, read)
-            found.append(offending.select(*_label(rule), *_evidence(offending)))
-    return union_all(found).select(F.lit(table_name).alias("table_name"), "*")
+            found.append(offending.selectExpr(*_label(rule), *_evidence(offending)))
+    return union_all(found).selectExpr(f"'{table_name}' AS table_name", "*")
 
 
-def require_none(found: DataFrame) -> None:
-    """Raise :class:`ConstraintViolation`, naming each broken rule, if there are any violations."""
-    totals = found.groupBy("table_name", "column_name", "rule").agg(F.sum("occurrences")).collect()
+def require_none(found: Sequence[DataFrame]) -> None:
+    """Raise :class:`ConstraintViolation`, naming each broken rule, if these hold any :func:`violations`."""
+    totals = found and union_all(found).groupBy("table_name", "column_name", "rule").sum("occurrences").collect()
     if totals:
         raise ConstraintViolation(
             "; ".join(f"{table}({column}): {count} x {rule}" for table, column, rule, count in sorted(totals))
         )
 
 
-def _label(rule: Rule) -> list:
-    return [F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule")]
+def _label(rule: Rule) -> list[str]:
+    return [f"'{rule.column}' AS column_name", f"'{rule.name}' AS rule"]
 
 
-def _evidence(offending: DataFrame) -> list:
-    occurrences = F.col("occurrences") if "occurrences" in offending.columns else F.lit(1)
-    record = F.to_json(F.struct(*(name for name in offending.columns if name != "occurrences")))
-    return [occurrences.cast("long").alias("occurrences"), record.alias("record")]
+def _evidence(offending: DataFrame) -> list[str]:
+    occurrences = "occurrences" if "occurrences" in offending.columns else "1L"
+    shown = ", ".join(f"`{name}`" for name in offending.columns if name != "occurrences")
+    return [f"{occurrences} AS occurrences", f"to_json(struct({shown})) AS record"]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trovemart.operators.keys import assign_keys
+
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with ``action`` and each side's other columns as structs ``old`` and ``new``.
@@ -16,23 +18,25 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
-
-    compared = F.struct(*(F.col("old")[name].alias(name) for name in new.drop(*key).columns))
-    action = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("new").isNull(), "delete")
-        .when(~compared.eqNullSafe(F.col("new")), "update")
-    )
+        return rows.selectExpr(*key, f"struct({', '.join(rows.drop(*key).columns)}) AS {name}")
+
+    changed = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in new.drop(*key).columns)
+    action = f"CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' WHEN {changed} THEN 'update' END"
     both = packed(old, "old").join(packed(new, "new"), list(key), "full")
-    return both.withColumn("action", action).filter("action IS NOT NULL")
+    return both.withColumn("action", F.expr(action)).filter("action IS NOT NULL")
+
+
+def with_surrogate_keys(changes: DataFrame, name: str, after: int, order: Sequence[Column | str] = ()) -> DataFrame:
+    """Give :func:`differences` the column ``name``: the old row's value, or for inserts the next after ``after``."""
+    keyed = assign_keys(changes, name, after, where="action = 'insert'", order=order)
+    return keyed.withColumn(name, F.coalesce(name, f"old.{name}"))
 
 
-def written_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def written_rows(changes: DataFrame) -> DataFrame:
     """The inserted and updated rows among some :func:`differences`."""
-    return changes.filter("action != 'delete'").select(*key, "new.*")
+    return changes.filter("action != 'delete'").select("*", "new.*").drop("old", "new", "action")
 
 
-def deleted_keys(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def deleted_keys(changes: DataFrame) -> DataFrame:
     """The deleted keys among some :func:`differences`."""
-    return changes.filter("action = 'delete'").select(*key)
+    return changes.filter("action = 'delete'").drop("old", "new", "action")

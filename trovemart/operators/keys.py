@@ -1,40 +1,40 @@
-"""Surrogate keys."""
+"""Surrogate keys, assigned without a shuffle and without a task that sees all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.operators.frames import small_table
-from trovemart.session import shuffle_partitions
 from trovemart.sources.scratch import materialize
 
-BUCKETS_PER_PARTITION = 8
+
+def with_unique_number(rows: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, a number that differs between rows. It is fixed by writing the rows out."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def assign_keys(
-    rows: DataFrame, name: str, by: Sequence[str], then: Sequence[Column | str] = (), after: int = 0
+    rows: DataFrame, name: str, after: int = 0, where: str | None = None, order: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Add the column ``name``, which numbers the rows without gaps from ``after + 1``.
 
-    Rows that are equal in ``by`` get consecutive keys in the order of ``then``; the two together must
-    identify a row. Rows are hashed into buckets, and each bucket is numbered from the total of those before
-    it, so no task sees all rows and a retried task assigns the same keys. ``rows`` is read twice.
-    """
-    spark = rows.sparkSession
-    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(spark)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
-    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=after))
-    offsets = small_table(spark, starts, "_bucket bigint, _offset bigint")
-    within_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*by, *then))
-    numbered = bucketed.withColumn(name, within_bucket).join(F.broadcast(offsets), "_bucket")
-    return numbered.select((F.col("_offset") + F.col(name)).alias(name), *rows.columns)
-
+    Each task numbers its own rows, and its numbers are then shifted by the total of the tasks before it. The
+    rows are written out in between, so the keys stay the same if an executor is lost, and the result is cheap
+    to read several times. Among the rows of one partition, keys rise with ``order``.
 
-def with_unique_number(rows: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``, a number that differs between rows. It is fixed by writing the rows out."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    With the SQL condition ``where``, only the rows that meet it are numbered, and the others get null.
+    """
+    order = [F.expr(where), *order] if where else order
+    rows = rows.sortWithinPartitions(*order) if order else rows
+    where = where or "true"
+    numbered = with_unique_number(rows.withColumn("_task", F.spark_partition_id()), "_number")
+    tasks = sorted(numbered.filter(where).groupBy("_task").agg(F.min("_number"), F.count("*")).collect())
+
+    shifts = [0] * (tasks[-1][0] + 1 if tasks else 1)
+    for task, first, count in tasks:
+        shifts[task] = after + 1 - first
+        after += count
+    shift = f"get(array({', '.join(f'{shift}L' for shift in shifts)}), _task)"
+    return numbered.selectExpr(f"CASE WHEN {where} THEN _number + {shift} END AS {name}", *rows.columns)

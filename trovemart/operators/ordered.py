@@ -11,40 +11,54 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trovemart.sources.scratch import materialize
+from trovemart.operators.skew import hot_keys, lookup_join
+from trovemart.sources.scratch import materialize, materialize_measured
+
+# In an as-of join, an event is compared with every row of a timeline up to this length.
+SHORT_TIMELINE = 32
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, ordered within each. Build it with :meth:`of` and finish with :meth:`rows`."""
 
-    sliced: DataFrame
+    frame: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """``group`` must not be null, and ``order`` must tell the rows of a group apart."""
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+    ) -> OrderedGroups:
+        """``group`` must not be null, and ``order`` must tell the rows of a group apart.
+
+        ``census`` is a cheap frame with the same mix of groups. If it shows no hot one, plain windows are used.
+        """
+        if census is not None and not hot_keys(census, group):
+            return cls(rows, group, order, is_sliced=False)
         ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
         # The borders come from a sample, so they are fixed by writing the rows out.
-        return cls(materialize(ranged), group, order)
+        return cls(materialize(ranged), group, order, is_sliced=True)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice")
+        return self.frame.drop("_slice")
 
     def filter(self, condition: Column) -> OrderedGroups:
         """Keep only some rows. Later steps see only those."""
-        return replace(self, sliced=self.sliced.filter(condition))
+        return replace(self, frame=self.frame.filter(condition))
 
     def with_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
-        local = F.row_number().over(Window.partitionBy(*self.group, "_slice").orderBy(*self.order))
-        carried = self._carry(F.count("*"), F.sum, F.asc)
-        return self._combine(name, local, carried, F.col(name) + F.coalesce("_carried", F.lit(0)))
+        frame = self.frame.withColumn(name, F.row_number().over(self._window(F.asc)).cast("long"))
+        if self.is_sliced:
+            frame = self._with_carried(frame, F.count("*"), F.sum, F.asc)
+            frame = frame.withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)")).drop("_carried")
+        return replace(self, frame=frame)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null ``value`` among the group's earlier rows."""
@@ -55,48 +69,83 @@ class OrderedGroups:
         return self._with_nearest(name, value, F.desc, F.min_by)
 
     def _with_nearest(self, name: str, value: Column, direction: Callable, final: Callable) -> OrderedGroups:
-        def latest(column: Column | str) -> Column:
-            return F.last(column, ignorenulls=True)
+        frame = self.frame.withColumn(name, _latest(value).over(_earlier(self._window(direction))))
+        if self.is_sliced:
+            final_in_slice = final(value, F.when(value.isNotNull(), F.struct(*self.order)))
+            frame = self._with_carried(frame, final_in_slice, _latest, direction)
+            frame = frame.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
+        return replace(self, frame=frame)
+
+    def _window(self, direction: Callable) -> WindowSpec:
+        partition = [*self.group, "_slice"] if self.is_sliced else self.group
+        return Window.partitionBy(*partition).orderBy(*map(direction, self.order))
+
+    def _with_carried(self, frame: DataFrame, summary: Column, accumulate: Callable, direction: Callable) -> DataFrame:
+        """Add ``_carried``: the accumulated summaries of the group's slices that come before the row's own."""
+        key = [*self.group, "_slice"]
+        before = _earlier(Window.partitionBy(*self.group).orderBy(direction("_slice")))
+        summaries = self.frame.groupBy(*key).agg(summary.alias("_summary"))
+        carried = summaries.select(*key, accumulate("_summary").over(before).alias("_carried"))
+        return frame.join(F.broadcast(carried.filter("_carried IS NOT NULL")), key, "left")
+
+
+def as_of_join(
+    events: DataFrame, timeline: DataFrame, on: str, at: str, since: str, census: DataFrame | None = None
+) -> DataFrame:
+    """Give each event the columns of its key's latest timeline row with ``since <= at``, or nulls.
 
-        in_slice = Window.partitionBy(*self.group, "_slice").orderBy(*map(direction, self.order))
-        local = latest(value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
-        carried = self._carry(final(value, F.when(value.isNotNull(), F.struct(*self.order))), latest, direction)
-        return self._combine(name, local, carried, F.coalesce(name, "_carried"))
+    The timeline has at most one row per key and time, and is read several times. Nearly all keys have a short
+    one and take a range join. For the others a range join would cost the product of their events and their
+    timeline rows, so these are merged in time order, which costs the sum. ``census`` is as for ``lookup_join``.
+    """
+    timeline = timeline.dropna(subset=[on, since])
+    lengths = timeline.groupBy(on).count()
+    long_keys, count = materialize_measured(lengths.filter(f"count > {SHORT_TIMELINE}").select(on), F.count("*"))
+    if not count:
+        return _range_join(events, timeline, on, at, since, census)
+    events = materialize(events)
 
-    def _carry(self, summary: Column, accumulate: Callable, direction: Callable) -> DataFrame:
-        slices = Window.partitionBy(*self.group).orderBy(direction("_slice"))
-        passed = accumulate("_summary").over(slices.rowsBetween(Window.unboundedPreceding, -1))
-        summaries = self.sliced.groupBy(*self.group, "_slice").agg(summary.alias("_summary"))
-        return summaries.select(*self.group, "_slice", passed.alias("_carried")).filter("_carried IS NOT NULL")
+    def part(how: str) -> tuple[DataFrame, DataFrame]:
+        return lookup_join(events, long_keys, on, how), lookup_join(timeline, long_keys, on, how)
 
-    def _combine(self, name: str, local: Column, carried: DataFrame, combined: Column) -> OrderedGroups:
-        joined = self.sliced.withColumn(name, local).join(F.broadcast(carried), [*self.group, "_slice"], "left")
-        return replace(self, sliced=joined.withColumn(name, combined).drop("_carried"))
+    ranged = _range_join(*part("left_anti"), on, at, since, census)
+    return ranged.unionByName(_merge_join(*part("left_semi"), on, at, since))
 
 
-def as_of_join(events: DataFrame, timeline: DataFrame, on: str, at: str, since: str) -> DataFrame:
-    """Give each event the columns of its key's latest timeline row with ``since <= at``, or nulls.
+def versions_on_change(
+    states: DataFrame, key: str, tracked: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
+    """Turn states into versions: keep those that change a tracked column, and end each at the next one kept.
 
-    The timeline has at most one row per key and time. Both sides are merged in time order, so the cost is
-    their sum even for a key with very many rows on both, where a range join would cost their product.
+    ``states`` has one row per ``key`` and ``valid_from``. The result adds the exclusive ``end_date``.
     """
-    values = [name for name in timeline.columns if name not in (on, since)]
-    changes = timeline.dropna(subset=[on, since]).select(
-        on, F.col(since).alias(at), F.lit(False).alias("_is_event"), F.struct(*values).alias("_values")
-    )
+    state = F.struct(*tracked)
+    groups = OrderedGroups.of(states, [key], ["valid_from"], census).with_previous("_before", state)
+    changes = groups.filter(~F.equal_null(state, "_before"))
+    return changes.with_next("end_date", F.col("valid_from")).rows().drop("_before")
+
+
+def _range_join(
+    events: DataFrame, timeline: DataFrame, on: str, at: str, since: str, census: DataFrame | None
+) -> DataFrame:
+    spans = timeline.withColumn("_until", F.lead(since).over(Window.partitionBy(on).orderBy(since)))
+    during = F.expr(f"{since} <= {at} AND (_until IS NULL OR {at} < _until)")
+    return lookup_join(events, spans, on, "left", where=during, census=census).drop(since, "_until")
+
+
+def _merge_join(events: DataFrame, timeline: DataFrame, on: str, at: str, since: str) -> DataFrame:
+    values = F.struct(*timeline.drop(on, since).columns).alias("_values")
+    changes = timeline.select(on, F.col(since).alias(at), F.lit(False).alias("_is_event"), values)
+    # Scattering lets even the events of one key and one instant fall into several slices.
     probes = events.withColumns({"_is_event": F.lit(True), "_scatter": F.xxhash64(*events.columns)})
     merged = probes.unionByName(changes, allowMissingColumns=True)
-    groups = OrderedGroups.of(merged, [on], [at, "_is_event", "_scatter"])
-    matched = groups.with_previous("_match", F.col("_values")).rows()
-    return matched.filter("_is_event").select(*events.columns, "_match.*")
+    matched = OrderedGroups.of(merged, [on], [at, "_is_event", "_scatter"]).with_previous("_match", F.col("_values"))
+    return matched.rows().filter("_is_event").select(*events.columns, "_match.*")
 
 
-def versions_on_change(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Turn states into versions: keep those that change a tracked column, and end each at the next one kept.
+def _latest(column: Column | str) -> Column:
+    return F.last(column, ignorenulls=True)
 
-    ``states`` has one row per ``key`` and ``valid_from``. The result adds the exclusive ``end_date``.
-    """
-    state = F.struct(*tracked)
-    groups = OrderedGroups.of(states, [key], ["valid_from"]).with_previous("_before", state)
-    changes = groups.filter(~state.eqNullSafe(F.col("_before")))
-    return changes.with_next("end_date", F.col("valid_from")).rows().drop("_before")
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,26 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.operators.ordered import OrderedGroups
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.skew import block_join, lookup_join
 from trovemart.sources.scratch import materialize
 
-# One task pairs at most about this many rows of a key with that key's rows on the other side.
-BLOCK_ROWS = 256
 # Keeps a rounding error from raising a bound above what a qualifying pair shares.
 _SLACK = 1e-9
 
 
-def block_join(left: DataFrame, right: DataFrame, on: str, rows_of_key: str) -> DataFrame:
-    """Inner join where a key has many rows on both sides, with a large key's output split over tasks.
-
-    Both sides hold the key's number of rows in the column ``rows_of_key``.
-    """
-    blocks = F.ceil(F.col(rows_of_key) / BLOCK_ROWS)
-    split = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
-    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(rows_of_key)
-    return split.join(copied, [on, "_block"]).drop("_block")
-
-
 def overlapping_sets(
     members: DataFrame, min_shared: int, min_similarity: float = 0.0, min_size: int = 1
 ) -> DataFrame:

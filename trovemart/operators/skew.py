@@ -1,59 +1,45 @@
-"""Joins and scans that stay balanced whatever the data looks like.
+"""Joins that stay balanced whatever the data looks like.
 
 A shared guest account, a famous treasure or a big city can hold a large share of all rows. Spark's adaptive
 skew handling does not apply when the other side of a join comes straight out of an aggregate or a window on
-the same key, which is the usual case here. :func:`lookup_join` does not depend on it.
+the same key, which is the usual case here. These joins do not depend on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache
+import math
+from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trovemart.operators.sizes import fits_broadcast, input_bytes
 from trovemart.session import shuffle_partitions
-from trovemart.sources.scratch import materialize
 
 # Hot keys are looked for in about this many stored bytes per shuffle partition.
 CENSUS_BYTES_PER_PARTITION = 1 << 18
+# A hot key is cut into this many pieces for each partition that it would fill.
+PIECES_PER_PARTITION = 12
+# Rows with one of these columns are salted by it alone, so that their unused columns need not be read.
+ROW_IDS = ("id", "log_id", "line_no", "response_id")
+# In a block join, one task pairs about this many rows of a key with that key's rows on the other side.
+BLOCK_ROWS = 256
 
+# A frame is often joined on the same key again, as in every pass of a graph algorithm.
+_censuses: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` is computed from. An input of unknown size is huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark's own estimate multiplies the sizes of joined tables, so it never finds a joined dimension small.
-    """
-    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-
-
-def sized(lookup: DataFrame) -> DataFrame:
-    """Write out a lookup that is probably far smaller than its inputs, so that its own size gets checked."""
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
-
-
-@lru_cache(maxsize=16)
-def hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:
-    """Hashes of the keys that would alone fill over half of a shuffle partition.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the keys that would fill over half of a shuffle partition, each with its share of the rows.
 
     Fewer than two keys per partition can do so, which bounds the result. Large inputs are judged from a
     sample; that affects only how rows are spread, never a result.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    size = input_bytes(rows)
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    if partitions * CENSUS_BYTES_PER_PARTITION < size < _settings(rows).defaultSizeInBytes():
-        hashes = hashes.sample(partitions * CENSUS_BYTES_PER_PARTITION / size, seed=0)
-    counts = hashes.groupBy("key").count()
-    total = counts.agg(F.sum("count")).scalar()
-    return [row.key for row in counts.filter(F.col("count") > total / (2 * partitions)).collect()]
+    known = _censuses.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _take_census(rows, keys)
+    return known[tuple(keys)]
 
 
 def lookup_join(
@@ -68,7 +54,7 @@ def lookup_join(
     """Join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, with the rows of each
-    hot key salted over all partitions and only that key's lookup rows copied to meet them.
+    hot key salted over many partitions and only that key's lookup rows copied to meet them.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further join condition.
     ``census`` is a cheaper frame with the same mix of keys as ``rows``, in which to look for the hot ones.
@@ -78,34 +64,49 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
-    hot = hot_keys(rows if census is None else census, tuple(keys))
+    hot = hot_keys(rows if census is None else census, keys)
     if not hot:
         return _join(rows, lookup, keys, how, where)
-    ways = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    pieces = _pieces_per_key(keys, hot, shuffle_partitions(rows.sparkSession))
     # The salt depends on a row's content and input partition, not on row order, so a retried task repeats it.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    content = [name for name in ROW_IDS if name in rows.columns] or rows.columns
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), pieces)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of ``rows`` ahead of costly per-row work, such as parsing.
+def block_join(left: DataFrame, right: DataFrame, on: str, rows_of_key: str) -> DataFrame:
+    """Inner join where a key has many rows on both sides, with a large key's output split over tasks.
 
-    An input with enough splits of its own is left as it is, so nothing large is shuffled.
+    Both sides hold the key's number of rows in the column ``rows_of_key``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores, key)
+    blocks = F.ceil(F.col(rows_of_key) / BLOCK_ROWS)
+    split = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
+    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(rows_of_key)
+    return split.join(copied, [on, "_block"]).drop("_block")
+
+
+def _take_census(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    partitions, size = shuffle_partitions(rows.sparkSession), input_bytes(rows)
+    hashes = rows.select(F.xxhash64(*keys)).toDF("key")
+    if size is not None and size > partitions * CENSUS_BYTES_PER_PARTITION:
+        hashes = hashes.sample(partitions * CENSUS_BYTES_PER_PARTITION / size, seed=0)
+    counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
+    total = counts.pop(None, 0)
+    return {key: count / total for key, count in counts.items() if 2 * partitions * count > total}
+
+
+def _pieces_per_key(keys: Sequence[str], hot: Mapping[int, float], partitions: int) -> Column:
+    key = f"xxhash64({', '.join(keys)})"
+    pieces = {f"{hashed}L": math.ceil(share * partitions * PIECES_PER_PARTITION) for hashed, share in hot.items()}
+    entries = ", ".join(f"{hashed}, {count}" for hashed, count in pieces.items())
+    # Spark searches a map entry by entry, so a hashed set first keeps the ordinary keys away from it.
+    return F.expr(f"if({key} IN ({', '.join(pieces)}), map({entries})[{key}], 1)")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
     if where is None:
         return left.join(right, keys, how)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), [*equal, where], how).drop(*renamed.values())
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    equal = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal & where, how).drop(*renamed.values())

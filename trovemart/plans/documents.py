@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trovemart.documents import places, stages, treasures
@@ -18,9 +20,11 @@ def stage_documents_import(spark: SparkSession, source_dir: str, store_dir: str
     return documents.select("doc_id", "file_name", *stages.FIELDS)
 
 
-def stage_documents_lookup(spark: SparkSession, source_dir: str, store_dir: str | None = None, **equals: str) -> DataFrame:
+def stage_documents_lookup(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, equals: Mapping[str, str] = DEFAULT_LOOKUP
+) -> DataFrame:
     """Fetch the stored documents whose fields have the given values, such as a country code and a city name."""
-    found = stages.find_documents(_collection(spark, source_dir, store_dir), equals or DEFAULT_LOOKUP)
+    found = stages.find_documents(_collection(spark, source_dir, store_dir), equals)
     return found.select(*stages.FIELDS)
 
 

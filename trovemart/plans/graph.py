@@ -23,7 +23,9 @@ def graph_load(spark: SparkSession, source_dir: str, store_dir: str | None = Non
     return Graph.stored(store).elements()
 
 
-def graph_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None, delivered_from: str = "2021-12-01") -> DataFrame:
+def graph_merge(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, delivered_from: str = "2021-12-01"
+) -> DataFrame:
     """Merge the deliveries from a date on into the graph, and show which vertices and edges are new.
 
     An empty store first gets the graph of the earlier deliveries.
@@ -47,7 +49,9 @@ def graph_csv_export(spark: SparkSession, source_dir: str, store_dir: str | None
     return lines.export_visits(Sources.parquet(spark, source_dir), Store(spark, store_dir))
 
 
-def linked_city(spark: SparkSession, source_dir: str, store_dir: str | None = None, city: str = "Velmorath", count: int = 1) -> DataFrame:
+def linked_city(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, city: str = "Velmorath", count: int = 1
+) -> DataFrame:
     """Find the city that shares the most hunters with a given city."""
     return cities.linked_cities(_graph(spark, source_dir, store_dir), city, count)
 
@@ -57,24 +61,35 @@ def linked_city_for_all(spark: SparkSession, source_dir: str, store_dir: str | N
     return cities.best_link_of_every_city(_graph(spark, source_dir, store_dir))
 
 
-def fellow_hunters(spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "Ilvane Torquessith") -> DataFrame:
+def fellow_hunters(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "Ilvane Torquessith"
+) -> DataFrame:
     """List the hunters who seek the same treasures as a named hunter, most shared first."""
     return fellows.fellow_hunters(_graph(spark, source_dir, store_dir), name)
 
 
-def fellow_hunter_pairs(spark: SparkSession, source_dir: str, store_dir: str | None = None, min_shared: int = 3) -> DataFrame:
+def fellow_hunter_pairs(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, min_shared: int = 3
+) -> DataFrame:
     """Find all pairs of hunters who seek at least ``min_shared`` of the same treasures."""
     return fellows.hunter_pairs(_seeks(spark, source_dir, store_dir), min_shared)
 
 
 def approx_similar_hunters(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, min_similarity: float = 0.5, min_treasures: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    min_similarity: float = 0.5,
+    min_treasures: int = 5,
 ) -> DataFrame:
     """Find hunters with largely the same treasures, such as teams or double accounts. No pair is missed."""
-    return fellows.hunter_pairs(_seeks(spark, source_dir, store_dir), 1, min_similarity, min_treasures).drop("shared_treasures")
+    pairs = fellows.hunter_pairs(_seeks(spark, source_dir, store_dir), 1, min_similarity, min_treasures)
+    return pairs.drop("shared_treasures")
 
 
-def treasure_suggestions(spark: SparkSession, source_dir: str, store_dir: str | None = None, count: int = 5) -> DataFrame:
+def treasure_suggestions(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, count: int = 5
+) -> DataFrame:
     """Suggest to each hunter some treasures that their close fellows seek and they do not."""
     return fellows.treasure_suggestions(_seeks(spark, source_dir, store_dir), count)
 
@@ -89,13 +104,17 @@ def treasure_pagerank(spark: SparkSession, source_dir: str, store_dir: str | Non
     return network.treasure_pagerank(Network.of(_seeks(spark, source_dir, store_dir)))
 
 
-def hunter_separation(spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "Ilvane Torquessith") -> DataFrame:
+def hunter_separation(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "Ilvane Torquessith"
+) -> DataFrame:
     """Measure how many steps of shared treasures separate each hunter from a named hunter."""
     graph = _graph(spark, source_dir, store_dir)
     return network.hunter_separation(Network.of(graph.seeks), fellows.named_hunters(graph, name))
 
 
-def graph_dense_core(spark: SparkSession, source_dir: str, store_dir: str | None = None, min_degree: int = 3) -> DataFrame:
+def graph_dense_core(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, min_degree: int = 3
+) -> DataFrame:
     """Find the core of regular hunters and well-visited treasures, with casual players peeled away."""
     return network.dense_core(Network.of(_seeks(spark, source_dir, store_dir)), min_degree)
 

@@ -1,0 +1,39 @@
+"""Jobs that bring data in from outside: from raw files, and from a relational database."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trovemart.sources import files
+from trovemart.sources.database import Database
+from trovemart.sources.rain_providers import web_service
+from trovemart.sources.store import Store
+from trovemart.warehouse.sync import sync_warehouse
+
+
+def land_xml_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
+    """Add the geography XML files under ``path`` to the source table ``geo_xml``, and list those that were new."""
+    return files.land_files(spark, path, source_dir, "geo_xml").select("file_name")
+
+
+def land_stage_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
+    """Add the stage CSV files under ``path`` to the source table ``stage_csv``, and list those that were new."""
+    return files.land_files(spark, path, source_dir, "stage_csv").select("file_name")
+
+
+def land_graph_delivery(spark: SparkSession, source_dir: str, path: str, export_date: str) -> DataFrame:
+    """Add the CSV lines under ``path`` to the source table ``graph_csv`` as one day's delivery, and count them."""
+    return files.land_delivery(spark, path, source_dir, export_date).groupBy("export_date").count()
+
+
+def database_sync(
+    spark: SparkSession,
+    source_url: str,
+    target_url: str,
+    store_dir: str | None = None,
+    connections: int = 8,
+    weather_url: str | None = None,
+) -> DataFrame:
+    """Extract the operational tables from one database in parallel, and write the warehouse to another."""
+    source, target = (Database(spark, url, connections) for url in (source_url, target_url))
+    return sync_warehouse(source, target, Store(spark, store_dir), web_service(weather_url))

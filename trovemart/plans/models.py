@@ -24,7 +24,9 @@ def search_time_regression(spark: SparkSession, source_dir: str, store_dir: str
     return store.read(search_time.SEARCH_TIME_MODEL)
 
 
-def find_probability_model(spark: SparkSession, source_dir: str, store_dir: str | None = None, train_before: str = "2021-07-01") -> DataFrame:
+def find_probability_model(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, train_before: str = "2021-07-01"
+) -> DataFrame:
     """Learn the chance that a visit ends in a find from the visits before a date, and score the later ones."""
     store = Store(spark, store_dir)
     find_probability.train_and_score(Sources.parquet(spark, source_dir), store, train_before)
@@ -32,7 +34,11 @@ def find_probability_model(spark: SparkSession, source_dir: str, store_dir: str
 
 
 def treasure_recommender(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, train_before: str = "2021-12-01", count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    train_before: str = "2021-12-01",
+    count: int = 10,
 ) -> DataFrame:
     """Learn the hunters' tastes from the deliveries before a date, and recommend new treasures to each."""
     lines = Sources.parquet(spark, source_dir).graph_csv

@@ -25,7 +25,9 @@ from trovemart.warehouse.tables import FOUND_FACT
 BATCHES = 3
 
 
-def stream_log_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_log_ingest(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Ingest the log feed exactly once, quarantining invalid rows, and count both per day of arrival."""
     store = Store(spark, store_dir)
     feed = replay(store, source_dir, "treasure_log", batches)
@@ -33,7 +35,9 @@ def stream_log_ingest(spark: SparkSession, source_dir: str, store_dir: str | Non
     return logs.ingest_summary(store)
 
 
-def stream_daily_city_finds(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_daily_city_finds(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep each city's daily visits and finds up to date, setting very late logs aside."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     feed = replay(store, source_dir, "treasure_log", batches)
@@ -41,7 +45,9 @@ def stream_daily_city_finds(spark: SparkSession, source_dir: str, store_dir: str
     return readable_ids(store.read(logs.DAILY_CITY_FINDS))
 
 
-def stream_hunter_levels(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_hunter_levels(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Track every hunter's number of finds and experience level as logs arrive."""
     store = Store(spark, store_dir)
     feed = replay(store, source_dir, "treasure_log", batches)
@@ -49,7 +55,9 @@ def stream_hunter_levels(spark: SparkSession, source_dir: str, store_dir: str |
     return readable_ids(store.read(logs.HUNTER_LEVELS).drop("first_finds"))
 
 
-def stream_found_facts(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_found_facts(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Turn arriving logs into facts, against dimensions that are loaded first if they are missing."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     build_dimensions(sources, store)
@@ -59,7 +67,9 @@ def stream_found_facts(spark: SparkSession, source_dir: str, store_dir: str | No
     return readable_ids(store.read(FOUND_FACT).drop("fact_key", "user_key"))
 
 
-def stream_hunting_trips(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_hunting_trips(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Group each hunter's arriving logs into trips, separated by pauses of over three hours."""
     store = Store(spark, store_dir)
     feed = replay(store, source_dir, "treasure_log", batches)
@@ -67,7 +77,9 @@ def stream_hunting_trips(spark: SparkSession, source_dir: str, store_dir: str |
     return readable_ids(store.read(trips.TRIPS))
 
 
-def stream_log_rain_match(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_log_rain_match(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Match arriving logs with arriving weather responses, whichever comes first."""
     store = Store(spark, store_dir)
     positions = materialize(rain.treasure_positions(Sources.parquet(spark, source_dir)))
@@ -76,7 +88,9 @@ def stream_log_rain_match(spark: SparkSession, source_dir: str, store_dir: str |
     return readable_ids(store.read(rain.RAIN_MATCHES))
 
 
-def stream_address_history(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_address_history(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep a versioned address history from the stream of moves, including moves that are entered late."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     feed = replay(store, source_dir, "user_move", batches)
@@ -84,7 +98,9 @@ def stream_address_history(spark: SparkSession, source_dir: str, store_dir: str
     return readable_ids(store.read(addresses.ADDRESS_HISTORY))
 
 
-def stream_graph_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_graph_upsert(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Grow the stored graph as CSV lines arrive, and report each city's reach."""
     store = Store(spark, store_dir)
     feed = replay(store, source_dir, "graph_csv", batches)

@@ -7,19 +7,40 @@ from pyspark.sql import functions as F
 
 from trovemart.functions.text import readable_ids
 from trovemart.sources.operational import Sources
-from trovemart.sources.rain_providers import RainProvider
+from trovemart.sources.rain_providers import web_service
 from trovemart.sources.store import Store
-from trovemart.warehouse import build, dimensions, facts, history, moves, quality, refresh, tables, user_changes, users, weather
-
+from trovemart.warehouse import (
+    build,
+    dimensions,
+    facts,
+    history,
+    moves,
+    quality,
+    refresh,
+    tables,
+    user_changes,
+    users,
+    weather,
+)
+
+_VALIDITY = ("valid_from", "end_date", "is_active")
+
+
+def warehouse_build(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, weather_url: str | None = None
+) -> DataFrame:
+    """Build the whole star schema, or finish a build that stopped, and count the rows of each stored table.
 
-def warehouse_build(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the whole star schema, or finish a build that stopped, and count the rows of each stored table."""
+    Rain comes from the service at ``weather_url``, or without one from the stored responses.
+    """
     store = Store(spark, store_dir)
-    build.build_warehouse(Sources.parquet(spark, source_dir), store)
+    build.build_warehouse(Sources.parquet(spark, source_dir), store, web_service(weather_url))
     return build.row_counts({table.name: store.read(table) for table in tables.STAR_TABLES})
 
 
-def date_dim_load(spark: SparkSession, source_dir: str, store_dir: str | None = None, end: str = dimensions.CALENDAR_END) -> DataFrame:
+def date_dim_load(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, end: str = dimensions.CALENDAR_END
+) -> DataFrame:
     """Load the calendar, from the first recorded session through ``end``."""
     store = Store(spark, store_dir)
     dimensions.load_date_dimension(Sources.parquet(spark, source_dir), store, end)
@@ -46,11 +67,11 @@ def top_city_rain_requests(spark: SparkSession, source_dir: str, count: int = we
 
 
 def weather_history_load(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, provider: RainProvider | None = None
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, weather_url: str | None = None
 ) -> DataFrame:
     """Fetch and store the rain of the ten busiest cities over the days on which they were active."""
     store = Store(spark, store_dir)
-    weather.load_weather(Sources.parquet(spark, source_dir), store, provider)
+    weather.load_weather(Sources.parquet(spark, source_dir), store, web_service(weather_url))
     return readable_ids(store.read(tables.WEATHER_HISTORY).drop("id"))
 
 
@@ -67,7 +88,11 @@ def user_dim_load(spark: SparkSession, source_dir: str, store_dir: str | None =
 
 
 def user_dim_named_users(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, first_name: str = "Ilvane", last_name: str = "Torquessith"
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    first_name: str = "Ilvane",
+    last_name: str = "Torquessith",
 ) -> DataFrame:
     """Load the user dimension for only the users of one name, as a quick targeted run."""
     store = Store(spark, store_dir)
@@ -86,7 +111,11 @@ def user_dim_reload(spark: SparkSession, source_dir: str, store_dir: str | None
 
 
 def user_dim_merge(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, first_load_before: str = "2021-01-01", as_of: str = "2022-04-01"
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    first_load_before: str = "2021-01-01",
+    as_of: str = "2022-04-01",
 ) -> DataFrame:
     """Merge new finds, and moves as of ``as_of``, into the user dimension without overlapping versions.
 
@@ -96,9 +125,7 @@ def user_dim_merge(
     _ensure_user_dimension(sources.received_before(first_load_before), store)
     user_changes.merge_user_dimension(moves.after_moves(sources), store, as_of)
     versions = user_changes.with_version_numbers(store.read(tables.USER_DIM))
-    return readable_ids(
-        versions.select("user_id", "version_no", "city", "country", "experience_level", "valid_from", "end_date", "is_active")
-    )
+    return readable_ids(versions.select("user_id", "version_no", "city", "country", "experience_level", *_VALIDITY))
 
 
 def user_dim_overwrite_address(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -108,10 +135,9 @@ def user_dim_overwrite_address(spark: SparkSession, source_dir: str, store_dir:
     address = F.struct(*user_changes.ADDRESS)
     before = store.read(tables.USER_DIM).select("user_key", address.alias("before"))
     user_changes.overwrite_addresses(moves.after_moves(sources), store)
-    versions = store.read(tables.USER_DIM).join(before, "user_key").withColumn("overwritten", address != F.col("before"))
-    return readable_ids(
-        versions.select("user_id", "experience_level", "city", "country", "valid_from", "end_date", "is_active", "overwritten")
-    )
+    versions = store.read(tables.USER_DIM).join(before, "user_key")
+    overwritten = (address != F.col("before")).alias("overwritten")
+    return readable_ids(versions.select("user_id", "experience_level", "city", "country", *_VALIDITY, overwritten))
 
 
 def user_dim_full_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -145,21 +171,26 @@ def found_fact_load(spark: SparkSession, source_dir: str, store_dir: str | None
 def found_fact_rejects(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Account for every find that does not reach the fact table, with the reason."""
     store = Store(spark, store_dir)
-    if not store.has(tables.FOUND_FACT):
-        facts.quarantine_finds(Sources.parquet(spark, source_dir), store)
-    return readable_ids(store.read(tables.FOUND_FACT_REJECTS))
+    if store.has(tables.FOUND_FACT):
+        return readable_ids(store.read(tables.FOUND_FACT_REJECTS))
+    facts.quarantine_finds(Sources.parquet(spark, source_dir), store)
+    return readable_ids(store.read(tables.EXPECTED_REJECTS))
 
 
 def found_fact_increment(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, first_load_before: str = "2021-12-01"
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    first_load_before: str = "2021-12-01",
+    weather_url: str | None = None,
 ) -> DataFrame:
     """Bring the warehouse up to date with new and late logs, and list the facts that these logs changed.
 
     An empty store first gets the warehouse of the logs that arrived before ``first_load_before``.
     """
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    build.build_warehouse(sources.received_before(first_load_before), store)
-    refresh.refresh_warehouse(sources, store)
+    build.build_warehouse(sources.received_before(first_load_before), store, web_service(weather_url))
+    refresh.refresh_warehouse(sources, store, web_service(weather_url))
     return readable_ids(refresh.latest_fact_changes(store))
 
 

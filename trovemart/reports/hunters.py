@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import month_start
-from trovemart.functions.classes import LEVELS, experience_level, is_find
+from trovemart.functions.classes import LEVELS, is_find
 from trovemart.functions.geo import great_circle_km, on_earth
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.ordered import as_of_join
+from trovemart.operators.sizes import broadcast_if_small
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.warehouse.logs import distinct_logs, found_logs, hunter_finds, timed_logs, with_treasure
 from trovemart.warehouse.moves import effective_moves, valid_moves
-from trovemart.warehouse.users import early_finds
+from trovemart.warehouse.users import milestones
 
 
-def find_rates(logs: DataFrame, by: Column | str) -> DataFrame:
+def find_rates(logs: DataFrame, by: str) -> DataFrame:
     """``logs``, ``finds`` and ``find_rate`` per group of distinct logs."""
     counts = logs.groupBy(by).agg(F.count("*").alias("logs"), F.count_if(is_find()).alias("finds"))
     return counts.withColumn("find_rate", F.col("finds") / F.col("logs"))
@@ -35,26 +36,31 @@ def treasure_countries(sources: Sources, existing_only: bool = True) -> DataFram
 
 def home_and_away_rates(sources: Sources) -> DataFrame:
     """The find rate at treasures in the hunter's registered city, and at all others."""
-    logs = distinct_logs(sources.treasure_log, "hunter_id", "treasure_id", "log_type")
-    placed = _with_registered_home(with_treasure(logs, sources, "city_id"), sources)
+    placed = _with_hunter(with_treasure(sources.treasure_log, sources), _registered_homes(sources), sources)
     known = placed.filter("city_id IS NOT NULL AND registered_id IS NOT NULL")
-    return find_rates(known, (F.col("city_id") == F.col("registered_id")).alias("is_home"))
+    return find_rates(distinct_logs(known, "log_type", "city_id = registered_id AS is_home"), "is_home")
 
 
-def travel_distances(sources: Sources, far_km: float = 100) -> DataFrame:
-    """Per level, how far treasures are found from where their hunter lived at the time."""
-    finds = hunter_finds(sources.treasure_log, "treasure_id")
-    # Only a hunter's first few finds need a number: all later ones are at the highest level.
-    numbered = finds.join(early_finds(finds).select("log_id", "total_found"), "log_id", "left")
-    level = experience_level(F.coalesce("total_found", F.lit(max(LEVELS.values())))).alias("experience_level")
-    placed = _with_registered_home(with_treasure(numbered, sources, "city_id"), sources)
-    placed = placed.select("log_id", "hunter_id", "log_time", level, "city_id", "registered_id")
-
-    moves = effective_moves(valid_moves(sources)).selectExpr("user_id AS hunter_id", "moved_at", "city_id AS moved_to")
-    housed = as_of_join(placed, moves, "hunter_id", at="log_time", since="moved_at")
+def routes_to_finds(sources: Sources) -> DataFrame:
+    """The ``finds`` per ``experience_level``, hunter's ``home_id`` at the time, and treasure's ``city_id``."""
+    logs = sources.treasure_log
+    finds = hunter_finds(logs, "treasure_id")
+    # A hunter has at most three promotions, and those up to a find give its level without numbering all finds.
+    promotions = milestones(finds).groupBy("hunter_id").agg(F.expr("collect_list((log_time, log_id)) AS promotions"))
+    hunters = promotions.join(broadcast_if_small(_registered_homes(sources)), "hunter_id")
+    earned = F.expr("size(filter(promotions, promotion -> promotion <= (log_time, log_id)))")
+    level = F.get(F.lit(list(LEVELS)), earned).alias("experience_level")
+    placed = with_treasure(_with_hunter(finds, hunters, sources), sources)
+    placed = placed.select("log_id", "hunter_id", "log_time", "city_id", "registered_id", level)
+    moves = materialize(effective_moves(valid_moves(sources)).toDF("hunter_id", "moved_at", "moved_to"))
+    housed = as_of_join(placed, moves, "hunter_id", at="log_time", since="moved_at", census=logs)
     home = F.coalesce("moved_to", "registered_id").alias("home_id")
-    routes = materialize(housed.groupBy("experience_level", home, "city_id").agg(F.count("*").alias("finds")))
+    return housed.groupBy("experience_level", home, "city_id").agg(F.count("*").alias("finds"))
+
 
+def travel_distances(sources: Sources, far_km: float = 100) -> DataFrame:
+    """Per level, how far treasures are found from where their hunter lived at the time."""
+    routes = materialize(routes_to_finds(sources))
     cities = sources.city.filter(on_earth(F.col("latitude"), F.col("longitude")))
     homes = cities.selectExpr("city_id AS home_id", "latitude AS home_lat", "longitude AS home_lon")
     located = lookup_join(routes, cities.select("city_id", "latitude", "longitude"), "city_id")
@@ -115,6 +121,9 @@ def level_population(history: DataFrame, first_month: str, last_month: str) -> D
     return snapshots.groupBy("snapshot_date", "country", "experience_level").agg(F.sum("count").alias("users"))
 
 
-def _with_registered_home(logs: DataFrame, sources: Sources) -> DataFrame:
-    users = sources.user_table.selectExpr("id AS hunter_id", "city_city_id AS registered_id")
-    return lookup_join(logs, users, "hunter_id", census=sources.treasure_log)
+def _registered_homes(sources: Sources) -> DataFrame:
+    return sources.user_table.selectExpr("id AS hunter_id", "city_city_id AS registered_id")
+
+
+def _with_hunter(logs: DataFrame, hunters: DataFrame, sources: Sources) -> DataFrame:
+    return lookup_join(logs, hunters, "hunter_id", census=sources.treasure_log)

@@ -5,33 +5,32 @@ Each takes a star, stored or derived. A group without facts is absent, and a tre
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import calendar_labels
 from trovemart.functions.classes import RAIN, description_bucket
 from trovemart.warehouse.star import Star
-from trovemart.warehouse.tables import DATE_DIM, RAIN_DIM, TYPE_DIM
 
 
 def finds_by_calendar(star: Star, part: str) -> DataFrame:
     """Finds per ``day_of_week``, ``week``, ``month`` or ``season``, with all years pooled, ascending."""
-    return star.facts(DATE_DIM).groupBy(part).agg(_finds()).orderBy(part)
+    return _finds(star, part).orderBy(part)
 
 
 def finds_by_weather(star: Star) -> DataFrame:
     """Finds in rain, in dry weather and in unknown weather."""
-    return star.facts(RAIN_DIM).groupBy("weather").agg(_finds())
+    return _finds(star, "weather")
 
 
 def search_time_by_experience(star: Star) -> DataFrame:
     """Mean search seconds per level held at the time of the find, slowest first."""
-    return star.facts().groupBy("experience_level").agg(_search_time()).orderBy(F.desc("avg_search_time"))
+    return _mean(star, "experience_level", "search_time", "avg_search_time").orderBy(F.desc("avg_search_time"))
 
 
 def search_time_by_weather(star: Star) -> DataFrame:
     """Mean search seconds per weather class."""
-    return star.facts(RAIN_DIM).groupBy("weather").agg(_search_time())
+    return _mean(star, "weather", "search_time", "avg_search_time")
 
 
 def search_time_by_description(star: Star) -> DataFrame:
@@ -39,43 +38,44 @@ def search_time_by_description(star: Star) -> DataFrame:
     bucket = description_bucket(F.col("description_length")).alias("bucket")
     # Spark computes the avg of a narrow decimal in floating point; dividing the sum stays exact.
     mean = (F.sum("search_time") / F.count("*")).cast("decimal(14,6)")
-    return star.facts().groupBy(bucket).agg(mean.alias("avg_search_time"))
+    return star.facts("description_length", "search_time").groupBy(bucket).agg(mean.alias("avg_search_time"))
 
 
 def stages_by_experience(star: Star) -> DataFrame:
     """Mean number of stages per level held at the time of the find."""
-    return star.facts().groupBy("experience_level").agg(F.avg("total_stages").alias("avg_stages"))
+    return _mean(star, "experience_level", "total_stages", "avg_stages")
 
 
 def stages_by_difficulty(star: Star) -> DataFrame:
     """Mean number of stages per difficulty."""
-    return star.facts(TYPE_DIM).groupBy("difficulty").agg(F.avg("total_stages").alias("avg_stages"))
+    return _mean(star, "difficulty", "total_stages", "avg_stages")
 
 
 def rain_share_by_terrain(star: Star) -> DataFrame:
     """Per terrain, the share of finds made in rain. Finds in unknown weather count as not in rain."""
-    in_rain = (F.col("weather_key") == RAIN).cast("double")
-    return star.facts(TYPE_DIM, RAIN_DIM).groupBy("terrain").agg(F.avg(in_rain).alias("rain_share"))
+    share = F.count_if(F.col("weather_key") == RAIN) / F.count("*")
+    return star.facts("terrain", "weather_key").groupBy("terrain").agg(share.alias("rain_share"))
 
 
 def difficulty_by_weekday(star: Star) -> DataFrame:
     """Mean difficulty per weekday, from Monday 0."""
-    return star.facts(TYPE_DIM, DATE_DIM).groupBy("day_of_week").agg(_difficulty()).orderBy("day_of_week")
+    return _mean(star, "day_of_week", "difficulty", "avg_difficulty").orderBy("day_of_week")
 
 
 def difficulty_by_container(star: Star) -> DataFrame:
     """Mean difficulty per size of the final container."""
-    return star.facts(TYPE_DIM).groupBy("size").agg(_difficulty())
+    return _mean(star, "size", "difficulty", "avg_difficulty")
 
 
 def calendar_rollup(star: Star) -> DataFrame:
     """Finds, distinct hunters and mean search time by year, season, month and weekday, with subtotals."""
     labels = calendar_labels(F.col("date"))
+    finest = ("year", "month", "day_of_week", "user_id")
     # Summing per hunter first leaves fewer rows to label and to copy to the five levels.
     per_hunter = (
-        star.facts(DATE_DIM)
-        .groupBy("year", "month", "day_of_week", "user_id")
-        .agg(_finds(), F.sum("search_time").alias("seconds"), F.min("date").alias("date"))
+        star.facts(*finest, "date", "search_time")
+        .groupBy(*finest)
+        .agg(F.count("*").alias("finds"), F.sum("search_time").alias("seconds"), F.min("date").alias("date"))
     )
     totals = (
         per_hunter.withColumns(labels)
@@ -89,13 +89,9 @@ def calendar_rollup(star: Star) -> DataFrame:
     return totals.filter("finds > 0").fillna("All", list(labels))
 
 
-def _finds() -> Column:
-    return F.count("*").alias("finds")
+def _finds(star: Star, by: str) -> DataFrame:
+    return star.facts(by).groupBy(by).agg(F.count("*").alias("finds"))
 
 
-def _search_time() -> Column:
-    return F.avg(F.col("search_time").cast("double")).alias("avg_search_time")
-
-
-def _difficulty() -> Column:
-    return F.avg("difficulty").alias("avg_difficulty")
+def _mean(star: Star, by: str, measure: str, name: str) -> DataFrame:
+    return star.facts(by, measure).groupBy(by).agg(F.avg(F.col(measure).cast("double")).alias(name))

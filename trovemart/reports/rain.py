@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import calendar_date, hour_floor
 from trovemart.functions.classes import is_raining, weather_label
-from trovemart.operators.skew import lookup_join, sized
+from trovemart.operators.sizes import sized
+from trovemart.operators.skew import lookup_join
 from trovemart.reports.hunters import find_rates
 from trovemart.sources.operational import Sources
+from trovemart.sources.scratch import materialize
 from trovemart.warehouse.logs import distinct_logs, found_logs, timed_logs
+from trovemart.warehouse.readings import PLACE, PLACE_AND_DATE, all_readings
 from trovemart.warehouse.tables import CITY_DAILY_RAIN
-from trovemart.warehouse.weather import PLACE, all_readings, with_rain
+from trovemart.warehouse.weather import hourly_amounts, with_rain
 
 
 def find_rate_by_rainfall(sources: Sources, weather: DataFrame) -> DataFrame:
@@ -22,13 +24,14 @@ def find_rate_by_rainfall(sources: Sources, weather: DataFrame) -> DataFrame:
 
 def finds_per_hour(sources: Sources, weather: DataFrame) -> DataFrame:
     """Per city, the finds per wet hour and per dry hour, which allows for how seldom it rains."""
-    label = weather_label(F.col("amount_of_rain")).alias("weather")
-    measured = weather.filter(F.col("amount_of_rain").isNotNull() & (F.col("log_time") == hour_floor(F.col("log_time"))))
-    hours = measured.groupBy("city_id", label).agg(F.count("*").alias("hours"))
     finds = _logs_with_rain(sources, found_logs(sources.treasure_log), weather)
-    counts = finds.groupBy("city_id", label).agg(F.count("*").alias("finds"))
-    both = hours.join(counts, ["city_id", "weather"], "left").fillna({"finds": 0})
-    return both.withColumn("finds_per_hour", F.col("finds") / F.col("hours"))
+    counts = (
+        hourly_amounts(weather)
+        .unionByName(finds, allowMissingColumns=True)
+        .groupBy("city_id", weather_label(F.col("amount_of_rain")).alias("weather"))
+        .agg(F.count("hour").alias("hours"), F.count("log_id").alias("finds"))
+    )
+    return counts.withColumn("finds_per_hour", F.col("finds") / F.col("hours"))
 
 
 def daily_rain(sources: Sources) -> DataFrame:
@@ -36,7 +39,7 @@ def daily_rain(sources: Sources) -> DataFrame:
     amount = F.col("amount_of_rain")
     days = (
         all_readings(sources.rain_response)
-        .groupBy(*PLACE, calendar_date(F.col("log_time")).alias("date"))
+        .groupBy(*PLACE_AND_DATE)
         .agg(
             F.count("*").alias("readings"),
             F.count_if(amount.isNull()).alias("missing"),
@@ -45,12 +48,12 @@ def daily_rain(sources: Sources) -> DataFrame:
             F.max(amount).alias("peak_rain"),
         )
     )
-    return CITY_DAILY_RAIN.conform(lookup_join(sources.city.select("city_id", *PLACE), days, PLACE))
+    return CITY_DAILY_RAIN.conform(lookup_join(sources.city.select("city_id", *PLACE), materialize(days), PLACE))
 
 
 def _logs_with_rain(sources: Sources, logs: DataFrame, weather: DataFrame) -> DataFrame:
     """The distinct logs that have an amount. Few cities have weather, so the others' logs are dropped first."""
     treasures = sources.treasure.selectExpr("id AS treasure_id", "city_city_id AS city_id")
     covered = sized(lookup_join(treasures, weather.select("city_id").distinct(), "city_id", "left_semi"))
-    placed = lookup_join(timed_logs(logs).select("id", "treasure_id", "log_type", "log_time"), covered, "treasure_id")
+    placed = lookup_join(timed_logs(logs), covered, "treasure_id")
     return distinct_logs(with_rain(placed, weather, "inner"), "city_id", "log_type", "amount_of_rain")

@@ -12,7 +12,6 @@ from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Table
 from trovemart.warehouse.star import Star
-from trovemart.warehouse.tables import TYPE_DIM
 
 # Sketches keep 2**14 entries, for a standard error of 0.8%: 16 KB for HyperLogLog and 128 KB for theta.
 SKETCH_BITS = 14
@@ -60,8 +59,9 @@ def country_overlap(sources: Sources) -> DataFrame:
 def search_time_quantiles(star: Star) -> DataFrame:
     """Typical and extreme search times per level and difficulty. Each estimate is a time that occurs."""
     quantiles = F.percentile_approx(F.col("search_time").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = star.facts(TYPE_DIM).groupBy("experience_level", "difficulty")
-    return groups.agg(F.count("*").alias("finds"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+    estimates = (quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+    groups = star.facts("experience_level", "difficulty", "search_time").groupBy("experience_level", "difficulty")
+    return groups.agg(F.count("*").alias("finds"), *estimates)
 
 
 def heavy_cities(sources: Sources, min_share: float = 0.002) -> DataFrame:

@@ -15,7 +15,7 @@ from trovemart.warehouse.users import owned_counts
 def owner_summary(sources: Sources) -> DataFrame:
     """For each user who owns treasures, how much others visit and find them."""
     logs = distinct_logs(sources.treasure_log, "hunter_id", "treasure_id", "log_type", "log_time")
-    by_others = with_treasure(logs, sources, "owner_id").filter(F.col("hunter_id") != F.col("owner_id"))
+    by_others = with_treasure(logs, sources).filter("hunter_id != owner_id")
     activity = by_others.groupBy("owner_id").agg(
         F.count("*").alias("visits"),
         F.count_if(is_find()).alias("finds"),
@@ -24,9 +24,9 @@ def owner_summary(sources: Sources) -> DataFrame:
         F.max(F.when(is_find(), F.col("log_time"))).alias("last_found"),
     )
     users = sources.user_table.selectExpr("id AS user_id")
-    owners = owned_counts(sources.treasure).join(users, "user_id", "left_semi").withColumnRenamed("user_id", "owner_id")
-    summary = owners.join(activity, "owner_id", "left").fillna(0)
-    return summary.selectExpr("owner_id", "owned", "visits", "finds", "finders", "owned - found AS never_found", "last_found")
+    owners = owned_counts(sources.treasure).join(users, "user_id", "left_semi").toDF("owner_id", "owned")
+    summary = owners.join(activity, "owner_id", "left").fillna(0).withColumn("never_found", F.expr("owned - found"))
+    return summary.select("owner_id", "owned", "visits", "finds", "finders", "never_found", "last_found")
 
 
 def possibly_missing(sources: Sources, min_hunters: int = 3) -> DataFrame:

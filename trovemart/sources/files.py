@@ -1,11 +1,16 @@
-"""Read raw XML and CSV files into the shapes of the ``geo_xml``, ``stage_csv`` and ``graph_csv`` tables."""
+"""Read raw XML and CSV files, and add them to the source tables ``geo_xml``, ``stage_csv`` and ``graph_csv``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trovemart.operators.frames import no_rows
 from trovemart.operators.ordered import OrderedGroups
+from trovemart.sources import filesystem
+from trovemart.sources.operational import SCHEMAS, Sources, table_path
+from trovemart.sources.scratch import materialize
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -28,3 +33,27 @@ def read_delivery(spark: SparkSession, path: str, export_date: str, after_line:
     ordered = OrderedGroups.of(lines, ["export_date"], ["file_path", "file_block_start", "order_in_block"])
     numbered = ordered.with_number("number").rows()
     return numbered.select((F.col("number") + after_line).alias("line_no"), "export_date", "line_text")
+
+
+def land_files(spark: SparkSession, path: str, source_dir: str, table: str) -> DataFrame:
+    """Append the files under ``path`` that the source table does not hold yet, and return them."""
+    known = _existing(spark, source_dir, table).select("file_name")
+    new = materialize(read_whole_files(spark, path).join(known, "file_name", "left_anti"))
+    new.write.parquet(table_path(source_dir, table), mode="append")
+    return new
+
+
+def land_delivery(spark: SparkSession, path: str, source_dir: str, export_date: str) -> DataFrame:
+    """Append the lines under ``path`` to ``graph_csv``, unless it holds that date already, and return its lines."""
+    known = _existing(spark, source_dir, "graph_csv")
+    lines = known.filter(F.col("export_date") == F.lit(export_date).cast("date"))
+    if lines.isEmpty():
+        lines = read_delivery(spark, path, export_date, after_line=known.agg(F.max("line_no")).first()[0] or 0)
+        lines.write.parquet(table_path(source_dir, "graph_csv"), mode="append")
+    return lines
+
+
+def _existing(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    if filesystem.exists(spark, table_path(source_dir, table)):
+        return Sources.parquet(spark, source_dir).table(table)
+    return no_rows(spark, StructType.fromDDL(SCHEMAS[table]))

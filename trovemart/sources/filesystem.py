@@ -13,10 +13,17 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location)
+    # Hadoop returns the matches sorted by path.
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 

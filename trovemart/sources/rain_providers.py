@@ -71,7 +71,7 @@ def remote_service(fetch: Fetch, connections: int = 4) -> RainProvider:
                         row["error"] = repr(error)
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
-        located = requests.dropna(subset=["latitude", "longitude"])
+        located = requests.select(*StructType.fromDDL(REQUEST).names).dropna(subset=["latitude", "longitude"])
         return located.repartition(connections, "city_id", "start_date").mapInArrow(call, schema)
 
     return answer
@@ -93,6 +93,11 @@ def json_archive(url: str, timeout_seconds: float = 60) -> Fetch:
     return fetch
 
 
+def web_service(url: str | None) -> RainProvider | None:
+    """The provider for a :func:`json_archive` at ``url``, if one is given."""
+    return remote_service(json_archive(url)) if url else None
+
+
 def ask(
     provider: RainProvider, requests: DataFrame, retries: int = RETRIES, backoff: float = BACKOFF_SECONDS
 ) -> DataFrame:
@@ -108,5 +113,5 @@ def ask(
         answered.append(answers.filter("error IS NULL").drop("error"))
         if not failures:
             return union_all(answered)
-        requests = answers.filter("error IS NOT NULL").select(*requests.columns)
+        requests = answers.filter("error IS NOT NULL").select(*StructType.fromDDL(REQUEST).names)
     raise RainUnavailable(f"{failures} requests failed {retries + 1} times, one with {example}")

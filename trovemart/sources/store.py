@@ -12,7 +12,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Any, Literal
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trovemart.operators import constraints
-from trovemart.operators.frames import concurrently, no_rows, top_per_group, union_all
+from trovemart.operators.frames import concurrently, no_rows, top_per_group
 from trovemart.sources import filesystem
 from trovemart.sources.operational import SchemaMismatch
 from trovemart.sources.scratch import new_folder
 
 # Reading a table resolves its upserts, so after this many they are folded into it.
 MAX_UPSERTS = 32
+_UPSERT_COLUMNS = ("_removed boolean", "commit string")
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,18 +132,30 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it is absent. Later commits do not change the returned DataFrame."""
-        entry, names = self._entry(table), table.schema.names
-        base = self._scan(table, entry["base"], table.columns).select(*names)
+        entry = self._entry(table)
+        base = self._scan(table, entry["base"]).selectExpr(*table.schema.names)
         if not entry["upserts"]:
             return base
-        upserts = self._scan(table, entry["upserts"], f"{table.columns}, _removed boolean, commit string")
-        latest = top_per_group(upserts, table.key, [F.desc("commit"), "_removed"])
+        upserts = self._scan(table, entry["upserts"], _UPSERT_COLUMNS)
         untouched = base.join(upserts.select(*table.key), list(table.key), "left_anti")
-        return untouched.unionByName(latest.filter("NOT _removed").select(*names)).select(*names)
+        if len(entry["upserts"]) > 1:
+            upserts = top_per_group(upserts, table.key, [F.desc("commit"), "_removed"])
+        return _kept(upserts, table).unionByName(untouched)
+
+    def preview(self, change: Change) -> DataFrame:
+        """The rows that a table would hold after a change."""
+        table, rows = change.table, change.rows
+        if change.mode == "upsert":
+            untouched = self.read(table).join(rows.select(*table.key), list(table.key), "left_anti")
+            return _kept(rows, table).unionByName(untouched)
+        return rows if change.mode == "replace" else self.read(table).unionByName(rows)
 
     def highest(self, table: Table, column: str) -> int:
-        """The largest value in a numeric column, or 0 without rows."""
-        return (self.read(table).agg(F.max(column)).first()[0] or 0) if self.has(table) else 0
+        """The largest value in a numeric column, even if an upsert has removed its row; 0 without rows."""
+        if not self.has(table):
+            return 0
+        entry = self._entry(table)
+        return self._scan(table, entry["base"] + entry["upserts"]).agg(F.max(column)).first()[0] or 0
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet."""
@@ -165,8 +178,9 @@ class Store:
     ) -> None:
         """Write the changes side by side, check the outcome, and publish them together with ``notes``.
 
-        Absent tables are created. With ``check``, a broken rule in a changed table raises
-        ``ConstraintViolation``. ``verify`` sees the store as it is about to be and may raise as well.
+        Absent tables are created. With ``check``, a broken rule raises ``ConstraintViolation``; an upsert is
+        checked on its own rows where a rule allows that, so that a small change to a large table stays cheap.
+        ``verify`` sees the store as it is about to be and may raise as well.
         """
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("A commit takes one change per table.")
@@ -175,7 +189,7 @@ class Store:
         concurrently(self.spark, *(partial(self._write, change, folder) for change in changes))
         draft = self._successor(entries, notes or {})
         if check:
-            draft.check(*(change.table for change in changes))
+            constraints.require_none([found for change in changes for found in draft._violations_after(change)])
         if verify:
             verify(draft)
         self._publish(entries, notes or {})
@@ -185,13 +199,11 @@ class Store:
 
     def check(self, *tables: Table) -> None:
         """Raise ``ConstraintViolation`` if one of the tables breaks one of its rules."""
-        found = [
-            constraints.violations(table.name, self.read(table), rules, self.read)
-            for table in tables
-            if (rules := table.all_rules())
-        ]
-        if found:
-            constraints.require_none(union_all(found))
+        constraints.require_none([self.violations(table) for table in tables if table.all_rules()])
+
+    def violations(self, table: Table) -> DataFrame:
+        """The rows that break one of the table's rules, as :func:`constraints.violations` lists them."""
+        return constraints.violations(table.name, self.read(table), table.all_rules(), self.read)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many commits have scattered into one folder."""
@@ -206,21 +218,34 @@ class Store:
 
     def _entry_after(self, change: Change, folder: str) -> dict[str, Any]:
         entry = self._entry(change.table)
-        if change.mode == "replace":
+        if change.mode == "replace" or not self.has(change.table):
             return {**entry, "base": [folder], "upserts": []}
         part = "upserts" if change.mode == "upsert" or entry["upserts"] else "base"
         return {**entry, part: [*entry[part], folder]}
 
-    def _scan(self, table: Table, folders: list[str], columns: str) -> DataFrame:
+    def _violations_after(self, change: Change) -> Iterator[DataFrame]:
+        table, upserts = change.table, self._entry(change.table)["upserts"]
+        is_partial = change.mode == "upsert" and upserts
+        local = [rule for rule in table.all_rules() if is_partial and not rule.needs_all_rows]
+        whole = [rule for rule in table.all_rules() if not is_partial or rule.needs_all_rows]
+        if local:
+            written = _kept(self._scan(table, upserts[-1:], _UPSERT_COLUMNS), table)
+            yield constraints.violations(table.name, written, local, self.read)
+        if whole:
+            yield constraints.violations(table.name, self.read(table), whole, self.read)
+
+    def _scan(self, table: Table, folders: list[str], more_columns: Sequence[str] = ()) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table.schema)
-        home = f"{self.root}/{table.name}"
+        home, columns = f"{self.root}/{table.name}", ", ".join([table.columns, *more_columns])
         reader = self.spark.read.format(table.format).schema(columns).option("basePath", home)
         return reader.load([f"{home}/{folder}" for folder in folders], **table.options)
 
     def _write(self, change: Change, folder: str) -> None:
-        table = change.table
-        writer = change.rows.write.format(table.format).partitionBy(*table.partition_by)
+        table, rows = change.table, change.rows
+        if change.mode == "upsert" and not self.has(table):
+            rows = _kept(rows, table)
+        writer = rows.write.format(table.format).partitionBy(*table.partition_by)
         writer.save(f"{self.root}/{table.name}/{folder}", **table.options)
 
     def _successor(self, entries: Mapping[str, Any], notes: Mapping[str, Any]) -> Store:
@@ -238,3 +263,7 @@ class Store:
             path = f"{self.root}/_commits/{successor.version:010d}.json"
             filesystem.create_text(self.spark, path, json.dumps(successor._state, indent=1))
             self._state = successor._state
+
+
+def _kept(upserts: DataFrame, table: Table) -> DataFrame:
+    return upserts.filter("_removed IS NOT TRUE").selectExpr(*table.schema.names)

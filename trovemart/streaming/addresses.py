@@ -33,11 +33,10 @@ def address_changes(sources: Sources, store: Store, batch: DataFrame) -> list[Ch
     def of_movers(table: Table) -> DataFrame:
         return lookup_join(store.read(table), movers, "user_id", "left_semi")
 
-    key = ADDRESS_HISTORY.key
     versions = address_versions(of_movers(VALID_MOVES).unionByName(new_moves), sources.user_table)
-    changes = materialize(differences(of_movers(ADDRESS_HISTORY), versions, key))
+    changes = materialize(differences(of_movers(ADDRESS_HISTORY), versions, ADDRESS_HISTORY.key))
     return [
-        ADDRESS_HISTORY.upsert(written_rows(changes, key), deleted_keys(changes, key)),
+        ADDRESS_HISTORY.upsert(written_rows(changes), deleted_keys(changes)),
         VALID_MOVES.append(new_moves),
         MOVE_REJECTS.append(store.unseen(MOVE_REJECTS, judged.filter("reason IS NOT NULL"))),
     ]

@@ -25,7 +25,9 @@ QUARANTINED_LOGS = log_ledger("quarantined_logs", f"{_CONTENT}, reason string")
 
 COUNTED_LOGS = log_ledger("counted_logs")
 LATE_LOGS = log_ledger("late_logs", _CONTENT)
-DAILY_CITY_FINDS = Table("daily_city_finds", "city_id binary, date date, visits bigint, finds bigint", key=("city_id", "date"))
+DAILY_CITY_FINDS = Table(
+    "daily_city_finds", "city_id binary, date date, visits bigint, finds bigint", key=("city_id", "date")
+)
 
 LEVELLED_LOGS = log_ledger("levelled_logs")
 # first_finds holds a hunter's earliest find times, as many as the highest level needs, so a late find can slot in.
@@ -52,7 +54,10 @@ def ingest_changes(store: Store, batch: DataFrame) -> list[Change]:
         F.when(F.col("session_start") > F.col("log_time"), "ends_before_start"),
     )
     logs = first_sightings(batch, store, ACCEPTED_LOGS, QUARANTINED_LOGS).withColumn("reason", reason)
-    return [ACCEPTED_LOGS.append(logs.filter("reason IS NULL")), QUARANTINED_LOGS.append(logs.filter("reason IS NOT NULL"))]
+    return [
+        ACCEPTED_LOGS.append(logs.filter("reason IS NULL")),
+        QUARANTINED_LOGS.append(logs.filter("reason IS NOT NULL")),
+    ]
 
 
 def ingest_summary(store: Store, late_hours: int = 24) -> DataFrame:
@@ -71,7 +76,7 @@ def daily_city_changes(sources: Sources, store: Store, batch: DataFrame, late_ho
     logs = first_sightings(timed_logs(batch), store, COUNTED_LOGS, LATE_LOGS)
     in_time = logs.filter(~delayed_over(late_hours))
     added = (
-        with_treasure(in_time, sources.replacing(treasure_log=logs), "city_id")
+        with_treasure(in_time, sources.replacing(treasure_log=logs))
         .filter(F.col("city_id").isNotNull())
         .groupBy("city_id", calendar_date(F.col("log_time")).alias("date"))
         .agg(F.count("*").alias("new_visits"), F.count_if(is_find()).alias("new_finds"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import hour_floor
+from trovemart.functions.calendar import calendar_date, hour_floor
 from trovemart.functions.classes import weather_label
 from trovemart.operators.frames import concurrently
 from trovemart.operators.skew import lookup_join
@@ -18,12 +18,11 @@ from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
 from trovemart.streaming.runtime import first_sightings, log_ledger
 from trovemart.warehouse.logs import timed_logs
-from trovemart.warehouse.weather import PLACE, all_readings
+from trovemart.warehouse.readings import PLACE, PLACE_AND_DATE, SLICE_COLUMNS, day_slices, readings_at
 
-# In both tables log_time is the instant of a reading; for a log, that is the start of its hour.
-_WHERE_AND_WHEN = "latitude double, longitude double, log_time timestamp_ntz"
-LOCATED_LOGS = log_ledger("located_logs", _WHERE_AND_WHEN)
-READINGS = Table("readings", f"{_WHERE_AND_WHEN}, response_id bigint, amount_of_rain decimal(5,2)", key=(*PLACE, "log_time"))
+# Here log_time is the start of the log's hour, the instant for which it wants a reading.
+LOCATED_LOGS = log_ledger("located_logs", "latitude double, longitude double, log_time timestamp_ntz")
+RAIN_SLICES = Table("rain_slices", f"latitude double, longitude double, {SLICE_COLUMNS}")
 RAIN_MATCHES = Table(
     "rain_matches", "log_id binary, response_id bigint, amount_of_rain decimal(5,2), weather string", key=("log_id",)
 )
@@ -42,27 +41,23 @@ def treasure_positions(sources: Sources) -> DataFrame:
 
 
 def rain_match_changes(store: Store, positions: DataFrame, batch: DataFrame) -> list[Change]:
-    """Match new logs with the stored readings, and all logs with the readings that are new or revised."""
-    key = list(READINGS.key)
-    stored = store.read(READINGS)
-    hourly = timed_logs(batch).select("id", "received_at", "treasure_id", hour_floor(F.col("log_time")).alias("log_time"))
+    """Match the new logs, and once more the stored logs of the places and dates that have a new response."""
+    hourly = timed_logs(batch).select("id", "received_at", "treasure_id", "log_time")
+    hourly = hourly.withColumn("log_time", hour_floor(F.col("log_time")))
     located = LOCATED_LOGS.conform(lookup_join(hourly, positions, "treasure_id"))
-    delivered = all_readings(batch.filter(F.col("id").isNull()))
-    winning = delivered.join(stored.selectExpr(*key, "response_id AS stored_id"), key, "left")
-    logs, revised = concurrently(
+    logs, slices = concurrently(
         store.spark,
         lambda: first_sightings(located, store, LOCATED_LOGS),
-        lambda: materialize(winning.filter("stored_id IS NULL OR response_id > stored_id").drop("stored_id")),
+        lambda: materialize(day_slices(batch.filter("id IS NULL"))),
     )
 
-    candidates = lookup_join(logs, stored, key).unionByName(
-        lookup_join(store.read(LOCATED_LOGS).unionByName(logs), revised, key)
-    )
-    matches = candidates.groupBy(F.col("id").alias("log_id")).agg(
-        F.max("response_id").alias("response_id"), F.max_by("amount_of_rain", "response_id").alias("amount_of_rain")
-    )
+    stored_logs = store.read(LOCATED_LOGS).withColumn("date", calendar_date(F.col("log_time")))
+    revisited = lookup_join(stored_logs, slices.select(*PLACE_AND_DATE).distinct(), PLACE_AND_DATE, "left_semi")
+    waiting = materialize(logs.unionByName(revisited.drop("date"))) if store.has(LOCATED_LOGS) else logs
+    readings = readings_at(waiting, store.preview(RAIN_SLICES.append(slices)))
+    matches = lookup_join(waiting, readings, [*PLACE, "log_time"]).withColumnRenamed("id", "log_id")
     return [
         RAIN_MATCHES.upsert(matches.withColumn("weather", weather_label(F.col("amount_of_rain")))),
-        READINGS.upsert(revised),
+        RAIN_SLICES.append(slices),
         LOCATED_LOGS.append(logs),
     ]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,10 @@ def replay(store: Store, source_dir: str, name: str, batches: int) -> DataFrame:
     """
     rows, path = Sources.parquet(store.spark, source_dir).table(name), table_path(source_dir, name)
     if len(rows.inputFiles()) < max(batches, 2):
-        feed = Table(f"{name}_feed", SCHEMAS[name], options={"maxRecordsPerFile": str(math.ceil(rows.count() / batches))})
+        feed = Table(f"{name}_feed", SCHEMAS[name])
         if not store.has(feed):
-            store.commit(feed.replace(rows))
+            options = {"maxRecordsPerFile": str(math.ceil(rows.count() / batches))}
+            store.commit(replace(feed, options=options).replace(rows))
         rows, (path,) = store.read(feed), store.folders(feed)
     return read_feed(store.spark, name, path, max(math.ceil(len(rows.inputFiles()) / batches), 1))
 

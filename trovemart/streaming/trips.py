@@ -1,23 +1,29 @@
 """Group each hunter's arriving logs into trips, which late logs may extend or unite.
 
-A hunter's logs within one slot of the length of the pause always belong to the same trip. So new logs are first
-summed up per slot, and only those stretches and the stored trips are put in order per hunter. Their number is
-bounded by the calendar, however many logs the hunter has.
+Time is cut into slots of the length of the pause, and a hunter's logs within one slot always belong to the same
+trip. So only slots and stored trips are put in order per hunter, never logs. Their number is bounded by the
+calendar, however many logs the hunter has, and a log finds its trip by its slot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import SECONDS_PER_HOUR, calendar_date, epoch_seconds, hours, instant
+from trovemart.functions.calendar import SECONDS_PER_HOUR, epoch_seconds, hours
 from trovemart.functions.classes import is_find
+from trovemart.operators.sizes import broadcast_if_small, sized
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize_measured
+from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
 from trovemart.streaming.runtime import first_sightings, log_ledger
 
-TRIP_LOGS = log_ledger("trip_logs", "hunter_id binary, treasure_id binary, log_time timestamp_ntz")
+PAUSE_HOURS = 3
+_SLOT = ("hunter_id", "slot")
+
+TRIP_LOGS = log_ledger(
+    "trip_logs", "hunter_id binary, slot bigint, treasure_id binary, log_type int, log_time timestamp_ntz"
+)
 TRIPS = Table(
     "trips",
     "hunter_id binary, trip_start timestamp_ntz, trip_end timestamp_ntz, visits bigint, finds bigint, treasures bigint",
@@ -25,45 +31,50 @@ TRIPS = Table(
 )
 
 
-def trip_changes(store: Store, batch: DataFrame, pause_hours: int = 3) -> list[Change]:
-    """Store the trips that gained logs, and remove the stored trips that they absorb."""
-    logs = first_sightings(batch.dropna(subset=["hunter_id", "log_time"]).drop("session_start"), store, TRIP_LOGS)
-    span = (F.min("trip_start").cast("string"), F.max("trip_end").cast("string"))
-    pieces, first, last = materialize_measured(_pieces_of_changed_trips(logs, store.read(TRIPS), pause_hours), *span)
-    trips = pieces.groupBy("hunter_id", F.col("merged_start").alias("trip_start")).agg(
-        F.max("trip_end").alias("trip_end"), F.sum("visits").alias("visits"), F.sum("finds").alias("finds")
-    )
-    earlier = store.read(TRIP_LOGS).filter(F.col("log_time").between(instant(first), instant(last)))
-    treasures = _distinct_treasures(earlier.unionByName(TRIP_LOGS.conform(logs)), trips)
-    return [TRIPS.upsert(trips.join(treasures, list(TRIPS.key)), removed=pieces.filter("NOT is_new")), TRIP_LOGS.append(logs)]
+def trip_changes(store: Store, batch: DataFrame) -> list[Change]:
+    """Store the trips that gained logs, and remove the stored trips that they absorb.
 
+    Distinct treasures do not add up, so a trip that absorbs others is counted afresh from their stored logs.
+    """
+    slotted = batch.dropna(subset=["hunter_id", "log_time"]).withColumn("slot", _slot("log_time"))
+    logs = first_sightings(TRIP_LOGS.conform(slotted), store, TRIP_LOGS)
+    pieces = materialize(_pieces_of_changed_trips(logs, store.read(TRIPS)))
+    absorbed = pieces.filter("slot IS NULL")
 
-def _pieces_of_changed_trips(logs: DataFrame, stored: DataFrame, pause_hours: int) -> DataFrame:
-    """New stretches and the stored trips that they touch, each with the ``merged_start`` of its trip."""
-    slot = F.floor(epoch_seconds(F.col("log_time")) / (pause_hours * SECONDS_PER_HOUR))
-    stretches = logs.groupBy("hunter_id", slot.alias("slot")).agg(
-        F.min("log_time").alias("trip_start"),
+    members = lookup_join(logs, pieces.select(*_SLOT, "merged_start"), _SLOT)
+    if store.has(TRIP_LOGS):
+        spanned = absorbed.withColumn("slot", F.explode(F.sequence(_slot("trip_start"), _slot("trip_end"))))
+        earlier = lookup_join(store.read(TRIP_LOGS), sized(spanned.select(*_SLOT, "merged_start")), _SLOT)
+        members = members.unionByName(earlier)
+    trips = members.groupBy("hunter_id", F.col("merged_start").alias("trip_start")).agg(
         F.max("log_time").alias("trip_end"),
         F.count("*").alias("visits"),
         F.count_if(is_find()).alias("finds"),
-        F.lit(True).alias("is_new"),
+        F.count_distinct("treasure_id").alias("treasures"),
     )
-    theirs = lookup_join(stored.drop("treasures"), logs.select("hunter_id").distinct(), "hunter_id", "left_semi")
-    pieces = stretches.drop("slot").unionByName(theirs.withColumn("is_new", F.lit(False)))
+    return [TRIPS.upsert(trips, removed=absorbed), TRIP_LOGS.append(logs)]
+
+
+def _slot(time: str) -> Column:
+    return F.floor(epoch_seconds(F.col(time)) / (PAUSE_HOURS * SECONDS_PER_HOUR))
 
-    in_order = Window.partitionBy("hunter_id").orderBy("trip_start", "is_new")
+
+def _pieces_of_changed_trips(logs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new logs' slots and the stored trips that they touch, each with the ``merged_start`` of its trip.
+
+    A stored trip has no ``slot``.
+    """
+    slots = logs.groupBy(*_SLOT).agg(F.min("log_time").alias("trip_start"), F.max("log_time").alias("trip_end"))
+    theirs = stored.join(broadcast_if_small(logs.select("hunter_id").distinct()), "hunter_id", "left_semi")
+    pieces = slots.unionByName(theirs.select("hunter_id", "trip_start", "trip_end"), allowMissingColumns=True)
+
+    in_order = Window.partitionBy("hunter_id").orderBy("trip_start", "slot")
     reached = F.max("trip_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reached.isNull() | (F.col("trip_start") > reached + hours(pause_hours)), F.col("trip_start"))
-    merged = pieces.withColumn("merged_start", opening).withColumn("merged_start", F.max("merged_start").over(in_order))
-    changed = F.max("is_new").over(Window.partitionBy("hunter_id", "merged_start"))
-    return merged.withColumn("changed", changed).filter("changed").drop("changed")
-
-
-def _distinct_treasures(logs: DataFrame, trips: DataFrame) -> DataFrame:
-    """Distinct counts do not add up, so they are taken afresh. A log meets only its hunter's trips of that day."""
-    days = F.explode(F.sequence(*(F.unix_date(calendar_date(F.col(end))) for end in ("trip_start", "trip_end"))))
-    by_day = trips.select("hunter_id", "trip_start", "trip_end", days.alias("day"))
-    dated = logs.select("hunter_id", "treasure_id", "log_time", F.unix_date(calendar_date(F.col("log_time"))).alias("day"))
-    during = F.col("log_time").between(F.col("trip_start"), F.col("trip_end"))
-    matched = lookup_join(dated, by_day, ["hunter_id", "day"], where=during)
-    return matched.groupBy("hunter_id", "trip_start").agg(F.count_distinct("treasure_id").alias("treasures"))
+    opens_trip = reached.isNull() | (F.col("trip_start") > reached + hours(PAUSE_HOURS))
+    return (
+        pieces.withColumn("merged_start", F.when(opens_trip, F.col("trip_start")))
+        .withColumn("merged_start", F.max("merged_start").over(in_order))
+        .withColumn("new_slots", F.count("slot").over(Window.partitionBy("hunter_id", "merged_start")))
+        .filter("new_slots > 0")
+        .drop("new_slots")
+    )

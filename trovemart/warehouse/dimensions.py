@@ -9,9 +9,10 @@ from trovemart.functions.calendar import calendar_date, calendar_parts, date_key
 from trovemart.functions.classes import TYPE_ATTRIBUTES, WEATHER_LABELS, type_key
 from trovemart.functions.text import text_length
 from trovemart.operators.frames import top_per_group
+from trovemart.operators.sizes import broadcast_if_small
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
-from trovemart.sources.store import Store
+from trovemart.sources.store import Change, Store
 from trovemart.warehouse.tables import DATE_DIM, RAIN_DIM, TREASURE_DIM, TYPE_DIM
 
 CALENDAR_END = "2040-01-01"
@@ -39,7 +40,7 @@ def type_dimension(spark: SparkSession) -> DataFrame:
     types = spark.range(1, numPartitions=1)
     for attribute, highest in TYPE_ATTRIBUTES.items():
         types = types.withColumn(attribute, F.explode(F.sequence(F.lit(0), F.lit(highest))))
-    return types.select(type_key(*map(F.col, TYPE_ATTRIBUTES)).alias("type_key"), *TYPE_ATTRIBUTES)
+    return types.select(type_key(*TYPE_ATTRIBUTES).alias("type_key"), *TYPE_ATTRIBUTES)
 
 
 def linked_stages(sources: Sources, stages: DataFrame) -> DataFrame:
@@ -65,11 +66,11 @@ def treasure_measures(sources: Sources) -> DataFrame:
     ``total_stages`` is the final stage's number plus one, which is no count where the numbers have gaps.
     """
     treasures = sources.treasure.withColumnRenamed("id", "treasure_id")
-    return treasures.join(final_stages(sources), "treasure_id", "left").select(
+    return treasures.join(broadcast_if_small(final_stages(sources)), "treasure_id", "left").select(
         "treasure_id",
         F.col("stage_id").isNotNull().alias("has_stage"),
         F.col("city_city_id").alias("city_id"),
-        type_key(*map(F.col, ("difficulty", "terrain", "container_size", "visibility"))).alias("type_key"),
+        type_key("difficulty", "terrain", "container_size", "visibility").alias("type_key"),
         "description_length",
         F.try_add("sequence_number", F.lit(1)).alias("total_stages"),
     )
@@ -107,10 +108,10 @@ def load_date_dimension(sources: Sources, store: Store, end: str = CALENDAR_END)
     store.commit(DATE_DIM.append(store.unseen(DATE_DIM, date_dimension(sources.treasure_log, end))))
 
 
-def load_rain_dimension(store: Store) -> None:
-    """Seed the weather classes, but only into an empty table."""
-    if not store.has(RAIN_DIM) or store.read(RAIN_DIM).isEmpty():
-        store.commit(RAIN_DIM.replace(rain_dimension(store.spark)))
+def rain_dimension_seed(store: Store) -> list[Change]:
+    """The change that seeds the weather classes, or none if the table has rows."""
+    is_empty = not store.has(RAIN_DIM) or store.read(RAIN_DIM).isEmpty()
+    return [RAIN_DIM.replace(rain_dimension(store.spark))] if is_empty else []
 
 
 def load_type_dimension(store: Store) -> None:

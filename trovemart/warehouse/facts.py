@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import calendar_date, seconds_between
-from trovemart.functions.classes import UNKNOWN_WEATHER, weather_key
+from trovemart.functions.classes import weather_key
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.ordered import as_of_join
 from trovemart.operators.skew import lookup_join
@@ -21,16 +21,26 @@ from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
 from trovemart.warehouse import tables
 from trovemart.warehouse.dimensions import date_dimension, treasure_measures
-from trovemart.warehouse.logs import distinct_logs, found_logs
+from trovemart.warehouse.logs import found_logs
 from trovemart.warehouse.users import user_versions
 from trovemart.warehouse.weather import weather_history, with_rain
 
-REQUIRED = ("date_key", "experience_level", "type_key", "search_time", "description_length", "total_stages")
+_REQUIRED = ("date_key", "experience_level", "type_key", "search_time", "description_length", "total_stages")
+_IS_FACT = " AND ".join(f"{column} IS NOT NULL" for column in _REQUIRED)
+_REASON = """CASE
+    WHEN date_key IS NULL THEN 'no_date'
+    WHEN known_user IS NULL THEN 'no_user'
+    WHEN experience_level IS NULL THEN 'version_boundary'
+    WHEN has_stage IS NULL THEN 'no_treasure'
+    WHEN NOT has_stage THEN 'no_stage'
+    WHEN type_key IS NULL THEN 'bad_type'
+    ELSE 'bad_measure'
+END"""
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """What finds are resolved against. Without ``weather``, every find's weather is unknown."""
+    """What finds are resolved against. Without ``weather``, they get no ``weather_key``."""
 
     date_dim: DataFrame
     versions: DataFrame
@@ -54,54 +64,46 @@ class Lookups:
         return replace(self, treasures=materialize(self.treasures))
 
 
-def resolve_finds(logs: DataFrame, lookups: Lookups) -> DataFrame:
+def resolve_finds(logs: DataFrame, lookups: Lookups, keep_copies: bool = False) -> DataFrame:
     """Resolve each find against the user version that strictly contains it.
 
     A version starts with the find that earned it, so a hunter's 1st, 4th and 11th finds lie in no version.
+    A caller that wants few of the rows or columns can ``keep_copies`` of a log and remove them more cheaply later.
     """
-    time, end = F.col("log_time"), F.col("end_date")
-    inside = (F.col("valid_from") < time) & (end.isNull() | (time < end))
+    finds = _finds(logs) if keep_copies else _finds(logs).distinct()
     keys = ["user_key"] if "user_key" in lookups.versions.columns else []
-    versions = lookups.versions.selectExpr("user_id AS hunter_id", "experience_level", "valid_from", "end_date", *keys)
-    versioned = lookup_join(_finds(logs), versions, "hunter_id", "left", where=inside, census=logs)
+    versions = lookups.versions.select("user_id", "experience_level", "valid_from", "end_date", *keys)
+    inside = F.expr("valid_from < log_time AND (end_date IS NULL OR log_time < end_date)")
+    versioned = lookup_join(finds, versions, "user_id", "left", where=inside, census=_finds(logs))
     return _with_keys_and_measures(versioned.drop("valid_from", "end_date"), logs, lookups)
 
 
 def resolve_all_finds(logs: DataFrame, lookups: Lookups) -> DataFrame:
     """Resolve each find against the gapless user history, which also gives the hunter's home at the time."""
     history = lookups.versions.selectExpr(
-        "user_id AS hunter_id", "valid_from", "experience_level", "city AS home_city", "country AS home_country"
+        "user_id", "valid_from", "experience_level", "city AS home_city", "country AS home_country"
     )
-    versioned = as_of_join(_finds(logs), history, "hunter_id", at="log_time", since="valid_from")
+    finds = _finds(logs)
+    versioned = as_of_join(finds.distinct(), history, "user_id", at="log_time", since="valid_from", census=finds)
     return _with_keys_and_measures(versioned, logs, lookups)
 
 
 def accepted(resolved: DataFrame) -> DataFrame:
     """The resolved finds that are facts. Spark turns the outer joins below this filter into inner ones."""
-    return resolved.filter(_is_complete()).drop("has_stage")
+    return resolved.filter(_IS_FACT).drop("has_stage")
 
 
-def rejected(resolved: DataFrame, versions: DataFrame) -> DataFrame:
+def rejected(resolved: DataFrame, versions: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """``log_id, reason`` for the resolved finds that are no facts."""
     users = versions.filter("is_active").selectExpr("user_id", "true AS known_user")
-    reason = (
-        F.when(F.col("date_key").isNull(), "no_date")
-        .when(F.col("known_user").isNull(), "no_user")
-        .when(F.col("experience_level").isNull(), "version_boundary")
-        .when(F.col("has_stage").isNull(), "no_treasure")
-        .when(~F.col("has_stage"), "no_stage")
-        .when(F.col("type_key").isNull(), "bad_type")
-        .otherwise("bad_measure")
-    )
-    incomplete = resolved.filter(~_is_complete())
-    return lookup_join(incomplete, users, "user_id", "left").select("log_id", reason.alias("reason"))
+    incomplete = lookup_join(resolved.filter(f"NOT ({_IS_FACT})"), users, "user_id", "left", census=census)
+    return incomplete.selectExpr("log_id", f"{_REASON} AS reason")
 
 
 def fact_appends(store: Store, resolved: DataFrame, versions: DataFrame, facts: Table, rejects: Table) -> list[Change]:
     """The changes that add resolved finds to a fact table, under the next keys, and to its quarantine."""
-    resolved = materialize(resolved)
-    keyed = assign_keys(accepted(resolved), "fact_key", ["log_id"], after=store.highest(facts, "fact_key"))
-    return [facts.append(keyed), rejects.append(rejected(resolved, versions))]
+    keyed = assign_keys(resolved, "fact_key", store.highest(facts, "fact_key"), where=_IS_FACT)
+    return [facts.append(accepted(keyed)), rejects.append(rejected(keyed, versions))]
 
 
 def load_found_facts(sources: Sources, store: Store) -> None:
@@ -122,35 +124,31 @@ def load_all_finds_facts(sources: Sources, store: Store) -> None:
 
 def quarantine_finds(sources: Sources, store: Store) -> None:
     """Store the rejects alone, to see what a load would leave out without running it."""
-    lookups = Lookups.derived(sources, with_weather=False)
-    rejects = rejected(resolve_finds(sources.treasure_log, lookups), lookups.versions)
-    store.commit(tables.FOUND_FACT_REJECTS.replace(rejects))
+    logs, lookups = sources.treasure_log, Lookups.derived(sources, with_weather=False)
+    rejects = rejected(resolve_finds(logs, lookups, keep_copies=True), lookups.versions, census=_finds(logs))
+    store.commit(tables.EXPECTED_REJECTS.replace(rejects.distinct()), check=False)
 
 
 def _finds(logs: DataFrame) -> DataFrame:
-    return distinct_logs(found_logs(logs), "hunter_id", "treasure_id", "session_start", "log_time")
+    return found_logs(logs).selectExpr(
+        "id AS log_id", "hunter_id AS user_id", "treasure_id", "session_start", "log_time"
+    )
 
 
 def _with_keys_and_measures(finds: DataFrame, logs: DataFrame, lookups: Lookups) -> DataFrame:
-    search_time = seconds_between(F.col("session_start"), F.col("log_time")).try_cast("decimal(10,2)")
+    start, time = F.col("session_start"), F.col("log_time")
     rows = lookup_join(finds, lookups.treasures, "treasure_id", "left", census=logs)
-    if lookups.weather is None:
-        rows = rows.withColumn("weather_key", F.lit(UNKNOWN_WEATHER))
-    else:
+    if lookups.weather is not None:
         rows = with_rain(rows, lookups.weather).withColumn("weather_key", weather_key(F.col("amount_of_rain")))
-    rows = rows.withColumns({"search_time": search_time, "date": calendar_date(F.col("log_time"))})
+    search_time = seconds_between(start, time).try_cast("decimal(10,2)")
+    rows = rows.withColumns({"search_time": search_time, "date": calendar_date(time)})
     # The calendar has one row per day, whatever the number of logs.
     dated = rows.join(F.broadcast(lookups.date_dim.select("date", "date_key")), "date", "left")
-    used_up = ("treasure_id", "session_start", "log_time", "date", "city_id", "hour", "amount_of_rain")
-    return dated.drop(*used_up).withColumnRenamed("hunter_id", "user_id")
-
-
-def _is_complete() -> Column:
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in REQUIRED))
+    return dated.drop("treasure_id", "session_start", "log_time", "date", "city_id", "amount_of_rain")
 
 
 def _not_stored(logs: DataFrame, store: Store, facts: Table, rejects: Table) -> DataFrame:
-    finds = found_logs(logs).withColumnRenamed("id", "log_id")
-    if store.has(facts):
-        finds = store.unseen(rejects, store.unseen(facts, finds.distinct()))
-    return finds.withColumnRenamed("log_id", "id")
+    if not store.has(facts):
+        return logs
+    stored = store.read(facts).select("log_id").union(store.read(rejects).select("log_id"))
+    return materialize(lookup_join(found_logs(logs), stored.toDF("id"), "id", "left_anti"))

@@ -28,7 +28,8 @@ def residences(sources: Sources) -> DataFrame:
         .groupBy("user_id", F.greatest("moved_at", instant(HISTORY_START)).alias("valid_from"))
         .agg(F.max_by(F.struct("city", "country"), F.struct("moved_at", "move_id")).alias("address"))
     )
-    return versions_on_change(states.select("user_id", "valid_from", "address.*"), "user_id", ["city", "country"])
+    states = states.select("user_id", "valid_from", "address.*")
+    return versions_on_change(states, "user_id", ["city", "country"], census=sources.user_move)
 
 
 def user_history(sources: Sources) -> DataFrame:
@@ -38,7 +39,7 @@ def user_history(sources: Sources) -> DataFrame:
     """
     promotions = level_versions(sources.treasure_log).groupBy("user_id")
     promotions = promotions.agg(F.collect_list("valid_from").alias("promotions"))
-    periods = lookup_join(residences(sources), promotions, "user_id", "left")
+    periods = lookup_join(residences(sources), promotions, "user_id", "left", census=sources.user_move)
     promoted_at = F.coalesce("promotions", F.array())
 
     def inside(time: Column) -> Column:

@@ -1,13 +1,12 @@
 """The views of the log table that most jobs start from.
 
 A log can be delivered more than once. Its copies agree in every column, so they are removed with ``distinct``
-over just the columns that a job needs, which also collapses them before the shuffle.
+over the id and just the columns that a job needs, which also collapses them before the shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trovemart.functions.classes import is_find
 from trovemart.operators.skew import lookup_join
@@ -15,13 +14,13 @@ from trovemart.sources.operational import Sources
 
 
 def distinct_logs(logs: DataFrame, *columns: str) -> DataFrame:
-    """``log_id`` and the given columns, once per log."""
-    return logs.select(F.col("id").alias("log_id"), *columns).distinct()
+    """``log_id`` and the given columns or SQL expressions, once per log."""
+    return logs.selectExpr("id AS log_id", *columns).distinct()
 
 
 def timed_logs(logs: DataFrame) -> DataFrame:
     """The log rows that have a ``log_time``."""
-    return logs.filter(F.col("log_time").isNotNull())
+    return logs.filter("log_time IS NOT NULL")
 
 
 def found_logs(logs: DataFrame) -> DataFrame:
@@ -31,11 +30,16 @@ def found_logs(logs: DataFrame) -> DataFrame:
 
 def hunter_finds(logs: DataFrame, *columns: str) -> DataFrame:
     """``log_id, hunter_id, log_time`` and the given columns, once per find that counts for a hunter's level."""
-    counted = found_logs(timed_logs(logs)).filter(F.col("hunter_id").isNotNull())
+    counted = found_logs(timed_logs(logs)).filter("hunter_id IS NOT NULL")
     return distinct_logs(counted, "hunter_id", "log_time", *columns)
 
 
-def with_treasure(rows: DataFrame, sources: Sources, *columns: str) -> DataFrame:
-    """Add some of ``difficulty, terrain, city_id, owner_id`` to rows made from logs; drop unknown treasures."""
+def with_treasure(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``difficulty, terrain, city_id, owner_id`` to rows made from logs, and drop those of unknown treasures."""
     treasures = sources.treasure.withColumnsRenamed({"id": "treasure_id", "city_city_id": "city_id"})
-    return lookup_join(rows, treasures.select("treasure_id", *columns), "treasure_id", census=sources.treasure_log)
+    return lookup_join(rows, treasures, "treasure_id", census=sources.treasure_log)
+
+
+def logs_with_treasure(logs: DataFrame, sources: Sources, *columns: str) -> DataFrame:
+    """As :func:`distinct_logs`, for the logs of known treasures and with the columns of :func:`with_treasure`."""
+    return distinct_logs(with_treasure(logs, sources), *columns)

@@ -59,7 +59,8 @@ def address_versions(moves: DataFrame, users: DataFrame) -> DataFrame:
         steps.select("user_id").distinct(), "user_id", "left_semi"
     )
     # The original home has no start, so it sorts first and hides a first move that leads nowhere new.
-    versions = versions_on_change(steps.unionByName(homes, allowMissingColumns=True), "user_id", ["city_id"])
+    states = steps.unionByName(homes, allowMissingColumns=True)
+    versions = versions_on_change(states, "user_id", ["city_id"], census=moves)
     return versions.filter(F.col("valid_from").isNotNull()).select(
         "user_id", "valid_from", "end_date", "city_id", F.col("end_date").isNull().alias("is_active")
     )

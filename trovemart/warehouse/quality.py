@@ -15,7 +15,7 @@ from trovemart.warehouse.tables import SOURCE_VIOLATIONS
 
 
 def _points_to(column: str, parent: str, parent_key: str) -> list[Rule]:
-    return [not_null(column), foreign_key(column, parent, parent_key)]
+    return [not_null(column), foreign_key(column, parent, parent_key, whole_rows=True)]
 
 
 def _type_attribute(column: str, attribute: str) -> list[Rule]:

@@ -1,7 +1,8 @@
-"""The star schema as reports see it."""
+"""The star schema as reports see it: ask for columns, and get one row per fact with them joined on."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ class StoredStar:
 
     store: Store
 
-    def facts(self, *dimensions: Table) -> DataFrame:
-        """The facts with the columns of some of ``DATE_DIM``, ``TYPE_DIM`` and ``RAIN_DIM``."""
-        return _star_join(self.store.read(FOUND_FACT), {table: self.store.read(table) for table in dimensions})
+    def facts(self, *columns: str) -> DataFrame:
+        """Some columns of the facts and of their date, type and rain dimensions."""
+        return _star_join(self.store.read(FOUND_FACT), columns, self.store.read)
 
 
 @dataclass(frozen=True)
@@ -31,18 +32,20 @@ class DerivedStar:
 
     sources: Sources
 
-    def facts(self, *dimensions: Table) -> DataFrame:
-        """As :meth:`StoredStar.facts`. The weather is worked out only if ``RAIN_DIM`` is asked for."""
+    def facts(self, *columns: str) -> DataFrame:
+        """As :meth:`StoredStar.facts`, but without surrogate keys. The weather is worked out only if asked for."""
         logs = self.sources.treasure_log
-        lookups = Lookups.derived(self.sources, with_weather=RAIN_DIM in dimensions)
-        facts = accepted(resolve_finds(logs, lookups))
-        builders = {
-            DATE_DIM: lambda: lookups.date_dim,
-            TYPE_DIM: lambda: type_dimension(logs.sparkSession),
-            RAIN_DIM: lambda: rain_dimension(logs.sparkSession),
-        }
-        joined = _star_join(facts, {table: builders[table]() for table in dimensions})
-        return joined if RAIN_DIM in dimensions else joined.drop("weather_key")
+        wanted = {*columns, *(table.key[0] for table in _dimensions_with(columns))}
+        lookups = Lookups.derived(self.sources, with_weather="weather_key" in wanted)
+        copies = accepted(resolve_finds(logs, lookups, keep_copies=True))
+        facts = copies.select(*(name for name in copies.columns if name in wanted or name == "log_id")).distinct()
+
+        def derive(table: Table) -> DataFrame:
+            if table is DATE_DIM:
+                return lookups.date_dim
+            return type_dimension(logs.sparkSession) if table is TYPE_DIM else rain_dimension(logs.sparkSession)
+
+        return _star_join(facts, columns, derive)
 
 
 Star = StoredStar | DerivedStar
@@ -58,10 +61,13 @@ def open_star(spark: SparkSession, source_dir: str, store_dir: str | None = None
     return StoredStar(store)
 
 
-def _star_join(facts: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
+def _dimensions_with(columns: Sequence[str]) -> list[Table]:
+    attributes = set(columns) - set(FOUND_FACT.schema.names)
+    return [table for table in (DATE_DIM, TYPE_DIM, RAIN_DIM) if attributes.intersection(table.schema.names)]
+
+
+def _star_join(facts: DataFrame, columns: Sequence[str], read: Callable[[Table], DataFrame]) -> DataFrame:
     """None of these dimensions grows with the data: 300 types, 3 weather classes, one row per day."""
-    for table, rows in dimensions.items():
-        if table not in (DATE_DIM, TYPE_DIM, RAIN_DIM):
-            raise ValueError(f"{table.name} is not one of the fixed-size dimensions.")
-        facts = facts.join(F.broadcast(rows), list(table.key))
-    return facts
+    for table in _dimensions_with(columns):
+        facts = facts.join(F.broadcast(read(table)), list(table.key))
+    return facts.select(*columns)

@@ -26,7 +26,7 @@ def _gaps_and_overlaps(versions: DataFrame, _: ReadTable) -> DataFrame:
     return balance.filter(F.col("balance") != expected.otherwise(0))
 
 
-ONE_ACTIVE_VERSION = TableRule("is_active", "one_per_user", _without_one_active_version)
+ONE_ACTIVE_VERSION = TableRule("is_active", "one_per_user", _without_one_active_version, needs_all_rows=True)
 
 DATE_DIM = Table(
     "date_dim",
@@ -77,6 +77,7 @@ FOUND_FACT = Table(
 FOUND_FACT_REJECTS = Table("found_fact_rejects", "log_id binary, reason string NOT NULL", key=("log_id",))
 STAR_TABLES = (DATE_DIM, TYPE_DIM, RAIN_DIM, USER_DIM, WEATHER_HISTORY, FOUND_FACT, FOUND_FACT_REJECTS)
 
+EXPECTED_REJECTS = Table("expected_rejects", FOUND_FACT_REJECTS.columns, key=("log_id",))
 FOUND_FACT_CHANGES = Table(
     "found_fact_changes",
     "log_id binary, action string, old_level string, new_level string, old_weather_key int, "
@@ -89,7 +90,7 @@ USER_HISTORY = Table(
     key=("user_id", "valid_from"),
     rules=(
         RowRule("end_date", "not_after_start", "end_date <= valid_from"),
-        TableRule("valid_from", "gap_or_overlap", _gaps_and_overlaps),
+        TableRule("valid_from", "gap_or_overlap", _gaps_and_overlaps, needs_all_rows=True),
     ),
 )
 ALL_FINDS_FACT = Table(

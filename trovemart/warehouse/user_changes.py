@@ -16,10 +16,9 @@ from trovemart.functions.calendar import instant
 from trovemart.functions.classes import finds_needed
 from trovemart.operators.frames import update_where
 from trovemart.sources.operational import Sources
-from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.warehouse.tables import USER_DIM
-from trovemart.warehouse.users import as_next_load, just_before, user_addresses, user_versions
+from trovemart.warehouse.users import as_next_load, just_before, level_order, user_addresses, user_versions
 
 ADDRESS = ("city", "country")
 # A replayed version is known if a stored one has the same, non-null values in all of these.
@@ -37,7 +36,7 @@ def replayed_versions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     Known candidates are skipped. Of the others, only the lowest level can meet the stored active version,
     since each candidate that is added becomes the active one; it is skipped if it would change nothing.
     """
-    by_level = Window.partitionBy("user_id").orderBy(_level())
+    by_level = Window.partitionBy("user_id").orderBy(level_order())
     state = F.struct("experience_level", *ADDRESS)
     active = current_versions(stored).select("user_id", state.alias("active_state"))
     unknown = candidates.join(stored, list(IDENTITY), "left_anti").join(active, "user_id", "left")
@@ -49,10 +48,10 @@ def replayed_versions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 def replay_user_dimension(sources: Sources, store: Store) -> None:
     """Run the user load again over the stored dimension. A mover's old and new versions then overlap."""
     stored = store.read(USER_DIM)
-    added = materialize(replayed_versions(stored, user_versions(sources)))
+    added = as_next_load(store, replayed_versions(stored, user_versions(sources)))
     starts = added.groupBy("user_id").agg(F.min("valid_from").alias("next_start"))
     closed = _ending_at(current_versions(stored).join(starts, "user_id"), just_before(F.col("next_start")))
-    store.commit(USER_DIM.upsert(as_next_load(store, added).unionByName(closed.drop("next_start"))))
+    store.commit(USER_DIM.upsert(added.unionByName(closed.drop("next_start"))))
 
 
 def gained_versions(stored: DataFrame, candidates: DataFrame, as_of: str) -> DataFrame:
@@ -63,12 +62,12 @@ def gained_versions(stored: DataFrame, candidates: DataFrame, as_of: str) -> Dat
     """
     known = stored.groupBy("user_id").agg(
         F.max_by(F.struct("valid_from", *ADDRESS), "is_active").alias("active"),
-        F.max_by("experience_level", _level()).alias("top_level"),
+        F.max_by("experience_level", level_order()).alias("top_level"),
     )
     joined = candidates.join(known, "user_id", "left")
     is_stored, stored_level = F.col("active").isNotNull(), finds_needed(F.col("top_level"))
     stored_address = {name: F.col("active")[name].alias(name) for name in ADDRESS}
-    promoted = ~is_stored | (_level() > stored_level)
+    promoted = ~is_stored | (level_order() > stored_level)
     moved = is_stored & F.col("is_active") & ~F.struct(*ADDRESS).eqNullSafe(F.struct(*stored_address.values()))
 
     # The active candidate can give both a promotion and, after it, the move.
@@ -78,7 +77,7 @@ def gained_versions(stored: DataFrame, candidates: DataFrame, as_of: str) -> Dat
     gained = update_where(gained, is_move, {"valid_from": instant(as_of)})
     gained = update_where(gained, is_move & ~promoted, {"experience_level": F.col("top_level")})
 
-    in_order = Window.partitionBy("user_id").orderBy("is_move", _level())
+    in_order = Window.partitionBy("user_id").orderBy("is_move", level_order())
     start = F.greatest(F.max("valid_from").over(in_order), "active.valid_from")
     gained = gained.withColumns({"valid_from": start, "step": F.row_number().over(in_order)})
     return gained.select(*candidates.columns, "step")
@@ -87,8 +86,8 @@ def gained_versions(stored: DataFrame, candidates: DataFrame, as_of: str) -> Dat
 def merge_user_dimension(sources: Sources, store: Store, as_of: str) -> None:
     """Add new levels, and new addresses from ``as_of``. Every version then ends exactly where the next starts."""
     stored = store.read(USER_DIM)
-    gained = materialize(gained_versions(stored, user_versions(sources), as_of))
-    versions = as_next_load(store, gained, F.col("step")).unionByName(stored, allowMissingColumns=True)
+    gained = as_next_load(store, gained_versions(stored, user_versions(sources), as_of), F.col("step"))
+    versions = gained.unionByName(stored, allowMissingColumns=True)
     next_start = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("user_key"))
     changed = versions.withColumn("next_start", next_start).filter(
         "step IS NOT NULL OR end_date IS DISTINCT FROM next_start"
@@ -109,9 +108,5 @@ def with_version_numbers(user_dim: DataFrame) -> DataFrame:
     return user_dim.withColumn("version_no", F.row_number().over(Window.partitionBy("user_id").orderBy("user_key")))
 
 
-def _level() -> Column:
-    return finds_needed(F.col("experience_level"))
-
-
 def _ending_at(versions: DataFrame, end: Column) -> DataFrame:
     return versions.withColumn("end_date", end).withColumn("is_active", F.col("end_date").isNull())

@@ -9,9 +9,9 @@ from trovemart.functions.classes import LEVELS, experience_level, finds_needed
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.ordered import OrderedGroups
-from trovemart.operators.skew import lookup_join, sized
+from trovemart.operators.sizes import broadcast_if_small, sized
+from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
-from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.warehouse.logs import hunter_finds
 from trovemart.warehouse.tables import USER_DIM
@@ -22,9 +22,14 @@ def just_before(time: Column) -> Column:
     return time - F.expr("INTERVAL 1 MILLISECOND")
 
 
+def level_order() -> Column:
+    """A number that rises with a row's ``experience_level``."""
+    return finds_needed(F.col("experience_level"))
+
+
 def running_find_counts(logs: DataFrame) -> DataFrame:
     """Every find with ``total_found``, its number among its hunter's finds, and the level that this earns."""
-    finds = OrderedGroups.of(hunter_finds(logs), ["hunter_id"], ["log_time", "log_id"])
+    finds = OrderedGroups.of(hunter_finds(logs), ["hunter_id"], ["log_time", "log_id"], census=logs)
     numbered = finds.with_number("total_found").rows().select("log_id", "hunter_id", "log_time", "total_found")
     return numbered.withColumn("experience_level", experience_level(F.col("total_found")))
 
@@ -34,11 +39,15 @@ def early_finds(finds: DataFrame) -> DataFrame:
     return top_per_group(finds, ["hunter_id"], ["log_time", "log_id"], max(LEVELS.values()), "total_found")
 
 
+def milestones(finds: DataFrame) -> DataFrame:
+    """The finds that earn a level, numbered in ``total_found``."""
+    return early_finds(finds).filter(F.col("total_found").isin(*LEVELS.values()))
+
+
 def level_versions(logs: DataFrame) -> DataFrame:
     """``user_id, experience_level, valid_from, end_date, is_active`` for every level that a hunter earned."""
-    milestones = early_finds(hunter_finds(logs)).filter(F.col("total_found").isin(*LEVELS.values()))
     next_start = F.lead("log_time").over(Window.partitionBy("hunter_id").orderBy("log_time", "log_id"))
-    return milestones.select(
+    return milestones(hunter_finds(logs)).select(
         F.col("hunter_id").alias("user_id"),
         experience_level(F.col("total_found")).alias("experience_level"),
         F.col("log_time").alias("valid_from"),
@@ -72,7 +81,7 @@ def user_profiles(sources: Sources) -> DataFrame:
 
 def user_versions(sources: Sources) -> DataFrame:
     """The dimension without its keys. All of a user's versions carry their present name and address."""
-    return user_profiles(sources).join(level_versions(sources.treasure_log), "user_id")
+    return broadcast_if_small(user_profiles(sources)).join(level_versions(sources.treasure_log), "user_id")
 
 
 def only_hunters(sources: Sources, hunters: DataFrame) -> Sources:
@@ -93,8 +102,9 @@ def only_users_named(sources: Sources, first_name: str, last_name: str) -> Sourc
 
 def as_next_load(store: Store, versions: DataFrame, order: Column | None = None) -> DataFrame:
     """Give new versions the next ``load_no`` and the next keys, which rise by level or by ``order``."""
-    order = finds_needed(F.col("experience_level")) if order is None else order
-    keyed = assign_keys(versions, "user_key", ["user_id"], [order], after=store.highest(USER_DIM, "user_key"))
+    in_order = ["user_id", level_order() if order is None else order]
+    last_key = store.highest(USER_DIM, "user_key")
+    keyed = assign_keys(versions.repartition("user_id"), "user_key", last_key, order=in_order)
     return keyed.withColumn("load_no", F.lit(store.highest(USER_DIM, "load_no") + 1))
 
 
@@ -104,5 +114,5 @@ def load_user_dimension(sources: Sources, store: Store, name: tuple[str, str] |
     Users who are already stored are brought up to date by :mod:`trovemart.warehouse.user_changes`.
     """
     versions = user_versions(only_users_named(sources, *name) if name else sources)
-    new = materialize(versions.join(store.read(USER_DIM), "user_id", "left_anti"))
+    new = versions.join(store.read(USER_DIM).filter("is_active"), "user_id", "left_anti")
     store.commit(USER_DIM.append(as_next_load(store, new)))

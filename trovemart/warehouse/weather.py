@@ -1,42 +1,34 @@
-"""Rain: which series to request, how a series becomes readings, and the stored weather history."""
+"""Which rain series to request, and the stored weather history."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import EPOCH_RANGE, calendar_date, from_epoch_seconds, hour_floor, iso_date
-from trovemart.functions.classes import rain_amount
+from trovemart.functions.calendar import calendar_date, hour_floor, iso_date
 from trovemart.operators.frames import small_table
 from trovemart.operators.keys import assign_keys
-from trovemart.operators.skew import lookup_join, sized, spread
+from trovemart.operators.sizes import broadcast_if_small, sized, spread
+from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import REQUEST, RainProvider, ask, stored_responses
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
-from trovemart.warehouse.dimensions import load_rain_dimension
-from trovemart.warehouse.logs import distinct_logs, timed_logs, with_treasure
+from trovemart.warehouse.dimensions import rain_dimension_seed
+from trovemart.warehouse.logs import logs_with_treasure, timed_logs
+from trovemart.warehouse.readings import PLACE, day_slices, expand_slices, latest_readings, readings_at
 from trovemart.warehouse.tables import WEATHER_HISTORY
 
 CITIES_WITH_WEATHER = 10
-PLACE = ("latitude", "longitude")
 
 
 def busiest_cities(sources: Sources, count: int = CITIES_WITH_WEATHER) -> DataFrame:
     """The cities with the most logs of any type, with their ``logs``, coordinates and first and last date."""
-    logs = distinct_logs(timed_logs(sources.treasure_log), "treasure_id", "log_time")
-    activity = (
-        with_treasure(logs, sources, "city_id")
-        .groupBy("city_id")
-        .agg(
-            F.count("*").alias("logs"),
-            calendar_date(F.min("log_time")).alias("start_date"),
-            calendar_date(F.max("log_time")).alias("end_date"),
-        )
+    logs = logs_with_treasure(timed_logs(sources.treasure_log), sources, "city_id", "date(log_time) AS date")
+    activity = logs.groupBy("city_id").agg(
+        F.count("*").alias("logs"), F.min("date").alias("start_date"), F.max("date").alias("end_date")
     )
-    known = activity.join(sources.city.select("city_id", *PLACE), "city_id")
+    known = activity.join(broadcast_if_small(sources.city.select("city_id", *PLACE)), "city_id")
     return known.orderBy(F.desc("logs"), "city_id").limit(count)
 
 
@@ -61,42 +53,12 @@ def busiest_requests(sources: Sources, count: int = CITIES_WITH_WEATHER) -> Data
     return small_table(top.sparkSession, top.collect(), REQUEST)
 
 
-def expand_series(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One reading per value of a series: ``keep``, ``response_id``, ``log_time`` and ``amount_of_rain``.
-
-    Values at or after the series' end are left out, and so are failed calls.
-    """
-    usable = responses.dropna(subset=["start_epoch", "end_epoch"]).filter(F.col("step_seconds") >= 1)
-    values = usable.select(
-        *keep, "response_id", "start_epoch", "end_epoch", "step_seconds", F.posexplode("rain").alias("index", "value")
-    )
-    epoch = F.try_add("start_epoch", F.col("index").cast("long") * F.col("step_seconds"))
-    return values.filter((epoch < F.col("end_epoch")) & epoch.between(*EPOCH_RANGE)).select(
-        *keep,
-        "response_id",
-        from_epoch_seconds(epoch).alias("log_time"),
-        rain_amount(F.col("value")).alias("amount_of_rain"),
-    )
-
-
-def latest_readings(readings: DataFrame, place: Sequence[str]) -> DataFrame:
-    """For each place and instant the reading that was fetched last, even if it has no amount."""
-    return readings.groupBy(*place, "log_time").agg(
-        F.max("response_id").alias("response_id"),
-        F.max_by("amount_of_rain", "response_id").alias("amount_of_rain"),
-    )
-
-
-def all_readings(responses: DataFrame) -> DataFrame:
-    """The valid reading for every pair of coordinates and every instant that the responses cover."""
-    return latest_readings(expand_series(spread(responses, "response_id"), PLACE), PLACE)
-
-
 def requested_readings(answers: DataFrame) -> DataFrame:
     """``city_id, log_time, amount_of_rain`` from a provider's answers, for the requested dates only."""
-    readings = expand_series(answers, ["city_id", "start_date", "end_date"])
-    asked_for = calendar_date(F.col("log_time")).between(F.col("start_date"), F.col("end_date"))
-    return latest_readings(readings.filter(asked_for), ["city_id"]).drop("response_id")
+    slices = day_slices(answers, ["city_id", "start_date", "end_date"]).filter("date BETWEEN start_date AND end_date")
+    city_and_date = ["city_id", "date"]
+    readings = latest_readings(expand_slices(spread(slices, *city_and_date), city_and_date), city_and_date)
+    return readings.drop("date", "response_id")
 
 
 def weather_history(sources: Sources) -> DataFrame:
@@ -109,27 +71,31 @@ def fetch_readings(sources: Sources, requests: DataFrame, provider: RainProvider
     return requested_readings(ask(provider or stored_responses(sources.rain_response), requests))
 
 
+def hourly_amounts(weather: DataFrame) -> DataFrame:
+    """``city_id, hour, amount_of_rain`` for the readings that lie on a whole hour and have an amount."""
+    measured = weather.filter("amount_of_rain IS NOT NULL AND minute(log_time) = 0 AND second(log_time) = 0")
+    return measured.selectExpr("city_id", "log_time AS hour", "amount_of_rain")
+
+
 def with_rain(rows: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``amount_of_rain`` in each row's ``city_id`` at the start of the hour of its ``log_time``."""
-    hourly = weather.selectExpr("city_id", "log_time AS hour", "amount_of_rain").dropna()
-    return lookup_join(rows.withColumn("hour", hour_floor(F.col("log_time"))), hourly, ["city_id", "hour"], how)
+    hourly = rows.withColumn("hour", hour_floor(F.col("log_time")))
+    return lookup_join(hourly, hourly_amounts(weather), ["city_id", "hour"], how).drop("hour")
 
 
 def backfill_requests(sources: Sources) -> DataFrame:
     """Per city, the runs of consecutive dates with logs for whose hour no response has an amount."""
-    logs = distinct_logs(timed_logs(sources.treasure_log), "treasure_id", "log_time")
-    hours = (
-        with_treasure(logs, sources, "city_id")
-        .groupBy("city_id", hour_floor(F.col("log_time")).alias("log_time"))
-        .agg(F.count("*").alias("logs"))
-    )
+    hourly = timed_logs(sources.treasure_log).withColumn("log_time", hour_floor(F.col("log_time")))
     # From here on a city has at most one row per hour, however many logs it has.
-    located = hours.join(sources.city.select("city_id", *PLACE).filter("latitude + longitude IS NOT NULL"), "city_id")
-    covered = all_readings(sources.rain_response).filter(F.col("amount_of_rain").isNotNull())
+    hours = logs_with_treasure(hourly, sources, "city_id", "log_time").groupBy("city_id", "log_time").count()
+    cities = sources.city.select("city_id", *PLACE).filter("latitude IS NOT NULL AND longitude IS NOT NULL")
+    located = materialize(hours.join(broadcast_if_small(cities), "city_id"))
+
+    covered = readings_at(located, day_slices(sources.rain_response)).filter("amount_of_rain IS NOT NULL")
     days = (
-        located.join(covered, [*PLACE, "log_time"], "left_anti")
+        lookup_join(located, covered, [*PLACE, "log_time"], "left_anti")
         .groupBy("city_id", *PLACE, calendar_date(F.col("log_time")).alias("date"))
-        .agg(F.sum("logs").alias("logs"))
+        .agg(F.sum("count").alias("logs"))
     )
     run = F.unix_date("date") - F.row_number().over(Window.partitionBy("city_id").orderBy("date"))
     runs = days.withColumn("run", run).groupBy("city_id", *PLACE, "run")
@@ -142,8 +108,6 @@ def load_weather(
     sources: Sources, store: Store, provider: RainProvider | None = None, requests: DataFrame | None = None
 ) -> None:
     """Store the readings that the weather history lacks: for the busiest cities, or for other ``requests``."""
-    load_rain_dimension(store)
     readings = fetch_readings(sources, busiest_requests(sources) if requests is None else requests, provider)
-    new = materialize(store.unseen(WEATHER_HISTORY, readings))
-    last_id = store.highest(WEATHER_HISTORY, "id")
-    store.commit(WEATHER_HISTORY.append(assign_keys(new, "id", WEATHER_HISTORY.key, after=last_id)))
+    new = assign_keys(store.unseen(WEATHER_HISTORY, readings), "id", store.highest(WEATHER_HISTORY, "id"))
+    store.commit(WEATHER_HISTORY.append(new), *rain_dimension_seed(store))
