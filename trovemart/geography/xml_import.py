@@ -12,17 +12,23 @@ from trovemart.sources.operational import SCHEMAS
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
 
-# Everything is read as text, so that postal codes keep their zeros. A leading underscore marks an attribute.
+# Everything is read as text, so that postal codes keep their zeros. A leading @ marks an attribute.
 XML_SCHEMA = """
     CountryList array<struct<country: array<struct<
-        _co_name: string, _sc: string, _lc: string,
+        `@co_name`: string, `@sc`: string, `@lc`: string,
         city: array<struct<
-            _ci_name: string, _city_id: string, _post: string,
+            `@ci_name`: string, `@city_id`: string, `@post`: string,
             geo: array<struct<lat: array<string>, long: array<string>>>
         >>
     >>>>,
     _corrupt_record string
 """
+XML_OPTIONS = {
+    "attributePrefix": "@",
+    "ignoreSurroundingSpaces": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 # The formats of the generated T-SQL statements.
 COUNTRY_INSERT = "INSERT INTO country2 (code, code3, name) VALUES ('%s', '%s', '%s');"
 CITY_INSERT = (
@@ -38,7 +44,8 @@ CITY_SCRIPT = Table("city_inserts", "statement string", format="text")
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _PADDING = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"(?s)\A\uFEFF?+(?:<\?xml\s.*?\?>)?+({_PADDING})(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?+"
+_DECLARATION = r"""<\?xml(?:\s++(?:version|encoding|standalone)\s*+=\s*+(?:"[\w.-]++"|'[\w.-]++'))++\s*+\?>"""
+_PROLOG = rf"(?s)\A\uFEFF?+(?:{_DECLARATION})?+({_PADDING})(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?+"
 _OPENS_WITH_ROOT = rf"(?s)\A{_PADDING}<CountryList[\s/>]"
 _CLOSES_WITH_ROOT = rf"(?s)<(?:/CountryList\s*+>|CountryList(?:\s[^<]*)?/>){_PADDING}\z"
 
@@ -47,13 +54,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     """``file_name`` and its nested ``countries``; or, if it cannot be used, its ``problem`` and ``file_text``.
 
     ``from_xml`` ignores the name of the root element and whatever follows it. Each file is therefore parsed
-    inside one more element, which makes the parser read all of it. Entities that a DTD declares are not
-    resolved, so a file that uses them counts as not well-formed.
+    inside one more element, which makes the parser read all of it. A DTD is skipped, so that no file can pull in
+    others or blow itself up; a file that uses entities from its DTD counts as not well-formed.
     """
     bodies = computed_once(spread(files, "file_name"), "body", F.regexp_replace("file_text", _PROLOG, "$1"))
     wrapped = F.concat(F.lit("<whole-file>"), "body", F.lit("</whole-file>"))
-    options = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = computed_once(bodies, "xml", F.from_xml(wrapped, XML_SCHEMA, options))
+    parsed = computed_once(bodies, "xml", F.from_xml(wrapped, XML_SCHEMA, XML_OPTIONS))
 
     body = F.col("body")
     one_root = (F.size("xml.CountryList") == 1) & body.rlike(_OPENS_WITH_ROOT) & body.rlike(_CLOSES_WITH_ROOT)
@@ -70,7 +76,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def countries(parsed: DataFrame) -> DataFrame:
     """``file_name, code, code3, name`` for each country element, with or without cities."""
     return _country_elements(parsed).selectExpr(
-        "file_name", "country._sc AS code", "country._lc AS code3", "country._co_name AS name"
+        "file_name", "country.`@sc` AS code", "country.`@lc` AS code3", "country.`@co_name` AS name"
     )
 
 
@@ -80,15 +86,15 @@ def city_texts(parsed: DataFrame) -> DataFrame:
     def first(coordinate: str) -> Column:
         return F.get(F.flatten(F.array_compact(F.col("city.geo")[coordinate])), 0)
 
-    elements = _country_elements(parsed).selectExpr("file_name", "country._sc", "explode(country.city) AS city")
+    elements = _country_elements(parsed).selectExpr("file_name", "country.`@sc`", "explode(country.city) AS city")
     return elements.select(
         "file_name",
-        F.translate("city._city_id", '"', "").alias("city_id"),
-        clean_name(F.col("city._ci_name")).alias("city_name"),
+        F.translate("city.@city_id", '"', "").alias("city_id"),
+        clean_name(F.col("city.@ci_name")).alias("city_name"),
         first("lat").alias("latitude"),
         first("long").alias("longitude"),
-        F.col("city._post").alias("postal_code"),
-        F.col("_sc").alias("country_code"),
+        F.col("city.@post").alias("postal_code"),
+        F.col("@sc").alias("country_code"),
     )
 
 

@@ -86,7 +86,8 @@ class OrderedGroups:
         before = _earlier(Window.partitionBy(*self.group).orderBy(direction("_slice")))
         summaries = self.frame.groupBy(*key).agg(summary.alias("_summary"))
         carried = summaries.select(*key, accumulate("_summary").over(before).alias("_carried"))
-        return frame.join(F.broadcast(carried.filter("_carried IS NOT NULL")), key, "left")
+        joined = frame.join(F.broadcast(carried.filter("_carried IS NOT NULL")), key, "left")
+        return joined.select(*frame.columns, "_carried")
 
 
 def as_of_join(
@@ -109,7 +110,8 @@ def as_of_join(
         return lookup_join(events, long_keys, on, how), lookup_join(timeline, long_keys, on, how)
 
     ranged = _range_join(*part("left_anti"), on, at, since, census)
-    return ranged.unionByName(_merge_join(*part("left_semi"), on, at, since))
+    merged = _merge_join(*part("left_semi"), on, at, since)
+    return ranged.unionByName(merged).select(*events.columns, *timeline.drop(on, since).columns)
 
 
 def versions_on_change(

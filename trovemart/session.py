@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A load has several hundred generated classes, and each pass or batch uses the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
