@@ -168,6 +168,21 @@ def test_cities_are_reconciled(spark, source_dir):
     assert_rows(geography.reconcile_cities(spark, source_dir), expected)
 
 
+def test_differing_values_are_listed(spark, source_dir):
+    def typed(field, text):
+        return float(text) if text and field in ("latitude", "longitude") else text
+
+    stored = stored_cities(source_dir)
+    expected = Counter(
+        (city_id, file_name, field, old, new)
+        for file_name, city_id, *values in typed_cities(source_dir)
+        for field, old, new in zip(reconcile.CITY_VALUES, stored.get(city_id, ()), values)
+        if old != new
+    )
+    found = rows_of(geography.city_import_differences(spark, source_dir))
+    assert Counter((*key, field, typed(field, old), typed(field, new)) for *key, field, old, new in found) == expected
+
+
 def test_cities_are_upserted_once(spark, source_dir, store):
     offers = defaultdict(set)
     for _, city_id, *values in typed_cities(source_dir):

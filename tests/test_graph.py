@@ -11,10 +11,10 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import hex_id, ident, read_rows, village, write_sources
-from trovemart.graph.cities import best_link_of_every_city
+from trovemart.graph.cities import best_link_of_every_city, city_reach
 from trovemart.graph.lines import VISITS_CSV, visits
 from trovemart.graph.load import MALFORMED_LINES, Graph
-from trovemart.plans import graph, graph_sql
+from trovemart.plans import graph, graph_sql, streams_sql
 from trovemart.sources.files import read_delivery
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
@@ -76,6 +76,18 @@ def test_the_best_links_are_exact_with_any_number_of_roamers(spark, tmp_path, ro
     assert_matches_sql(links, source_dir, graph_sql.BEST_LINK_OF_EVERY_CITY)
 
 
+def test_treasures_filed_under_many_cities_count_in_each(spark, tmp_path):
+    dice = Random(7)
+    sought = [(dice.randrange(150), dice.choice([0, 0, 1, *dice.sample(range(2, 200), 4)])) for _ in range(350)]
+    cities = ["Velmorath", *(f"c{number}" for number in range(59))]
+    lines = [f"h{h},,,t{t},{dice.choice(cities[:45]) if t < 2 else cities[t % 60]}," for h, t in sought]
+    source_dir = with_lines(tmp_path, [*lines, "h0,,,t0,Velmorath,"])
+    widespread = Graph.of(visits(Sources.parquet(spark, source_dir).graph_csv))
+    assert_matches_sql(city_reach(widespread), source_dir, streams_sql.CITY_REACH)
+    assert_matches_sql(graph.linked_city(spark, source_dir), source_dir, graph_sql.LINKED_CITY)
+    assert_matches_sql(best_link_of_every_city(widespread, 3), source_dir, graph_sql.BEST_LINK_OF_EVERY_CITY)
+
+
 def test_a_merge_keeps_names_and_repeats_nothing_until_the_graph_is_replaced(spark, tmp_path, store):
     first = rows_of(graph.graph_load(spark, with_lines(tmp_path / "first", NAMESAKES), store.root))
     later = with_lines(tmp_path / "later", ["h1,Renamed,l9,t3,Z,A"])

@@ -37,12 +37,14 @@ STATEMENTS = {
     warehouse.user_dim_overwrite_address: warehouse_sql.OVERWRITTEN_USER_VERSIONS,
     warehouse.user_dim_full_history: warehouse_sql.USER_HISTORY,
     warehouse.user_table_apply_moves: warehouse_sql.USERS_AFTER_MOVES,
+    warehouse.user_table_move_named: warehouse_sql.USERS_AFTER_NAMED_MOVE,
     warehouse.running_find_count: warehouse_sql.RUNNING_FIND_COUNT,
     warehouse.found_fact_load: warehouse_sql.FOUND_FACTS,
     warehouse.found_fact_rejects: warehouse_sql.REJECTED_FINDS,
     warehouse.found_fact_increment: warehouse_sql.FACT_CHANGES,
     warehouse.found_fact_all_finds: warehouse_sql.ALL_FINDS_FACTS,
     warehouse.source_constraint_report: warehouse_sql.SOURCE_VIOLATIONS,
+    warehouse.double_logged_visits: warehouse_sql.SURPLUS_LOGS,
     reports.finds_by_weekday: reports_sql.FINDS_BY_WEEKDAY,
     reports.finds_by_week: reports_sql.FINDS_BY_WEEK,
     reports.finds_by_month: reports_sql.FINDS_BY_MONTH,
@@ -57,6 +59,7 @@ STATEMENTS = {
     reports.difficulty_by_weekday: reports_sql.DIFFICULTY_BY_WEEKDAY,
     reports.difficulty_by_container: reports_sql.DIFFICULTY_BY_CONTAINER,
     reports.finds_calendar_rollup: reports_sql.CALENDAR_ROLLUP,
+    reports.question_margins: reports_sql.MEANS_WITH_MARGINS,
     reports.find_rate_home_vs_away: reports_sql.HOME_AND_AWAY_RATES,
     reports.travel_distance_by_experience: reports_sql.TRAVEL_DISTANCES,
     reports.country_leaderboard: reports_sql.COUNTRY_LEADERBOARD,
@@ -82,6 +85,7 @@ STATEMENTS = {
     documents.stage_documents_import: documents_sql.STAGE_DOCUMENTS,
     documents.stage_documents_lookup: documents_sql.DOCUMENTS_OF_CITY,
     documents.stage_documents_in_box: documents_sql.DOCUMENTS_IN_BOX,
+    documents.stage_documents_reconcile: documents_sql.DISPUTED_DOCUMENTS,
     documents.stage_nearest_city: documents_sql.NEAREST_CITIES,
     documents.stage_hotspots: documents_sql.HOTSPOTS,
     documents.treasure_documents_export: documents_sql.TREASURE_DOCUMENT_SUMMARIES,

@@ -54,13 +54,14 @@ def hour_floor(time: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970, rounded down."""
-    days = F.unix_date(calendar_date(time)).cast("long")
-    return days * SECONDS_PER_DAY + (time - midnight(time)).cast("long")
+    seconds = F.unix_timestamp(time)
+    # Spark rounds towards 1970, which for an earlier time is upwards.
+    return F.when((seconds > 0) | (from_epoch_seconds(seconds) <= time), seconds).otherwise(seconds - 1)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC time so many seconds after the start of 1970."""
-    return F.timestamp_add("SECOND", seconds, instant("1970-01-01"))
+    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -31,6 +31,15 @@ def matching_cities(cities: DataFrame, imported: DataFrame) -> DataFrame:
     return cities.join(matches, keys, "left").select("city_id", "city_name", "imported_name", identical)
 
 
+def differing_values(cities: DataFrame, imported: DataFrame) -> DataFrame:
+    """``city_id, file_name, field, stored, imported`` for each value in which an imported city differs, as text."""
+    stored = cities.select("city_id", F.struct(*CITY_VALUES).alias("city"))
+    both = lookup_join(materialize(imported), stored, "city_id")
+    values = ", ".join(f"'{name}', string(city.{name}), string({name}), city.{name} <=> {name}" for name in CITY_VALUES)
+    fields = f"stack({len(CITY_VALUES)}, {values}) AS (field, stored, imported, is_equal)"
+    return both.selectExpr("city_id", "file_name", fields).filter("NOT is_equal").drop("is_equal")
+
+
 def upsert_cities(store: Store, cities: DataFrame, imported: DataFrame) -> DataFrame:
     """Merge imported cities into the stored copy of ``cities``, and return every city with the ``action`` taken.
 

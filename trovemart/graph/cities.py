@@ -13,10 +13,39 @@ from trovemart.graph.load import Graph
 from trovemart.operators.frames import small_table, top_per_group, union_all
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import block_join, lookup_join
-from trovemart.sources.scratch import materialize
+from trovemart.sources.scratch import materialize, materialize_measured
 
 # So many of the widest-ranging hunters get a bit each in a 64-bit mask.
 ROAMERS = 63
+# A treasure that is filed under more cities than this is widespread.
+FEW_CITIES = 8
+
+
+def hunters_per_city(seeks: DataFrame, located_in: DataFrame, census: DataFrame) -> DataFrame:
+    """``city, hunters``: how many distinct hunters seek a treasure in each city.
+
+    Joining a famous and widespread treasure would pair each of its hunters with each of its cities. So cities
+    with the same widespread treasures form a *region*, whose hunters are listed once for all of them. A city
+    then adds those hunters of its other treasures whom its region lacks.
+    """
+    spans = located_in.groupBy("treasure_id").count().filter(f"count > {FEW_CITIES}").drop("count")
+    widespread, count = materialize_measured(spans, F.count("*"))
+    local = lookup_join(located_in, widespread, "treasure_id", "left_anti") if count else located_in
+    visitors = lookup_join(seeks, local, "treasure_id", census=census).select("city", "hunter_id").distinct()
+    if not count:
+        return visitors.groupBy("city").agg(F.count("*").alias("hunters"))
+
+    shared = materialize(lookup_join(located_in, widespread, "treasure_id", "left_semi"))
+    # A region is named by a 128-bit fingerprint of its set of treasures.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "treasure_id")).alias(half) for half in ("high", "low"))
+    regions = materialize(shared.groupBy("city").agg(F.struct(*halves).alias("region")))
+    treasures = lookup_join(shared, regions, "city").select("treasure_id", "region").distinct()
+    members = lookup_join(seeks, treasures, "treasure_id", census=census).select("region", "hunter_id")
+    members = materialize(members.distinct())
+
+    regional = lookup_join(regions, members.groupBy("region").count(), "region").drop("region")
+    further = lookup_join(lookup_join(visitors, regions, "city", "left"), members, ["region", "hunter_id"], "left_anti")
+    return regional.unionByName(further.groupBy("city").count()).groupBy("city").agg(F.sum("count").alias("hunters"))
 
 
 def linked_cities(graph: Graph, city: str, count: int = 1) -> DataFrame:
@@ -24,9 +53,8 @@ def linked_cities(graph: Graph, city: str, count: int = 1) -> DataFrame:
     here = sized(graph.located_in.filter(F.col("city") == city).select("treasure_id"))
     visitors = lookup_join(graph.seeks, here, "treasure_id").groupBy("hunter_id").agg(_only_treasure())
     onward = lookup_join(graph.seeks, sized(visitors), "hunter_id").filter("treasure_id IS DISTINCT FROM only_treasure")
-    elsewhere = graph.located_in.filter(F.col("city") != city)
-    links = lookup_join(onward.drop("only_treasure"), elsewhere, "treasure_id", census=graph.seeks)
-    shared = links.groupBy(F.col("city").alias("other_city")).agg(F.count_distinct("hunter_id").alias("shared_hunters"))
+    elsewhere = sized(graph.located_in.filter(F.col("city") != city))
+    shared = hunters_per_city(onward.drop("only_treasure"), elsewhere, graph.seeks).toDF("other_city", "shared_hunters")
     return shared.orderBy(F.desc("shared_hunters"), "other_city").limit(count)
 
 
@@ -38,7 +66,7 @@ def best_link_of_every_city(graph: Graph, roamers: int = ROAMERS) -> DataFrame:
     the roamers that two cities share are the common bits. Those are counted for the listed pairs, and for the
     few further pairs that could win on roamers alone.
     """
-    placed = lookup_join(graph.seeks, graph.located_in, "treasure_id")
+    placed = lookup_join(graph.seeks, sized(graph.located_in), "treasure_id")
     visits = materialize(placed.groupBy("hunter_id", "city").agg(_only_treasure()))
     ranges = visits.groupBy("hunter_id").agg(F.count("*").alias("cities")).filter("cities > 1")
     widest = ranges.orderBy(F.desc("cities"), "hunter_id").limit(min(roamers, ROAMERS)).collect()
@@ -70,8 +98,7 @@ def best_link_of_every_city(graph: Graph, roamers: int = ROAMERS) -> DataFrame:
 def city_reach(graph: Graph) -> DataFrame:
     """Each city's ``treasures``, the ``hunters`` who seek them, and the ``countries`` it is filed under."""
     treasures = graph.located_in.groupBy("city").agg(F.count("*").alias("treasures"))
-    placed = lookup_join(graph.seeks, graph.located_in, "treasure_id")
-    hunters = placed.groupBy("city").agg(F.count_distinct("hunter_id").alias("hunters"))
+    hunters = hunters_per_city(graph.seeks, graph.located_in, graph.seeks)
     countries = graph.in_country.groupBy("city").agg(F.count("*").alias("countries"))
     return treasures.join(hunters, "city").join(countries, "city")
 

@@ -27,7 +27,7 @@ def fellow_hunters(graph: Graph, full_name: str) -> DataFrame:
         lookup_join(graph.seeks, sized(sought), "treasure_id")
         .filter("hunter_id != low OR hunter_id != high")
         .groupBy("hunter_id")
-        .agg(F.count("*").alias("shared_treasures"))
+        .agg(F.count_distinct("treasure_id").alias("shared_treasures"))
     )
     names = graph.hunters.withColumnRenamed("full_name", "fellow_hunter")
     return names.join(shared, "hunter_id").orderBy(F.desc("shared_treasures"), "hunter_id")

@@ -43,10 +43,15 @@ class Graph:
     in_country: DataFrame
 
     @classmethod
-    def of(cls, visits: DataFrame) -> Graph:
-        """The graph that some visits make. A hunter takes the name on their first line."""
+    def of(cls, visits: DataFrame, repeat_seeks: bool = False) -> Graph:
+        """The graph that some visits make. A hunter takes the name on their first line.
+
+        An analysis that repeated edges cannot mislead may ``repeat_seeks``, which spares the largest shuffle.
+        """
         hunters = visits.groupBy("hunter_id").agg(F.min_by("full_name", "line_no").alias("full_name"))
         others = {t.name: visits.select(*t.key).distinct() for t in KINDS.values() if t is not HUNTERS}
+        if repeat_seeks:
+            others[SEEKS.name] = visits.select(*SEEKS.key)
         return cls(hunters, **others)
 
     @classmethod

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trovemart.documents import places, stages, treasures
+from trovemart.documents import places, reconcile, stages, treasures
 from trovemart.functions.text import readable_ids
+from trovemart.plans.defaults import CITY_NAME, COUNTRY_CODE
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 
-DEFAULT_LOOKUP = {"country_code": "XA", "city_name": "Velmorath"}
+DEFAULT_LOOKUP = {"country_code": COUNTRY_CODE, "city_name": CITY_NAME}
 
 
 def stage_documents_import(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,6 +48,12 @@ def stage_documents_shard_status(spark: SparkSession, source_dir: str, store_dir
     return stages.shard_status(_collection(spark, source_dir, store_dir))
 
 
+def stage_documents_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the CSV documents whose stage is unknown, belongs to another treasure or has other content."""
+    sources = Sources.parquet(spark, source_dir)
+    return readable_ids(reconcile.disputed_documents(stages.parse_documents(sources.stage_csv), sources))
+
+
 def stage_nearest_city(spark: SparkSession, source_dir: str, radius_km: float = 10.0) -> DataFrame:
     """Assign every stage's position to its nearest city, to check where stages are filed."""
     sources = Sources.parquet(spark, source_dir)

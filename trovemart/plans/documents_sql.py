@@ -23,6 +23,7 @@ def _number(text: str) -> str:
 
 
 _COLUMNS = ", ".join(FIELDS)
+_HEX_ID = "'^0x([0-9a-fA-F]{32})$'"
 
 # The values of the document ids are free, so the statement leaves them out.
 STAGE_DOCUMENTS = rf"""
@@ -47,6 +48,22 @@ DOCUMENTS_OF_CITY = f"""
 DOCUMENTS_IN_BOX = f"""
     SELECT {_COLUMNS} FROM {_POSITIONED} WHERE lon BETWEEN 9.95 AND 10.05 AND lat BETWEEN 47.28 AND 47.35"""
 
+DISPUTED_DOCUMENTS = f"""
+    WITH claims AS (
+        SELECT * REPLACE (nullif(upper(regexp_extract(stage_id, {_HEX_ID}, 1)), '') AS stage_id,
+                          nullif(upper(regexp_extract(treasure_id, {_HEX_ID}, 1)), '') AS treasure_id)
+        FROM ({STAGE_DOCUMENTS}))
+    SELECT file_name, stage_id,
+           CASE WHEN stage_id IS NULL OR c.treasure_id IS NULL THEN 'bad_id'
+                WHEN s.id IS NULL THEN 'unknown_stage'
+                WHEN b.stages_id IS NULL THEN 'other_treasure'
+                WHEN concat(c.sequence_number) <> concat(s.sequence_number)
+                  OR concat(c.container_size) <> concat(s.container_size)
+                  OR concat(c.description) <> concat(s.description) THEN 'other_content' END AS problem
+    FROM claims c LEFT JOIN stage s ON hex(s.id) = stage_id
+    LEFT JOIN (SELECT DISTINCT * FROM treasure_stages) b ON b.stages_id = s.id AND hex(b.treasure_id) = c.treasure_id
+    WHERE problem IS NOT NULL"""
+
 NEAREST_CITIES = f"""
     WITH stages AS (SELECT DISTINCT stage_id, latitude, longitude, lat, lon FROM {_POSITIONED}),
     nearest AS (

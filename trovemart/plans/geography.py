@@ -41,6 +41,12 @@ def reconcile_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return readable_ids(reconcile.matching_cities(sources.city, _imported_cities(sources)))
 
 
+def city_import_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show, value by value and with the file at fault, where the XML's cities differ from the stored ones."""
+    sources = Sources.parquet(spark, source_dir)
+    return readable_ids(reconcile.differing_values(sources.city, _imported_cities(sources)))
+
+
 def city_upsert_from_xml(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the XML's cities into a stored copy of the city table, and report what became of each."""
     sources = Sources.parquet(spark, source_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trovemart.graph import cities, communities, fellows, lines, network
 from trovemart.graph.load import SEEKS, Graph, load_graph
 from trovemart.graph.network import Network
+from trovemart.plans.defaults import CITY_NAME, FULL_NAME
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
@@ -50,7 +51,7 @@ def graph_csv_export(spark: SparkSession, source_dir: str, store_dir: str | None
 
 
 def linked_city(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, city: str = "Velmorath", count: int = 1
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, city: str = CITY_NAME, count: int = 1
 ) -> DataFrame:
     """Find the city that shares the most hunters with a given city."""
     return cities.linked_cities(_graph(spark, source_dir, store_dir), city, count)
@@ -62,7 +63,7 @@ def linked_city_for_all(spark: SparkSession, source_dir: str, store_dir: str | N
 
 
 def fellow_hunters(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "Ilvane Torquessith"
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = FULL_NAME
 ) -> DataFrame:
     """List the hunters who seek the same treasures as a named hunter, most shared first."""
     return fellows.fellow_hunters(_graph(spark, source_dir, store_dir), name)
@@ -105,11 +106,12 @@ def treasure_pagerank(spark: SparkSession, source_dir: str, store_dir: str | Non
 
 
 def hunter_separation(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "Ilvane Torquessith"
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = FULL_NAME
 ) -> DataFrame:
     """Measure how many steps of shared treasures separate each hunter from a named hunter."""
     graph = _graph(spark, source_dir, store_dir)
-    return network.hunter_separation(Network.of(graph.seeks), fellows.named_hunters(graph, name))
+    seeks = graph.seeks if store_dir else materialize(graph.seeks.distinct())
+    return network.hunter_separation(Network.of(seeks), fellows.named_hunters(graph, name))
 
 
 def graph_dense_core(
@@ -126,7 +128,7 @@ def hunter_communities(spark: SparkSession, source_dir: str, store_dir: str | No
 
 def _graph(spark: SparkSession, source_dir: str, store_dir: str | None) -> Graph:
     if store_dir is None:
-        return Graph.of(materialize(lines.visits(Sources.parquet(spark, source_dir).graph_csv)))
+        return Graph.of(materialize(lines.visits(Sources.parquet(spark, source_dir).graph_csv)), repeat_seeks=True)
     store = Store(spark, store_dir)
     if not store.has(SEEKS):
         raise FileNotFoundError(f"No graph has been loaded in {store_dir}")

@@ -88,6 +88,11 @@ def finds_calendar_rollup(spark: SparkSession, source_dir: str, store_dir: str |
     return questions.calendar_rollup(open_star(spark, source_dir, store_dir))
 
 
+def question_margins(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Answer all questions that compare means in one pass, with margins that show which differences are noise."""
+    return questions.means_with_margins(open_star(spark, source_dir, store_dir))
+
+
 def approx_search_time_quantiles(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimate the typical and extreme search times per level and difficulty, which averages hide."""
     return sketches.search_time_quantiles(open_star(spark, source_dir, store_dir))

@@ -15,7 +15,8 @@ def great_circle_km(a: str, b: str) -> str:
 LOCATED_CITIES = "(FROM city WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"
 FACTS = f"""(
     SELECT *, (isodow(log_time) - 1)::INT AS day_of_week, (month(log_time) % 12 // 3 + 1)::INT AS season,
-           ['Rain', 'No rain', 'Unknown'][weather_key + 1] AS weather
+           ['Rain', 'No rain', 'Unknown'][weather_key + 1] AS weather,
+           if(description_length < 20, 'Short', if(description_length > 40, 'Long', 'Medium')) AS bucket
     FROM {facts()})"""
 PLACED_LOGS = f"""(
     SELECT l.*, t.city_city_id AS city_id, t.owner_id, t.difficulty
@@ -45,9 +46,20 @@ DIFFICULTY_BY_CONTAINER = f"""
 SEARCH_TIME_BY_DESCRIPTION = f"""
     SELECT bucket, ((sign(total) * ((2000000 * abs(total) + n) // (2 * n)))::BIGINT * 0.000001)::DECIMAL(14, 6)
            AS avg_search_time
-    FROM (SELECT CASE WHEN description_length < 20 THEN 'Short' WHEN description_length > 40 THEN 'Long'
-                      ELSE 'Medium' END AS bucket, sum(search_time)::HUGEINT AS total, count(*) AS n
-          FROM {FACTS} GROUP BY 1)"""
+    FROM (SELECT bucket, sum(search_time)::HUGEINT AS total, count(*) AS n FROM {FACTS} GROUP BY 1)"""
+
+MEANS_WITH_MARGINS = f"""
+    SELECT question, answer, count(*) AS finds, avg(value) AS mean, 1.96 * stddev_samp(value) / sqrt(count(*)) AS margin
+    FROM {FACTS}, LATERAL (VALUES
+        ('search_time_by_experience', experience_level, search_time::DOUBLE),
+        ('search_time_by_weather', weather, search_time),
+        ('search_time_by_description', bucket, search_time),
+        ('stages_by_experience', experience_level, total_stages),
+        ('stages_by_difficulty', difficulty::VARCHAR, total_stages),
+        ('rain_share_by_terrain', terrain::VARCHAR, (weather = 'Rain')::INT),
+        ('difficulty_by_weekday', day_of_week::VARCHAR, difficulty),
+        ('difficulty_by_container', container_size::VARCHAR, difficulty)) q(question, answer, value)
+    GROUP BY 1, 2"""
 
 CALENDAR_ROLLUP = f"""
     SELECT coalesce(y, 'All') AS year, coalesce(s, 'All') AS season, coalesce(m, 'All') AS month,

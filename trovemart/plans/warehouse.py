@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemart.functions.text import readable_ids
+from trovemart.plans.defaults import CITY_NAME, COUNTRY_CODE, FIRST_NAME, LAST_NAME
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import web_service
 from trovemart.sources.store import Store
@@ -91,8 +92,8 @@ def user_dim_named_users(
     spark: SparkSession,
     source_dir: str,
     store_dir: str | None = None,
-    first_name: str = "Ilvane",
-    last_name: str = "Torquessith",
+    first_name: str = FIRST_NAME,
+    last_name: str = LAST_NAME,
 ) -> DataFrame:
     """Load the user dimension for only the users of one name, as a quick targeted run."""
     store = Store(spark, store_dir)
@@ -151,9 +152,23 @@ def user_table_apply_moves(spark: SparkSession, source_dir: str, store_dir: str
     """Update a stored copy of the user table with everyone's latest move, and show whose city now differs."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     moves.apply_moves(sources, store)
-    both = store.read(tables.USER_TABLE).join(sources.user_table.selectExpr("id", "city_city_id AS before"), "id")
-    changed = "city_city_id IS DISTINCT FROM before AS changed"
-    return readable_ids(both.selectExpr("id AS user_id", "first_name", "last_name", "city_city_id AS city_id", changed))
+    return _stored_homes(sources, store)
+
+
+def user_table_move_named(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    first_name: str = FIRST_NAME,
+    last_name: str = LAST_NAME,
+    city_name: str = CITY_NAME,
+    country_code: str = COUNTRY_CODE,
+) -> DataFrame:
+    """Correct the stored user table by hand: move everyone of one name to a city, and show whose city now differs."""
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    is_target = (F.col("city_name") == city_name) & (F.col("country_code") == country_code)
+    moves.move_users(sources, store, users.is_named(first_name, last_name), is_target)
+    return _stored_homes(sources, store)
 
 
 def running_find_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,6 +221,17 @@ def source_constraint_report(spark: SparkSession, source_dir: str, store_dir: st
     return quality.check_sources(Sources.checked_parquet(spark, source_dir), Store(spark, store_dir))
 
 
+def double_logged_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the logs that repeat another log's visit under a new id, and so inflate finds and levels."""
+    return readable_ids(quality.surplus_logs(Sources.parquet(spark, source_dir).treasure_log))
+
+
+def _stored_homes(sources: Sources, store: Store) -> DataFrame:
+    both = store.read(tables.USER_TABLE).join(sources.user_table.selectExpr("id", "city_city_id AS before"), "id")
+    changed = "city_city_id IS DISTINCT FROM before AS changed"
+    return readable_ids(both.selectExpr("id AS user_id", "first_name", "last_name", "city_city_id AS city_id", changed))
+
+
 def _ensure_user_dimension(sources: Sources, store: Store) -> None:
     if not store.has(tables.USER_DIM):
         users.load_user_dimension(sources, store)

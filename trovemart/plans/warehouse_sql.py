@@ -243,6 +243,18 @@ USERS_AFTER_MOVES = f"""
            city_city_id IS DISTINCT FROM original AS changed
     FROM {MOVED_USERS}"""
 
+USERS_AFTER_NAMED_MOVE = """
+    SELECT hex(id) AS user_id, first_name, last_name, hex(coalesce(target, city_city_id)) AS city_id,
+           coalesce(target, city_city_id) IS DISTINCT FROM city_city_id AS changed
+    FROM user_table
+    LEFT JOIN (SELECT min(city_id) AS target FROM city WHERE city_name = 'Velmorath' AND country_code = 'XA')
+           ON first_name = 'Ilvane' AND last_name = 'Torquessith'"""
+
+SURPLUS_LOGS = f"""
+    SELECT hex(a.id) AS log_id, hex(min(b.id)) AS original_id, hex(hunter_id) AS hunter_id,
+           hex(treasure_id) AS treasure_id, log_type, log_time
+    FROM {LOGS} a JOIN {LOGS} b USING (hunter_id, treasure_id, log_type, log_time) WHERE b.id < a.id GROUP BY ALL"""
+
 RUNNING_FIND_COUNT = f"""
     SELECT hex(id) AS log_id, hex(hunter_id) AS hunter_id, log_time, total_found,
            {level_of("total_found")} AS experience_level

@@ -12,6 +12,20 @@ from trovemart.functions.calendar import calendar_labels
 from trovemart.functions.classes import RAIN, description_bucket
 from trovemart.warehouse.star import Star
 
+# The questions that compare a mean between groups, each with its grouping and its measure.
+COMPARISONS = {
+    "search_time_by_experience": ("experience_level", "search_time"),
+    "search_time_by_weather": ("weather", "search_time"),
+    "search_time_by_description": ("bucket", "search_time"),
+    "stages_by_experience": ("experience_level", "total_stages"),
+    "stages_by_difficulty": ("difficulty", "total_stages"),
+    "rain_share_by_terrain": ("terrain", "in_rain"),
+    "difficulty_by_weekday": ("day_of_week", "difficulty"),
+    "difficulty_by_container": ("size", "difficulty"),
+}
+# So many standard errors to either side make a 95% confidence interval.
+STANDARD_ERRORS = 1.96
+
 
 def finds_by_calendar(star: Star, part: str) -> DataFrame:
     """Finds per ``day_of_week``, ``week``, ``month`` or ``season``, with all years pooled, ascending."""
@@ -89,6 +103,29 @@ def calendar_rollup(star: Star) -> DataFrame:
     return totals.filter("finds > 0").fillna("All", list(labels))
 
 
+def means_with_margins(star: Star) -> DataFrame:
+    """``question, answer, finds, mean, margin`` for every group of all the :data:`COMPARISONS`, in one pass.
+
+    The margin takes finds as independent, so it is a lower bound. It is null for a single find.
+    """
+    groupings, measures = (sorted(set(columns)) for columns in zip(*COMPARISONS.values()))
+    derived = {"bucket": description_bucket(F.col("description_length")), "in_rain": F.col("weather_key") == RAIN}
+    facts = star.facts(*sorted({*groupings, *measures} - derived.keys()), "description_length", "weather_key")
+    # All groupings together have under 20,000 combinations, so only those are copied to each question.
+    sums = map("struct(sum(double({0})) AS total, sum(pow(double({0}), 2)) AS squares) AS {0}_sums".format, measures)
+    cells = facts.withColumns(derived).groupBy(*groupings).agg(F.count("*").alias("finds"), *map(F.expr, sums))
+
+    copies = ", ".join(f"'{question}', string({by}), {name}_sums" for question, (by, name) in COMPARISONS.items())
+    groups = (
+        cells.selectExpr(f"stack({len(COMPARISONS)}, {copies}) AS (question, answer, sums)", "finds")
+        .groupBy("question", "answer")
+        .agg(F.sum("finds").alias("finds"), F.sum("sums.total").alias("total"), F.sum("sums.squares").alias("squares"))
+    )
+    variance = "try_divide(greatest(squares - total * total / finds, 0), finds - 1)"
+    margin = f"{STANDARD_ERRORS} * sqrt({variance} / finds) AS margin"
+    return groups.selectExpr("question", "answer", "finds", "total / finds AS mean", margin)
+
+
 def _finds(star: Star, by: str) -> DataFrame:
     return star.facts(by).groupBy(by).agg(F.count("*").alias("finds"))
 

@@ -27,7 +27,8 @@ from trovemart.sources import filesystem
 from trovemart.sources.operational import SchemaMismatch
 from trovemart.sources.scratch import new_folder
 
-# Reading a table resolves its upserts, so after this many they are folded into it.
+# Reading a table lists its folders and resolves its upserts, so it is rewritten as one folder after this many.
+MAX_APPENDS = 1024
 MAX_UPSERTS = 32
 _UPSERT_COLUMNS = ("_removed boolean", "commit string")
 
@@ -194,7 +195,8 @@ class Store:
             verify(draft)
         self._publish(entries, notes or {})
         for change in changes:
-            if len(entries[change.table.name]["upserts"]) >= MAX_UPSERTS:
+            entry = entries[change.table.name]
+            if len(entry["base"]) >= MAX_APPENDS or len(entry["upserts"]) >= MAX_UPSERTS:
                 self.compact(change.table)
 
     def check(self, *tables: Table) -> None:

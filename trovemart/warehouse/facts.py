@@ -6,15 +6,17 @@ and measures is a fact, and any other is a reject whose first missing piece give
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import calendar_date, seconds_between
 from trovemart.functions.classes import weather_key
+from trovemart.operators.frames import concurrently
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.ordered import as_of_join
+from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
@@ -26,6 +28,7 @@ from trovemart.warehouse.users import user_versions
 from trovemart.warehouse.weather import weather_history, with_rain
 
 _REQUIRED = ("date_key", "experience_level", "type_key", "search_time", "description_length", "total_stages")
+_VERSION = ("user_id", "experience_level", "valid_from", "end_date", "is_active")
 _IS_FACT = " AND ".join(f"{column} IS NOT NULL" for column in _REQUIRED)
 _REASON = """CASE
     WHEN date_key IS NULL THEN 'no_date'
@@ -50,18 +53,19 @@ class Lookups:
     @classmethod
     def derived(cls, sources: Sources, with_weather: bool = True) -> Lookups:
         """Computed from the sources on the fly."""
-        weather = weather_history(sources) if with_weather else None
-        return cls(date_dimension(sources.treasure_log), user_versions(sources), treasure_measures(sources), weather)
+        versions, treasures, weather = concurrently(
+            sources.treasure_log.sparkSession,
+            lambda: sized(user_versions(sources).select(*_VERSION)),
+            lambda: sized(treasure_measures(sources)),
+            lambda: weather_history(sources) if with_weather else None,
+        )
+        return cls(date_dimension(sources.treasure_log), versions, treasures, weather)
 
     @classmethod
     def stored(cls, sources: Sources, store: Store, versions: Table = tables.USER_DIM) -> Lookups:
         """Read from a warehouse whose dimensions are loaded."""
         weather = store.read(tables.WEATHER_HISTORY)
-        return cls(store.read(tables.DATE_DIM), store.read(versions), treasure_measures(sources), weather)
-
-    def for_reuse(self) -> Lookups:
-        """The same lookups with the treasures worked out once, for resolving many batches."""
-        return replace(self, treasures=materialize(self.treasures))
+        return cls(store.read(tables.DATE_DIM), store.read(versions), sized(treasure_measures(sources)), weather)
 
 
 def resolve_finds(logs: DataFrame, lookups: Lookups, keep_copies: bool = False) -> DataFrame:

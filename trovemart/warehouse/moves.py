@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.operators.frames import update_where
@@ -68,10 +68,21 @@ def address_versions(moves: DataFrame, users: DataFrame) -> DataFrame:
 
 def apply_moves(sources: Sources, store: Store) -> None:
     """Update the stored copy of the user table, making it first if need be, and quarantine invalid moves."""
-    if not store.has(USER_TABLE):
-        store.commit(USER_TABLE.replace(sources.user_table), check=False)
-    stored = sources.replacing(user_table=store.read(USER_TABLE))
+    stored = sources.replacing(user_table=_stored_users(sources, store))
     store.commit(
         USER_TABLE.upsert(moved_users(stored).filter("changed")),
         MOVE_REJECTS.replace(judged_moves(stored).filter(F.col("reason").isNotNull())),
     )
+
+
+def move_users(sources: Sources, store: Store, which_users: Column, which_city: Column) -> None:
+    """In the stored copy, put some users into the matching city with the lowest id. Without one, nobody moves."""
+    city_id = sources.city.filter(which_city).agg(F.min("city_id")).scalar()
+    movers = _stored_users(sources, store).filter(which_users).withColumn("city_city_id", city_id)
+    store.commit(USER_TABLE.upsert(movers.filter("city_city_id IS NOT NULL")))
+
+
+def _stored_users(sources: Sources, store: Store) -> DataFrame:
+    if not store.has(USER_TABLE):
+        store.commit(USER_TABLE.replace(sources.user_table), check=False)
+    return store.read(USER_TABLE)

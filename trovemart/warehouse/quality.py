@@ -1,4 +1,4 @@
-"""Check the source tables' keys, foreign keys and value ranges before a load."""
+"""Check the source tables before a load: their keys and value ranges, and visits that were logged twice."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from trovemart.functions.classes import TYPE_ATTRIBUTES
 from trovemart.operators.constraints import Rule, foreign_key, in_range, not_null, unique, violations
 from trovemart.operators.frames import small_table, union_all
+from trovemart.operators.sizes import sized
+from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 from trovemart.warehouse.build import row_counts
+from trovemart.warehouse.logs import distinct_logs
 from trovemart.warehouse.tables import SOURCE_VIOLATIONS
 
 
@@ -22,6 +25,8 @@ def _type_attribute(column: str, attribute: str) -> list[Rule]:
     return [not_null(column), in_range(column, 0, TYPE_ATTRIBUTES[attribute])]
 
 
+# Logs that agree in all of these, none of them null, describe one visit.
+VISIT = ("hunter_id", "treasure_id", "log_type", "log_time")
 SOURCE_RULES = {
     "city": _points_to("country_code", "country", "code"),
     "user_table": _points_to("city_city_id", "city", "city_id"),
@@ -55,3 +60,10 @@ def check_sources(sources: Sources, store: Store) -> DataFrame:
     sizes = row_counts({name: sources.table(name) for name in SOURCE_RULES})
     report = all_rules.join(totals, rule_key, "left").join(sizes, "table_name").fillna({"violations": 0})
     return report.select(*rule_key, "violations", F.col("row_count").alias("checked_rows"))
+
+
+def surplus_logs(logs: DataFrame) -> DataFrame:
+    """Each log whose visit is also logged under a lower id, with the lowest as ``original_id``."""
+    ids = logs.dropna(subset=VISIT).groupBy(*VISIT).agg(F.min("id").alias("original_id"), F.max("id").alias("last_id"))
+    doubled = sized(ids.filter("original_id != last_id").drop("last_id"))
+    return distinct_logs(lookup_join(logs, doubled, VISIT).filter("id != original_id"), "original_id", *VISIT)

@@ -47,12 +47,12 @@ def day_slices(responses: DataFrame, keep: Sequence[str] = PLACE) -> DataFrame:
     last_number = f"least(readings - 1, (into_day + (readings - 1) * step_seconds) div {SECONDS_PER_DAY})"
     numbered = measured.selectExpr("*", f"explode(sequence(0, {last_number})) AS number")
     bounded = numbered.selectExpr("*", f"{first_index('number')} AS low", f"{first_index('number + 1')} AS high")
-    start = "start_epoch + bigint(low) * step_seconds"
+    days_on = f"greatest(number, (into_day + number * step_seconds) div {SECONDS_PER_DAY})"
     return bounded.selectExpr(
         *keep,
-        f"date_from_unix_date(int(floor(({start}) / {SECONDS_PER_DAY}))) AS date",
+        f"date_from_unix_date(int((start_epoch - into_day) div {SECONDS_PER_DAY} + {days_on})) AS date",
         "response_id",
-        f"{start} AS start_epoch",
+        "start_epoch + bigint(low) * step_seconds AS start_epoch",
         "step_seconds",
         "slice(rain, low + 1, high - low) AS rain",
     )
