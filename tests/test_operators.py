@@ -19,7 +19,7 @@ from trovemart.operators.nearest import nearest_site
 from trovemart.operators.ordered import OrderedGroups, as_of_join, versions_on_change
 from trovemart.operators.overlap import overlapping_sets
 from trovemart.operators.sizes import fits_broadcast
-from trovemart.operators.skew import block_join, hot_keys, lookup_join
+from trovemart.operators.skew import block_join, distinct_lookup_join, hot_keys, lookup_join
 
 
 def largest_share(rows) -> float:
@@ -45,6 +45,14 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, as_if_large, configure, skew
     assert largest_share(lookup_join(skewed, lookup, "key")) < 2 / 16
 
 
+@pytest.mark.parametrize("copies", [2, 3_000])
+def test_copies_are_removed_however_many_there_are(spark, as_if_large, skewed, copies):
+    rows = skewed.union(skewed.filter("id < 500")).union(spark.range(copies).selectExpr("3L AS id", "7L AS key"))
+    lookup = spark.range(500).selectExpr("id AS key", "id % 7 AS value")
+    joined = distinct_lookup_join(rows, lookup, "key", ["id", "value + 1 AS next"], "left")
+    assert_rows(joined, rows_of(skewed.join(lookup, "key", "left").selectExpr("id", "value + 1")))
+
+
 def test_only_keys_that_would_crowd_a_partition_are_hot(spark, skewed):
     assert list(hot_keys(skewed, ["key"]).values()) == [pytest.approx(1 / 3, abs=0.01)]
     assert hot_keys(skewed, ["id"]) == hot_keys(skewed.filter("false"), ["key"]) == {}

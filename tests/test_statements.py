@@ -102,14 +102,12 @@ STATEMENTS = {
 # The values of these generated keys are free. Other tests check that they are unique and without gaps.
 GENERATED_KEYS = ("user_key", "fact_key", "doc_id")
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Each situation names the fixture with its tables, and the session settings that it runs under.
 SITUATIONS = {
     "sample": ("sample_dir", {}),
     "empty": ("empty_dir", {}),
-    "awkward": (
-        "awkward_dir",
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"},
-    ),
+    "awkward": ("awkward_dir", {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"}),
 }
 
 

@@ -10,7 +10,7 @@ from trovemart.functions.csv_text import csv_fields, csv_value
 from trovemart.functions.text import id_from_hex, id_to_hex
 from trovemart.operators.frames import computed_once
 from trovemart.operators.sizes import spread
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.skew import distinct_lookup_join, lookup_join
 from trovemart.sources.operational import SCHEMAS, Sources
 from trovemart.sources.store import Store, Table
 from trovemart.warehouse.logs import distinct_logs
@@ -79,8 +79,8 @@ def visit_records(sources: Sources) -> DataFrame:
     places = lookup_join(treasures, addresses, "city_id").drop("city_id")
 
     monthly = logs.withColumn("month", month_start(F.col("received_at")))
-    records = distinct_logs(monthly, "hunter_id", "treasure_id", "month")
-    records = lookup_join(records, hunters, "hunter_id", census=logs)
+    columns = ("id AS log_id", "hunter_id", "treasure_id", "month", "full_name")
+    records = distinct_lookup_join(monthly, hunters, "hunter_id", columns, census=logs)
     records = lookup_join(records, places, "treasure_id", census=logs)
     return records.withColumns({name: id_to_hex(F.col(name)) for name in ("hunter_id", "log_id", "treasure_id")})
 

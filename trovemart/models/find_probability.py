@@ -22,7 +22,7 @@ from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store, Table
-from trovemart.warehouse.logs import distinct_logs, with_treasure
+from trovemart.warehouse.logs import logs_with_treasure
 from trovemart.warehouse.weather import weather_history, with_rain
 
 FEATURES = (
@@ -47,10 +47,10 @@ FIND_PROBABILITIES = Table("find_probabilities", "log_id binary, found boolean,
 def examples(sources: Sources, cutoff: str) -> DataFrame:
     """Each visit with its features, its outcome ``found``, and ``is_training`` if it lies before ``cutoff``."""
     logs = sources.treasure_log
-    complete = logs.dropna(subset=["log_type", "log_time"])
-    visits = with_treasure(distinct_logs(complete, "hunter_id", "treasure_id", "log_type", "log_time"), sources)
     homes = sources.user_table.selectExpr("id AS hunter_id", "city_city_id AS home_id")
-    visits = lookup_join(visits, homes, "hunter_id", "left", census=logs)
+    housed = lookup_join(logs.dropna(subset=["log_type", "log_time"]), homes, "hunter_id", "left", census=logs)
+    columns = ("treasure_id", "log_type", "log_time", "difficulty", "terrain", "city_id")
+    visits = logs_with_treasure(housed, sources, *columns, "home_id = city_id AS is_home")
     # Training visits have negative steps. All later ones share step 0, so none can learn another's outcome.
     step = F.least(F.floor(F.datediff(calendar_date(F.col("log_time")), F.lit(cutoff)) / STEP_DAYS), F.lit(0))
     visits = materialize(
@@ -59,7 +59,7 @@ def examples(sources: Sources, cutoff: str) -> DataFrame:
             "treasure_id",
             "difficulty",
             "terrain",
-            (F.col("home_id") == F.col("city_id")).alias("is_home"),
+            "is_home",
             weather_key(F.col("amount_of_rain")).alias("weather_key"),
             step.alias("step"),
             is_find().alias("found"),

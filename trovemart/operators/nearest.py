@@ -9,8 +9,6 @@ compared with a few dozen sites, however many lie within reach.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,14 +52,12 @@ def nearest_site(
         promising = _promising(lookup_join(probes, cubes, [*within, "parent"]), point_key)
         promising, unfinished = materialize_measured(promising, F.count_if(crowded))
 
-        members = binned.selectExpr(*within, "cube", "site_id", "latitude AS site_lat", "longitude AS site_lon")
-        searched = promising.filter(~crowded).select(*point_key, "cube")
-        candidates.append(lookup_join(searched, members, [*within, "cube"]))
+        candidates.append(_search(promising.filter(~crowded), binned, within))
         if not unfinished:
             break
         probes = promising.filter(crowded).select(*point_key, *_AXES, "best", F.col("cube").alias("parent"))
 
-    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("site_lat"), F.col("site_lon"))
+    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "site.latitude", "site.longitude")))
     measured = union_all(candidates).withColumn("distance_km", distance)
     nearest = measured.groupBy(*point_key).agg(F.min(F.struct("distance_km", "site_id")).alias("nearest"))
     return nearest.select(*point_key, "nearest.site_id", "nearest.distance_km").filter(
@@ -99,12 +95,20 @@ def _summarize(binned: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def _promising(probes: DataFrame, point_key: Sequence[str]) -> DataFrame:
     """The probes whose cube could hold the point's nearest site."""
-
-    def length(parts: list[Column]) -> Column:
-        return F.sqrt(reduce(add, (part * part for part in parts)))
-
-    to_witness = length([F.col(axis) - F.col(f"witness.{axis}") for axis in _AXES])
-    to_box = length([F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0d)") for axis in _AXES])
+    to_box = _length("greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0d)")
+    to_witness = _length("{axis} - witness.{axis}")
     near = probes.withColumns({"to_box": to_box, "best": F.least("best", to_witness + _SLACK_KM)})
     near = near.filter("to_box <= best").withColumn("best", F.min("best").over(Window.partitionBy(*point_key)))
     return near.filter("to_box <= best").select(*point_key, *_AXES, "best", "cube", "sites")
+
+
+def _search(probes: DataFrame, binned: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each probe with those of its cube's sites that are no farther away than the best one seen."""
+    members = binned.select(*within, "cube", "site_id", F.struct("latitude", "longitude", *_AXES).alias("site"))
+    return lookup_join(probes, members, [*within, "cube"], where=_length("{axis} - site.{axis}") <= F.col("best"))
+
+
+def _length(part: str) -> Column:
+    """The length of the vector whose part along each ``axis`` is given as SQL."""
+    squares = (f"({part}) * ({part})".format(axis=axis) for axis in _AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")

@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trovemart.operators.skew import hot_keys, lookup_join
+from trovemart.session import shuffle_partitions
 from trovemart.sources.scratch import materialize, materialize_measured
 
+# Slices are dealt to partitions by hash, so they must be small for the partitions to come out even.
+SLICES_PER_PARTITION = 4
 # In an as-of join, an event is compared with every row of a timeline up to this length.
 SHORT_TIMELINE = 32
 
@@ -40,7 +43,8 @@ class OrderedGroups:
         """
         if census is not None and not hot_keys(census, group):
             return cls(rows, group, order, is_sliced=False)
-        ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+        slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
         # The borders come from a sample, so they are fixed by writing the rows out.
         return cls(materialize(ranged), group, order, is_sliced=True)
 

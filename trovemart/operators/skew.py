@@ -21,7 +21,7 @@ from trovemart.session import shuffle_partitions
 CENSUS_BYTES_PER_PARTITION = 1 << 18
 # A hot key is cut into this many pieces for each partition that it would fill.
 PIECES_PER_PARTITION = 12
-# Rows with one of these columns are salted by it alone, so that their unused columns need not be read.
+# Rows with one of these columns are told apart by it alone, so that their unused columns need not be read.
 ROW_IDS = ("id", "log_id", "line_no", "response_id")
 # In a block join, one task pairs about this many rows of a key with that key's rows on the other side.
 BLOCK_ROWS = 256
@@ -42,6 +42,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return known[tuple(keys)]
 
 
+def has_few_copies(rows: DataFrame) -> bool:
+    """Whether a census shows that no row has enough copies to crowd a task, so that they can share another shuffle.
+
+    A small input is not looked at, since removing its copies in a step of their own costs less than a census.
+    """
+    return not fits_broadcast(rows) and not hot_keys(rows, _identity(rows))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,15 +72,34 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
+    # The input partition spreads even the copies of one row. Row order plays no part, so a retry gives the same salt.
+    scatter = F.hash(F.spark_partition_id(), *_identity(rows))
     hot = hot_keys(rows if census is None else census, keys)
-    if not hot:
-        return _join(rows, lookup, keys, how, where)
-    pieces = _pieces_per_key(keys, hot, shuffle_partitions(rows.sparkSession))
-    # The salt depends on a row's content and input partition, not on row order, so a retried task repeats it.
-    content = [name for name in ROW_IDS if name in rows.columns] or rows.columns
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), pieces)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how, where).drop("_salt")
+    return _join(*_salted(rows, lookup, keys, hot, scatter), how, where).drop("_salt")
+
+
+def distinct_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    columns: Sequence[str],
+    how: str = "inner",
+    *,
+    where: Column | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup_join` cut down to some ``columns`` or SQL expressions, with the copies of each row removed.
+
+    The columns must include the rows' id. Where the join has to shuffle, it brings a row's copies together
+    anyway, so removing them takes no further shuffle.
+    """
+    census = rows if census is None else census
+    if fits_broadcast(lookup) or not has_few_copies(census):
+        return lookup_join(rows, lookup, on, how, where=where, census=census).selectExpr(*columns).distinct()
+    rows, lookup, keys = _salted(rows, lookup, [on], hot_keys(census, [on]), F.hash(*_identity(rows)))
+    partitioning = {f"_by_{key}": F.col(key) for key in keys}
+    joined = _join(rows, lookup, keys, how, where).withColumns(partitioning)
+    return joined.selectExpr(*partitioning, *columns).distinct().drop(*partitioning)
 
 
 def block_join(left: DataFrame, right: DataFrame, on: str, rows_of_key: str) -> DataFrame:
@@ -96,6 +123,21 @@ def _take_census(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key: count / total for key, count in counts.items() if 2 * partitions * count > total}
 
 
+def _identity(rows: DataFrame) -> list[str]:
+    return [name for name in ROW_IDS if name in rows.columns] or rows.columns
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Mapping[int, float], scatter: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys of a join in which the rows of the ``hot`` keys are divided by ``scatter``."""
+    if not hot:
+        return rows, lookup, keys
+    pieces = _pieces_per_key(keys, hot, shuffle_partitions(rows.sparkSession))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.withColumn("_salt", F.pmod(scatter, pieces)), copies, [*keys, "_salt"]
+
+
 def _pieces_per_key(keys: Sequence[str], hot: Mapping[int, float], partitions: int) -> Column:
     key = f"xxhash64({', '.join(keys)})"
     pieces = {f"{hashed}L": math.ceil(share * partitions * PIECES_PER_PARTITION) for hashed, share in hot.items()}

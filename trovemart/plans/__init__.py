@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes a session and the folder of the source tables, and returns a DataFrame.
 
 Jobs that keep tables take ``store_dir``, the folder of a :class:`~trovemart.sources.store.Store`; without it they
-use a new one in the shared checkpoint folder. Results show binary ids as upper-case hex. A module ``NAME_sql``
+use a passing one in the shared checkpoint folder. Results show binary ids as upper-case hex. A module ``NAME_sql``
 states the results of the module ``NAME`` in DuckDB's SQL, and the tests hold the jobs to it.
 """

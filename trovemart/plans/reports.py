@@ -150,7 +150,7 @@ def finds_per_rain_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_daily_rain(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store a daily rain summary for every city from all stored weather series."""
     store = Store(spark, store_dir)
-    store.commit(CITY_DAILY_RAIN.replace(rain.daily_rain(Sources.parquet(spark, source_dir))))
+    store.commit(CITY_DAILY_RAIN.replace(rain.daily_rain(Sources.parquet(spark, source_dir))), check=False)
     return readable_ids(store.read(CITY_DAILY_RAIN))
 
 

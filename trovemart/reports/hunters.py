@@ -14,7 +14,7 @@ from trovemart.operators.sizes import broadcast_if_small
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
-from trovemart.warehouse.logs import distinct_logs, found_logs, hunter_finds, timed_logs, with_treasure
+from trovemart.warehouse.logs import counted_finds, found_logs, logs_with_treasure, timed_logs, with_treasure
 from trovemart.warehouse.moves import effective_moves, valid_moves
 from trovemart.warehouse.users import milestones
 
@@ -36,17 +36,17 @@ def treasure_countries(sources: Sources, existing_only: bool = True) -> DataFram
 
 def home_and_away_rates(sources: Sources) -> DataFrame:
     """The find rate at treasures in the hunter's registered city, and at all others."""
-    placed = _with_hunter(with_treasure(sources.treasure_log, sources), _registered_homes(sources), sources)
-    known = placed.filter("city_id IS NOT NULL AND registered_id IS NOT NULL")
-    return find_rates(distinct_logs(known, "log_type", "city_id = registered_id AS is_home"), "is_home")
+    housed = _with_hunter(sources.treasure_log, _registered_homes(sources), sources)
+    placed = logs_with_treasure(housed, sources, "log_type", "city_id = registered_id AS is_home")
+    return find_rates(placed.filter("is_home IS NOT NULL"), "is_home")
 
 
 def routes_to_finds(sources: Sources) -> DataFrame:
     """The ``finds`` per ``experience_level``, hunter's ``home_id`` at the time, and treasure's ``city_id``."""
     logs = sources.treasure_log
-    finds = hunter_finds(logs, "treasure_id")
+    finds = counted_finds(logs, "treasure_id").distinct()
     # A hunter has at most three promotions, and those up to a find give its level without numbering all finds.
-    promotions = milestones(finds).groupBy("hunter_id").agg(F.expr("collect_list((log_time, log_id)) AS promotions"))
+    promotions = milestones(logs).groupBy("hunter_id").agg(F.expr("collect_list((log_time, log_id)) AS promotions"))
     hunters = promotions.join(broadcast_if_small(_registered_homes(sources)), "hunter_id")
     earned = F.expr("size(filter(promotions, promotion -> promotion <= (log_time, log_id)))")
     level = F.get(F.lit(list(LEVELS)), earned).alias("experience_level")

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.classes import is_raining, weather_label
-from trovemart.operators.sizes import sized
+from trovemart.operators.sizes import sized, spread
 from trovemart.operators.skew import lookup_join
 from trovemart.reports.hunters import find_rates
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.warehouse.logs import distinct_logs, found_logs, timed_logs
 from trovemart.warehouse.readings import PLACE, PLACE_AND_DATE, all_readings
-from trovemart.warehouse.tables import CITY_DAILY_RAIN
 from trovemart.warehouse.weather import hourly_amounts, with_rain
 
 
@@ -48,7 +47,8 @@ def daily_rain(sources: Sources) -> DataFrame:
             F.max(amount).alias("peak_rain"),
         )
     )
-    return CITY_DAILY_RAIN.conform(lookup_join(sources.city.select("city_id", *PLACE), materialize(days), PLACE))
+    cities = spread(sources.city.select("city_id", *PLACE), "city_id")
+    return lookup_join(cities, materialize(days), PLACE).drop(*PLACE)
 
 
 def _logs_with_rain(sources: Sources, logs: DataFrame, weather: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.classes import is_find
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.sizes import sized
+from trovemart.operators.skew import distinct_lookup_join
 from trovemart.sources.operational import Sources
-from trovemart.warehouse.logs import distinct_logs, found_logs, timed_logs, with_treasure
+from trovemart.warehouse.logs import found_logs, logs_with_treasure, timed_logs
 from trovemart.warehouse.users import owned_counts
 
 
 def owner_summary(sources: Sources) -> DataFrame:
     """For each user who owns treasures, how much others visit and find them."""
-    logs = distinct_logs(sources.treasure_log, "hunter_id", "treasure_id", "log_type", "log_time")
-    by_others = with_treasure(logs, sources).filter("hunter_id != owner_id")
+    columns = ("owner_id", "hunter_id", "treasure_id", "log_type", "log_time")
+    by_others = logs_with_treasure(sources.treasure_log, sources, *columns).filter("hunter_id != owner_id")
     activity = by_others.groupBy("owner_id").agg(
         F.count("*").alias("visits"),
         F.count_if(is_find()).alias("finds"),
@@ -32,10 +33,10 @@ def owner_summary(sources: Sources) -> DataFrame:
 def possibly_missing(sources: Sources, min_hunters: int = 3) -> DataFrame:
     """The treasures that at least ``min_hunters`` hunters have visited in vain since they were last found."""
     logs = timed_logs(sources.treasure_log)
-    last_finds = found_logs(logs).groupBy("treasure_id").agg(F.max("log_time").alias("last_found"))
-    misses = distinct_logs(logs.filter(~is_find()), "treasure_id", "hunter_id", "log_time")
+    last_finds = sized(found_logs(logs).groupBy("treasure_id").agg(F.max("log_time").alias("last_found")))
+    columns = ("id", "treasure_id", "hunter_id", "log_time", "last_found")
     suspects = (
-        lookup_join(misses, last_finds, "treasure_id", "left", census=sources.treasure_log)
+        distinct_lookup_join(logs.filter(~is_find()), last_finds, "treasure_id", columns, "left")
         .filter("last_found IS NULL OR log_time > last_found")
         .groupBy("treasure_id", "last_found")
         .agg(

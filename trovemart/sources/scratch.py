@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trovemart.sources.filesystem import locate
 
+_RUN_ID = uuid.uuid4().hex
+_own_folders: set[str] = set()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -32,8 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/trovemart/{label}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, in this run's own part of the shared folder, which goes when the run ends."""
+    own = f"{shared_folder(spark)}/trovemart-{_RUN_ID}"
+    if own not in _own_folders:
+        file_system, location = locate(spark, own)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _own_folders.add(own)
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,11 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, location = locate(spark, folder)
-        file_system.deleteOnExit(location)
-    else:
+    if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -13,7 +13,7 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any, Literal
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from trovemart.operators import constraints
 from trovemart.operators.frames import concurrently, no_rows, top_per_group
+from trovemart.operators.sizes import fits_broadcast
 from trovemart.sources import filesystem
 from trovemart.sources.operational import SchemaMismatch
 from trovemart.sources.scratch import new_folder
@@ -89,11 +90,12 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that are to be written to a table by :meth:`Store.commit`."""
+    """Rows that :meth:`Store.commit` is to put into a table. They lie in ``folder`` once they are written."""
 
     table: Table
     mode: Literal["replace", "append", "upsert"]
     rows: DataFrame
+    folder: str | None = None
 
 
 class Store:
@@ -101,7 +103,7 @@ class Store:
 
     One object writes at a time: a commit fails with ``FileExistsError`` if another's came in between. Threads
     may share the object as long as they change different tables.
-    Without ``root``, a new, empty store is made in the shared checkpoint folder.
+    Without ``root``, an empty store is made in the shared checkpoint folder; it lasts until the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -158,11 +160,18 @@ class Store:
         entry = self._entry(table)
         return self._scan(table, entry["base"] + entry["upserts"]).agg(F.max(column)).first()[0] or 0
 
+    def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table for a join with ``rows`` by key. If only they are small, it is cut down to them unshuffled."""
+        stored = self.read(table)
+        if fits_broadcast(stored) or not fits_broadcast(rows):
+            return stored
+        return stored.join(F.broadcast(rows.select(*table.key)), list(table.key), "left_semi")
+
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet."""
         if not self.has(table):
             return rows
-        return rows.join(self.read(table).select(*table.key), list(table.key), "left_anti")
+        return rows.join(self.read_for(table, rows).select(*table.key), list(table.key), "left_anti")
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent, without rows."""
@@ -170,6 +179,11 @@ class Store:
         if absent:
             self._publish({table.name: self._entry(table) for table in absent}, {})
 
+    def stage(self, table: Table, rows: DataFrame) -> Change:
+        """An append whose rows are written at once, so that a job can use them again before it commits them."""
+        change = self._write(table.append(rows))
+        return replace(change, rows=self._scan(table, [change.folder]).selectExpr(*table.schema.names))
+
     def commit(
         self,
         *changes: Change,
@@ -185,9 +199,8 @@ class Store:
         """
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("A commit takes one change per table.")
-        folder = f"commit={self.version + 1:010d}_{uuid.uuid4().hex[:8]}"
-        entries = {change.table.name: self._entry_after(change, folder) for change in changes}
-        concurrently(self.spark, *(partial(self._write, change, folder) for change in changes))
+        written = concurrently(self.spark, *(partial(self._write, change) for change in changes if not change.folder))
+        entries = {change.table.name: self._entry_after(change) for change in (*changes, *written) if change.folder}
         draft = self._successor(entries, notes or {})
         if check:
             constraints.require_none([found for change in changes for found in draft._violations_after(change)])
@@ -218,8 +231,8 @@ class Store:
             raise SchemaMismatch(f"{table.name} is stored as {entry['schema']}, not {declared}")
         return entry
 
-    def _entry_after(self, change: Change, folder: str) -> dict[str, Any]:
-        entry = self._entry(change.table)
+    def _entry_after(self, change: Change) -> dict[str, Any]:
+        entry, folder = self._entry(change.table), change.folder
         if change.mode == "replace" or not self.has(change.table):
             return {**entry, "base": [folder], "upserts": []}
         part = "upserts" if change.mode == "upsert" or entry["upserts"] else "base"
@@ -243,12 +256,14 @@ class Store:
         reader = self.spark.read.format(table.format).schema(columns).option("basePath", home)
         return reader.load([f"{home}/{folder}" for folder in folders], **table.options)
 
-    def _write(self, change: Change, folder: str) -> None:
+    def _write(self, change: Change) -> Change:
         table, rows = change.table, change.rows
-        if change.mode == "upsert" and not self.has(table):
+        folder = f"commit={self.version + 1:010d}_{uuid.uuid4().hex[:8]}"
+        if not self.has(table) and change.mode == "upsert":
             rows = _kept(rows, table)
         writer = rows.write.format(table.format).partitionBy(*table.partition_by)
         writer.save(f"{self.root}/{table.name}/{folder}", **table.options)
+        return replace(change, folder=folder)
 
     def _successor(self, entries: Mapping[str, Any], notes: Mapping[str, Any]) -> Store:
         successor = copy.copy(self)

@@ -23,13 +23,13 @@ _CONTENT = "hunter_id binary, treasure_id binary, log_type int, session_start ti
 ACCEPTED_LOGS = log_ledger("accepted_logs", _CONTENT)
 QUARANTINED_LOGS = log_ledger("quarantined_logs", f"{_CONTENT}, reason string")
 
-COUNTED_LOGS = log_ledger("counted_logs")
+COUNTED_LOGS = log_ledger("counted_logs", "treasure_id binary, log_type int, log_time timestamp_ntz")
 LATE_LOGS = log_ledger("late_logs", _CONTENT)
 DAILY_CITY_FINDS = Table(
     "daily_city_finds", "city_id binary, date date, visits bigint, finds bigint", key=("city_id", "date")
 )
 
-LEVELLED_LOGS = log_ledger("levelled_logs")
+LEVELLED_LOGS = log_ledger("levelled_logs", "hunter_id binary, log_type int, log_time timestamp_ntz")
 # first_finds holds a hunter's earliest find times, as many as the highest level needs, so a late find can slot in.
 HUNTER_LEVELS = Table(
     "hunter_levels",
@@ -38,7 +38,7 @@ HUNTER_LEVELS = Table(
     key=("hunter_id",),
 )
 
-STREAMED_FINDS = log_ledger("streamed_finds")
+STREAMED_FINDS = log_ledger("streamed_finds", _CONTENT)
 
 
 def delayed_over(limit_hours: int) -> Column:
@@ -74,32 +74,28 @@ def ingest_summary(store: Store, late_hours: int = 24) -> DataFrame:
 def daily_city_changes(sources: Sources, store: Store, batch: DataFrame, late_hours: int = 48) -> list[Change]:
     """Add new logs to their city's counts for the day, or set them aside if they came very late."""
     logs = first_sightings(timed_logs(batch), store, COUNTED_LOGS, LATE_LOGS)
-    in_time = logs.filter(~delayed_over(late_hours))
+    in_time = store.stage(COUNTED_LOGS, logs.filter(~delayed_over(late_hours)))
     added = (
-        with_treasure(in_time, sources.replacing(treasure_log=logs))
+        with_treasure(in_time.rows, sources.replacing(treasure_log=in_time.rows))
         .filter(F.col("city_id").isNotNull())
         .groupBy("city_id", calendar_date(F.col("log_time")).alias("date"))
         .agg(F.count("*").alias("new_visits"), F.count_if(is_find()).alias("new_finds"))
     )
-    both = added.join(store.read(DAILY_CITY_FINDS), list(DAILY_CITY_FINDS.key), "left").fillna(0)
+    both = added.join(store.read_for(DAILY_CITY_FINDS, added), list(DAILY_CITY_FINDS.key), "left").fillna(0)
     totals = both.selectExpr("city_id", "date", "visits + new_visits AS visits", "finds + new_finds AS finds")
-    return [
-        DAILY_CITY_FINDS.upsert(totals),
-        COUNTED_LOGS.append(in_time),
-        LATE_LOGS.append(logs.filter(delayed_over(late_hours))),
-    ]
+    return [DAILY_CITY_FINDS.upsert(totals), in_time, LATE_LOGS.append(logs.filter(delayed_over(late_hours)))]
 
 
 def hunter_level_changes(store: Store, batch: DataFrame) -> list[Change]:
     """Update the hunters who are new or have new finds. A hunter's stored state has a fixed size."""
-    known = batch.filter(F.col("hunter_id").isNotNull()).drop("treasure_id", "session_start")
-    logs = first_sightings(known, store, LEVELLED_LOGS)
+    known = LEVELLED_LOGS.conform(batch.filter("hunter_id IS NOT NULL"))
+    handled = store.stage(LEVELLED_LOGS, first_sightings(known, store, LEVELLED_LOGS))
+    logs = handled.rows
     found_at = F.when(is_find(), F.col("log_time"))
     added = logs.groupBy("hunter_id").agg(F.count(found_at).alias("new_finds"), F.max(found_at).alias("new_last"))
-    earliest = early_finds(found_logs(timed_logs(logs)).withColumnRenamed("id", "log_id"))
-    earliest = earliest.groupBy("hunter_id").agg(F.collect_list("log_time").alias("new_times"))
+    earliest = early_finds(logs).groupBy("hunter_id").agg(F.collect_list("log_time").alias("new_times"))
 
-    both = added.join(earliest, "hunter_id", "left").join(store.read(HUNTER_LEVELS), "hunter_id", "left")
+    both = added.join(earliest, "hunter_id", "left").join(store.read_for(HUNTER_LEVELS, added), "hunter_id", "left")
     times = F.sort_array(F.flatten(F.array_compact(F.array("first_finds", "new_times"))))
     hunters = both.filter("finds IS NULL OR new_finds > 0").select(
         "hunter_id",
@@ -109,13 +105,13 @@ def hunter_level_changes(store: Store, batch: DataFrame) -> list[Change]:
     )
     levelled = hunters.withColumn("experience_level", experience_level(F.col("finds")))
     since = F.get("first_finds", finds_needed(F.col("experience_level")) - 1)
-    return [HUNTER_LEVELS.upsert(levelled.withColumn("level_since", since)), LEVELLED_LOGS.append(logs)]
+    return [HUNTER_LEVELS.upsert(levelled.withColumn("level_since", since)), handled]
 
 
 def fact_changes(store: Store, lookups: Lookups, batch: DataFrame) -> list[Change]:
     """Append each new find to the facts or the rejects. The stream must be the only loader of those tables."""
     if store.has(FOUND_FACT) and not store.has(STREAMED_FINDS):
         raise ValueError("These facts were loaded in a batch; refresh the warehouse instead of streaming into it.")
-    finds = first_sightings(found_logs(batch), store, STREAMED_FINDS)
-    appends = fact_appends(store, resolve_finds(finds, lookups), lookups.versions, FOUND_FACT, FOUND_FACT_REJECTS)
-    return [*appends, STREAMED_FINDS.append(finds)]
+    handled = store.stage(STREAMED_FINDS, first_sightings(found_logs(batch), store, STREAMED_FINDS))
+    resolved = resolve_finds(handled.rows, lookups, keep_copies=True)
+    return [*fact_appends(store, resolved, lookups.versions, FOUND_FACT, FOUND_FACT_REJECTS), handled]

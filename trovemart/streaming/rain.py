@@ -47,17 +47,15 @@ def rain_match_changes(store: Store, positions: DataFrame, batch: DataFrame) ->
     located = LOCATED_LOGS.conform(lookup_join(hourly, positions, "treasure_id"))
     logs, slices = concurrently(
         store.spark,
-        lambda: first_sightings(located, store, LOCATED_LOGS),
-        lambda: materialize(day_slices(batch.filter("id IS NULL"))),
+        lambda: store.stage(LOCATED_LOGS, first_sightings(located, store, LOCATED_LOGS)),
+        lambda: store.stage(RAIN_SLICES, day_slices(batch.filter("id IS NULL"))),
     )
 
-    stored_logs = store.read(LOCATED_LOGS).withColumn("date", calendar_date(F.col("log_time")))
-    revisited = lookup_join(stored_logs, slices.select(*PLACE_AND_DATE).distinct(), PLACE_AND_DATE, "left_semi")
-    waiting = materialize(logs.unionByName(revisited.drop("date"))) if store.has(LOCATED_LOGS) else logs
-    readings = readings_at(waiting, store.preview(RAIN_SLICES.append(slices)))
+    waiting = logs.rows
+    if store.has(LOCATED_LOGS):
+        stored = store.read(LOCATED_LOGS).withColumn("date", calendar_date(F.col("log_time")))
+        revisited = lookup_join(stored, slices.rows.select(*PLACE_AND_DATE).distinct(), PLACE_AND_DATE, "left_semi")
+        waiting = waiting.unionByName(materialize(revisited.drop("date")))
+    readings = readings_at(waiting, store.preview(slices))
     matches = lookup_join(waiting, readings, [*PLACE, "log_time"]).withColumnRenamed("id", "log_id")
-    return [
-        RAIN_MATCHES.upsert(matches.withColumn("weather", weather_label(F.col("amount_of_rain")))),
-        RAIN_SLICES.append(slices),
-        LOCATED_LOGS.append(logs),
-    ]
+    return [RAIN_MATCHES.upsert(matches.withColumn("weather", weather_label(F.col("amount_of_rain")))), logs, slices]

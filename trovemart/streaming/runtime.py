@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trovemart.functions.calendar import instant
 from trovemart.operators.frames import union_all
 from trovemart.sources.operational import SCHEMAS, Sources, table_path
-from trovemart.sources.scratch import materialize, scratch_scope
+from trovemart.sources.scratch import scratch_scope
 from trovemart.sources.store import Change, Store, Table
 
 BatchJob = Callable[[DataFrame], Sequence[Change]]
@@ -61,14 +61,14 @@ def start(stream: DataFrame, store: Store, name: str, job: BatchJob, every: str
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def log_ledger(name: str, more_columns: str | None = None) -> Table:
-    """A table of the logs that a stream has handled."""
-    columns = ", ".join(filter(None, ("id binary, received_at timestamp_ntz", more_columns)))
+def log_ledger(name: str, more_columns: str) -> Table:
+    """A table of the logs that a stream has handled, with those of their columns that it needs."""
+    columns = f"id binary, received_at timestamp_ntz, {more_columns}"
     return Table(name, columns, key=("id",), cluster_by=("received_at", "id"))
 
 
 def first_sightings(logs: DataFrame, store: Store, *ledgers: Table) -> DataFrame:
-    """Those of the logs that none of the ledgers holds, once each, written out for repeated use.
+    """Those of the logs that none of the ledgers holds, once each.
 
     A log's copies share its ``received_at``, so only that stretch of the ledgers is read.
     """
@@ -77,7 +77,7 @@ def first_sightings(logs: DataFrame, store: Store, *ledgers: Table) -> DataFrame
         first, last = logs.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
         stretch = F.col("received_at").between(instant(first), instant(last))
         new = new.join(union_all(store.read(t).filter(stretch).select("id") for t in ledgers), "id", "left_anti")
-    return materialize(new)
+    return new
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, str]:

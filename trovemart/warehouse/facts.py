@@ -17,7 +17,7 @@ from trovemart.operators.frames import concurrently
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.ordered import as_of_join
 from trovemart.operators.sizes import sized
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.skew import distinct_lookup_join, lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
@@ -74,26 +74,27 @@ def resolve_finds(logs: DataFrame, lookups: Lookups, keep_copies: bool = False)
     A version starts with the find that earned it, so a hunter's 1st, 4th and 11th finds lie in no version.
     A caller that wants few of the rows or columns can ``keep_copies`` of a log and remove them more cheaply later.
     """
-    finds = _finds(logs) if keep_copies else _finds(logs).distinct()
-    keys = ["user_key"] if "user_key" in lookups.versions.columns else []
-    versions = lookups.versions.select("user_id", "experience_level", "valid_from", "end_date", *keys)
+    finds, versions = _finds(logs), lookups.versions.withColumnRenamed("user_id", "hunter_id")
+    columns = [*finds.columns, *(name for name in ("experience_level", "user_key") if name in versions.columns)]
     inside = F.expr("valid_from < log_time AND (end_date IS NULL OR log_time < end_date)")
-    versioned = lookup_join(finds, versions, "user_id", "left", where=inside, census=_finds(logs))
-    return _with_keys_and_measures(versioned.drop("valid_from", "end_date"), logs, lookups)
+    if keep_copies:
+        versioned = lookup_join(finds, versions, "hunter_id", "left", where=inside, census=logs).select(*columns)
+    else:
+        versioned = distinct_lookup_join(finds, versions, "hunter_id", columns, "left", where=inside, census=logs)
+    return _with_keys_and_measures(versioned, logs, lookups)
 
 
 def resolve_all_finds(logs: DataFrame, lookups: Lookups) -> DataFrame:
     """Resolve each find against the gapless user history, which also gives the hunter's home at the time."""
     history = lookups.versions.selectExpr(
-        "user_id", "valid_from", "experience_level", "city AS home_city", "country AS home_country"
+        "user_id AS hunter_id", "valid_from", "experience_level", "city AS home_city", "country AS home_country"
     )
-    finds = _finds(logs)
-    versioned = as_of_join(finds.distinct(), history, "user_id", at="log_time", since="valid_from", census=finds)
+    versioned = as_of_join(_finds(logs).distinct(), history, "hunter_id", "log_time", since="valid_from", census=logs)
     return _with_keys_and_measures(versioned, logs, lookups)
 
 
 def accepted(resolved: DataFrame) -> DataFrame:
-    """The resolved finds that are facts. Spark turns the outer joins below this filter into inner ones."""
+    """The resolved finds that are facts."""
     return resolved.filter(_IS_FACT).drop("has_stage")
 
 
@@ -129,14 +130,13 @@ def load_all_finds_facts(sources: Sources, store: Store) -> None:
 def quarantine_finds(sources: Sources, store: Store) -> None:
     """Store the rejects alone, to see what a load would leave out without running it."""
     logs, lookups = sources.treasure_log, Lookups.derived(sources, with_weather=False)
-    rejects = rejected(resolve_finds(logs, lookups, keep_copies=True), lookups.versions, census=_finds(logs))
+    resolved = resolve_finds(logs, lookups, keep_copies=True)
+    rejects = rejected(resolved, lookups.versions, census=logs.selectExpr("hunter_id AS user_id"))
     store.commit(tables.EXPECTED_REJECTS.replace(rejects.distinct()), check=False)
 
 
 def _finds(logs: DataFrame) -> DataFrame:
-    return found_logs(logs).selectExpr(
-        "id AS log_id", "hunter_id AS user_id", "treasure_id", "session_start", "log_time"
-    )
+    return found_logs(logs).selectExpr("id AS log_id", "hunter_id", "treasure_id", "session_start", "log_time")
 
 
 def _with_keys_and_measures(finds: DataFrame, logs: DataFrame, lookups: Lookups) -> DataFrame:
@@ -148,7 +148,8 @@ def _with_keys_and_measures(finds: DataFrame, logs: DataFrame, lookups: Lookups)
     rows = rows.withColumns({"search_time": search_time, "date": calendar_date(time)})
     # The calendar has one row per day, whatever the number of logs.
     dated = rows.join(F.broadcast(lookups.date_dim.select("date", "date_key")), "date", "left")
-    return dated.drop("treasure_id", "session_start", "log_time", "date", "city_id", "amount_of_rain")
+    used_up = ("treasure_id", "session_start", "log_time", "date", "city_id", "amount_of_rain")
+    return dated.drop(*used_up).withColumnRenamed("hunter_id", "user_id")
 
 
 def _not_stored(logs: DataFrame, store: Store, facts: Table, rejects: Table) -> DataFrame:

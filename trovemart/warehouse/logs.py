@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trovemart.functions.classes import is_find
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.skew import distinct_lookup_join, lookup_join
 from trovemart.sources.operational import Sources
 
 
@@ -28,18 +28,22 @@ def found_logs(logs: DataFrame) -> DataFrame:
     return logs.filter(is_find())
 
 
-def hunter_finds(logs: DataFrame, *columns: str) -> DataFrame:
-    """``log_id, hunter_id, log_time`` and the given columns, once per find that counts for a hunter's level."""
+def counted_finds(logs: DataFrame, *columns: str) -> DataFrame:
+    """``log_id, hunter_id, log_time`` and the given columns of the log rows that count for a hunter's level."""
     counted = found_logs(timed_logs(logs)).filter("hunter_id IS NOT NULL")
-    return distinct_logs(counted, "hunter_id", "log_time", *columns)
+    return counted.selectExpr("id AS log_id", "hunter_id", "log_time", *columns)
 
 
 def with_treasure(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add ``difficulty, terrain, city_id, owner_id`` to rows made from logs, and drop those of unknown treasures."""
-    treasures = sources.treasure.withColumnsRenamed({"id": "treasure_id", "city_city_id": "city_id"})
-    return lookup_join(rows, treasures, "treasure_id", census=sources.treasure_log)
+    return lookup_join(rows, _treasures(sources), "treasure_id", census=sources.treasure_log)
 
 
 def logs_with_treasure(logs: DataFrame, sources: Sources, *columns: str) -> DataFrame:
     """As :func:`distinct_logs`, for the logs of known treasures and with the columns of :func:`with_treasure`."""
-    return distinct_logs(with_treasure(logs, sources), *columns)
+    wanted = ["id AS log_id", *columns]
+    return distinct_lookup_join(logs, _treasures(sources), "treasure_id", wanted, census=sources.treasure_log)
+
+
+def _treasures(sources: Sources) -> DataFrame:
+    return sources.treasure.withColumnsRenamed({"id": "treasure_id", "city_city_id": "city_id"})

@@ -58,22 +58,9 @@ def day_slices(responses: DataFrame, keep: Sequence[str] = PLACE) -> DataFrame:
     )
 
 
-def expand_slices(slices: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep, response_id, log_time, amount_of_rain`` for each value of each slice."""
-    values = slices.selectExpr("*", "posexplode(rain) AS (index, value)")
-    return values.select(
-        *keep,
-        "response_id",
-        from_epoch_seconds(F.expr("start_epoch + index * step_seconds")).alias("log_time"),
-        rain_amount(F.col("value")).alias("amount_of_rain"),
-    )
-
-
-def latest_readings(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """For each ``keep`` and ``log_time``, the reading that was fetched last."""
-    return readings.groupBy(*keep, "log_time").agg(
-        F.expr("max(response_id) AS response_id"), F.expr("max_by(amount_of_rain, response_id) AS amount_of_rain")
-    )
+def latest_readings(slices: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep, log_time, response_id, amount_of_rain``: per ``keep`` and instant, the reading fetched last."""
+    return _as_readings(_latest(_values(slices), keep), keep)
 
 
 def all_readings(responses: DataFrame) -> DataFrame:
@@ -83,11 +70,8 @@ def all_readings(responses: DataFrame) -> DataFrame:
     """
     slices = day_slices(spread(responses, "response_id"))
     contested = materialize(slices.groupBy(*PLACE_AND_DATE).count().filter("count > 1").drop("count"))
-    alone, rivals = (
-        expand_slices(lookup_join(slices, contested, PLACE_AND_DATE, how), PLACE_AND_DATE)
-        for how in ("left_anti", "left_semi")
-    )
-    return alone.unionByName(latest_readings(rivals, PLACE_AND_DATE))
+    alone, rivals = (lookup_join(slices, contested, PLACE_AND_DATE, how) for how in ("left_anti", "left_semi"))
+    return _as_readings(_values(alone), PLACE_AND_DATE).unionByName(latest_readings(rivals, PLACE_AND_DATE))
 
 
 def readings_at(instants: DataFrame, slices: DataFrame) -> DataFrame:
@@ -99,4 +83,19 @@ def readings_at(instants: DataFrame, slices: DataFrame) -> DataFrame:
     covers = F.expr(f"epoch >= start_epoch AND (epoch - start_epoch) % step_seconds = 0 AND {index} < size(rain)")
     # Rain compresses so well that Spark would take the slices for small enough to broadcast.
     met = lookup_join(slices.hint("merge"), wanted, PLACE_AND_DATE, where=covers)
-    return latest_readings(met.withColumn("amount_of_rain", rain_amount(F.expr(f"rain[{index}]"))), PLACE)
+    return _as_readings(_latest(met.selectExpr("*", f"rain[{index}] AS value"), PLACE), PLACE)
+
+
+def _values(slices: DataFrame) -> DataFrame:
+    values = slices.selectExpr("*", "posexplode(rain) AS (index, value)")
+    return values.selectExpr("*", "start_epoch + index * step_seconds AS epoch")
+
+
+def _latest(values: DataFrame, keep: Sequence[str]) -> DataFrame:
+    winner = F.expr("max(response_id) AS response_id"), F.expr("max_by(value, response_id) AS value")
+    return values.groupBy(*keep, "epoch").agg(*winner)
+
+
+def _as_readings(values: DataFrame, keep: Sequence[str]) -> DataFrame:
+    time, amount = from_epoch_seconds(F.col("epoch")), rain_amount(F.col("value"))
+    return values.select(*keep, time.alias("log_time"), "response_id", amount.alias("amount_of_rain"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trovemart.operators.sizes import fits_broadcast
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store, Table
 from trovemart.warehouse.dimensions import rain_dimension, type_dimension
@@ -37,8 +38,11 @@ class DerivedStar:
         logs = self.sources.treasure_log
         wanted = {*columns, *(table.key[0] for table in _dimensions_with(columns))}
         lookups = Lookups.derived(self.sources, with_weather="weather_key" in wanted)
-        copies = accepted(resolve_finds(logs, lookups, keep_copies=True))
-        facts = copies.select(*(name for name in copies.columns if name in wanted or name == "log_id")).distinct()
+        # Unless the join with the users shuffles anyway, copies are removed last, when few columns are left.
+        keep_copies = fits_broadcast(lookups.versions)
+        facts = accepted(resolve_finds(logs, lookups, keep_copies))
+        if keep_copies:
+            facts = facts.select(*(name for name in facts.columns if name in wanted or name == "log_id")).distinct()
 
         def derive(table: Table) -> DataFrame:
             if table is DATE_DIM:

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trovemart.functions.classes import LEVELS, experience_level, finds_needed
-from trovemart.operators.frames import top_per_group
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.ordered import OrderedGroups
 from trovemart.operators.sizes import broadcast_if_small, sized
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.skew import has_few_copies, lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
-from trovemart.warehouse.logs import hunter_finds
+from trovemart.warehouse.logs import counted_finds
 from trovemart.warehouse.tables import USER_DIM
 
 
@@ -29,25 +28,30 @@ def level_order() -> Column:
 
 def running_find_counts(logs: DataFrame) -> DataFrame:
     """Every find with ``total_found``, its number among its hunter's finds, and the level that this earns."""
-    finds = OrderedGroups.of(hunter_finds(logs), ["hunter_id"], ["log_time", "log_id"], census=logs)
+    finds = OrderedGroups.of(counted_finds(logs).distinct(), ["hunter_id"], ["log_time", "log_id"], census=logs)
     numbered = finds.with_number("total_found").rows().select("log_id", "hunter_id", "log_time", "total_found")
     return numbered.withColumn("experience_level", experience_level(F.col("total_found")))
 
 
-def early_finds(finds: DataFrame) -> DataFrame:
-    """Each hunter's finds up to the one that earns the highest level, numbered in ``total_found``."""
-    return top_per_group(finds, ["hunter_id"], ["log_time", "log_id"], max(LEVELS.values()), "total_found")
+def early_finds(logs: DataFrame) -> DataFrame:
+    """Each hunter's finds up to the one that earns the highest level, numbered in ``total_found``.
+
+    Spark applies the limit in every task before the shuffle, so a busy hunter sends few rows.
+    """
+    finds = counted_finds(logs) if has_few_copies(logs) else counted_finds(logs).distinct()
+    number = F.dense_rank().over(Window.partitionBy("hunter_id").orderBy("log_time", "log_id"))
+    return finds.withColumn("total_found", number).filter(f"total_found <= {max(LEVELS.values())}").distinct()
 
 
-def milestones(finds: DataFrame) -> DataFrame:
+def milestones(logs: DataFrame) -> DataFrame:
     """The finds that earn a level, numbered in ``total_found``."""
-    return early_finds(finds).filter(F.col("total_found").isin(*LEVELS.values()))
+    return early_finds(logs).filter(F.col("total_found").isin(*LEVELS.values()))
 
 
 def level_versions(logs: DataFrame) -> DataFrame:
     """``user_id, experience_level, valid_from, end_date, is_active`` for every level that a hunter earned."""
     next_start = F.lead("log_time").over(Window.partitionBy("hunter_id").orderBy("log_time", "log_id"))
-    return milestones(hunter_finds(logs)).select(
+    return milestones(logs).select(
         F.col("hunter_id").alias("user_id"),
         experience_level(F.col("total_found")).alias("experience_level"),
         F.col("log_time").alias("valid_from"),

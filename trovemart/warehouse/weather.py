@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trovemart.functions.calendar import calendar_date, hour_floor, iso_date
 from trovemart.operators.frames import small_table
 from trovemart.operators.keys import assign_keys
-from trovemart.operators.sizes import broadcast_if_small, sized, spread
+from trovemart.operators.sizes import broadcast_if_small
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import REQUEST, RainProvider, ask, stored_responses
@@ -16,7 +16,7 @@ from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.warehouse.dimensions import rain_dimension_seed
 from trovemart.warehouse.logs import logs_with_treasure, timed_logs
-from trovemart.warehouse.readings import PLACE, day_slices, expand_slices, latest_readings, readings_at
+from trovemart.warehouse.readings import PLACE, day_slices, latest_readings, readings_at
 from trovemart.warehouse.tables import WEATHER_HISTORY
 
 CITIES_WITH_WEATHER = 10
@@ -56,14 +56,12 @@ def busiest_requests(sources: Sources, count: int = CITIES_WITH_WEATHER) -> Data
 def requested_readings(answers: DataFrame) -> DataFrame:
     """``city_id, log_time, amount_of_rain`` from a provider's answers, for the requested dates only."""
     slices = day_slices(answers, ["city_id", "start_date", "end_date"]).filter("date BETWEEN start_date AND end_date")
-    city_and_date = ["city_id", "date"]
-    readings = latest_readings(expand_slices(spread(slices, *city_and_date), city_and_date), city_and_date)
-    return readings.drop("date", "response_id")
+    return latest_readings(slices, ["city_id"]).drop("response_id")
 
 
 def weather_history(sources: Sources) -> DataFrame:
     """The readings of the busiest cities over their active dates, straight from the stored responses."""
-    return sized(requested_readings(stored_responses(sources.rain_response)(busiest_requests(sources))))
+    return materialize(requested_readings(stored_responses(sources.rain_response)(busiest_requests(sources))))
 
 
 def fetch_readings(sources: Sources, requests: DataFrame, provider: RainProvider | None = None) -> DataFrame:
