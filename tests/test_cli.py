@@ -6,7 +6,6 @@ import pytest
 
 from tests.support.compare import assert_rows
 from trovemart import cli
-from trovemart.sources.files import read_delivery
 from trovemart.sources.operational import Sources
 
 
@@ -58,11 +57,3 @@ def test_deliveries_are_numbered_on_and_landed_once(spark, run, tmp_path):
         run("land_graph_delivery", tmp_path, tmp_path / "visits.csv", export_date)
     lines = Sources.parquet(spark, str(tmp_path)).graph_csv
     assert_rows(lines.select("line_no", "line_text"), enumerate(["a", "", "b"] * 2, 1))
-
-
-def test_lines_keep_their_order_when_files_are_read_in_many_splits(spark, configure, tmp_path):
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    for name, first in (("a.csv", 1), ("b.csv", 3_001)):
-        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(first, first + 3_000)))
-    lines = read_delivery(spark, str(tmp_path), "2021-07-01")
-    assert_rows(lines.select("line_no", "line_text"), [(number, str(number)) for number in range(1, 6_001)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import day, ident, log, village
-from trovemart.plans.intake import database_sync
+from trovemart.plans.operations import database_sync
 from trovemart.sources.database import Database, IncompleteCopy
 from trovemart.sources.operational import SCHEMAS
 

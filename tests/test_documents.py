@@ -64,8 +64,8 @@ def test_shards_are_ascending_ranges_of_similar_size(spark, imported):
 
 def test_a_later_import_adds_only_new_files_and_can_be_rebalanced(spark, tmp_path, store):
     west, east = positions_file("w", [(-5, 0), (9, 0), (10, 0)]), positions_file("e", [(n, 0) for n in range(20, 26)])
-    documents.stage_documents_import(spark, write_sources(tmp_path / "first", stage_csv=[west]), store.root)
-    documents.stage_documents_import(spark, write_sources(tmp_path / "later", stage_csv=[west, east]), store.root)
+    for run, files in enumerate(([west], [west], [west, east])):
+        documents.stage_documents_import(spark, write_sources(tmp_path / str(run), stage_csv=files), store.root)
     store = Store(spark, store.root)
     assert_rows(stages.shard_status(store).select("shard", "documents"), [(0, 0), (1, 1), (2, 1), (3, 7)])
     stages.rebalance(store)

@@ -87,6 +87,16 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(store, towns):
     assert_rows(store.read(TOWNS), [(2, "A")])
 
 
+def test_superseded_and_abandoned_folders_are_listed(store, towns):
+    store.commit(TOWNS.replace(towns((1, "A"))))
+    store.stage(TOWNS, towns((2, "abandoned")))
+    store.commit(TOWNS.replace(towns((3, "C"))))
+    store.commit(store.stage(TOWNS, towns((4, "D"))))
+    unused = store.spark.read.schema(TOWNS.columns).parquet(*store.unused_folders())
+    assert_rows(unused, [(1, "A"), (2, "abandoned")])
+    assert_rows(store.read(TOWNS), [(3, "C"), (4, "D")])
+
+
 def test_the_second_of_two_writers_fails(spark, store, towns):
     rival = Store(spark, store.root)
     store.commit(TOWNS.append(towns((1, "A"))))

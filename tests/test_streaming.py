@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 from functools import partial
 
@@ -44,7 +45,7 @@ def test_a_stop_in_the_second_batch(spark, sample_dir, store, monkeypatch, commi
     commit = Store.commit
 
     def stopping(self, *changes, notes=None, **options):
-        is_second = notes == {"daily_city_finds_batch": 1}
+        is_second = notes and notes["daily_city_finds_progress"]["batch"] == 1
         if committed or not is_second:
             commit(self, *changes, notes=notes, **options)
         if is_second:
@@ -55,7 +56,7 @@ def test_a_stop_in_the_second_batch(spark, sample_dir, store, monkeypatch, commi
         streams.stream_daily_city_finds(spark, sample_dir, store.root)
     resumed = streams.stream_daily_city_finds(spark, sample_dir, store.root)
     assert_matches_sql(resumed, sample_dir, streams_sql.DAILY_CITY_FINDS)
-    assert Store(spark, store.root).note("daily_city_finds_batch") == 2
+    assert Store(spark, store.root).note("daily_city_finds_progress")["batch"] == 2
 
 
 def test_a_log_that_comes_again_is_ingested_once(store, deliver):
@@ -67,6 +68,14 @@ def test_a_log_that_comes_again_is_ingested_once(store, deliver):
     assert_rows(store.read(logs.QUARANTINED_LOGS).select("reason"), [("ends_before_start",), ("no_hunter_id",)])
 
 
+def test_a_store_that_was_restored_without_its_checkpoint_misses_nothing(spark, tmp_path, store, deliver):
+    catch_up(deliver("treasure_log", log(1, day(1))), store, partial(logs.ingest_changes, store))
+    copy = shutil.copytree(store.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    restored = Store(spark, str(copy))
+    catch_up(deliver("treasure_log", log(2, day(2))), restored, partial(logs.ingest_changes, restored))
+    assert_rows(restored.read(logs.ACCEPTED_LOGS).select("id"), [(ident(1),), (ident(2),)])
+
+
 def test_only_logs_over_two_days_late_are_set_aside(sources, store, deliver):
     feed = deliver("treasure_log", log(1, day(1), received=day(3)), log(2, day(1), received=day(3.0001)))
     catch_up(feed, store, partial(logs.daily_city_changes, sources, store))

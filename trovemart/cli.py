@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from trovemart.plans import documents, geography, graph, intake, models, reports, streams, warehouse
+from trovemart.plans import documents, geography, graph, models, operations, reports, streams, warehouse
 from trovemart.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -37,7 +37,7 @@ def all_jobs() -> dict[str, Job]:
     """Every job by name."""
     return {
         name: job
-        for module in (intake, warehouse, reports, graph, documents, geography, streams, models)
+        for module in (operations, warehouse, reports, graph, documents, geography, streams, models)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -19,6 +19,12 @@ _FIELD_IN_RECORD = rf",({_QUOTED_PART}[^,]*+)"
 _FIELD_IN_FILE = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD_IN_FILE = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
+_OPEN_RECORD = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    return line.rlike(_OPEN_RECORD)
 
 
 def csv_records(file_text: Column) -> Column:

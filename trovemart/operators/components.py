@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In every pass each vertex merges into the neighbour that a hash ranks first. The graph shrinks by a constant
+In every pass each vertex merges into a nearby vertex that a hash ranks first. The graph shrinks by a constant
 factor on average, so the number of passes grows with the logarithm of its size, even for one long chain. A
 pass is an aggregate and lookup joins, so a vertex with very many neighbours overloads no task.
 """
@@ -27,31 +27,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = None
     while remaining != 0:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        # A leader may itself follow another, and going there at once saves passes.
-        merges.append(_follow(leaders, leaders))
+        merges.append(_choose_leaders(edges, seed=len(merges)))
         edges, remaining = materialize_measured(_contract(edges, merges[-1]), F.count("*"))
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _follow(merge, labels)
-    return labels.withColumnRenamed("leader", "component")
+        followed = lookup_join(merge, labels.toDF("leader", "onward"), "leader", "left")
+        labels = followed.selectExpr("vertex", "coalesce(onward, leader) AS leader")
+    return labels.toDF("vertex", "component")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(vertex: str):
-        return F.xxhash64(vertex, F.lit(seed))
+    """``vertex, leader``: the first in rank of a vertex, its first neighbour, and that one's first neighbour.
 
-    first = both_directions(edges).groupBy("src").agg(F.min_by("dst", rank("dst")).alias("dst"))
-    leader = F.when(rank("dst") < rank("src"), F.col("dst")).otherwise(F.col("src"))
-    return first.select(F.col("src").alias("vertex"), leader.alias("leader"))
-
-
-def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
-    onward = second.selectExpr("vertex AS leader", "leader AS onward")
-    return lookup_join(first, onward, "leader", "left").selectExpr("vertex", "coalesce(onward, leader) AS leader")
+    Looking past the neighbour gathers all leaves of a hub in one pass, even those that outrank the hub.
+    """
+    nearest = F.expr(f"min_by(dst, xxhash64(dst, {seed})) AS dst")
+    first = materialize(both_directions(edges).groupBy("src").agg(nearest))
+    paths = lookup_join(first, first.toDF("dst", "onward"), "dst")
+    ranked = ", ".join(f"struct(xxhash64({name}, {seed}) AS rank, {name} AS vertex)" for name in paths.columns)
+    return paths.selectExpr("src AS vertex", f"least({ranked}).vertex AS leader")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = lookup_join(edges, merge.selectExpr("vertex AS src", "leader AS a"), "src")
-    moved = lookup_join(moved, merge.selectExpr("vertex AS dst", "leader AS b"), "dst", census=edges)
+    moved = lookup_join(edges, merge.toDF("src", "a"), "src")
+    moved = lookup_join(moved, merge.toDF("dst", "b"), "dst", census=edges)
     return moved.filter("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()

@@ -14,12 +14,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trovemart.operators.sizes import input_bytes
 from trovemart.operators.skew import hot_keys, lookup_join
 from trovemart.session import shuffle_partitions
 from trovemart.sources.scratch import materialize, materialize_measured
 
 # Slices are dealt to partitions by hash, so they must be small for the partitions to come out even.
 SLICES_PER_PARTITION = 4
+# A small input gets fewer, so as not to write a great many tiny files.
+MIN_SLICES, MIN_SLICE_BYTES = 16, 1 << 18
 # In an as-of join, an event is compared with every row of a timeline up to this length.
 SHORT_TIMELINE = 32
 
@@ -43,8 +46,7 @@ class OrderedGroups:
         """
         if census is not None and not hot_keys(census, group):
             return cls(rows, group, order, is_sliced=False)
-        slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        ranged = rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
+        ranged = rows.repartitionByRange(_slice_count(rows), *group, *order).withColumn("_slice", F.spark_partition_id())
         # The borders come from a sample, so they are fixed by writing the rows out.
         return cls(materialize(ranged), group, order, is_sliced=True)
 
@@ -58,9 +60,14 @@ class OrderedGroups:
 
     def with_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
-        frame = self.frame.withColumn(name, F.row_number().over(self._window(F.asc)).cast("long"))
+        return self.with_total(name, F.lit(1))
+
+    def with_total(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of a non-null ``value`` over the row and the group's earlier rows."""
+        so_far = self._window(F.asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        frame = self.frame.withColumn(name, F.sum(value).over(so_far))
         if self.is_sliced:
-            frame = self._with_carried(frame, F.count("*"), F.sum, F.asc)
+            frame = self._with_carried(frame, F.sum(value), F.sum, F.asc)
             frame = frame.withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)")).drop("_carried")
         return replace(self, frame=frame)
 
@@ -131,6 +138,11 @@ def versions_on_change(
     return changes.with_next("end_date", F.col("valid_from")).rows().drop("_before")
 
 
+def _slice_count(rows: DataFrame) -> int:
+    most, size = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), input_bytes(rows)
+    return most if size is None else min(most, max(size // MIN_SLICE_BYTES, MIN_SLICES))
+
+
 def _range_join(
     events: DataFrame, timeline: DataFrame, on: str, at: str, since: str, census: DataFrame | None
 ) -> DataFrame:

@@ -118,9 +118,9 @@ def _take_census(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     hashes = rows.select(F.xxhash64(*keys)).toDF("key")
     if size is not None and size > partitions * CENSUS_BYTES_PER_PARTITION:
         hashes = hashes.sample(partitions * CENSUS_BYTES_PER_PARTITION / size, seed=0)
-    counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
-    total = counts.pop(None, 0)
-    return {key: count / total for key, count in counts.items() if 2 * partitions * count > total}
+    counts = hashes.groupBy("key").count()
+    shares = counts.select("key", F.try_divide("count", counts.agg(F.sum("count")).scalar())).toDF("key", "share")
+    return dict(sorted(shares.filter(f"share * {2 * partitions} > 1").collect(), key=lambda row: -row.share))
 
 
 def _identity(rows: DataFrame) -> list[str]:

@@ -1,9 +1,10 @@
-"""Jobs that bring data in from outside: from raw files, and from a relational database."""
+"""Jobs that bring data in from raw files or a relational database, and that look after a store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trovemart.operators.frames import small_table
 from trovemart.sources import files
 from trovemart.sources.database import Database
 from trovemart.sources.rain_providers import web_service
@@ -13,12 +14,12 @@ from trovemart.warehouse.sync import sync_warehouse
 
 def land_xml_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
     """Add the geography XML files under ``path`` to the source table ``geo_xml``, and list those that were new."""
-    return files.land_files(spark, path, source_dir, "geo_xml").select("file_name")
+    return files.land_files(files.read_whole_files(spark, path), source_dir, "geo_xml").select("file_name")
 
 
 def land_stage_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
     """Add the stage CSV files under ``path`` to the source table ``stage_csv``, and list those that were new."""
-    return files.land_files(spark, path, source_dir, "stage_csv").select("file_name")
+    return files.land_files(files.read_csv_files(spark, path), source_dir, "stage_csv").select("file_name")
 
 
 def land_graph_delivery(spark: SparkSession, source_dir: str, path: str, export_date: str) -> DataFrame:
@@ -37,3 +38,8 @@ def database_sync(
     """Extract the operational tables from one database in parallel, and write the warehouse to another."""
     source, target = (Database(spark, url, connections) for url in (source_url, target_url))
     return sync_warehouse(source, target, Store(spark, store_dir), web_service(weather_url))
+
+
+def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List a store's superseded and abandoned folders, which may be deleted while no job uses the store."""
+    return small_table(spark, zip(Store(spark, store_dir).unused_folders()), "folder string")

@@ -123,7 +123,7 @@ def means_with_margins(star: Star) -> DataFrame:
     )
     variance = "try_divide(greatest(squares - total * total / finds, 0), finds - 1)"
     margin = f"{STANDARD_ERRORS} * sqrt({variance} / finds) AS margin"
-    return groups.selectExpr("question", "answer", "finds", "total / finds AS mean", margin)
+    return groups.selectExpr("question", "answer", "finds", "total / finds AS mean", margin).sort("question", "answer")
 
 
 def _finds(star: Star, by: str) -> DataFrame:

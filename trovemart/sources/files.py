@@ -6,16 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trovemart.functions.csv_text import csv_records, ends_inside_quotes
 from trovemart.operators.frames import no_rows
 from trovemart.operators.ordered import OrderedGroups
+from trovemart.operators.skew import lookup_join
 from trovemart.sources import filesystem
 from trovemart.sources.operational import SCHEMAS, Sources, table_path
 from trovemart.sources.scratch import materialize
 
+# A CSV file up to this size becomes one row. A larger one is cut into pieces of about so many lines.
+WHOLE_FILE_BYTES = 8 << 20
+LINES_PER_PIECE = 10_000
+_PLACE_IN_FILE = ("file_block_start", "order_in_block")
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+
+def read_whole_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
     """``file_name, file_text`` for each UTF-8 file under ``path``. A file has to fit in one task's memory."""
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_name", "value AS file_text")
+    files = spark.read.text(path, wholetext=True)
+    files = files if max_bytes is None else files.filter(F.col("_metadata.file_size") <= max_bytes)
+    return files.selectExpr("_metadata.file_path AS file_name", "value AS file_text")
+
+
+def read_csv_files(
+    spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES, lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """As :func:`read_whole_files`, for CSV files of any size that start with a header.
+
+    A file over ``max_bytes`` is read by many tasks and cut between records into pieces, ``NAME#0`` and so on,
+    that each repeat the header.
+    """
+    large = spark.read.text(path, lineSep="\n").filter(F.col("_metadata.file_size") > max_bytes)
+    lines = _with_record_start(OrderedGroups.of(_placed(large), ["file_path"], _PLACE_IN_FILE))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line_text")))["line_text"], "\n")
+    piece = F.expr(f"(record_start - 1) div {lines_per_piece} AS piece")
+    pieces = materialize(lines.groupBy("file_path", piece).agg(F.concat(text, F.lit("\n")).alias("text")))
+
+    headers = pieces.filter("piece = 0").select("file_path", F.get(csv_records(F.col("text")), 0).alias("header"))
+    headed = lookup_join(pieces, materialize(headers), "file_path").selectExpr(
+        "concat(file_path, '#', piece) AS file_name", r"if(piece = 0, text, concat_ws('\n', header, text)) AS file_text"
+    )
+    return read_whole_files(spark, path, max_bytes).unionByName(headed)
 
 
 def read_delivery(spark: SparkSession, path: str, export_date: str, after_line: int = 0) -> DataFrame:
@@ -23,22 +53,15 @@ def read_delivery(spark: SparkSession, path: str, export_date: str, after_line:
 
     Lines are numbered from ``after_line + 1`` in the order of the files' names and then as they stand.
     """
-    lines = spark.read.text(path).select(
-        F.lit(export_date).cast("date").alias("export_date"),
-        F.col("value").alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("order_in_block"),
-    )
-    ordered = OrderedGroups.of(lines, ["export_date"], ["file_path", "file_block_start", "order_in_block"])
-    numbered = ordered.with_number("number").rows()
+    lines = _placed(spark.read.text(path)).withColumn("export_date", F.lit(export_date).cast("date"))
+    numbered = OrderedGroups.of(lines, ["export_date"], ["file_path", *_PLACE_IN_FILE]).with_number("number").rows()
     return numbered.select((F.col("number") + after_line).alias("line_no"), "export_date", "line_text")
 
 
-def land_files(spark: SparkSession, path: str, source_dir: str, table: str) -> DataFrame:
-    """Append the files under ``path`` that the source table does not hold yet, and return them."""
-    known = _existing(spark, source_dir, table).select("file_name")
-    new = materialize(read_whole_files(spark, path).join(known, "file_name", "left_anti"))
+def land_files(files: DataFrame, source_dir: str, table: str) -> DataFrame:
+    """Append those of the files whose name the source table does not hold yet, and return them."""
+    known = _existing(files.sparkSession, source_dir, table).select("file_name")
+    new = materialize(files.join(known, "file_name", "left_anti"))
     new.write.parquet(table_path(source_dir, table), mode="append")
     return new
 
@@ -53,6 +76,28 @@ def land_delivery(spark: SparkSession, path: str, source_dir: str, export_date:
     return lines
 
 
+def _placed(text: DataFrame) -> DataFrame:
+    """The lines of text files with what puts them in order: the file, the split of it, and the place in that."""
+    order = "monotonically_increasing_id() AS order_in_block"
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", order, "value AS line_text")
+
+
+def _with_record_start(lines: OrderedGroups) -> DataFrame:
+    """Give each CSV line its ``number``, and as ``record_start`` the number of its record's first line.
+
+    Whether a line starts inside quotes depends on all lines before it, but only in a simple way: each line keeps
+    that state, flips it, or settles it. So the last line that settles it and the flips since then decide.
+    """
+    line = F.col("line_text")
+    from_outside, from_inside = ends_inside_quotes(line), ends_inside_quotes(F.concat(F.lit('"'), line))
+    flip = (from_outside & ~from_inside).cast("int")
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    counted = lines.with_number("number").with_total("flips", flip).with_previous("settled", settled)
+    own_start = F.when((F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 0, F.col("number"))
+    started = counted.with_previous("earlier_start", own_start).rows()
+    return started.withColumn("record_start", F.coalesce(own_start, "earlier_start"))
+
+
 def _existing(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     if filesystem.exists(spark, table_path(source_dir, table)):
         return Sources.parquet(spark, source_dir).table(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the one that sorts last."""
     file_system, location = locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    # Hadoop returns the matches sorted by path.
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(location) or []
+    return (status.getPath().toString() for status in reversed(found))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

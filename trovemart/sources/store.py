@@ -3,13 +3,14 @@
 Plain Parquet can neither be updated nor replaced safely while it is read. So Spark writes every change to a
 new folder, ``<table>/commit=<n>``, and a small JSON file, ``_commits/<n>.json``, then lists the folders that
 make up each table. Until that file appears, readers see the old tables, and a job that stops halfway has
-changed nothing. Nothing is ever deleted: :meth:`Store.folders` tells a retention job what to keep.
+changed nothing. Nothing is ever deleted: :meth:`Store.unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -28,6 +29,8 @@ from trovemart.sources import filesystem
 from trovemart.sources.operational import SchemaMismatch
 from trovemart.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 # Reading a table lists its folders and resolves its upserts, so it is rewritten as one folder after this many.
 MAX_APPENDS = 1024
 MAX_UPSERTS = 32
@@ -111,7 +114,7 @@ class Store:
         self.root = (root or new_folder(spark, "store")).rstrip("/")
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "notes": {}}
         self._publishing = threading.Lock()
-        latest = root and filesystem.last_match(spark, f"{self.root}/_commits/*.json")
+        latest = root and next(filesystem.matches(spark, f"{self.root}/_commits/*.json"), None)
         if latest:
             self._state = json.loads(filesystem.read_text(spark, latest))
 
@@ -129,10 +132,17 @@ class Store:
         return self._state["notes"].get(name, default)
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table now. Its other folders are superseded or were never published."""
+        """The folders that hold the table now."""
         entry = self._entry(table)
         return [f"{self.root}/{table.name}/{folder}" for folder in entry["base"] + entry["upserts"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of all tables that are superseded or were never published."""
+        entries = self._state["tables"].items()
+        used = {(name, folder) for name, entry in entries for folder in entry["base"] + entry["upserts"]}
+        found = filesystem.matches(self.spark, f"{self.root}/*/commit=*")
+        return [path for path in found if tuple(path.split("/")[-2:]) not in used]
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it is absent. Later commits do not change the returned DataFrame."""
         entry = self._entry(table)
@@ -280,6 +290,7 @@ class Store:
             path = f"{self.root}/_commits/{successor.version:010d}.json"
             filesystem.create_text(self.spark, path, json.dumps(successor._state, indent=1))
             self._state = successor._state
+        logger.info("Published version %d of %s: %s", successor.version, self.root, ", ".join([*entries, *notes]))
 
 
 def _kept(upserts: DataFrame, table: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import calendar_date, hours
 from trovemart.functions.classes import LEVELS, experience_level, finds_needed, is_find
-from trovemart.sources.operational import Sources
+from trovemart.sources.operational import SCHEMAS, Sources
 from trovemart.sources.store import Change, Store, Table
 from trovemart.streaming.runtime import first_sightings, log_ledger
 from trovemart.warehouse.facts import Lookups, fact_appends, resolve_finds
@@ -18,7 +18,7 @@ from trovemart.warehouse.logs import found_logs, timed_logs, with_treasure
 from trovemart.warehouse.tables import FOUND_FACT, FOUND_FACT_REJECTS
 from trovemart.warehouse.users import early_finds
 
-_CONTENT = "hunter_id binary, treasure_id binary, log_type int, session_start timestamp_ntz, log_time timestamp_ntz"
+_CONTENT = SCHEMAS["treasure_log"].removeprefix("id binary, ")
 
 ACCEPTED_LOGS = log_ledger("accepted_logs", _CONTENT)
 QUARANTINED_LOGS = log_ledger("quarantined_logs", f"{_CONTENT}, reason string")
@@ -64,7 +64,7 @@ def ingest_summary(store: Store, late_hours: int = 24) -> DataFrame:
     """Per day of arrival, the accepted and quarantined logs, and the accepted ones that came late."""
     logs = store.read(ACCEPTED_LOGS).unionByName(store.read(QUARANTINED_LOGS), allowMissingColumns=True)
     is_accepted = F.col("reason").isNull()
-    return logs.groupBy(calendar_date(F.col("received_at")).alias("received_date")).agg(
+    return logs.groupBy("received_date").agg(
         F.count_if(is_accepted).alias("accepted"),
         F.count("reason").alias("quarantined"),
         F.count_if(is_accepted & delayed_over(late_hours)).alias("late"),
@@ -88,8 +88,7 @@ def daily_city_changes(sources: Sources, store: Store, batch: DataFrame, late_ho
 
 def hunter_level_changes(store: Store, batch: DataFrame) -> list[Change]:
     """Update the hunters who are new or have new finds. A hunter's stored state has a fixed size."""
-    known = LEVELLED_LOGS.conform(batch.filter("hunter_id IS NOT NULL"))
-    handled = store.stage(LEVELLED_LOGS, first_sightings(known, store, LEVELLED_LOGS))
+    handled = store.stage(LEVELLED_LOGS, first_sightings(batch.filter("hunter_id IS NOT NULL"), store, LEVELLED_LOGS))
     logs = handled.rows
     found_at = F.when(is_find(), F.col("log_time"))
     added = logs.groupBy("hunter_id").agg(F.count(found_at).alias("new_finds"), F.max(found_at).alias("new_last"))

@@ -42,9 +42,8 @@ def treasure_positions(sources: Sources) -> DataFrame:
 
 def rain_match_changes(store: Store, positions: DataFrame, batch: DataFrame) -> list[Change]:
     """Match the new logs, and once more the stored logs of the places and dates that have a new response."""
-    hourly = timed_logs(batch).select("id", "received_at", "treasure_id", "log_time")
-    hourly = hourly.withColumn("log_time", hour_floor(F.col("log_time")))
-    located = LOCATED_LOGS.conform(lookup_join(hourly, positions, "treasure_id"))
+    hourly = timed_logs(batch).drop("response_id", *PLACE).withColumn("log_time", hour_floor(F.col("log_time")))
+    located = lookup_join(hourly, positions, "treasure_id")
     logs, slices = concurrently(
         store.spark,
         lambda: store.stage(LOCATED_LOGS, first_sightings(located, store, LOCATED_LOGS)),

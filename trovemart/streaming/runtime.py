@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trovemart.functions.calendar import instant
+from trovemart.functions.calendar import calendar_date
 from trovemart.operators.frames import union_all
+from trovemart.sources import filesystem
 from trovemart.sources.operational import SCHEMAS, Sources, table_path
 from trovemart.sources.scratch import scratch_scope
 from trovemart.sources.store import Change, Store, Table
@@ -50,34 +51,38 @@ def start(stream: DataFrame, store: Store, name: str, job: BatchJob, every: str
 
     ``name`` identifies the stream within the store, which also holds its checkpoint.
     """
-    progress = f"{name}_batch"
+    checkpoint = f"{store.root}/_checkpoints/{name}"
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number > store.note(progress, -1):
+        # A new checkpoint numbers its batches from 0 again, so a number holds only with the checkpoint's id.
+        progress = {"checkpoint": filesystem.read_text(store.spark, f"{checkpoint}/metadata"), "batch": number}
+        if progress != store.note(f"{name}_progress"):
             with scratch_scope(store.spark):
-                store.commit(*job(batch), notes={progress: number}, check=False)
+                store.commit(*job(batch), notes={f"{name}_progress": progress}, check=False)
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def log_ledger(name: str, more_columns: str) -> Table:
     """A table of the logs that a stream has handled, with those of their columns that it needs."""
-    columns = f"id binary, received_at timestamp_ntz, {more_columns}"
-    return Table(name, columns, key=("id",), cluster_by=("received_at", "id"))
+    columns = f"id binary, received_date date, {more_columns}"
+    return Table(name, columns, key=("id",), cluster_by=("received_date", "id"))
 
 
 def first_sightings(logs: DataFrame, store: Store, *ledgers: Table) -> DataFrame:
-    """Those of the logs that none of the ledgers holds, once each.
+    """Those of the logs that none of the ledgers holds, once each and with just the ledgers' columns.
 
-    A log's copies share its ``received_at``, so only that stretch of the ledgers is read.
+    A log's copies share its ``received_at``, so only the files of those days are read. The ledgers hold it as a
+    date, because Spark cannot skip Parquet row groups by a zone-less time.
     """
-    new = logs.distinct()
-    if any(store.has(ledger) for ledger in ledgers):
-        first, last = logs.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-        stretch = F.col("received_at").between(instant(first), instant(last))
-        new = new.join(union_all(store.read(t).filter(stretch).select("id") for t in ledgers), "id", "left_anti")
-    return new
+    dated = logs.withColumn("received_date", calendar_date(F.col("received_at")))
+    kept = {name for ledger in ledgers for name in ledger.schema.names}
+    new = dated.selectExpr(*(name for name in dated.columns if name in kept)).distinct()
+    if not any(map(store.has, ledgers)):
+        return new
+    days = F.col("received_date").between(*dated.selectExpr("min(received_date)", "max(received_date)").first())
+    return new.join(union_all(store.read(ledger).filter(days).select("id") for ledger in ledgers), "id", "left_anti")
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, str]:

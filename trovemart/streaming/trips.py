@@ -37,7 +37,7 @@ def trip_changes(store: Store, batch: DataFrame) -> list[Change]:
     Distinct treasures do not add up, so a trip that absorbs others is counted afresh from their stored logs.
     """
     slotted = batch.dropna(subset=["hunter_id", "log_time"]).withColumn("slot", _slot("log_time"))
-    handled = store.stage(TRIP_LOGS, first_sightings(TRIP_LOGS.conform(slotted), store, TRIP_LOGS))
+    handled = store.stage(TRIP_LOGS, first_sightings(slotted, store, TRIP_LOGS))
     logs = handled.rows
     pieces = materialize(_pieces_of_changed_trips(logs, store.read(TRIPS)))
     absorbed = pieces.filter("slot IS NULL")
