@@ -136,6 +136,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 def test_overlapping_sets_are_exactly_those_of_comparing_all(spark, min_shared, min_similarity, min_size):
     dice = Random(3)
     sets = {n: {int(dice.paretovariate(0.6)) % 60 for _ in range(dice.choice([2, 6, 12, 90]))} for n in range(320)}
+    sets |= {n: set(dice.sample(range(500), dice.randrange(250, 450))) for n in range(320, 330)}
     members = small_table(spark, [(n, item) for n in sets for item in sets[n]], "set_id int, item int")
     large = [n for n in sets if len(sets[n]) >= min_size]
     pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)]

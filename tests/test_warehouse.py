@@ -171,6 +171,13 @@ def test_a_late_find_renumbers_the_finds_after_it(spark, tmp_path):
     )
 
 
+def test_an_early_session_gives_a_date_to_a_find_that_had_none(spark, tmp_path):
+    backdated = [(*log(number, day(number))[:4], day(3), day(number), day(3)) for number in (1, 2)]
+    miss = log(3, day(1), hunter=9, kind=0, received=datetime(2022, 1, 1))
+    source_dir = write_sources(tmp_path, **village(treasure_log=[*backdated, log(4, day(4)), miss]))
+    assert_rows(warehouse.found_fact_increment(spark, source_dir).select("log_id", "action"), [(hex_id(2), "insert")])
+
+
 def test_offending_source_rows_are_stored(spark, tmp_path, store):
     source_dir = write_sources(tmp_path, **village(city=[(ident(1), "Lost", None, None, None, "ZZ")]))
     report = warehouse.source_constraint_report(spark, source_dir, store.root).filter("violations > 0")

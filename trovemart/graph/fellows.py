@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.graph.load import Graph
+from trovemart.graph.network import Network
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.overlap import overlapping_sets
 from trovemart.operators.sizes import sized
@@ -35,9 +36,13 @@ def fellow_hunters(graph: Graph, full_name: str) -> DataFrame:
 
 def hunter_pairs(seeks: DataFrame, min_shared: int, min_similarity: float = 0.0, min_treasures: int = 1) -> DataFrame:
     """``hunter_a < hunter_b, shared_treasures, similarity`` for exactly the pairs that reach the minimums."""
-    members = seeks.selectExpr("hunter_id AS set_id", "treasure_id AS item")
-    pairs = overlapping_sets(members, min_shared, min_similarity, min_treasures)
-    return pairs.toDF("hunter_a", "hunter_b", "shared_treasures", "similarity")
+    network = Network.of(seeks)
+    members = network.edges.toDF("set_id", "item")
+    named = pairs = sized(overlapping_sets(members, min_shared, min_similarity, min_treasures))
+    for side in "ab":
+        named = lookup_join(named, network.hunter_ids.toDF(f"set_{side}", side), f"set_{side}", census=pairs)
+    ends = "least(a, b) AS hunter_a", "greatest(a, b) AS hunter_b"
+    return named.selectExpr(*ends, "shared AS shared_treasures", "similarity")
 
 
 def treasure_suggestions(

@@ -45,6 +45,11 @@ class Network:
         edges = lookup_join(lookup_join(seeks, hunters, "hunter_id"), treasures, "treasure_id", census=seeks)
         return cls(vertices, *materialize_measured(edges.select("src", "dst"), F.count("*")))
 
+    @cached_property
+    def hunter_ids(self) -> DataFrame:
+        """``vertex, hunter_id`` of each hunter."""
+        return self.vertices.filter("kind = 'Hunter'").selectExpr("vertex", "vertex_id AS hunter_id")
+
     @cached_property
     def ends(self) -> DataFrame:
         """Each ``vertex`` as often as it has edges."""
@@ -112,7 +117,7 @@ def hunter_separation(network: Network, anchors: DataFrame) -> DataFrame:
     A breadth-first search. Edges have no direction, so a level's neighbours are new unless they are in that
     level or the one before, and older levels are never read again.
     """
-    hunters = network.vertices.filter("kind = 'Hunter'").selectExpr("vertex", "vertex_id AS hunter_id")
+    hunters = network.hunter_ids
     start = hunters.join(anchors, "hunter_id", "left_semi")
     levels = [materialize(start.selectExpr("vertex", "hunter_id AS anchor_id", "0 AS steps"))]
     nearest = F.min("anchor_id").alias("anchor_id")

@@ -16,6 +16,8 @@ from trovemart.sources.store import Store, Table
 from trovemart.warehouse.logs import logs_with_treasure
 
 SATURDAY = 5
+# K-means runs one job per iteration, so few hunters should not be spread over many tasks.
+MIN_HUNTERS_PER_TASK = 1_000
 # The coordinates of a hunter, before each is standardised.
 FEATURES = ("ln(visits)", "find_rate", "avg_difficulty", "weekend_share")
 
@@ -48,7 +50,8 @@ def fit_segments(hunters: DataFrame, store: Store, segments: int = 5, seed: int
     centres = []
     if count:
         # The starting centres are sampled by position, so the rows are put in a fixed order first.
-        arranged = hunters.repartition(shuffle_partitions(store.spark), "hunter_id").sortWithinPartitions("hunter_id")
+        tasks = min(count // MIN_HUNTERS_PER_TASK + 1, shuffle_partitions(store.spark))
+        arranged = hunters.repartition(tasks, "hunter_id").sortWithinPartitions("hunter_id")
         points = arranged.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.005).fit(points)
         centres = sorted(centre.round(9).tolist() for centre in model.clusterCenters())

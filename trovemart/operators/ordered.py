@@ -46,9 +46,9 @@ class OrderedGroups:
         """
         if census is not None and not hot_keys(census, group):
             return cls(rows, group, order, is_sliced=False)
-        ranged = rows.repartitionByRange(_slice_count(rows), *group, *order).withColumn("_slice", F.spark_partition_id())
+        ranged = rows.repartitionByRange(_slice_count(rows), *group, *order)
         # The borders come from a sample, so they are fixed by writing the rows out.
-        return cls(materialize(ranged), group, order, is_sliced=True)
+        return cls(materialize(ranged.withColumn("_slice", F.spark_partition_id())), group, order, is_sliced=True)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""

@@ -16,6 +16,7 @@ from trovemart.sources.scratch import materialize
 
 # Keeps a rounding error from raising a bound above what a qualifying pair shares.
 _SLACK = 1e-9
+_PAGE = 64
 
 
 def overlapping_sets(
@@ -29,8 +30,10 @@ def overlapping_sets(
     ranked = _rank_items(members, min_shared, min_similarity, min_size)
     candidates = materialize(_pair_through_rare_items(ranked, min_shared, min_similarity))
 
-    popular = ranked.filter("rank < needed").selectExpr("set_id AS first", "item")
-    probes = lookup_join(candidates.select("first", "second"), popular, "first")
+    # A very large set has very many popular items, so they are looked up page by page.
+    popular = ranked.filter("rank < needed").selectExpr("set_id AS first", f"rank div {_PAGE} AS page", "item")
+    pages = candidates.selectExpr("first", "second", f"explode(sequence(0, (needed - 1) div {_PAGE})) AS page")
+    probes = lookup_join(pages, popular, ["first", "page"])
     held = members.selectExpr("set_id AS second", "item")
     also_shared = lookup_join(probes, held, ["second", "item"], "left_semi").groupBy("first", "second").count()
 
@@ -79,4 +82,4 @@ def _pair_through_rare_items(ranked: DataFrame, min_shared: int, min_similarity:
     )
     at_best = F.col("shared") + F.col("needed") - 1
     required = F.greatest(F.lit(min_shared), F.col("sizes") * (min_similarity / (1 + min_similarity)) - _SLACK)
-    return counted.filter(at_best >= required).drop("needed")
+    return counted.filter(at_best >= required)

@@ -21,8 +21,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate multiplies the sizes of joined tables, so it never finds a joined dimension small. The
     inputs bound only a frame that does not multiply its rows; any other has to be written out and then checked.
     """
+    return fits_in_parts(rows, 1)
+
+
+def fits_in_parts(rows: DataFrame, parts: int) -> bool:
+    """Whether each of so many equal parts of ``rows`` would pass the size check for a broadcast."""
     size = input_bytes(rows)
-    return size is not None and size <= _settings(rows).autoBroadcastJoinThreshold()
+    return size is not None and size <= parts * _settings(rows).autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

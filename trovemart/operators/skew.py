@@ -14,7 +14,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.operators.sizes import fits_broadcast, input_bytes
+from trovemart.operators.sizes import fits_broadcast, fits_in_parts, input_bytes
 from trovemart.session import shuffle_partitions
 
 # Hot keys are looked for in about this many stored bytes per shuffle partition.
@@ -130,12 +130,16 @@ def _identity(rows: DataFrame) -> list[str]:
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Mapping[int, float], scatter: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the keys of a join in which the rows of the ``hot`` keys are divided by ``scatter``."""
-    if not hot:
-        return rows, lookup, keys
-    pieces = _pieces_per_key(keys, hot, shuffle_partitions(rows.sparkSession))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn("_salt", F.pmod(scatter, pieces)), copies, [*keys, "_salt"]
+    """Both sides and the keys of a shuffled join in which ``scatter`` divides the rows of the ``hot`` keys."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Hashing the lookup spares sorting the rows, but it cannot spill, so each task's part has to be small.
+    is_hashed = fits_in_parts(lookup, partitions) and not fits_broadcast(rows)
+    if hot:
+        pieces = _pieces_per_key(keys, hot, partitions)
+        rows = rows.withColumn("_salt", F.pmod(scatter, pieces))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        keys = [*keys, "_salt"]
+    return rows, lookup.hint("shuffle_hash") if is_hashed else lookup, keys
 
 
 def _pieces_per_key(keys: Sequence[str], hot: Mapping[int, float], partitions: int) -> Column:
