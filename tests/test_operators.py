@@ -34,7 +34,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how):
-    lookup = spark.range(1_000).selectExpr("id % 500 AS key", "id AS value")
+    lookup = spark.range(1_000).selectExpr("int(id % 500) AS key", "id AS value")
     assert_rows(lookup_join(skewed, lookup, "key", how), rows_of(skewed.join(lookup, "key", how)))
 
 

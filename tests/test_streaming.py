@@ -76,6 +76,12 @@ def test_a_store_that_was_restored_without_its_checkpoint_misses_nothing(spark,
     assert_rows(restored.read(logs.ACCEPTED_LOGS).select("id"), [(ident(1),), (ident(2),)])
 
 
+def test_a_rerun_picks_up_the_rows_that_a_table_has_gained(spark, tmp_path, store):
+    for count in (3, 5):
+        source_dir = write_sources(tmp_path, treasure_log=[log(number, day(number)) for number in range(count)])
+        assert_rows(streams.stream_hunter_levels(spark, source_dir, store.root, batches=1).select("finds"), [(count,)])
+
+
 def test_only_logs_over_two_days_late_are_set_aside(sources, store, deliver):
     feed = deliver("treasure_log", log(1, day(1), received=day(3)), log(2, day(1), received=day(3.0001)))
     catch_up(feed, store, partial(logs.daily_city_changes, sources, store))

@@ -22,11 +22,14 @@ def assign_keys(
 
     Each task numbers its own rows, and its numbers are then shifted by the total of the tasks before it. The
     rows are written out in between, so the keys stay the same if an executor is lost, and the result is cheap
-    to read several times. Among the rows of one partition, keys rise with ``order``.
+    to read several times. Among the rows of one partition, keys rise with ``order``, which must not be null.
 
     With the SQL condition ``where``, only the rows that meet it are numbered, and the others get null.
     """
-    order = [F.expr(where), *order] if where else order
+    if where:
+        # The other rows get a null sort key, which leaves the numbered ones side by side.
+        leading, *rest = order or [F.lit(0)]
+        order = [F.when(F.expr(where), F.col(leading) if isinstance(leading, str) else leading), *rest]
     rows = rows.sortWithinPartitions(*order) if order else rows
     where = where or "true"
     numbered = with_unique_number(rows.withColumn("_task", F.spark_partition_id()), "_number")

@@ -135,15 +135,17 @@ def _salted(
     # Hashing the lookup spares sorting the rows, but it cannot spill, so each task's part has to be small.
     is_hashed = fits_in_parts(lookup, partitions) and not fits_broadcast(rows)
     if hot:
-        pieces = _pieces_per_key(keys, hot, partitions)
+        pieces = _pieces_per_key(rows.select(*keys).dtypes, hot, partitions)
         rows = rows.withColumn("_salt", F.pmod(scatter, pieces))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
     return rows, lookup.hint("shuffle_hash") if is_hashed else lookup, keys
 
 
-def _pieces_per_key(keys: Sequence[str], hot: Mapping[int, float], partitions: int) -> Column:
-    key = f"xxhash64({', '.join(keys)})"
+def _pieces_per_key(keys: Sequence[tuple[str, str]], hot: Mapping[int, float], partitions: int) -> Column:
+    # Equal values of different types hash differently, so both sides hash their keys as the rows' types.
+    typed = ", ".join(f"try_cast({name} AS {kind})" for name, kind in keys)
+    key = f"xxhash64({typed})"
     pieces = {f"{hashed}L": math.ceil(share * partitions * PIECES_PER_PARTITION) for hashed, share in hot.items()}
     entries = ", ".join(f"{hashed}, {count}" for hashed, count in pieces.items())
     # Spark searches a map entry by entry, so a hashed set first keeps the ordinary keys away from it.

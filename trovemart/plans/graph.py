@@ -127,6 +127,7 @@ def hunter_communities(spark: SparkSession, source_dir: str, store_dir: str | No
 
 
 def _graph(spark: SparkSession, source_dir: str, store_dir: str | None) -> Graph:
+    """The stored graph, or else that of the CSV lines, in which ``seeks`` has a row for every visit."""
     if store_dir is None:
         return Graph.of(materialize(lines.visits(Sources.parquet(spark, source_dir).graph_csv)), repeat_seeks=True)
     store = Store(spark, store_dir)
@@ -136,6 +137,7 @@ def _graph(spark: SparkSession, source_dir: str, store_dir: str | None) -> Graph
 
 
 def _seeks(spark: SparkSession, source_dir: str, store_dir: str | None) -> DataFrame:
+    """Just the distinct ``seeks``, stored or from the CSV lines."""
     if store_dir is None:
         return materialize(Graph.of(lines.visits(Sources.parquet(spark, source_dir).graph_csv)).seeks)
     return _graph(spark, source_dir, store_dir).seeks

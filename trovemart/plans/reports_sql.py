@@ -12,7 +12,8 @@ def great_circle_km(a: str, b: str) -> str:
         * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
 
 
-LOCATED_CITIES = "(FROM city WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"
+# A file's statistics leave out NaN, so DuckDB may skip the range checks and let one through.
+LOCATED_CITIES = "(FROM city WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude))"
 FACTS = f"""(
     SELECT *, (isodow(log_time) - 1)::INT AS day_of_week, (month(log_time) % 12 // 3 + 1)::INT AS season,
            ['Rain', 'No rain', 'Unknown'][weather_key + 1] AS weather,

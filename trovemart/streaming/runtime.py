@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +33,15 @@ def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int
 def replay(store: Store, source_dir: str, name: str, batches: int) -> DataFrame:
     """A stored source table as a stream of about so many batches, to backfill a streaming job.
 
-    A table of enough files is streamed where it lies. Any other is first cut into files inside the store, once.
+    A table of enough files is streamed where it lies. Any other is first cut into files inside the store, and
+    again whenever it has grown; the jobs know the rows that they have handled before.
     """
     rows, path = Sources.parquet(store.spark, source_dir).table(name), table_path(source_dir, name)
     if len(rows.inputFiles()) < max(batches, 2):
-        feed = Table(f"{name}_feed", SCHEMAS[name])
-        if not store.has(feed):
-            options = {"maxRecordsPerFile": str(math.ceil(rows.count() / batches))}
-            store.commit(replace(feed, options=options).replace(rows))
+        count = rows.count()
+        feed = Table(f"{name}_feed", SCHEMAS[name], options={"maxRecordsPerFile": str(math.ceil(count / batches))})
+        if store.note(feed.name) != count:
+            store.commit(feed.replace(rows), notes={feed.name: count})
         rows, (path,) = store.read(feed), store.folders(feed)
     return read_feed(store.spark, name, path, max(math.ceil(len(rows.inputFiles()) / batches), 1))
 

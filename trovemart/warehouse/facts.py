@@ -106,8 +106,11 @@ def rejected(resolved: DataFrame, versions: DataFrame, census: DataFrame | None
 
 
 def fact_appends(store: Store, resolved: DataFrame, versions: DataFrame, facts: Table, rejects: Table) -> list[Change]:
-    """The changes that add resolved finds to a fact table, under the next keys, and to its quarantine."""
-    keyed = assign_keys(resolved, "fact_key", store.highest(facts, "fact_key"), where=_IS_FACT)
+    """The changes that add resolved finds to a fact table, under the next keys, and to its quarantine.
+
+    Each file of facts is in date order, so that a query for some dates can skip most of it.
+    """
+    keyed = assign_keys(resolved, "fact_key", store.highest(facts, "fact_key"), where=_IS_FACT, order=["date_key"])
     return [facts.append(accepted(keyed)), rejects.append(rejected(keyed, versions))]
 
 
