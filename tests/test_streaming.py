@@ -45,7 +45,7 @@ def test_a_stop_in_the_second_batch(spark, sample_dir, store, monkeypatch, commi
     commit = Store.commit
 
     def stopping(self, *changes, notes=None, **options):
-        is_second = notes and notes["daily_city_finds_progress"]["batch"] == 1
+        is_second = (notes or {}).get("daily_city_finds_progress", {}).get("batch") == 1
         if committed or not is_second:
             commit(self, *changes, notes=notes, **options)
         if is_second:
