@@ -15,7 +15,7 @@ from trovemart.plans import streams, streams_sql, warehouse
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 from trovemart.streaming import addresses, logs, rain, trips
-from trovemart.streaming.runtime import read_feed, start
+from trovemart.streaming.runtime import merged_feed, read_feed, start
 
 
 @pytest.fixture
@@ -82,6 +82,15 @@ def test_a_rerun_picks_up_the_rows_that_a_table_has_gained(spark, tmp_path, stor
         assert_rows(streams.stream_hunter_levels(spark, source_dir, store.root, batches=1).select("finds"), [(count,)])
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, store):
+    (tmp_path / "treasure_log.parquet").mkdir()
+    for number in (1, 2, 3):
+        write_table(tmp_path / "treasure_log.parquet" / f"{number}.parquet", "treasure_log", [log(number, day(1))])
+        summary = streams.stream_log_ingest(spark, str(tmp_path), store.root, batches=2)
+        assert_rows(summary.select("accepted"), [(number,)])
+    assert Store(spark, store.root).note("treasure_log_feed") == 1
+
+
 def test_only_logs_over_two_days_late_are_set_aside(sources, store, deliver):
     feed = deliver("treasure_log", log(1, day(1), received=day(3)), log(2, day(1), received=day(3.0001)))
     catch_up(feed, store, partial(logs.daily_city_changes, sources, store))
@@ -131,7 +140,7 @@ def test_a_revised_series_replaces_a_match_but_an_older_one_does_not(sources, st
     job = partial(rain.rain_match_changes, store, rain.treasure_positions(sources))
     seen = []
     for new_logs, responses in [([log(1, day(1.01))], series(5, 0.3)), ([], series(8, None)), ([], series(6, 0.0))]:
-        catch_up(rain.merged_feed(deliver("treasure_log", *new_logs), deliver("rain_response", *responses)), store, job)
+        catch_up(merged_feed(deliver("treasure_log", *new_logs), deliver("rain_response", *responses)), store, job)
         seen += rows_of(store.read(rain.RAIN_MATCHES).select("response_id", "weather"))
     assert seen == [(5, "Rain"), (8, "Unknown"), (8, "Unknown")]
 

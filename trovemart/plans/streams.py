@@ -17,7 +17,7 @@ from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.streaming import addresses, logs, rain, trips
-from trovemart.streaming.runtime import replay, start
+from trovemart.streaming.runtime import backfill
 from trovemart.warehouse.build import build_dimensions
 from trovemart.warehouse.facts import Lookups
 from trovemart.warehouse.tables import FOUND_FACT
@@ -30,8 +30,8 @@ def stream_log_ingest(
 ) -> DataFrame:
     """Ingest the log feed exactly once, quarantining invalid rows, and count both per day of arrival."""
     store = Store(spark, store_dir)
-    feed = replay(store, source_dir, "treasure_log", batches)
-    start(feed, store, "log_ingest", partial(logs.ingest_changes, store)).awaitTermination()
+    job = partial(logs.ingest_changes, store)
+    backfill(store, "log_ingest", job, source_dir, ["treasure_log"], batches)
     return logs.ingest_summary(store)
 
 
@@ -40,8 +40,8 @@ def stream_daily_city_finds(
 ) -> DataFrame:
     """Keep each city's daily visits and finds up to date, setting very late logs aside."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    feed = replay(store, source_dir, "treasure_log", batches)
-    start(feed, store, "daily_city_finds", partial(logs.daily_city_changes, sources, store)).awaitTermination()
+    job = partial(logs.daily_city_changes, sources, store)
+    backfill(store, "daily_city_finds", job, source_dir, ["treasure_log"], batches)
     return readable_ids(store.read(logs.DAILY_CITY_FINDS))
 
 
@@ -50,8 +50,8 @@ def stream_hunter_levels(
 ) -> DataFrame:
     """Track every hunter's number of finds and experience level as logs arrive."""
     store = Store(spark, store_dir)
-    feed = replay(store, source_dir, "treasure_log", batches)
-    start(feed, store, "hunter_levels", partial(logs.hunter_level_changes, store)).awaitTermination()
+    job = partial(logs.hunter_level_changes, store)
+    backfill(store, "hunter_levels", job, source_dir, ["treasure_log"], batches)
     return readable_ids(store.read(logs.HUNTER_LEVELS).drop("first_finds"))
 
 
@@ -62,8 +62,8 @@ def stream_found_facts(
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     build_dimensions(sources, store)
     lookups = Lookups.stored(sources, store)
-    feed = replay(store, source_dir, "treasure_log", batches)
-    start(feed, store, "found_facts", partial(logs.fact_changes, store, lookups)).awaitTermination()
+    job = partial(logs.fact_changes, store, lookups)
+    backfill(store, "found_facts", job, source_dir, ["treasure_log"], batches)
     return readable_ids(store.read(FOUND_FACT).drop("fact_key", "user_key"))
 
 
@@ -72,8 +72,8 @@ def stream_hunting_trips(
 ) -> DataFrame:
     """Group each hunter's arriving logs into trips, separated by pauses of over three hours."""
     store = Store(spark, store_dir)
-    feed = replay(store, source_dir, "treasure_log", batches)
-    start(feed, store, "trips", partial(trips.trip_changes, store)).awaitTermination()
+    job = partial(trips.trip_changes, store)
+    backfill(store, "trips", job, source_dir, ["treasure_log"], batches)
     return readable_ids(store.read(trips.TRIPS))
 
 
@@ -83,8 +83,8 @@ def stream_log_rain_match(
     """Match arriving logs with arriving weather responses, whichever comes first."""
     store = Store(spark, store_dir)
     positions = materialize(rain.treasure_positions(Sources.parquet(spark, source_dir)))
-    feed = rain.merged_feed(*(replay(store, source_dir, name, batches) for name in ("treasure_log", "rain_response")))
-    start(feed, store, "rain_matches", partial(rain.rain_match_changes, store, positions)).awaitTermination()
+    job = partial(rain.rain_match_changes, store, positions)
+    backfill(store, "rain_matches", job, source_dir, ["treasure_log", "rain_response"], batches)
     return readable_ids(store.read(rain.RAIN_MATCHES))
 
 
@@ -93,8 +93,8 @@ def stream_address_history(
 ) -> DataFrame:
     """Keep a versioned address history from the stream of moves, including moves that are entered late."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    feed = replay(store, source_dir, "user_move", batches)
-    start(feed, store, "address_history", partial(addresses.address_changes, sources, store)).awaitTermination()
+    job = partial(addresses.address_changes, sources, store)
+    backfill(store, "address_history", job, source_dir, ["user_move"], batches)
     return readable_ids(store.read(addresses.ADDRESS_HISTORY))
 
 
@@ -103,6 +103,6 @@ def stream_graph_upsert(
 ) -> DataFrame:
     """Grow the stored graph as CSV lines arrive, and report each city's reach."""
     store = Store(spark, store_dir)
-    feed = replay(store, source_dir, "graph_csv", batches)
-    start(feed, store, "graph", partial(graph_changes, store)).awaitTermination()
+    job = partial(graph_changes, store)
+    backfill(store, "graph", job, source_dir, ["graph_csv"], batches)
     return city_reach(Graph.stored(store))

@@ -28,11 +28,6 @@ RAIN_MATCHES = Table(
 )
 
 
-def merged_feed(logs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Both streams as one. A row is a log if it has an ``id``, and a response otherwise."""
-    return logs.unionByName(responses, allowMissingColumns=True)
-
-
 def treasure_positions(sources: Sources) -> DataFrame:
     """``treasure_id`` with the coordinates of its city, where it has any."""
     cities = sources.city.select("city_id", *PLACE).filter("latitude IS NOT NULL AND longitude IS NOT NULL")
@@ -41,7 +36,10 @@ def treasure_positions(sources: Sources) -> DataFrame:
 
 
 def rain_match_changes(store: Store, positions: DataFrame, batch: DataFrame) -> list[Change]:
-    """Match the new logs, and once more the stored logs of the places and dates that have a new response."""
+    """Match the new logs, and once more the stored logs of the places and dates that have a new response.
+
+    A row of the batch is a log if it has an ``id``, and a response otherwise.
+    """
     hourly = timed_logs(batch).drop("response_id", *PLACE).withColumn("log_time", hour_floor(F.col("log_time")))
     located = lookup_join(hourly, positions, "treasure_id")
     logs, slices = concurrently(

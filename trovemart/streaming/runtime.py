@@ -8,8 +8,10 @@ After a stop, Spark resumes from its checkpoint, and a batch that was already co
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +29,24 @@ BatchJob = Callable[[DataFrame], Sequence[Change]]
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of the source table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**_batch_size(files_per_batch)).parquet(folder)
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
 
 
-def replay(store: Store, source_dir: str, name: str, batches: int) -> DataFrame:
-    """A stored source table as a stream of about so many batches, to backfill a streaming job.
-
-    A table of enough files is streamed where it lies. Any other is first cut into files inside the store, and
-    again whenever it has grown; the jobs know the rows that they have handled before.
-    """
-    rows, path = Sources.parquet(store.spark, source_dir).table(name), table_path(source_dir, name)
-    if len(rows.inputFiles()) < max(batches, 2):
-        count = rows.count()
-        feed = Table(f"{name}_feed", SCHEMAS[name], options={"maxRecordsPerFile": str(math.ceil(count / batches))})
-        if store.note(feed.name) != count:
-            store.commit(feed.replace(rows), notes={feed.name: count})
-        rows, (path,) = store.read(feed), store.folders(feed)
-    return read_feed(store.spark, name, path, max(math.ceil(len(rows.inputFiles()) / batches), 1))
+def merged_feed(*feeds: DataFrame) -> DataFrame:
+    """Several streams as one. A row has nulls in the columns that only the other streams have."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
 
 
-def start(stream: DataFrame, store: Store, name: str, job: BatchJob, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, store: Store, name: str, job: BatchJob, every: str | None = None, origin: str = "live"
+) -> StreamingQuery:
     """Apply ``job`` to each batch. The query ends once it has caught up, unless it is to run ``every`` so often.
 
-    ``name`` identifies the stream within the store, which also holds its checkpoint.
+    ``name`` identifies the job within the store, which also holds its checkpoints. A checkpoint fits only the
+    folders that it was made for, so a stream from other folders needs another ``origin``.
     """
-    checkpoint = f"{store.root}/_checkpoints/{name}"
+    checkpoint = f"{store.root}/_checkpoints/{name}/{origin}"
 
     def commit(batch: DataFrame, number: int) -> None:
         # A new checkpoint numbers its batches from 0 again, so a number holds only with the checkpoint's id.
@@ -64,6 +59,17 @@ def start(stream: DataFrame, store: Store, name: str, job: BatchJob, every: str
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def backfill(store: Store, name: str, job: BatchJob, source_dir: str, tables: Sequence[str], batches: int) -> None:
+    """Stream some stored source tables through ``job``, in about so many batches, until it has caught up."""
+    folders, feeds = [], []
+    for table in tables:
+        folder, files = _in_enough_files(store, source_dir, table, batches)
+        folders.append(folder)
+        feeds.append(read_feed(store.spark, table, folder, math.ceil(files / batches)))
+    origin = hashlib.sha256(repr(folders).encode()).hexdigest()[:16]
+    start(merged_feed(*feeds), store, name, job, origin=origin).awaitTermination()
+
+
 def log_ledger(name: str, more_columns: str) -> Table:
     """A table of the logs that a stream has handled, with those of their columns that it needs."""
     columns = f"id binary, received_date date, {more_columns}"
@@ -85,5 +91,17 @@ def first_sightings(logs: DataFrame, store: Store, *ledgers: Table) -> DataFrame
     return new.join(union_all(store.read(ledger).filter(days).select("id") for ledger in ledgers), "id", "left_anti")
 
 
-def _batch_size(files_per_batch: int | None) -> dict[str, str]:
-    return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+def _in_enough_files(store: Store, source_dir: str, name: str, batches: int) -> tuple[str, int]:
+    """A folder with the rows of a source table, and its number of files.
+
+    A table of enough files is streamed where it lies. Any other is cut into files inside the store, and again
+    whenever it has grown; the jobs know the rows that they have handled before.
+    """
+    rows = Sources.parquet(store.spark, source_dir).table(name)
+    if (files := len(rows.inputFiles())) >= max(batches, 2):
+        return table_path(source_dir, name), files
+    count = rows.count()
+    feed = Table(f"{name}_feed", SCHEMAS[name], options={"maxRecordsPerFile": str(math.ceil(count / batches))})
+    if store.note(feed.name) != count:
+        store.commit(feed.replace(rows), notes={feed.name: count})
+    return store.folders(feed)[0], len(store.read(feed).inputFiles())
