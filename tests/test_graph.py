@@ -11,6 +11,7 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import hex_id, ident, read_rows, village, write_sources
+from trovemart.graph import network
 from trovemart.graph.cities import best_link_of_every_city, city_reach
 from trovemart.graph.lines import VISITS_CSV, visits
 from trovemart.graph.load import MALFORMED_LINES, Graph
@@ -134,6 +135,13 @@ def test_separation_is_the_fewest_steps_from_any_anchor(spark, source_dir):
     assert_rows(graph.hunter_separation(spark, source_dir), [(hunter, *min(found)) for hunter, found in routes.items()])
 
 
+def test_separation_follows_a_chain_of_any_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(network, "MAX_OPEN_LEVELS", 3)
+    lines = [f"h{hunter},{hunter},,t{hunter + side},," for hunter in range(7) for side in (0, 1)]
+    steps = graph.hunter_separation(spark, with_lines(tmp_path, lines), name="0")
+    assert_rows(steps, [(f"h{hunter}", hunter, "h0") for hunter in range(7)])
+
+
 def test_the_dense_core_is_what_peeling_leaves(spark, source_dir):
     neighbours, _ = read_network(source_dir)
     core = set(neighbours)

@@ -113,8 +113,9 @@ def test_an_as_of_join_takes_the_latest_row_at_or_before_each_event(spark, as_if
         earlier = [row for row in timeline if row[0] == key and time is not None and row[1] <= time]
         return max(earlier)[2] if earlier else None
 
-    frames = small_table(spark, events, "n int, k int, t int"), small_table(spark, timeline, "k int, since int, v int")
-    assert_rows(as_of_join(*frames, "k", "t", "since"), [(*event, value_at(*event[1:])) for event in events])
+    copies = small_table(spark, events * 2, "n int, k int, t int")
+    joined = as_of_join(copies, small_table(spark, timeline, "k int, since int, v int"), "k", "t", "since")
+    assert_rows(joined, [(*event, value_at(*event[1:])) for event in events])
 
 
 def test_only_changes_open_a_version(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trovemart.operators.sizes import input_bytes
-from trovemart.operators.skew import hot_keys, lookup_join
+from trovemart.operators.skew import distinct_lookup_join, hot_keys, lookup_join
 from trovemart.session import shuffle_partitions
 from trovemart.sources.scratch import materialize, materialize_measured
 
@@ -104,7 +104,7 @@ class OrderedGroups:
 def as_of_join(
     events: DataFrame, timeline: DataFrame, on: str, at: str, since: str, census: DataFrame | None = None
 ) -> DataFrame:
-    """Give each event the columns of its key's latest timeline row with ``since <= at``, or nulls.
+    """Give each distinct event the columns of its key's latest timeline row with ``since <= at``, or nulls.
 
     The timeline has at most one row per key and time, and is read several times. Nearly all keys have a short
     one and take a range join. For the others a range join would cost the product of their events and their
@@ -122,7 +122,7 @@ def as_of_join(
 
     ranged = _range_join(*part("left_anti"), on, at, since, census)
     merged = _merge_join(*part("left_semi"), on, at, since)
-    return ranged.unionByName(merged).select(*events.columns, *timeline.drop(on, since).columns)
+    return ranged.unionByName(merged)
 
 
 def versions_on_change(
@@ -148,14 +148,15 @@ def _range_join(
 ) -> DataFrame:
     spans = timeline.withColumn("_until", F.lead(since).over(Window.partitionBy(on).orderBy(since)))
     during = F.expr(f"{since} <= {at} AND (_until IS NULL OR {at} < _until)")
-    return lookup_join(events, spans, on, "left", where=during, census=census).drop(since, "_until")
+    columns = [*events.columns, *timeline.drop(on, since).columns]
+    return distinct_lookup_join(events, spans, on, columns, "left", where=during, census=census)
 
 
 def _merge_join(events: DataFrame, timeline: DataFrame, on: str, at: str, since: str) -> DataFrame:
     values = F.struct(*timeline.drop(on, since).columns).alias("_values")
     changes = timeline.select(on, F.col(since).alias(at), F.lit(False).alias("_is_event"), values)
     # Scattering lets even the events of one key and one instant fall into several slices.
-    probes = events.withColumns({"_is_event": F.lit(True), "_scatter": F.xxhash64(*events.columns)})
+    probes = events.distinct().withColumns({"_is_event": F.lit(True), "_scatter": F.xxhash64(*events.columns)})
     merged = probes.unionByName(changes, allowMissingColumns=True)
     matched = OrderedGroups.of(merged, [on], [at, "_is_event", "_scatter"]).with_previous("_match", F.col("_values"))
     return matched.rows().filter("_is_event").select(*events.columns, "_match.*")

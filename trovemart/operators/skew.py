@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,9 @@ ROW_IDS = ("id", "log_id", "line_no", "response_id")
 # In a block join, one task pairs about this many rows of a key with that key's rows on the other side.
 BLOCK_ROWS = 256
 
-# A frame is often joined on the same key again, as in every pass of a graph algorithm.
-_censuses: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
+# A frame is often joined on the same key again, as in every pass of a graph algorithm or by loads that run side
+# by side. So each frame's hot keys are remembered for as long as it lives, with a lock for finding them.
+_censuses: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
@@ -36,9 +38,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     Fewer than two keys per partition can do so, which bounds the result. Large inputs are judged from a
     sample; that affects only how rows are spread, never a result.
     """
-    known = _censuses.setdefault(rows, {})
-    if tuple(keys) not in known:
-        known[tuple(keys)] = _take_census(rows, keys)
+    lock, known = _censuses.setdefault(rows, (Lock(), {}))
+    with lock:
+        if tuple(keys) not in known:
+            known[tuple(keys)] = _take_census(rows, keys)
     return known[tuple(keys)]
 
 

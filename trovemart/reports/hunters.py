@@ -10,7 +10,7 @@ from trovemart.functions.classes import LEVELS, is_find
 from trovemart.functions.geo import great_circle_km, on_earth
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.ordered import as_of_join
-from trovemart.operators.sizes import broadcast_if_small
+from trovemart.operators.sizes import broadcast_if_small, sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
@@ -44,18 +44,16 @@ def home_and_away_rates(sources: Sources) -> DataFrame:
 def routes_to_finds(sources: Sources) -> DataFrame:
     """The ``finds`` per ``experience_level``, hunter's ``home_id`` at the time, and treasure's ``city_id``."""
     logs = sources.treasure_log
-    finds = counted_finds(logs, "treasure_id").distinct()
+    moves = materialize(effective_moves(valid_moves(sources)).toDF("hunter_id", "moved_at", "moved_to"))
+    finds = as_of_join(counted_finds(logs, "treasure_id"), moves, "hunter_id", "log_time", "moved_at", census=logs)
     # A hunter has at most three promotions, and those up to a find give its level without numbering all finds.
     promotions = milestones(logs).groupBy("hunter_id").agg(F.expr("collect_list((log_time, log_id)) AS promotions"))
-    hunters = promotions.join(broadcast_if_small(_registered_homes(sources)), "hunter_id")
+    hunters = sized(promotions.join(broadcast_if_small(_registered_homes(sources)), "hunter_id"))
     earned = F.expr("size(filter(promotions, promotion -> promotion <= (log_time, log_id)))")
     level = F.get(F.lit(list(LEVELS)), earned).alias("experience_level")
     placed = with_treasure(_with_hunter(finds, hunters, sources), sources)
-    placed = placed.select("log_id", "hunter_id", "log_time", "city_id", "registered_id", level)
-    moves = materialize(effective_moves(valid_moves(sources)).toDF("hunter_id", "moved_at", "moved_to"))
-    housed = as_of_join(placed, moves, "hunter_id", at="log_time", since="moved_at", census=logs)
     home = F.coalesce("moved_to", "registered_id").alias("home_id")
-    return housed.groupBy("experience_level", home, "city_id").agg(F.count("*").alias("finds"))
+    return placed.groupBy(level, home, "city_id").agg(F.count("*").alias("finds"))
 
 
 def travel_distances(sources: Sources, far_km: float = 100) -> DataFrame:

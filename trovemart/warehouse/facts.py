@@ -89,7 +89,7 @@ def resolve_all_finds(logs: DataFrame, lookups: Lookups) -> DataFrame:
     history = lookups.versions.selectExpr(
         "user_id AS hunter_id", "valid_from", "experience_level", "city AS home_city", "country AS home_country"
     )
-    versioned = as_of_join(_finds(logs).distinct(), history, "hunter_id", "log_time", since="valid_from", census=logs)
+    versioned = as_of_join(_finds(logs), history, "hunter_id", at="log_time", since="valid_from", census=logs)
     return _with_keys_and_measures(versioned, logs, lookups)
 
 
