@@ -47,6 +47,16 @@ def test_each_connection_reads_its_own_range_of_ids(database):
     assert_rows(extracted.groupBy(F.spark_partition_id()).count(), [(part, 5) for part in range(4)])
 
 
+def test_the_login_comes_from_the_spark_settings(spark, database):
+    # The user is made up for the test. Derby puts each user's tables into a schema of that name.
+    spark.conf.set("spark.trovemart.jdbc.user", "keeper")
+    try:
+        database.replace({"numbers": spark.range(2)})
+    finally:
+        spark.conf.unset("spark.trovemart.jdbc.user")
+    assert database.count("keeper.numbers") == 2
+
+
 def test_a_failed_publication_leaves_all_old_tables_and_no_staging_table(spark, database):
     database.execute(["CREATE TABLE children (id BIGINT PRIMARY KEY)"])
     database.replace({"parents": spark.range(2), "children": spark.range(3)})

@@ -14,6 +14,7 @@ from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.tables import hex_id, ident, read_rows, village, write_sources
 from trovemart.documents import stages
 from trovemart.documents.treasures import TREASURE_DOCUMENTS
+from trovemart.operators.constraints import ConstraintViolation
 from trovemart.plans import documents, documents_sql
 from trovemart.sources.store import Store
 
@@ -72,6 +73,14 @@ def test_a_later_import_adds_only_new_files_and_can_be_rebalanced(spark, tmp_pat
     assert_rows(stages.shard_status(store).select("shard", "documents"), [(0, 0), (1, 3), (2, 3), (3, 3)])
 
 
+def test_an_import_that_loses_documents_is_not_published(spark, meridian_dir, store, monkeypatch):
+    in_shards = stages.in_shards
+    monkeypatch.setattr(stages, "in_shards", lambda *arguments: in_shards(*arguments).filter("lat != 0"))
+    with pytest.raises(ConstraintViolation, match="900 records were read, but 899"):
+        documents.stage_documents_import(spark, meridian_dir, store.root)
+    assert Store(spark, store.root).version == 0
+
+
 def test_any_field_of_a_header_and_any_box_can_be_searched(spark, tmp_path, store):
     text = '\ufeff"stage_id",colour,longitude,latitude\na,red,179.5,1\nb,Red,-1.795e2,2\nc,red,0,1\nd,red,180,2.1'
     source_dir = write_sources(tmp_path, stage_csv=[("stages.csv", text)])

@@ -60,6 +60,7 @@ def test_namesakes_are_each_others_fellows(spark, tmp_path, store):
     assert rows_of(fellows) == [("h2", "Bob", 2), ("h1", "Ann", 1), ("h3", "Ann", 1)]
     assert rows_of(graph.linked_city(spark, "unused", store.root, city="X", count=5)) == [("Y", 2), ("Z", 1)]
     assert graph.fellow_hunters(spark, "unused", store.root, name="Anna").isEmpty()
+    assert_rows(graph.fellow_hunter_pairs(spark, "unused", store.root, min_shared=2), [("h1", "h2", 2, 2 / 3)])
 
 
 def test_one_treasure_in_two_cities_is_no_link(spark, tmp_path):

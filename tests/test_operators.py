@@ -58,6 +58,16 @@ def test_only_keys_that_would_crowd_a_partition_are_hot(spark, skewed):
     assert hot_keys(skewed, ["id"]) == hot_keys(skewed.filter("false"), ["key"]) == {}
 
 
+def test_a_sample_of_a_large_input_shows_the_hot_key(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id < 1000000, 0, id) AS key")
+    assert list(hot_keys(rows, ["key"]).values()) == [pytest.approx(1 / 3, abs=0.01)]
+
+
+def test_a_join_that_salting_would_falsify_is_refused(skewed):
+    with pytest.raises(ValueError):
+        lookup_join(skewed, skewed, "key", "full")
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1000")
     assert fits_broadcast(spark.range(100))

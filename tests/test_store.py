@@ -79,6 +79,14 @@ def test_an_upsert_is_checked_too(store, towns, people):
         store.commit(PEOPLE.upsert(people((1, 2))))
 
 
+def test_a_small_batch_meets_only_its_own_part_of_a_large_table(spark, store, towns, configure):
+    store.commit(TOWNS.replace(spark.range(5_000).selectExpr("id AS town", "'old' AS name")))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    batch = towns((7, "again"), (-1, "new"))
+    assert_rows(store.read_for(TOWNS, batch), [(7, "old")])
+    assert_rows(store.unseen(TOWNS, batch), [(-1, "new")])
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(store, towns):
     store.commit(TOWNS.replace(towns((1, "A"))))
     before = store.read(TOWNS)

@@ -14,7 +14,7 @@ from trovemart.functions.text import readable_ids
 from trovemart.plans import reports, reports_sql, warehouse, warehouse_sql
 from trovemart.sources.operational import SchemaMismatch, Sources, table_path
 from trovemart.sources.store import Store
-from trovemart.warehouse import build, facts, refresh, tables
+from trovemart.warehouse import build, facts, refresh, tables, weather
 
 
 def keys_of(store, table, key, *identity) -> dict:
@@ -48,8 +48,9 @@ def test_each_fact_points_to_the_version_that_it_names(built):
         (reports.search_time_by_weather, reports_sql.SEARCH_TIME_BY_WEATHER),
         (reports.difficulty_by_weekday, reports_sql.DIFFICULTY_BY_WEEKDAY),
         (reports.finds_calendar_rollup, reports_sql.CALENDAR_ROLLUP),
+        (warehouse.found_fact_rejects, warehouse_sql.REJECTED_FINDS),
     ],
-    ids=["weather", "type and date", "rollup"],
+    ids=["weather", "type and date", "rollup", "rejects"],
 )
 def test_a_built_warehouse_answers_without_the_sources(spark, built, sample_dir, job, statement):
     assert_matches_sql(job(spark, "unused", built.root), sample_dir, statement)
@@ -149,6 +150,8 @@ def test_refreshes_end_in_a_full_load_and_keep_the_stored_keys(spark, awkward_di
     refresh.refresh_warehouse(sources, store)
     assert store.read(tables.FOUND_FACT_CHANGES).count() == changes
     assert store.note(build.RECEIVED_THROUGH) == sources.latest_arrival()
+    counted = store.read(tables.CITY_ACTIVITY).groupBy("city_id").sum("logs")
+    assert_rows(counted, rows_of(weather.city_activity(sources).select("city_id", "logs")))
     store.check(*tables.STAR_TABLES)
     for table, statement in {
         tables.DATE_DIM: warehouse_sql.DATE_DIM,

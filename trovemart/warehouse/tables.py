@@ -83,6 +83,8 @@ FOUND_FACT_CHANGES = Table(
     "log_id binary, action string, old_level string, new_level string, old_weather_key int, "
     "new_weather_key int, received_through timestamp_ntz",
 )
+# Counts that a refresh leaves for the next. Those of the very newest logs are not final, and are taken again.
+CITY_ACTIVITY = Table("city_activity", "city_id binary, is_final boolean, logs bigint, start_date date, end_date date")
 USER_HISTORY = Table(
     "user_history",
     "user_id binary, valid_from timestamp_ntz, end_date timestamp_ntz, city string, country string, "

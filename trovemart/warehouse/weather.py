@@ -22,12 +22,17 @@ from trovemart.warehouse.tables import WEATHER_HISTORY
 CITIES_WITH_WEATHER = 10
 
 
-def busiest_cities(sources: Sources, count: int = CITIES_WITH_WEATHER) -> DataFrame:
-    """The cities with the most logs of any type, with their ``logs``, coordinates and first and last date."""
-    logs = logs_with_treasure(timed_logs(sources.treasure_log), sources, "city_id", "date(log_time) AS date")
-    activity = logs.groupBy("city_id").agg(
+def city_activity(sources: Sources, *by: str) -> DataFrame:
+    """Each city's ``logs`` of any type, ``start_date`` and ``end_date``, optionally ``by`` further log columns."""
+    logs = logs_with_treasure(timed_logs(sources.treasure_log), sources, "city_id", "date(log_time) AS date", *by)
+    return logs.groupBy("city_id", *by).agg(
         F.count("*").alias("logs"), F.min("date").alias("start_date"), F.max("date").alias("end_date")
     )
+
+
+def busiest_cities(sources: Sources, count: int = CITIES_WITH_WEATHER, activity: DataFrame | None = None) -> DataFrame:
+    """The cities with the most logs, with their coordinates and their :func:`city_activity`, which may be given."""
+    activity = city_activity(sources) if activity is None else activity
     known = activity.join(broadcast_if_small(sources.city.select("city_id", *PLACE)), "city_id")
     return known.orderBy(F.desc("logs"), "city_id").limit(count)
 
@@ -47,9 +52,9 @@ def ranked_requests(sources: Sources, count: int = CITIES_WITH_WEATHER) -> DataF
     )
 
 
-def busiest_requests(sources: Sources, count: int = CITIES_WITH_WEATHER) -> DataFrame:
-    """One request for each of the ``count`` busiest cities, computed once."""
-    top = busiest_cities(sources, count).select("city_id", *PLACE, "start_date", "end_date")
+def busiest_requests(sources: Sources, activity: DataFrame | None = None) -> DataFrame:
+    """One request for each of the ten busiest cities, computed once."""
+    top = busiest_cities(sources, activity=activity).select("city_id", *PLACE, "start_date", "end_date")
     return small_table(top.sparkSession, top.collect(), REQUEST)
 
 
