@@ -35,12 +35,13 @@ HUNTING_TRIPS = f"""
                 FROM {LOGS} WHERE hunter_id IS NOT NULL AND log_time IS NOT NULL))
     GROUP BY hunter_id, trip"""
 
+# The logs are placed first, or DuckDB would join them to the readings by the hour alone.
 RAIN_MATCHES = f"""
+    WITH placed AS MATERIALIZED {PLACED_LOGS}
     SELECT hex(l.id) AS log_id, response_id, amount_of_rain,
            CASE WHEN amount_of_rain IS NULL THEN 'Unknown' WHEN amount_of_rain >= 0.1 THEN 'Rain'
                 ELSE 'No rain' END AS weather
-    FROM {PLACED_LOGS} l
-    JOIN {READINGS} r ON r.city_id = l.city_id AND r.log_time = date_trunc('hour', l.log_time)"""
+    FROM placed l JOIN {READINGS} r ON r.city_id = l.city_id AND r.log_time = date_trunc('hour', l.log_time)"""
 
 ADDRESS_HISTORY = f"""
     SELECT hex(user_id) AS user_id, moved_at AS valid_from, lead(moved_at) OVER later AS end_date,
