@@ -57,3 +57,14 @@ def test_deliveries_are_numbered_on_and_landed_once(spark, run, tmp_path):
         run("land_graph_delivery", tmp_path, tmp_path / "visits.csv", export_date)
     lines = Sources.parquet(spark, str(tmp_path)).graph_csv
     assert_rows(lines.select("line_no", "line_text"), enumerate(["a", "", "b"] * 2, 1))
+
+
+def test_only_a_store_has_unused_folders(spark, run, empty_dir, tmp_path):
+    (tmp_path / "other" / "commit=1").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        run("unused_folders", tmp_path)
+    for _ in range(2):
+        run("type_dim_load", empty_dir, "--store-dir", tmp_path / "store")
+    run("unused_folders", tmp_path / "store", "--output", tmp_path / "listed")
+    (unused,) = spark.read.parquet(str(tmp_path / "listed")).collect()
+    assert "/type_dim/commit=0000000001_" in unused.folder

@@ -164,6 +164,14 @@ def test_refreshes_end_in_a_full_load_and_keep_the_stored_keys(spark, awkward_di
         assert_matches_sql(readable_ids(stored), awkward_dir, statement)
 
 
+def test_an_increment_finishes_a_stopped_build_with_all_of_that_builds_logs(spark, tmp_path, store):
+    source_dir = write_sources(tmp_path, **village())
+    store.commit(notes={build.RECEIVED_THROUGH: str(day(12))})
+    warehouse.found_fact_increment(spark, source_dir, store.root, first_load_before="2021-01-06")
+    assert Store(spark, store.root).read(tables.FOUND_FACT).count() == 9
+    assert Store(spark, store.root).read(tables.FOUND_FACT_CHANGES).isEmpty()
+
+
 def test_a_late_find_renumbers_the_finds_after_it(spark, tmp_path):
     world = village()
     world["treasure_log"].append(log(13, day(3.5), received=datetime(2022, 1, 1)))

@@ -42,4 +42,7 @@ def database_sync(
 
 def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
     """List a store's superseded and abandoned folders, which may be deleted while no job uses the store."""
-    return small_table(spark, zip(Store(spark, store_dir).unused_folders()), "folder string")
+    store = Store(spark, store_dir)
+    if not store.version:
+        raise FileNotFoundError(f"Nothing has been published in {store_dir}")
+    return small_table(spark, zip(store.unused_folders()), "folder string")

@@ -204,7 +204,8 @@ def found_fact_increment(
     An empty store first gets the warehouse of the logs that arrived before ``first_load_before``.
     """
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    build.build_warehouse(sources.received_before(first_load_before), store, web_service(weather_url))
+    first_load = sources if store.note(build.RECEIVED_THROUGH) else sources.received_before(first_load_before)
+    build.build_warehouse(first_load, store, web_service(weather_url))
     refresh.refresh_warehouse(sources, store, web_service(weather_url))
     return readable_ids(refresh.latest_fact_changes(store))
 
