@@ -2,16 +2,25 @@
 
 In every pass each vertex merges into a nearby vertex that a hash ranks first. The graph shrinks by a constant
 factor on average, so the number of passes grows with the logarithm of its size, even for one long chain. A
-pass is an aggregate and lookup joins, so a vertex with very many neighbours overloads no task.
+pass is an aggregate and lookup joins, so a vertex with very many neighbours overloads no task. The last passes
+would be all overhead, so once the graph has shrunk to a bounded size, one task finishes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize, materialize_measured
+from trovemart.sources.scratch import materialize, materialize_measured, release
+from trovemart.sources.shipping import ship_library
+
+# One task finishes a graph of at most this many edges, which takes it about 100 MB.
+EDGES_PER_TASK = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -19,21 +28,45 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component`` for every end of the undirected ``src, dst`` edges.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """``vertex, component`` for every end of the undirected ``src, dst`` edges, whose ends are whole numbers.
 
-    A component is named after one of its vertices. ``edges`` is read several times, and is best numeric.
+    A component is named after one of its vertices.
     """
+    ship_library(edges.sparkSession)
     merges = []
-    remaining = None
-    while remaining != 0:
+    edges, remaining = materialize_measured(edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst"), F.count("*"))
+    while remaining > edges_per_task:
         merges.append(_choose_leaders(edges, seed=len(merges)))
-        edges, remaining = materialize_measured(_contract(edges, merges[-1]), F.count("*"))
-    labels = merges.pop()
+        contracted, remaining = materialize_measured(_contract(edges, merges[-1]), F.count("*"))
+        release(edges)
+        edges = contracted
+    labels = materialize(edges.coalesce(1).mapInArrow(_finish, "vertex long, leader long"))
+    release(edges)
     for merge in reversed(merges):
         followed = lookup_join(merge, labels.toDF("leader", "onward"), "leader", "left")
         labels = followed.selectExpr("vertex", "coalesce(onward, leader) AS leader")
-    return labels.toDF("vertex", "component")
+    return (materialize(labels) if merges else labels).toDF("vertex", "component")
+
+
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the vertices ``0 .. size - 1`` of a graph held by one task, the lowest vertex it can reach."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        is_apart = roots[left] != roots[right]
+        left, right = roots[left[is_apart]], roots[right[is_apart]]
+    return roots
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        edges = pa.Table.from_batches(parts)
+        vertices, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+        roots = lowest_connected(len(vertices), *np.split(ends, 2))
+        yield pa.record_batch({"vertex": vertices, "leader": vertices[roots]})
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -38,12 +38,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that it appears complete or not at all. It must not exist yet."""
+    """Create a small UTF-8 file, as :func:`create_file` does."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file so that it appears complete or not at all. It must not exist yet.
+
+    Of two writers that race, exactly one wins where a rename is atomic and refuses to overwrite, as on HDFS. On
+    local disks and object stores both can win, so there the caller must be the only writer.
+    """
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

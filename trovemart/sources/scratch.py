@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from trovemart.sources.filesystem import locate
 
 _RUN_ID = uuid.uuid4().hex
 _own_folders: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -44,21 +46,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a new table that lasts until the application or the scope ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            file_system, location = locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column, codec: str | None = None) -> tuple[Any, ...]:
     """Materialize ``rows`` and return them followed by some aggregates, taken during the same pass."""
     observation = Observation()
     named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
-    stored = materialize(rows.observe(observation, *named))
+    stored = materialize(rows.observe(observation, *named), codec)
     return stored, *observation.get.values()
 
 
