@@ -13,7 +13,7 @@ The law and the final probabilities are fitted to scores from lexicons that have
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trovemart.llm.batches import Columns, annotate, expand, short_lived_shuffles
 from trovemart.llm.learning import MAX_LABELS, Calibration, labelled_sample
-from trovemart.llm.words import Words, combine, first_bytes, matches
+from trovemart.llm.words import Words, combine, matches
 from trovemart.sources.scratch import materialize, release
 
 # The lexicon is chosen from this many terms, those in the most toxic documents, which bounds its broadcast.
@@ -35,10 +35,8 @@ MAX_TERMS = 500_000
 PRIOR_DOCUMENTS = 1.0
 # A term enters the lexicon with at least these log-odds, and this many standard deviations of significance.
 MIN_LOG_ODDS, MIN_DEVIATIONS = 2.0, 4.0
-TOLL_PER_WORD = 0.1
+TOLL_PER_WORD = 0.03
 SIGNIFICANCE = 0.01
-# A word that is not in the lexicon is looked up by its first bytes, which catches unseen inflections.
-STEM_BYTES = (7, 5)
 FOLDS = 5
 
 _FAMILY_WORDS = 5
@@ -56,7 +54,7 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the words and stems that mark toxic text, and their log-odds."""
+    """The sorted hashes of the words that mark toxic text, and their log-odds."""
 
     terms: np.ndarray
     log_odds: np.ndarray
@@ -75,9 +73,8 @@ class Lexicon:
     def segments(self, words: Words) -> list[list[Segment]]:
         """The maximal segments of each text, with words numbered as in ``words``."""
         log_odds = np.zeros(len(words))
-        for places, terms in reversed(list(_terms(words))):
-            found, entries = matches(self.terms, terms)
-            log_odds[places[found]] = self.log_odds[entries]
+        found, entries = matches(self.terms, words.hashes)
+        log_odds[found] = self.log_odds[entries]
         marked = np.flatnonzero(log_odds > TOLL_PER_WORD)
         per_text = np.split(marked, np.searchsorted(marked, words.bounds[1:-1]))
         return [maximal_segments(zip(some.tolist(), log_odds[some].tolist()), TOLL_PER_WORD) for some in per_text]
@@ -135,7 +132,7 @@ def train_toxicity(
     clean = [row for row in rows if row["label"] == 0]
     law = ExtremeValueLaw.fit([score for row in clean for score in row["scores"]], sum(row["n_words"] for row in clean))
     evidence = np.array([_evidence(law.surprises(row["scores"], row["n_words"])) for row in rows])
-    calibration = Calibration.fit(np.sqrt(evidence), np.array([row["label"] for row in rows]))
+    calibration = Calibration.fit(evidence, np.array([row["label"] for row in rows]))
     return ToxicityModel(Lexicon.from_counts(terms, total), law, calibration)
 
 
@@ -173,14 +170,6 @@ def maximal_segments(gains: Iterable[tuple[int, float]], toll: float) -> list[Se
     return [Segment(start, end, high - low) for start, end, low, high, _ in candidates]
 
 
-def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and hashes of the whole words, and then of ever shorter stems."""
-    yield np.arange(len(words)), words.hashes
-    for size in STEM_BYTES:
-        places = np.flatnonzero(words.ends - words.starts >= size)
-        yield places, combine(first_bytes(words.data, words.starts[places], size), np.array([size]))
-
-
 def _families(texts: list[bytes]) -> Columns:
     """The lowest hash of any few consecutive words, which near copies are likely to share."""
     words = Words.folded(texts)
@@ -208,13 +197,12 @@ def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndar
 
 
 def _term_counts(texts: list[bytes], rows: pa.RecordBatch) -> Columns:
-    words, cells = Words.folded(texts), rows["cell"].to_numpy()
-    uses = []
-    for places, terms in _terms(words):
-        _, once = np.unique(combine(terms, words.owners[places]), return_index=True)
-        uses.append(pa.table({"term": terms[once].view(np.int64), "cell": cells[words.owners[places[once]]]}))
-    uses.append(uses[0].set_column(0, "term", pa.array(np.full(len(uses[0]), _ALL_WORDS))))
-    counted = pa.concat_tables(uses).group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
+    words = Words.folded(texts)
+    _, once = np.unique(combine(words.hashes, words.owners), return_index=True)
+    # Each distinct word of a text counts for itself and for the total.
+    terms = np.concatenate([words.hashes[once].view(np.int64), np.full(len(once), _ALL_WORDS)])
+    uses = pa.table({"term": terms, "cell": np.tile(rows["cell"].to_numpy()[words.owners[once]], 2)})
+    counted = uses.group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
     return dict(zip(("term", "cell", "docs"), (counted[name].to_numpy() for name in ("term", "cell", "count_all"))))
 
 
@@ -248,4 +236,4 @@ def _score(shared: Broadcast, texts: list[bytes]) -> Columns:
             for (start, end, score), p_value in zip(segments, np.exp(-surprises))
             if p_value <= SIGNIFICANCE
         ]
-    return {"score": model.calibration(np.sqrt(evidence)), "evidence": evidence, "passages": passages}
+    return {"score": model.calibration(evidence), "evidence": evidence, "passages": passages}
