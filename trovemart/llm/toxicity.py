@@ -24,8 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.llm.batches import Columns, annotate, expand, short_lived_shuffles
+from trovemart.llm.batches import Columns, annotate, expand, short_lived_shuffles, text_bytes
 from trovemart.llm.learning import MAX_LABELS, Calibration, labelled_sample
+from trovemart.llm.near_duplicates import SHINGLE_WORDS, shingle_sets
 from trovemart.llm.words import Words, combine, matches
 from trovemart.sources.scratch import materialize, release
 
@@ -34,12 +35,12 @@ MAX_TERMS = 500_000
 # The prior adds this many documents per term, divided between the classes in proportion to their sizes.
 PRIOR_DOCUMENTS = 1.0
 # A term enters the lexicon with at least these log-odds, and this many standard deviations of significance.
-MIN_LOG_ODDS, MIN_DEVIATIONS = 2.0, 4.0
-TOLL_PER_WORD = 0.03
+MIN_LOG_ODDS, MIN_DEVIATIONS = 2.0, 3.3
+TOLL_PER_WORD = 0.01
 SIGNIFICANCE = 0.01
 FOLDS = 5
 
-_FAMILY_WORDS = 5
+_BANDS = 8
 _ALL_WORDS = 0
 _PASSAGE = "struct<start_word: long, end_word: long, score: double, p_value: double, text: string>"
 
@@ -82,19 +83,22 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """Clean text has ``rate`` segments per word, whose scores fall off exponentially with ``decay``."""
+    """Clean text has ``rate`` segments per word above ``threshold``, beyond which they fall off with ``decay``."""
 
+    threshold: float
     rate: float
     decay: float
 
     @classmethod
     def fit(cls, scores: Sequence[float], n_words: int) -> ExtremeValueLaw:
-        """Maximum likelihood, with one imagined segment of score 1 in a thousand words in case there are none."""
-        return cls((len(scores) + 1) / (n_words + 1000), (len(scores) + 1) / (sum(scores) + 1))
+        """Fit to the peaks over the median, with one imagined peak in a thousand words in case there are none."""
+        peaks = np.sort(scores)[len(scores) // 2 :]
+        threshold = float(peaks[0]) if len(peaks) else MIN_LOG_ODDS
+        return cls(threshold, (len(peaks) + 1) / (n_words + 1000), (len(peaks) + 1) / ((peaks - threshold).sum() + 1))
 
     def surprises(self, scores: Sequence[float], n_words: int) -> np.ndarray:
         """The negative logarithm of the chance that a clean text of this length has a segment as high as each."""
-        log_expected = np.log(self.rate * max(n_words, 1)) - self.decay * np.asarray(scores, float)
+        log_expected = np.log(self.rate * max(n_words, 1)) - self.decay * (np.asarray(scores, float) - self.threshold)
         # Far out in the tail the chance equals the expected number, whose logarithm does not underflow.
         near = np.maximum(log_expected, -30)
         return near - log_expected - np.log(-np.expm1(-np.exp(near)))
@@ -119,14 +123,12 @@ def train_toxicity(
     """
     spark = docs.sparkSession
     with short_lived_shuffles(spark):
-        families = annotate(labelled_sample(docs, labels, max_labels), _families, "family long")
-        distinct = families.groupBy("family", "label").agg(F.max("text").alias("text"))
-        sample = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("family"), F.lit(FOLDS))))
+        sample = _without_near_copies(labelled_sample(docs, labels, max_labels))
         terms, counts = _count_terms(sample, max_terms)
     total = counts.sum(axis=1)
     lexicons = spark.sparkContext.broadcast([Lexicon.from_counts(terms, total - counts[:, i]) for i in range(FOLDS)])
     tried = annotate(sample, partial(_try_out, lexicons), "n_words long, scores array<double>", F.col("fold"))
-    rows = tried.drop("text").toArrow().sort_by([("family", "ascending"), ("label", "ascending")]).to_pylist()
+    rows = tried.drop("text").toArrow().sort_by([("rank", "ascending"), ("label", "ascending")]).to_pylist()
     release(sample)
 
     clean = [row for row in rows if row["label"] == 0]
@@ -170,15 +172,24 @@ def maximal_segments(gains: Iterable[tuple[int, float]], toll: float) -> list[Se
     return [Segment(start, end, high - low) for start, end, low, high, _ in candidates]
 
 
-def _families(texts: list[bytes]) -> Columns:
-    """The lowest hash of any few consecutive words, which near copies are likely to share."""
-    words = Words.folded(texts)
-    grams = words.grams(_FAMILY_WORDS)
-    lowest = [
-        grams[start : end - _FAMILY_WORDS + 1].min() if end - start >= _FAMILY_WORDS else words.hashes[start:end].sum()
-        for start, end in zip(words.bounds, words.bounds[1:])
-    ]
-    return {"family": np.array(lowest, np.uint64)}
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """``rank, label, text, fold`` of the texts that rank first, among those of their label, in all their bands."""
+    ranked = sample.select(F.xxhash64(text_bytes()).alias("rank"), "label", "text")
+    banded = materialize(annotate(ranked, _bands, "bands array<long>"))
+    firsts = banded.select("*", F.explode("bands")).groupBy("col", "label").agg(F.min("rank").alias("rank"))
+    chosen = firsts.groupBy("rank", "label").count().filter(F.col("count") == _BANDS)
+    distinct = banded.join(F.broadcast(chosen), ["rank", "label"], "left_semi").drop("bands").distinct()
+    stored = materialize(distinct.withColumn("fold", F.pmod("rank", F.lit(FOLDS))))
+    release(banded)
+    return stored
+
+
+def _bands(texts: list[bytes]) -> Columns:
+    """Pairs of MinHash values, of which near copies almost surely share one and texts with a common line rarely do."""
+    seeds = np.arange(2 * _BANDS)[:, None]
+    lowest = [combine(seeds, own).min(axis=1, initial=2**64 - 1) for own in shingle_sets(texts, SHINGLE_WORDS)]
+    bands = combine(combine(*np.split(np.array(lowest), 2, axis=1)), np.arange(_BANDS))
+    return {"bands": bands.view(np.int64).tolist()}
 
 
 def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
