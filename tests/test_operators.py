@@ -134,11 +134,13 @@ def test_only_changes_open_a_version(spark):
     assert_rows(versions, [(1, 0, None, 2), (1, 2, "a", 4), (1, 4, "b", 5), (1, 5, "a", None)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 300, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     chain, star = Random(2).sample(range(2_000), 2_000), range(3_000, 4_000)
     edges = [*zip(chain, chain[1:]), *((3_000, leaf) for leaf in star), (5_000, 5_000)]
     found = defaultdict(set)
-    for vertex, component in rows_of(connected_components(small_table(spark, edges, "src bigint, dst bigint"))):
+    components = connected_components(small_table(spark, edges, "src bigint, dst bigint"), edges_per_task)
+    for vertex, component in rows_of(components):
         found[component].add(vertex)
     assert sorted(found.values(), key=min) == [set(chain), set(star), {5_000}]
 

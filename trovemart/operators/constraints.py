@@ -26,7 +26,7 @@ class RowRule:
     column: str
     name: str
     broken: str
-    needs_all_rows = False
+    needs_all_rows = compares_rows = False
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,14 @@ class TableRule:
 
     ``offenders`` gets the rows and a function that reads other tables. An ``occurrences`` column in its
     result says how many violations a row stands for; the default is one. A rule that ``needs_all_rows``
-    would raise false alarms on a part of the table.
+    would raise false alarms on a part of the table, and one that ``compares_rows`` would miss some there.
     """
 
     column: str
     name: str
     offenders: Callable[[DataFrame, ReadTable], DataFrame]
     needs_all_rows: bool = False
+    compares_rows: bool = False
 
 
 Rule = RowRule | TableRule
@@ -63,7 +64,7 @@ def unique(*columns: str) -> Rule:
     def repeated(rows: DataFrame, _: ReadTable) -> DataFrame:
         return rows.groupBy(*columns).agg(F.expr("count(*) - 1 AS occurrences")).filter("occurrences > 0")
 
-    return TableRule(", ".join(columns), "repeat", repeated)
+    return TableRule(", ".join(columns), "repeat", repeated, compares_rows=True)
 
 
 def foreign_key(column: str, parent: Any, parent_key: str | None = None, whole_rows: bool = False) -> Rule:

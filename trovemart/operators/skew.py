@@ -41,10 +41,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     lock, known = _censuses.setdefault(rows, (Lock(), {}))
     with lock:
         if tuple(keys) not in known:
-            known[tuple(keys)] = _take_census(rows, keys)
+            known |= _take_census(rows, [tuple(keys)])
     return known[tuple(keys)]
 
 
+def take_census(rows: DataFrame, keys: Sequence[str], of: DataFrame) -> None:
+    """Find the hot values of several key columns ``of`` a frame in one scan, and remember them for ``rows``."""
+    _censuses[rows] = Lock(), _take_census(of, [(key,) for key in keys])
+
+
+def share_census(rows: DataFrame, subset: DataFrame) -> None:
+    """Let a frame with much the same rows use what is known about the hot keys of ``rows``."""
+    _censuses[subset] = _censuses.setdefault(rows, (Lock(), {}))
+
+
 def has_few_copies(rows: DataFrame) -> bool:
     """Whether a census shows that no row has enough copies to crowd a task, so that they can share another shuffle.
 
@@ -113,17 +123,21 @@ def block_join(left: DataFrame, right: DataFrame, on: str, rows_of_key: str) ->
     blocks = F.ceil(F.col(rows_of_key) / BLOCK_ROWS)
     split = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
     copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(rows_of_key)
+    # The inputs are small beside the output, so without a fixed number Spark would merge their partitions again.
+    split, copied = (side.repartition(shuffle_partitions(left.sparkSession), on, "_block") for side in (split, copied))
     return split.join(copied, [on, "_block"]).drop("_block")
 
 
-def _take_census(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def _take_census(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str, ...], dict[int, float]]:
     partitions, size = shuffle_partitions(rows.sparkSession), input_bytes(rows)
-    hashes = rows.select(F.xxhash64(*keys)).toDF("key")
+    hashes = rows.select(F.array(*(F.xxhash64(*key) for key in keys), F.lit(0)).alias("hashes"))
     if size is not None and size > partitions * CENSUS_BYTES_PER_PARTITION:
         hashes = hashes.sample(partitions * CENSUS_BYTES_PER_PARTITION / size, seed=0)
-    counts = hashes.groupBy("key").count()
-    shares = counts.select("key", F.try_divide("count", counts.agg(F.sum("count")).scalar())).toDF("key", "share")
-    return dict(sorted(shares.filter(f"share * {2 * partitions} > 1").collect(), key=lambda row: -row.share))
+    # The constant after the keys counts all rows, so the highest count is the total.
+    counts = hashes.select(F.posexplode("hashes")).groupBy("pos", "col").count()
+    highest = counts.orderBy(F.desc("count")).limit(2 * partitions * len(keys) + 1).collect()
+    hot = [(index, key, count / highest[0][2]) for index, key, count in highest if 2 * partitions * count > highest[0][2]]
+    return {key: {value: share for index, value, share in hot if index == place} for place, key in enumerate(keys)}
 
 
 def _identity(rows: DataFrame) -> list[str]:

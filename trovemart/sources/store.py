@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trovemart.operators import constraints
+from trovemart.operators.differences import deleted_keys, written_rows
 from trovemart.operators.frames import concurrently, no_rows, top_per_group
 from trovemart.operators.sizes import fits_broadcast
 from trovemart.sources import filesystem
@@ -90,6 +91,10 @@ class Table:
             changed = changed.unionByName(gone, allowMissingColumns=True)
         return Change(self, "upsert", changed)
 
+    def apply(self, differences: DataFrame) -> Change:
+        """The upsert that carries out some :func:`~trovemart.operators.differences.differences`."""
+        return self.upsert(written_rows(differences), deleted_keys(differences))
+
 
 @dataclass(frozen=True)
 class Change:
@@ -104,8 +109,9 @@ class Change:
 class Store:
     """The tables under ``root`` as they were when opened, plus this object's own commits.
 
-    One object writes at a time: a commit fails with ``FileExistsError`` if another's came in between. Threads
-    may share the object as long as they change different tables.
+    One object writes at a time: a commit fails with ``FileExistsError`` if another's came in between. Two commits
+    at the very same moment are told apart only on file systems whose rename refuses to overwrite, such as HDFS.
+    Threads may share the object as long as they change different tables.
     Without ``root``, an empty store is made in the shared checkpoint folder; it lasts until the application ends.
     """
 
@@ -189,9 +195,9 @@ class Store:
         if absent:
             self._publish({table.name: self._entry(table) for table in absent}, {})
 
-    def stage(self, table: Table, rows: DataFrame) -> Change:
-        """An append whose rows are written at once, so that a job can use them again before it commits them."""
-        change = self._write(table.append(rows))
+    def stage(self, table: Table, rows: DataFrame, mode: Literal["append", "replace"] = "append") -> Change:
+        """A change whose rows are written at once, so that a job can use them again before it commits them."""
+        change = self._write(Change(table, mode, table.conform(rows)))
         return replace(change, rows=self._scan(table, [change.folder]).selectExpr(*table.schema.names))
 
     def commit(
@@ -203,7 +209,7 @@ class Store:
     ) -> None:
         """Write the changes side by side, check the outcome, and publish them together with ``notes``.
 
-        Absent tables are created. With ``check``, a broken rule raises ``ConstraintViolation``; an upsert is
+        Absent tables are created. With ``check``, a broken rule raises ``ConstraintViolation``; a change is
         checked on its own rows where a rule allows that, so that a small change to a large table stays cheap.
         ``verify`` sees the store as it is about to be and may raise as well.
         """
@@ -249,12 +255,11 @@ class Store:
         return {**entry, part: [*entry[part], folder]}
 
     def _violations_after(self, change: Change) -> Iterator[DataFrame]:
-        table, upserts = change.table, self._entry(change.table)["upserts"]
-        is_partial = change.mode == "upsert" and upserts
-        local = [rule for rule in table.all_rules() if is_partial and not rule.needs_all_rows]
-        whole = [rule for rule in table.all_rules() if not is_partial or rule.needs_all_rows]
-        if local:
-            written = _kept(self._scan(table, upserts[-1:], _UPSERT_COLUMNS), table)
+        table, entry = change.table, self._entry(change.table)
+        rules = table.all_rules()
+        whole = [rule for rule in rules if rule.needs_all_rows or (rule.compares_rows and change.mode == "append")]
+        if local := [rule for rule in rules if rule not in whole]:
+            written = _kept(self._scan(table, (entry["base"] + entry["upserts"])[-1:], _UPSERT_COLUMNS), table)
             yield constraints.violations(table.name, written, local, self.read)
         if whole:
             yield constraints.violations(table.name, self.read(table), whole, self.read)
