@@ -13,7 +13,7 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.support.tables import read_rows, write_sources
+from tests.support.tables import day, hex_id, ident, log, read_rows, village, write_sources
 from trovemart.models.scores import MODEL_SCORES
 from trovemart.plans import models, models_sql
 from trovemart.sources.store import Store
@@ -135,3 +135,14 @@ def test_later_logs_do_not_change_the_forecast(spark, awkward_dir, tmp_path):
     assert forecasts and all(0 <= forecast < math.inf for _, _, forecast in forecasts)
     altered = models.city_finds_forecast(spark, with_other_outcomes(tmp_path, datetime(2021, 12, 1)))
     assert sorted(rows_of(altered.drop("actual"))) == sorted(forecasts)
+
+
+def test_finds_of_any_age_count_towards_the_forecast(spark, tmp_path):
+    def forecasts(old_finds: int) -> dict:
+        old = [log(1_000 + number, day(-2_000 - number), treasure=2) for number in range(old_finds)]
+        world = village(treasure_log=[log(number, day(270 + number)) for number in range(60)] + old)
+        world["treasure"].append((ident(2), 1, 1, ident(2), None))
+        result = models.city_finds_forecast(spark, write_sources(tmp_path / str(old_finds), **world))
+        return dict(rows_of(result.groupBy("city_id").sum("forecast")))
+
+    assert 0 < forecasts(50)[hex_id(2)] < forecasts(100)[hex_id(2)]

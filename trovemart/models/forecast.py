@@ -1,7 +1,8 @@
 """Forecast each active city's daily finds.
 
 Most cities have too few finds to show a weekly or yearly pattern of their own. So the total over all cities is
-forecast, from its recent level, its weekdays and how the same weeks went a year ago, and each city gets its share.
+forecast, from its recent level, its weekdays and how the same weeks went in all earlier years, and each city gets
+its share. Every earlier find counts, and recent ones more.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from trovemart.warehouse.logs import found_logs, logs_with_treasure, timed_logs
 # In days. The year is 52 weeks and the level four, so that both hold every weekday equally often.
 YEAR = 364
 LEVEL_DAYS = 28
-HISTORY_DAYS = YEAR + LEVEL_DAYS
-# A find counts half as much towards its city's share after this many days.
-SHARE_HALF_LIFE = 120
+# A find counts half as much towards its city's share after this many days, but never less than the floor.
+SHARE_HALF_LIFE, SHARE_FLOOR = 120, 0.01
 BASELINE_DAYS = 30
 # So many imagined finds pull the weekday and seasonal factors towards 1 where there is little to go by.
 PRIOR_FINDS = 50
@@ -40,34 +40,36 @@ def daily_finds(sources: Sources, start: str) -> DataFrame:
 
 
 def total_forecast(history: np.ndarray, days: int) -> np.ndarray:
-    """The next ``days`` daily totals, from the ``HISTORY_DAYS`` totals before them."""
+    """The next ``days`` daily totals, from the totals of at least four whole weeks before them."""
     by_weekday = history.reshape(-1, 7).sum(axis=0) + PRIOR_FINDS
     forecast = history[-LEVEL_DAYS:].mean() * np.resize(by_weekday / by_weekday.mean(), days)
-    # Element i is the total of the four weeks from day i of the history, which begin a year before the level's.
+    # Element i is the total of the four weeks from day i of the history. The last one gives the level.
     spans = np.convolve(history, np.ones(LEVEL_DAYS), "valid")
-    if spans[0] > 0:
-        around_day = spans.take(np.arange(days) + LEVEL_DAYS // 2, mode="clip")
-        forecast *= np.clip((around_day + PRIOR_FINDS) / (spans[0] + PRIOR_FINDS), *SEASONAL_BOUNDS)
-    return forecast
+    years_ago = np.arange(len(spans) - 1 - YEAR, -1, -YEAR)
+    years_ago = years_ago[spans[years_ago] > 0]
+    around_day = spans.take(years_ago[:, None] + np.arange(days) + LEVEL_DAYS // 2, mode="clip").sum(axis=0)
+    return forecast * np.clip((around_day + PRIOR_FINDS) / (spans[years_ago].sum() + PRIOR_FINDS), *SEASONAL_BOUNDS)
 
 
 def forecast_cities(sources: Sources, store: Store, start: str, days: int = 28, min_finds: int = 50) -> None:
     """Store forecasts from the date ``start`` on, made from earlier finds alone, beside what then happened."""
     daily = materialize(daily_finds(sources, start))
     day, finds = F.col("day"), F.col("finds")
-    history = np.zeros(HISTORY_DAYS)
-    for past_day, total in daily.filter(day.between(-HISTORY_DAYS, -1)).groupBy("day").sum("finds").collect():
-        history[past_day] = total
-    weighted_total = float(history @ 2 ** (np.arange(-HISTORY_DAYS, 0) / SHARE_HALF_LIFE)) or 1.0
+    # There is one total per day, so the calendar bounds them whatever the number of logs.
+    past = dict(daily.filter(day < 0).groupBy("day").sum("finds").collect())
+    history = np.zeros(-7 * (min([*past, -LEVEL_DAYS]) // 7))
+    history[list(past)] = list(past.values())
+    weights = np.maximum(2 ** (np.arange(-len(history), 0) / SHARE_HALF_LIFE), SHARE_FLOOR)
+    weighted_total = float(history @ weights) or 1.0
 
     # Decimals add up the same in any order, so a rerun gives the same forecast to the last digit.
-    weighted = (finds * F.pow(2, day / SHARE_HALF_LIFE)).cast("decimal(28,8)")
+    weighted = (finds * F.greatest(F.pow(2, day / SHARE_HALF_LIFE), F.lit(SHARE_FLOOR))).cast("decimal(28,8)")
     cities = (
         daily.filter(day < 0)
         .groupBy("city_id")
         .agg(
             F.sum(finds).alias("finds"),
-            (F.sum(F.when(day >= -HISTORY_DAYS, weighted)) / weighted_total).alias("share"),
+            (F.sum(weighted) / weighted_total).alias("share"),
             (F.sum(F.when(day >= -BASELINE_DAYS, finds)) / BASELINE_DAYS).alias("baseline"),
         )
         .filter(finds >= min_finds)
