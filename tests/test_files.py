@@ -38,3 +38,5 @@ def test_large_csv_files_are_cut_between_records_only(spark, tmp_path):
     pieces = read_csv_files(spark, str(tmp_path), max_bytes=1_000, lines_per_piece=7)
     assert pieces.count() > 500
     assert_rows(parse_documents(pieces).select("stage_id", "description"), expected)
+    names = parse_documents(pieces).selectExpr("substring_index(file_name, '/', -1)").distinct()
+    assert_rows(names, [(f"{length}.csv",) for length in headers])

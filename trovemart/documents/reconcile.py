@@ -20,15 +20,16 @@ END"""
 
 
 def disputed_documents(documents: DataFrame, sources: Sources) -> DataFrame:
-    """``file_name, stage_id, problem`` for each document that the stage tables do not bear out."""
+    """``doc_id, file_name, stage_id, problem`` for each document that the stage tables do not bear out."""
     ids = (id_from_hex(F.col(name)).alias(name) for name in ("treasure_id", "stage_id"))
-    claims = materialize(documents.select("file_name", *ids, _content().alias("written")))
+    claims = materialize(documents.select("doc_id", "file_name", *ids, _content().alias("written")))
     stages = sources.stage.select(F.col("id").alias("stage_id"), _content().alias("stored"))
     links = sources.treasure_stages.distinct().selectExpr("treasure_id", "stages_id AS stage_id", "true AS is_linked")
 
     checked = lookup_join(claims, stages, "stage_id", "left")
     checked = lookup_join(checked, links, ["treasure_id", "stage_id"], "left", census=claims)
-    return checked.selectExpr("file_name", "stage_id", f"{_PROBLEM} AS problem").filter("problem IS NOT NULL")
+    judged = checked.selectExpr("doc_id", "file_name", "stage_id", f"{_PROBLEM} AS problem")
+    return judged.filter("problem IS NOT NULL")
 
 
 def _content() -> Column:

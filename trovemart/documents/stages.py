@@ -18,6 +18,7 @@ from trovemart.functions.text import parse_number, without_byte_order_mark
 from trovemart.operators.constraints import ConstraintViolation
 from trovemart.operators.frames import computed_once
 from trovemart.operators.sizes import spread
+from trovemart.sources.files import PIECE_MARK
 from trovemart.sources.scratch import materialize_measured
 from trovemart.sources.store import Store, Table
 
@@ -76,7 +77,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     records = spread(records.filter("number > 0"), "file_name", "number")
     documents = computed_once(records, "fields", csv_fields(F.col("record"))).select(
         F.concat_ws("#", "file_name", "number").alias("doc_id"),
-        "file_name",
+        F.regexp_replace("file_name", rf"{PIECE_MARK}\d+\z", "").alias("file_name"),
         *(value_at(F.get("indexes", index)).alias(name) for index, name in enumerate(FIELDS)),
         F.transform_values("other_indexes", lambda _, index: value_at(index)).alias("other_fields"),
     )

@@ -17,6 +17,8 @@ from trovemart.sources.scratch import materialize
 # A CSV file up to this size becomes one row. A larger one is cut into pieces of about so many lines.
 WHOLE_FILE_BYTES = 8 << 20
 LINES_PER_PIECE = 10_000
+# A piece is filed under its file's name, this mark and its number.
+PIECE_MARK = "#piece="
 _PLACE_IN_FILE = ("file_block_start", "order_in_block")
 
 
@@ -32,8 +34,8 @@ def read_csv_files(
 ) -> DataFrame:
     """As :func:`read_whole_files`, for CSV files of any size that start with a header.
 
-    A file over ``max_bytes`` is read by many tasks and cut between records into pieces, ``NAME#0`` and so on,
-    that each repeat the header.
+    A file over ``max_bytes`` is read by many tasks and cut between records into pieces that each
+    repeat the header.
     """
     large = spark.read.text(path, lineSep="\n").filter(F.col("_metadata.file_size") > max_bytes)
     lines = _with_record_start(OrderedGroups.of(_placed(large), ["file_path"], _PLACE_IN_FILE))
@@ -43,7 +45,8 @@ def read_csv_files(
 
     headers = pieces.filter("piece = 0").select("file_path", F.get(csv_records(F.col("text")), 0).alias("header"))
     headed = lookup_join(pieces, materialize(headers), "file_path").selectExpr(
-        "concat(file_path, '#', piece) AS file_name", r"if(piece = 0, text, concat_ws('\n', header, text)) AS file_text"
+        f"concat(file_path, '{PIECE_MARK}', piece) AS file_name",
+        r"if(piece = 0, text, concat_ws('\n', header, text)) AS file_text",
     )
     return read_whole_files(spark, path, max_bytes).unionByName(headed)
 
