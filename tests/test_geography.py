@@ -13,7 +13,7 @@ import pytest
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import ident, read_rows, write_sources
-from trovemart.geography import reconcile, xml_import
+from trovemart.geography import reconcile, xml_export, xml_import
 from trovemart.plans import geography
 from trovemart.sources.store import Store
 
@@ -213,15 +213,66 @@ def test_a_rerun_replaces_the_staging_tables_and_the_quarantine(spark, sample_di
     assert_rows(store.read(xml_import.UNREADABLE_FILES).drop("problem"), unusable)
 
 
-def test_a_dtd_is_skipped_and_markup_inside_a_coordinate_is_no_number(spark, tmp_path, store):
+def test_a_dtd_is_applied_but_fetches_nothing_and_markup_inside_a_coordinate_is_no_number(spark, tmp_path, store):
+    (tmp_path / "outside.txt").write_text("55")
+    # These files are made up for the test. One refers to another file, and one would expand to gigabytes.
+    nested = "".join(f'<!ENTITY e{level} "{f"&e{level - 1};" * 10}">' for level in range(1, 11))
     files = {
-        "entity": '<!DOCTYPE CountryList [<!ENTITY town "Élan">]>' + in_country('<city ci_name="&town;"/>'),
-        "default": '<!DOCTYPE CountryList [<!ATTLIST city post CDATA "000">]>' + PLAIN,
+        "entity": '<!DOCTYPE CountryList [<!ENTITY town "É&#38;#10;">]>' + in_country('<city ci_name="&town;"/>'),
+        "default": '\uFEFF<?xml version="1.0"?><!DOCTYPE CountryList [<!ATTLIST city post CDATA "000">]>' + PLAIN,
+        "external": f'<!DOCTYPE CountryList [<!ENTITY x SYSTEM "{tmp_path}/outside.txt">]>' + in_geo("<lat>&x;</lat>"),
         "markup": in_geo("<lat>1<b>2</b></lat>"),
     }
-    cities = geography.xml_city_load(spark, write_sources(tmp_path, geo_xml=list(files.items())), store.root)
-    assert_rows(cities.select("file_name", "latitude", "postal_code"), [("default", 1.0, None), ("markup", None, None)])
-    assert_rows(Store(spark, store.root).read(xml_import.UNREADABLE_FILES).select("file_name"), [("entity",)])
+    broken = {
+        "bomb": f'<!DOCTYPE CountryList [<!ENTITY e0 "1">{nested}]>' + in_geo("<lat>&e10;</lat>"),
+        "junk": "<!DOCTYPE CountryList [ junk ]>" + PLAIN,
+        "no_version": '<?xml encoding="UTF-8"?>' + PLAIN,
+        "wrong_order": '<?xml version="1.0" standalone="yes" encoding="UTF-8"?>' + PLAIN,
+    }
+    cities = geography.xml_city_load(spark, write_sources(tmp_path, geo_xml=list((files | broken).items())), store.root)
+    assert_rows(
+        cities.select("file_name", "city_name", "latitude", "postal_code"),
+        [("entity", "É\n", None, None), ("default", "B", 1.0, "000")]
+        + [(name, "B", None, None) for name in ("external", "markup")],
+    )
+    assert_rows(Store(spark, store.root).read(xml_import.UNREADABLE_FILES).select("file_name"), zip(broken))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_exported_files_hold_every_city_of_a_known_country_once(request, spark, tables, store):
+    source_dir = request.getfixturevalue(tables)
+    assert_rows(geography.geo_xml_export(spark, source_dir, store.root, cities_per_file=50), exportable(source_dir))
+
+
+def test_awkward_values_survive_the_export_and_the_import_accepts_the_files(spark, tmp_path, store):
+    # The names are made up for the test, from everything that XML treats specially.
+    names = ["", " a\tb\r\nc ", "<&amp;>\"'", "\x00x\x0b\uFFFE😀", None]
+    numbers = [0.1 + 0.2, -1e-300, math.inf, math.nan, 47.3121]
+    cities = [(ident(n), name, number, -0.0, name, "XA") for n, (name, number) in enumerate(zip(names, numbers))]
+    cities += [(ident(8), "Lost", None, None, None, None), (ident(9), "Lost", None, None, None, "xa")]
+    source_dir = write_sources(tmp_path / "in", city=cities, country=[("XA", None, "A & B"), ("XB", "XBB", "")])
+    for _ in range(2):
+        assert_rows(geography.geo_xml_export(spark, source_dir, store.root), exportable(source_dir))
+    store = Store(spark, store.root)
+    assert_rows(store.read(xml_export.UNEXPORTED_CITIES), cities[-2:])
+    files = [(path.name, path.read_text()) for path in Path(*store.folders(xml_export.EXPORTED_FILES)).glob("*.txt")]
+    assert len(files) == 2 and all(well_formed(text) is not None for _, text in files)
+    assert any("<lat>4.731210000000000e+001</lat>" in text for _, text in files)
+    assert geography.xml_city_load(spark, write_sources(tmp_path / "out", geo_xml=files)).count() == 5
+
+
+def exportable(source_dir: str) -> list[tuple]:
+    def allowed(value):
+        if isinstance(value, float):
+            return value if math.isfinite(value) else None
+        return value and re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\uFFFE\uFFFF]", "", value)
+
+    cities = defaultdict(list)
+    for city_id, *values, code in read_rows(source_dir, "city"):
+        cities[code].append((base64.b64encode(city_id).decode(), *values))
+    countries = read_rows(source_dir, "country")
+    rows = ((*country, *city) for country in countries for city in cities[country[0]] or [("", *[None] * 4)])
+    return [tuple(map(allowed, row)) for row in rows]
 
 
 def test_the_script_is_utf8_text_with_one_statement_per_line(spark, sample_dir, store):

@@ -72,8 +72,8 @@ def _nearby_cells(cells: DataFrame) -> DataFrame:
 
 def _linked_cells(towns: DataFrame, cells: DataFrame, max_km: float) -> DataFrame:
     places = towns.drop("city_id").distinct()
-    probes = materialize(lookup_join(places, _nearby_cells(cells), "cell", census=towns))
+    probes = materialize(lookup_join(places, materialize(_nearby_cells(cells)), "cell", census=towns))
     sites = towns.selectExpr("cell AS target", "latitude", "longitude", "city_id AS site_id")
     matched = nearest_site(probes, sites, max_km, within=["target"])
     links = probes.join(matched, ["target", "latitude", "longitude"], "left_semi")
-    return materialize(links.selectExpr("cell AS src", "target AS dst").distinct())
+    return links.selectExpr("cell AS src", "target AS dst").distinct()

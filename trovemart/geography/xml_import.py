@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from trovemart.operators.frames import computed_once
 from trovemart.operators.sizes import spread
 from trovemart.sources.operational import SCHEMAS
 from trovemart.sources.scratch import materialize
+from trovemart.sources.shipping import ship_library
 from trovemart.sources.store import Change, Store, Table
 
 # Everything is read as text, so that postal codes keep their zeros. A leading @ marks an attribute.
@@ -44,8 +49,13 @@ CITY_SCRIPT = Table("city_inserts", "statement string", format="text")
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _PADDING = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_DECLARATION = r"""<\?xml(?:\s++(?:version|encoding|standalone)\s*+=\s*+(?:"[\w.-]++"|'[\w.-]++'))++\s*+\?>"""
-_PROLOG = rf"(?s)\A\uFEFF?+(?:{_DECLARATION})?+({_PADDING})(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)?+"
+_SETTING = r"""\s++{0}\s*+=\s*+(?:"(?:{1})"|'(?:{1})')"""
+_DECLARATION = r"<\?xml{}(?:{})?(?:{})?\s*+\?>".format(
+    _SETTING.format("version", r"1\.\d++"),
+    _SETTING.format("encoding", r"[A-Za-z][\w.-]*+"),
+    _SETTING.format("standalone", "yes|no"),
+)
+_PROLOG = rf"\A\uFEFF?+(?:{_DECLARATION})?+"
 _OPENS_WITH_ROOT = rf"(?s)\A{_PADDING}<CountryList[\s/>]"
 _CLOSES_WITH_ROOT = rf"(?s)<(?:/CountryList\s*+>|CountryList(?:\s[^<]*)?/>){_PADDING}\z"
 
@@ -54,10 +64,17 @@ def parse_files(files: DataFrame) -> DataFrame:
     """``file_name`` and its nested ``countries``; or, if it cannot be used, its ``problem`` and ``file_text``.
 
     ``from_xml`` ignores the name of the root element and whatever follows it. Each file is therefore parsed
-    inside one more element, which makes the parser read all of it. A DTD is skipped, so that no file can pull in
-    others or blow itself up; a file that uses entities from its DTD counts as not well-formed.
+    inside one more element, which makes the parser read all of it. It knows no DTD either, so the rare files that
+    may have one are first rewritten without it.
     """
-    bodies = computed_once(spread(files, "file_name"), "body", F.regexp_replace("file_text", _PROLOG, "$1"))
+    bodies = computed_once(spread(files, "file_name"), "body", F.regexp_replace("file_text", _PROLOG, ""))
+    may_have_dtd = F.col("file_text").contains("<!DOCTYPE")
+    if not files.filter(may_have_dtd).isEmpty():
+        ship_library(files.sparkSession)
+        rewritten = F.arrow_udf(_apply_dtds, "string")(F.when(may_have_dtd, F.col("file_text")))
+        # The parser in Python is lenient about the declaration, so one that was not recognised stays to fail below.
+        is_rewritten = may_have_dtd & ~F.col("body").rlike(r"\A<\?xml\s")
+        bodies = bodies.withColumn("body", F.when(is_rewritten, rewritten).otherwise(F.col("body")))
     wrapped = F.concat(F.lit("<whole-file>"), "body", F.lit("</whole-file>"))
     parsed = computed_once(bodies, "xml", F.from_xml(wrapped, XML_SCHEMA, XML_OPTIONS))
 
@@ -80,19 +97,20 @@ def countries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def city_texts(parsed: DataFrame) -> DataFrame:
-    """The columns of the city table for each city element, cleaned but still as text."""
+def coordinate_text(name: str) -> Column:
+    """The text of the first ``lat`` or ``long`` under the ``geo`` of the element in the column ``city``."""
+    return F.get(F.flatten(F.array_compact(F.col("city.geo")[name])), 0)
 
-    def first(coordinate: str) -> Column:
-        return F.get(F.flatten(F.array_compact(F.col("city.geo")[coordinate])), 0)
 
+def city_texts(parsed: DataFrame) -> DataFrame:
+    """The columns of the city table for each city element, cleaned but still as text."""
     elements = _country_elements(parsed).selectExpr("file_name", "country.`@sc`", "explode(country.city) AS city")
     return elements.select(
         "file_name",
         F.translate("city.@city_id", '"', "").alias("city_id"),
         clean_name(F.col("city.@ci_name")).alias("city_name"),
-        first("lat").alias("latitude"),
-        first("long").alias("longitude"),
+        coordinate_text("lat").alias("latitude"),
+        coordinate_text("long").alias("longitude"),
         F.col("city.@post").alias("postal_code"),
         F.col("@sc").alias("country_code"),
     )
@@ -135,6 +153,31 @@ def write_script(store: Store, files: DataFrame, script: Table) -> DataFrame:
     return statements
 
 
+def _apply_dtds(texts: pa.Array) -> pa.Array:
+    return pa.array([text and _apply_dtd(text) for text in texts.to_pylist()], pa.string())
+
+
+def _apply_dtd(text: str) -> str:
+    """The same elements with the DTD's entities and defaults filled in, or broken XML if the file is not well-formed.
+
+    Expat fetches nothing by itself, so external entities stay empty, and it refuses entities that blow a file up.
+    """
+    parser, parts = expat.ParserCreate(), []
+
+    def open_element(name: str, attributes: dict[str, str]) -> None:
+        parts.append(f"<{name}{''.join(f' {key}={quoteattr(value)}' for key, value in attributes.items())}>")
+
+    parser.StartElementHandler = open_element
+    parser.EndElementHandler = lambda name: parts.append(f"</{name}>")
+    parser.CharacterDataHandler = lambda content: parts.append(escape(content, {"\r": "&#13;"}))
+    parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_ALWAYS)
+    try:
+        parser.Parse(text, True)
+    except expat.ExpatError:
+        return "<"
+    return "".join(parts)
+
+
 def _country_elements(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_name", F.explode("countries").alias("country"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trovemart.functions.text import readable_ids
-from trovemart.geography import duplicates, reconcile, xml_import
+from trovemart.geography import duplicates, reconcile, xml_export, xml_import
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 
@@ -29,6 +29,18 @@ def xml_city_load(spark: SparkSession, source_dir: str, store_dir: str | None =
     return readable_ids(store.read(xml_import.STAGED_CITIES))
 
 
+def geo_xml_export(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    cities_per_file: int = xml_export.CITIES_PER_FILE,
+) -> DataFrame:
+    """Export the countries and cities as XML files that the import accepts, and read them back."""
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    xml_export.export_geography(store, sources.country, sources.city, cities_per_file)
+    return xml_export.exported_cities(store)
+
+
 def reconcile_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirm which countries the XML import reproduces exactly."""
     sources = Sources.parquet(spark, source_dir)
