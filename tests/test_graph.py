@@ -7,14 +7,17 @@ from collections import Counter, defaultdict
 from datetime import date
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import hex_id, ident, read_rows, village, write_sources
+from tests.support.work import work_done
 from trovemart.graph import network
-from trovemart.graph.cities import best_link_of_every_city, city_reach
+from trovemart.graph.cities import city_reach
 from trovemart.graph.lines import VISITS_CSV, visits
 from trovemart.graph.load import MALFORMED_LINES, Graph
+from trovemart.graph.partners import TASK_STOPS, best_link_of_every_city
 from trovemart.plans import graph, graph_sql, streams_sql
 from trovemart.sources.files import read_delivery
 from trovemart.sources.operational import Sources
@@ -69,15 +72,40 @@ def test_one_treasure_in_two_cities_is_no_link(spark, tmp_path):
     assert graph.linked_city_for_all(spark, source_dir).isEmpty()
 
 
-@pytest.mark.parametrize("roamers", [0, 4, 63])
-def test_the_best_links_are_exact_with_any_number_of_roamers(spark, tmp_path, roamers):
+@pytest.mark.parametrize("task_stops", [64, 1_000, TASK_STOPS])
+def test_the_best_links_are_exact_however_the_work_is_cut(spark, tmp_path, task_stops):
     dice = Random(5)
     sought = [(hunter, dice.randrange(150)) for hunter in range(90) for _ in range(1 + 120 // (hunter + 1))]
     source_dir = with_lines(tmp_path, [f"h{h},,,t{t},c{t % 70 + (dice.random() < 0.1)}," for h, t in sought])
-    links = best_link_of_every_city(Graph.of(visits(Sources.parquet(spark, source_dir).graph_csv)), roamers)
+    links = best_link_of_every_city(Graph.of(visits(Sources.parquet(spark, source_dir).graph_csv)), task_stops)
     assert_matches_sql(links, source_dir, graph_sql.BEST_LINK_OF_EVERY_CITY)
 
 
+def test_many_wide_ranging_hunters_shuffle_no_pairs_of_cities(spark, tmp_path):
+    shuffled = []
+    for n_cities in (200, 400):
+        visited = np.random.default_rng(n_cities).random((200, n_cities)) < 0.5
+        shared = visited.T.astype(int) @ visited
+        np.fill_diagonal(shared, 0)
+        lines = [f"h{hunter},,,t{city},c{city:03d}," for hunter, city in np.argwhere(visited)]
+        with work_done(spark) as work:
+            links = graph.linked_city_for_all(spark, with_lines(tmp_path / str(n_cities), lines))
+            assert_rows(links, [(f"c{city:03d}", f"c{row.argmax():03d}", row.max()) for city, row in enumerate(shared)])
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 2.2 * shuffled[0]
+
+
+def test_one_treasure_under_thousands_of_cities_shuffles_no_pairs_either(spark, tmp_path):
+    shuffled = []
+    for n_cities in (2_500, 5_000):
+        lines = [f"h{city % 100},,,t,c{city:04d}," for city in range(n_cities)] + ["h7,,,other,c0003,"]
+        with work_done(spark) as work:
+            links = graph.linked_city_for_all(spark, with_lines(tmp_path / str(n_cities), lines))
+            assert_rows(links, [(f"c{city:04d}", "c0000" if city == 3 else "c0003", 1) for city in range(n_cities)])
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 2.2 * shuffled[0]
+
+
 def test_treasures_filed_under_many_cities_count_in_each(spark, tmp_path):
     dice = Random(7)
     sought = [(dice.randrange(150), dice.choice([0, 0, 1, *dice.sample(range(2, 200), 4)])) for _ in range(350)]
@@ -87,7 +115,7 @@ def test_treasures_filed_under_many_cities_count_in_each(spark, tmp_path):
     widespread = Graph.of(visits(Sources.parquet(spark, source_dir).graph_csv))
     assert_matches_sql(city_reach(widespread), source_dir, streams_sql.CITY_REACH)
     assert_matches_sql(graph.linked_city(spark, source_dir), source_dir, graph_sql.LINKED_CITY)
-    assert_matches_sql(best_link_of_every_city(widespread, 3), source_dir, graph_sql.BEST_LINK_OF_EVERY_CITY)
+    assert_matches_sql(best_link_of_every_city(widespread, 2_000), source_dir, graph_sql.BEST_LINK_OF_EVERY_CITY)
 
 
 def test_a_merge_keeps_names_and_repeats_nothing_until_the_graph_is_replaced(spark, tmp_path, store):
@@ -152,6 +180,16 @@ def test_the_dense_core_is_what_peeling_leaves(spark, source_dir):
     assert_rows(graph.graph_dense_core(spark, source_dir), expected)
 
 
+def test_a_long_band_is_peeled_from_ever_fewer_edges(spark, tmp_path, monkeypatch):
+    band = [f"h{hunter},,,t{hunter + step},," for hunter in range(9) for step in range(3)]
+    core = [f"a{hunter},,,b{treasure},," for hunter in range(3) for treasure in range(3)]
+    peel, sizes = network._peel, []
+    monkeypatch.setattr(network, "_peel", lambda edges, *more: sizes.append(edges.count()) or peel(edges, *more))
+    left = graph.graph_dense_core(spark, with_lines(tmp_path, band + core)).drop("kind")
+    assert_rows(left, [(f"{side}{number}", 3) for side in "ab" for number in range(3)])
+    assert len(sizes) > 2 and sizes == sorted(set(sizes), reverse=True)
+
+
 def test_a_hunter_and_a_treasure_with_one_id_stay_apart(spark, tmp_path):
     components = graph.graph_components(spark, with_lines(tmp_path, ["a,,,b,,", "b,,,c,,"]))
     assert_rows(components, [("a", "a", 1, 1), ("b", "b", 1, 1)])

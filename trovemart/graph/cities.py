@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.graph.load import Graph
-from trovemart.operators.frames import small_table, top_per_group, union_all
 from trovemart.operators.sizes import sized
-from trovemart.operators.skew import block_join, lookup_join
+from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize, materialize_measured
 
-# So many of the widest-ranging hunters get a bit each in a 64-bit mask.
-ROAMERS = 63
 # A treasure that is filed under more cities than this is widespread.
 FEW_CITIES = 8
 
@@ -36,9 +33,7 @@ def hunters_per_city(seeks: DataFrame, located_in: DataFrame, census: DataFrame)
         return visitors.groupBy("city").agg(F.count("*").alias("hunters"))
 
     shared = materialize(lookup_join(located_in, widespread, "treasure_id", "left_semi"))
-    # A region is named by a 128-bit fingerprint of its set of treasures.
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "treasure_id")).alias(half) for half in ("high", "low"))
-    regions = materialize(shared.groupBy("city").agg(F.struct(*halves).alias("region")))
+    regions = materialize(shared.groupBy("city").agg(treasure_set().alias("region")))
     treasures = lookup_join(shared, regions, "city").select("treasure_id", "region").distinct()
     members = lookup_join(seeks, treasures, "treasure_id", census=census).select("region", "hunter_id")
     members = materialize(members.distinct())
@@ -51,50 +46,13 @@ def hunters_per_city(seeks: DataFrame, located_in: DataFrame, census: DataFrame)
 def linked_cities(graph: Graph, city: str, count: int = 1) -> DataFrame:
     """The ``count`` cities that share the most hunters with ``city``; ties go to the lowest name."""
     here = sized(graph.located_in.filter(F.col("city") == city).select("treasure_id"))
-    visitors = lookup_join(graph.seeks, here, "treasure_id").groupBy("hunter_id").agg(_only_treasure())
+    visitors = lookup_join(graph.seeks, here, "treasure_id").groupBy("hunter_id").agg(only_treasure())
     onward = lookup_join(graph.seeks, sized(visitors), "hunter_id").filter("treasure_id IS DISTINCT FROM only_treasure")
     elsewhere = sized(graph.located_in.filter(F.col("city") != city))
     shared = hunters_per_city(onward.drop("only_treasure"), elsewhere, graph.seeks).toDF("other_city", "shared_hunters")
     return shared.orderBy(F.desc("shared_hunters"), "other_city").limit(count)
 
 
-def best_link_of_every_city(graph: Graph, roamers: int = ROAMERS) -> DataFrame:
-    """``city, other_city, shared_hunters``: what :func:`linked_cities` gives, for all cities at once and exactly.
-
-    Pairing up the cities of a hunter who goes everywhere would pair every city with every other. So only the
-    links of ordinary hunters are listed. Each city instead carries a bit mask of the *roamers* who visit it, and
-    the roamers that two cities share are the common bits. Those are counted for the listed pairs, and for the
-    few further pairs that could win on roamers alone.
-    """
-    placed = lookup_join(graph.seeks, sized(graph.located_in), "treasure_id")
-    visits = materialize(placed.groupBy("hunter_id", "city").agg(_only_treasure()))
-    ranges = visits.groupBy("hunter_id").agg(F.count("*").alias("cities")).filter("cities > 1")
-    widest = ranges.orderBy(F.desc("cities"), "hunter_id").limit(min(roamers, ROAMERS)).collect()
-    numbered = [(hunter, cities, 1 << rank) for rank, (hunter, cities) in enumerate(widest)]
-    bits = F.broadcast(small_table(visits.sparkSession, numbered, "hunter_id string, cities bigint, bit bigint"))
-
-    ordinary = lookup_join(visits, ranges.join(bits, "hunter_id", "left_anti"), "hunter_id")
-    listed = block_join(ordinary, _as_other(ordinary), "hunter_id", "cities").filter(
-        "only_treasure IS NULL OR only_treasure IS DISTINCT FROM other_treasure"
-    )
-    roaming = materialize(visits.join(bits, "hunter_id"))
-    masks = roaming.groupBy("city").agg(F.bit_or("bit").alias("mask"))
-    # The masks wrongly count a roamer whose only treasure in two cities is the same one.
-    single = roaming.select("hunter_id", "only_treasure", "city").dropna()
-    miscounted = single.join(single.withColumnRenamed("city", "other_city"), ["hunter_id", "only_treasure"])
-    most_excluded = miscounted.groupBy("city").agg(F.count_distinct("other_city").alias("n")).agg(F.max("n")).first()[0]
-    proposed = _best_by_roamers(roaming, masks, spare=most_excluded or 1)
-
-    weighted = ((listed, 1), (miscounted, -1), (proposed, 0))
-    pairs = union_all(rows.select("city", "other_city", F.lit(weight).alias("links")) for rows, weight in weighted)
-    pairs = pairs.filter("city != other_city").groupBy("city", "other_city").agg(F.sum("links").alias("links"))
-    pairs = lookup_join(pairs, masks, "city", "left", census=visits)
-    pairs = lookup_join(pairs, _as_other(masks), "other_city", "left", census=_as_other(visits))
-    shared = F.col("links") + F.coalesce(F.expr("bit_count(mask & other_mask)"), F.lit(0))
-    totals = pairs.select("city", "other_city", shared.alias("shared_hunters")).filter("shared_hunters > 0")
-    return top_per_group(totals, ["city"], [F.desc("shared_hunters"), "other_city"])
-
-
 def city_reach(graph: Graph) -> DataFrame:
     """Each city's ``treasures``, the ``hunters`` who seek them, and the ``countries`` it is filed under."""
     treasures = graph.located_in.groupBy("city").agg(F.count("*").alias("treasures"))
@@ -103,27 +61,11 @@ def city_reach(graph: Graph) -> DataFrame:
     return treasures.join(hunters, "city").join(countries, "city")
 
 
-def _best_by_roamers(roaming: DataFrame, masks: DataFrame, spare: int) -> DataFrame:
-    """``city, other_city`` pairs that include each city's best partner by shared roamers.
-
-    Take the narrowest roamer whom a city shares with that partner. The partner is among this roamer's cities,
-    and shares only roamers at least as wide: a *prefix* of the city's mask. Cities with the same prefix have
-    the same best partners, so each distinct prefix is compared once. The widest roamer has a single prefix,
-    the next at most two, and so on. ``spare`` more are kept in case the best is the city itself or miscounted.
-    """
-    masked = roaming.join(masks, "city")
-    prefixes = masked.selectExpr("city", "hunter_id", "cities", "mask & (bit | (bit - 1)) AS prefix")
-    others = _as_other(masked.select("hunter_id", "cities", "city", "mask"))
-    compared = block_join(prefixes.drop("city").distinct(), others, "hunter_id", "cities")
-    order = [F.expr("bit_count(prefix & other_mask)").desc(), "other_city"]
-    best = top_per_group(compared, ["prefix"], order, spare + 1).select("prefix", "other_city")
-    return lookup_join(prefixes.select("city", "prefix"), best, "prefix")
-
-
-def _only_treasure() -> Column:
-    """The group's treasure if it has just one, otherwise null."""
+def only_treasure() -> Column:
+    """A group's treasure if it has just one, otherwise null."""
     return F.when(F.min("treasure_id") == F.max("treasure_id"), F.min("treasure_id")).alias("only_treasure")
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"city": "other_city", "only_treasure": "other_treasure", "mask": "other_mask"})
+def treasure_set() -> Column:
+    """A 128-bit fingerprint of a group's distinct treasures."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "treasure_id")).alias(half) for half in ("high", "low")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trovemart.graph.network import Network
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize, materialize_measured
+from trovemart.sources.scratch import materialize, materialize_measured, release
 
 
 def hunter_communities(network: Network, min_gain: float = 0.005) -> DataFrame:
@@ -31,16 +31,19 @@ def hunter_communities(network: Network, min_gain: float = 0.005) -> DataFrame:
     edges = max(network.edge_count, 1)
     hunters = network.vertices.filter("kind = 'Hunter'")
     labels = hunters.selectExpr("vertex", "degree", "vertex AS label")
-    best, best_modularity = None, -1.0
+    best, best_modularity = labels, -1.0
     while True:
         treasures = materialize(_choose(labels, network.to_treasures, network, edges))
+        release(labels)
         labels, surplus = materialize_measured(_choose(treasures, network.to_hunters, network, edges), F.sum("surplus"))
         gain = (surplus or 0.0) / edges - best_modularity
         if gain > 0:
+            release(best)
             best, best_modularity = labels, best_modularity + gain
         if gain < min_gain:
             break
         labels = materialize(_merge(labels, treasures, network, edges))
+        release(treasures)
 
     members = best.join(hunters.select("vertex", "vertex_id"), "vertex")
     groups = members.groupBy("label").agg(F.min("vertex_id").alias("community"), F.count("*").alias("hunters"))

@@ -30,7 +30,7 @@ def fellow_hunters(graph: Graph, full_name: str) -> DataFrame:
         .groupBy("hunter_id")
         .agg(F.count_distinct("treasure_id").alias("shared_treasures"))
     )
-    names = graph.hunters.withColumnRenamed("full_name", "fellow_hunter")
+    names = graph.hunters.selectExpr("hunter_id", "full_name AS fellow_hunter")
     return names.join(shared, "hunter_id").orderBy(F.desc("shared_treasures"), "hunter_id")
 
 

@@ -52,7 +52,9 @@ def line_statuses(lines: DataFrame, logs: DataFrame) -> DataFrame:
         .when(F.expr("logged.hunter_id = hunter_id AND logged.treasure_id = treasure_id"), "ok")
         .otherwise("mismatch")
     )
-    return lookup_join(claims, logged, "log_id", "left").select(*lines.columns, status.alias("status"))
+    # Cutting at commas is right for nearly all lines, which is enough to find the hot ids without parsing twice.
+    census = lines.select(id_from_hex(F.expr("""btrim(split_part(line_text, ',', 3), '"')""")).alias("log_id"))
+    return lookup_join(claims, logged, "log_id", "left", census=census).select(*lines.columns, status.alias("status"))
 
 
 def reconcile_lines(sources: Sources, store: Store) -> DataFrame:

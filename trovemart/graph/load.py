@@ -16,7 +16,8 @@ from trovemart.sources.operational import SCHEMAS
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
 
-HUNTERS = Table("hunters", "hunter_id string, full_name string", key=("hunter_id",))
+# line_no is the line that the name comes from.
+HUNTERS = Table("hunters", "hunter_id string, full_name string, line_no bigint", key=("hunter_id",))
 TREASURES = Table("treasures", "treasure_id string", key=("treasure_id",))
 CITIES = Table("cities", "city string", key=("city",))
 COUNTRIES = Table("countries", "country string", key=("country",))
@@ -48,7 +49,8 @@ class Graph:
 
         An analysis that repeated edges cannot mislead may ``repeat_seeks``, which spares the largest shuffle.
         """
-        hunters = visits.groupBy("hunter_id").agg(F.min_by("full_name", "line_no").alias("full_name"))
+        first_line = F.min_by("full_name", "line_no").alias("full_name"), F.min("line_no").alias("line_no")
+        hunters = visits.groupBy("hunter_id").agg(*first_line)
         others = {t.name: visits.select(*t.key).distinct() for t in KINDS.values() if t is not HUNTERS}
         if repeat_seeks:
             others[SEEKS.name] = visits.select(*SEEKS.key)
@@ -74,12 +76,16 @@ class Graph:
 
 def graph_changes(store: Store, lines: DataFrame, replace: bool = False) -> list[Change]:
     """The changes that add whatever the lines hold and the stored graph lacks, or that replace that graph."""
-    parsed = parse_lines(lines).withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
-    parsed = materialize(parsed.drop("log_id"))
-    graph = Graph.of(parsed.filter("well_formed"))
-    contents = {table: getattr(graph, table.name) for table in KINDS.values()}
-    contents[MALFORMED_LINES] = parsed.filter("NOT well_formed")
-    return [t.replace(rows) if replace else t.append(store.unseen(t, rows)) for t, rows in contents.items()]
+    return [t.replace(rows) if replace else t.append(store.unseen(t, rows)) for t, rows in _contents(lines).items()]
+
+
+def streamed_graph_changes(store: Store, lines: DataFrame) -> list[Change]:
+    """The same for lines that come in any order, so that an earlier line than a hunter's stored one renames them."""
+    contents = _contents(lines)
+    hunters = contents.pop(HUNTERS)
+    stored = store.read_for(HUNTERS, hunters).selectExpr("hunter_id", "line_no AS stored_line")
+    earlier = hunters.join(stored, "hunter_id", "left").filter("stored_line IS NULL OR line_no < stored_line")
+    return [HUNTERS.upsert(earlier), *(table.append(store.unseen(table, rows)) for table, rows in contents.items())]
 
 
 def load_graph(store: Store, lines: DataFrame, replace: bool = False) -> None:
@@ -89,3 +95,11 @@ def load_graph(store: Store, lines: DataFrame, replace: bool = False) -> None:
     """
     changes = graph_changes(store, lines, replace)
     store.commit(*changes, check=False, verify=lambda draft: draft.check(*VERTICES.values()))
+
+
+def _contents(lines: DataFrame) -> dict[Table, DataFrame]:
+    parsed = parse_lines(lines).withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
+    parsed = materialize(parsed.drop("log_id"))
+    graph = Graph.of(parsed.filter("well_formed"))
+    contents = {table: getattr(graph, table.name) for table in KINDS.values()}
+    return contents | {MALFORMED_LINES: parsed.filter("NOT well_formed")}

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from trovemart.operators.components import both_directions, connected_components
 from trovemart.operators.frames import union_all
 from trovemart.operators.keys import with_unique_number
+from trovemart.operators.sizes import broadcast_if_small, sized
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize, materialize_measured
+from trovemart.sources.scratch import materialize, materialize_measured, release
 
 # A search keeps at most this many levels apart before it writes the older ones into one table.
 MAX_OPEN_LEVELS = 32
@@ -102,8 +103,10 @@ def treasure_pagerank(network: Network, damping: float = 0.85, tolerance: float
         residual = F.col("score") - F.col("estimate")
         step = momentum * F.col("step") + gain * residual
         updates = {"error": F.abs(residual) / F.col("base"), "step": step, "estimate": F.col("estimate") + step}
-        state = state.drop("score", "base").join(returned, "vertex").withColumns(updates)
-        state, error = materialize_measured(state, F.max("error"))
+        updated = state.drop("score", "base").join(returned, "vertex").withColumns(updates)
+        updated, error = materialize_measured(updated, F.max("error"))
+        release(state)
+        state = updated
         if error is None or error <= tolerance:
             scores = treasures.join(state.select("vertex", "score"), "vertex")
             return scores.selectExpr("vertex_id AS treasure_id", "degree AS hunters", "score")
@@ -129,7 +132,9 @@ def hunter_separation(network: Network, anchors: DataFrame) -> DataFrame:
         if not size:
             break
         if len(levels) >= MAX_OPEN_LEVELS:
-            levels = [materialize(union_all(levels[:-1])), levels[-1]]
+            *older, newest = levels
+            levels = [materialize(union_all(older)), newest]
+            release(*older)
         levels.append(level)
     return hunters.join(union_all(levels), "vertex").select("hunter_id", "steps", "anchor_id")
 
@@ -137,15 +142,40 @@ def hunter_separation(network: Network, anchors: DataFrame) -> DataFrame:
 def dense_core(network: Network, min_degree: int = 3) -> DataFrame:
     """The largest set of vertices that each have at least ``min_degree`` neighbours in it, with that number.
 
-    Vertices below the minimum are peeled off until none is left. Only their edges are followed in a pass.
+    Vertices below the minimum are peeled off in waves until none is left. A wave writes only the vertices that have
+    lost a neighbour, and whenever a fifth of the edges is dead, the graph is rewritten without them.
     """
-    links = both_directions(network.edges)
-    is_weak = F.col("core_degree") < min_degree
-    remaining, weak = network.vertices.selectExpr("vertex", "degree AS core_degree"), None
-    while weak != 0:
-        cut = lookup_join(links, remaining.filter(is_weak).selectExpr("vertex AS src"), "src", "left_semi")
-        degrees = remaining.filter(~is_weak).unionByName(cut.selectExpr("dst AS vertex", "-1L AS core_degree"))
-        # A vertex peeled earlier only gets negative counts, and one left without neighbours has nothing to cut.
-        degrees = degrees.groupBy("vertex").agg(F.sum("core_degree").alias("core_degree")).filter("core_degree > 0")
-        remaining, weak = materialize_measured(degrees, F.count_if(is_weak))
-    return network.vertices.join(remaining, "vertex").select("kind", "vertex_id", "core_degree")
+    edges, edge_count, degrees = network.edges, network.edge_count, network.vertices.select("vertex", "degree")
+    while True:
+        touched, is_done = _peel(edges, degrees, min_degree, edge_count / 5)
+        left = degrees.join(touched.drop("degree"), "vertex", "left").filter("is_peeled IS NOT TRUE")
+        left = materialize(left.selectExpr("vertex", "degree - nvl(lost, 0) AS degree"))
+        if is_done:
+            return network.vertices.drop("degree").join(left, "vertex").selectExpr("kind", "vertex_id", "degree core_degree")
+        peeled = touched.filter("is_peeled").select("vertex")
+        live = lookup_join(edges, peeled.toDF("src"), "src", "left_anti")
+        live = lookup_join(live, peeled.toDF("dst"), "dst", "left_anti", census=edges)
+        live, edge_count = materialize_measured(live, F.count("*"))
+        release(touched, degrees, *([] if edges is network.edges else [edges]))
+        edges, degrees = live, left
+
+
+def _peel(edges: DataFrame, degrees: DataFrame, min_degree: int, max_dead: float) -> tuple[DataFrame, bool]:
+    """Peel until no weak vertex is left or ``max_dead`` edges are cut, and say whether it was the former.
+
+    The result has ``vertex, degree, lost, is_peeled`` for the vertices that are weak or have lost a neighbour.
+    """
+    links, is_weak = both_directions(edges), F.col("degree") - F.col("lost") < min_degree
+    is_due = is_weak & ~F.col("is_peeled")
+    touched = degrees.selectExpr("*", "0L AS lost", "false AS is_peeled").filter(is_weak)
+    while True:
+        cut = lookup_join(links, touched.filter(is_due).selectExpr("vertex AS src"), "src", "left_semi")
+        losses = sized(cut.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("lost")))
+        hit = degrees.join(broadcast_if_small(losses), "vertex").withColumn("is_peeled", F.lit(False))
+        totals = "max(degree) AS degree", "sum(lost) AS lost", "bool_or(is_peeled) AS is_peeled"
+        merged = touched.withColumn("is_peeled", is_weak).unionByName(hit).groupBy("vertex").agg(*map(F.expr, totals))
+        merged, due, dead = materialize_measured(merged, F.count_if(is_due), F.sum("lost"))
+        release(touched, losses)
+        if not due or dead >= max_dead:
+            return merged, not due
+        touched = merged

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemart.graph import cities, communities, fellows, lines, network
+from trovemart.graph import cities, communities, fellows, lines, network, partners
 from trovemart.graph.load import SEEKS, Graph, load_graph
 from trovemart.graph.network import Network
 from trovemart.plans.defaults import CITY_NAME, FULL_NAME
@@ -59,7 +59,7 @@ def linked_city(
 
 def linked_city_for_all(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find, for every city at once, the other city that shares the most hunters with it."""
-    return cities.best_link_of_every_city(_graph(spark, source_dir, store_dir))
+    return partners.best_link_of_every_city(_graph(spark, source_dir, store_dir))
 
 
 def fellow_hunters(
