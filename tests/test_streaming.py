@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import shutil
-from datetime import timedelta
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, timedelta
 from functools import partial
 
 import pytest
@@ -11,8 +13,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import day, ident, log, village, write_sources, write_table
-from trovemart.plans import streams, streams_sql, warehouse
-from trovemart.sources.operational import Sources
+from tests.support.work import work_done
+from tests.test_statements import STATEMENTS
+from trovemart.graph import load
+from trovemart.operators.frames import small_table
+from trovemart.plans import streams, warehouse
+from trovemart.sources.operational import SCHEMAS, Sources
+from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.streaming import addresses, logs, rain, trips
 from trovemart.streaming.runtime import merged_feed, read_feed, start
@@ -40,23 +47,36 @@ def catch_up(feed, store, job) -> None:
     start(feed, store, "test", job).awaitTermination()
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_stop_in_the_second_batch(spark, sample_dir, store, monkeypatch, committed):
-    commit = Store.commit
+STREAMS = [job for job in STATEMENTS if job.__module__ == streams.__name__]
+
+
+@pytest.fixture(scope="module")
+def stopped_and_resumed(spark, sample_dir, tmp_path_factory):
+    """Run all streams side by side. Each is stopped before it commits its second batch, and then just after."""
+    commit, stops = Store.commit, Counter()
 
     def stopping(self, *changes, notes=None, **options):
-        is_second = (notes or {}).get("daily_city_finds_progress", {}).get("batch") == 1
-        if committed or not is_second:
+        is_second = any(name.endswith("_progress") and note["batch"] == 1 for name, note in (notes or {}).items())
+        stops[self.root] += is_second
+        if not is_second or stops[self.root] > 1:
             commit(self, *changes, notes=notes, **options)
         if is_second:
             raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+    def run(job, root: str):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                job(spark, sample_dir, root)
+        return job(spark, sample_dir, root)
+
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(len(STREAMS)) as pool:
         patched.setattr(Store, "commit", stopping)
-        streams.stream_daily_city_finds(spark, sample_dir, store.root)
-    resumed = streams.stream_daily_city_finds(spark, sample_dir, store.root)
-    assert_matches_sql(resumed, sample_dir, streams_sql.DAILY_CITY_FINDS)
-    assert Store(spark, store.root).note("daily_city_finds_progress")["batch"] == 2
+        return {job: pool.submit(run, job, str(tmp_path_factory.mktemp("store"))) for job in STREAMS}
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_stop_before_or_after_a_commit_loses_and_repeats_nothing(stopped_and_resumed, sample_dir, job):
+    assert_matches_sql(stopped_and_resumed[job].result(), sample_dir, STATEMENTS[job])
 
 
 def test_a_log_that_comes_again_is_ingested_once(store, deliver):
@@ -82,13 +102,44 @@ def test_a_rerun_picks_up_the_rows_that_a_table_has_gained(spark, tmp_path, stor
         assert_rows(streams.stream_hunter_levels(spark, source_dir, store.root, batches=1).select("finds"), [(count,)])
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, store):
+def test_a_second_delivery_of_equal_size_is_ingested_in_full(spark, tmp_path, store):
+    for first, total in ((0, 5), (5, 10), (5, 10)):
+        source_dir = write_sources(tmp_path, treasure_log=[log(first + number, day(1)) for number in range(5)])
+        assert_rows(streams.stream_log_ingest(spark, source_dir, store.root, batches=1).select("accepted"), [(total,)])
+
+
+def test_only_the_new_files_of_a_table_are_fed(spark, tmp_path, store):
     (tmp_path / "treasure_log.parquet").mkdir()
     for number in (1, 2, 3):
         write_table(tmp_path / "treasure_log.parquet" / f"{number}.parquet", "treasure_log", [log(number, day(1))])
         summary = streams.stream_log_ingest(spark, str(tmp_path), store.root, batches=2)
         assert_rows(summary.select("accepted"), [(number,)])
-    assert Store(spark, store.root).note("treasure_log_feed") == 1
+    assert spark.read.parquet(f"{store.root}/treasure_log_feed").count() == 3
+
+
+def test_a_hunter_has_the_name_on_the_lowest_line_whenever_it_arrives(store, deliver):
+    for line_no in (3, 1, 2):
+        feed = deliver("graph_csv", (line_no, day(1).date(), f"h,Name {line_no},l,t,c,k"))
+        catch_up(feed, store, partial(load.streamed_graph_changes, store))
+    assert_rows(store.read(load.HUNTERS), [("h", "Name 1", 1)])
+
+
+@pytest.mark.parametrize("kind", ["trips", "rain"])
+def test_a_batch_of_one_day_reads_little_of_a_year_of_state(spark, sources, store, kind):
+    def batch(numbers: range, days: float):
+        rows = [log(n, day(days * n / len(numbers)), hunter=n % 200) for n in numbers]
+        epochs = [int(day(number).replace(tzinfo=UTC).timestamp()) for number in range(int(days) + 1)]
+        series = [(numbers[0] + n, 1.0, 1.0, at, at + 86_400, 3_600, [0.2] * 24) for n, at in enumerate(epochs)]
+        parts = small_table(spark, rows, SCHEMAS["treasure_log"]), small_table(spark, series, SCHEMAS["rain_response"])
+        return materialize(merged_feed(*parts))
+
+    rain_job = partial(rain.rain_match_changes, store, rain.treasure_positions(sources))
+    job = rain_job if kind == "rain" else partial(trips.trip_changes, store)
+    store.commit(*job(batch(range(100, 60_100), 365)), check=False)
+    one_day = batch(range(20), 0.4)
+    with work_done(spark) as work:
+        store.commit(*job(one_day), check=False)
+    assert work.rows_read < 20_000
 
 
 def test_only_logs_over_two_days_late_are_set_aside(sources, store, deliver):
@@ -119,7 +170,7 @@ def test_a_late_log_unites_two_trips(store, deliver):
     ]:
         feed = deliver("treasure_log", *(log(hour, at(hour), treasure=hour % 2) for hour in hours))
         catch_up(feed, store, partial(trips.trip_changes, store))
-        assert_rows(store.read(trips.TRIPS).drop("hunter_id"), expected)
+        assert_rows(store.read(trips.TRIPS).drop("hunter_id", "first_date", "last_date"), expected)
 
 
 def test_a_late_move_cancels_a_stored_version(sources, store, deliver):

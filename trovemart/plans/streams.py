@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trovemart.functions.text import readable_ids
 from trovemart.graph.cities import city_reach
-from trovemart.graph.load import Graph, graph_changes
+from trovemart.graph.load import Graph, streamed_graph_changes
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
@@ -74,7 +74,7 @@ def stream_hunting_trips(
     store = Store(spark, store_dir)
     job = partial(trips.trip_changes, store)
     backfill(store, "trips", job, source_dir, ["treasure_log"], batches)
-    return readable_ids(store.read(trips.TRIPS))
+    return readable_ids(store.read(trips.TRIPS).drop(*trips.TRIPS.cluster_by))
 
 
 def stream_log_rain_match(
@@ -103,6 +103,6 @@ def stream_graph_upsert(
 ) -> DataFrame:
     """Grow the stored graph as CSV lines arrive, and report each city's reach."""
     store = Store(spark, store_dir)
-    job = partial(graph_changes, store)
+    job = partial(streamed_graph_changes, store)
     backfill(store, "graph", job, source_dir, ["graph_csv"], batches)
     return city_reach(Graph.stored(store))

@@ -1,7 +1,8 @@
 """Match a stream of logs with a stream of weather responses, whichever side comes first.
 
 A built-in stream-to-stream join can only append, so it could not replace a match when a series is revised.
-The two feeds are merged into one stream instead, and each side is stored for the other to meet later.
+The two feeds are merged into one stream instead, and each side is stored for the other to meet later. Both
+are laid out by the date of the event, and a batch reads only the dates that it touches.
 """
 
 from __future__ import annotations
@@ -9,20 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import calendar_date, hour_floor
+from trovemart.functions.calendar import hour_floor
 from trovemart.functions.classes import weather_label
 from trovemart.operators.frames import concurrently
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
-from trovemart.streaming.runtime import first_sightings, log_ledger
+from trovemart.streaming.runtime import SMALL_PAGES, days_of, first_sightings, log_ledger, touches
 from trovemart.warehouse.logs import timed_logs
 from trovemart.warehouse.readings import PLACE, PLACE_AND_DATE, SLICE_COLUMNS, day_slices, readings_at
 
 # Here log_time is the start of the log's hour, the instant for which it wants a reading.
-LOCATED_LOGS = log_ledger("located_logs", "latitude double, longitude double, log_time timestamp_ntz")
-RAIN_SLICES = Table("rain_slices", f"latitude double, longitude double, {SLICE_COLUMNS}")
+LOCATED_LOGS = log_ledger("located_logs", "latitude double, longitude double, log_time timestamp_ntz", "date")
+RAIN_SLICES = Table(
+    "rain_slices", f"latitude double, longitude double, {SLICE_COLUMNS}", cluster_by=("date",), options=SMALL_PAGES
+)
 RAIN_MATCHES = Table(
     "rain_matches", "log_id binary, response_id bigint, amount_of_rain decimal(5,2), weather string", key=("log_id",)
 )
@@ -45,14 +48,14 @@ def rain_match_changes(store: Store, positions: DataFrame, batch: DataFrame) ->
     logs, slices = concurrently(
         store.spark,
         lambda: store.stage(LOCATED_LOGS, first_sightings(located, store, LOCATED_LOGS)),
-        lambda: store.stage(RAIN_SLICES, day_slices(batch.filter("id IS NULL"))),
+        lambda: store.stage(RAIN_SLICES, day_slices(batch.filter("id IS NULL")).sortWithinPartitions("date")),
     )
 
     waiting = logs.rows
     if store.has(LOCATED_LOGS):
-        stored = store.read(LOCATED_LOGS).withColumn("date", calendar_date(F.col("log_time")))
+        stored = store.read(LOCATED_LOGS).filter(touches(days_of(slices.rows, "date"), "date"))
         revisited = lookup_join(stored, slices.rows.select(*PLACE_AND_DATE).distinct(), PLACE_AND_DATE, "left_semi")
-        waiting = waiting.unionByName(materialize(revisited.drop("date")))
-    readings = readings_at(waiting, store.preview(slices))
+        waiting = waiting.unionByName(materialize(revisited))
+    readings = readings_at(waiting, store.preview(slices).filter(touches(days_of(waiting, "date"), "date")))
     matches = lookup_join(waiting, readings, [*PLACE, "log_time"]).withColumnRenamed("id", "log_id")
     return [RAIN_MATCHES.upsert(matches.withColumn("weather", weather_label(F.col("amount_of_rain")))), logs, slices]

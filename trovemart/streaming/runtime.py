@@ -8,17 +8,18 @@ After a stop, Spark resumes from its checkpoint, and a batch that was already co
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trovemart.functions.calendar import calendar_date
-from trovemart.operators.frames import union_all
+from trovemart.operators.frames import small_table, union_all
 from trovemart.sources import filesystem
 from trovemart.sources.operational import SCHEMAS, Sources, table_path
 from trovemart.sources.scratch import scratch_scope
@@ -26,6 +27,11 @@ from trovemart.sources.store import Change, Store, Table
 
 BatchJob = Callable[[DataFrame], Sequence[Change]]
 
+# State is sorted by date and read a few days at a time. Parquet skips whole pages, so they are kept small.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_LOG_DATES = {"received_date": "received_at", "date": "log_time"}
+_DELIVERY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of the source table ``name``."""
@@ -38,15 +44,13 @@ def merged_feed(*feeds: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
 
 
-def start(
-    stream: DataFrame, store: Store, name: str, job: BatchJob, every: str | None = None, origin: str = "live"
-) -> StreamingQuery:
+def start(stream: DataFrame, store: Store, name: str, job: BatchJob, every: str | None = None) -> StreamingQuery:
     """Apply ``job`` to each batch. The query ends once it has caught up, unless it is to run ``every`` so often.
 
-    ``name`` identifies the job within the store, which also holds its checkpoints. A checkpoint fits only the
-    folders that it was made for, so a stream from other folders needs another ``origin``.
+    ``name`` identifies the stream within the store, which also holds its checkpoint. A checkpoint fits only the
+    folders that it was made for, so a stream from other folders needs another name.
     """
-    checkpoint = f"{store.root}/_checkpoints/{name}/{origin}"
+    checkpoint = f"{store.root}/_checkpoints/{name}"
 
     def commit(batch: DataFrame, number: int) -> None:
         # A new checkpoint numbers its batches from 0 again, so a number holds only with the checkpoint's id.
@@ -60,48 +64,60 @@ def start(
 
 
 def backfill(store: Store, name: str, job: BatchJob, source_dir: str, tables: Sequence[str], batches: int) -> None:
-    """Stream some stored source tables through ``job``, in about so many batches, until it has caught up."""
-    folders, feeds = [], []
-    for table in tables:
-        folder, files = _in_enough_files(store, source_dir, table, batches)
-        folders.append(folder)
-        feeds.append(read_feed(store.spark, table, folder, math.ceil(files / batches)))
-    origin = hashlib.sha256(repr(folders).encode()).hexdigest()[:16]
-    start(merged_feed(*feeds), store, name, job, origin=origin).awaitTermination()
+    """Stream the new files of some source tables through ``job``, in about so many batches, until it has caught up."""
+    feeds = [_feed_with_new_files(store, source_dir, table, batches) for table in tables]
+    start(merged_feed(*feeds), store, name, job).awaitTermination()
 
 
-def log_ledger(name: str, more_columns: str) -> Table:
-    """A table of the logs that a stream has handled, with those of their columns that it needs."""
-    columns = f"id binary, received_date date, {more_columns}"
-    return Table(name, columns, key=("id",), cluster_by=("received_date", "id"))
+def log_ledger(name: str, more_columns: str, dated_by: str = "received_date") -> Table:
+    """A table of the logs that a stream has handled, with the columns it needs, laid out by one of their dates."""
+    columns = f"id binary, {dated_by} date, {more_columns}"
+    return Table(name, columns, key=("id",), cluster_by=(dated_by, "id"), options=SMALL_PAGES)
 
 
 def first_sightings(logs: DataFrame, store: Store, *ledgers: Table) -> DataFrame:
-    """Those of the logs that none of the ledgers holds, once each and with just the ledgers' columns.
+    """Those of the logs that none of the ledgers holds, once each, in date order and with just the ledgers' columns.
 
-    A log's copies share its ``received_at``, so only the files of those days are read. The ledgers hold it as a
-    date, because Spark cannot skip Parquet row groups by a zone-less time.
+    A log's copies share its dates, so only those days of the ledgers are read. They hold dates, not times, because
+    Spark cannot skip Parquet row groups by a zone-less time.
     """
-    dated = logs.withColumn("received_date", calendar_date(F.col("received_at")))
-    kept = {name for ledger in ledgers for name in ledger.schema.names}
+    dated = logs.withColumns({name: calendar_date(F.col(time)) for name, time in _LOG_DATES.items()})
+    kept, day = {name for ledger in ledgers for name in ledger.schema.names}, ledgers[0].cluster_by[0]
     new = dated.selectExpr(*(name for name in dated.columns if name in kept)).distinct()
-    if not any(map(store.has, ledgers)):
-        return new
-    days = F.col("received_date").between(*dated.selectExpr("min(received_date)", "max(received_date)").first())
-    return new.join(union_all(store.read(ledger).filter(days).select("id") for ledger in ledgers), "id", "left_anti")
+    if any(map(store.has, ledgers)):
+        is_near = touches(days_of(dated, day), day)
+        new = new.join(union_all(store.read(table).filter(is_near).select("id") for table in ledgers), "id", "left_anti")
+    return new.sortWithinPartitions(day)
+
+
+def days_of(rows: DataFrame, first: str, last: str | None = None, margin: int = 0) -> list[int]:
+    """The days since 1970 that the rows' dates, or ranges of dates, lie on or near. The calendar bounds their number."""
+    spans = rows.selectExpr(f"unix_date({first}) - {margin} AS low", f"unix_date({last or first}) + {margin} AS high")
+    return sorted(day for (day,) in spans.selectExpr("explode(sequence(low, high))").distinct().collect())
+
+
+def touches(days: Sequence[int], first: str, last: str | None = None) -> str:
+    """A condition that Parquet can skip by: a row's date, or range of dates, includes one of the sorted ``days``."""
+    runs = ([day for _, day in run] for _, run in groupby(enumerate(days), lambda entry: entry[1] - entry[0]))
+    overlaps = f"{last or first} >= date_from_unix_date({{}}) AND {first} <= date_from_unix_date({{}})"
+    return " OR ".join(overlaps.format(run[0], run[-1]) for run in runs) or "false"
 
 
-def _in_enough_files(store: Store, source_dir: str, name: str, batches: int) -> tuple[str, int]:
-    """A folder with the rows of a source table, and its number of files.
+def _feed_with_new_files(store: Store, source_dir: str, name: str, batches: int) -> DataFrame:
+    """The store's feed of a source table, after the rows of the table's new files have been added to it.
 
-    A table of enough files is streamed where it lies. Any other is cut into files inside the store, and again
-    whenever it has grown; the jobs know the rows that they have handled before.
+    Spark's file source knows a file by its path alone, so it would miss one that is delivered again with other
+    rows. Here a file is known by path, size and modification time. The jobs know the rows that they have handled.
     """
-    rows = Sources.parquet(store.spark, source_dir).table(name)
-    if (files := len(rows.inputFiles())) >= max(batches, 2):
-        return table_path(source_dir, name), files
-    count = rows.count()
-    feed = Table(f"{name}_feed", SCHEMAS[name], options={"maxRecordsPerFile": str(math.ceil(count / batches))})
-    if store.note(feed.name) != count:
-        store.commit(feed.replace(rows), notes={feed.name: count})
-    return store.folders(feed)[0], len(store.read(feed).inputFiles())
+    spark, ledger = store.spark, Table(f"{name}_deliveries", "delivery bigint, path string", key=("delivery",))
+    feed = Table(f"{name}_feed", SCHEMAS[name])
+    files = spark.read.format("binaryFile").load(table_path(source_dir, name))
+    # The driver holds the listing of the files anyway.
+    new = store.unseen(ledger, files.selectExpr(f"{_DELIVERY} AS delivery", "path")).collect()
+    if new or not store.has(feed):
+        is_new = f"{_DELIVERY} IN ({', '.join(f'{delivery}L' for delivery, _ in new) or 'NULL'})"
+        rows = Sources.parquet(spark, source_dir).table(name).filter(is_new)
+        in_batches = replace(feed, options={"maxRecordsPerFile": str(math.ceil(rows.count() / batches))})
+        store.commit(in_batches.append(rows), ledger.append(small_table(spark, new, ledger.columns)), check=False)
+    n_files = len(spark.read.schema(feed.columns).parquet(store.folders(feed)[-1]).inputFiles())
+    return read_feed(spark, name, f"{store.root}/{feed.name}/*", math.ceil(n_files / batches))

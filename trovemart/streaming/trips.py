@@ -2,7 +2,8 @@
 
 Time is cut into slots of the length of the pause, and a hunter's logs within one slot always belong to the same
 trip. So only slots and stored trips are put in order per hunter, never logs. Their number is bounded by the
-calendar, however many logs the hunter has, and a log finds its trip by its slot.
+calendar, however many logs the hunter has, and a log finds its trip by its slot. Logs and trips are laid out by
+date, and a batch reads only those on and next to its own dates.
 """
 
 from __future__ import annotations
@@ -16,18 +17,22 @@ from trovemart.operators.sizes import broadcast_if_small, sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
-from trovemart.streaming.runtime import first_sightings, log_ledger
+from trovemart.streaming.runtime import SMALL_PAGES, days_of, first_sightings, log_ledger, touches
 
 PAUSE_HOURS = 3
 _SLOT = ("hunter_id", "slot")
+_DATES = ("first_date", "last_date")
 
 TRIP_LOGS = log_ledger(
-    "trip_logs", "hunter_id binary, slot bigint, treasure_id binary, log_type int, log_time timestamp_ntz"
+    "trip_logs", "hunter_id binary, slot bigint, treasure_id binary, log_type int, log_time timestamp_ntz", "date"
 )
 TRIPS = Table(
     "trips",
-    "hunter_id binary, trip_start timestamp_ntz, trip_end timestamp_ntz, visits bigint, finds bigint, treasures bigint",
+    "hunter_id binary, trip_start timestamp_ntz, trip_end timestamp_ntz, visits bigint, finds bigint, "
+    "treasures bigint, first_date date, last_date date",
     key=("hunter_id", "trip_start"),
+    cluster_by=_DATES,
+    options=SMALL_PAGES,
 )
 
 
@@ -39,13 +44,15 @@ def trip_changes(store: Store, batch: DataFrame) -> list[Change]:
     slotted = batch.dropna(subset=["hunter_id", "log_time"]).withColumn("slot", _slot("log_time"))
     handled = store.stage(TRIP_LOGS, first_sightings(slotted, store, TRIP_LOGS))
     logs = handled.rows
-    pieces = materialize(_pieces_of_changed_trips(logs, store.read(TRIPS)))
+    nearby = store.read(TRIPS).filter(touches(days_of(logs, "date", margin=1), *_DATES))
+    pieces = materialize(_pieces_of_changed_trips(logs, nearby))
     absorbed = pieces.filter("slot IS NULL")
 
     members = lookup_join(logs, pieces.select(*_SLOT, "merged_start"), _SLOT)
     if store.has(TRIP_LOGS):
         spanned = absorbed.withColumn("slot", F.explode(F.sequence(_slot("trip_start"), _slot("trip_end"))))
-        earlier = lookup_join(store.read(TRIP_LOGS), sized(spanned.select(*_SLOT, "merged_start")), _SLOT)
+        stored = store.read(TRIP_LOGS).filter(touches(days_of(absorbed, "date(trip_start)", "date(trip_end)"), "date"))
+        earlier = lookup_join(stored, sized(spanned.select(*_SLOT, "merged_start")), _SLOT)
         members = members.unionByName(earlier)
     trips = members.groupBy("hunter_id", F.col("merged_start").alias("trip_start")).agg(
         F.max("log_time").alias("trip_end"),
@@ -53,7 +60,8 @@ def trip_changes(store: Store, batch: DataFrame) -> list[Change]:
         F.count_if(is_find()).alias("finds"),
         F.count_distinct("treasure_id").alias("treasures"),
     )
-    return [TRIPS.upsert(trips, removed=absorbed), handled]
+    dated = trips.selectExpr("*", "date(trip_start) AS first_date", "date(trip_end) AS last_date")
+    return [TRIPS.upsert(dated.sortWithinPartitions(*_DATES), removed=absorbed), handled]
 
 
 def _slot(time: str) -> Column:
