@@ -14,6 +14,8 @@ from tests.support.tables import day, ident, log, village
 from trovemart.plans.operations import database_sync
 from trovemart.sources.database import Database, IncompleteCopy
 from trovemart.sources.operational import SCHEMAS
+from trovemart.sources.store import Store
+from trovemart.warehouse.tables import STAR_TABLES
 
 SQL_TYPES = {"binary": "CHAR(16) FOR BIT DATA", "string": "VARCHAR(255)", "timestamp_ntz": "TIMESTAMP"}
 
@@ -84,15 +86,32 @@ def test_rows_that_a_retried_task_wrote_twice_are_never_published(spark, databas
     assert database.count("numbers") == (5 if repeats == 1 else 0)
 
 
-def test_a_second_sync_publishes_the_new_finds(spark, database, store):
+def test_later_syncs_move_only_what_changed_and_keep_old_addresses(spark, database, store):
+    def sync() -> dict:
+        moved = database_sync(spark, database.url, database.url, store.root, connections=2, weather_table="rain")
+        return dict(rows_of(moved.drop("step")))
+
     for name, rows in village().items():
         create(database, name)
         insert(database, name, rows)
-    counts = dict(rows_of(database_sync(spark, database.url, database.url, store.root, connections=2).drop("step")))
+    columns = f"id INT, city_id {SQL_TYPES['binary']}, log_time TIMESTAMP, amount_of_rain DECIMAL(5, 2)"
+    database.execute([f"CREATE TABLE rain ({columns})"])
+    insert(database, "rain", [(1, ident(1), day(2), 0.1), (2, ident(1), day(3), 0.09)])
+    counts = sync()
     assert (counts["treasure_log"], counts["user_dim"], counts["found_fact"]) == (12, 3, 9)
+    assert_rows(database.read("found_fact").groupBy("weather_key").count(), [(0, 1), (1, 1), (2, 7)])
 
     insert(database, "treasure_log", [log(13, day(13))])
-    database_sync(spark, database.url, database.url, store.root, connections=2)
+    counts = sync()
+    assert [counts[name] for name in ("treasure_log", "found_fact", "user_dim", "date_dim")] == [1, 1, 0, 0]
     newest = database.read("found_fact").filter("fact_key >= 10").select("log_id", "experience_level", "search_time")
     assert_rows(newest, [(ident(13), "Pirate", 600)])
     assert database.read("user_dim").agg(F.min("end_date")).first()[0] == datetime(2021, 1, 4, 11, 59, 59, 999_000)
+
+    insert(database, "treasure_log", [log(14, day(3.5), received=day(13))])
+    database.execute([f"UPDATE user_table SET city_city_id = X'{ident(2).hex()}'"])
+    assert sync()["treasure_log"] == 1
+    assert_rows(database.read("user_dim").select("city", "is_active"), [("A", False)] * 3 + [("B", True)])
+    for table in STAR_TABLES:
+        stored = Store(spark, store.root).read(table)
+        assert_rows(database.read(table.name).select(*stored.columns), rows_of(stored))

@@ -24,15 +24,19 @@ from trovemart.plans import (
 
 STATEMENTS = {
     warehouse.warehouse_build: warehouse_sql.WAREHOUSE_ROW_COUNTS,
+    warehouse.warehouse_refresh: warehouse_sql.REFRESHED_VERSIONS,
     warehouse.date_dim_load: warehouse_sql.DATE_DIM,
     warehouse.type_dim_load: warehouse_sql.TREASURES_PER_TYPE,
     warehouse.treasure_dim_load: warehouse_sql.TREASURE_DIM,
     warehouse.top_city_rain_requests: warehouse_sql.TOP_CITY_REQUESTS,
     warehouse.weather_history_load: warehouse_sql.WEATHER_HISTORY,
     warehouse.weather_backfill_requests: warehouse_sql.BACKFILL_REQUESTS,
+    warehouse.weather_backfill_load: warehouse_sql.BACKFILLED_WEATHER,
     warehouse.user_dim_load: warehouse_sql.USER_VERSIONS,
     warehouse.user_dim_named_users: warehouse_sql.NAMED_USER_VERSIONS,
     warehouse.user_dim_reload: warehouse_sql.REPLAYED_USER_VERSIONS,
+    warehouse.user_dim_named_rerun: warehouse_sql.REPLAYED_NAMED_VERSIONS,
+    warehouse.user_dim_audit: warehouse_sql.VERSION_AUDIT,
     warehouse.user_dim_merge: warehouse_sql.MERGED_USER_VERSIONS,
     warehouse.user_dim_overwrite_address: warehouse_sql.OVERWRITTEN_USER_VERSIONS,
     warehouse.user_dim_full_history: warehouse_sql.USER_HISTORY,

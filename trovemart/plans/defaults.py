@@ -3,3 +3,4 @@
 FIRST_NAME, LAST_NAME = "Ilvane", "Torquessith"
 FULL_NAME = f"{FIRST_NAME} {LAST_NAME}"
 CITY_NAME, COUNTRY_CODE = "Velmorath", "XA"
+OTHER_CITY_NAME = "Tessukai"

@@ -34,10 +34,16 @@ def database_sync(
     store_dir: str | None = None,
     connections: int = 8,
     weather_url: str | None = None,
+    weather_table: str | None = None,
+    as_of: str | None = None,
 ) -> DataFrame:
-    """Extract the operational tables from one database in parallel, and write the warehouse to another."""
+    """Extract the operational tables from one database in parallel, and write the warehouse to another.
+
+    With the same ``store_dir`` again, only new logs are extracted and only changed rows are written. Rain comes from
+    ``weather_url``, or from the source's ``weather_table``.
+    """
     source, target = (Database(spark, url, connections) for url in (source_url, target_url))
-    return sync_warehouse(source, target, Store(spark, store_dir), web_service(weather_url))
+    return sync_warehouse(source, target, Store(spark, store_dir), web_service(weather_url), weather_table, as_of)
 
 
 def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trovemart.functions.calendar import instant
 from trovemart.functions.text import readable_ids
-from trovemart.plans.defaults import CITY_NAME, COUNTRY_CODE, FIRST_NAME, LAST_NAME
+from trovemart.plans.defaults import CITY_NAME, COUNTRY_CODE, FIRST_NAME, LAST_NAME, OTHER_CITY_NAME
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import web_service
+from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.warehouse import (
+    audit,
+    backfill,
     build,
+    chains,
     dimensions,
     facts,
     history,
@@ -39,12 +44,39 @@ def warehouse_build(
     return build.row_counts({table.name: store.read(table) for table in tables.STAR_TABLES})
 
 
+def warehouse_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    as_of: str = "2022-04-01",
+    catch_up: str = "2021-01-01,2021-07-01",
+    weather_url: str | None = None,
+) -> DataFrame:
+    """Refresh calendar, weather, users and facts as of a time, keeping old addresses, and count each version's facts.
+
+    ``catch_up`` lists the times of earlier runs. Those that the store has not got past are made up for first, each
+    with the logs and moves that were known then.
+    """
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    reached = max(store.note(tables.RECEIVED_THROUGH) or "", store.note(tables.USERS_SEEN_AT) or "")
+    runs = [(time, sources.received_before(time)) for time in sorted(catch_up.split(",")) if reached < time < as_of]
+    for time, known in [*runs, (as_of, sources)]:
+        moves.apply_moves(known.replacing(user_move=known.user_move.filter(F.col("moved_at") < instant(time))), store)
+        refresh.refresh_warehouse(moves.with_present_users(known, store), store, web_service(weather_url), time)
+    counts = F.count("*").alias("facts"), F.count_if(F.col("weather_key") == 0).alias("rain_facts")
+    per_version = store.read(tables.FOUND_FACT).groupBy("user_key").agg(*counts)
+    versions = store.read(tables.USER_DIM).join(per_version, "user_key", "left").fillna(0)
+    columns = ("experience_level", "valid_from", "end_date", "city", "country", "is_active", "facts", "rain_facts")
+    return readable_ids(versions.select("user_id", *columns))
+
+
 def date_dim_load(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, end: str = dimensions.CALENDAR_END
 ) -> DataFrame:
     """Load the calendar, from the first recorded session through ``end``."""
     store = Store(spark, store_dir)
-    dimensions.load_date_dimension(Sources.parquet(spark, source_dir), store, end)
+    logs = Sources.parquet(spark, source_dir).treasure_log
+    dimensions.load_date_dimension(store, dimensions.date_dimension(logs, end))
     return store.read(tables.DATE_DIM)
 
 
@@ -81,10 +113,17 @@ def weather_backfill_requests(spark: SparkSession, source_dir: str) -> DataFrame
     return readable_ids(weather.backfill_requests(Sources.parquet(spark, source_dir)).drop(*weather.PLACE))
 
 
+def weather_backfill_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Extend the stored weather to every city, and give the loaded facts their weather from it."""
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    build.build_warehouse(sources, store)
+    return readable_ids(backfill.backfill_weather(sources, store))
+
+
 def user_dim_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the user dimension, with a version for each experience level that a hunter reached."""
     store = Store(spark, store_dir)
-    users.load_user_dimension(Sources.parquet(spark, source_dir), store)
+    chains.restate_user_dimension(Sources.parquet(spark, source_dir), store)
     return readable_ids(store.read(tables.USER_DIM).drop("load_no"))
 
 
@@ -96,8 +135,8 @@ def user_dim_named_users(
     last_name: str = LAST_NAME,
 ) -> DataFrame:
     """Load the user dimension for only the users of one name, as a quick targeted run."""
-    store = Store(spark, store_dir)
-    users.load_user_dimension(Sources.parquet(spark, source_dir), store, (first_name, last_name))
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    chains.restate_user_dimension(users.only_users_named(sources, first_name, last_name), store)
     named = store.read(tables.USER_DIM).filter(users.is_named(first_name, last_name))
     return readable_ids(named.drop("user_key", "load_no"))
 
@@ -105,10 +144,37 @@ def user_dim_named_users(
 def user_dim_reload(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the user load again after users moved, replaying their levels under the new address."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    _ensure_user_dimension(sources, store)
-    user_changes.replay_user_dimension(moves.after_moves(sources), store)
-    versions = store.read(tables.USER_DIM)
-    return readable_ids(versions.select("user_id", "load_no", *versions.drop("user_key", "user_id", "load_no").columns))
+    _load_and_replay(sources, store)
+    return _versions_by_load(store)
+
+
+def user_dim_named_rerun(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    first_name: str = FIRST_NAME,
+    last_name: str = LAST_NAME,
+    city_name: str = OTHER_CITY_NAME,
+) -> DataFrame:
+    """Move the users of one name to a city and rerun the user load for them alone, keeping their old address."""
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    users.load_user_dimension(sources, store)
+    moves.apply_moves(sources, store)
+    moves.move_users(sources, store, users.is_named(first_name, last_name), F.col("city_name") == city_name)
+    named = users.only_users_named(moves.with_present_users(sources, store), first_name, last_name)
+    user_changes.replay_user_dimension(named, store)
+    return _versions_by_load(store)
+
+
+def user_dim_audit(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count each user's overlapping and backward versions, and the finds that a fact load would lose or double.
+
+    An empty store first gets the dimension that a reload leaves.
+    """
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    if not store.has(tables.USER_DIM):
+        _load_and_replay(sources, store)
+    return readable_ids(audit.audit_versions(store.read(tables.USER_DIM), sources.treasure_log))
 
 
 def user_dim_merge(
@@ -117,14 +183,21 @@ def user_dim_merge(
     store_dir: str | None = None,
     first_load_before: str = "2021-01-01",
     as_of: str = "2022-04-01",
+    first_name: str | None = None,
+    last_name: str | None = None,
 ) -> DataFrame:
     """Merge new finds, and moves as of ``as_of``, into the user dimension without overlapping versions.
 
-    An empty store first gets the dimension of the logs that arrived before ``first_load_before``.
+    With both names, only those users are merged. An empty store first gets the dimension of the logs that arrived
+    before ``first_load_before``.
     """
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    _ensure_user_dimension(sources.received_before(first_load_before), store)
-    user_changes.merge_user_dimension(moves.after_moves(sources), store, as_of)
+    if (first_name is None) != (last_name is None):
+        raise ValueError("Give both names or neither.")
+    users.load_user_dimension(sources.received_before(first_load_before), store)
+    present = moves.with_present_users(sources, store)
+    chosen = present if first_name is None else users.only_users_named(present, first_name, last_name)
+    user_changes.merge_user_dimension(chosen, store, as_of)
     versions = user_changes.with_version_numbers(store.read(tables.USER_DIM))
     return readable_ids(versions.select("user_id", "version_no", "city", "country", "experience_level", *_VALIDITY))
 
@@ -132,10 +205,10 @@ def user_dim_merge(
 def user_dim_overwrite_address(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Correct the address on each user's active version in place, and show which versions that changed."""
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    _ensure_user_dimension(sources, store)
+    users.load_user_dimension(sources, store)
     address = F.struct(*user_changes.ADDRESS)
     before = store.read(tables.USER_DIM).select("user_key", address.alias("before"))
-    user_changes.overwrite_addresses(moves.after_moves(sources), store)
+    user_changes.overwrite_addresses(moves.with_present_users(sources, store), store)
     versions = store.read(tables.USER_DIM).join(before, "user_key")
     overwritten = (address != F.col("before")).alias("overwritten")
     return readable_ids(versions.select("user_id", "experience_level", "city", "country", *_VALIDITY, overwritten))
@@ -177,9 +250,15 @@ def running_find_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def found_fact_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load one fact per find, after the dimensions that it points to, and quarantine the other finds."""
-    store = Store(spark, store_dir)
-    build.build_warehouse(Sources.parquet(spark, source_dir), store)
+    """Load one fact per find, after the dimensions that it points to, and quarantine the other finds.
+
+    In a store that holds earlier loads, all finds are resolved again and only what differs is written.
+    """
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    if store.version:
+        refresh.refresh_warehouse(sources, store, in_full=True)
+    else:
+        build.build_warehouse(sources, store)
     return readable_ids(store.read(tables.FOUND_FACT).drop("fact_key", "user_key"))
 
 
@@ -204,7 +283,7 @@ def found_fact_increment(
     An empty store first gets the warehouse of the logs that arrived before ``first_load_before``.
     """
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
-    first_load = sources if store.note(build.RECEIVED_THROUGH) else sources.received_before(first_load_before)
+    first_load = sources if store.note(tables.RECEIVED_THROUGH) else sources.received_before(first_load_before)
     build.build_warehouse(first_load, store, web_service(weather_url))
     refresh.refresh_warehouse(sources, store, web_service(weather_url))
     return readable_ids(refresh.latest_fact_changes(store))
@@ -233,6 +312,12 @@ def _stored_homes(sources: Sources, store: Store) -> DataFrame:
     return readable_ids(both.selectExpr("id AS user_id", "first_name", "last_name", "city_city_id AS city_id", changed))
 
 
-def _ensure_user_dimension(sources: Sources, store: Store) -> None:
-    if not store.has(tables.USER_DIM):
-        users.load_user_dimension(sources, store)
+def _load_and_replay(sources: Sources, store: Store) -> None:
+    levels = materialize(users.level_versions(sources.treasure_log))
+    users.load_user_dimension(sources, store, levels)
+    user_changes.replay_user_dimension(moves.with_present_users(sources, store), store, levels)
+
+
+def _versions_by_load(store: Store) -> DataFrame:
+    versions = store.read(tables.USER_DIM)
+    return readable_ids(versions.select("user_id", "load_no", *versions.drop("user_key", "user_id", "load_no").columns))

@@ -184,11 +184,14 @@ USER_VERSIONS = f"SELECT * EXCLUDE (n) REPLACE (hex(user_id) AS user_id) FROM {v
 
 NAMED_USER_VERSIONS = f"{USER_VERSIONS} WHERE first_name = 'Ilvane' AND last_name = 'Torquessith'"
 
-REPLAYED_USER_VERSIONS = f"""
+
+def replayed(users: str) -> str:
+    """The dimension after a second load over some users."""
+    return f"""
     WITH stored AS {versions()},
     unknown AS (
         SELECT c.*, c.n = min(c.n) OVER (PARTITION BY c.user_id) AS is_first
-        FROM {versions(users=MOVED_USERS)} c
+        FROM {versions(users=users)} c
         ANTI JOIN stored USING (user_id, first_name, last_name, city, country, experience_level, is_dedicator)),
     added AS (
         SELECT * EXCLUDE (is_first) FROM unknown c
@@ -201,6 +204,71 @@ REPLAYED_USER_VERSIONS = f"""
     FROM (SELECT *, 1 AS load_no FROM stored UNION ALL SELECT *, 2 FROM added)
     WINDOW later AS (PARTITION BY user_id ORDER BY load_no, n)"""
 
+
+REPLAYED_USER_VERSIONS = replayed(MOVED_USERS)
+
+REPLAYED_NAMED_VERSIONS = replayed(f"""(
+    SELECT * REPLACE (coalesce((SELECT min(city_id) FROM city WHERE city_name = 'Tessukai'), city_city_id)
+                      AS city_city_id)
+    FROM {MOVED_USERS} WHERE first_name = 'Ilvane' AND last_name = 'Torquessith')""")
+
+VERSION_AUDIT = f"""
+    WITH v AS (SELECT *, coalesce(end_date, 'infinity') AS until FROM ({REPLAYED_USER_VERSIONS})),
+    held AS (
+        SELECT user_id, count(*) FILTER (valid_from < log_time AND log_time < until) AS holders
+        FROM {NUMBERED_FINDS} f JOIN v ON v.user_id = hex(f.hunter_id) GROUP BY user_id, id)
+    SELECT user_id, count(*)::INT AS versions, count(*) FILTER (until <= valid_from)::INT AS backward_versions,
+           (SELECT count(*)::INT FROM v a JOIN v b USING (user_id)
+            WHERE a.user_id = v.user_id AND greatest(a.valid_from, b.valid_from) < least(a.until, b.until)
+              AND (a.load_no, a.experience_level) < (b.load_no, b.experience_level)) AS overlapping_pairs,
+           (SELECT count(*) FROM held h WHERE h.user_id = v.user_id) AS finds,
+           (SELECT count(*) FROM held h WHERE h.user_id = v.user_id AND holders = 0) AS lost_finds,
+           (SELECT count(*) FROM held h WHERE h.user_id = v.user_id AND holders > 1) AS doubled_finds
+    FROM v GROUP BY user_id"""
+
+
+def addresses_seen(day: str, logs: str) -> str:
+    """Where a run on some day sees the users who have a find among some logs."""
+    users = f"""(
+        SELECT u.* REPLACE (coalesce(m.city_id, u.city_city_id) AS city_city_id) FROM user_table u
+        LEFT JOIN (SELECT user_id, arg_max(city_id, moved_at) AS city_id FROM {MOVES}
+                   WHERE moved_at < TIMESTAMP '{day}' GROUP BY user_id) m ON m.user_id = u.id)"""
+    return f"""SELECT user_id, TIMESTAMP '{day}' AS seen_at, [city, country] AS address
+               FROM {versions(logs, users)} WHERE is_active"""
+
+
+REFRESHED_VERSIONS = f"""
+    WITH seen AS (
+        {addresses_seen("2021-01-01", received_before("2021-01-01"))}
+        UNION ALL {addresses_seen("2021-07-01", received_before("2021-07-01"))}
+        UNION ALL {addresses_seen("2022-04-01", "treasure_log")}),
+    levels AS (
+        SELECT hunter_id AS user_id, total_found AS n, log_time AS valid_from FROM {NUMBERED_FINDS}
+        WHERE total_found IN (1, 4, 11)),
+    moves AS (FROM seen QUALIFY address IS DISTINCT FROM
+              coalesce(lag(address) OVER (PARTITION BY user_id ORDER BY seen_at), address)),
+    starts AS (
+        FROM levels UNION SELECT user_id, max(n), seen_at FROM moves JOIN levels USING (user_id)
+        WHERE valid_from <= seen_at GROUP BY user_id, seen_at),
+    housed AS (
+        SELECT user_id, n, valid_from,
+               coalesce(arg_max(address, seen_at) FILTER (seen_at <= valid_from), arg_min(address, seen_at)) AS address
+        FROM starts JOIN seen USING (user_id) GROUP BY ALL),
+    chains AS (
+        SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, n) - INTERVAL 1 MILLISECOND
+                  AS end_date FROM housed)
+    SELECT hex(user_id) AS user_id, {level_of("n")} AS experience_level, valid_from, end_date, address[1] AS city,
+           address[2] AS country, end_date IS NULL AS is_active, count(log_id) AS facts,
+           count(*) FILTER (weather_key = 0) AS rain_facts
+    FROM chains v LEFT JOIN (FROM {measured_finds()} WHERE {_COMPLETE}) f ON {_STRICTLY_INSIDE} GROUP BY ALL"""
+
+BACKFILLED_WEATHER = f"""
+    SELECT * EXCLUDE (loaded), weather_key != loaded AS changed
+    FROM (SELECT hex(log_id) AS log_id, amount_of_rain, f.weather_key AS loaded,
+                 CASE WHEN amount_of_rain >= 0.1 THEN 0 WHEN amount_of_rain < 0.1 THEN 1 ELSE 2 END AS weather_key
+          FROM {facts()} f JOIN treasure t ON t.id = f.treasure_id
+          LEFT JOIN {READINGS} r ON r.city_id = t.city_city_id AND r.log_time = date_trunc('hour', f.log_time))"""
+
 MERGED_USER_VERSIONS = f"""
     WITH stored AS {versions(received_before("2021-01-01"))},
     candidates AS {versions(users=MOVED_USERS)},

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,9 @@ SETTINGS_PREFIX = "spark.trovemart.jdbc."
 # How bytes are written in SQL: the standard way, and the databases that have their own.
 STANDARD_BINARY_LITERAL = "X'{}'"
 BINARY_LITERALS = {"sqlserver": "0x{}", "postgresql": "decode('{}', 'hex')", "oracle": "HEXTORAW('{}')"}
+# The same for the type of an id column.
+STANDARD_BINARY_TYPE = "VARBINARY(64)"
+BINARY_TYPES = {"derby": "VARCHAR(64) FOR BIT DATA", "postgresql": "BYTEA", "oracle": "RAW(64)"}
 ROWS_PER_ROUND_TRIP = 10_000
 WRITE_ATTEMPTS = 3
 
@@ -25,6 +31,15 @@ class IncompleteCopy(RuntimeError):
     """A table that was written to the database does not hold the expected number of rows."""
 
 
+@dataclass(frozen=True)
+class Delta:
+    """The rows to insert or update in a table, and the keys to delete from it."""
+
+    key: Sequence[str]
+    written: DataFrame
+    deleted: DataFrame
+
+
 @dataclass(frozen=True)
 class Database:
     """The database at a JDBC ``url``. No table is read or written with more than ``connections`` at a time."""
@@ -33,38 +48,53 @@ class Database:
     url: str = field(repr=False)
     connections: int = 8
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+    def read(self, table: str, split_by: str | None = None, since: tuple[str, str] | None = None) -> DataFrame:
         """A table, or a query in brackets with an alias. Times stay zone-less.
 
-        ``split_by`` names a column of 16-byte ids, and each connection then reads one range of them.
+        ``split_by`` names a column of 16-byte ids, and each connection then reads one range of them. ``since`` is a
+        column and a time, before which the database is to leave out rows.
         """
-        ranges = self._id_ranges(split_by) if split_by and self.connections > 1 else None
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options())
+        ranges = self._id_ranges(split_by) if split_by and self.connections > 1 else ["1 = 1"]
+        recent = f" AND {since[0]} >= {{ts '{datetime.fromisoformat(since[1])}'}}" if since else ""
+        predicates = [f"({ids}){recent}" for ids in ranges]
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
         return int(self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the rows of all the tables together, creating absent ones. List parents before children.
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace the rows of all the tables together, creating absent ones, and count them. List parents first.
 
         Executors fill new staging tables, and one transaction then moves the rows over. So readers never see a
         part of a load, and the tables keep their indexes, constraints and grants.
         """
-        suffix = uuid.uuid4().hex[:8]
-        staging = {name: f"{name}_{suffix}" for name in tables}
-        created = []
-        try:
-            for name, rows in tables.items():
-                self._write(rows.limit(0), name, "ignore")
-                self._write(rows.limit(0), staging[name], "errorifexists")
-                created.append(staging[name])
-            concurrently(self.spark, *(partial(self._fill, staging[name], rows) for name, rows in tables.items()))
+        for name, rows in tables.items():
+            self._create(name, rows)
+        with self._staged(tables) as (staging, counts):
             emptying = [f"DELETE FROM {name}" for name in reversed(tables)]
-            self.execute([*emptying, *(f"INSERT INTO {name} SELECT * FROM {staging[name]}" for name in tables)])
-        finally:
-            if created:
-                self.execute(f"DROP TABLE {name}" for name in created)
+            self.execute([*emptying, *(self._insert(name, staging[name], tables[name].columns) for name in tables)])
+        return counts
+
+    def update(self, deltas: Mapping[str, Delta]) -> dict[str, int]:
+        """Carry out changes to existing tables in the same way, and count the rows that are written or deleted."""
+        parts = {(name, part): getattr(deltas[name], part) for name in deltas for part in ("written", "deleted")}
+        with self._staged(parts) as (staging, counts):
+            writing, deleting = [], []
+            for name, delta in deltas.items():
+                own, new = self._column_names(name), staging[name, "written"]
+                same_key = " AND ".join(f"s.{self._quoted(key)} = {name}.{own[key]}" for key in delta.key)
+                values = [column for column in delta.written.columns if column not in delta.key]
+                assignments = ", ".join(f"{own[c]} = (SELECT s.{self._quoted(c)} FROM {new} s WHERE {same_key})" for c in values)
+                insert = self._insert(name, new, delta.written.columns)
+                if counts[name, "written"]:
+                    writing.append(f"UPDATE {name} SET {assignments} WHERE EXISTS (SELECT 1 FROM {new} s WHERE {same_key})")
+                    writing.append(f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {name} WHERE {same_key})")
+                if counts[name, "deleted"]:
+                    gone = staging[name, "deleted"]
+                    deleting.append(f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {gone} s WHERE {same_key})")
+            self.execute([*writing, *reversed(deleting)])
+        return {name: counts[name, "written"] + counts[name, "deleted"] for name in deltas}
 
     def execute(self, statements: Iterable[str]) -> None:
         """Run some statements as one transaction."""
@@ -82,13 +112,46 @@ class Database:
             connection.rollback()
             connection.close()
 
-    def _fill(self, staging: str, rows: DataFrame) -> None:
+    @contextmanager
+    def _staged(self, parts: Mapping[Any, DataFrame]) -> Iterator[tuple[dict[Any, str], dict[Any, int]]]:
+        """Copy frames into new tables that last for the block, and give their names and numbers of rows."""
+        names: dict[Any, str] = {}
+        try:
+            for part, rows in parts.items():
+                self._create(name := f"staging_{uuid.uuid4().hex[:12]}", rows)
+                names[part] = name
+            counts = concurrently(self.spark, *(partial(self._fill, names[part], rows) for part, rows in parts.items()))
+            yield names, dict(zip(parts, counts))
+        finally:
+            self.execute(f"DROP TABLE {name}" for name in names.values())
+
+    def _create(self, table: str, rows: DataFrame) -> None:
+        """Create a table if it is absent. Spark would make ids large objects, which a database cannot compare."""
+        id_type = BINARY_TYPES.get(self.url.split(":")[1], STANDARD_BINARY_TYPE)
+        ids = [name for name, kind in rows.dtypes if kind == "binary"]
+        others = rows.drop(*ids) if len(ids) < len(rows.columns) else rows.selectExpr("int(NULL) AS filler")
+        self._write(others.limit(0), table, "ignore")
+        missing = [name for name in ids if name not in self._column_names(table)]
+        self.execute(f"ALTER TABLE {table} ADD {self._quoted(name)} {id_type}" for name in missing)
+
+    def _insert(self, table: str, staging: str, columns: Sequence[str]) -> str:
+        targets, values = map(self._column_names(table).get, columns), (f"s.{self._quoted(name)}" for name in columns)
+        return f"INSERT INTO {table} ({', '.join(targets)}) SELECT {', '.join(values)} FROM {staging} s"
+
+    def _column_names(self, table: str) -> dict[str, str]:
+        """A table's columns as SQL has to spell them, by their names in lower case."""
+        return {name.lower(): self._quoted(name) for name in self.read(table).columns}
+
+    def _quoted(self, name: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+
+    def _fill(self, staging: str, rows: DataFrame) -> int:
         """A task whose executor is lost just after it commits writes its rows again, which the count reveals."""
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
             self._write(rows.coalesce(self.connections), staging, "append")
             if (found := self.count(staging)) == expected:
-                return
+                return found
             self.execute([f"DELETE FROM {staging}"])
         raise IncompleteCopy(f"{staging} got {found} rows instead of {expected}")
 

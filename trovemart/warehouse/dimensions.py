@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import calendar_date, calendar_parts, date_key
+from trovemart.functions.calendar import calendar_parts, date_key
 from trovemart.functions.classes import TYPE_ATTRIBUTES, WEATHER_LABELS, type_key
 from trovemart.functions.text import text_length
 from trovemart.operators.frames import top_per_group
@@ -13,17 +15,22 @@ from trovemart.operators.sizes import broadcast_if_small
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Change, Store
-from trovemart.warehouse.tables import DATE_DIM, RAIN_DIM, TREASURE_DIM, TYPE_DIM
+from trovemart.warehouse.logs import FIRST_DAY
+from trovemart.warehouse.tables import DATE_DIM, FACTS_OUTDATED, RAIN_DIM, TREASURE_DIM, TYPE_DIM
 
 CALENDAR_END = "2040-01-01"
 
 
 def date_dimension(logs: DataFrame, end: str = CALENDAR_END) -> DataFrame:
     """One row per day from the first session of any log through ``end``."""
-    last = F.lit(end).cast("date")
-    start = logs.agg(calendar_date(F.min("session_start")).alias("first")).filter(F.col("first") <= last)
-    days = start.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date(last))).alias("number"))
-    day = F.date_from_unix_date("number")
+    return calendar_from(logs.sparkSession, logs.selectExpr(FIRST_DAY).first()[0], end)
+
+
+def calendar_from(spark: SparkSession, first_day: int | None, end: str = CALENDAR_END) -> DataFrame:
+    """One row per day from ``first_day``, counted from 1970, through ``end``; none without a first day."""
+    stop = (date.fromisoformat(end) - date(1970, 1, 1)).days + 1
+    days = spark.range(stop if first_day is None else min(first_day, stop), stop, numPartitions=1).toDF("number")
+    day = F.date_from_unix_date(F.col("number").cast("int"))
     return days.select(date_key(day).alias("date_key"), day.alias("date")).withColumns(
         calendar_parts(F.col("date"))
     )
@@ -103,9 +110,9 @@ def treasure_dimension(sources: Sources) -> DataFrame:
     return TREASURE_DIM.conform(placed.fillna({"stage_count": 0, "regular": False}))
 
 
-def load_date_dimension(sources: Sources, store: Store, end: str = CALENDAR_END) -> None:
-    """Store the days that the calendar lacks."""
-    store.commit(DATE_DIM.append(store.unseen(DATE_DIM, date_dimension(sources.treasure_log, end))))
+def load_date_dimension(store: Store, days: DataFrame) -> None:
+    """Store those of the days that the calendar lacks."""
+    store.commit(DATE_DIM.append(store.unseen(DATE_DIM, days)), notes={FACTS_OUTDATED: True})
 
 
 def rain_dimension_seed(store: Store) -> list[Change]:

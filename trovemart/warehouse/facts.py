@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import calendar_date, seconds_between
 from trovemart.functions.classes import weather_key
+from trovemart.operators.differences import differences, with_surrogate_keys
 from trovemart.operators.frames import concurrently
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.ordered import as_of_join
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import distinct_lookup_join, lookup_join
 from trovemart.sources.operational import Sources
-from trovemart.sources.scratch import materialize
+from trovemart.sources.scratch import materialize_measured
 from trovemart.sources.store import Change, Store, Table
 from trovemart.warehouse import tables
-from trovemart.warehouse.dimensions import date_dimension, treasure_measures
-from trovemart.warehouse.logs import found_logs
+from trovemart.warehouse.dimensions import calendar_from, treasure_measures
+from trovemart.warehouse.logs import FIRST_DAY, found_logs, profile_logs
 from trovemart.warehouse.users import user_versions
 from trovemart.warehouse.weather import weather_history, with_rain
 
@@ -53,13 +54,15 @@ class Lookups:
     @classmethod
     def derived(cls, sources: Sources, with_weather: bool = True) -> Lookups:
         """Computed from the sources on the fly."""
+        spark = sources.treasure_log.sparkSession
+        days = calendar_from(spark, *profile_logs(sources.treasure_log, FIRST_DAY))
         versions, treasures, weather = concurrently(
-            sources.treasure_log.sparkSession,
+            spark,
             lambda: sized(user_versions(sources).select(*_VERSION)),
             lambda: sized(treasure_measures(sources)),
             lambda: weather_history(sources) if with_weather else None,
         )
-        return cls(date_dimension(sources.treasure_log), versions, treasures, weather)
+        return cls(days, versions, treasures, weather)
 
     @classmethod
     def stored(cls, sources: Sources, store: Store, versions: Table = tables.USER_DIM) -> Lookups:
@@ -114,20 +117,36 @@ def fact_appends(store: Store, resolved: DataFrame, versions: DataFrame, facts:
     return [facts.append(accepted(keyed)), rejects.append(rejected(keyed, versions))]
 
 
+def fact_differences(
+    store: Store, resolved: DataFrame, versions: DataFrame, facts: Table, rejects: Table
+) -> tuple[DataFrame, DataFrame]:
+    """How some resolved finds differ from their stored facts, with fact keys, and from their stored rejects.
+
+    The calendar never loses a day, so a stored fact has its find's date, and only those dates are read.
+    """
+    resolved, *dates = materialize_measured(resolved, F.min("date_key"), F.max("date_key"))
+
+    def compare(stored: DataFrame, target: DataFrame) -> DataFrame:
+        return differences(stored.join(resolved, "log_id", "left_semi"), target, ["log_id"])
+
+    changes = compare(store.read(facts).filter(F.col("date_key").between(*map(F.lit, dates))), accepted(resolved))
+    keyed = with_surrogate_keys(changes, "fact_key", store.highest(facts, "fact_key"))
+    return keyed, compare(store.read(rejects), rejected(resolved, versions))
+
+
 def load_found_facts(sources: Sources, store: Store) -> None:
-    """Store every find that is not stored yet, as a fact or as a reject. The dimensions must be loaded."""
-    facts, rejects = tables.FOUND_FACT, tables.FOUND_FACT_REJECTS
+    """Store every find as a fact or as a reject, and repair those stored before. The dimensions must be loaded."""
     lookups = Lookups.stored(sources, store)
-    resolved = resolve_finds(_not_stored(sources.treasure_log, store, facts, rejects), lookups)
-    store.commit(*fact_appends(store, resolved, lookups.versions, facts, rejects))
+    resolved = resolve_finds(sources.treasure_log, lookups)
+    changes = _fact_changes(store, resolved, lookups.versions, tables.FOUND_FACT, tables.FOUND_FACT_REJECTS)
+    store.commit(*changes, notes={tables.FACTS_OUTDATED: False})
 
 
 def load_all_finds_facts(sources: Sources, store: Store) -> None:
     """As :func:`load_found_facts`, but against the user history, so that no find is lost between versions."""
-    facts, rejects = tables.ALL_FINDS_FACT, tables.ALL_FINDS_REJECTS
     lookups = Lookups.stored(sources, store, tables.USER_HISTORY)
-    resolved = resolve_all_finds(_not_stored(sources.treasure_log, store, facts, rejects), lookups)
-    store.commit(*fact_appends(store, resolved, lookups.versions, facts, rejects))
+    resolved = resolve_all_finds(sources.treasure_log, lookups)
+    store.commit(*_fact_changes(store, resolved, lookups.versions, tables.ALL_FINDS_FACT, tables.ALL_FINDS_REJECTS))
 
 
 def quarantine_finds(sources: Sources, store: Store) -> None:
@@ -155,8 +174,8 @@ def _with_keys_and_measures(finds: DataFrame, logs: DataFrame, lookups: Lookups)
     return dated.drop(*used_up).withColumnRenamed("hunter_id", "user_id")
 
 
-def _not_stored(logs: DataFrame, store: Store, facts: Table, rejects: Table) -> DataFrame:
+def _fact_changes(store: Store, resolved: DataFrame, versions: DataFrame, facts: Table, rejects: Table) -> list[Change]:
     if not store.has(facts):
-        return logs
-    stored = store.read(facts).select("log_id").union(store.read(rejects).select("log_id"))
-    return materialize(lookup_join(found_logs(logs), stored.toDF("id"), "id", "left_anti"))
+        return fact_appends(store, resolved, versions, facts, rejects)
+    fact_changes, reject_changes = fact_differences(store, resolved, versions, facts, rejects)
+    return [facts.apply(fact_changes), rejects.apply(reject_changes)]

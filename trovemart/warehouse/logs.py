@@ -6,12 +6,26 @@ over the id and just the columns that a job needs, which also collapses them bef
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from trovemart.functions.classes import is_find
-from trovemart.operators.skew import distinct_lookup_join, lookup_join
+from trovemart.operators.sizes import fits_broadcast
+from trovemart.operators.skew import distinct_lookup_join, lookup_join, take_census
 from trovemart.sources.operational import Sources
 
+FIRST_DAY, LATEST_ARRIVAL = "unix_date(date(min(session_start)))", "string(max(received_at))"
+
+
+def profile_logs(logs: DataFrame, *measures: str) -> tuple:
+    """Some SQL aggregates over the logs. The same scan finds their hot ids, hunters and treasures for later joins."""
+    named = [F.expr(measure).alias(f"measure_{index}") for index, measure in enumerate(measures)]
+    if fits_broadcast(logs):
+        return tuple(logs.agg(*named).first()) if named else ()
+    observation = Observation()
+    take_census(logs, ["id", "hunter_id", "treasure_id"], of=logs.observe(observation, *named) if named else logs)
+    return tuple(observation.get.get(f"measure_{index}") for index in range(len(named)))
+
 
 def distinct_logs(logs: DataFrame, *columns: str) -> DataFrame:
     """``log_id`` and the given columns or SQL expressions, once per log."""

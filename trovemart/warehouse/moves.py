@@ -52,6 +52,11 @@ def after_moves(sources: Sources) -> Sources:
     return sources.replacing(user_table=moved_users(sources).drop("changed"))
 
 
+def with_present_users(sources: Sources, store: Store) -> Sources:
+    """The sources with the store's copy of the user table, or if it has none, with everyone at their latest address."""
+    return sources.replacing(user_table=store.read(USER_TABLE)) if store.has(USER_TABLE) else after_moves(sources)
+
+
 def address_versions(moves: DataFrame, users: DataFrame) -> DataFrame:
     """One version for each valid move that takes its user to another city than the one they were in."""
     steps = effective_moves(moves).withColumnRenamed("moved_at", "valid_from")

@@ -13,6 +13,16 @@ from trovemart.sources.store import Table
 # Every user's first version in the gapless history starts here.
 HISTORY_START = "1900-01-01"
 
+# The notes that jobs leave each other in a store.
+# When the newest loaded log arrived, and when the users' addresses were last compared with the stored ones.
+RECEIVED_THROUGH, USERS_SEEN_AT = "logs_received_through", "users_seen_at"
+# Whether a dimension was changed on its own, so that the next refresh has to look at all facts.
+FACTS_OUTDATED = "facts_outdated"
+# Whether a version ends exactly where the next starts, as after a merge, and not a millisecond before.
+VERSIONS_TOUCH = "versions_touch"
+# Whether the weather history goes beyond the busiest cities, so that it stays when a city is no longer among them.
+WEATHER_EXTENDED = "weather_extended"
+
 
 def _without_one_active_version(versions: DataFrame, _: ReadTable) -> DataFrame:
     return versions.groupBy("user_id").agg(F.count_if("is_active").alias("active")).filter("active != 1")
@@ -40,7 +50,7 @@ TYPE_DIM = Table(
     key=("type_key",),
 )
 RAIN_DIM = Table("rain_dim", "weather_key int, weather string NOT NULL", key=("weather_key",))
-# A user's keys rise from one version to the next. load_no says which load added the version.
+# A user's keys rise in the order in which versions were added. load_no says which load added the version.
 USER_DIM = Table(
     "user_dim",
     "user_key bigint, user_id binary NOT NULL, first_name string, last_name string, city string, "
@@ -49,6 +59,11 @@ USER_DIM = Table(
     key=("user_key",),
     rules=(ONE_ACTIVE_VERSION,),
 )
+# The addresses of the users who have moved, each from when a load saw it. A user's first address has no time, and
+# of two sightings at one time, the one that was noted later holds.
+ADDRESSES_SEEN = Table(
+    "addresses_seen", "user_id binary, seen_at timestamp_ntz, city string, country string, noted bigint"
+)
 WEATHER_HISTORY = Table(
     "weather_history",
     "id bigint NOT NULL, city_id binary, log_time timestamp_ntz, amount_of_rain decimal(5,2)",
@@ -83,6 +98,8 @@ FOUND_FACT_CHANGES = Table(
     "log_id binary, action string, old_level string, new_level string, old_weather_key int, "
     "new_weather_key int, received_through timestamp_ntz",
 )
+# The weather that a fact had before a backfill first changed it.
+WEATHER_CORRECTIONS = Table("weather_corrections", "log_id binary, old_weather_key int", key=("log_id",))
 # Counts that a refresh leaves for the next. Those of the very newest logs are not final, and are taken again.
 CITY_ACTIVITY = Table("city_activity", "city_id binary, is_final boolean, logs bigint, start_date date, end_date date")
 USER_HISTORY = Table(

@@ -9,7 +9,7 @@ Each writes only the rows that change, keeps the stored keys, and publishes in o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import instant
@@ -17,7 +17,8 @@ from trovemart.functions.classes import finds_needed
 from trovemart.operators.frames import update_where
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
-from trovemart.warehouse.tables import USER_DIM
+from trovemart.warehouse.chains import sightings
+from trovemart.warehouse.tables import ADDRESSES_SEEN, FACTS_OUTDATED, RECEIVED_THROUGH, USER_DIM, VERSIONS_TOUCH
 from trovemart.warehouse.users import as_next_load, just_before, level_order, user_addresses, user_versions
 
 ADDRESS = ("city", "country")
@@ -45,13 +46,18 @@ def replayed_versions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return _ending_at(added, just_before(F.lead("valid_from").over(by_level)))
 
 
-def replay_user_dimension(sources: Sources, store: Store) -> None:
-    """Run the user load again over the stored dimension. A mover's old and new versions then overlap."""
+def replay_user_dimension(sources: Sources, store: Store, levels: DataFrame | None = None) -> None:
+    """Run the user load again over the stored dimension. A mover's old and new versions then overlap.
+
+    The next refresh of the warehouse puts them in a row, with the move at the end of the logs loaded so far.
+    """
     stored = store.read(USER_DIM)
-    added = as_next_load(store, replayed_versions(stored, user_versions(sources)))
+    added = as_next_load(store, replayed_versions(stored, user_versions(sources, levels)))
     starts = added.groupBy("user_id").agg(F.min("valid_from").alias("next_start"))
     closed = _ending_at(current_versions(stored).join(starts, "user_id"), just_before(F.col("next_start")))
-    store.commit(USER_DIM.upsert(added.unionByName(closed.drop("next_start"))))
+    seen_at = F.greatest("valid_from", instant(store.note(RECEIVED_THROUGH)))
+    moves = ADDRESSES_SEEN.append(sightings(store, current_versions(added).withColumn("seen_at", seen_at)))
+    store.commit(USER_DIM.upsert(added.unionByName(closed.drop("next_start"))), moves, notes={FACTS_OUTDATED: True})
 
 
 def gained_versions(stored: DataFrame, candidates: DataFrame, as_of: str) -> DataFrame:
@@ -88,11 +94,13 @@ def merge_user_dimension(sources: Sources, store: Store, as_of: str) -> None:
     stored = store.read(USER_DIM)
     gained = as_next_load(store, gained_versions(stored, user_versions(sources), as_of), F.col("step"))
     versions = gained.unionByName(stored, allowMissingColumns=True)
-    next_start = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("user_key"))
+    next_start = F.lead("valid_from").over(_in_order())
     changed = versions.withColumn("next_start", next_start).filter(
         "step IS NOT NULL OR end_date IS DISTINCT FROM next_start"
     )
-    store.commit(USER_DIM.upsert(_ending_at(changed, F.col("next_start"))))
+    moves = ADDRESSES_SEEN.append(sightings(store, current_versions(gained).withColumn("seen_at", F.col("valid_from"))))
+    notes = {FACTS_OUTDATED: True, VERSIONS_TOUCH: True}
+    store.commit(USER_DIM.upsert(_ending_at(changed, F.col("next_start"))), moves, notes=notes)
 
 
 def overwrite_addresses(sources: Sources, store: Store) -> None:
@@ -104,8 +112,12 @@ def overwrite_addresses(sources: Sources, store: Store) -> None:
 
 
 def with_version_numbers(user_dim: DataFrame) -> DataFrame:
-    """Add ``version_no``, which counts each user's versions from 1 in the order in which they were added."""
-    return user_dim.withColumn("version_no", F.row_number().over(Window.partitionBy("user_id").orderBy("user_key")))
+    """Add ``version_no``, which counts each user's versions from 1."""
+    return user_dim.withColumn("version_no", F.row_number().over(_in_order()))
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("valid_from", level_order(), "user_key")
 
 
 def _ending_at(versions: DataFrame, end: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from trovemart.operators.skew import has_few_copies, lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 from trovemart.warehouse.logs import counted_finds
-from trovemart.warehouse.tables import USER_DIM
+from trovemart.warehouse.tables import FACTS_OUTDATED, USER_DIM
 
 
 def just_before(time: Column) -> Column:
@@ -21,9 +21,9 @@ def just_before(time: Column) -> Column:
     return time - F.expr("INTERVAL 1 MILLISECOND")
 
 
-def level_order() -> Column:
-    """A number that rises with a row's ``experience_level``."""
-    return finds_needed(F.col("experience_level"))
+def level_order(column: str = "experience_level") -> Column:
+    """A number that rises with a row's experience level."""
+    return finds_needed(F.col(column))
 
 
 def running_find_counts(logs: DataFrame) -> DataFrame:
@@ -83,9 +83,13 @@ def user_profiles(sources: Sources) -> DataFrame:
     return owners.withColumn("is_dedicator", F.col("owned").isNotNull()).drop("owned")
 
 
-def user_versions(sources: Sources) -> DataFrame:
-    """The dimension without its keys. All of a user's versions carry their present name and address."""
-    return broadcast_if_small(user_profiles(sources)).join(level_versions(sources.treasure_log), "user_id")
+def user_versions(sources: Sources, levels: DataFrame | None = None) -> DataFrame:
+    """The dimension without its keys. All of a user's versions carry their present name and address.
+
+    ``levels`` are the :func:`level_versions` of the sources' logs, if the caller has them already.
+    """
+    levels = level_versions(sources.treasure_log) if levels is None else levels
+    return broadcast_if_small(user_profiles(sources)).join(levels, "user_id")
 
 
 def only_hunters(sources: Sources, hunters: DataFrame) -> Sources:
@@ -112,11 +116,8 @@ def as_next_load(store: Store, versions: DataFrame, order: Column | None = None)
     return keyed.withColumn("load_no", F.lit(store.highest(USER_DIM, "load_no") + 1))
 
 
-def load_user_dimension(sources: Sources, store: Store, name: tuple[str, str] | None = None) -> None:
-    """Store the versions of the users that the dimension lacks: of all, or of those with a first and last name.
-
-    Users who are already stored are brought up to date by :mod:`trovemart.warehouse.user_changes`.
-    """
-    versions = user_versions(only_users_named(sources, *name) if name else sources)
-    new = versions.join(store.read(USER_DIM).filter("is_active"), "user_id", "left_anti")
-    store.commit(USER_DIM.append(as_next_load(store, new)))
+def load_user_dimension(sources: Sources, store: Store, levels: DataFrame | None = None) -> None:
+    """Fill the dimension for the first time. One that is stored already is left as it is."""
+    if not store.has(USER_DIM):
+        versions = as_next_load(store, user_versions(sources, levels))
+        store.commit(USER_DIM.append(versions), notes={FACTS_OUTDATED: True})

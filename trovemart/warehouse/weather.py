@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import calendar_date, hour_floor, iso_date
+from trovemart.operators.differences import differences, with_surrogate_keys
 from trovemart.operators.frames import small_table
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.sizes import broadcast_if_small
@@ -13,11 +14,11 @@ from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import REQUEST, RainProvider, ask, stored_responses
 from trovemart.sources.scratch import materialize
-from trovemart.sources.store import Store
+from trovemart.sources.store import Change, Store
 from trovemart.warehouse.dimensions import rain_dimension_seed
 from trovemart.warehouse.logs import logs_with_treasure, timed_logs
 from trovemart.warehouse.readings import PLACE, day_slices, latest_readings, readings_at
-from trovemart.warehouse.tables import WEATHER_HISTORY
+from trovemart.warehouse.tables import FACTS_OUTDATED, WEATHER_EXTENDED, WEATHER_HISTORY
 
 CITIES_WITH_WEATHER = 10
 
@@ -107,10 +108,31 @@ def backfill_requests(sources: Sources) -> DataFrame:
     ).drop("run")
 
 
+def weather_differences(store: Store, readings: DataFrame, is_complete: bool) -> DataFrame:
+    """How some readings differ from the stored ones, with the stored ids or else the next ones.
+
+    If the set of readings ``is_complete``, all others are to be deleted, unless the history was extended on purpose.
+    """
+    changes = differences(store.read(WEATHER_HISTORY), readings, WEATHER_HISTORY.key)
+    if not is_complete or store.note(WEATHER_EXTENDED):
+        changes = changes.filter("action != 'delete'")
+    return with_surrogate_keys(changes, "id", store.highest(WEATHER_HISTORY, "id"))
+
+
+def weather_change(store: Store, readings: DataFrame, is_complete: bool) -> Change:
+    """The change that carries out the :func:`weather_differences`."""
+    if not store.has(WEATHER_HISTORY):
+        return WEATHER_HISTORY.append(assign_keys(readings, "id"))
+    return WEATHER_HISTORY.apply(weather_differences(store, readings, is_complete))
+
+
 def load_weather(
     sources: Sources, store: Store, provider: RainProvider | None = None, requests: DataFrame | None = None
 ) -> None:
-    """Store the readings that the weather history lacks: for the busiest cities, or for other ``requests``."""
+    """Make the weather history that of today's busiest cities, or extend it by other ``requests``.
+
+    Revised amounts replace the stored ones under the same ids.
+    """
     readings = fetch_readings(sources, busiest_requests(sources) if requests is None else requests, provider)
-    new = assign_keys(store.unseen(WEATHER_HISTORY, readings), "id", store.highest(WEATHER_HISTORY, "id"))
-    store.commit(WEATHER_HISTORY.append(new), *rain_dimension_seed(store))
+    notes = {FACTS_OUTDATED: True} | ({} if requests is None else {WEATHER_EXTENDED: True})
+    store.commit(weather_change(store, readings, is_complete=requests is None), *rain_dimension_seed(store), notes=notes)
