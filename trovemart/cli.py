@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,19 +36,24 @@ _ARGUMENT_KINDS = {
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
+    return jobs_of(operations, warehouse, reports, graph, documents, geography, streams, models)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules define, by name."""
     return {
         name: job
-        for module in (operations, warehouse, reports, graph, documents, geography, streams, models)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job, whose arguments are the job's parameters."""
     parser = argparse.ArgumentParser(prog="trovemart", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -64,13 +70,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    values = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    values = vars(build_parser(jobs).parse_args(arguments))
     job, master, output, output_format = map(values.pop, ("job", "master", "output", "output_format"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trovemart").setLevel(logging.INFO)
-    result = all_jobs()[job](build_session(master), **values)
+    result = jobs[job](build_session(master), **values)
     if output:
         result.write.save(output, output_format, header=True, escape='"')
     else:
