@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, assert_matches_sql, documents, edited, prose, text_of, words_of
 from tests.support.compare import assert_rows, rows_of
-from trovemart.llm import queries, queries_sql, voronoi
+from trovemart.llm import near_duplicates, queries, queries_sql, voronoi
 from trovemart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from trovemart.operators.frames import small_table
 
@@ -44,6 +44,8 @@ def mixed_corpus() -> list[tuple]:
     texts += [chain[start : start + 100] for start in range(0, 300, 4)]
     texts += [passage[:60] + prose(n, n % 30) for n in range(60)]
     texts += [edited(prose(n // 2 + 0.5, 90), n % 2 * (n % 5), n) for n in range(60)]
+    texts += [prose("template", 100) + prose(f"own {n}", n % 5 * 5) for n in range(20)]
+    texts += [prose("template without a plain copy", 100) + prose(f"more {n}", 10 + n % 2 * 10) for n in range(8)]
     texts += [exact[:length] for length in (11, 12, 14, 92, 102)] + [[word.upper() for word in exact[:102]]]
     return [*ODD_ROWS, *zip(Random(1).sample(range(1_000, 9_000), len(texts)), map(text_of, texts))]
 
@@ -74,6 +76,20 @@ def test_the_pivot_join_alone_loses_no_link_across_cell_borders(spark, monkeypat
     assert (len(levels) >= 2) == (task_sets < 700)
 
 
+def test_thousands_of_pages_from_one_template_are_joined_as_a_few(spark, monkeypatch):
+    template, join, joined = prose("page", 120), near_duplicates.similarity_join, []
+    rows = [(n, text_of(template[: 20 + n % 3], [f"number{n}"], template[21 + n % 3 :])) for n in range(6_000)]
+
+    def counting(sets, *settings):
+        joined.append(sets.count())
+        return join(sets, *settings)
+
+    monkeypatch.setattr(near_duplicates, "similarity_join", counting)
+    groups = group_near_duplicates(documents(spark, rows))
+    assert_rows(groups.select("component_id", "n_links"), [(0, 5_999)] * 6_000)
+    assert joined == [3]
+
+
 def test_one_row_of_each_group_stays_and_empty_texts_are_no_group(spark):
     words = prose("kept", 200)
     rows = [(5, text_of(words))] * 2 + [(None, text_of(words)), (7, text_of(edited(words, 2, 0))), (1, ""), (2, None)]

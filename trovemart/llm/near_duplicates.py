@@ -2,13 +2,15 @@
 
 All links come from the pivot join in :mod:`trovemart.llm.voronoi`. Pivots separate sets by their distances, but two
 unrelated texts are at distance 1 from each other and from every pivot, so on a raw corpus that join would compare
-nearly all pairs. Three steps that lose no link therefore prepare its first regions:
+nearly all pairs. Four steps that lose no link therefore prepare its first regions:
 
 1. Equal sets become one node, however many copies there are.
 2. A set that has more shingles of its own than the radius allows is near nothing, and is set aside. A fixed share of
    the hash range is enough to prove that for most sets, and the others simply go on.
 3. Two similar sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Sets that no chain of such
    shingles connects start in different regions. Boilerplate is frequent, so it connects nothing.
+4. Sets of one size that differ only in shingles of their own, such as pages filled into one template, are equally
+   similar to any other set. One of these twins is joined for all.
 
 Shingles are compared by a 64-bit hash, and whole sets by a 128-bit one.
 """
@@ -94,7 +96,7 @@ def _group(docs: DataFrame, size: int, min_similarity: float, task_sets: int) ->
         hopeful = materialize(_not_isolated(texts, nodes, size, threshold).select("node", "copies", "first.*"))
         with_text = texts.drop("doc_id").join(hopeful, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "copies", "text")
         sets = materialize(annotate(with_text, partial(_list_shingles, size), "shingles array<long>").drop("text"))
-        tallies = similarity_join(materialize(sets.join(_regions(sets, threshold), "node")), threshold, task_sets)
+        tallies = _link(sets, threshold, task_sets)
         groups = materialize(_label(nodes, tallies))
     release(nodes, hopeful, sets, tallies)
     labelled = lookup_join(rows, groups, _DIGEST, "left")
@@ -118,20 +120,52 @@ def _not_isolated(texts: DataFrame, nodes: DataFrame, size: int, threshold: Frac
     return counted.filter(F.col("own") <= _unshared_at_most("n_shingles", threshold))
 
 
-def _regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node, region`` such that similar sets are in one region. Sets that are alone in theirs are left out."""
+def _link(sets: DataFrame, threshold: Fraction, task_sets: int) -> DataFrame:
+    """The tallies of :func:`~trovemart.llm.voronoi.similarity_join` for all sets, from a join of their proxies."""
+    rare = _rarest_shingles(sets, threshold)
+    members = rare.select("node", "shape").distinct().join(_regions(rare), "node")
+    members = materialize(members.join(sets.select("node", "copies"), "node"))
+    twins = members.groupBy("shape", "region").agg(F.min("node").alias("proxy"), F.sum("copies").alias("all_copies"))
+    proxies = twins.selectExpr("region", "proxy AS node", "all_copies AS copies")
+    proxies = materialize(proxies.join(sets.drop("copies"), "node"))
+    found = similarity_join(proxies, threshold, task_sets)
+
+    reached = found.groupBy(F.col("node").alias("proxy")).agg(F.sum("n_links").alias("reached"))
+    described = lookup_join(members, twins.drop("region").join(reached, "proxy", "left"), "shape")
+    common, either = F.col("shape.n_shared"), 2 * F.col("shape.n_shingles") - F.col("shape.n_shared")
+    are_linked = (common * threshold.denominator >= either * threshold.numerator).cast("int")
+    n_links = F.expr("if(node = proxy, 0, nvl(reached, 0))") + are_linked * F.expr("all_copies - copies")
+    inherited = described.select("node", F.col("proxy").alias("leader"), n_links.alias("n_links"))
+    tallies = materialize(found.unionByName(inherited.filter("n_links > 0")))
+    release(rare, members, proxies, found)
+    return tallies
+
+
+def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``node, shingle`` for the shared ones of a set's rarest shingles, with the ``shape`` that its twins have too."""
     uses = sets.selectExpr("node", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
     shared = materialize(uses.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1"))
     # A set's unshared shingles are its rarest, so ranks among the shared ones are counted from the frequent end.
-    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("shingle")))
-    ranked = lookup_join(uses, shared, "shingle").withColumn("rarer", F.col("n_shingles") - from_end)
+    from_end = Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("shingle"))
+    whole = from_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = {"n_shared": F.count("*"), "half": F.bit_xor("shingle"), "rest": F.bit_xor(F.xxhash64("shingle"))}
+    ranked = lookup_join(uses, shared, "shingle").withColumns(
+        {
+            "rarer": F.col("n_shingles") - F.row_number().over(from_end),
+            "shape": F.struct("n_shingles", *(value.over(whole).alias(name) for name, value in summary.items())),
+        }
+    )
     is_rare = F.col("rarer") <= _unshared_at_most("n_shingles", threshold)
-    rare = materialize(ranked.filter(is_rare).select("node", "shingle"))
+    rare = materialize(ranked.filter(is_rare).select("node", "shingle", "shape"))
+    release(shared)
+    return rare
+
+
+def _regions(rare: DataFrame) -> DataFrame:
+    """``node, region`` such that similar sets are in one region. Sets that are alone in theirs are left out."""
     hubs = rare.groupBy("shingle").agg(F.min("node").alias("hub"))
-    spokes = lookup_join(rare, hubs, "shingle").filter("node != hub").selectExpr("node AS src", "hub AS dst")
-    regions = connected_components(spokes.distinct())
-    release(shared, rare)
-    return regions.toDF("node", "region")
+    spokes = lookup_join(rare.drop("shape"), hubs, "shingle").filter("node != hub")
+    return connected_components(spokes.selectExpr("node AS src", "hub AS dst").distinct()).toDF("node", "region")
 
 
 def _label(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
