@@ -107,7 +107,8 @@ def test_every_toxic_passage_of_a_long_text_is_found_and_near_copies_teach_nothi
 
     long_text = text_of(prose("a", 9_000), ["GROBBLE,", "you", "“quux”"], prose("b", 9_000), ["snarfwit"] * 3)
     scored = toxicity.score_toxicity(documents(spark, enumerate([long_text, text_of(spam), None])), model)
-    assert_rows(scored.selectExpr("doc_id", "score > 0.5", "size(passages)"), [(0, True, 2), (1, False, 0), (2, False, 0)])
+    verdicts = scored.selectExpr("doc_id", "score > 0.5", "size(passages)")
+    assert_rows(verdicts, [(0, True, 2), (1, False, 0), (2, False, 0)])
     # A word that is in the lexicon by chance may lengthen a passage, as far as its score pays the toll.
     planted = [(9_000, "grobble, you “quux"), (18_003, "snarfwit snarfwit snarfwit")]
     for (start, end, _, p_value, text), (place, insult) in zip(rows_of(scored.selectExpr("inline(passages)")), planted):

@@ -38,6 +38,10 @@ def labels_of(docs):
     return docs.selectExpr("doc_id", "doc_id % 2 AS label")
 
 
+def catalogue_of(docs):
+    return licenses.build_catalogue(docs.selectExpr("text", "'A' AS license"))
+
+
 def through_token_files(docs):
     write_token_files(docs, folder := new_folder(docs.sparkSession, "tokens"), 0)
     return read_token_files(docs.sparkSession, folder)
@@ -50,7 +54,7 @@ OPERATORS = {
     "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels_of(docs))),
     "repeats": remove_repeats,
     "packing": lambda docs: pack_documents(docs, 16, 2).drop("sequence_id"),
-    "licences": lambda docs: licenses.scan_licenses(docs, licenses.build_catalogue(docs.selectExpr("text", "'A' license"))),
+    "licences": lambda docs: licenses.scan_licenses(docs, catalogue_of(docs)),
     "shards": lambda docs: assign_shards(docs, 2),
     "near duplicates": group_near_duplicates,
     "rules": lambda docs: rules.apply_policy(rules.evaluate_rules(docs)),

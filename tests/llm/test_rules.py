@@ -69,6 +69,6 @@ def test_an_ablation_says_what_switching_each_rule_would_do(ledger, policy):
 
 def test_junk_goes_and_clean_documents_stay(spark, large_sample_dir):
     quality = column(large_sample_dir, "labels", "quality")
-    verdicts = queries.quality_rule_verdicts(spark, large_sample_dir).filter("NOT base_failed")
-    pairs = [(kept, quality[doc_id]) for doc_id, kept in rows_of(verdicts.select("doc_id", "kept")) if doc_id in quality]
+    verdicts = queries.quality_rule_verdicts(spark, large_sample_dir).filter("NOT base_failed").select("doc_id", "kept")
+    pairs = [(kept, quality[doc_id]) for doc_id, kept in rows_of(verdicts) if doc_id in quality]
     assert sum(kept == label for kept, label in pairs) > 0.995 * len(pairs)

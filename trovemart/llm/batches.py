@@ -25,6 +25,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Columns = Mapping[str, Any]
 
 
+def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A source folder's ``documents``, ``labels`` or ``benchmark``."""
+    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+
+
 def text_bytes() -> Column:
     """The column ``text`` as UTF-8, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -78,7 +83,9 @@ def expand(rows: DataFrame, compute: Callable[[list[bytes], pa.RecordBatch], Col
             for part in slices(batch["text"]):
                 yield as_batch(compute(batch["text"][part].to_pylist(), batch[part]), arrow_fields)
 
-    return rows.withColumn("text", text_bytes()).mapInArrow(each_partition, fields)
+    # Spark would take a dot in the name of a further column for a field of a struct.
+    names = (name if name.isidentifier() else f"_trovemart_{place}" for place, name in enumerate(rows.columns))
+    return rows.withColumn("text", text_bytes()).toDF(*names).mapInArrow(each_partition, fields)
 
 
 def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:

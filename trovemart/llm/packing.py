@@ -21,7 +21,6 @@ from trovemart.llm.batches import Columns, expand
 from trovemart.llm.tokens import encode, share_tokenizer
 from trovemart.llm.words import ranges
 from trovemart.sources.scratch import materialize_measured
-from trovemart.sources.shipping import ship_library
 
 # Pieces are dealt at random into groups of about this many, each packed by one task. A group wastes little more
 # than its last sequence, so larger groups gain next to nothing.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemart.llm import licenses, packing, ranking, rules, toxicity
-from trovemart.llm.batches import text_bytes
+from trovemart.llm.batches import read_table, text_bytes
 from trovemart.llm.decontamination import mark_contaminated
 from trovemart.llm.near_duplicates import group_near_duplicates
 from trovemart.llm.repeats import MIN_WORDS, remove_repeats
@@ -22,11 +22,6 @@ FILE_END_ID, SEQUENCE_END_ID = 0, 2
 DECISION_SCORE = 0.3
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark``."""
-    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
-
-
 def compressed_token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all token ids as grammar-compressed files, and report each document's place and checksum from them."""
     output_dir = output_dir or new_folder(spark, "tokens")

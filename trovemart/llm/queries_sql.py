@@ -39,7 +39,8 @@ BASE_MEASURES = f"""
                GROUP BY doc_id) USING (doc_id)"""
 
 SIMILARITY_COMPONENTS = f"""
-    WITH RECURSIVE shingles AS (SELECT DISTINCT doc_id, words FROM {windows(3, _LOWER_TEXT)} WHERE is_full OR place = 1),
+    WITH RECURSIVE
+    shingles AS (SELECT DISTINCT doc_id, words FROM {windows(3, _LOWER_TEXT)} WHERE is_full OR place = 1),
     sizes AS (SELECT doc_id, count(words) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     links AS (
         SELECT one, other
