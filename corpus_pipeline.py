@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemart.llm.batches import short_lived_shuffles
+from trovemart.llm.batches import read_table, short_lived_shuffles
 from trovemart.llm.decontamination import drop_contaminated
 from trovemart.llm.near_duplicates import drop_near_duplicates
 from trovemart.llm.packing import pack_documents
-from trovemart.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table
+from trovemart.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from trovemart.llm.repeats import remove_repeats
 from trovemart.llm.rules import drop_rejected
 from trovemart.operators.sizes import spread
