@@ -151,7 +151,8 @@ def dense_core(network: Network, min_degree: int = 3) -> DataFrame:
         left = degrees.join(touched.drop("degree"), "vertex", "left").filter("is_peeled IS NOT TRUE")
         left = materialize(left.selectExpr("vertex", "degree - nvl(lost, 0) AS degree"))
         if is_done:
-            return network.vertices.drop("degree").join(left, "vertex").selectExpr("kind", "vertex_id", "degree core_degree")
+            core = network.vertices.join(left.toDF("vertex", "core_degree"), "vertex")
+            return core.select("kind", "vertex_id", "core_degree")
         peeled = touched.filter("is_peeled").select("vertex")
         live = lookup_join(edges, peeled.toDF("src"), "src", "left_anti")
         live = lookup_join(live, peeled.toDF("dst"), "dst", "left_anti", census=edges)

@@ -136,7 +136,8 @@ def _take_census(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str
     # The constant after the keys counts all rows, so the highest count is the total.
     counts = hashes.select(F.posexplode("hashes")).groupBy("pos", "col").count()
     highest = counts.orderBy(F.desc("count")).limit(2 * partitions * len(keys) + 1).collect()
-    hot = [(index, key, count / highest[0][2]) for index, key, count in highest if 2 * partitions * count > highest[0][2]]
+    total = highest[0]["count"] if highest else 0
+    hot = [(index, value, count / total) for index, value, count in highest if 2 * partitions * count > total]
     return {key: {value: share for index, value, share in hot if index == place} for place, key in enumerate(keys)}
 
 

@@ -82,16 +82,16 @@ class Database:
         with self._staged(parts) as (staging, counts):
             writing, deleting = [], []
             for name, delta in deltas.items():
-                own, new = self._column_names(name), staging[name, "written"]
+                own, new, gone = self._column_names(name), staging[name, "written"], staging[name, "deleted"]
                 same_key = " AND ".join(f"s.{self._quoted(key)} = {name}.{own[key]}" for key in delta.key)
-                values = [column for column in delta.written.columns if column not in delta.key]
-                assignments = ", ".join(f"{own[c]} = (SELECT s.{self._quoted(c)} FROM {new} s WHERE {same_key})" for c in values)
-                insert = self._insert(name, new, delta.written.columns)
                 if counts[name, "written"]:
-                    writing.append(f"UPDATE {name} SET {assignments} WHERE EXISTS (SELECT 1 FROM {new} s WHERE {same_key})")
-                    writing.append(f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {name} WHERE {same_key})")
+                    columns, its_row = delta.written.columns, f"FROM {new} s WHERE {same_key}"
+                    others = (column for column in columns if column not in delta.key)
+                    values = (f"{own[column]} = (SELECT s.{self._quoted(column)} {its_row})" for column in others)
+                    writing.append(f"UPDATE {name} SET {', '.join(values)} WHERE EXISTS (SELECT 1 {its_row})")
+                    is_new = f"NOT EXISTS (SELECT 1 FROM {name} WHERE {same_key})"
+                    writing.append(f"{self._insert(name, new, columns)} WHERE {is_new}")
                 if counts[name, "deleted"]:
-                    gone = staging[name, "deleted"]
                     deleting.append(f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {gone} s WHERE {same_key})")
             self.execute([*writing, *reversed(deleting)])
         return {name: counts[name, "written"] + counts[name, "deleted"] for name in deltas}

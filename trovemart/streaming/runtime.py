@@ -86,12 +86,13 @@ def first_sightings(logs: DataFrame, store: Store, *ledgers: Table) -> DataFrame
     new = dated.selectExpr(*(name for name in dated.columns if name in kept)).distinct()
     if any(map(store.has, ledgers)):
         is_near = touches(days_of(dated, day), day)
-        new = new.join(union_all(store.read(table).filter(is_near).select("id") for table in ledgers), "id", "left_anti")
+        handled = union_all(store.read(ledger).filter(is_near).select("id") for ledger in ledgers)
+        new = new.join(handled, "id", "left_anti")
     return new.sortWithinPartitions(day)
 
 
 def days_of(rows: DataFrame, first: str, last: str | None = None, margin: int = 0) -> list[int]:
-    """The days since 1970 that the rows' dates, or ranges of dates, lie on or near. The calendar bounds their number."""
+    """The days since 1970 that the rows' dates, or ranges of dates, lie on or near. The calendar bounds them."""
     spans = rows.selectExpr(f"unix_date({first}) - {margin} AS low", f"unix_date({last or first}) + {margin} AS high")
     return sorted(day for (day,) in spans.selectExpr("explode(sequence(low, high))").distinct().collect())
 

@@ -31,7 +31,7 @@ def audit_versions(user_dim: DataFrame, logs: DataFrame) -> DataFrame:
 
     # The spans are sorted by start, so one overlaps an earlier one exactly if it starts before that one ends.
     overlapped = f"size(filter(slice(spans, 1, i), earlier -> {_BEFORE_END.format('s.valid_from', 'earlier')}))"
-    pairs = f"aggregate(transform(spans, (s, i) -> {overlapped}), 0, (total, more) -> total + more) AS overlapping_pairs"
+    pairs = f"aggregate(transform(spans, (s, i) -> {overlapped}), 0, (a, b) -> a + b) AS overlapping_pairs"
     return both.selectExpr(
         "hunter_id AS user_id", "versions", "backward_versions", pairs, "finds", "lost_finds", "doubled_finds"
     )

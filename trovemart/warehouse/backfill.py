@@ -35,5 +35,6 @@ def backfill_weather(sources: Sources, store: Store) -> DataFrame:
     store.commit(extension, FOUND_FACT.upsert(corrected), first_corrections, notes={WEATHER_EXTENDED: True})
 
     amounts = with_rain(places, store.read(WEATHER_HISTORY), "inner")
-    facts = store.read(FOUND_FACT).join(amounts, "log_id", "left").join(store.read(WEATHER_CORRECTIONS), "log_id", "left")
-    return facts.selectExpr("log_id", "amount_of_rain", "weather_key", "nvl(weather_key != old_weather_key, false) changed")
+    facts = store.read(FOUND_FACT).join(store.read(WEATHER_CORRECTIONS), "log_id", "left")
+    changed = "nvl(weather_key != old_weather_key, false) AS changed"
+    return facts.join(amounts, "log_id", "left").selectExpr("log_id", "amount_of_rain", "weather_key", changed)

@@ -51,7 +51,9 @@ def noticed_moves(sources: Sources, store: Store, as_of: str) -> DataFrame:
     return sightings(store, user_addresses(sources).withColumn("seen_at", instant(as_of)))
 
 
-def chain_changes(sources: Sources, store: Store, users: DataFrame, seen: DataFrame, restate: bool = False) -> DataFrame:
+def chain_changes(
+    sources: Sources, store: Store, users: DataFrame, seen: DataFrame, restate: bool = False
+) -> DataFrame:
     """The ``differences`` that bring the versions of some ``user_id`` up to date, with keys and ``load_no``.
 
     The sources must hold all finds of those users and of no others. A user who was never ``seen`` to move keeps the

@@ -135,4 +135,5 @@ def load_weather(
     """
     readings = fetch_readings(sources, busiest_requests(sources) if requests is None else requests, provider)
     notes = {FACTS_OUTDATED: True} | ({} if requests is None else {WEATHER_EXTENDED: True})
-    store.commit(weather_change(store, readings, is_complete=requests is None), *rain_dimension_seed(store), notes=notes)
+    change = weather_change(store, readings, is_complete=requests is None)
+    store.commit(change, *rain_dimension_seed(store), notes=notes)
