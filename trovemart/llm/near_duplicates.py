@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trovemart.llm.batches import ROW_KEY, Columns, annotate, expand, short_lived_shuffles, with_row_key
+from trovemart.llm.key_filter import split_by_keys
 from trovemart.llm.voronoi import TASK_SETS, similarity_join
 from trovemart.llm.words import Words, bounds_of, run_starts
 from trovemart.operators.components import connected_components
@@ -63,8 +64,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """One unchanged row of each group: that with the lowest id. Rows that are equal in id and text count as one."""
-    firsts = _group(docs, shingle_words, min_similarity, TASK_SETS).select("first.*").select(*ROW_KEY).distinct()
-    return with_row_key(docs).join(firsts, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).drop(*ROW_KEY)
+    linked = materialize(_group(docs, shingle_words, min_similarity, TASK_SETS).filter("n_links > 0"))
+    concerned, alone = split_by_keys(with_row_key(docs), linked)
+    later = linked.filter(F.struct(*ROW_KEY) != F.struct(*(f"first.{name}" for name in ROW_KEY)))
+    return concerned.join(later, ROW_KEY, "left_anti").dropDuplicates(ROW_KEY).unionByName(alone).drop(*ROW_KEY)
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -94,7 +97,8 @@ def _group(docs: DataFrame, size: int, min_similarity: float, task_sets: int) ->
         nodes = with_unique_number(equal.agg(F.count("*").alias("copies"), F.min(itself).alias("first")), "node")
 
         hopeful = materialize(_not_isolated(texts, nodes, size, threshold).select("node", "copies", "first.*"))
-        with_text = texts.drop("doc_id").join(hopeful, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "copies", "text")
+        concerned, _ = split_by_keys(texts.drop("doc_id"), hopeful)
+        with_text = concerned.join(hopeful, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "copies", "text")
         sets = materialize(annotate(with_text, partial(_list_shingles, size), "shingles array<long>").drop("text"))
         tallies = _link(sets, threshold, task_sets)
         groups = materialize(_label(nodes, tallies))
