@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.llm.batches import ROW_KEY, ROW_KEY_SCHEMA, Columns, expand, row_keys, text_bytes, with_row_key
+from trovemart.llm.key_filter import split_by_keys
+from trovemart.llm.prefix_sums import running_totals
 from trovemart.llm.words import Words, bounds_of, covered, matches, ranges
 from trovemart.sources.scratch import new_folder
 
@@ -51,7 +53,7 @@ class Matching:
 
     def __post_init__(self):
         if not 2 <= self.blocks <= 64 or self.min_words < self.shingle_words or not 0 < self.min_similarity <= 1:
-            raise ValueError("Take 2 to 64 blocks, items of at least one shingle, and a similarity above 0 and up to 1.")
+            raise ValueError("Take 2 to 64 blocks, items of at least one shingle, and a similarity in (0, 1].")
 
     def block_keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """For each fingerprint and block: the block's bits, with its number above them."""
@@ -120,7 +122,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which no item is found, unchanged."""
     leaks = _leaks(docs, benchmark, matching, PART_BYTES).select(*ROW_KEY)
-    return with_row_key(docs).join(leaks, ROW_KEY, "left_anti").drop(*ROW_KEY)
+    suspect, clean = split_by_keys(with_row_key(docs), leaks)
+    return suspect.join(leaks, ROW_KEY, "left_anti").unionByName(clean).drop(*ROW_KEY)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, part_bytes: int) -> DataFrame:
@@ -134,17 +137,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, part_bytes
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The items in at least one list of bounded size, fetched one list at a time."""
+    """The items in at least one list, each of at most ``part_bytes`` plus one item, fetched one at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
-    n_parts = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // part_bytes + 1
-    part, size = [], 0
-    for item_id, text in items.repartition(n_parts).toLocalIterator():
-        if size >= part_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item_id, bytes(text)))
-        size += len(text) + 1
-    yield part
+    items = running_totals(items.withColumn("size", F.length("text") + 1), ["item_id"], "size", "position", "offset")
+    for start in range(0, (items.agg(F.max("offset")).first()[0] or 0) + 1, part_bytes):
+        part = items.filter(F.col("offset").between(start, start + part_bytes - 1)).select("item_id", "text")
+        yield [(item_id, bytes(text)) for item_id, text in part.collect()]
 
 
 class _Shingles:
