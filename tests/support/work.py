@@ -1,13 +1,19 @@
-"""Count the rows that Spark reads and shuffles for a piece of code, from its in-process record of stages."""
+"""Count the rows that Spark reads and shuffles for a piece of code, from an event log kept just for it."""
 
 from __future__ import annotations
 
+import json
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_SQL_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQL"
+_PLAN_EVENTS = f"{_SQL_EVENT}ExecutionStart", f"{_SQL_EVENT}AdaptiveExecutionUpdate"
+
 
 @dataclass
 class Work:
@@ -19,16 +25,24 @@ class Work:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Work]:
-    """Measure all jobs that start inside the block."""
-    context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Work()
-    context.listenerBus().waitUntilEmpty()
-    last_job = max(tracker.getJobIdsForGroup(), default=-1)
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    jobs = (tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > last_job)
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        # Skipped stages are the first that Spark forgets.
-        if tracker.getStageInfo(stage):
-            attempt = context.statusStore().lastStageAttempt(stage)
-            work.rows_read += attempt.inputRecords()
-            work.rows_shuffled += attempt.shuffleWriteRecords()
+    """Measure all tasks that end inside the block."""
+    java, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Work()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    plain.set("spark.eventLog.excludedPatterns", ",".join(_PLAN_EVENTS))
+    with tempfile.TemporaryDirectory() as folder:
+        location = java.java.net.URI(Path(folder).as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener("events", java.scala.Option.empty(), location, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+            context.listenerBus().waitUntilEmpty(120_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with open(f"{folder}/events") as events:
+            for task in (json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')):
+                if metrics := task.get("Task Metrics"):
+                    work.rows_read += metrics["Input Metrics"]["Records Read"]
+                    work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

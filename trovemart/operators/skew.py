@@ -41,13 +41,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     lock, known = _censuses.setdefault(rows, (Lock(), {}))
     with lock:
         if tuple(keys) not in known:
-            known |= _take_census(rows, [tuple(keys)])
+            known |= _take_census(rows, [tuple(keys)])[0]
     return known[tuple(keys)]
 
 
-def take_census(rows: DataFrame, keys: Sequence[str], of: DataFrame) -> None:
-    """Find the hot values of several key columns ``of`` a frame in one scan, and remember them for ``rows``."""
-    _censuses[rows] = Lock(), _take_census(of, [(key,) for key in keys])
+def take_census(rows: DataFrame, keys: Sequence[str], of: DataFrame) -> bool:
+    """Find the hot values of several columns ``of`` a frame in one scan, for ``rows``. Say if any row was counted."""
+    known, counted = _take_census(of, [(key,) for key in keys])
+    _censuses[rows] = Lock(), known
+    return counted > 0
 
 
 def share_census(rows: DataFrame, subset: DataFrame) -> None:
@@ -128,7 +130,8 @@ def block_join(left: DataFrame, right: DataFrame, on: str, rows_of_key: str) ->
     return split.join(copied, [on, "_block"]).drop("_block")
 
 
-def _take_census(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str, ...], dict[int, float]]:
+def _take_census(rows: DataFrame, keys: list[tuple[str, ...]]) -> tuple[dict, int]:
+    """The :func:`hot_keys` by each set of columns, and the number of rows that they were judged from."""
     partitions, size = shuffle_partitions(rows.sparkSession), input_bytes(rows)
     hashes = rows.select(F.array(*(F.xxhash64(*key) for key in keys), F.lit(0)).alias("hashes"))
     if size is not None and size > partitions * CENSUS_BYTES_PER_PARTITION:
@@ -138,7 +141,7 @@ def _take_census(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str
     highest = counts.orderBy(F.desc("count")).limit(2 * partitions * len(keys) + 1).collect()
     total = highest[0]["count"] if highest else 0
     hot = [(index, value, count / total) for index, value, count in highest if 2 * partitions * count > total]
-    return {key: {value: share for index, value, share in hot if index == place} for place, key in enumerate(keys)}
+    return {key: {value: share for index, value, share in hot if index == at} for at, key in enumerate(keys)}, total
 
 
 def _identity(rows: DataFrame) -> list[str]:

@@ -15,16 +15,19 @@ from trovemart.operators.skew import distinct_lookup_join, lookup_join, take_cen
 from trovemart.sources.operational import Sources
 
 FIRST_DAY, LATEST_ARRIVAL = "unix_date(date(min(session_start)))", "string(max(received_at))"
+_JOIN_KEYS = ("id", "hunter_id", "treasure_id")
 
 
 def profile_logs(logs: DataFrame, *measures: str) -> tuple:
     """Some SQL aggregates over the logs. The same scan finds their hot ids, hunters and treasures for later joins."""
     named = [F.expr(measure).alias(f"measure_{index}") for index, measure in enumerate(measures)]
-    if fits_broadcast(logs):
-        return tuple(logs.agg(*named).first()) if named else ()
-    observation = Observation()
-    take_census(logs, ["id", "hunter_id", "treasure_id"], of=logs.observe(observation, *named) if named else logs)
-    return tuple(observation.get.get(f"measure_{index}") for index in range(len(named)))
+    if not fits_broadcast(logs):
+        observation = Observation()
+        found = take_census(logs, _JOIN_KEYS, of=logs.observe(observation, *named) if named else logs)
+        # Spark discards what it has observed if the census comes out empty.
+        if found and named:
+            return tuple(observation.get.values())
+    return tuple(logs.agg(*named).first()) if named else ()
 
 
 def distinct_logs(logs: DataFrame, *columns: str) -> DataFrame:
