@@ -49,13 +49,13 @@ def replayed_versions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 def replay_user_dimension(sources: Sources, store: Store, levels: DataFrame | None = None) -> None:
     """Run the user load again over the stored dimension. A mover's old and new versions then overlap.
 
-    The next refresh of the warehouse puts them in a row, with the move at the end of the logs loaded so far.
+    The next refresh of the warehouse puts them in a row, with the move just after the logs loaded so far.
     """
     stored = store.read(USER_DIM)
     added = as_next_load(store, replayed_versions(stored, user_versions(sources, levels)))
     starts = added.groupBy("user_id").agg(F.min("valid_from").alias("next_start"))
     closed = _ending_at(current_versions(stored).join(starts, "user_id"), just_before(F.col("next_start")))
-    seen_at = F.greatest("valid_from", instant(store.note(RECEIVED_THROUGH)))
+    seen_at = F.greatest("valid_from", instant(store.note(RECEIVED_THROUGH))) + F.expr("INTERVAL 1 SECOND")
     moves = ADDRESSES_SEEN.append(sightings(store, current_versions(added).withColumn("seen_at", seen_at)))
     store.commit(USER_DIM.upsert(added.unionByName(closed.drop("next_start"))), moves, notes={FACTS_OUTDATED: True})
 

@@ -129,11 +129,14 @@ def weather_change(store: Store, readings: DataFrame, is_complete: bool) -> Chan
 def load_weather(
     sources: Sources, store: Store, provider: RainProvider | None = None, requests: DataFrame | None = None
 ) -> None:
-    """Make the weather history that of today's busiest cities, or extend it by other ``requests``.
+    """Make the weather history that of today's busiest cities, or fill its gaps from other ``requests``.
 
-    Revised amounts replace the stored ones under the same ids.
+    In the first case, revised amounts replace the stored ones under the same ids.
     """
     readings = fetch_readings(sources, busiest_requests(sources) if requests is None else requests, provider)
-    notes = {FACTS_OUTDATED: True} | ({} if requests is None else {WEATHER_EXTENDED: True})
+    notes = {FACTS_OUTDATED: True}
+    if requests is not None:
+        readings = readings.join(store.read(WEATHER_HISTORY).dropna(), list(WEATHER_HISTORY.key), "left_anti")
+        notes[WEATHER_EXTENDED] = True
     change = weather_change(store, readings, is_complete=requests is None)
     store.commit(change, *rain_dimension_seed(store), notes=notes)
