@@ -6,7 +6,7 @@ return the columns that they were given. A null text is an empty one, and an emp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemart.llm.batches import read_table, short_lived_shuffles
@@ -16,6 +16,7 @@ from trovemart.llm.packing import pack_documents
 from trovemart.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from trovemart.llm.repeats import remove_repeats
 from trovemart.llm.rules import drop_rejected
+from trovemart.operators.frames import update_where
 from trovemart.operators.sizes import spread
 from trovemart.sources.scratch import new_folder, scratch_scope
 
@@ -32,15 +33,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage that occurs twice, update ``n_chars``, and drop the documents of which no word is left."""
-    others = F.struct(*(_column(name) for name in docs.columns if name != "text")).alias("others")
-    cut = remove_repeats(spread(docs).select("doc_id", "text", others)).filter("n_removed = 0 OR n_removed < n_words")
-    old = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    # Further columns go by number, so that none is taken for one of the operator's results.
+    names = [name if name in ("doc_id", "text", "n_chars") else f"_{at}" for at, name in enumerate(docs.columns)]
+    cut = remove_repeats(spread(docs).toDF(*names)).filter("n_removed = 0 OR n_removed < n_words")
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    columns = (
-        F.when(F.col("n_removed") > 0, new[name].cast(kind)).otherwise(old[name]) if name in new else old[name]
-        for name, kind in docs.dtypes
-    )
-    return cut.select(*columns).toDF(*docs.columns)
+    updates = {name: new[name].cast(kind) for name, kind in docs.dtypes if name in new}
+    return update_where(cut, F.col("n_removed") > 0, updates).select(*names).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +73,3 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
-
-
-def _column(name: str) -> Column:
-    """A column by its literal name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
