@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, assert_matches_sql, documents, edited, prose, text_of, words_of
 from tests.support.compare import assert_rows, rows_of
+from tests.support.work import work_done
 from trovemart.llm import near_duplicates, queries, queries_sql, voronoi
 from trovemart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from trovemart.operators.frames import small_table
@@ -38,6 +39,28 @@ def expected_groups(rows: list[tuple], size: int, threshold: str) -> list[tuple]
     return [(rows[i][0], len(sets[i]), firsts[i], len(links[i])) for i in range(len(rows))]
 
 
+def near_copy(node: int, first: int, n_lost: int, n_added: int) -> set[int]:
+    kept = Random(node).sample(range(first, first + 100), 100 - n_lost)
+    return {*kept, *range(1_000 * (node + 1), 1_000 * (node + 1) + n_added)}
+
+
+def one_region(spark, sets: list[set]):
+    rows = [(0, node, 1 + node % 3, sorted(members)) for node, members in enumerate(sets)]
+    return small_table(spark, rows, "region long, node long, copies long, shingles array<long>")
+
+
+def assert_joined_as_all_pairs(spark, sets: list[set], threshold: str, task_sets: int) -> None:
+    tallies = voronoi.similarity_join(one_region(spark, sets), Fraction(threshold), task_sets)
+    counted, forest = Counter(), [[] for _ in sets]
+    for node, leader, n_links in rows_of(tallies):
+        counted[node] += n_links
+        forest[node].append(leader)
+        forest[leader].append(node)
+    links = all_pairs(sets, Fraction(threshold))
+    assert [counted[node] for node in range(len(sets))] == [sum(1 + other % 3 for other in own) for own in links]
+    assert all(reachable(node, forest) == reachable(node, links) for node in range(0, len(sets), 7))
+
+
 def mixed_corpus() -> list[tuple]:
     crowd, chain, passage, exact = (prose(name, 400) for name in ("crowd", "chain", "passage", "exact"))
     texts = [edited(crowd[:150], n % 5, n) for n in range(150)]
@@ -61,21 +84,29 @@ def test_groups_and_links_are_those_of_comparing_all_pairs(spark, as_if_large, s
 def test_the_pivot_join_alone_loses_no_link_across_cell_borders(spark, monkeypatch, threshold, task_sets):
     dice = Random(2)
     sets = [set(range(start, start + dice.randint(40, 60))) for start in dice.sample(range(2_500), 700)]
-    rows = [(0, node, 1 + node % 3, sorted(members)) for node, members in enumerate(sets)]
     divide, levels = voronoi._divide, []
     monkeypatch.setattr(voronoi, "_divide", lambda *arguments: levels.append(1) or divide(*arguments))
-    given = small_table(spark, rows, "region long, node long, copies long, shingles array<long>")
-    counted, forest = Counter(), [[] for _ in sets]
-    for node, leader, n_links in rows_of(voronoi.similarity_join(given, Fraction(threshold), task_sets)):
-        counted[node] += n_links
-        forest[node].append(leader)
-        forest[leader].append(node)
-    links = all_pairs(sets, Fraction(threshold))
-    assert [counted[node] for node in range(700)] == [sum(1 + other % 3 for other in own) for own in links]
-    assert all(reachable(node, forest) == reachable(node, links) for node in range(0, 700, 7))
+    assert_joined_as_all_pairs(spark, sets, threshold, task_sets)
     assert (len(levels) >= 2) == (task_sets < 700)
 
 
+@pytest.mark.parametrize(("threshold", "shifts"), [("0.8", [0]), ("0.9", [0, 0, 6, 300])])
+def test_crowds_with_a_core_and_a_fringe_lose_and_gain_no_link(spark, threshold, shifts):
+    sets = [near_copy(node, shifts[node % len(shifts)], node % 13, node % 17) for node in range(700)]
+    assert_joined_as_all_pairs(spark, sets, threshold, 60)
+
+
+def test_the_work_for_a_crowd_of_near_copies_is_in_proportion_to_its_size(spark):
+    shuffled = []
+    for size in (3_000, 6_000):
+        crowd = one_region(spark, [near_copy(node, 0, 3, 3) for node in range(size)])
+        with work_done(spark) as work:
+            tallies = voronoi.similarity_join(crowd, Fraction("0.8"), task_sets=100)
+        assert_rows(tallies.groupBy("node").sum("n_links"), [(node, 2 * size - 1 - node % 3) for node in range(size)])
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 2.2 * shuffled[0] and shuffled[1] < 3 * 6_000
+
+
 def test_thousands_of_pages_from_one_template_are_joined_as_a_few(spark, monkeypatch):
     template, join, joined = prose("page", 120), near_duplicates.similarity_join, []
     rows = [(n, text_of(template[: 20 + n % 3], [f"number{n}"], template[21 + n % 3 :])) for n in range(6_000)]

@@ -8,10 +8,13 @@ could live. A region is divided by drawing pivots from its residents:
   pivots, so those beyond :data:`REACH` share one outer cell instead.
 - By the triangle inequality, a probe has neighbours in a cell only if it is at most twice the radius further from
   that cell's pivot than from its nearest. It is copied to the cells in that window.
+- No pivot separates a crowd of near copies. But the shingles that most pivots have are the crowd's centre, and by the
+  same inequality all sets within half the radius of it are linked with each other. The links inside this *core* are
+  one sum, and its residents get a cell that only the probes around the core visit.
 
-Spark divides regions until they fit a task, which goes on in the same way until no resident is left. A probe meets a
-resident at most once, so links can be counted without being listed. No pivot separates a crowd of sets that are all
-within a few radii of each other, so a region that fails to shrink is cut into blocks of residents and of probes.
+Spark divides regions until they fit a task, which goes on drawing pivots until no resident is left. A probe meets a
+resident at most once, so links can be counted without being listed. A region that fails to shrink, such as the fringe
+of a crowd, is cut into blocks of residents and of probes.
 """
 
 from __future__ import annotations
@@ -68,8 +71,9 @@ def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_
         if not n_divided:
             break
         steps.append(divided := materialize(_divide(weighed.filter("is_divided"), threshold)))
-        tallies.append(divided.filter("region IS NULL").select("node", "leader", "n_links"))
-        members = divided.filter("region IS NOT NULL").drop("leader", "n_links")
+        tallies.append(divided.filter("leader IS NOT NULL").select("node", "leader", "n_links"))
+        tallies.append(_core_tallies(divided.filter("core IS NOT NULL")))
+        members = divided.filter("region IS NOT NULL").drop("core", "leader", "n_links")
     tasks = reduce(DataFrame.unionByName, blocks).groupBy("region", "block")
     joined = tasks.applyInArrow(lambda rows: _join_block(rows, threshold), _TALLY)
     result = materialize(reduce(DataFrame.unionByName, tallies, joined))
@@ -78,17 +82,26 @@ def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_
 
 
 def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of the regions' cells, and without a region, the tallies of the links to the pivots."""
+    """Members of cells, with a ``region``, members of cores, with a ``core``, and tallies of the pivots' links."""
     members = members.withColumn("n_slices", F.expr("ceil(resident_load + probe_load)"))
     lots = members.filter("is_resident").groupBy("region", F.expr(f"pmod(xxhash64(node, region), {PIVOTS})"))
     pivots = lots.agg(F.min_by(F.struct("*"), F.xxhash64("region", "node")).alias("pivot")).select("pivot.*")
     pivots = pivots.withColumns({"is_resident": F.lit(False), "is_probe": F.lit(False)})
     everywhere = pivots.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
     tasks = members.withColumn("slice", F.expr("pmod(xxhash64(node), n_slices)")).unionByName(everywhere)
-    schema = f"{_MEMBER}, parent_load double, leader long, n_links long"
+    schema = f"{_MEMBER}, parent_load double, core long, leader long, n_links long"
     return tasks.groupBy("region", "slice").applyInArrow(lambda rows: _divide_slice(rows, threshold), schema)
 
 
+def _core_tallies(members: DataFrame) -> DataFrame:
+    """Link every probe of a core to all of its other residents, without comparing any."""
+    cores = members.filter("is_resident").groupBy("core")
+    cores = cores.agg(F.min("node").alias("leader"), F.sum("copies").alias("all_copies"))
+    n_links = "if(is_probe, all_copies - if(is_resident, copies, 0), 0) AS n_links"
+    linked = lookup_join(members.select("core", "node", "copies", "is_resident", "is_probe"), cores, "core")
+    return linked.selectExpr("node", "leader", n_links).filter("n_links > 0 OR node != leader")
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal a region's residents into rows and its probes into columns of blocks. Most regions are one block."""
     n_rows, n_columns = "ceil(resident_load)", "ceil(probe_load)"
@@ -134,6 +147,17 @@ class _Space:
         self.leaders = merged[self.leaders]
         return _cells(1 - common / either, is_resident & ~is_itself.any(axis=1), is_probe, float(1 - self.threshold))
 
+    def core(self, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which sets are within half the radius of the pivots' centre, and which others can have a link to those."""
+        held = self.codes[ranges(self.starts[pivots], self.sizes[pivots])]
+        in_centre = 2 * np.bincount(held, minlength=len(self.pivots_with)) > len(pivots)
+        common = np.add.reduceat(in_centre[self.codes], self.starts, dtype=np.int64)
+        either = self.sizes + in_centre.sum() - common
+        distance = (either - common) * self.threshold.denominator
+        radius = either * (self.threshold.denominator - self.threshold.numerator)
+        in_core = 2 * distance <= radius
+        return in_core, ~in_core & (2 * distance <= 3 * radius)
+
     def tallies(self) -> pa.Table:
         """``node, leader, n_links`` of the sets that have a link."""
         rows = np.flatnonzero((self.n_links > 0) | (self.nodes[self.leaders] != self.nodes))
@@ -165,13 +189,22 @@ def _divide_slice(rows: pa.Table, threshold: Fraction) -> pa.Table:
     """The pivots are the rows without a role. Every slice of a region gets them all, and takes them in one order."""
     space, is_resident, is_probe = _Space(rows, threshold), rows["is_resident"].to_numpy(), rows["is_probe"].to_numpy()
     pivots = np.flatnonzero(~is_resident & ~is_probe)
-    cells = space.divide(np.arange(len(rows)), is_resident, is_probe, pivots[np.argsort(space.nodes[pivots])])
+    pivots = pivots[np.argsort(space.nodes[pivots])]
+    in_core, in_fringe = space.core(pivots)
+    # The whole core would visit the cell of every pivot inside it, so only the first of those stays a pivot.
+    pivots = pivots[~in_core[pivots] | (np.cumsum(in_core[pivots]) == 1)]
+    lives_in_core = is_resident & in_core & ~np.isin(space.nodes, space.nodes[pivots])
+    cells = space.divide(np.arange(len(rows)), is_resident & ~lives_in_core, is_probe, pivots)
+
     kept = {name: rows[name] for name in ("node", "copies", "shingles")} | {"parent_load": rows["resident_load"]}
     parts = []
-    for cell, (residents, probes) in enumerate(cells):
+    for cell, (residents, probes) in enumerate([*cells, (lives_in_core, is_probe & in_fringe)]):
         regions = combine(rows["region"].to_numpy(), np.array([cell])).view(np.int64)
         members = pa.table({"region": regions, **kept, "is_resident": residents, "is_probe": probes})
         parts.append(members.filter(residents | probes))
+    roles = {"is_resident": lives_in_core, "is_probe": is_probe}
+    core = pa.table({"core": rows["region"], "node": rows["node"], "copies": rows["copies"], **roles})
+    parts.append(core.filter(lives_in_core | is_probe & in_core))
     return pa.concat_tables([*parts, space.tallies()], promote_options="default")
 
 
