@@ -16,15 +16,18 @@ from trovemart.sources.scratch import materialize
 
 MAX_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
+_KEYS_PER_TASK = 1 << 21
 _WORD, _BITS = "_trovemart_word", "_trovemart_bits"
 
 
 def split_by_keys(docs: DataFrame, keys: DataFrame, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose row key may be among those of the stored frame ``keys``, and the rows whose key is not."""
-    hashed, n_words = f"xxhash64({', '.join(ROW_KEY)})", min(keys.count() // _KEYS_PER_WORD + 1, max_words)
+    hashed, n_keys = f"xxhash64({', '.join(ROW_KEY)})", keys.count()
+    n_words = min(n_keys // _KEYS_PER_WORD + 1, max_words)
     word = F.expr(f"pmod({hashed} >> 18, {n_words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
-    words = materialize(keys.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)))
+    words = keys.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    words = materialize(words.coalesce(n_keys // _KEYS_PER_TASK + 1))
     tested = docs.withColumn(_WORD, word).join(F.broadcast(words), _WORD, "left")
     may_match = F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits)
     return tested.filter(may_match).drop(_WORD, _BITS), tested.filter(~may_match).drop(_WORD, _BITS)

@@ -33,6 +33,7 @@ from trovemart.llm.voronoi import TASK_SETS, similarity_join
 from trovemart.llm.words import Words, bounds_of, run_starts
 from trovemart.operators.components import connected_components
 from trovemart.operators.keys import with_unique_number
+from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize, release
 
@@ -129,19 +130,20 @@ def _link(sets: DataFrame, threshold: Fraction, task_sets: int) -> DataFrame:
     rare = _rarest_shingles(sets, threshold)
     members = rare.select("node", "shape").distinct().join(_regions(rare), "node")
     members = materialize(members.join(sets.select("node", "copies"), "node"))
-    twins = members.groupBy("shape", "region").agg(F.min("node").alias("proxy"), F.sum("copies").alias("all_copies"))
-    proxies = twins.selectExpr("region", "proxy AS node", "all_copies AS copies")
-    proxies = materialize(proxies.join(sets.drop("copies"), "node"))
-    found = similarity_join(proxies, threshold, task_sets)
+    summary = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.expr("count(*) > 1 AS has_twins")
+    proxies = materialize(members.groupBy("shape", "region").agg(*summary).join(sets.drop("copies"), "node"))
+    found = similarity_join(proxies.drop("shape", "has_twins"), threshold, task_sets)
 
+    twins = proxies.filter("has_twins").selectExpr("shape", "node AS proxy", "copies AS all_copies")
     reached = found.groupBy(F.col("node").alias("proxy")).agg(F.sum("n_links").alias("reached"))
-    described = lookup_join(members, twins.drop("region").join(reached, "proxy", "left"), "shape")
+    twins = sized(twins.join(reached, "proxy", "left"))
+    described = lookup_join(members, twins, "shape")
     common, either = F.col("shape.n_shared"), 2 * F.col("shape.n_shingles") - F.col("shape.n_shared")
     are_linked = (common * threshold.denominator >= either * threshold.numerator).cast("int")
     n_links = F.expr("if(node = proxy, 0, nvl(reached, 0))") + are_linked * F.expr("all_copies - copies")
     inherited = described.select("node", F.col("proxy").alias("leader"), n_links.alias("n_links"))
     tallies = materialize(found.unionByName(inherited.filter("n_links > 0")))
-    release(rare, members, proxies, found)
+    release(rare, members, proxies, twins, found)
     return tallies
 
 

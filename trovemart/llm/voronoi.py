@@ -13,8 +13,8 @@ could live. A region is divided by drawing pivots from its residents:
   one sum, and its residents get a cell that only the probes around the core visit.
 
 Spark divides regions until they fit a task, which goes on drawing pivots until no resident is left. A probe meets a
-resident at most once, so links can be counted without being listed. A region that fails to shrink, such as the fringe
-of a crowd, is cut into blocks of residents and of probes.
+resident at most once, so links can be counted without being listed. The cells of a crowd, which more pivots would only
+copy, and any other region that fails to shrink, are cut into blocks of residents and of probes.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from trovemart.llm.words import bounds_of, combine, ranges
 from trovemart.operators.components import lowest_connected
+from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize, materialize_measured, release
 from trovemart.sources.shipping import ship_library
@@ -54,14 +55,15 @@ def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_
     same nodes as all links do, and a node's ``n_links`` add up to the ``copies`` of the nodes that it is linked to.
     """
     ship_library(sets.sparkSession)
-    members = sets.withColumns({"is_resident": F.lit(True), "is_probe": F.lit(True), "parent_load": F.lit(np.inf)})
+    members = sets.selectExpr("*", "true is_resident", "true is_probe", "false in_crowd", "double('inf') parent_load")
     load = f"(1 + size(shingles) div {_SHINGLES_PER_SET}) / {task_sets}"
     blocks, tallies, steps = [], [], []
     while True:
         loads = members.groupBy("region").agg(
             F.expr(f"sum(if(is_resident, {load}, 0)) AS resident_load"),
             F.expr(f"sum(if(is_probe, {load}, 0)) AS probe_load"),
-            F.expr(f"resident_load > 1 AND resident_load <= {_LEAST_PROGRESS} * max(parent_load) AS is_divided"),
+            F.expr(f"sum(if(is_resident AND NOT in_crowd, {load}, 0)) AS separable_load"),
+            F.expr(f"separable_load > 1 AND resident_load <= {_LEAST_PROGRESS} * max(parent_load) AS is_divided"),
         )
         loads = loads.filter("resident_load > 0 AND probe_load > 0")
         loads, n_divided = materialize_measured(loads, F.count_if("is_divided"))
@@ -89,14 +91,14 @@ def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
     pivots = pivots.withColumns({"is_resident": F.lit(False), "is_probe": F.lit(False)})
     everywhere = pivots.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
     tasks = members.withColumn("slice", F.expr("pmod(xxhash64(node), n_slices)")).unionByName(everywhere)
-    schema = f"{_MEMBER}, parent_load double, core long, leader long, n_links long"
+    schema = f"{_MEMBER}, in_crowd boolean, parent_load double, core long, leader long, n_links long"
     return tasks.groupBy("region", "slice").applyInArrow(lambda rows: _divide_slice(rows, threshold), schema)
 
 
 def _core_tallies(members: DataFrame) -> DataFrame:
     """Link every probe of a core to all of its other residents, without comparing any."""
     cores = members.filter("is_resident").groupBy("core")
-    cores = cores.agg(F.min("node").alias("leader"), F.sum("copies").alias("all_copies"))
+    cores = sized(cores.agg(F.min("node").alias("leader"), F.sum("copies").alias("all_copies")))
     n_links = "if(is_probe, all_copies - if(is_resident, copies, 0), 0) AS n_links"
     linked = lookup_join(members.select("core", "node", "copies", "is_resident", "is_probe"), cores, "core")
     return linked.selectExpr("node", "leader", n_links).filter("n_links > 0 OR node != leader")
@@ -147,8 +149,8 @@ class _Space:
         self.leaders = merged[self.leaders]
         return _cells(1 - common / either, is_resident & ~is_itself.any(axis=1), is_probe, float(1 - self.threshold))
 
-    def core(self, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which sets are within half the radius of the pivots' centre, and which others can have a link to those."""
+    def rings(self, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Around the pivots' centre: the core, the fringe that can have links into it, and the crowd of two radii."""
         held = self.codes[ranges(self.starts[pivots], self.sizes[pivots])]
         in_centre = 2 * np.bincount(held, minlength=len(self.pivots_with)) > len(pivots)
         common = np.add.reduceat(in_centre[self.codes], self.starts, dtype=np.int64)
@@ -156,7 +158,8 @@ class _Space:
         distance = (either - common) * self.threshold.denominator
         radius = either * (self.threshold.denominator - self.threshold.numerator)
         in_core = 2 * distance <= radius
-        return in_core, ~in_core & (2 * distance <= 3 * radius)
+        in_crowd = (distance <= 2 * radius) & (either - common <= REACH * either)
+        return in_core, ~in_core & (2 * distance <= 3 * radius), in_crowd
 
     def tallies(self) -> pa.Table:
         """``node, leader, n_links`` of the sets that have a link."""
@@ -190,13 +193,14 @@ def _divide_slice(rows: pa.Table, threshold: Fraction) -> pa.Table:
     space, is_resident, is_probe = _Space(rows, threshold), rows["is_resident"].to_numpy(), rows["is_probe"].to_numpy()
     pivots = np.flatnonzero(~is_resident & ~is_probe)
     pivots = pivots[np.argsort(space.nodes[pivots])]
-    in_core, in_fringe = space.core(pivots)
+    in_core, in_fringe, in_crowd = space.rings(pivots)
     # The whole core would visit the cell of every pivot inside it, so only the first of those stays a pivot.
     pivots = pivots[~in_core[pivots] | (np.cumsum(in_core[pivots]) == 1)]
     lives_in_core = is_resident & in_core & ~np.isin(space.nodes, space.nodes[pivots])
     cells = space.divide(np.arange(len(rows)), is_resident & ~lives_in_core, is_probe, pivots)
 
-    kept = {name: rows[name] for name in ("node", "copies", "shingles")} | {"parent_load": rows["resident_load"]}
+    kept = {name: rows[name] for name in ("node", "copies", "shingles")}
+    kept |= {"in_crowd": in_crowd, "parent_load": rows["resident_load"]}
     parts = []
     for cell, (residents, probes) in enumerate([*cells, (lives_in_core, is_probe & in_fringe)]):
         regions = combine(rows["region"].to_numpy(), np.array([cell])).view(np.int64)
