@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, column, documents, plain_ids, prose, text_of, tokenizer
 from tests.support.compare import assert_rows, rows_of
 from trovemart.llm import queries, tokens
-from trovemart.llm.grammar import MIN_USES, compress
+from trovemart.llm.grammar import MIN_USES, _frequent, compress
 from trovemart.llm.token_files import read_token_files, write_token_files
 
 # Made-up text from everything that the split pattern treats specially.
@@ -42,6 +42,10 @@ def test_fragments_give_the_ids_of_whole_texts(shared, texts):
     assert_encoded_as_whole_texts(shared, texts)
 
 
+def test_every_latin_character_inside_a_word_gives_the_ids_of_the_whole_text(shared):
+    assert_encoded_as_whole_texts(shared, [f"a the{chr(code)}re {chr(code)}s" for code in range(0x250)])
+
+
 def test_a_tiny_memory_of_fragments_changes_no_id(shared, monkeypatch):
     monkeypatch.setattr(tokens, "_SLOTS", 8)
     monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 3_000)
@@ -69,6 +73,16 @@ def test_a_grammar_expands_to_any_range_and_any_document(docs, copies, start, le
     assert max(left_over.values(), default=0) < MIN_USES
 
 
+@pytest.mark.parametrize("n_values", [1, 2, 3, 1_000, 50_000])
+def test_pairs_are_counted_exactly_although_they_contend_for_slots(n_values):
+    random = np.random.default_rng(n_values)
+    values = random.choice(random.integers(0, 1 << 62, n_values), n_values)
+    frequent, places, kinds = _frequent(values, 2)
+    assert frequent.tolist() == sorted(value for value, uses in Counter(values.tolist()).items() if uses >= 2)
+    assert places.tolist() == np.flatnonzero(np.isin(values, frequent)).tolist()
+    assert frequent[kinds].tolist() == values[places].tolist()
+
+
 def test_long_runs_and_copies_need_few_symbols():
     grammar, symbols, _ = compress(np.zeros(100_000, np.uint32), np.array([100_000]))
     assert len(grammar.left) + len(symbols) < 40

@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from trovemart.llm.words import bounds_of, mix, run_starts
+from trovemart.llm.words import GOLDEN_RATIO, bounds_of, mix, run_starts
 
 # A rule is stored as three numbers and saves one per use.
 MIN_USES = 4
@@ -67,9 +67,8 @@ def compress(ids: np.ndarray, counts: np.ndarray, min_uses: int = MIN_USES) -> t
     seconds = firsts + 1
     while len(firsts):
         width = len(lengths).bit_length()
-        pairs, kinds = _distinct(symbols[firsts] << width | symbols[seconds], 2 * width)
-        frequent = np.flatnonzero((np.bincount(kinds) >= min_uses)[kinds])
-        firsts, seconds, kinds = firsts[frequent], seconds[frequent], kinds[frequent]
+        pairs, frequent, kinds = _frequent(symbols[firsts] << width | symbols[seconds], min_uses)
+        firsts, seconds = firsts[frequent], seconds[frequent]
         overlaps_next = np.append(seconds[:-1] == firsts[1:], False)
         chosen = _choose(pairs, kinds, overlaps_next[:-1])
         is_rule = np.bincount(kinds[chosen], minlength=len(pairs)) >= min_uses
@@ -83,7 +82,9 @@ def compress(ids: np.ndarray, counts: np.ndarray, min_uses: int = MIN_USES) -> t
         lengths = np.concatenate([lengths, lengths[lefts[-1]] + lengths[rights[-1]]])
         followed = chosen[overlaps_next[chosen]]
         firsts[followed + 1] = firsts[followed]
-        remaining = np.flatnonzero(np.bincount(chosen, minlength=len(firsts)) == 0)
+        is_open = np.ones(len(firsts), bool)
+        is_open[chosen] = False
+        remaining = np.flatnonzero(is_open)
         firsts, seconds = firsts[remaining], seconds[remaining]
     places = np.flatnonzero(is_left)
     grammar = Grammar(first_rule, np.concatenate(lefts), np.concatenate(rights), lengths[first_rule:])
@@ -105,14 +106,28 @@ def _choose(pairs: np.ndarray, kinds: np.ndarray, overlaps_next: np.ndarray) ->
     return np.flatnonzero(is_chosen)
 
 
-def _distinct(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with its inverse. Where the places fit beside the values, a plain sort does it much faster."""
-    spare = 63 - bits
-    if len(values) >> spare:
-        return np.unique(values, return_inverse=True)
-    tagged = values << spare | np.arange(len(values))
-    tagged.sort()
-    ordered = tagged >> spare
-    is_new, inverse = run_starts(ordered), np.empty(len(values), np.int64)
-    inverse[tagged & (1 << spare) - 1] = np.cumsum(is_new) - 1
-    return ordered[np.flatnonzero(is_new)], inverse
+def _frequent(values: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted values that occur ``min_uses`` times or more, the places where they do, and which one is at each."""
+    table, slots = _hash_table(values)
+    is_frequent = np.bincount(slots) >= min_uses
+    frequent, places = np.flatnonzero(is_frequent), np.flatnonzero(is_frequent[slots])
+    frequent, kinds = frequent[np.argsort(table[frequent])], np.empty(len(table), np.int64)
+    kinds[frequent] = np.arange(len(frequent))
+    return table[frequent], places, kinds[slots[places]]
+
+
+def _hash_table(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A table in which equal values, and only those, share a slot, and each value's slot. This spares a sort.
+
+    Values that lose their slot to another go on to a smaller table, which is appended.
+    """
+    bits = max(1, len(values).bit_length() - 1)
+    slots = (values.view(np.uint64) * GOLDEN_RATIO >> 64 - bits).view(np.int64)
+    table = np.empty(1 << bits, np.int64)
+    table[slots] = values
+    lost = np.flatnonzero(table[slots] != values)
+    if not len(lost):
+        return table, slots
+    overflow, overflow_slots = _hash_table(values[lost])
+    slots[lost] = overflow_slots + len(table)
+    return np.concatenate([table, overflow]), slots

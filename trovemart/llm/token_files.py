@@ -93,6 +93,7 @@ def _read_shards(spark: SparkSession, path: str) -> DataFrame:
 def _compress_part(
     tokenizer: Broadcast, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    _reuse_freed_memory()
     part, offset = TaskContext.get().partitionId(), 0
     for docs in (batch[some] for batch in batches for some in slices(batch["text"], shard_bytes)):
         ids, counts = encode(tokenizer, docs["text"].to_pylist(), end_id)
@@ -115,6 +116,11 @@ def _expand_shards(start: int, stop: int, batches: Iterator[pa.RecordBatch]) ->
         yield as_batch(dict(zip(_DOCUMENT.names, values)), _DOCUMENT).filter(np.diff(bounds) > 0)
 
 
+def _reuse_freed_memory() -> None:
+    """Spare each shard some thousand page faults: once this block is freed, glibc keeps up to twice as much."""
+    np.empty(30 << 20, np.uint8)
+
+
 def _to_planes(numbers: np.ndarray) -> bytes:
     return numbers.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize).tobytes("F")
 

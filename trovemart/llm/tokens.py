@@ -15,7 +15,6 @@ import re
 import string
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +30,8 @@ ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers fragments in a table of this many slots, with room for this many ids: 56 MB in all.
 _SLOTS = 1 << 21
 _REMEMBERED_IDS = 6 << 20
+# A slot's fields lie side by side, so that a lookup waits for memory only once.
+_SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -41,8 +42,8 @@ _ALPHANUMERIC = _byte_class((string.ascii_letters + string.digits).encode())
 _PUNCTUATION = _byte_class(string.punctuation.encode())
 # The first UTF-8 bytes of all characters that Unicode counts as white space.
 _MAYBE_SPACE = _byte_class(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
-# A fragment that the split pattern leaves in one part: Latin letters after an optional space.
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# A fragment that the split pattern leaves in one part: Latin letters up to U+017F, in UTF-8, after an optional space.
+_ONE_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4\xC5][\x80-\xBF])++")
 # A byte-level vocabulary spells a printable byte as itself, and the others as the characters from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
@@ -76,8 +77,7 @@ class _Encoder:
         self.merge = self.tokenizer.model.tokenize
         self.is_byte_level = _is_plain_byte_level(json.loads(definition))
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.hashes = np.zeros(_SLOTS, np.uint64)
-        self.starts, self.sizes = np.zeros((2, _SLOTS), np.int32)
+        self.slots = np.zeros(_SLOTS, _SLOT)
         self.ids, self.used = np.empty(_REMEMBERED_IDS, ID_TYPE), 0
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,28 +99,35 @@ class _Encoder:
         hashes = hash_spans(data, begins, lengths)
         # The slot depends on more than the hash, so that two fragments would have to agree in both to be confused.
         slots = (combine(first_bytes(data, begins, lengths), hashes) & (_SLOTS - 1)).view(np.int64)
-        starts, sizes = self.starts[slots], self.sizes[slots]
+        found = self.slots.take(slots)
 
-        unknown = np.flatnonzero(self.hashes[slots] != hashes)
+        unknown = np.flatnonzero(found["hash"] != hashes)
         _, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         new = unknown[first]
-        encoded = [self._tokenize(data[begin:end]) for begin, end in zip(cuts[new].tolist(), cuts[new + 1].tolist())]
-        bounds = bounds_of([len(ids) for ids in encoded]) + self.used
-        self.ids[self.used : bounds[-1]], self.used = list(chain.from_iterable(encoded)), bounds[-1]
-        starts[unknown], sizes[unknown] = bounds[which], np.diff(bounds)[which]
-        for table, values in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)):
-            table[slots[new]] = values[new]
+        ids, counts = self._tokenize(data, cuts[new], cuts[new + 1])
+        learned = np.rec.fromarrays([hashes[new], bounds_of(counts)[:-1] + self.used, counts], _SLOT)
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        self.slots.put(slots[new], learned)
+        found.put(unknown, learned.take(which))
+        starts, sizes = found["start"].astype(np.int64), found["size"].astype(np.int64)
         return self.ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
-    def _tokenize(self, fragment: bytes) -> list[int]:
-        if _ONE_WORD.fullmatch(text := fragment.decode()):
-            return [token.id for token in self.merge(codecs.charmap_decode(fragment, "strict", _SPELLING)[0])]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _tokenize(self, data: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """The ids of some fragments in a row, and how many each has. A single word needs only the merges."""
+        spelled, ids, bounds = codecs.charmap_decode(data, "strict", _SPELLING)[0], [], [0]
+        for begin, end in zip(begins.tolist(), ends.tolist()):
+            if _ONE_WORD.fullmatch(data, begin, end):
+                ids += [token.id for token in self.merge(spelled[begin:end])]
+            else:
+                ids += self.tokenizer.encode(data[begin:end].decode(), add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return ids, np.diff(bounds)
 
     def _make_room(self, ids: int) -> None:
         """Forget everything if so many more ids might not fit."""
         if self.used + ids > len(self.ids):
-            self.hashes[:] = 0
+            self.slots["hash"] = 0
             self.ids, self.used = np.empty(max(ids, _REMEMBERED_IDS), ID_TYPE), 0
 
 

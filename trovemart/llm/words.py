@@ -17,6 +17,8 @@ _IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Words up to this many bytes are hashed side by side, eight bytes at a time, and longer ones singly.
 _SHORT_WORD = 32
+# The usual multiplier for hashing: 2⁶⁴ divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes or small numbers."""
-    return mix(first.astype(np.uint64, copy=False) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64) + 1)
+    return mix(first.astype(np.uint64, copy=False) * GOLDEN_RATIO + second.astype(np.uint64) + 1)
 
 
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
