@@ -1,6 +1,6 @@
 """Operators that turn a table of documents into training data for language models.
 
-Every operator takes a DataFrame with a whole-number ``doc_id`` and a ``text``. Unless it says otherwise:
+An operator on texts takes a DataFrame with a whole-number ``doc_id`` and a ``text``. Unless it says otherwise:
 
 - a null text is an empty one, and a text of any length is read in full;
 - every row is a document, also if its ``doc_id`` is null or repeated, so a repeated row is a copy;

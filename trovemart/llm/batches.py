@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -26,7 +26,7 @@ Columns = Mapping[str, Any]
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A source folder's ``documents``, ``labels`` or ``benchmark``."""
+    """One of a source folder's tables, such as ``documents``."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
@@ -88,6 +88,21 @@ def expand(rows: DataFrame, compute: Callable[[list[bytes], pa.RecordBatch], Col
     return rows.withColumn("text", text_bytes()).toDF(*names).mapInArrow(each_partition, fields)
 
 
+def flat_map(pieces: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows of ``schema`` that ``compute(**row)`` gives, where each row stands for a bounded piece of work."""
+    ship_library(pieces.sparkSession)
+    fields = StructType.fromDDL(schema)
+    row_type = pa.struct(to_arrow_schema(fields))
+
+    def each_partition(batches):
+        for batch in batches:
+            for index in range(len(batch)):
+                rows = list(compute(**batch.slice(index, 1).to_pylist()[0]))
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return pieces.mapInArrow(each_partition, fields)
+
+
 def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     """Lists and arrays as an Arrow batch. Spark has no unsigned numbers, so hashes keep their bits as signed ones."""
 

@@ -1,17 +1,18 @@
-"""Each operator as a job over the ``documents`` of a source folder, with the settings used in production."""
+"""Each operator as a job over the tables of a source folder, with the settings used in production."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemart.llm import licenses, packing, ranking, rules, toxicity
+from trovemart.llm import licenses, merkle, packing, ranking, rules, toxicity, warc
 from trovemart.llm.batches import read_table, text_bytes
 from trovemart.llm.decontamination import mark_contaminated
 from trovemart.llm.near_duplicates import group_near_duplicates
 from trovemart.llm.repeats import MIN_WORDS, remove_repeats
 from trovemart.llm.sharding import assign_shards
 from trovemart.llm.token_files import read_token_files, write_token_files
+from trovemart.llm.whitening import fit_whitening, whiten
 from trovemart.operators.sizes import spread
 from trovemart.sources.scratch import materialize, new_folder
 
@@ -95,6 +96,41 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str, ledger_dir: str | No
     return judged.select("doc_id", *measures, base_failed, "kept", "failure_bits", "policy", "reasons")
 
 
+def dataset_manifest(spark: SparkSession, sf_dir: str, manifest_dir: str) -> DataFrame:
+    """Write a Merkle manifest of the documents, and report each source's number of leaves with the root."""
+    manifest = merkle.write_manifest(read_table(spark, sf_dir, "documents"), manifest_dir)
+    return manifest.leaves.groupBy("source").count().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def manifest_verification(spark: SparkSession, sf_dir: str, manifest_dir: str) -> DataFrame:
+    """Check every document against a stored manifest, and give its proof or the root that its change leads to."""
+    return merkle.verify_documents(merkle.Manifest.open(spark, manifest_dir), read_table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 4) -> DataFrame:
+    """Whiten all embeddings, with a row for each vector and leading component. A deviation beyond 64 bits is null."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, n_components)
+    shares = F.posexplode(F.lit(model.explained.tolist()).cast("array<double>")).alias("axis", "explained")
+    return whiten(vectors, model).select("vec_id", "whitened", "deviation", shares).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.get("whitened", "axis").alias("whitened"),
+        "explained",
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives that hold each payload once, and report every record as it reads back."""
+    output_dir = output_dir or new_folder(spark, "archives")
+    warc.write_warc(read_table(spark, sf_dir, "pages"), output_dir)
+    pages = warc.resolve_revisits(warc.read_warc(spark, output_dir))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
