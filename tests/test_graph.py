@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import time
 from collections import Counter, defaultdict
 from datetime import date
 from random import Random
@@ -18,6 +19,7 @@ from trovemart.graph.cities import city_reach
 from trovemart.graph.lines import VISITS_CSV, visits
 from trovemart.graph.load import MALFORMED_LINES, Graph
 from trovemart.graph.partners import TASK_STOPS, best_link_of_every_city
+from trovemart.graph.routes import Routes
 from trovemart.plans import graph, graph_sql, streams_sql
 from trovemart.sources.files import read_delivery
 from trovemart.sources.operational import Sources
@@ -81,6 +83,30 @@ def test_the_best_links_are_exact_however_the_work_is_cut(spark, tmp_path, task_
     assert_matches_sql(links, source_dir, graph_sql.BEST_LINK_OF_EVERY_CITY)
 
 
+@pytest.mark.parametrize("shares", [(1, 1, 1, 0.01), (0.9, 0.5, 0.5, 0.1, 0.02), (0.3,) * 12, (0.03, 0.2), (0.001, 1)])
+def test_a_search_that_stops_on_bounds_finds_what_counting_everything_does(shares):
+    dice = np.random.default_rng(len(shares))
+    marks = dice.integers(1, 6, (len(shares), 3_000)) * (dice.random((len(shares), 3_000)) < np.c_[list(shares)])
+    routes, extra = Routes(*np.nonzero(marks), marks[marks > 0]), dice.random(3_000) < 0.2
+    for city in np.flatnonzero(marks.any(axis=0))[::7]:
+        hunters, own = np.flatnonzero(marks[:, city]), marks[:, [city]]
+        counts = ((own > 0) & (marks > 0) & (marks != own)).sum(axis=0)
+        counts += extra * (counts > 0) * (city % 2)
+        found = routes.best_partner(hunters, marks[hunters, city], extra.take if city % 2 else None)
+        assert found == ((counts.argmax(), counts.max()) if counts.any() else None)
+
+
+def test_hunters_who_go_everywhere_cost_time_in_proportion_to_the_cities():
+    seconds = []
+    for n_cities in (2_000, 16_000):
+        hunters, names = np.nonzero(np.ones((6, n_cities)))
+        started, routes = time.thread_time(), Routes(hunters, names, names)
+        found = [routes.best_partner(np.arange(6), np.full(6, city)) for city in range(n_cities)]
+        seconds.append(time.thread_time() - started)
+        assert found == [(1, 6)] + [(0, 6)] * (n_cities - 1)
+    assert seconds[1] < 20 * seconds[0]
+
+
 def test_many_wide_ranging_hunters_shuffle_no_pairs_of_cities(spark, tmp_path):
     shuffled = []
     for n_cities in (200, 400):

@@ -4,14 +4,16 @@ The counts are a product of the sparse matrix of visits with itself, of which on
 So pairs of cities are never listed. Cities are dealt into blocks, each block is sent the *routes* of the hunters who
 visit it, and a task adds up those routes for one city at a time and keeps the winner.
 
-Three things keep the work small. Cities with the same treasures are computed once. The widest-ranging hunter, usually
-a shared account that goes everywhere, is a mark on each city instead of a route. And a block with too many routes,
-such as that of a very popular city, is cut into slices of its partners.
+Four things keep the work small. Cities with the same treasures are computed once. The widest-ranging hunter, usually
+a shared account that goes everywhere, is a mark on each city instead of a route. Other long routes are read only until
+an upper bound proves the winner. And a block with too many routes, such as that of a very popular city, is cut into
+slices of its partners.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trovemart.graph.cities import only_treasure, treasure_set
 from trovemart.graph.load import Graph
+from trovemart.graph.routes import Routes
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.sizes import broadcast_if_small, sized
 from trovemart.operators.skew import lookup_join
@@ -77,9 +80,13 @@ def _candidates(visits: DataFrame, n_visits: int, task_stops: int) -> DataFrame:
     own = own.join(broadcast_if_small(sized(slices)), "block")
 
     slice_of = "pmod(xxhash64(stop.city, 0), slices)"
-    sent = lookup_join(own, routes, "hunter_id")
+    # A hunter's own cities travel with their route, or apart from it if that has several legs.
+    has_legs = F.expr(f"256 * cities > {task_stops}")
+    apart = own.filter(has_legs).selectExpr("block", "explode(sequence(0, slices - 1)) AS slice", "hunter_id", "own")
+    sent = lookup_join(own.withColumn("own", F.when(~has_legs, F.col("own"))), routes, "hunter_id")
     sent = sent.withColumn("slice", F.expr(f"explode(array_distinct(transform(route, stop -> {slice_of})))"))
-    sent = sent.selectExpr("block", "slice", "own", f"filter(route, stop -> {slice_of} = slice) AS route")
+    sent = sent.selectExpr("block", "slice", "hunter_id", "own", f"filter(route, stop -> {slice_of} = slice) AS route")
+    sent = sent.unionByName(apart, allowMissingColumns=True)
     tasks = sent.repartition(shuffle_partitions(spark), "block", "slice").groupBy("block", "slice")
     counted = tasks.applyInArrow(_best_partners, "city string, other_city string, shared_hunters long")
 
@@ -93,24 +100,24 @@ def _candidates(visits: DataFrame, n_visits: int, task_stops: int) -> DataFrame:
 
 def _best_partners(hunters: pa.Table) -> pa.Table:
     """The best city on the hunters' routes for each of their ``own`` cities."""
-    own_lists, routes = hunters["own"].combine_chunks(), hunters["route"].combine_chunks()
-    own, stops = own_lists.flatten(), routes.flatten()
+    own_lists, legs = hunters["own"].combine_chunks(), hunters["route"].combine_chunks()
+    own, stops = own_lists.flatten(), legs.flatten()
     names = stops.field("city").unique().sort()
-    stop_names, stop_marks = pc.index_in(stops.field("city"), names).to_numpy(), stops.field("mark").to_numpy()
+    stop_names = pc.index_in(stops.field("city"), names).to_numpy()
     wide_marks = np.zeros(len(names), np.int64)
     wide_marks[stop_names] = stops.field("wide_mark").fill_null(0).to_numpy()
-    ends = np.cumsum(routes.value_lengths().to_numpy())[:-1]
-    route_names, route_marks = np.split(stop_names, ends), np.split(stop_marks, ends)
+    numbers = hunters["hunter_id"].combine_chunks().dictionary_encode().indices
+    routes = Routes(numbers.take(legs.value_parent_indices()).to_numpy(), stop_names, stops.field("mark").to_numpy())
 
-    visits = pa.Table.from_struct_array(own).append_column("row", own_lists.value_parent_indices())
-    cities = visits.group_by(["city", "wide_mark"], use_threads=False).aggregate([("row", "list"), ("mark", "list")])
+    def through_widest(wide_mark: int, partners: np.ndarray) -> np.ndarray:
+        return (wide_marks[partners] != 0) & (wide_marks[partners] != wide_mark)
+
+    visits = pa.Table.from_struct_array(own).append_column("by", numbers.take(own_lists.value_parent_indices()))
+    cities = visits.group_by(["city", "wide_mark"], use_threads=False).aggregate([("by", "list"), ("mark", "list")])
     found = []
     for city in cities.to_pylist():
-        linked = [route_names[row][route_marks[row] != mark] for row, mark in zip(city["row_list"], city["mark_list"])]
-        partners, shared = np.unique(np.concatenate(linked), return_counts=True)
-        if city["wide_mark"] is not None:
-            shared += (wide_marks[partners] != 0) & (wide_marks[partners] != city["wide_mark"])
-        if len(partners):
-            found.append((city["city"], names[partners[shared.argmax()]].as_py(), shared.max()))
+        bonus = None if city["wide_mark"] is None else partial(through_widest, city["wide_mark"])
+        if best := routes.best_partner(np.array(city["by_list"]), np.array(city["mark_list"]), bonus):
+            found.append((city["city"], names[best[0]].as_py(), best[1]))
     columns = pa.struct({"city": pa.string(), "other_city": pa.string(), "shared_hunters": pa.int64()})
     return pa.Table.from_struct_array(pa.array(found, columns))
