@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from trovemart.functions.text import clean_name, escape_quotes, id_from_base64, parse_number, trim_white_space
 from trovemart.operators.frames import computed_once
 from trovemart.operators.sizes import spread
+from trovemart.sources.files import PIECE_MARK
 from trovemart.sources.operational import SCHEMAS
 from trovemart.sources.scratch import materialize
 from trovemart.sources.shipping import ship_library
 from trovemart.sources.store import Change, Store, Table
 
+# The attribute by which a piece of a file marks an element that began in an earlier piece.
+CONTINUED = "trovemart-continued"
+NOT_WELL_FORMED = "not_well_formed"
 # Everything is read as text, so that postal codes keep their zeros. A leading @ marks an attribute.
-XML_SCHEMA = """
+XML_SCHEMA = f"""
     CountryList array<struct<country: array<struct<
-        `@co_name`: string, `@sc`: string, `@lc`: string,
+        `@co_name`: string, `@sc`: string, `@lc`: string, `@{CONTINUED}`: string,
         city: array<struct<
             `@ci_name`: string, `@city_id`: string, `@post`: string,
             geo: array<struct<lat: array<string>, long: array<string>>>
@@ -56,6 +60,8 @@ _DECLARATION = r"<\?xml{}(?:{})?(?:{})?\s*+\?>".format(
     _SETTING.format("standalone", "yes|no"),
 )
 _PROLOG = rf"\A\uFEFF?+(?:{_DECLARATION})?+"
+# The end of the name of a piece, with the problem of its whole file if that has one.
+_PIECE = rf"{PIECE_MARK}\d+(?::(\w+))?\z"
 _OPENS_WITH_ROOT = rf"(?s)\A{_PADDING}<CountryList[\s/>]"
 _CLOSES_WITH_ROOT = rf"(?s)<(?:/CountryList\s*+>|CountryList(?:\s[^<]*)?/>){_PADDING}\z"
 
@@ -65,7 +71,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     ``from_xml`` ignores the name of the root element and whatever follows it. Each file is therefore parsed
     inside one more element, which makes the parser read all of it. It knows no DTD either, so the rare files that
-    may have one are first rewritten without it.
+    may have one are first rewritten without it. The pieces of a usable large file go by that file's name.
     """
     bodies = computed_once(spread(files, "file_name"), "body", F.regexp_replace("file_text", _PROLOG, ""))
     may_have_dtd = F.col("file_text").contains("<!DOCTYPE")
@@ -80,10 +86,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     body = F.col("body")
     one_root = (F.size("xml.CountryList") == 1) & body.rlike(_OPENS_WITH_ROOT) & body.rlike(_CLOSES_WITH_ROOT)
-    problem = F.when(F.col("xml._corrupt_record").isNotNull(), "not_well_formed").when(one_root, None)
-    judged = computed_once(parsed, "problem", problem.otherwise("not_one_country_list"))
+    stated = F.regexp_extract("file_name", _PIECE, 1)
+    problem = F.when(stated != "", stated).when(F.col("xml._corrupt_record").isNotNull(), NOT_WELL_FORMED)
+    judged = computed_once(parsed, "problem", problem.when(one_root, None).otherwise("not_one_country_list"))
+    name = F.when(stated == "", F.regexp_replace("file_name", _PIECE, "")).otherwise(F.col("file_name"))
     return judged.select(
-        "file_name",
+        name.alias("file_name"),
         F.when(F.col("problem").isNull(), F.get("xml.CountryList", 0)["country"]).alias("countries"),
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("file_text")).alias("file_text"),
@@ -92,7 +100,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def countries(parsed: DataFrame) -> DataFrame:
     """``file_name, code, code3, name`` for each country element, with or without cities."""
-    return _country_elements(parsed).selectExpr(
+    return _country_elements(parsed).filter(f"country.`@{CONTINUED}` IS NULL").selectExpr(
         "file_name", "country.`@sc` AS code", "country.`@lc` AS code3", "country.`@co_name` AS name"
     )
 

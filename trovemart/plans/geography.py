@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trovemart.functions.text import readable_ids
-from trovemart.geography import duplicates, reconcile, xml_export, xml_import
+from trovemart.geography import duplicates, reconcile, xml_export, xml_import, xml_pieces
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 
@@ -29,6 +29,15 @@ def xml_city_load(spark: SparkSession, source_dir: str, store_dir: str | None =
     return readable_ids(store.read(xml_import.STAGED_CITIES))
 
 
+def xml_city_load_in_pieces(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, elements_per_piece: int = 100
+) -> DataFrame:
+    """Load the same staging tables with every long XML file cut into pieces first, so that many tasks parse it."""
+    store, files = Store(spark, store_dir), Sources.parquet(spark, source_dir).geo_xml
+    xml_import.load_staging(store, xml_pieces.cut_files(files, elements_per_piece))
+    return readable_ids(store.read(xml_import.STAGED_CITIES))
+
+
 def geo_xml_export(
     spark: SparkSession,
     source_dir: str,
