@@ -1,19 +1,21 @@
 """Stage documents: imported from CSV files as plain text, and stored in ranges of longitude and latitude.
 
 Shards 1 and up hold ascending ranges of position, and shard 0 holds the documents without a usable one. A
-shard is a folder of as many files as it needs. Each file is sorted and covers its own range, so a search by
-position reads only the files and row groups that it touches.
+shard is a folder of as many files as it needs. Within it, documents follow a Hilbert curve, so each row group covers
+a compact area and a search by position skips most of them by longitude and by latitude alike. Each row group also
+has Bloom filters on the fields that documents are looked up by, which their position says nothing about.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.functions.csv_text import csv_fields, csv_records, csv_value
-from trovemart.functions.geo import on_earth
+from trovemart.functions.geo import box_around, great_circle_km, hilbert_cell, on_earth
 from trovemart.functions.text import parse_number, without_byte_order_mark
 from trovemart.operators.constraints import ConstraintViolation
 from trovemart.operators.frames import computed_once
@@ -36,15 +38,24 @@ FIELDS = (
 SHARDS = 3
 # The note that holds the (longitude, latitude) at which each shard but the last ends.
 SHARD_BORDERS = "shard_borders"
+INDEXED_FIELDS = ("doc_id", "treasure_id", "stage_id", "city_name")
+# Parquet sizes each filter to its row group, and leaves it out where the group's dictionary lists all values anyway.
+_INDEX_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(512 << 10),
+    **{f"parquet.bloom.filter.enabled#{name}": "true" for name in INDEXED_FIELDS},
+}
 _PERCENTILES = [step / 100 for step in range(101)]
 
 # other_fields holds any further fields that a header names. lon and lat are the position as numbers, if usable.
 STAGE_DOCUMENTS = Table(
     "stage_documents",
     f"doc_id string, file_name string, {', '.join(f'{name} string' for name in FIELDS)}, "
-    "other_fields map<string,string>, lon double, lat double, shard int",
+    "other_fields map<string,string>, lon double, lat double, cell bigint, shard int",
     partition_by=("shard",),
-    cluster_by=("lon", "lat", "doc_id"),
+    cluster_by=("cell", "doc_id"),
+    options=_INDEX_OPTIONS,
 )
 IMPORTED_FILES = Table("imported_files", "file_name string", key=("file_name",))
 
@@ -121,11 +132,11 @@ def shard_borders(documents: DataFrame, shards: int) -> list[list[float]]:
 
 
 def in_shards(documents: DataFrame, borders: Sequence[Sequence[float]]) -> DataFrame:
-    """Give each document its ``shard``, and lay the documents out for writing."""
+    """Give each document its ``shard`` and its ``cell`` on the curve, and lay the documents out for writing."""
     lon, lat = F.col("lon"), F.col("lat")
     passed = (((lon > x) | ((lon == x) & (lat > y))).cast("int") for x, y in borders)
     sharded = documents.withColumn("shard", F.when(lon.isNull(), 0).otherwise(sum(passed, F.lit(1))))
-    return STAGE_DOCUMENTS.clustered(sharded)
+    return STAGE_DOCUMENTS.clustered(sharded.withColumn("cell", hilbert_cell(lat, lon)))
 
 
 def import_files(store: Store, files: DataFrame, shards: int = SHARDS) -> None:
@@ -160,12 +171,12 @@ def count_documents(store: Store) -> int:
     return store.read(STAGE_DOCUMENTS).count()
 
 
-def find_documents(store: Store, equals: Mapping[str, str]) -> DataFrame:
-    """The stored documents in which each given field has exactly the given text."""
+def find_documents(store: Store, equals: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """The stored documents in which each given field has exactly the given text, or one of several."""
     documents = store.read(STAGE_DOCUMENTS)
     for name, value in equals.items():
         field = F.col(name) if name in (*FIELDS, "doc_id", "file_name") else F.col("other_fields")[name]
-        documents = documents.filter(field == value)
+        documents = documents.filter(field == value if isinstance(value, str) else field.isin(list(value)))
     return documents
 
 
@@ -173,7 +184,16 @@ def documents_in_box(store: Store, west: float, east: float, south: float, north
     """The stored documents within a rectangle, edges included. If ``west > east``, it spans the date line."""
     lon = F.col("lon")
     across = lon.between(west, east) if west <= east else (lon >= west) | (lon <= east)
-    return store.read(STAGE_DOCUMENTS).filter((F.col("shard") > 0) & across & F.col("lat").between(south, north))
+    ranges = enumerate(pairwise([-180, *(longitude for longitude, _ in store.note(SHARD_BORDERS, [])), 180]), 1)
+    shards = [shard for shard, (low, high) in ranges if (all if west <= east else any)([high >= west, low <= east])]
+    return store.read(STAGE_DOCUMENTS).filter(F.col("shard").isin(shards) & across & F.col("lat").between(south, north))
+
+
+def documents_near(store: Store, latitude: float, longitude: float, radius_km: float) -> DataFrame:
+    """The stored documents within so many kilometres of a position, with their ``distance_km``."""
+    boxed = documents_in_box(store, *box_around(latitude, longitude, radius_km))
+    distance = great_circle_km(F.lit(latitude), F.lit(longitude), F.col("lat"), F.col("lon"))
+    return boxed.withColumn("distance_km", distance).filter(F.col("distance_km") <= radius_km)
 
 
 def shard_status(store: Store) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import product, starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+# The bits of a cell's coordinates, and how many of them one lookup turns into a place on the curve.
+_CELL_BITS, _STEP_BITS = 27, 3
 
 
 def on_earth(latitude: Column, longitude: Column) -> Column:
@@ -36,6 +39,43 @@ def in_space(latitude: Column, longitude: Column) -> dict[str, Column]:
     }
 
 
+def hilbert_cell(latitude: Column, longitude: Column) -> Column:
+    """A position's place on a Hilbert curve through cells of about 30 cm. Any stretch of it is a compact area."""
+    x, y = (F.floor((degrees + 180) * ((2**_CELL_BITS - 1) / 360)) for degrees in (longitude, latitude))
+    side = 1 << _STEP_BITS
+    entries = starmap(_hilbert_step, product(range(4), range(side), range(side)))
+    table = F.expr(f"array({', '.join(map(str, entries))})")
+
+    def descend(reached: Column, shift: Column) -> Column:
+        column, row = (F.call_function("shiftright", bits, shift) % side for bits in (x, y))
+        turn = reached % 4
+        return (reached - turn) * side * side + F.get(table, ((turn * side + column) * side + row).cast("int"))
+
+    shifts = F.expr(f"sequence({_CELL_BITS - _STEP_BITS}, 0, -{_STEP_BITS})")
+    return F.aggregate(shifts, F.lit(0).cast("long"), descend)
+
+
+def box_around(latitude: float, longitude: float, radius_km: float) -> tuple[float, float, float, float]:
+    """West, east, south and north of a rectangle that holds a circle. Across the date line, west exceeds east."""
+    reach = math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-9
+    if abs(latitude) + reach >= 90:
+        return -180, 180, latitude - reach, latitude + reach
+    width = math.degrees(math.asin(min(math.sin(math.radians(reach)) / math.cos(math.radians(latitude)), 1)))
+    west, east = ((edge + 180) % 360 - 180 for edge in (longitude - width, longitude + width))
+    return west, east, latitude - reach, latitude + reach
+
+
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between two points that lie so far apart along the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def _hilbert_step(turn: int, column: int, row: int) -> int:
+    """The place of a small square on the curve through a large one, times four, plus how the curve is turned in it."""
+    place, (is_flipped, is_swapped) = 0, divmod(turn, 2)
+    for bit in reversed(range(_STEP_BITS)):
+        right, up = ((value >> bit & 1) ^ is_flipped for value in ((row, column) if is_swapped else (column, row)))
+        place = 4 * place + (3 * right ^ up)
+        if not up:
+            is_flipped, is_swapped = is_flipped ^ right, 1 - is_swapped
+    return 4 * place + 2 * is_flipped + is_swapped

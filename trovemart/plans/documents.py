@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trovemart.documents import places, reconcile, stages, treasures
-from trovemart.functions.text import readable_ids
+from trovemart.functions.text import id_to_hex, readable_ids
 from trovemart.plans.defaults import CITY_NAME, COUNTRY_CODE
+from trovemart.reports.treasures import most_found
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
 
@@ -43,6 +45,28 @@ def stage_documents_in_box(
     return found.select(*stages.FIELDS)
 
 
+def stage_documents_near(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    latitude: float = 47.3,
+    longitude: float = 10.0,
+    radius_km: float = 5.0,
+) -> DataFrame:
+    """Fetch the stored documents within a distance of a position, with that distance."""
+    found = stages.documents_near(_collection(spark, source_dir, store_dir), latitude, longitude, radius_km)
+    return found.select(*stages.FIELDS, "distance_km")
+
+
+def stage_documents_of_top_treasures(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, count: int = 10
+) -> DataFrame:
+    """Fetch by their ids all stored documents of the treasures that are found most often."""
+    top = most_found(Sources.parquet(spark, source_dir).treasure_log, count).select(id_to_hex(F.col("treasure_id")))
+    wanted = {"treasure_id": [treasure_id for (treasure_id,) in top.collect()]}
+    return stages.find_documents(_collection(spark, source_dir, store_dir), wanted).select(*stages.FIELDS)
+
+
 def stage_documents_shard_status(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report the size of the collection and how it is spread over its coordinate ranges."""
     return stages.shard_status(_collection(spark, source_dir, store_dir))

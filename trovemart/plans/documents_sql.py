@@ -48,6 +48,18 @@ DOCUMENTS_OF_CITY = f"""
 DOCUMENTS_IN_BOX = f"""
     SELECT {_COLUMNS} FROM {_POSITIONED} WHERE lon BETWEEN 9.95 AND 10.05 AND lat BETWEEN 47.28 AND 47.35"""
 
+DOCUMENTS_NEARBY = f"""
+    SELECT {", ".join(f"d.{name}" for name in FIELDS)}, {great_circle_km("centre", "place")} AS distance_km
+    FROM (SELECT *, {{latitude: lat, longitude: lon}} AS place, {{latitude: 47.3e0, longitude: 10e0}} AS centre
+          FROM {_POSITIONED}) d
+    WHERE distance_km <= 5"""
+
+DOCUMENTS_OF_TOP_TREASURES = f"""
+    SELECT {_COLUMNS} FROM ({STAGE_DOCUMENTS})
+    WHERE treasure_id IN (
+        SELECT '0x' || hex(l.treasure_id) FROM treasure_log l WHERE log_type = 2 AND l.treasure_id IS NOT NULL
+        GROUP BY l.treasure_id ORDER BY count(DISTINCT id) DESC, l.treasure_id LIMIT 10)"""
+
 DISPUTED_DOCUMENTS = f"""
     WITH claims AS (
         SELECT * REPLACE (nullif(upper(regexp_extract(stage_id, {_HEX_ID}, 1)), '') AS stage_id,

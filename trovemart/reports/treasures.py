@@ -9,7 +9,7 @@ from trovemart.functions.classes import is_find
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import distinct_lookup_join
 from trovemart.sources.operational import Sources
-from trovemart.warehouse.logs import found_logs, logs_with_treasure, timed_logs
+from trovemart.warehouse.logs import distinct_logs, found_logs, logs_with_treasure, timed_logs
 from trovemart.warehouse.users import owned_counts
 
 
@@ -47,3 +47,10 @@ def possibly_missing(sources: Sources, min_hunters: int = 3) -> DataFrame:
         .filter(F.col("hunters") >= min_hunters)
     )
     return sources.treasure.selectExpr("id AS treasure_id", "owner_id").join(suspects, "treasure_id")
+
+
+def most_found(logs: DataFrame, count: int) -> DataFrame:
+    """``treasure_id, finds`` of the treasures with the most finds. Ties go to the lowest id."""
+    finds = distinct_logs(found_logs(logs), "treasure_id").dropna()
+    counted = finds.groupBy("treasure_id").agg(F.count("*").alias("finds"))
+    return counted.orderBy(F.desc("finds"), "treasure_id").limit(count)
