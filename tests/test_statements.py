@@ -14,6 +14,10 @@ from trovemart.plans import (
     geography_sql,
     graph,
     graph_sql,
+    increments,
+    increments_sql,
+    published,
+    published_sql,
     reports,
     reports_sql,
     streams,
@@ -49,6 +53,13 @@ STATEMENTS = {
     warehouse.found_fact_all_finds: warehouse_sql.ALL_FINDS_FACTS,
     warehouse.source_constraint_report: warehouse_sql.SOURCE_VIOLATIONS,
     warehouse.double_logged_visits: warehouse_sql.SURPLUS_LOGS,
+    published.warehouse_sql_questions: published_sql.ALL_ANSWERS,
+    published.finds_by_home: published_sql.FINDS_BY_HOME,
+    published.find_rate_by_experience: published_sql.FIND_RATE_BY_EXPERIENCE,
+    increments.log_archive_load: increments_sql.ARCHIVED_DAYS,
+    increments.archived_fact_increment: warehouse_sql.FACT_CHANGES,
+    increments.weather_history_increment: increments_sql.REQUESTED_SPANS,
+    increments.question_answers_refresh: increments_sql.ANSWERS_PER_LOAD,
     reports.finds_by_weekday: reports_sql.FINDS_BY_WEEKDAY,
     reports.finds_by_week: reports_sql.FINDS_BY_WEEK,
     reports.finds_by_month: reports_sql.FINDS_BY_MONTH,
@@ -89,6 +100,8 @@ STATEMENTS = {
     documents.stage_documents_import: documents_sql.STAGE_DOCUMENTS,
     documents.stage_documents_lookup: documents_sql.DOCUMENTS_OF_CITY,
     documents.stage_documents_in_box: documents_sql.DOCUMENTS_IN_BOX,
+    documents.stage_documents_near: documents_sql.DOCUMENTS_NEARBY,
+    documents.stage_documents_of_top_treasures: documents_sql.DOCUMENTS_OF_TOP_TREASURES,
     documents.stage_documents_reconcile: documents_sql.DISPUTED_DOCUMENTS,
     documents.stage_nearest_city: documents_sql.NEAREST_CITIES,
     documents.stage_hotspots: documents_sql.HOTSPOTS,

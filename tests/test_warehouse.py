@@ -48,14 +48,17 @@ def test_each_fact_points_to_the_version_that_it_names(built):
         (reports.search_time_by_weather, reports_sql.SEARCH_TIME_BY_WEATHER),
         (reports.difficulty_by_weekday, reports_sql.DIFFICULTY_BY_WEEKDAY),
         (reports.finds_calendar_rollup, reports_sql.CALENDAR_ROLLUP),
-        (warehouse.found_fact_rejects, warehouse_sql.REJECTED_FINDS),
     ],
-    ids=["weather", "type and date", "rollup", "rejects"],
+    ids=["weather", "type and date", "rollup"],
 )
 def test_a_built_warehouse_answers_without_the_sources(spark, built, sample_dir, job, statement):
     assert_matches_sql(job(spark, "unused", built.root), sample_dir, statement)
 
 
+def test_a_built_warehouse_holds_the_rejects(built, sample_dir):
+    assert_matches_sql(readable_ids(built.read(tables.FOUND_FACT_REJECTS)), sample_dir, warehouse_sql.REJECTED_FINDS)
+
+
 def test_ordered_reports_come_in_order(spark, built):
     weeks = rows_of(reports.finds_by_week(spark, "unused", built.root))
     times = [time for _, time in rows_of(reports.search_time_by_experience(spark, "unused", built.root))]

@@ -10,7 +10,18 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from trovemart.plans import documents, geography, graph, models, operations, reports, streams, warehouse
+from trovemart.plans import (
+    documents,
+    geography,
+    graph,
+    increments,
+    models,
+    operations,
+    published,
+    reports,
+    streams,
+    warehouse,
+)
 from trovemart.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -36,7 +47,7 @@ _ARGUMENT_KINDS = {
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
-    return jobs_of(operations, warehouse, reports, graph, documents, geography, streams, models)
+    return jobs_of(operations, warehouse, increments, published, reports, graph, documents, geography, streams, models)
 
 
 def jobs_of(*modules: ModuleType) -> dict[str, Job]:

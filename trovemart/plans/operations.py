@@ -1,20 +1,25 @@
-"""Jobs that bring data in from raw files or a relational database, and that look after a store."""
+"""Jobs that bring data in from raw files or a relational database, and that query or look after a store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trovemart.geography.xml_pieces import read_xml_files
 from trovemart.operators.frames import small_table
 from trovemart.sources import files
 from trovemart.sources.database import Database
 from trovemart.sources.rain_providers import web_service
 from trovemart.sources.store import Store
+from trovemart.warehouse.answers import current_answers
+from trovemart.warehouse.archive import LogArchive
+from trovemart.warehouse.publish import open_catalog, publish_star
 from trovemart.warehouse.sync import sync_warehouse
+from trovemart.warehouse.tables import FOUND_FACT, QUESTION_TOTALS
 
 
 def land_xml_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
     """Add the geography XML files under ``path`` to the source table ``geo_xml``, and list those that were new."""
-    return files.land_files(files.read_whole_files(spark, path), source_dir, "geo_xml").select("file_name")
+    return files.land_files(read_xml_files(spark, path), source_dir, "geo_xml").select("file_name")
 
 
 def land_stage_files(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
@@ -46,9 +51,33 @@ def database_sync(
     return sync_warehouse(source, target, Store(spark, store_dir), web_service(weather_url), weather_table, as_of)
 
 
-def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """List a store's superseded and abandoned folders, which may be deleted while no job uses the store."""
+def warehouse_sql(spark: SparkSession, store_dir: str, statement: str, database: str = "trovemart") -> DataFrame:
+    """Publish a built warehouse, as far as it has changed, and run any SQL statement over its tables and views."""
+    store = Store(spark, store_dir)
+    if not store.has(FOUND_FACT):
+        raise FileNotFoundError(f"No warehouse has been built in {store_dir}")
+    publish_star(store, open_catalog(store, database))
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(database)
+    return session.sql(statement)
+
+
+def stored_answers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Show the current answers to the thirteen questions, from a store that keeps them, without reading a fact."""
+    store = Store(spark, store_dir)
+    if not store.has(QUESTION_TOTALS):
+        raise FileNotFoundError(f"No answers are kept in {store_dir}")
+    return current_answers(store)
+
+
+def unused_folders(spark: SparkSession, store_dir: str, database: str | None = None) -> DataFrame:
+    """List a store's superseded and abandoned folders, which may be deleted while no job uses the store.
+
+    With ``database``, the old editions of the tables that are published there are listed too.
+    """
     store = Store(spark, store_dir)
     if not store.version:
         raise FileNotFoundError(f"Nothing has been published in {store_dir}")
-    return small_table(spark, zip(store.unused_folders()), "folder string")
+    editions = open_catalog(store, database).unused_folders() if database else []
+    folders = [*store.unused_folders(), *LogArchive(store).unused_folders(), *editions]
+    return small_table(spark, zip(folders), "folder string")

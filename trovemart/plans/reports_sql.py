@@ -12,13 +12,19 @@ def great_circle_km(a: str, b: str) -> str:
         * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
 
 
-# A file's statistics leave out NaN, so DuckDB may skip the range checks and let one through.
-LOCATED_CITIES = "(FROM city WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude))"
-FACTS = f"""(
+def described_facts(logs: str = "treasure_log") -> str:
+    """The facts that some logs make, with the attributes that questions group them by."""
+    return f"""(
     SELECT *, (isodow(log_time) - 1)::INT AS day_of_week, (month(log_time) % 12 // 3 + 1)::INT AS season,
+           weekofyear(log_time) AS week, month(log_time) AS month,
            ['Rain', 'No rain', 'Unknown'][weather_key + 1] AS weather,
            if(description_length < 20, 'Short', if(description_length > 40, 'Long', 'Medium')) AS bucket
-    FROM {facts()})"""
+    FROM {facts(logs)})"""
+
+
+# A file's statistics leave out NaN, so DuckDB may skip the range checks and let one through.
+LOCATED_CITIES = "(FROM city WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude))"
+FACTS = described_facts()
 PLACED_LOGS = f"""(
     SELECT l.*, t.city_city_id AS city_id, t.owner_id, t.difficulty
     FROM {LOGS} l JOIN treasure t ON t.id = l.treasure_id)"""

@@ -61,8 +61,8 @@ def warehouse_refresh(
     reached = max(store.note(tables.RECEIVED_THROUGH) or "", store.note(tables.USERS_SEEN_AT) or "")
     runs = [(time, sources.received_before(time)) for time in sorted(catch_up.split(",")) if reached < time < as_of]
     for time, known in [*runs, (as_of, sources)]:
-        moves.apply_moves(known.replacing(user_move=known.user_move.filter(F.col("moved_at") < instant(time))), store)
-        refresh.refresh_warehouse(moves.with_present_users(known, store), store, web_service(weather_url), time)
+        so_far = known.replacing(user_move=known.user_move.filter(F.col("moved_at") < instant(time)))
+        refresh.refresh_warehouse(moves.apply_moves(so_far, store), store, web_service(weather_url), time)
     counts = F.count("*").alias("facts"), F.count_if(F.col("weather_key") == 0).alias("rain_facts")
     per_version = store.read(tables.FOUND_FACT).groupBy("user_key").agg(*counts)
     versions = store.read(tables.USER_DIM).join(per_version, "user_key", "left").fillna(0)
@@ -161,7 +161,7 @@ def user_dim_named_rerun(
     users.load_user_dimension(sources, store)
     moves.apply_moves(sources, store)
     moves.move_users(sources, store, users.is_named(first_name, last_name), F.col("city_name") == city_name)
-    named = users.only_users_named(moves.with_present_users(sources, store), first_name, last_name)
+    named = users.only_users_named(sources.replacing(user_table=store.read(tables.USER_TABLE)), first_name, last_name)
     user_changes.replay_user_dimension(named, store)
     return _versions_by_load(store)
 
@@ -263,11 +263,15 @@ def found_fact_load(spark: SparkSession, source_dir: str, store_dir: str | None
 
 
 def found_fact_rejects(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Account for every find that does not reach the fact table, with the reason."""
-    store = Store(spark, store_dir)
+    """Account for every find that does not reach the fact table, with the reason.
+
+    A stored warehouse is brought up to date first, so that each find is a fact or a reject.
+    """
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     if store.has(tables.FOUND_FACT):
+        refresh.refresh_warehouse(sources, store, in_full=True)
         return readable_ids(store.read(tables.FOUND_FACT_REJECTS))
-    facts.quarantine_finds(Sources.parquet(spark, source_dir), store)
+    facts.quarantine_finds(sources, store)
     return readable_ids(store.read(tables.EXPECTED_REJECTS))
 
 

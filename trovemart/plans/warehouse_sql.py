@@ -237,11 +237,10 @@ def addresses_seen(day: str, logs: str) -> str:
                FROM {versions(logs, users)} WHERE is_active"""
 
 
-REFRESHED_VERSIONS = f"""
-    WITH seen AS (
-        {addresses_seen("2021-01-01", received_before("2021-01-01"))}
-        UNION ALL {addresses_seen("2021-07-01", received_before("2021-07-01"))}
-        UNION ALL {addresses_seen("2022-04-01", "treasure_log")}),
+def refreshed_facts(seen: str) -> str:
+    """Each version after some runs have ``seen`` the users' addresses, with ``log_id, weather_key`` of any facts."""
+    return f"""
+    WITH seen AS ({seen}),
     levels AS (
         SELECT hunter_id AS user_id, total_found AS n, log_time AS valid_from FROM {NUMBERED_FINDS}
         WHERE total_found IN (1, 4, 11)),
@@ -257,10 +256,20 @@ REFRESHED_VERSIONS = f"""
     chains AS (
         SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, n) - INTERVAL 1 MILLISECOND
                   AS end_date FROM housed)
-    SELECT hex(user_id) AS user_id, {level_of("n")} AS experience_level, valid_from, end_date, address[1] AS city,
-           address[2] AS country, end_date IS NULL AS is_active, count(log_id) AS facts,
-           count(*) FILTER (weather_key = 0) AS rain_facts
-    FROM chains v LEFT JOIN (FROM {measured_finds()} WHERE {_COMPLETE}) f ON {_STRICTLY_INSIDE} GROUP BY ALL"""
+    SELECT user_id, {level_of("n")} AS experience_level, valid_from, end_date, address[1] AS city,
+           address[2] AS country, end_date IS NULL AS is_active, log_id, weather_key
+    FROM chains v LEFT JOIN (FROM {measured_finds()} WHERE {_COMPLETE}) f ON {_STRICTLY_INSIDE}"""
+
+
+_SEEN_BY_THREE_RUNS = f"""
+    {addresses_seen("2021-01-01", received_before("2021-01-01"))}
+    UNION ALL {addresses_seen("2021-07-01", received_before("2021-07-01"))}
+    UNION ALL {addresses_seen("2022-04-01", "treasure_log")}"""
+
+REFRESHED_VERSIONS = f"""
+    SELECT hex(user_id) AS user_id, experience_level, valid_from, end_date, city, country, is_active,
+           count(log_id) AS facts, count(*) FILTER (weather_key = 0) AS rain_facts
+    FROM ({refreshed_facts(_SEEN_BY_THREE_RUNS)}) GROUP BY ALL"""
 
 BACKFILLED_WEATHER = f"""
     SELECT * EXCLUDE (loaded), weather_key != loaded AS changed

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trovemart.functions.calendar import instant
+from trovemart.functions.calendar import calendar_date, instant
 
 SCHEMAS = {
     "country": "code string, code3 string, name string",
@@ -27,6 +27,8 @@ SCHEMAS = {
     "graph_csv": "line_no bigint, export_date date, line_text string",
     "stage_csv": "file_name string, file_text string",
 }
+# A log table may be partitioned by this further column, the date of ``received_at``.
+ARRIVAL_DAY = "received_date"
 
 
 class SchemaMismatch(ValueError):
@@ -73,6 +75,11 @@ class Sources:
         """The same sources with only the logs that had arrived by ``latest``; none if it is ``None``."""
         return self.replacing(treasure_log=self.treasure_log.filter(F.col("received_at") <= instant(latest)))
 
+    def logs_since(self, time: str) -> DataFrame:
+        """The logs that arrived at ``time`` or later. Of a partitioned table, earlier days are not read."""
+        logs = self.treasure_log.filter(F.col("received_at") >= instant(time))
+        return logs.filter(F.col(ARRIVAL_DAY) >= calendar_date(instant(time))) if ARRIVAL_DAY in logs.columns else logs
+
     def latest_arrival(self) -> str | None:
         """When the newest log arrived, if there is one."""
         return self.treasure_log.agg(F.max("received_at").cast("string")).first()[0]

@@ -38,7 +38,11 @@ Fetch = Callable[[float, float, date, date], tuple[int, int, int, Sequence[float
 
 
 class RainUnavailable(RuntimeError):
-    """A request still failed after its last retry."""
+    """Some ``requests`` still failed after their last retry. The others got these ``answers``."""
+
+    def __init__(self, message: str, requests: DataFrame, answers: DataFrame):
+        super().__init__(message)
+        self.requests, self.answers = requests, answers
 
 
 def stored_responses(responses: DataFrame) -> RainProvider:
@@ -114,4 +118,5 @@ def ask(
         if not failures:
             return union_all(answered)
         requests = answers.filter("error IS NOT NULL").select(*StructType.fromDDL(REQUEST).names)
-    raise RainUnavailable(f"{failures} requests failed {retries + 1} times, one with {example}")
+    message = f"{failures} requests failed {retries + 1} times, one with {example}"
+    raise RainUnavailable(message, requests, union_all(answered))

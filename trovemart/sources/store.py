@@ -169,12 +169,13 @@ class Store:
             return _kept(rows, table).unionByName(untouched)
         return rows if change.mode == "replace" else self.read(table).unionByName(rows)
 
-    def highest(self, table: Table, column: str) -> int:
-        """The largest value in a numeric column, even if an upsert has removed its row; 0 without rows."""
+    def highest(self, table: Table, column: str, at_least: int = 0) -> int:
+        """The largest value in a numeric column, even of a removed row. Rows up to ``at_least`` are skipped."""
         if not self.has(table):
-            return 0
-        entry = self._entry(table)
-        return self._scan(table, entry["base"] + entry["upserts"]).agg(F.max(column)).first()[0] or 0
+            return at_least
+        entry, is_higher = self._entry(table), F.col(column) > at_least
+        higher = self._scan(table, entry["base"] + entry["upserts"]).filter(is_higher)
+        return higher.agg(F.max(column)).first()[0] or at_least
 
     def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
         """The table for a join with ``rows`` by key. If only they are small, it is cut down to them unshuffled."""

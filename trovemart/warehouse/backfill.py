@@ -10,6 +10,7 @@ from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
+from trovemart.warehouse.answers import answer_changes
 from trovemart.warehouse.logs import found_logs, logs_with_treasure
 from trovemart.warehouse.readings import PLACE, all_readings
 from trovemart.warehouse.tables import FOUND_FACT, WEATHER_CORRECTIONS, WEATHER_EXTENDED, WEATHER_HISTORY
@@ -32,7 +33,8 @@ def backfill_weather(sources: Sources, store: Store) -> DataFrame:
     classified = measured.withColumn("weather_key", weather_key(F.col("amount_of_rain")))
     corrected = materialize(classified.filter("weather_key != old_weather_key"))
     first_corrections = WEATHER_CORRECTIONS.append(store.unseen(WEATHER_CORRECTIONS, corrected))
-    store.commit(extension, FOUND_FACT.upsert(corrected), first_corrections, notes={WEATHER_EXTENDED: True})
+    answers = answer_changes(store, corrected, corrected.withColumn("weather_key", F.col("old_weather_key")))
+    store.commit(extension, FOUND_FACT.upsert(corrected), first_corrections, *answers, notes={WEATHER_EXTENDED: True})
 
     amounts = with_rain(places, store.read(WEATHER_HISTORY), "inner")
     facts = store.read(FOUND_FACT).join(store.read(WEATHER_CORRECTIONS), "log_id", "left")

@@ -56,8 +56,8 @@ def chain_changes(
 ) -> DataFrame:
     """The ``differences`` that bring the versions of some ``user_id`` up to date, with keys and ``load_no``.
 
-    The sources must hold all finds of those users and of no others. A user who was never ``seen`` to move keeps the
-    stored address, or with ``restate`` takes the present one throughout.
+    The sources must hold the first finds of those users and of no others. A user who was never ``seen`` to move keeps
+    the stored address, or with ``restate`` takes the present one throughout.
     """
     stored = store.read(USER_DIM).join(broadcast_if_small(users), "user_id", "left_semi")
     chains = _chains(sources, stored, seen, store.note(VERSIONS_TOUCH, False), restate)

@@ -6,6 +6,7 @@ and measures is a fact, and any other is a reject whose first missing piece give
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ from trovemart.operators.ordered import as_of_join
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import distinct_lookup_join, lookup_join
 from trovemart.sources.operational import Sources
-from trovemart.sources.scratch import materialize_measured
+from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store, Table
 from trovemart.warehouse import tables
+from trovemart.warehouse.answers import answer_changes, answer_differences
 from trovemart.warehouse.dimensions import calendar_from, treasure_measures
 from trovemart.warehouse.logs import FIRST_DAY, found_logs, profile_logs
 from trovemart.warehouse.users import user_versions
@@ -114,24 +116,36 @@ def fact_appends(store: Store, resolved: DataFrame, versions: DataFrame, facts:
     Each file of facts is in date order, so that a query for some dates can skip most of it.
     """
     keyed = assign_keys(resolved, "fact_key", store.highest(facts, "fact_key"), where=_IS_FACT, order=["date_key"])
-    return [facts.append(accepted(keyed)), rejects.append(rejected(keyed, versions))]
+    answers = answer_changes(store, accepted(keyed)) if facts is tables.FOUND_FACT else []
+    return [facts.append(accepted(keyed)), rejects.append(rejected(keyed, versions)), *answers]
 
 
 def fact_differences(
-    store: Store, resolved: DataFrame, versions: DataFrame, facts: Table, rejects: Table
+    store: Store,
+    resolved: DataFrame,
+    versions: DataFrame,
+    facts: Table,
+    rejects: Table,
+    last_key: int,
+    dates: Sequence[int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """How some resolved finds differ from their stored facts, with fact keys, and from their stored rejects.
 
-    The calendar never loses a day, so a stored fact has its find's date, and only those dates are read.
+    If it is known on which ``dates`` the finds that were loaded before lie, only the facts of those are read.
     """
-    resolved, *dates = materialize_measured(resolved, F.min("date_key"), F.max("date_key"))
+    resolved, known = materialize(resolved), store.read(facts)
+    if dates is not None:
+        known = known.filter(f"date_key IN ({', '.join(map(str, dates))})" if dates else "false")
 
     def compare(stored: DataFrame, target: DataFrame) -> DataFrame:
         return differences(stored.join(resolved, "log_id", "left_semi"), target, ["log_id"])
 
-    changes = compare(store.read(facts).filter(F.col("date_key").between(*map(F.lit, dates))), accepted(resolved))
-    keyed = with_surrogate_keys(changes, "fact_key", store.highest(facts, "fact_key"))
-    return keyed, compare(store.read(rejects), rejected(resolved, versions))
+    fact_changes, reject_changes = concurrently(
+        store.spark,
+        lambda: with_surrogate_keys(compare(known, accepted(resolved)), "fact_key", last_key, ["new.date_key"]),
+        lambda: materialize(compare(store.read(rejects), rejected(resolved, versions))),
+    )
+    return fact_changes, reject_changes
 
 
 def load_found_facts(sources: Sources, store: Store) -> None:
@@ -139,7 +153,8 @@ def load_found_facts(sources: Sources, store: Store) -> None:
     lookups = Lookups.stored(sources, store)
     resolved = resolve_finds(sources.treasure_log, lookups)
     changes = _fact_changes(store, resolved, lookups.versions, tables.FOUND_FACT, tables.FOUND_FACT_REJECTS)
-    store.commit(*changes, notes={tables.FACTS_OUTDATED: False})
+    # A later load may go beyond the logs that the store knows it has, so the next refresh must assume nothing.
+    store.commit(*changes, notes={tables.FACTS_OUTDATED: store.has(tables.FOUND_FACT)})
 
 
 def load_all_finds_facts(sources: Sources, store: Store) -> None:
@@ -177,5 +192,7 @@ def _with_keys_and_measures(finds: DataFrame, logs: DataFrame, lookups: Lookups)
 def _fact_changes(store: Store, resolved: DataFrame, versions: DataFrame, facts: Table, rejects: Table) -> list[Change]:
     if not store.has(facts):
         return fact_appends(store, resolved, versions, facts, rejects)
-    fact_changes, reject_changes = fact_differences(store, resolved, versions, facts, rejects)
-    return [facts.apply(fact_changes), rejects.apply(reject_changes)]
+    last_key = store.highest(facts, "fact_key")
+    fact_changes, reject_changes = fact_differences(store, resolved, versions, facts, rejects, last_key)
+    answers = answer_differences(store, fact_changes) if facts is tables.FOUND_FACT else []
+    return [facts.apply(fact_changes), rejects.apply(reject_changes), *answers]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trovemart.functions.classes import is_find
 from trovemart.operators.sizes import fits_broadcast
-from trovemart.operators.skew import distinct_lookup_join, lookup_join, take_census
+from trovemart.operators.skew import distinct_lookup_join, lookup_join, share_census, take_census
 from trovemart.sources.operational import Sources
+from trovemart.sources.scratch import materialize_measured
 
 FIRST_DAY, LATEST_ARRIVAL = "unix_date(date(min(session_start)))", "string(max(received_at))"
 _JOIN_KEYS = ("id", "hunter_id", "treasure_id")
@@ -30,6 +31,18 @@ def profile_logs(logs: DataFrame, *measures: str) -> tuple:
     return tuple(logs.agg(*named).first()) if named else ()
 
 
+def arrivals(sources: Sources, loaded: str | None) -> tuple[Sources, DataFrame, str | None]:
+    """The sources as far as their logs reach now, the logs since ``loaded``, and when the newest arrived."""
+    if loaded is None:
+        (latest,) = profile_logs(sources.treasure_log, LATEST_ARRIVAL)
+        reached = sources.received_through(latest)
+        share_census(sources.treasure_log, reached.treasure_log)
+        return reached, reached.treasure_log, latest
+    # Logs from the very instant of the last load are looked at again; those already loaded change nothing.
+    arrived, latest = materialize_measured(sources.logs_since(loaded), F.expr(LATEST_ARRIVAL))
+    return sources.received_through(latest or loaded), arrived, latest or loaded
+
+
 def distinct_logs(logs: DataFrame, *columns: str) -> DataFrame:
     """``log_id`` and the given columns or SQL expressions, once per log."""
     return logs.selectExpr("id AS log_id", *columns).distinct()

@@ -10,6 +10,7 @@ from trovemart.operators.ordered import versions_on_change
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
+from trovemart.warehouse.source_users import user_table_changes
 from trovemart.warehouse.tables import MOVE_REJECTS, USER_TABLE
 
 
@@ -38,23 +39,22 @@ def effective_moves(moves: DataFrame) -> DataFrame:
     return moves.groupBy("user_id", "moved_at").agg(F.max_by("city_city_id", "move_id").alias("city_id"))
 
 
-def moved_users(sources: Sources) -> DataFrame:
-    """The user table after everyone's latest move, with whether their city ``changed``."""
-    latest_city = F.max_by("city_city_id", F.struct("moved_at", "move_id")).alias("new_city")
-    latest = valid_moves(sources).groupBy(F.col("user_id").alias("id")).agg(latest_city)
-    changed = F.expr("new_city IS NOT NULL AND new_city IS DISTINCT FROM city_city_id")
-    users = sources.user_table.join(latest, "id", "left").withColumn("changed", changed)
-    return update_where(users, F.col("changed"), {"city_city_id": F.col("new_city")}).drop("new_city")
+def latest_moves(sources: Sources) -> DataFrame:
+    """``id`` of each user who has a valid move, and the city that they last ``moved_to``."""
+    latest_city = F.max_by("city_city_id", F.struct("moved_at", "move_id")).alias("moved_to")
+    return valid_moves(sources).groupBy(F.col("user_id").alias("id")).agg(latest_city)
 
 
 def after_moves(sources: Sources) -> Sources:
     """The same sources with every user at their latest address."""
-    return sources.replacing(user_table=moved_users(sources).drop("changed"))
+    users = sources.user_table.join(latest_moves(sources), "id", "left")
+    moved = update_where(users, F.col("moved_to").isNotNull(), {"city_city_id": F.col("moved_to")})
+    return sources.replacing(user_table=moved.drop("moved_to"))
 
 
 def with_present_users(sources: Sources, store: Store) -> Sources:
-    """The sources with the store's copy of the user table, or if it has none, with everyone at their latest address."""
-    return sources.replacing(user_table=store.read(USER_TABLE)) if store.has(USER_TABLE) else after_moves(sources)
+    """The sources with everyone at their latest address. A stored copy of the users is updated and then used."""
+    return apply_moves(sources, store) if store.has(USER_TABLE) else after_moves(sources)
 
 
 def address_versions(moves: DataFrame, users: DataFrame) -> DataFrame:
@@ -71,23 +71,19 @@ def address_versions(moves: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def apply_moves(sources: Sources, store: Store) -> None:
-    """Update the stored copy of the user table, making it first if need be, and quarantine invalid moves."""
-    stored = sources.replacing(user_table=_stored_users(sources, store))
-    store.commit(
-        USER_TABLE.upsert(moved_users(stored).filter("changed")),
-        MOVE_REJECTS.replace(judged_moves(stored).filter(F.col("reason").isNotNull())),
-    )
+def apply_moves(sources: Sources, store: Store) -> Sources:
+    """Bring the stored copy of the user table in step with the source and its moves, and return the sources with it.
+
+    Invalid moves are quarantined.
+    """
+    rejects = MOVE_REJECTS.replace(judged_moves(sources).filter(F.col("reason").isNotNull()))
+    store.commit(*user_table_changes(sources, store, latest_moves(sources)), rejects)
+    return sources.replacing(user_table=store.read(USER_TABLE))
 
 
 def move_users(sources: Sources, store: Store, which_users: Column, which_city: Column) -> None:
     """In the stored copy, put some users into the matching city with the lowest id. Without one, nobody moves."""
     city_id = sources.city.filter(which_city).agg(F.min("city_id")).scalar()
-    movers = _stored_users(sources, store).filter(which_users).withColumn("city_city_id", city_id)
+    store.commit(*user_table_changes(sources, store))
+    movers = store.read(USER_TABLE).filter(which_users).withColumn("city_city_id", city_id)
     store.commit(USER_TABLE.upsert(movers.filter("city_city_id IS NOT NULL")))
-
-
-def _stored_users(sources: Sources, store: Store) -> DataFrame:
-    if not store.has(USER_TABLE):
-        store.commit(USER_TABLE.replace(sources.user_table), check=False)
-    return store.read(USER_TABLE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trovemart.functions.calendar import instant
 from trovemart.operators.constraints import ReadTable, RowRule, TableRule, foreign_key, unique
+from trovemart.reports.sql_questions import TOTAL_TYPE
 from trovemart.sources.operational import SCHEMAS
 from trovemart.sources.store import Table
 
@@ -22,6 +23,10 @@ FACTS_OUTDATED = "facts_outdated"
 VERSIONS_TOUCH = "versions_touch"
 # Whether the weather history goes beyond the busiest cities, so that it stays when a city is no longer among them.
 WEATHER_EXTENDED = "weather_extended"
+# When the newest log arrived that the weather was extended for.
+WEATHER_THROUGH = "weather_through"
+# A fact key that has been given out, so that the search for the highest can skip the files up to it.
+FACT_KEY_REACHED = "fact_key_reached"
 
 
 def _without_one_active_version(versions: DataFrame, _: ReadTable) -> DataFrame:
@@ -102,6 +107,29 @@ FOUND_FACT_CHANGES = Table(
 WEATHER_CORRECTIONS = Table("weather_corrections", "log_id binary, old_weather_key int", key=("log_id",))
 # Counts that a refresh leaves for the next. Those of the very newest logs are not final, and are taken again.
 CITY_ACTIVITY = Table("city_activity", "city_id binary, is_final boolean, logs bigint, start_date date, end_date date")
+WEATHER_ACTIVITY = Table("weather_activity", CITY_ACTIVITY.columns)
+FIRST_FINDS = Table(
+    "first_finds",
+    "hunter_id binary, last_find timestamp_ntz, finds array<struct<log_time: timestamp_ntz, id: binary, "
+    "treasure_id: binary, session_start: timestamp_ntz, received_at: timestamp_ntz>>",
+    key=("hunter_id",),
+)
+# The finds that a refresh as of some time took out of the quarantine.
+RELEASED_FINDS = Table("released_finds", "log_id binary, released_at timestamp_ntz")
+# What a rain provider was asked, and the series that it answered with.
+ANSWERED_SPANS = Table("answered_spans", "load_no int, city_id binary, start_date date, end_date date")
+RAIN_ANSWERS = Table(
+    "rain_answers",
+    "city_id binary, start_date date, end_date date, response_id bigint, start_epoch bigint, end_epoch bigint, "
+    "step_seconds int, rain array<float>",
+)
+QUESTION_TOTALS = Table(
+    "question_totals",
+    f"question string, group_value string, facts bigint NOT NULL, total {TOTAL_TYPE} NOT NULL",
+    key=("question", "group_value"),
+    rules=(RowRule("facts", "not_positive", "facts <= 0"),),
+)
+ANSWER_HISTORY = Table("answer_history", "load_no int, question string, group_value string, facts bigint, answer double")
 USER_HISTORY = Table(
     "user_history",
     "user_id binary, valid_from timestamp_ntz, end_date timestamp_ntz, city string, country string, "
@@ -129,6 +157,9 @@ CITY_DAILY_RAIN = Table(
     key=("city_id", "date"),
 )
 USER_TABLE = Table("user_table", SCHEMAS["user_table"], key=("id",))
+# The source's users as the last run saw them, each with the city of their latest move, and how they have changed.
+SOURCE_USERS = Table("source_users", f"{SCHEMAS['user_table']}, moved_to binary", key=("id",))
+USER_JOURNAL = Table("user_journal", "user_id binary, action string, seen_at timestamp_ntz")
 MOVE_REJECTS = Table("move_rejects", f"{SCHEMAS['user_move']}, reason string", key=("move_id",))
 SOURCE_VIOLATIONS = Table(
     "source_violations", "table_name string, column_name string, rule string, occurrences bigint, record string"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ def running_find_counts(logs: DataFrame) -> DataFrame:
     return numbered.withColumn("experience_level", experience_level(F.col("total_found")))
 
 
-def early_finds(logs: DataFrame) -> DataFrame:
-    """Each hunter's finds up to the one that earns the highest level, numbered in ``total_found``.
+def early_finds(logs: DataFrame, count: int = max(LEVELS.values()), columns: Sequence[str] = ()) -> DataFrame:
+    """Each hunter's first finds, by default up to the one that earns the highest level, numbered in ``total_found``.
 
     Spark applies the limit in every task before the shuffle, so a busy hunter sends few rows.
     """
-    finds = counted_finds(logs) if has_few_copies(logs) else counted_finds(logs).distinct()
+    finds = counted_finds(logs, *columns) if has_few_copies(logs) else counted_finds(logs, *columns).distinct()
     number = F.dense_rank().over(Window.partitionBy("hunter_id").orderBy("log_time", "log_id"))
-    return finds.withColumn("total_found", number).filter(f"total_found <= {max(LEVELS.values())}").distinct()
+    return finds.withColumn("total_found", number).filter(f"total_found <= {count}").distinct()
 
 
 def milestones(logs: DataFrame) -> DataFrame:

@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trovemart.functions.calendar import calendar_date, hour_floor, iso_date
+from trovemart.functions.calendar import calendar_date, hour_floor, instant, iso_date
 from trovemart.operators.differences import differences, with_surrogate_keys
 from trovemart.operators.frames import small_table
 from trovemart.operators.keys import assign_keys
 from trovemart.operators.sizes import broadcast_if_small
-from trovemart.operators.skew import lookup_join
+from trovemart.operators.skew import lookup_join, share_census
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import REQUEST, RainProvider, ask, stored_responses
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store
 from trovemart.warehouse.dimensions import rain_dimension_seed
-from trovemart.warehouse.logs import logs_with_treasure, timed_logs
+from trovemart.warehouse.loads import Load
+from trovemart.warehouse.logs import arrivals, logs_with_treasure, timed_logs
+from trovemart.warehouse.rain_ledger import ask_once
 from trovemart.warehouse.readings import PLACE, day_slices, latest_readings, readings_at
-from trovemart.warehouse.tables import FACTS_OUTDATED, WEATHER_EXTENDED, WEATHER_HISTORY
+from trovemart.warehouse.tables import (
+    FACTS_OUTDATED,
+    WEATHER_ACTIVITY,
+    WEATHER_EXTENDED,
+    WEATHER_HISTORY,
+    WEATHER_THROUGH,
+)
 
 CITIES_WITH_WEATHER = 10
 
@@ -31,9 +39,20 @@ def city_activity(sources: Sources, *by: str) -> DataFrame:
     )
 
 
+def running_activity(sources: Sources, counted: DataFrame, latest: str | None) -> DataFrame:
+    """Add the sources' logs to the activity ``counted`` so far.
+
+    The logs that arrived at the ``latest`` instant will be offered again, so their counts are kept apart as not final.
+    """
+    logs = sources.treasure_log.withColumn("is_final", F.col("received_at") < instant(latest))
+    share_census(sources.treasure_log, logs)
+    added = city_activity(sources.replacing(treasure_log=logs), "is_final")
+    return materialize(_added_up(counted.filter("is_final").unionByName(added), "is_final"))
+
+
 def busiest_cities(sources: Sources, count: int = CITIES_WITH_WEATHER, activity: DataFrame | None = None) -> DataFrame:
     """The cities with the most logs, with their coordinates and their :func:`city_activity`, which may be given."""
-    activity = city_activity(sources) if activity is None else activity
+    activity = city_activity(sources) if activity is None else _added_up(activity)
     known = activity.join(broadcast_if_small(sources.city.select("city_id", *PLACE)), "city_id")
     return known.orderBy(F.desc("logs"), "city_id").limit(count)
 
@@ -70,9 +89,11 @@ def weather_history(sources: Sources) -> DataFrame:
     return materialize(requested_readings(stored_responses(sources.rain_response)(busiest_requests(sources))))
 
 
-def fetch_readings(sources: Sources, requests: DataFrame, provider: RainProvider | None = None) -> DataFrame:
-    """Ask ``provider``, or else the stored responses, for the requested readings, retrying failures."""
-    return requested_readings(ask(provider or stored_responses(sources.rain_response), requests))
+def fetch_readings(sources: Sources, store: Store, requests: DataFrame, provider: RainProvider | None) -> DataFrame:
+    """The requested readings. A ``provider`` is asked for each day once; the source's responses are read anew."""
+    if provider:
+        return requested_readings(ask_once(store, provider, requests))
+    return requested_readings(ask(stored_responses(sources.rain_response), requests))
 
 
 def hourly_amounts(weather: DataFrame) -> DataFrame:
@@ -133,10 +154,27 @@ def load_weather(
 
     In the first case, revised amounts replace the stored ones under the same ids.
     """
-    readings = fetch_readings(sources, busiest_requests(sources) if requests is None else requests, provider)
+    readings = fetch_readings(sources, store, busiest_requests(sources) if requests is None else requests, provider)
     notes = {FACTS_OUTDATED: True}
     if requests is not None:
         readings = readings.join(store.read(WEATHER_HISTORY).dropna(), list(WEATHER_HISTORY.key), "left_anti")
         notes[WEATHER_EXTENDED] = True
     change = weather_change(store, readings, is_complete=requests is None)
     store.commit(change, *rain_dimension_seed(store), notes=notes)
+
+
+def extend_weather(load: Load, store: Store, provider: RainProvider | None = None) -> None:
+    """Add the readings that the busiest cities lack by now. Only new logs are counted, and stored readings all stay."""
+    sources, arrived, latest = arrivals(load.sources, store.note(WEATHER_THROUGH))
+    activity = running_activity(sources.replacing(treasure_log=arrived), store.read(WEATHER_ACTIVITY), latest)
+    provider = provider or stored_responses(sources.rain_response)
+    readings = requested_readings(ask_once(store, provider, busiest_requests(sources, activity), load.number))
+    added = assign_keys(store.unseen(WEATHER_HISTORY, readings), "id", store.highest(WEATHER_HISTORY, "id"))
+    notes = {WEATHER_THROUGH: latest, WEATHER_EXTENDED: True, **({} if added.isEmpty() else {FACTS_OUTDATED: True})}
+    changes = WEATHER_HISTORY.append(added), WEATHER_ACTIVITY.replace(activity), *rain_dimension_seed(store)
+    store.commit(*changes, notes=load.notes | notes)
+
+
+def _added_up(activity: DataFrame, *by: str) -> DataFrame:
+    totals = "sum(logs) AS logs", "min(start_date) AS start_date", "max(end_date) AS end_date"
+    return activity.groupBy("city_id", *by).agg(*map(F.expr, totals))
