@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,6 +25,18 @@ def assert_balanced_and_gapless(placed, n_shards: int) -> None:
     assert all(abs(loads[shard] - loads.total() / n_shards) <= max(rows)[0] for shard in range(n_shards))
 
 
+def test_shards_are_those_of_one_running_sum_over_whole_groups(spark):
+    docs = documents(spark, [(number, f"{number // 3:0100d}") for number in range(3_003)])
+    ordered = rows_of(docs.orderBy(F.xxhash64("text"), "doc_id"))
+    total, before, filled, expected = 101 * len(ordered), 0, Counter(), []
+    for _, (*copies,) in groupby(ordered, lambda row: row[1]):
+        shard, before = int((before + 101 * len(copies) / 2) * 8 / total), before + 101 * len(copies)
+        for doc_id, _ in copies:
+            expected.append((doc_id, shard, filled[shard]))
+            filled[shard] += 1
+    assert_rows(assign_shards(docs, 8).select("doc_id", "shard", "slot"), expected)
+
+
 @pytest.mark.parametrize("n_shards", [1, 8, 50])
 def test_odd_rows_each_get_a_slot(spark, n_shards):
     placed = assign_shards(documents(spark, ODD_ROWS), n_shards)

@@ -14,33 +14,38 @@ from pyspark.sql import functions as F
 from trovemart.llm.batches import text_bytes
 from trovemart.llm.prefix_sums import running_totals
 
+# A border moves by up to this share of a shard to keep a group of equal texts together.
+TOLERANCE = 0.02
 _GROUP, _POSITION, _OFFSET, _LOOKED_UP = (f"_trovemart_{name}" for name in ("group", "position", "offset", "value"))
 
 
-def assign_shards(docs: DataFrame, n_shards: int, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, columns: Sequence[Column | str] = ("*",), tolerance: float = TOLERANCE
+) -> DataFrame:
     """``columns`` of every document, which must include ``doc_id``, with its ``size``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus one for a separator, so a null text has size 1. ``slot`` numbers a
     shard's rows from 0, and repeated rows each get their own. Only ``columns`` are shuffled.
 
-    No shard differs from an equal share by more than the largest document, so with few documents some stay
-    empty. A group of equal texts stays in one shard, unless it is larger than the largest document: then it is
-    cut like any other run of rows, and so cannot upset the balance however many copies it has.
+    A border lies at the end of a document that is nearest to its target, so with few documents some shards stay
+    empty. It moves on to the end of a group of equal texts unless that is further from the target than ``tolerance``
+    times an equal share. Only then is a group cut, so that it cannot upset the balance however many copies it has.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     measured = docs.select(*columns, F.xxhash64(text_bytes()).alias(_GROUP), F.length(text_bytes()).alias(_OFFSET))
     sized = measured.drop("shard", "slot").withColumn("size", F.col(_OFFSET).cast("long") + 1).drop(_OFFSET)
     rows = running_totals(sized, [_GROUP, "doc_id"], "size", _POSITION, _OFFSET)
-    total, largest = rows.agg(F.sum("size"), F.max("size")).first()
+    total = rows.agg(F.sum("size")).first()[0] or 1
 
     def shard_of(offset: str, size: str) -> Column:
         """The share of the total in which the middle of a range of bytes lies."""
-        return F.expr(f"int(cast(2 * {offset} + {size} AS decimal(20)) * {n_shards} div {2 * (total or 1)})")
+        return F.expr(f"int(cast(2 * {offset} + {size} AS decimal(20)) * {n_shards} div {2 * total})")
 
     rows = rows.withColumn("shard", shard_of(_OFFSET, "size"))
-    is_cut_needlessly = (F.min("shard") < F.max("shard")) & (F.sum("size") <= F.lit(largest))
-    whole = F.when(is_cut_needlessly, shard_of(f"min({_OFFSET})", "sum(size)")).alias(_LOOKED_UP)
+    home, share = shard_of(f"min({_OFFSET})", "sum(size)"), total / n_shards
+    overhang = F.greatest(home - F.min(_OFFSET) / share, (F.min(_OFFSET) + F.sum("size")) / share - home - 1)
+    whole = F.when((F.min("shard") < F.max("shard")) & (overhang <= tolerance), home).alias(_LOOKED_UP)
     # Both lookups have at most one row per shard.
     cut_groups = rows.groupBy(_GROUP).agg(whole).dropna()
     rows = rows.join(F.broadcast(cut_groups), _GROUP, "left")
