@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import column, documents, edited, prose, text_of, write_corpus
+from tests.llm.support import ODD_ROWS, column, documents, edited, prose, text_of, write_corpus
 from tests.support.compare import assert_rows, rows_of
 from trovemart.llm import queries, ranking, toxicity
 from trovemart.llm.learning import fit_logistic, labelled_sample, sigmoid
+from trovemart.llm.measures import measure
 from trovemart.operators.frames import small_table
 
 CLASSIFIERS = pytest.mark.parametrize(
@@ -67,9 +70,27 @@ def test_preferences_alone_rank_unseen_documents(spark):
     assert all(scores[n] > scores[n + 20] for n in range(1, 180, 2))
 
 
-@pytest.mark.parametrize(("quantile", "kept"), [(0, 10), (0.2, 8), (0.4, 8), (0.5, 5), (1, 0), (None, 4)])
+def test_the_ranker_is_where_the_loss_summed_pair_by_pair_is_least_and_scores_odd_rows(spark):
+    texts = [text_of(word + "#" * (place < n) for place, word in enumerate(prose(n, 60))) for n in range(40)]
+    pairs = {tuple(sorted(Random(n).sample(range(40), 2), reverse=n % 9 == 0)) for n in range(300)}
+    docs = documents(spark, [*enumerate(texts, 1_000), *ODD_ROWS])
+    preferences = small_table(spark, [(1_000 + a, 1_000 + b) for a, b in pairs], "winner_id long, loser_id long")
+    ranker = ranking.train_on_preferences(docs, preferences)
+
+    features = np.vstack([ranking._features(measure([text.encode()])) for text in texts])
+    inputs, scales = ranking._bent(features, ranker.bends), np.tile(features.std(axis=0) + 0.05, 4)
+    strengths = [float(row @ ranker.weights) for row in inputs]
+    pull = sum((inputs[a] - inputs[b]) / (1 + math.exp(strengths[a] - strengths[b])) for a, b in pairs)
+    assert pull == pytest.approx(1e-4 * len(pairs) * ranker.weights * scales**2, abs=1e-4)
+    scored = ranking.score_quality(docs, ranker)
+    found = [strength for _, strength in sorted(rows_of(scored.filter("doc_id >= 1000").select("doc_id", "strength")))]
+    assert found == pytest.approx(strengths, abs=1e-8)
+    assert scored.filter("score BETWEEN 0 AND 1").count() == len(texts) + len(ODD_ROWS)
+
+
+@pytest.mark.parametrize(("quantile", "kept"), [(0, 10), (0.2, 8), (0.4, 8), (0.5, 5), (0.9, 1), (1, 0), (None, 4)])
 def test_a_quantile_drops_the_weakest_and_keeps_ties(spark, quantile, kept):
-    rows = [(strength, 0.4) for strength in (-500, 1, 2, 2, 2, 3, 4, 5, 6, 500)]
+    rows = [(strength, 0.4) for strength in (-500, 1, 2, 2, 2, 2.0001, 4, 5, 400, 500)]
     scored = ranking.threshold_by_quantile(small_table(spark, rows, "strength double, score double"), quantile)
     assert_rows(scored.filter("kept").drop("kept"), rows[10 - kept :])
 
@@ -82,10 +103,44 @@ def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([0, 0, 0, 0, 0, 2, 3, 6]), max_size=45))
-def test_the_scan_finds_all_maximal_segments(gains):
-    found = toxicity.maximal_segments([(place, gain) for place, gain in enumerate(gains) if gain], toll=1)
-    assert found == best_segments([gain - 1 for gain in gains], 0, len(gains))
+@given(st.lists(st.sampled_from([-4, -1, -1, -1, -1, 0, 1, 2, 5]), max_size=45))
+def test_the_scan_finds_all_maximal_segments(scores):
+    assert toxicity.maximal_segments(scores) == best_segments(scores, 0, len(scores))
+
+
+def plain_log_odds(texts: list[list[str]], labels: list[int]) -> dict[str, int]:
+    def log_beta(one: float, other: float) -> float:
+        return math.lgamma(one) + math.lgamma(other) - math.lgamma(one + other)
+
+    counts = [Counter(w for text, label in zip(texts, labels) if label == kind for w in set(text)) for kind in (0, 1)]
+    share, scores = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2), {}
+    for word in counts[0] + counts[1]:
+        clean, toxic = counts[0][word], counts[1][word]
+        chance = clean * math.log(1 - share) + toxic * math.log(share)
+        odds = 0.005 * math.exp(log_beta(clean + 0.3, toxic + 0.3) - log_beta(0.3, 0.3) - chance)
+        scores[word] = round(1_000 * odds / (1 + odds) * math.log((toxic / share + 1) / (clean / (1 - share) + 1)))
+    return scores
+
+
+def test_toxicity_is_what_counting_words_and_trying_every_span_gives_also_beside_odd_rows(spark):
+    # The insults and the polite word are made up for the test.
+    labels = [int(number % 3 == 0) for number in range(90)]
+    middles = [["grobble", "you", "quux"][n % 2 :] if label else ["kindlish"] for n, label in enumerate(labels)]
+    texts = [prose(number, 20) + middle + prose(-number - 1, 20) for number, middle in enumerate(middles)]
+    rows = list(enumerate(map(text_of, texts), 1_000))
+    labelled = small_table(spark, enumerate(labels, 1_000), "doc_id long, label int")
+    docs = documents(spark, rows + ODD_ROWS)
+    model, log_odds, expected = toxicity.train_toxicity(docs, labelled), plain_log_odds(texts, labels), []
+    assert log_odds["kindlish"] < -1_000
+    for doc_id, text in enumerate(texts, 1_000):
+        segments = best_segments([log_odds[word] - 200 for word in text], 0, len(text))
+        excesses = [model.law.decay * (total / 1_000 - model.law.threshold) for *_, total in segments]
+        surprises = [-math.log(-math.expm1(-model.law.rate * len(text) * math.exp(-excess))) for excess in excesses]
+        evidence = sum(surprise for surprise in surprises if surprise >= math.log(100)) or max(surprises, default=0.0)
+        expected.append((doc_id, evidence, float(model.calibration(evidence))))
+    scored = toxicity.score_toxicity(docs, model).select("doc_id", "evidence", "score")
+    assert_rows(scored.filter("doc_id >= 1000"), expected)
+    assert scored.filter("score BETWEEN 0 AND 0.3").count() == len(ODD_ROWS) + labels.count(0)
 
 
 def test_p_values_hold_for_clean_texts_of_any_length():
@@ -112,4 +167,4 @@ def test_every_toxic_passage_of_a_long_text_is_found_and_near_copies_teach_nothi
     # A word that is in the lexicon by chance may lengthen a passage, as far as its score pays the toll.
     planted = [(9_000, "grobble, you “quux"), (18_003, "snarfwit snarfwit snarfwit")]
     for (start, end, _, p_value, text), (place, insult) in zip(rows_of(scored.selectExpr("inline(passages)")), planted):
-        assert start <= place <= end - 3 and end - start < 200 and insult in text and p_value <= toxicity.SIGNIFICANCE
+        assert start <= place <= end - 3 and end - start < 20 and insult in text and p_value <= toxicity.SIGNIFICANCE

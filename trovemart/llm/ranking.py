@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trovemart.llm.batches import Columns, annotate
 from trovemart.llm.learning import MAX_LABELS, Calibration, fit_logistic, labelled_sample
 from trovemart.llm.measures import MEASURE_SCHEMA, measure
+from trovemart.llm.prefix_sums import running_totals
 
 # A ranker learns from at most this many preferences.
 MAX_PAIRS = 60_000
@@ -40,8 +41,6 @@ _SHARES = (
 # A feature's effect may bend at these quantiles, since too little of something can be as bad as too much.
 _BENDS = (0.05, 0.5, 0.95)
 _PENALTY_PER_PAIR = 1e-4
-# Quantiles are taken of the strength in steps of 1/1000 from -100 to 100, which bounds its histogram.
-_LEVEL = "floor(1000 * greatest(-100, least(100, strength)))"
 
 Measures = Mapping[str, np.ndarray]
 
@@ -95,14 +94,13 @@ def score_quality(docs: DataFrame, ranker: Ranker) -> DataFrame:
 def threshold_by_quantile(scored: DataFrame, quantile: float | None = None) -> DataFrame:
     """Add ``kept``, which is false for the weakest share ``quantile`` of all rows. Ties at the threshold are kept.
 
-    The default is the share of poor documents that the scores themselves predict. ``scored`` is read twice.
+    The default is the share of poor documents that the scores themselves predict. ``scored`` is read again.
     """
-    level = F.expr(_LEVEL).alias("level")
-    counted = scored.groupBy(level).agg(F.count("*").alias("rows"), F.sum(1 - F.col("score")).alias("poor"))
-    levels, rows, poor = (column.to_numpy() for column in counted.toArrow().sort_by("level").columns)
-    n_dropped = round(poor.sum() if quantile is None else quantile * rows.sum())
-    dropped = levels[np.cumsum(rows) <= n_dropped]
-    return scored.withColumn("kept", level > int(dropped[-1]) if len(dropped) else F.lit(True))
+    n_rows, n_poor = scored.agg(F.count("*"), F.sum(1 - F.col("score"))).first()
+    n_dropped = round((n_poor or 0) if quantile is None else quantile * n_rows)
+    ranked = running_totals(scored.groupBy("strength").count(), ["strength"], "count", "position", "weaker")
+    (highest,) = ranked.filter(f"weaker + count <= {n_dropped}").agg(F.max("strength")).first()
+    return scored.withColumn("kept", F.lit(True) if highest is None else F.col("strength") > highest)
 
 
 def _collect_measures(sample: DataFrame) -> Measures:

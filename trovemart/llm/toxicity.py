@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segment search.
 
 1. Each word scores its log-odds of being in a toxic rather than a clean document, under a Dirichlet prior (Monroe,
-   Colaresi and Quinn, 2008), less a small toll, so that ordinary text drifts downwards.
+   Colaresi and Quinn, 2008). Most words say nothing about either, so the log-odds are shrunk by the chance that this
+   one does. Every word also pays a toll, so that ordinary text drifts downwards and a passage ends with its insults.
 2. One linear scan finds all maximal scoring segments (Ruzzo and Tompa, 1999). A short insult in a long text is
    therefore not averaged away.
 3. The best segment in ``n`` clean words reaches ``s`` with probability ``1 - exp(-K n exp(-λ s))`` (Karlin and
@@ -13,7 +14,7 @@ The law and the final probabilities are fitted to scores from lexicons that have
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,23 +26,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.llm.batches import Columns, annotate, expand, short_lived_shuffles, text_bytes
-from trovemart.llm.learning import MAX_LABELS, Calibration, labelled_sample
+from trovemart.llm.learning import MAX_LABELS, Calibration, labelled_sample, sigmoid
 from trovemart.llm.near_duplicates import SHINGLE_WORDS, shingle_sets
-from trovemart.llm.words import Words, combine, matches
+from trovemart.llm.words import Words, bounds_of, combine, matches
 from trovemart.sources.scratch import materialize, release
 
-# The lexicon is chosen from this many terms, those in the most toxic documents, which bounds its broadcast.
-MAX_TERMS = 500_000
 # The prior adds this many documents per term, divided between the classes in proportion to their sizes.
 PRIOR_DOCUMENTS = 1.0
-# A term enters the lexicon with at least these log-odds, and this many standard deviations of significance.
-MIN_LOG_ODDS, MIN_DEVIATIONS = 2.0, 3.3
-TOLL_PER_WORD = 0.01
+# The odds that a term tells the classes apart at all, and the even Dirichlet weights of how such a term is divided.
+TELLING_ODDS, TELLING_WEIGHT = 0.005, 0.3
+TOLL_PER_WORD = 0.2
 SIGNIFICANCE = 0.01
 FOLDS = 5
 
 _BANDS = 8
 _ALL_WORDS = 0
+# Scores are summed in whole thousandths, which keeps them exact. The law is fitted to one peak in so many words.
+_STEPS, _WORDS_PER_PEAK = 1_000, 2_000
 _PASSAGE = "struct<start_word: long, end_word: long, score: double, p_value: double, text: string>"
 
 
@@ -55,30 +56,20 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the words that mark toxic text, and their log-odds."""
+    """The sorted hashes of all words of the labelled texts, and their log-odds in thousandths. Other words have 0."""
 
     terms: np.ndarray
     log_odds: np.ndarray
 
-    @classmethod
-    def from_counts(cls, terms: np.ndarray, counts: np.ndarray) -> Lexicon:
-        """``counts`` has a row per term: the clean and the toxic documents that it is in."""
-        totals = counts[terms == _ALL_WORDS].sum(axis=0) + 1
-        shares = totals / totals.sum()
-        log_odds = np.diff(np.log((counts + PRIOR_DOCUMENTS * shares) / totals)).ravel()
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        deviance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        is_marker = (log_odds >= MIN_LOG_ODDS) & (deviance >= MIN_DEVIATIONS**2)
-        return cls(terms[is_marker], log_odds[is_marker])
-
     def segments(self, words: Words) -> list[list[Segment]]:
         """The maximal segments of each text, with words numbered as in ``words``."""
-        log_odds = np.zeros(len(words))
+        scores = np.full(len(words), -round(TOLL_PER_WORD * _STEPS))
         found, entries = matches(self.terms, words.hashes)
-        log_odds[found] = self.log_odds[entries]
-        marked = np.flatnonzero(log_odds > TOLL_PER_WORD)
-        per_text = np.split(marked, np.searchsorted(marked, words.bounds[1:-1]))
-        return [maximal_segments(zip(some.tolist(), log_odds[some].tolist()), TOLL_PER_WORD) for some in per_text]
+        scores[found] += self.log_odds[entries]
+        return [
+            [Segment(first + start, first + end, score / _STEPS) for start, end, score in maximal_segments(own)]
+            for first, own in zip(words.bounds.tolist()[:-1], np.split(scores, words.bounds[1:-1]))
+        ]
 
 
 @dataclass(frozen=True)
@@ -91,9 +82,9 @@ class ExtremeValueLaw:
 
     @classmethod
     def fit(cls, scores: Sequence[float], n_words: int) -> ExtremeValueLaw:
-        """Fit to the peaks over the median, with one imagined peak in a thousand words in case there are none."""
-        peaks = np.sort(scores)[len(scores) // 2 :]
-        threshold = float(peaks[0]) if len(peaks) else MIN_LOG_ODDS
+        """Fit to the highest peaks, with one imagined peak above 2 in a thousand words in case there are none."""
+        peaks = np.sort(scores)[len(scores) // 2 :][-(n_words // _WORDS_PER_PEAK + 10) :]
+        threshold = float(peaks[0]) if len(peaks) else 2.0
         return cls(threshold, (len(peaks) + 1) / (n_words + 1000), (len(peaks) + 1) / ((peaks - threshold).sum() + 1))
 
     def surprises(self, scores: Sequence[float], n_words: int) -> np.ndarray:
@@ -106,27 +97,24 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that scoring needs. Its size is bounded by the number of terms."""
+    """All that scoring needs. Its size is bounded by the vocabulary of the labelled sample."""
 
     lexicon: Lexicon
     law: ExtremeValueLaw
     calibration: Calibration
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
     """Fit to at most ``max_labels`` rows of ``doc_id, label``, where 1 is toxic.
 
     Copies and near copies count once, or every word of a much-copied toxic text would look toxic. If either label
-    is missing, the lexicon is empty and all texts get the same score.
+    is missing, no word tells anything and all texts get the same score.
     """
     spark = docs.sparkSession
     with short_lived_shuffles(spark):
         sample = _without_near_copies(labelled_sample(docs, labels, max_labels))
-        terms, counts = _count_terms(sample, max_terms)
-    total = counts.sum(axis=1)
-    lexicons = spark.sparkContext.broadcast([Lexicon.from_counts(terms, total - counts[:, i]) for i in range(FOLDS)])
+        *by_fold, lexicon = _lexicons(sample)
+    lexicons = spark.sparkContext.broadcast(by_fold)
     tried = annotate(sample, partial(_try_out, lexicons), "n_words long, scores array<double>", F.col("fold"))
     rows = tried.drop("text").toArrow().sort_by([("rank", "ascending"), ("label", "ascending")]).to_pylist()
     release(sample)
@@ -135,7 +123,7 @@ def train_toxicity(
     law = ExtremeValueLaw.fit([score for row in clean for score in row["scores"]], sum(row["n_words"] for row in clean))
     evidence = np.array([_evidence(law.surprises(row["scores"], row["n_words"])) for row in rows])
     calibration = Calibration.fit(evidence, np.array([row["label"] for row in rows]))
-    return ToxicityModel(Lexicon.from_counts(terms, total), law, calibration)
+    return ToxicityModel(lexicon, law, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -148,18 +136,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, score, f"score double, evidence double, passages array<{_PASSAGE}>")
 
 
-def maximal_segments(gains: Iterable[tuple[int, float]], toll: float) -> list[Segment]:
-    """All maximal scoring segments, in linear time, where each word pays ``toll`` and those listed gain more.
+def shrunk_log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The score of each row of ``counts``, the clean and toxic documents with a term, given all terms' ``totals``."""
+
+    def log_rising(base: float, steps: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.log(np.r_[1, base + np.arange(steps.max(initial=0))]))[steps]
+
+    shares = (totals + 1) / (totals + 1).sum()
+    if_telling = log_rising(TELLING_WEIGHT, counts).sum(axis=1) - log_rising(2 * TELLING_WEIGHT, counts.sum(axis=1))
+    is_telling = sigmoid(np.log(TELLING_ODDS) + if_telling - counts @ np.log(shares)) * totals.all()
+    return is_telling * np.diff(np.log(counts / shares + PRIOR_DOCUMENTS)).ravel()
+
+
+def maximal_segments(scores: Sequence[int] | np.ndarray) -> list[Segment]:
+    """All maximal scoring segments, in linear time.
 
     The candidates so far are kept with the running total before and after each, and with the nearest earlier one
-    that starts lower. A new word swallows all candidates back to that one if it also ends higher.
+    that starts lower. A new positive score swallows all candidates back to that one if it also ends higher.
     """
-    candidates: list[tuple[int, int, float, float, int]] = []
-    gained = 0.0
-    for place, gain in gains:
-        start, low = place, gained - toll * place
-        gained += gain
-        high, lower = gained - toll * (place + 1), len(candidates) - 1
+    candidates: list[tuple[int, int, int, int, int]] = []
+    totals = bounds_of(scores)
+    places = np.flatnonzero(np.diff(totals) > 0)
+    for place, low, high in zip(places.tolist(), totals[places].tolist(), totals[places + 1].tolist()):
+        start, lower = place, len(candidates) - 1
         while lower >= 0:
             other_start, _, other_low, other_high, other_lower = candidates[lower]
             if other_low < low:
@@ -192,19 +191,32 @@ def _bands(texts: list[bytes]) -> Columns:
     return {"bands": bands.view(np.int64).tolist()}
 
 
-def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted terms, and the documents that they are in by term, fold and label."""
+def _lexicons(sample: DataFrame) -> list[Lexicon]:
+    """The lexicon without each fold, and last that of all folds."""
     cells = sample.selectExpr("text", "2 * fold + label AS cell")
-    sums = (F.expr(f"sum(if(cell = {cell}, docs, 0)) AS docs_{cell}") for cell in range(2 * FOLDS))
-    counted = expand(cells, _term_counts, "term long, cell int, docs long").groupBy("term").agg(*sums)
-    toxic = F.expr(" + ".join(f"docs_{2 * fold + 1}" for fold in range(FOLDS)))
-    # A term of one toxic document says nothing about another.
-    repeated = materialize(counted.filter(toxic > 1))
-    table = repeated.orderBy(toxic.desc(), "term").limit(max_terms).toArrow()
-    release(repeated)
-    terms, *counts = (column.to_numpy() for column in table.columns)
-    order = np.argsort(terms.view(np.uint64))
-    return terms.view(np.uint64)[order], np.column_stack(counts)[order].reshape(-1, FOLDS, 2)
+    sums = F.array(*(F.expr(f"sum(if(cell = {cell}, docs, 0))") for cell in range(2 * FOLDS))).alias("docs")
+    counted = materialize(expand(cells, _term_counts, "term long, cell int, docs long").groupBy("term").agg(sums))
+    is_total = F.col("term") == _ALL_WORDS
+    totals = _without_each_fold(np.array([row.docs for row in counted.filter(is_total).collect()])).sum(axis=0)
+
+    def score(docs: pa.Array) -> pa.Array:
+        counts = _without_each_fold(docs.flatten().to_numpy())
+        scores = np.column_stack([shrunk_log_odds(counts[:, at], own) for at, own in enumerate(totals)])
+        steps = np.rint(scores * _STEPS).astype(np.int32)
+        return pa.FixedSizeListArray.from_arrays(steps.ravel(), FOLDS + 1).cast(pa.list_(pa.int32()))
+
+    scored = counted.filter(~is_total).select("term", F.arrow_udf(score, "array<int>")("docs").alias("steps")).toArrow()
+    release(counted)
+    terms, steps = scored["term"].to_numpy().view(np.uint64), scored["steps"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(terms)
+    terms = terms[order]
+    return [Lexicon(terms, own) for own in steps.reshape(-1, FOLDS + 1)[order].T]
+
+
+def _without_each_fold(cells: np.ndarray) -> np.ndarray:
+    """Counts by term, fold and label as the sums over all other folds, and then over all."""
+    folds = np.pad(cells.reshape(-1, FOLDS, 2), [(0, 0), (0, 1), (0, 0)])
+    return folds.sum(axis=1, keepdims=True) - folds
 
 
 def _term_counts(texts: list[bytes], rows: pa.RecordBatch) -> Columns:
