@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, column, documents, edited, prose, text_of
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from trovemart.llm import queries
 from trovemart.llm.decontamination import HammingIndex, Matching, drop_contaminated, find_leaks, mark_contaminated
 from trovemart.llm.words import Words
@@ -21,7 +21,7 @@ ITEMS = [prose(f"item {number}", length) for number, length in enumerate([8, 14,
 @pytest.fixture
 def benchmark(spark):
     rows = [(number, text_of(words)) for number, words in enumerate(ITEMS)]
-    return small_table(spark, [*rows, rows[1], (8, None), (9, "la la la")], "item_id long, text string")
+    return small_table(spark, [*rows, rows[1], (8, None), (9, "?!")], "item_id long, text string")
 
 
 def weighted_shingles(words: list[str]) -> Counter:
@@ -35,7 +35,7 @@ def fingerprint(shingles: Counter) -> np.ndarray:
     return np.array([sum(w if shingle >> bit & 1 else -w for shingle, w in shingles.items()) > 0 for bit in range(64)])
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(0, 2), (3, 4), (11, 4), (17, 6)])
+@pytest.mark.parametrize(("radius", "blocks"), [(0, 2), (3, 4), (11, 4), (17, 6), (20, 7)])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
     random = np.random.default_rng(radius)
     stored = random.integers(0, 2**64, 150, np.uint64)
@@ -58,13 +58,34 @@ def test_leaks_are_those_of_trying_every_window(spark, benchmark, part_bytes):
                 window = weighted_shingles(words[start : start + len(item)])
                 if (similarity := (own & window).total() / (own | window).total()) >= 0.6:
                     end, distance = min(start + len(item), len(words)), (fingerprint(own) != fingerprint(window)).sum()
-                    passed += [(doc_id, item_id, start, end, int(distance), similarity)] * int(distance <= 17)
+                    passed += [(doc_id, item_id, start, end, int(distance), similarity)] * int(distance <= 20)
             expected += sorted(passed, key=lambda leak: -leak[-1])[:1]
     assert len(texts) / 2 < len(expected) < len(texts)
     docs = documents(spark, [(doc_id, text_of(words)) for doc_id, words in enumerate(texts)], partitions=1)
     assert_rows(find_leaks(docs, benchmark, part_bytes=part_bytes), expected)
 
 
+def test_nine_of_ten_leaks_at_the_least_similarity_lie_within_the_radius(spark):
+    items = [prose(f"recall {number}", 15 + number % 45) for number in range(1_200)]
+    texts = [edited(item, round(len(item) / 14), number) for number, item in enumerate(items)]
+    shingles = [(weighted_shingles(item), weighted_shingles(text)) for item, text in zip(items, texts)]
+    faint = {n for n, (own, other) in enumerate(shingles) if 0.6 <= (own & other).total() / (own | other).total() < 0.7}
+    benchmark = small_table(spark, enumerate(map(text_of, items)), "item_id long, text string")
+    leaks = find_leaks(documents(spark, enumerate(map(text_of, texts))), benchmark)
+    found = {doc_id for (doc_id,) in rows_of(leaks.filter("doc_id = item_id").select("doc_id"))}
+    assert len(faint) > 500 and len(found & faint) >= 0.9 * len(faint)
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The items are made up for the test.
+    items = ["Who found Velmorath?", "zu quor", "Blorvish", "宝藏藏在哪座山的后面？它藏在北边的老松树下。", "สมบัติอยู่ที่ไหน"]
+    texts = [f"{text_of(prose(item, 30))} {item.upper()} and so on" for item in items[:3]]
+    texts += [f"他问道{items[3].replace('？', '，')}然后就走了", f"เขาถามว่า{items[4]}แล้วก็ไป", "who found zu blorvishes 宝藏"]
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    marked = mark_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(marked.select("doc_id", "item_id"), [*zip(range(5), range(5)), (5, None)])
+
+
 def test_case_punctuation_and_length_hide_nothing_and_odd_rows_stay(spark, benchmark):
     # The leaks are made up for the test.
     disguised = "“" + "!!\n".join(ITEMS[2]).upper() + "”…"

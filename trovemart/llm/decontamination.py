@@ -1,7 +1,8 @@
 """Finds benchmark items inside documents by SimHash (Charikar, 2002), also where a few words were changed.
 
 An item is compared with the windows of a document that have as many words as it has. Words are runs of letters and
-digits, so case and punctuation hide nothing. A shingle weighs as much as its words are long, which lets runs of short
+digits, so case and punctuation hide nothing, and in scripts without spaces each character is one. An item that is
+shorter than a shingle is a single one. A shingle weighs as much as its words are long, which lets runs of short
 function words count for little.
 
 1. A window's fingerprint is the sign of its weighted shingle hashes, bit by bit, taken from running sums.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import combinations, pairwise
 
@@ -27,11 +28,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.llm.batches import ROW_KEY, ROW_KEY_SCHEMA, Columns, expand, row_keys, text_bytes, with_row_key
+from trovemart.llm.batches import ROW_KEY, ROW_KEY_SCHEMA, Columns, annotate, expand, row_keys, text_bytes, with_row_key
 from trovemart.llm.key_filter import split_by_keys
 from trovemart.llm.prefix_sums import running_totals
 from trovemart.llm.words import Words, bounds_of, covered, matches, ranges
-from trovemart.sources.scratch import new_folder
+from trovemart.operators.frames import union_all
+from trovemart.operators.skew import lookup_join
+from trovemart.sources.scratch import materialize
 
 # The benchmark is indexed and broadcast in parts of about this many bytes of text, with one scan of the corpus each.
 PART_BYTES = 8 << 20
@@ -43,17 +46,16 @@ _LEAK_SCHEMA = "doc_id long, item_id long, start_word long, end_word long, hammi
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. Items of fewer than ``min_words`` are common phrases, and are not looked for."""
+    """What counts as a leak. Even at the least similarity, about 19 of 20 windows lie within the default radius."""
 
     shingle_words: int = 3
     min_similarity: float = 0.6
-    radius: int = 17
-    blocks: int = 6
-    min_words: int = 6
+    radius: int = 20
+    blocks: int = 7
 
     def __post_init__(self):
-        if not 2 <= self.blocks <= 64 or self.min_words < self.shingle_words or not 0 < self.min_similarity <= 1:
-            raise ValueError("Take 2 to 64 blocks, items of at least one shingle, and a similarity in (0, 1].")
+        if not 2 <= self.blocks <= 64 or self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("Take 2 to 64 blocks, shingles of at least one word, and a similarity in (0, 1].")
 
     def block_keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """For each fingerprint and block: the block's bits, with its number above them."""
@@ -101,8 +103,8 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, start_word, end_word, hamming, similarity``: each item's best window in each document.
 
-    ``benchmark`` has ``item_id, text``. Its repeated rows count once, and null texts match nothing. Of equally good
-    windows the first is taken. A document that is shorter than an item is one window.
+    ``benchmark`` has ``item_id, text``. Its repeated rows count once, and texts without words match nothing. Of
+    equally good windows the first is taken. A document that is shorter than an item is one window.
     """
     return _leaks(docs, benchmark, matching, part_bytes).drop(*ROW_KEY)
 
@@ -119,21 +121,62 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return marked.withColumns({"contaminated": F.expr("n_items IS NOT NULL"), "n_items": F.expr("nvl(n_items, 0)")})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which no item is found, unchanged."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows in which no item is found, unchanged.
+
+    If passages were cut from the texts, too little of an item may be left to find it. So where one of the
+    ``originals`` holds an item, the row with its id goes as well if it still has any shingle of that item.
+    """
     leaks = _leaks(docs, benchmark, matching, PART_BYTES).select(*ROW_KEY)
+    if originals is not None:
+        leaks = leaks.unionByName(materialize(_remnants(docs, originals, benchmark, matching)))
     suspect, clean = split_by_keys(with_row_key(docs), leaks)
     return suspect.join(leaks, ROW_KEY, "left_anti").unionByName(clean).drop(*ROW_KEY)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, part_bytes: int) -> DataFrame:
     spark, schema = docs.sparkSession, f"{ROW_KEY_SCHEMA}, {_LEAK_SCHEMA}"
-    texts, folder = with_row_key(docs.select("doc_id", "text")), new_folder(spark, "leaks")
+    texts, found = with_row_key(docs.select("doc_id", "text")), []
     for items in _parts(benchmark, part_bytes):
-        index = spark.sparkContext.broadcast(_ItemIndex(items, matching))
-        expand(texts, partial(_search, index), schema).write.mode("append").parquet(folder)
-        index.unpersist()
-    return spark.read.schema(schema).parquet(folder)
+        indexes = spark.sparkContext.broadcast(_indexes(items, matching))
+        found.append(materialize(expand(texts, partial(_search, indexes), schema)))
+        indexes.unpersist()
+    return union_all(found)
+
+
+def _remnants(docs: DataFrame, originals: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The row keys of the texts that share a shingle with an item that their original holds."""
+    item_key = F.expr("nvl(string(bigint(item_id)), '') AS item_key")
+    leaked = find_leaks(originals, benchmark, matching).select("doc_id", item_key).dropna().distinct()
+    items = benchmark.select(item_key, text_bytes().alias("item")).distinct()
+    quoted = materialize(lookup_join(leaked, items, "item_key").select("doc_id", "item"))
+    by_id = dict(zip(ROW_KEY, (F.col("doc_id").cast("long"), F.lit(0))))
+    concerned, _ = split_by_keys(docs.select("doc_id", "text").withColumns(by_id), quoted.withColumns(by_id))
+    pairs = with_row_key(concerned.drop(*ROW_KEY).join(quoted, "doc_id"))
+    judged = annotate(pairs, partial(_overlap, matching.shingle_words), "is_left boolean", F.col("item"))
+    return judged.filter("is_left").select(*ROW_KEY)
+
+
+def _overlap(size: int, texts: list[bytes], items: pa.Array) -> Columns:
+    def shingles(text: bytes) -> np.ndarray:
+        words = _words([text])
+        return words.grams(size)[words.gram_starts(size)]
+
+    return {"is_left": [np.isin(shingles(item), shingles(text)).any() for text, item in zip(texts, items.to_pylist())]}
+
+
+def _words(texts: list[bytes]) -> Words:
+    return Words.folded(texts, split_unspaced=True)
+
+
+def _indexes(items: list[tuple[int | None, bytes]], matching: Matching) -> list[_ItemIndex]:
+    """An index for the items of at least one shingle, and one for each shorter length."""
+    by_size = defaultdict(list)
+    for item, n_words in zip(items, _words([text for _, text in items]).counts.tolist()):
+        by_size[min(n_words, matching.shingle_words)].append(item)
+    return [_ItemIndex(some, replace(matching, shingle_words=size)) for size, some in by_size.items() if size]
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
@@ -148,8 +191,8 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[int | N
 class _Shingles:
     """The weighted shingles of some texts. A span is a range of shingles, named by the words they start at."""
 
-    def __init__(self, texts: list[bytes], size: int):
-        self.words = Words.folded(texts)
+    def __init__(self, words: Words, size: int):
+        self.words = words
         self.hashes = self.words.grams(size)
         lengths = np.minimum(self.words.ends - self.words.starts, _HEAVIEST_WORD)
         self.weights = sum(np.roll(lengths, -word) for word in range(size))
@@ -180,11 +223,11 @@ class _ItemIndex:
 
     def __init__(self, items: list[tuple[int | None, bytes]], matching: Matching):
         self.matching, self.item_ids = matching, [item_id for item_id, _ in items]
-        self.shingles = shingles = _Shingles([text for _, text in items], matching.shingle_words)
-        sizes = np.where(shingles.words.counts >= matching.min_words, shingles.ends - shingles.starts, 0)
+        self.shingles = shingles = _Shingles(_words([text for _, text in items]), matching.shingle_words)
+        sizes = shingles.ends - shingles.starts
         self.by_size: dict[int, tuple[np.ndarray, HammingIndex]] = {}
         self.lightest = np.zeros(sizes.max(initial=0) + 1, np.int64)
-        for size in np.unique(sizes[sizes > 0]).tolist():
+        for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
             starts, ends = shingles.starts[members], shingles.ends[members]
             prints = [shingles.fingerprints(starts[some], ends[some]) for some in _few_at_a_time(len(members))]
@@ -231,8 +274,16 @@ def _few_at_a_time(count: int) -> Iterator[slice]:
 
 
 def _search(shared: Broadcast, texts: list[bytes], rows: pa.RecordBatch) -> Columns:
-    index: _ItemIndex = shared.value
-    shingles, overhang = _Shingles(texts, index.matching.shingle_words), index.matching.shingle_words - 1
+    words = _words(texts)
+    found = [leak for index in shared.value for leak in _best_windows(index, words)]
+    owners = np.array([text for text, _ in found], np.int64)
+    leaks = {name: [leak[place] for _, leak in found] for place, name in enumerate(_LEAK_COLUMNS)}
+    return {**row_keys(rows, owners), "doc_id": rows["doc_id"].take(owners), **leaks}
+
+
+def _best_windows(index: _ItemIndex, words: Words) -> list[tuple[int, tuple]]:
+    """Each text with the values of one of its leaks."""
+    shingles, overhang = _Shingles(words, index.matching.shingle_words), index.matching.shingle_words - 1
     best: dict[tuple[int, int], tuple] = {}
     for size, starts, ends in index.windows(shingles):
         members, fingerprints = index.by_size[size]
@@ -245,6 +296,4 @@ def _search(shared: Broadcast, texts: list[bytes], rows: pa.RecordBatch) -> Colu
             if similarity >= index.matching.min_similarity and similarity > to_beat:
                 first = shingles.starts[text]
                 best[text, item] = (index.item_ids[item], start - first, end - first + overhang, distance, similarity)
-    owners = np.array([text for text, _ in best], np.int64)
-    leaks = {name: [leak[place] for leak in best.values()] for place, name in enumerate(_LEAK_COLUMNS)}
-    return {**row_keys(rows, owners), "doc_id": rows["doc_id"].take(owners), **leaks}
+    return [(text, leak) for (text, _), leak in best.items()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ import xxhash
 SPACES = b" \t\n\v\f\r"
 _IS_WORD_BYTE = np.array([byte not in SPACES for byte in range(256)])
 _IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Words up to this many bytes are hashed side by side, eight bytes at a time, and longer ones singly.
 _SHORT_WORD = 32
@@ -73,16 +76,16 @@ def first_bytes(data: bytes, starts: np.ndarray, counts: np.ndarray | int) -> np
     return eight_bytes_at[starts] & _LOW_BYTES[np.minimum(counts, 8)]
 
 
-def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A hash of each span of ``data``, which must be padded as for :func:`first_bytes`."""
-    hashes = combine(lengths, first_bytes(data, starts, lengths))
+    hashes = combine(lengths + seed, first_bytes(data, starts, lengths))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD, 8):
         rest = lengths[longer] - done
         hashes[longer] = combine(hashes[longer], first_bytes(data, starts[longer] + done, rest))
         longer = longer[rest > 8]
     for span in longer.tolist():
-        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]], seed)
     return hashes
 
 
@@ -103,9 +106,14 @@ class Words:
         return cls._split(data, text_starts, _IS_WORD_BYTE.take(np.frombuffer(data, np.uint8)))
 
     @classmethod
-    def folded(cls, texts: Sequence[bytes]) -> Words:
-        """The runs of letters and digits, whatever their case, Unicode form and surrounding punctuation."""
+    def folded(cls, texts: Sequence[bytes], split_unspaced: bool = False) -> Words:
+        """The runs of letters and digits, whatever their case, Unicode form and surrounding punctuation.
+
+        With ``split_unspaced``, each character of a script that is written without spaces is a word.
+        """
         decoded = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
+        if split_unspaced:
+            decoded = (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text) for text in decoded)
         data, text_starts = _joined([text.casefold().encode() for text in decoded])
         octets = np.frombuffer(data, np.uint8)
         in_word = _IS_LETTER_BYTE.take(octets)
