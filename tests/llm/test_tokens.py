@@ -46,6 +46,10 @@ def test_every_latin_character_inside_a_word_gives_the_ids_of_the_whole_text(sha
     assert_encoded_as_whole_texts(shared, [f"a the{chr(code)}re {chr(code)}s" for code in range(0x250)])
 
 
+def test_words_that_were_made_to_share_a_hash_keep_their_own_ids(shared):
+    assert_encoded_as_whole_texts(shared, ["jntxbqdvzzzzazaz", "uyyqpfygyxrcfbaf"])
+
+
 def test_a_tiny_memory_of_fragments_changes_no_id(shared, monkeypatch):
     monkeypatch.setattr(tokens, "_SLOTS", 8)
     monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 3_000)

@@ -12,6 +12,7 @@ import codecs
 import json
 import os
 import re
+import secrets
 import string
 from collections.abc import Sequence
 from functools import lru_cache
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from trovemart.llm.words import bounds_of, combine, first_bytes, hash_spans, ranges
+from trovemart.llm.words import bounds_of, hash_spans, ranges
 from trovemart.sources.filesystem import read_text
 
 # Ids are stored and handed out as little-endian unsigned 32-bit integers.
@@ -77,6 +78,8 @@ class _Encoder:
         self.merge = self.tokenizer.model.tokenize
         self.is_byte_level = _is_plain_byte_level(json.loads(definition))
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Fragments are known by their hash, so its seed is secret: no text can be made to pass for another.
+        self.seed = secrets.randbits(62)
         self.slots = np.zeros(_SLOTS, _SLOT)
         self.ids, self.used = np.empty(_REMEMBERED_IDS, ID_TYPE), 0
 
@@ -96,9 +99,8 @@ class _Encoder:
         self._make_room(len(data))
         cuts = _safe_cuts(np.frombuffer(data, np.uint8, text_bounds[-1]), text_bounds)
         begins, lengths = cuts[:-1], np.diff(cuts)
-        hashes = hash_spans(data, begins, lengths)
-        # The slot depends on more than the hash, so that two fragments would have to agree in both to be confused.
-        slots = (combine(first_bytes(data, begins, lengths), hashes) & (_SLOTS - 1)).view(np.int64)
+        hashes = hash_spans(data, begins, lengths, self.seed)
+        slots = (hashes & (_SLOTS - 1)).view(np.int64)
         found = self.slots.take(slots)
 
         unknown = np.flatnonzero(found["hash"] != hashes)
