@@ -2,19 +2,82 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import textwrap
+from itertools import combinations
+from pathlib import Path
+from random import Random
+
+import pytest
+import regex
 
 from tests.llm.support import ODD_ROWS, column, documents
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from trovemart.llm import licenses, queries
-from trovemart.llm.license_texts import FULL_TEXTS, HEADERS, MIT
+from trovemart.llm.license_texts import FULL_TEXTS, HEADERS, MIT, known_texts
+
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def as_comment(text: str, width: int) -> str:
     return "\n *\n".join(textwrap.indent(textwrap.fill(part, width), " * ") for part in text.split("\n\n"))
 
 
+def plain_lines(text: str) -> list[str]:
+    text = regex.sub(f"(?im){licenses.DECORATION}", "", text).lower()
+    text = regex.sub(r"[^\p{L}\p{N}\n]", "", regex.sub(f"(?s){licenses.HOLDER}", r"\1\2\3", text).replace("&", "and"))
+    for variant, standard in licenses.EQUIVALENT_SPELLINGS.items():
+        text = text.replace(variant, standard)
+    return [rest for line in text.split("\n") if (rest := line.removeprefix("allrightsreserved"))]
+
+
+def scanned(spark, texts: list[str]) -> list[tuple]:
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)), licenses.builtin_catalogue(spark))
+    return [row[1:] for row in sorted(rows_of(found))]
+
+
+def test_licences_are_found_as_source_files_carry_them(spark):
+    # The holders and the code are made up for the test.
+    bsd = FULL_TEXTS["BSD-3-Clause"]
+    named = bsd.replace("the copyright holder", "Nobody, Inc.").replace("COPYRIGHT HOLDER OR CONTRIBUTORS", "FIRM")
+    cases = {
+        f"{MIT}\nint main() {{}}": "MIT",
+        f"/* Copyright 2031 Nobody\n * All rights reserved.\n *\n{as_comment(bsd, 70)}\n */\nint x;": "BSD-3-Clause",
+        "Copyright 2031 Some One. Licensed under the MIT License.": "MIT",
+        f"Copyright (c) 2031 S. One, Inc. All rights reserved. {' '.join(MIT.split())}": "MIT",
+        named: "BSD-3-Clause",
+        "# SPDX-License-Identifier: GPL-3.0-only\npass": "GPL-3.0-only",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "// Copyright 2031 Nobody. All rights reserved.\nint x;": "LicenseRef-All-Rights-Reserved",
+    }
+    assert [names for _, names, _ in scanned(spark, list(cases))] == [[name] for name in cases.values()]
+
+
+def test_the_scan_finds_what_looking_up_every_run_of_lines_does(spark):
+    known, dice = {"".join(plain_lines(text)): name for name, text in known_texts()}, Random(0)
+    parts = [*FULL_TEXTS.values(), *HEADERS.values(), MIT[:-40], "Released under the ISC License.", "x = 1", "© Nobody"]
+    texts = ["\n\n".join(as_comment(part, 40 + n) for part in dice.sample(parts, n % 4)) for n in range(60)]
+    expected = []
+    for lines in map(plain_lines, texts):
+        runs = {"".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)}
+        digest = hashlib.sha256("".join(lines).encode()).hexdigest()
+        expected.append((digest, sorted({known[run] for run in runs & known.keys()})))
+    assert [row[:2] for row in scanned(spark, texts)] == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="The system keeps no licence texts.")
+def test_long_licences_match_as_whole_texts_and_inside_others(spark):
+    files = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    files |= {"LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    texts = [(SYSTEM_LICENSES / file).read_text() for file in files]
+    found = scanned(spark, [*texts, *(f"A program\n{textwrap.indent(text, '# ')}\npass" for text in texts)])
+    expected = [([name], scope) for scope in ("document", "passage") for name in files.values()]
+    # The appendix of the GPL quotes its own standard header.
+    expected[-4][0].append("GPL-3.0-or-later")
+    assert [row[1:] for row in found] == expected
+
+
 def test_cosmetic_changes_keep_a_match_and_others_lose_it(spark):
     bsd = FULL_TEXTS["BSD-3-Clause"]
     # The holders and the altered licences are made up for the test.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 # What each licence is called in a one-line notice, besides its identifier.
 NAMES = {
     "0BSD": ["Zero-Clause BSD License"],
@@ -92,16 +93,35 @@ HEADERS = {
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+# The catalogue rows of the published texts of long licences: identifier, opening, length and digest of the canonical
+# form. A second row is the same licence up to "END OF TERMS AND CONDITIONS", since its appendix is often filled in.
+LONG_TEXTS = [
+    ("Apache-2.0", "apachelice", 8273, "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "apachelice", 7428, "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("CC0-1.0", "creativeco", 5583, "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"),
+    ("GFDL-1.3", "gnufreedoc", 18252, "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-2.0", "gnugeneral", 14120, "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-2.0", "gnugeneral", 11957, "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "gnugeneral", 27622, "62c79c38d454663973768d30c9d744b232248356b9a27e41f1ac334f6d7f2d82"),
+    ("GPL-3.0", "gnugeneral", 25627, "738df34e2c8313007e67a213ce17c5f623a2c4da84f673c2cc306f21c5bfd593"),
+    ("LGPL-2.1", "gnulesserg", 20782, "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-2.1", "gnulesserg", 19266, "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "gnulesserg", 5854, "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "mozillapub", 18628, "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"),
+    ("MPL-2.0", "mozillapub", 11895, "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Identifiers, each with a text that is that licence or states it."""
-    yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
+    yield ALL_RIGHTS_RESERVED, "All rights reserved."
     yield from HEADERS.items()
     for identifier, text in FULL_TEXTS.items():
         titles = ("", f"{identifier} License", f"The {identifier} License", f"The {identifier} License ({identifier})")
         yield from ((identifier, f"{title}\n\n{text}") for title in titles)
     for identifier, names in NAMES.items():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
+        for suffix in ("", "-only", "-or-later") if "GPL" in identifier else ("",):
+            yield identifier + suffix, f"SPDX-License-Identifier: {identifier}{suffix}"
         for name in (identifier, f"{identifier} License", *names):
             for opening in OPENINGS:
                 yield from ((identifier, f"{opening} {article}{name}.") for article in ("", "the ", "a "))

@@ -1,9 +1,9 @@
 """Recognises licences by the digest of their canonical text, with Spark's own functions alone.
 
-Copies of a licence differ in case, wrapping, punctuation, comment markers, list numbering, copyright lines and a few
-spellings. The canonical form has none of those, much as the SPDX matching guidelines describe, so recognising a text
-is a hash join with a catalogue of digests. A text matches only in its entirety: one changed word, such as an added
-"not", makes it another text.
+Copies of a licence differ in case, wrapping, punctuation, comment markers, list numbering, copyright statements, the
+holder's name and a few spellings. The canonical form has none of those, much as the SPDX matching guidelines describe,
+so recognising a text is a hash join with a catalogue of digests. A text matches only in its entirety: one changed word,
+such as an added "not", makes it another text.
 """
 
 from __future__ import annotations
@@ -12,8 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trovemart.llm.license_texts import known_texts
+from trovemart.llm.batches import ROW_KEY
+from trovemart.llm.key_filter import split_by_keys
+from trovemart.llm.license_texts import ALL_RIGHTS_RESERVED, LONG_TEXTS, known_texts
+from trovemart.operators.frames import computed_once, small_table
 from trovemart.operators.sizes import broadcast_if_small
+from trovemart.operators.skew import lookup_join
+from trovemart.sources.scratch import materialize
 
 # Spellings that mean the same, each with its standard form. They are replaced after the spaces have gone.
 EQUIVALENT_SPELLINGS = {
@@ -21,6 +26,7 @@ EQUIVALENT_SPELLINGS = {
     "authorisation": "authorization",
     "authorised": "authorized",
     "copyrightowner": "copyrightholder",
+    "copyright\nowner": "copyright\nholder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -29,32 +35,56 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# A text of more letters than a notice has is also looked for wherever a line has its first few.
+OPENING_LETTERS, NOTICE_LETTERS = 10, 120
 
 _MARGIN = r"^[^\p{L}\p{N}\n]*?"
-# A wrapped sentence of a licence may also start a line with "copyright", but then goes on with one of these words.
-_COPYRIGHT = r"(?:copyright\b(?!\W*(?:notice|holder|owner|law|interest|licen|and\b))|©|\(c\)\s*\d{4})"
-_COPYRIGHT_LINE = rf"(?md){_MARGIN}{_COPYRIGHT}.*(?:\n{_MARGIN}all rights reserved)?"
-_LIST_MARKER = rf"(?md){_MARGIN}(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)](?=[ \t]+\S)"
-_ALL_BUT_LETTERS_AND_DIGITS = r"[^\p{L}\p{N}]+"
-_SCOPES = ("document", "paragraph", "line")
-
-
-def canonical_text(text: Column) -> Column:
-    """The letters and digits of a text in lower case and standard spelling, without copyright lines or numbering."""
-    text = F.regexp_replace(F.lower(text), f"{_COPYRIGHT_LINE}|{_LIST_MARKER}", "")
-    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), _ALL_BUT_LETTERS_AND_DIGITS, "")
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
+# A wrapped sentence of a licence may also start a line with "Copyright", but then goes on with one of these words.
+_COPYRIGHT = (
+    r"(?:(?-i:C)opyright\b(?!\W*(?:notice|holder|owner|law|interest|licen|and\b))"
+    r"|copyright[ \t]*(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})"
+)
+# A copyright statement ends with its line, or where terms begin on that line.
+_TERMS = r"\b(?:all rights reserved|permission|redistribution|licen[cs]ed|released|distributed|spdx|this)\b"
+_LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]+\S)"
+DECORATION = rf"{_MARGIN}(?:{_COPYRIGHT}.*?(?=$|{_TERMS})|{_LIST_MARKER})"
+# The places where licences name their holder, with the words before the name as a group.
+HOLDER = (
+    r"(neither\W+the\W+name\W+of\W).{1,200}?(?=\bnor\W+the\W+names)"
+    r"|(software\W+is\W+provided\W+by\W).{1,200}?(?=\bas\W+is\b)"
+    r"|(no\W+event\W+shall\W).{1,200}?(?=\bbe\W+liable)"
+)
+_RESERVED = "allrightsreserved"
+_SCOPES = ("document", "passage", "paragraph", "line")
+_ENTRY = "license string, opening string, length int, digest string"
+
+# The digest of the whole lines, from each line with the opening on, that it takes to reach the length.
+_PASSAGE_DIGESTS = """transform(
+    filter(sequence(1, size(lines)), at -> startswith(get(lines, at - 1), opening)),
+    at -> aggregate(
+        slice(lines, at, length),
+        named_struct('letters', 0, 'count', 0),
+        (run, line) ->
+            if(run.letters < length, named_struct('letters', run.letters + length(line), 'count', run.count + 1), run),
+        run -> sha2(array_join(slice(lines, at, run.count), ''), 256)))"""
+
+
+def canonical_lines(text: Column) -> Column:
+    """Each line's letters and digits in lower case and standard spelling, without copyrights, holders or numbering."""
+    text = F.lower(F.regexp_replace(F.concat(F.lit("\n"), text), f"(?imd){DECORATION}", ""))
+    text = F.replace(F.regexp_replace(text, f"(?s){HOLDER}", "$1$2$3"), F.lit("&"), F.lit("and"))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    for variant, standard in {**EQUIVALENT_SPELLINGS, f"\n{_RESERVED}": f"\n{_RESERVED}\n"}.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
     return text
 
 
 def build_catalogue(licenses: DataFrame) -> DataFrame:
-    """``digest, license`` for rows of ``license, text``.
-
-    Rows without a name or without canonical text are left out. Of two names for one text, the lower is kept.
-    """
-    canonical = licenses.select("license", canonical_text(F.col("text")).alias("text")).dropna().filter("text != ''")
-    return canonical.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
+    """``license, opening, length, digest`` for those rows of ``license, text`` that have a name and canonical text."""
+    lined = computed_once(licenses.select("license", "text"), "lined", canonical_lines(F.col("text")))
+    canonical = lined.select("license", _joined(F.col("lined")).alias("text")).dropna().filter("text != ''")
+    measures = f"left(text, {OPENING_LETTERS}) AS opening", "length(text) AS length", "sha2(text, 256) AS digest"
+    return canonical.selectExpr("license", *measures)
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
@@ -62,6 +92,11 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*known_texts()))), names=["license", "text"]))
 
 
+def builtin_catalogue(spark: SparkSession) -> DataFrame:
+    """The catalogue of the :func:`builtin_licenses` and of the common long licences."""
+    return build_catalogue(builtin_licenses(spark)).unionByName(small_table(spark, LONG_TEXTS, _ENTRY))
+
+
 def read_licenses(spark: SparkSession, path: str) -> DataFrame:
     """``license, text`` from a folder of files named ``IDENTIFIER.txt``, as in the SPDX licence list."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
@@ -72,22 +107,64 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``doc_id``, the ``digest`` of its whole text, the sorted ``licenses`` found, and the widest ``scope`` of a match.
 
     If the whole text is a known licence, that is the only one. Otherwise each paragraph and each line is looked up in
-    the same way, which finds headers and notices inside other text. Without a match, as for a null or empty text,
-    ``licenses`` is empty and ``scope`` is null. Rows that are equal in id and text give one row, and further columns
-    are ignored.
+    the same way, and so is each passage of whole lines that opens like a long licence and has its length. That finds
+    licences, headers and notices inside other text. "All rights reserved" counts only where nothing is granted, and of
+    two names for one text, the lower. Without a match, as for a null or empty text, ``licenses`` is empty and ``scope``
+    is null. Rows that are equal in id and text give one row, and further columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    paragraphs = F.array_remove(F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), text)
-    levels = F.array(F.array(text), paragraphs, F.array_remove(F.split(text, "\n"), text))
-    parts = docs.select("doc_id", F.xxhash64(text).alias("version"), F.posexplode(levels).alias("level", "parts"))
-    parts = parts.select("doc_id", "version", "level", F.explode("parts").alias("part"))
-    digests = parts.withColumn("digest", F.sha2(canonical_text(F.col("part")), 256)).drop("part")
-    found = digests.join(broadcast_if_small(catalogue), "digest", "left").filter("level = 0 OR license IS NOT NULL")
-    per_text = found.groupBy("doc_id", "version").agg(
+    texts = docs.select("doc_id", text.alias("text"))
+    texts = texts.withColumns(dict(zip(ROW_KEY, (F.xxhash64("text"), F.octet_length("text")))))
+    catalogue = materialize(catalogue)
+    names = broadcast_if_small(catalogue.groupBy("digest").agg(F.min("license").alias("license")))
+
+    per_text = materialize(_look_up_parts(texts, catalogue, names))
+    unsure = per_text.filter("whole IS NULL AND size(openings) > 0").select(*ROW_KEY, "openings", "matched")
+    passages = materialize(_look_up_passages(texts, materialize(unsure.dropDuplicates(ROW_KEY)), names))
+    found = lookup_join(per_text, passages, ROW_KEY, "left")
+
+    stated = F.expr("sort_array(array_union(licenses, nvl(in_passages, array())))")
+    granted = F.when(F.size(stated) > 1, F.array_remove(stated, ALL_RIGHTS_RESERVED)).otherwise(stated)
+    licenses = F.when(F.col("whole").isNull(), granted).otherwise(F.array("whole")).alias("licenses")
+    widest = F.least("widest", F.when(F.col("in_passages").isNotNull(), _SCOPES.index("passage")))
+    return found.select("doc_id", "digest", licenses, F.get(F.lit(list(_SCOPES)), widest).alias("scope"))
+
+
+def _joined(lined: Column) -> Column:
+    """Canonical lines as one text. "All rights reserved" belongs to a copyright statement unless it stands alone."""
+    without = F.replace(F.replace(lined, F.lit(f"\n{_RESERVED}\n")), F.lit("\n"))
+    return F.when(without != "", without).otherwise(F.replace(lined, F.lit("\n")))
+
+
+def _look_up_parts(texts: DataFrame, catalogue: DataFrame, names: DataFrame) -> DataFrame:
+    """Per text: its ``digest``, the licence that it is as a ``whole``, those of its parts, and its ``openings``."""
+    lined = F.col("lined")
+    paragraphs = F.split(F.replace(F.replace(lined, F.lit("\n\n"), F.lit(" ")), F.lit("\n")), " ")
+    levels = F.array(F.array(_joined(lined)), F.array(), paragraphs, F.split(lined, "\n"))
+    owner = ["doc_id", *ROW_KEY]
+    parts = computed_once(texts, "lined", canonical_lines(F.col("text")))
+    parts = parts.select(*owner, F.posexplode(levels).alias("level", "parts"))
+    parts = parts.select(*owner, "level", F.explode("parts").alias("part")).filter("level = 0 OR part != ''")
+    digests = parts.selectExpr(*owner, "level", "sha2(part, 256) digest", f"left(part, {OPENING_LETTERS}) opening")
+
+    long_texts = catalogue.filter(F.col("length") > NOTICE_LETTERS).groupBy("opening")
+    openings = broadcast_if_small(long_texts.agg(F.collect_set("length").alias("lengths")))
+    found = digests.join(names, "digest", "left").join(openings, "opening", "left")
+    return found.filter("level = 0 OR license IS NOT NULL OR lengths IS NOT NULL").groupBy(*owner).agg(
         F.expr("max(if(level = 0, digest, NULL)) AS digest"),
         F.expr("max(if(level = 0, license, NULL)) AS whole"),
-        F.expr("sort_array(collect_set(license)) AS licenses"),
+        F.expr("collect_set(license) AS licenses"),
+        F.expr("collect_set(if(license IS NULL, NULL, digest)) AS matched"),
         F.expr("min(if(license IS NULL, NULL, level)) AS widest"),
+        F.expr("collect_set(if(lengths IS NULL, NULL, struct(opening, lengths))) AS openings"),
     )
-    licenses = F.expr("if(whole IS NULL, licenses, array(whole)) AS licenses")
-    return per_text.select("doc_id", "digest", licenses, F.get(F.lit(list(_SCOPES)), "widest").alias("scope"))
+
+
+def _look_up_passages(texts: DataFrame, unsure: DataFrame, names: DataFrame) -> DataFrame:
+    """The licences ``in_passages`` of the few texts that have an opening. Only those texts are shuffled."""
+    concerned, _ = split_by_keys(texts.drop("doc_id"), unsure)
+    lines = F.array_remove(F.array_remove(F.split(canonical_lines(F.col("text")), "\n"), ""), _RESERVED)
+    lined = computed_once(concerned.dropDuplicates(ROW_KEY).join(unsure, ROW_KEY), "lines", lines)
+    wanted = lined.selectExpr("*", "inline(openings)").withColumn("length", F.explode("lengths"))
+    digests = wanted.selectExpr(*ROW_KEY, f"explode(array_except({_PASSAGE_DIGESTS}, matched)) AS digest")
+    return digests.join(names, "digest").groupBy(*ROW_KEY).agg(F.collect_set("license").alias("in_passages"))
