@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_matches_sql, documents, edited, prose, text_of, words_of
@@ -13,6 +14,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.work import work_done
 from trovemart.llm import near_duplicates, queries, queries_sql, voronoi
 from trovemart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from trovemart.llm.regions import bands_of
 from trovemart.operators.frames import small_table
 
 
@@ -80,6 +82,46 @@ def test_groups_and_links_are_those_of_comparing_all_pairs(spark, as_if_large, s
     assert_rows(groups, expected_groups(rows, size, threshold))
 
 
+def test_without_counting_links_the_groups_are_the_same(spark):
+    rows = mixed_corpus()
+    groups = group_near_duplicates(documents(spark, rows), 3, 0.9, task_sets=16, count_links=False)
+    assert_rows(groups, [row[:3] for row in expected_groups(rows, 3, "0.9")])
+
+
+@pytest.mark.parametrize("threshold", [Fraction(text) for text in ("0.5", "0.8", "0.9", "1")], ids=str)
+def test_sets_at_the_very_threshold_differ_in_fewer_bands_than_either_takes_for_rare(threshold):
+    dice = np.random.default_rng(0)
+    for n_common in range(1, 400):
+        shingles = dice.integers(0, 2**64, int(n_common / threshold), np.uint64)
+        border = dice.integers(len(shingles) - n_common + 1)
+        cuts = [[*bands_of(own, threshold)] for own in (shingles[: border + n_common], shingles[border:])]
+        pairs = [(min(m, n), a, b) for m, a in cuts[0] for n, b in cuts[1] if len(a) == len(b)]
+        assert any((one != other).sum() < n_rare for n_rare, one, other in pairs)
+
+
+def unrelated_text(number: int) -> list[str]:
+    """Words of which each is in about six of 3,000 texts."""
+    return [f"w{word}" for word in Random(number).sample(range(50_000), 100)]
+
+
+def lightly_edited_text(number: int) -> list[str]:
+    return edited(prose("copied", 200), 1 + number % 3, number)
+
+
+@pytest.mark.parametrize(("make", "size"), [(unrelated_text, 1), (lightly_edited_text, 3)], ids=["unrelated", "crowd"])
+def test_a_giant_region_is_not_joined_block_by_block(spark, monkeypatch, make, size):
+    blocks, sent = voronoi._blocks, []
+
+    def counting(members):
+        sent.append(blocks(members).count())
+        return blocks(members)
+
+    monkeypatch.setattr(voronoi, "_blocks", counting)
+    docs = documents(spark, [(number, text_of(make(number))) for number in range(3_000)])
+    groups = group_near_duplicates(docs, size, 0.9, count_links=False).select("component_id").distinct()
+    assert groups.count() == (3_000 if make is unrelated_text else 1) and sum(sent) < 2 * 3_000
+
+
 @pytest.mark.parametrize(("threshold", "task_sets"), [("0.8", 12), ("0.8", 1_000), ("0.35", 40)])
 def test_the_pivot_join_alone_loses_no_link_across_cell_borders(spark, monkeypatch, threshold, task_sets):
     dice = Random(2)
@@ -129,3 +171,5 @@ def test_one_row_of_each_group_stays_and_empty_texts_are_no_group(spark):
 
 def test_the_sample_matches_its_statement(spark, sample_dir):
     assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), sample_dir, queries_sql.SIMILARITY_COMPONENTS)
+    counted = queries.near_duplicate_groups(spark, sample_dir, count_links=True)
+    assert_matches_sql(counted, sample_dir, queries_sql.COMPONENTS_AND_LINKS)

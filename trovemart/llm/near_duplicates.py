@@ -8,7 +8,8 @@ nearly all pairs. Four steps that lose no link therefore prepare its first regio
 2. A set that has more shingles of its own than the radius allows is near nothing, and is set aside. A fixed share of
    the hash range is enough to prove that for most sets, and the others simply go on.
 3. Two similar sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Sets that no chain of such
-   shingles connects start in different regions. Boilerplate is frequent, so it connects nothing.
+   shingles connects start in different regions. Boilerplate is frequent, so it connects nothing. A large region is
+   split further by :mod:`trovemart.llm.regions`.
 4. Sets of one size that differ only in shingles of their own, such as pages filled into one template, are equally
    similar to any other set. One of these twins is joined for all.
 
@@ -29,13 +30,14 @@ from pyspark.sql import functions as F
 
 from trovemart.llm.batches import ROW_KEY, Columns, annotate, expand, short_lived_shuffles, with_row_key
 from trovemart.llm.key_filter import split_by_keys
-from trovemart.llm.voronoi import TASK_SETS, similarity_join
+from trovemart.llm.regions import chain, split_by_bands
+from trovemart.llm.voronoi import TASK_SETS, similarity_join, spanning_join
 from trovemart.llm.words import Words, bounds_of, run_starts
 from trovemart.operators.components import connected_components
 from trovemart.operators.keys import with_unique_number
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize, release
+from trovemart.sources.scratch import materialize, materialize_measured, release
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -49,23 +51,26 @@ def group_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     task_sets: int = TASK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row. Other columns are ignored.
 
     A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case. A shorter text is one
     shingle, and a text that is null or has no word has none and is linked with nothing. ``component_id`` is the lowest
     id that links lead to, and is null only if all those ids are. ``n_links`` counts the other rows that are at least
-    ``min_similarity`` similar, copies and repeated rows included.
+    ``min_similarity`` similar, copies and repeated rows included. Counting takes all pairs in the fringe of a crowd of
+    near copies, so without ``count_links`` that column is left out.
     """
-    grouped = _group(docs, shingle_words, min_similarity, task_sets)
-    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    grouped = _group(docs, shingle_words, min_similarity, task_sets, count_links)
+    counts = ["n_links"] if count_links else []
+    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), *counts)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """One unchanged row of each group: that with the lowest id. Rows that are equal in id and text count as one."""
-    linked = materialize(_group(docs, shingle_words, min_similarity, TASK_SETS).filter("n_links > 0"))
+    linked = materialize(_group(docs, shingle_words, min_similarity, TASK_SETS, False).filter("n_links > 0"))
     concerned, alone = split_by_keys(with_row_key(docs), linked)
     later = linked.filter(F.struct(*ROW_KEY) != F.struct(*(f"first.{name}" for name in ROW_KEY)))
     return concerned.join(later, ROW_KEY, "left_anti").dropDuplicates(ROW_KEY).unionByName(alone).drop(*ROW_KEY)
@@ -84,7 +89,7 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     return sets
 
 
-def _group(docs: DataFrame, size: int, min_similarity: float, task_sets: int) -> DataFrame:
+def _group(docs: DataFrame, size: int, min_similarity: float, task_sets: int, count_links: bool) -> DataFrame:
     """``doc_id, n_shingles, n_links`` of every row, and as ``first`` the id and row key of its group's first row."""
     if size < 1 or not 0 < min_similarity <= 1:
         raise ValueError("A shingle has at least one word, and the similarity is above 0 and up to 1.")
@@ -101,7 +106,7 @@ def _group(docs: DataFrame, size: int, min_similarity: float, task_sets: int) ->
         concerned, _ = split_by_keys(texts.drop("doc_id"), hopeful)
         with_text = concerned.join(hopeful, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "copies", "text")
         sets = materialize(annotate(with_text, partial(_list_shingles, size), "shingles array<long>").drop("text"))
-        tallies = _link(sets, threshold, task_sets)
+        tallies = _link(sets, threshold, task_sets, count_links)
         groups = materialize(_label(nodes, tallies))
     release(nodes, hopeful, sets, tallies)
     labelled = lookup_join(rows, groups, _DIGEST, "left")
@@ -125,14 +130,14 @@ def _not_isolated(texts: DataFrame, nodes: DataFrame, size: int, threshold: Frac
     return counted.filter(F.col("own") <= _unshared_at_most("n_shingles", threshold))
 
 
-def _link(sets: DataFrame, threshold: Fraction, task_sets: int) -> DataFrame:
+def _link(sets: DataFrame, threshold: Fraction, task_sets: int, count_links: bool) -> DataFrame:
     """The tallies of :func:`~trovemart.llm.voronoi.similarity_join` for all sets, from a join of their proxies."""
     rare = _rarest_shingles(sets, threshold)
-    members = rare.select("node", "shape").distinct().join(_regions(rare), "node")
+    members = rare.select("node", "shape").distinct().join(chain(rare, "shingle"), "node")
     members = materialize(members.join(sets.select("node", "copies"), "node"))
     summary = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.expr("count(*) > 1 AS has_twins")
     proxies = materialize(members.groupBy("shape", "region").agg(*summary).join(sets.drop("copies"), "node"))
-    found = similarity_join(proxies.drop("shape", "has_twins"), threshold, task_sets)
+    found = _join_regions(proxies.drop("shape", "has_twins"), threshold, task_sets, count_links)
 
     twins = proxies.filter("has_twins").selectExpr("shape", "node AS proxy", "copies AS all_copies")
     reached = found.groupBy(F.col("node").alias("proxy")).agg(F.sum("n_links").alias("reached"))
@@ -167,11 +172,17 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return rare
 
 
-def _regions(rare: DataFrame) -> DataFrame:
-    """``node, region`` such that similar sets are in one region. Sets that are alone in theirs are left out."""
-    hubs = rare.groupBy("shingle").agg(F.min("node").alias("hub"))
-    spokes = lookup_join(rare.drop("shape"), hubs, "shingle").filter("node != hub")
-    return connected_components(spokes.selectExpr("node AS src", "hub AS dst").distinct()).toDF("node", "region")
+def _join_regions(sets: DataFrame, threshold: Fraction, task_sets: int, count_links: bool) -> DataFrame:
+    """The tallies of all regions. Those beyond one task are first chained again, more finely."""
+    crowded = sets.groupBy("region").count().filter(F.col("count") > task_sets)
+    large, n_large = materialize_measured(crowded.select("region"), F.count("*"))
+    if not n_large:
+        return similarity_join(sets, threshold, task_sets)
+    split = split_by_bands(lookup_join(sets, large, "region", "left_semi"), threshold)
+    finer = materialize(lookup_join(sets, large, "region", "left_anti").unionByName(split))
+    tallies = (similarity_join if count_links else spanning_join)(finer, threshold, task_sets)
+    release(finer)
+    return tallies
 
 
 def _label(nodes: DataFrame, tallies: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ BASE_MEASURES = f"""
     LEFT JOIN (SELECT doc_id, count(*) AS repeated FROM {covered_words(5, "doc_id, words")} WHERE is_covered
                GROUP BY doc_id) USING (doc_id)"""
 
-SIMILARITY_COMPONENTS = f"""
+COMPONENTS_AND_LINKS = f"""
     WITH RECURSIVE
     shingles AS (SELECT DISTINCT doc_id, words FROM {windows(3, _LOWER_TEXT)} WHERE is_full OR place = 1),
     sizes AS (SELECT doc_id, count(words) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -54,3 +54,5 @@ SIMILARITY_COMPONENTS = f"""
     SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
            (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
     FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n"""
+
+SIMILARITY_COMPONENTS = f"SELECT * EXCLUDE (n_links) FROM ({COMPONENTS_AND_LINKS})"

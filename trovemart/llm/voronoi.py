@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trovemart.llm.words import bounds_of, combine, ranges
-from trovemart.operators.components import lowest_connected
+from trovemart.operators.components import both_directions, connected_components, lowest_connected
+from trovemart.operators.frames import top_per_group
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize, materialize_measured, release
@@ -53,9 +54,11 @@ def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_
 
     The result has any number of rows ``node, leader, n_links`` per node. The edges from node to leader connect the
     same nodes as all links do, and a node's ``n_links`` add up to the ``copies`` of the nodes that it is linked to.
+    With the further columns ``is_probe`` or ``is_resident``, only the links from probes to residents are sure to count.
     """
     ship_library(sets.sparkSession)
-    members = sets.selectExpr("*", "true is_resident", "true is_probe", "false in_crowd", "double('inf') parent_load")
+    roles = (f"true {role}" for role in ("is_resident", "is_probe") if role not in sets.columns)
+    members = sets.selectExpr("*", *roles, "false in_crowd", "double('inf') parent_load")
     load = f"(1 + size(shingles) div {_SHINGLES_PER_SET}) / {task_sets}"
     blocks, tallies, steps = [], [], []
     while True:
@@ -83,6 +86,31 @@ def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_
     return result
 
 
+def spanning_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_SETS) -> DataFrame:
+    """As :func:`similarity_join`, but ``n_links`` says only that there are some. That spares a crowd most pairs.
+
+    All sets first meet as many residents of their region as a task holds, drawn by their copies. That connects most of
+    a crowd. Links inside a region's largest component would connect nothing more, so only the other sets probe again.
+    """
+
+    def edges(tallies: DataFrame) -> DataFrame:
+        return tallies.filter("node != leader").selectExpr("node AS src", "leader AS dst")
+
+    nodes, lot = sets.select("region", "node", "copies"), F.expr("pmod(xxhash64(node), 1000003) / copies")
+    drawn = materialize(top_per_group(nodes, ["region"], [lot, "node"], task_sets).selectExpr("node", "true AS drawn"))
+    marked = sets.join(drawn, "node", "left").withColumn("is_resident", F.col("drawn").isNotNull()).drop("drawn")
+    found = edges(similarity_join(marked := materialize(marked), threshold, task_sets))
+
+    labelled = materialize(nodes.join(connected_components(found).toDF("node", "component"), "node", "left"))
+    largest = F.expr("max_by(component, struct(component IS NOT NULL, count, component)) AS largest")
+    regions = labelled.groupBy("region", "component").count().groupBy("region").agg(largest, F.sum("count").alias("n"))
+    unfinished = lookup_join(labelled, materialize(regions.filter(F.col("n") > task_sets)), "region")
+    rest = materialize(sets.join(unfinished.selectExpr("node", "nvl(component != largest, true) AS is_probe"), "node"))
+    found = found.union(edges(similarity_join(rest, threshold, task_sets)))
+    release(drawn, marked, labelled, rest)
+    return both_directions(found).selectExpr("src AS node", "dst AS leader", "1L AS n_links")
+
+
 def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Members of cells, with a ``region``, members of cores, with a ``core``, and tallies of the pivots' links."""
     members = members.withColumn("n_slices", F.expr("ceil(resident_load + probe_load)"))
