@@ -15,7 +15,7 @@ from trovemart.operators.frames import small_table
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 # Sizes at, just below and just above whole blocks. The last two names sort the other way round in UTF-16.
-SOURCES = {None: 2, "": 1, "a": 9, "b": 10, "hot": 83, "z": 26, "Z": 3, "é": 4, "￿": 1, "😀": 28}
+SOURCES = {None: 2, "": 1, "a": 9, "b": 10, "hot": 83, "z": 26, "Z": 3, "é": 4, "\uffff": 1, "😀": 28}
 ROWS = [
     (1000 * at - 37 * number, source, None if number % 5 else "en", number, f"line {number}\nof é {source}")
     for at, (source, size) in enumerate(SOURCES.items())

@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, edited, plain_ids, prose, text_of, write_corpus
 from tests.llm.test_odd_tables import CLASHING
 from tests.support.compare import assert_rows, rows_of
+from trovemart.sources.scratch import materialize
 
 ITEM, PASSAGE, ORIGINAL = prose("item", 20), prose("passage", 60), prose("original", 200)
 # The documents are made up for the test, each for one stage to act on.
@@ -43,6 +44,22 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(spark,
     assert np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist() == [*plain_ids(PLANTED[201]), 2]
 
 
+def test_what_a_cut_leaves_of_a_benchmark_item_goes_too(spark, tmp_path):
+    item, cut_item = prose("long item", 55), prose("item that is cut away", 40)
+    parts = [item, item[:36], cut_item, cut_item]
+    rows = [(number, text_of(prose(number, 80), part)) for number, part in enumerate(parts)]
+    folder = write_corpus(tmp_path, rows, items=enumerate(map(text_of, [item, cut_item])))
+    cut = materialize(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, folder)
+    assert_rows(kept, [(number, text_of(prose(number, 80))) for number in (1, 2, 3)])
+
+
+def test_packing_takes_odd_rows_and_ignores_further_columns(spark):
+    docs = documents(spark, ODD_ROWS).withColumns(dict.fromkeys(CLASHING, F.lit("other")))
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, "unused")
+    assert packed.agg(F.sum("length")).first()[0] == sum(len(plain_ids(text)) + 1 for _, text in ODD_ROWS)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
 

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, column, documents, prose, text_of, write_corpus
+from tests.llm.support import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    assert_matches_sql,
+    column,
+    documents,
+    prose,
+    text_of,
+    words_of,
+    write_corpus,
+)
 from tests.support.compare import assert_rows, rows_of
 from trovemart.llm import queries, queries_sql, rules
 
@@ -43,6 +55,22 @@ def test_the_base_measures_match_their_statement(spark, sample_dir, tmp_path, co
     assert verdicts.filter("base_failed AND kept").isEmpty()
 
 
+def test_the_base_measures_are_those_of_plain_python_whatever_the_ids(spark, tmp_path):
+    expected = []
+    for doc_id, text in (rows := [*ODD_ROWS, *enumerate(TEXTS)]):
+        words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        uses, n_symbols = Counter(windows), sum(map((text or "").count, "#*$%&|<>"))
+        repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+        counts = len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+        expected.append((doc_id, *counts, len(words) < 10 or 5 * len(repeated) > len(words)))
+    verdicts = queries.quality_rule_verdicts(spark, folder := write_corpus(tmp_path, rows))
+    assert_rows(verdicts.select(*verdicts.columns[:7]), expected)
+    failed = queries.quality_rule_ablation(spark, folder).filter("rule = 'too_few_words'")
+    n_short = sum(row[1] < 10 for row in expected)
+    assert_rows(failed.select("policy", "docs_failed"), [(version, n_short) for version in rules.POLICIES])
+
+
 def test_each_rule_sets_its_own_bit(ledger):
     bits = dict(rows_of(ledger.select("doc_id", "failure_bits")))
     assert list(SPOILT) == list(rules.RULES)

@@ -13,6 +13,7 @@ from trovemart.llm.repeats import MIN_WORDS, remove_repeats
 from trovemart.llm.sharding import assign_shards
 from trovemart.llm.token_files import read_token_files, write_token_files
 from trovemart.llm.whitening import fit_whitening, whiten
+from trovemart.operators.frames import union_all
 from trovemart.operators.sizes import spread
 from trovemart.sources.scratch import materialize, new_folder
 
@@ -67,9 +68,10 @@ def packed_sequences(spark: SparkSession, sf_dir: str, capacity: int = SEQUENCE_
 
 def license_scan(spark: SparkSession, sf_dir: str, license_dir: str | None = None) -> DataFrame:
     """Name the licences that each document is or states, from the built-in texts and those in ``license_dir``."""
-    known = licenses.builtin_licenses(spark)
-    known = known.unionByName(licenses.read_licenses(spark, license_dir)) if license_dir else known
-    found = licenses.scan_licenses(_texts(spark, sf_dir), licenses.build_catalogue(known))
+    catalogue = licenses.builtin_catalogue(spark)
+    if license_dir:
+        catalogue = catalogue.unionByName(licenses.build_catalogue(licenses.read_licenses(spark, license_dir)))
+    found = licenses.scan_licenses(_texts(spark, sf_dir), catalogue)
     names = F.expr("nullif(array_join(licenses, ' AND '), '') AS license")
     return found.select("doc_id", names, F.size("licenses").alias("n_licenses"), "scope", "digest")
 
@@ -82,10 +84,10 @@ def balanced_shards(spark: SparkSession, sf_dir: str, n_shards: int = 8) -> Data
 
 
 def near_duplicate_groups(
-    spark: SparkSession, sf_dir: str, shingle_words: int = 3, min_similarity: float = 0.9
+    spark: SparkSession, sf_dir: str, shingle_words: int = 3, min_similarity: float = 0.9, count_links: bool = False
 ) -> DataFrame:
     """Group the documents that chains of nearly equal shingle sets connect."""
-    return group_near_duplicates(_texts(spark, sf_dir), shingle_words, min_similarity)
+    return group_near_duplicates(_texts(spark, sf_dir), shingle_words, min_similarity, count_links=count_links)
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -96,6 +98,13 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str, ledger_dir: str | No
     return judged.select("doc_id", *measures, base_failed, "kept", "failure_bits", "policy", "reasons")
 
 
+def quality_rule_ablation(spark: SparkSession, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Show for every policy and rule how many documents and words switching the rule would bring back or cost."""
+    ledger = rules.build_ledger(_texts(spark, sf_dir), ledger_dir)
+    reports = {version: rules.ablation(ledger, policy) for version, policy in rules.POLICIES.items()}
+    return union_all(report.select(F.lit(version).alias("policy"), "*") for version, report in reports.items())
+
+
 def dataset_manifest(spark: SparkSession, sf_dir: str, manifest_dir: str) -> DataFrame:
     """Write a Merkle manifest of the documents, and report each source's number of leaves with the root."""
     manifest = merkle.write_manifest(read_table(spark, sf_dir, "documents"), manifest_dir)

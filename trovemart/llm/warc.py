@@ -69,7 +69,7 @@ def write_warc(
         raise FileExistsError(path)
     file_system.mkdirs(location)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    writer = _Writer(file_system.makeQualified(location).toString(), date, min_revisit_bytes, gzip_level, file_bytes)
+    writer = _Writer(filesystem.qualified(spark, path), date, min_revisit_bytes, gzip_level, file_bytes)
     ship_library(spark)
     with scratch_scope(spark):
         # Spark keeps the output of one attempt per task, so only the drafts of those attempts become archives.
@@ -115,7 +115,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """``page_id, url, size, payload`` per record. A revisit has no payload, but its ``content`` hash and ``original``."""
+    """``page_id, url, size, payload`` per record. A revisit has its ``content`` hash and ``original`` instead."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
     size, content = F.length("payload").cast("long"), F.expr("struct(sha1(payload) sha1, sha2(payload, 256) sha256)")

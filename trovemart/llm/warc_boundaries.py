@@ -66,7 +66,7 @@ def find_boundaries(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYT
 
 
 def jump(offsets: Sequence[int], successors: Sequence[int], origin: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """For candidates in order of offset: the index of the last one on each chain, and which ones ``origin`` leads to."""
+    """For candidates in order of offset: the index of the last on each one's chain, and which ``origin`` leads to."""
     offsets, own = np.array(offsets, np.int64), np.arange(len(offsets))
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
     pointers, is_reached = np.where(offsets[following] == successors, following, own), offsets == origin
