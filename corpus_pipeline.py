@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder. All but the last
-return the columns that they were given. A null text is an empty one, and an empty table stays empty.
+return the columns that they were given, whatever their names. In every stage a null text is an empty one, a text of any
+length is read in full, a row counts even if its id is null or repeated, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from trovemart.llm.batches import read_table, short_lived_shuffles
 from trovemart.llm.decontamination import drop_contaminated
 from trovemart.llm.near_duplicates import drop_near_duplicates
-from trovemart.llm.packing import pack_documents
+from trovemart.llm.packing import assemble_sequences, pack_documents
 from trovemart.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from trovemart.llm.repeats import remove_repeats
 from trovemart.llm.rules import drop_rejected
@@ -22,17 +23,28 @@ from trovemart.sources.scratch import new_folder, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy rejects, which includes those without text."""
+    """Drop the documents that the standard policy rejects, which includes those without text.
+
+    Each row is judged by its whole text alone, so copies share one fate. Other columns are never looked at.
+    """
     return drop_rejected(spread(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are at least 0.8 similar, keep one row: that with the lowest id."""
+    """Of documents whose five-word shingles are at least 0.8 similar, keep one row: that with the lowest id.
+
+    A null id comes last, and of repeated rows one stays. Texts without words are near nothing and all stay. Shingles
+    come from the whole text, and other columns are never looked at.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage that occurs twice, update ``n_chars``, and drop the documents of which no word is left."""
+    """Cut every passage that occurs twice, update ``n_chars``, and drop the documents of which no word is left.
+
+    All occurrences go, anywhere in a text of any length, so there is no tie to settle and repeated rows cancel out. A
+    text without words stays. Other columns pass through, even if they are named like the operator's results.
+    """
     # Further columns go by number, so that none is taken for one of the operator's results.
     names = [name if name in ("doc_id", "text", "n_chars") else f"_{at}" for at, name in enumerate(docs.columns)]
     cut = remove_repeats(spread(docs).toDF(*names)).filter("n_removed = 0 OR n_removed < n_words")
@@ -42,12 +54,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the source folder's ``benchmark``."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the source folder's ``benchmark``, or what an earlier cut left of one.
+
+    Whole texts are searched, copies share one fate, and texts without words stay. Other columns are never looked at.
+    """
+    originals = spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"), originals=originals)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence.
+
+    A long text has as many pieces as it needs, an empty one is its end id alone, and a repeated row is packed each
+    time. Pieces of equal length are placed in order of id. Columns other than id and text are dropped.
+    """
     return pack_documents(spread(docs), SEQUENCE_TOKENS, SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -63,13 +83,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the source folder's ``documents``. Each result is written as Parquet and read again.
 
-    With the new folder ``output_dir`` the results stay there, a folder per stage.
+    With the new folder ``output_dir`` the results stay there, a folder per stage, and the whole ``sequences`` too.
     """
-    output_dir = output_dir or new_folder(spark, "corpus")
+    root = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{output_dir}/{name}"
+        folder = f"{root}/{name}"
         with scratch_scope(spark), short_lived_shuffles(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
+    if output_dir:
+        assemble_sequences(docs).write.parquet(f"{output_dir}/sequences")
     return docs

@@ -129,7 +129,9 @@ QUESTION_TOTALS = Table(
     key=("question", "group_value"),
     rules=(RowRule("facts", "not_positive", "facts <= 0"),),
 )
-ANSWER_HISTORY = Table("answer_history", "load_no int, question string, group_value string, facts bigint, answer double")
+ANSWER_HISTORY = Table(
+    "answer_history", "load_no int, question string, group_value string, facts bigint, answer double"
+)
 USER_HISTORY = Table(
     "user_history",
     "user_id binary, valid_from timestamp_ntz, end_date timestamp_ntz, city string, country string, "
