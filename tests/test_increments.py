@@ -17,13 +17,15 @@ from trovemart.functions.text import readable_ids
 from trovemart.operators.frames import small_table
 from trovemart.plans import increments, operations, published_sql, warehouse, warehouse_sql
 from trovemart.sources import rain_providers
-from trovemart.sources.operational import SCHEMAS, Sources
+from trovemart.sources.operational import SCHEMAS, Sources, table_path
 from trovemart.sources.store import Store
 from trovemart.warehouse import answers, tables, weather
 from trovemart.warehouse.archive import LogArchive
 from trovemart.warehouse.loads import due_loads
+from trovemart.warehouse.moves import apply_moves
 from trovemart.warehouse.rain_ledger import unanswered
 from trovemart.warehouse.refresh import refresh_warehouse
+from trovemart.warehouse.source_users import user_table_changes
 
 
 def logs_of(spark, rows: list[tuple]):
@@ -53,6 +55,14 @@ def test_a_delivery_replaces_its_own_days_and_no_others(spark, store, monkeypatc
     assert len(archive.unused_folders()) == 5
 
 
+def test_a_source_that_is_partitioned_by_arrival_is_read_only_from_the_wanted_day_on(spark, tmp_path):
+    logs = logs_of(spark, village()["treasure_log"]).withColumn("received_date", F.to_date("received_at"))
+    logs.write.partitionBy("received_date").parquet(table_path(str(tmp_path), "treasure_log"))
+    with work_done(spark) as work:
+        assert Sources.parquet(spark, str(tmp_path)).logs_since(str(day(11.1))).count() == 1
+    assert work.rows_read == 2
+
+
 def test_a_log_that_is_slipped_into_a_loaded_day_reaches_the_facts(spark, tmp_path, store):
     world = village()
     increments.archived_fact_increment(spark, write_sources(tmp_path, **world), store.root, "2021-01-10")
@@ -212,6 +222,16 @@ def test_source_changes_reach_a_kept_store_and_a_move_by_hand_survives(spark, tm
     assert warehouse.user_table_apply_moves(spark, str(tmp_path), store.root).count() == 3
 
 
+def test_a_new_city_in_the_live_table_ends_an_earlier_move(spark, tmp_path, store):
+    world = village(user_move=[(1, ident(1), ident(2), day(3))])
+    apply_moves(Sources.parquet(spark, write_sources(tmp_path, **world)), store)
+    for name, city, home in (("Anna", 1, 2), ("Anna", 3, 3)):
+        source_dir = write_sources(tmp_path, user_table=[(ident(1), name, "Lee", ident(city))])
+        store.commit(*user_table_changes(Sources.parquet(spark, source_dir), store, seen_at=str(day(city))))
+        assert_rows(store.read(tables.USER_TABLE), [(ident(1), name, "Lee", ident(home))])
+    assert_rows(store.read(tables.USER_JOURNAL), [(ident(1), "rename", day(1)), (ident(1), "update", day(3))])
+
+
 def test_the_rejects_of_a_kept_store_are_those_of_a_fresh_run(spark, tmp_path, store):
     world = village()
     warehouse.warehouse_build(spark, write_sources(tmp_path, **world), store.root)

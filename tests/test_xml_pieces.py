@@ -12,9 +12,10 @@ from tests.support.tables import write_sources
 from tests.test_geography import ODD_FILES, PLAIN, in_country, typed_cities
 from trovemart.geography import xml_import
 from trovemart.geography.xml_pieces import cut_files, read_xml_files
+from trovemart.operators.frames import small_table
 from trovemart.plans import geography
-from trovemart.sources.files import PIECE_MARK, read_whole_files
-from trovemart.sources.operational import Sources
+from trovemart.sources.files import PIECE_MARK, land_files, read_whole_files
+from trovemart.sources.operational import SCHEMAS, Sources
 from trovemart.sources.scratch import materialize
 
 CITY = '<city ci_name="É {}"><geo><lat>1</lat><long>2</long></geo></city>'
@@ -68,6 +69,12 @@ def test_a_large_file_is_read_by_many_tasks_and_never_held_whole(spark, configur
     assert found == outcome(read_whole_files(spark, str(tmp_path))) and [*map(len, found)] == [2_274, 41, 1]
 
 
+def test_a_file_that_was_landed_is_not_landed_again_in_other_pieces(spark, tmp_path):
+    for n_pieces, n_new in ((2, 2), (3, 0)):
+        pieces = small_table(spark, [(f"a.xml{PIECE_MARK}{n}", PLAIN) for n in range(n_pieces)], SCHEMAS["geo_xml"])
+        assert land_files(pieces, str(tmp_path), "geo_xml").count() == n_new
+
+
 @pytest.mark.parametrize("tables", ["large_sample_dir", "empty_dir"])
 def test_the_job_loads_what_pythons_parser_finds(request, spark, tables):
     source_dir = request.getfixturevalue(tables)

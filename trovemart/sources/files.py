@@ -62,9 +62,10 @@ def read_delivery(spark: SparkSession, path: str, export_date: str, after_line:
 
 
 def land_files(files: DataFrame, source_dir: str, table: str) -> DataFrame:
-    """Append those of the files whose name the source table does not hold yet, and return them."""
-    known = _existing(files.sparkSession, source_dir, table).select("file_name")
-    new = materialize(files.join(known, "file_name", "left_anti"))
+    """Append those of the files that the source table does not hold yet, whole or in any pieces, and return them."""
+    name = F.substring_index("file_name", PIECE_MARK, 1).alias("whole")
+    known = materialize(_existing(files.sparkSession, source_dir, table).select(name).distinct())
+    new = materialize(lookup_join(files.select("*", name), known, "whole", "left_anti").drop("whole"))
     new.write.parquet(table_path(source_dir, table), mode="append")
     return new
 

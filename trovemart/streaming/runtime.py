@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trovemart.functions.calendar import calendar_date
 from trovemart.operators.frames import small_table, union_all
+from trovemart.operators.sizes import input_bytes
+from trovemart.session import shuffle_partitions
 from trovemart.sources import filesystem
 from trovemart.sources.operational import SCHEMAS, Sources, table_path
 from trovemart.sources.scratch import scratch_scope
@@ -29,6 +31,8 @@ BatchJob = Callable[[DataFrame], Sequence[Change]]
 
 # State is sorted by date and read a few days at a time. Parquet skips whole pages, so they are kept small.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# However long the backlog is, a batch has about this many stored bytes per shuffle partition at most.
+BATCH_BYTES_PER_PARTITION = 64 << 20
 _LOG_DATES = {"received_date": "received_at", "date": "log_time"}
 _DELIVERY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
@@ -64,7 +68,7 @@ def start(stream: DataFrame, store: Store, name: str, job: BatchJob, every: str
 
 
 def backfill(store: Store, name: str, job: BatchJob, source_dir: str, tables: Sequence[str], batches: int) -> None:
-    """Stream the new files of some source tables through ``job``, in about so many batches, until it has caught up."""
+    """Stream the new files of some source tables through ``job``, in so many batches or more, until caught up."""
     feeds = [_feed_with_new_files(store, source_dir, table, batches) for table in tables]
     start(merged_feed(*feeds), store, name, job).awaitTermination()
 
@@ -120,5 +124,6 @@ def _feed_with_new_files(store: Store, source_dir: str, name: str, batches: int)
         rows = Sources.parquet(spark, source_dir).table(name).filter(is_new)
         in_batches = replace(feed, options={"maxRecordsPerFile": str(math.ceil(rows.count() / batches))})
         store.commit(in_batches.append(rows), ledger.append(small_table(spark, new, ledger.columns)), check=False)
-    n_files = len(spark.read.schema(feed.columns).parquet(store.folders(feed)[-1]).inputFiles())
-    return read_feed(spark, name, f"{store.root}/{feed.name}/*", math.ceil(n_files / batches))
+    backlog = spark.read.schema(feed.columns).parquet(store.folders(feed)[-1])
+    batches = max(batches, input_bytes(backlog) / (BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)))
+    return read_feed(spark, name, f"{store.root}/{feed.name}/*", math.ceil(len(backlog.inputFiles()) / batches))

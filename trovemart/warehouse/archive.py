@@ -47,7 +47,7 @@ class LogArchive:
         """Replace exactly the days on which some of ``logs`` arrived, with each distinct log once.
 
         Repeating the last delivery changes nothing. If a later one slips in a log before those that the warehouse has
-        loaded, its next refresh looks at all logs.
+        loaded, its next refresh looks at all logs. A find that has been loaded is never taken back.
         """
         folder = f"load_no={self.deliveries + 1}/attempt={uuid.uuid4().hex[:8]}"
         checksum = self._write(logs, f"{self.root}/{folder}")

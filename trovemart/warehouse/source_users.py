@@ -28,11 +28,14 @@ def user_table_changes(
 ) -> list[Change]:
     """The changes that carry new, changed and deleted source rows into the copy, and into the snapshot.
 
-    ``moves`` has ``id, moved_to``, the city that takes the place of a user's own; without it, the last ones hold.
-    With ``seen_at``, each change is journalled as ``insert``, ``delete``, ``update`` of the city or ``rename``.
+    ``moves`` has ``id, moved_to``, the city that takes the place of a user's own. Without it, a known move holds while
+    the source's city stays. With ``seen_at``, each change is journalled as ``insert``, ``delete``, ``update`` of the
+    city or ``rename``.
     """
     snapshot = store.read(SOURCE_USERS)
-    moves = snapshot.select("id", "moved_to").dropna() if moves is None else moves
+    if moves is None:
+        known = snapshot.filter("moved_to IS NOT NULL").selectExpr("id", "moved_to", "city_city_id AS moved_from")
+        moves = known.join(sources.user_table, "id").filter("moved_from <=> city_city_id").select("id", "moved_to")
     found = materialize(differences(snapshot, sources.user_table.join(moves, "id", "left"), ["id"]))
 
     written = found.filter("action != 'delete'")
