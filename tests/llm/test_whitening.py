@@ -73,10 +73,11 @@ def test_the_sample_equals_a_floating_point_fit(spark, sample_dir):
     vectors = dict(sorted(column(sample_dir, "embeddings", "embedding").items()))
     n, deviations, whitened, explained = plain_whitening(list(vectors.values()), 4)
     result = queries.whitened_embeddings(spark, sample_dir)
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    assert [kind for _, kind in result.dtypes[:7]] == ["bigint", "int", "bigint", "bigint", *["double"] * 3]
     rows = sorted(rows_of(result))
+    assert all(row[3] == row[7] for row in rows)
     assert [row[:4] for row in rows] == [(i, c, n, d) for i, d in zip(vectors, deviations) for c in (1, 2, 3, 4)]
-    measured = np.array([row[4:] for row in rows]).reshape(-1, 4, 3)
+    measured = np.array([row[4:7] for row in rows]).reshape(-1, 4, 3)
     assert_equal_up_to_sign(measured[:, :, 0], whitened)
     assert np.allclose(measured[:, :, 1], explained, rtol=1e-12) and measured[:, :, 2].max() < 1e-12
 
@@ -102,6 +103,11 @@ def test_equal_variances_get_orthogonal_axes(spark):
     assert np.allclose(model.explained, 1 / 6) and model.identity_error < 1e-12
 
 
+def test_an_empty_table_gives_no_rows(spark, tmp_path):
+    vectors_of(spark, []).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert rows_of(queries.whitened_embeddings(spark, str(tmp_path))) == []
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[]], [[0.5, 1.0]] * 3], ids=["no rows", "null", "empty", "copies"])
 def test_without_variance_there_is_no_axis(spark, vectors):
     table = vectors_of(spark, vectors)

@@ -117,7 +117,10 @@ def manifest_verification(spark: SparkSession, sf_dir: str, manifest_dir: str) -
 
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 4) -> DataFrame:
-    """Whiten all embeddings, with a row for each vector and leading component. A deviation beyond 64 bits is null."""
+    """Whiten all embeddings, with a row for each vector and leading component.
+
+    ``deviation`` grows with the square of the number of vectors. Beyond 64 bits only ``wide_deviation`` holds it.
+    """
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
     model = fit_whitening(vectors, n_components)
     shares = F.posexplode(F.lit(model.explained.tolist()).cast("array<double>")).alias("axis", "explained")
@@ -129,6 +132,7 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 4)
         F.get("whitened", "axis").alias("whitened"),
         "explained",
         F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 
