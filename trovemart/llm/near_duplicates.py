@@ -8,8 +8,7 @@ nearly all pairs. Four steps that lose no link therefore prepare its first regio
 2. A set that has more shingles of its own than the radius allows is near nothing, and is set aside. A fixed share of
    the hash range is enough to prove that for most sets, and the others simply go on.
 3. Two similar sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Sets that no chain of such
-   shingles connects start in different regions. Boilerplate is frequent, so it connects nothing. A large region is
-   split further by :mod:`trovemart.llm.regions`.
+   shingles connects start in different regions. Boilerplate is frequent, so it connects nothing.
 4. Sets of one size that differ only in shingles of their own, such as pages filled into one template, are equally
    similar to any other set. One of these twins is joined for all.
 
@@ -30,14 +29,14 @@ from pyspark.sql import functions as F
 
 from trovemart.llm.batches import ROW_KEY, Columns, annotate, expand, short_lived_shuffles, with_row_key
 from trovemart.llm.key_filter import split_by_keys
-from trovemart.llm.regions import chain, split_by_bands
-from trovemart.llm.voronoi import TASK_SETS, similarity_join, spanning_join
+from trovemart.llm.regions import chain
+from trovemart.llm.voronoi import TASK_SETS, similarity_join
 from trovemart.llm.words import Words, bounds_of, run_starts
 from trovemart.operators.components import connected_components
 from trovemart.operators.keys import with_unique_number
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize, materialize_measured, release
+from trovemart.sources.scratch import materialize, release
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -137,7 +136,7 @@ def _link(sets: DataFrame, threshold: Fraction, task_sets: int, count_links: boo
     members = materialize(members.join(sets.select("node", "copies"), "node"))
     summary = F.min("node").alias("node"), F.sum("copies").alias("copies"), F.expr("count(*) > 1 AS has_twins")
     proxies = materialize(members.groupBy("shape", "region").agg(*summary).join(sets.drop("copies"), "node"))
-    found = _join_regions(proxies.drop("shape", "has_twins"), threshold, task_sets, count_links)
+    found = similarity_join(proxies.drop("shape", "has_twins"), threshold, task_sets, count_links)
 
     twins = proxies.filter("has_twins").selectExpr("shape", "node AS proxy", "copies AS all_copies")
     reached = found.groupBy(F.col("node").alias("proxy")).agg(F.sum("n_links").alias("reached"))
@@ -172,19 +171,6 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return rare
 
 
-def _join_regions(sets: DataFrame, threshold: Fraction, task_sets: int, count_links: bool) -> DataFrame:
-    """The tallies of all regions. Those beyond one task are first chained again, more finely."""
-    crowded = sets.groupBy("region").count().filter(F.col("count") > task_sets)
-    large, n_large = materialize_measured(crowded.select("region"), F.count("*"))
-    if not n_large:
-        return similarity_join(sets, threshold, task_sets)
-    split = split_by_bands(lookup_join(sets, large, "region", "left_semi"), threshold)
-    finer = materialize(lookup_join(sets, large, "region", "left_anti").unionByName(split))
-    tallies = (similarity_join if count_links else spanning_join)(finer, threshold, task_sets)
-    release(finer)
-    return tallies
-
-
 def _label(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each set's digest, with ``n_links`` of any one of its copies and the ``first`` row of its group."""
     components = connected_components(tallies.filter("node != leader").selectExpr("node AS src", "leader AS dst"))

@@ -35,17 +35,18 @@ def chain(keys: DataFrame, key: str) -> DataFrame:
 
 
 def split_by_bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows of ``region, node, shingles`` in finer regions, without those that are proven to have no link."""
+    """The rows of ``region, node, shingles`` in finer regions, without those that are proven to have no link there."""
     schema = "node long, n_bands long, n_rare long, band long"
-    bands = materialize(sets.select("node", "shingles").mapInArrow(partial(_bands, threshold), schema))
+    sets = sets.withColumn("member", F.xxhash64("region", "node"))
+    bands = materialize(sets.select("region", "member", "shingles").mapInArrow(partial(_bands, threshold), schema))
     shared = materialize(bands.groupBy("band").count().filter("count > 1"))
     # A set's unshared bands are its rarest, so ranks among the shared ones are counted from the common end.
     from_end = F.row_number().over(Window.partitionBy("node", "n_bands").orderBy(F.desc("count"), F.desc("band")))
     ranked = lookup_join(bands, shared, "band").withColumn("rarer", F.col("n_bands") - from_end)
     rare = materialize(ranked.filter("rarer < n_rare").select("node", "band"))
-    finer = chain(rare, "band").toDF("node", "finer")
+    finer = chain(rare, "band").toDF("member", "region")
     release(bands, shared, rare)
-    return sets.join(finer, "node").withColumn("region", F.xxhash64("region", "finer")).drop("finer")
+    return sets.drop("region").join(finer, "member").drop("member")
 
 
 def bands_of(shingles: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,7 +70,7 @@ def bands_of(shingles: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, n
 
 def _bands(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for node, shingles in zip(batch["node"].to_pylist(), batch["shingles"]):
+        for region, member, shingles in zip(batch["region"].to_numpy(), batch["member"].to_numpy(), batch["shingles"]):
             for n_rare, bands in bands_of(shingles.values.to_numpy().view(np.uint64), threshold):
-                labels = (np.full(len(bands), value) for value in (node, len(bands), n_rare))
-                yield pa.record_batch([*labels, bands.view(np.int64)], ["node", "n_bands", "n_rare", "band"])
+                labels = (np.full(len(bands), value) for value in (member, len(bands), n_rare))
+                yield pa.record_batch([*labels, bands.view(np.int64) ^ region], ["node", "n_bands", "n_rare", "band"])

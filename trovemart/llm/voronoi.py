@@ -12,25 +12,29 @@ could live. A region is divided by drawing pivots from its residents:
   same inequality all sets within half the radius of it are linked with each other. The links inside this *core* are
   one sum, and its residents get a cell that only the probes around the core visit.
 
+Where links need not be counted, the first division draws a few hundred *anchors*, of which the pivots are some. They
+connect most of a crowd. Links among the sets of their largest component add nothing, so those sets stop probing.
+
 Spark divides regions until they fit a task, which goes on drawing pivots until no resident is left. A probe meets a
-resident at most once, so links can be counted without being listed. The cells of a crowd, which more pivots would only
-copy, and any other region that fails to shrink, are cut into blocks of residents and of probes.
+resident at most once, so links can be counted without being listed. A large region that fails to shrink holds
+unrelated sets, and is split by :mod:`trovemart.llm.regions`. What even that leaves, and the cells of a crowd, which
+more pivots would only copy, are cut into blocks of residents and of probes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trovemart.llm.regions import split_by_bands
 from trovemart.llm.words import bounds_of, combine, ranges
-from trovemart.operators.components import both_directions, connected_components, lowest_connected
-from trovemart.operators.frames import top_per_group
+from trovemart.operators.components import both_directions, lowest_connected
+from trovemart.operators.frames import union_all
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.scratch import materialize, materialize_measured, release
@@ -43,24 +47,37 @@ PIVOTS = 32
 REACH = 0.6
 # Spark divides a region again only if it has at most this share of its parent's residents.
 _LEAST_PROGRESS = 0.8
+# A region is split by bands if blocks would copy its sets more often than this.
+_MOST_COPIES = 4
 _ROUNDING = 1e-9
 
 _MEMBER = "region long, node long, copies long, shingles array<long>, is_resident boolean, is_probe boolean"
 _TALLY = "node long, leader long, n_links long"
 
 
-def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_SETS) -> DataFrame:
+def similarity_join(
+    sets: DataFrame, threshold: Fraction, task_sets: int = TASK_SETS, count_links: bool = True
+) -> DataFrame:
     """Link the rows of ``region, node, copies, shingles`` that share a region and are at least ``threshold`` similar.
 
     The result has any number of rows ``node, leader, n_links`` per node. The edges from node to leader connect the
     same nodes as all links do, and a node's ``n_links`` add up to the ``copies`` of the nodes that it is linked to.
-    With the further columns ``is_probe`` or ``is_resident``, only the links from probes to residents are sure to count.
+    Without ``count_links``, they only add up to more than 0 if there is any such node.
     """
     ship_library(sets.sparkSession)
-    roles = (f"true {role}" for role in ("is_resident", "is_probe") if role not in sets.columns)
-    members = sets.selectExpr("*", *roles, "false in_crowd", "double('inf') parent_load")
+    members = sets.selectExpr("*", "true is_resident", "true is_probe")
+    tallies = _join(members, threshold, task_sets, n_anchors=0 if count_links else task_sets, may_split=True)
+    if count_links:
+        return tallies
+    edges = tallies.filter("node != leader").selectExpr("node AS src", "leader AS dst")
+    return both_directions(edges).selectExpr("src AS node", "dst AS leader", "1L AS n_links")
+
+
+def _join(members: DataFrame, threshold: Fraction, task_sets: int, n_anchors: int, may_split: bool) -> DataFrame:
+    columns, members = members.columns, members.selectExpr("*", "false in_crowd", "double('inf') parent_load")
     load = f"(1 + size(shingles) div {_SHINGLES_PER_SET}) / {task_sets}"
-    blocks, tallies, steps = [], [], []
+    is_stalled = f"{may_split} AND NOT is_divided AND least(separable_load, probe_load) > {_MOST_COPIES}"
+    blocks, tallies, stalled, steps = [], [], [], []
     while True:
         loads = members.groupBy("region").agg(
             F.expr(f"sum(if(is_resident, {load}, 0)) AS resident_load"),
@@ -68,59 +85,41 @@ def similarity_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_
             F.expr(f"sum(if(is_resident AND NOT in_crowd, {load}, 0)) AS separable_load"),
             F.expr(f"separable_load > 1 AND resident_load <= {_LEAST_PROGRESS} * max(parent_load) AS is_divided"),
         )
-        loads = loads.filter("resident_load > 0 AND probe_load > 0")
-        loads, n_divided = materialize_measured(loads, F.count_if("is_divided"))
+        loads = loads.filter("resident_load > 0 AND probe_load > 0").withColumn("is_stalled", F.expr(is_stalled))
+        loads, n_divided, n_stalled = materialize_measured(loads, F.count_if("is_divided"), F.count_if("is_stalled"))
         steps.append(loads)
         weighed = lookup_join(members, loads, "region")
-        blocks.append(_blocks(weighed.filter("NOT is_divided")))
+        blocks.append(_blocks(weighed.filter("NOT is_divided AND NOT is_stalled")))
+        stalled += [weighed.filter("is_stalled").select(*columns)] if n_stalled else []
         if not n_divided:
             break
-        steps.append(divided := materialize(_divide(weighed.filter("is_divided"), threshold)))
+        anchors = n_anchors if len(blocks) == 1 else 0
+        steps.append(divided := materialize(_divide(weighed.filter("is_divided"), threshold, anchors)))
         tallies.append(divided.filter("leader IS NOT NULL").select("node", "leader", "n_links"))
         tallies.append(_core_tallies(divided.filter("core IS NOT NULL")))
         members = divided.filter("region IS NOT NULL").drop("core", "leader", "n_links")
-    tasks = reduce(DataFrame.unionByName, blocks).groupBy("region", "block")
-    joined = tasks.applyInArrow(lambda rows: _join_block(rows, threshold), _TALLY)
-    result = materialize(reduce(DataFrame.unionByName, tallies, joined))
-    release(*steps)
+    if stalled:
+        steps.append(materialize(split_by_bands(union_all(stalled), threshold)))
+        tallies.append(_join(steps[-1], threshold, task_sets, n_anchors, may_split=False))
+    tasks = union_all(blocks).groupBy("region", "block")
+    result = materialize(union_all([tasks.applyInArrow(lambda rows: _join_block(rows, threshold), _TALLY), *tallies]))
+    release(*steps, *tallies)
     return result
 
 
-def spanning_join(sets: DataFrame, threshold: Fraction, task_sets: int = TASK_SETS) -> DataFrame:
-    """As :func:`similarity_join`, but ``n_links`` says only that there are some. That spares a crowd most pairs.
-
-    All sets first meet as many residents of their region as a task holds, drawn by their copies. That connects most of
-    a crowd. Links inside a region's largest component would connect nothing more, so only the other sets probe again.
-    """
-
-    def edges(tallies: DataFrame) -> DataFrame:
-        return tallies.filter("node != leader").selectExpr("node AS src", "leader AS dst")
-
-    nodes, lot = sets.select("region", "node", "copies"), F.expr("pmod(xxhash64(node), 1000003) / copies")
-    drawn = materialize(top_per_group(nodes, ["region"], [lot, "node"], task_sets).selectExpr("node", "true AS drawn"))
-    marked = sets.join(drawn, "node", "left").withColumn("is_resident", F.col("drawn").isNotNull()).drop("drawn")
-    found = edges(similarity_join(marked := materialize(marked), threshold, task_sets))
-
-    labelled = materialize(nodes.join(connected_components(found).toDF("node", "component"), "node", "left"))
-    largest = F.expr("max_by(component, struct(component IS NOT NULL, count, component)) AS largest")
-    regions = labelled.groupBy("region", "component").count().groupBy("region").agg(largest, F.sum("count").alias("n"))
-    unfinished = lookup_join(labelled, materialize(regions.filter(F.col("n") > task_sets)), "region")
-    rest = materialize(sets.join(unfinished.selectExpr("node", "nvl(component != largest, true) AS is_probe"), "node"))
-    found = found.union(edges(similarity_join(rest, threshold, task_sets)))
-    release(drawn, marked, labelled, rest)
-    return both_directions(found).selectExpr("src AS node", "dst AS leader", "1L AS n_links")
-
-
-def _divide(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _divide(members: DataFrame, threshold: Fraction, n_anchors: int) -> DataFrame:
     """Members of cells, with a ``region``, members of cores, with a ``core``, and tallies of the pivots' links."""
     members = members.withColumn("n_slices", F.expr("ceil(resident_load + probe_load)"))
-    lots = members.filter("is_resident").groupBy("region", F.expr(f"pmod(xxhash64(node, region), {PIVOTS})"))
-    pivots = lots.agg(F.min_by(F.struct("*"), F.xxhash64("region", "node")).alias("pivot")).select("pivot.*")
+    n_lots = f"greatest({PIVOTS}, {n_anchors} div (1 + size(shingles) div {_SHINGLES_PER_SET}))"
+    lots = members.filter("is_resident").groupBy("region", F.expr(f"pmod(xxhash64(node, region), {n_lots})"))
+    draw = F.expr("struct(shiftrightunsigned(xxhash64(region, node), 1) div copies, node)")
+    pivots = lots.agg(F.min_by(F.struct("*"), draw).alias("pivot")).select("pivot.*")
     pivots = pivots.withColumns({"is_resident": F.lit(False), "is_probe": F.lit(False)})
     everywhere = pivots.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
     tasks = members.withColumn("slice", F.expr("pmod(xxhash64(node), n_slices)")).unionByName(everywhere)
     schema = f"{_MEMBER}, in_crowd boolean, parent_load double, core long, leader long, n_links long"
-    return tasks.groupBy("region", "slice").applyInArrow(lambda rows: _divide_slice(rows, threshold), schema)
+    slices = tasks.groupBy("region", "slice")
+    return slices.applyInArrow(lambda rows: _divide_slice(rows, threshold, n_anchors > 0), schema)
 
 
 def _core_tallies(members: DataFrame) -> DataFrame:
@@ -166,6 +165,23 @@ class _Space:
         self, rows: np.ndarray, is_resident: np.ndarray, is_probe: np.ndarray, pivots: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Note the links from probes to the pivots, and return the residents and probes of each cell, as masks."""
+        distances, is_pivot = self._link(rows, is_probe, pivots)
+        return _cells(distances, is_resident & ~is_pivot, is_probe, float(1 - self.threshold))
+
+    def connect(self, anchors: np.ndarray) -> np.ndarray:
+        """Note all links to the anchors, and tell which sets they connect with the anchors' own largest component."""
+
+        def meet_anchors(rows: np.ndarray) -> None:
+            for start in range(0, len(anchors) * bool(len(rows)), PIVOTS):
+                self._link(rows, np.ones(len(rows), bool), anchors[start : start + PIVOTS])
+
+        meet_anchors(anchors)
+        chief = anchors[np.bincount(self.leaders[anchors])[self.leaders[anchors]].argmax()]
+        meet_anchors(np.setdiff1d(np.arange(len(self.nodes)), anchors))
+        return self.leaders == self.leaders[chief]
+
+    def _link(self, rows: np.ndarray, is_probe: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Note the links from probes to the pivots, and return all distances and which rows are pivots themselves."""
         common = self._overlaps(rows, pivots)
         either = self.sizes[rows, None] + self.sizes[pivots] - common
         is_itself = self.nodes[rows, None] == self.nodes[pivots]
@@ -175,7 +191,7 @@ class _Space:
         probes, linked = np.nonzero(is_link)
         merged = lowest_connected(len(self.nodes), self.leaders[rows[probes]], self.leaders[pivots[linked]])
         self.leaders = merged[self.leaders]
-        return _cells(1 - common / either, is_resident & ~is_itself.any(axis=1), is_probe, float(1 - self.threshold))
+        return 1 - common / either, is_itself.any(axis=1)
 
     def rings(self, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Around the pivots' centre: the core, the fringe that can have links into it, and the crowd of two radii."""
@@ -216,11 +232,14 @@ def _cells(
     yield is_resident & (homes < 0), is_probe & (nearest >= REACH - radius - _ROUNDING)
 
 
-def _divide_slice(rows: pa.Table, threshold: Fraction) -> pa.Table:
+def _divide_slice(rows: pa.Table, threshold: Fraction, has_anchors: bool) -> pa.Table:
     """The pivots are the rows without a role. Every slice of a region gets them all, and takes them in one order."""
     space, is_resident, is_probe = _Space(rows, threshold), rows["is_resident"].to_numpy(), rows["is_probe"].to_numpy()
     pivots = np.flatnonzero(~is_resident & ~is_probe)
     pivots = pivots[np.argsort(space.nodes[pivots])]
+    if has_anchors:
+        # A connected resident need not probe, since all sets that are not connected probe for it.
+        is_probe, pivots = ~(space.connect(pivots) & is_resident) & (is_resident | is_probe), pivots[:PIVOTS]
     in_core, in_fringe, in_crowd = space.rings(pivots)
     # The whole core would visit the cell of every pivot inside it, so only the first of those stays a pivot.
     pivots = pivots[~in_core[pivots] | (np.cumsum(in_core[pivots]) == 1)]
