@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, column, documents, edited, prose, text_of
 from tests.support.compare import assert_rows, rows_of
-from trovemart.llm import queries
+from trovemart.llm import queries, shingle_screen
 from trovemart.llm.decontamination import HammingIndex, Matching, drop_contaminated, find_leaks, mark_contaminated
 from trovemart.llm.words import Words
 from trovemart.operators.frames import small_table
@@ -46,8 +46,9 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
     assert len(expected[0]) >= 75 and np.array_equal(found[:2], expected)
 
 
-@pytest.mark.parametrize("part_bytes", [300, 1 << 20])
-def test_leaks_are_those_of_trying_every_window(spark, benchmark, part_bytes):
+@pytest.mark.parametrize(("part_bytes", "max_slots"), [(300, 1 << 20), (1 << 20, 1 << 20), (300, 8)])
+def test_leaks_are_those_of_trying_every_window(spark, benchmark, monkeypatch, part_bytes, max_slots):
+    monkeypatch.setattr(shingle_screen, "MAX_SLOTS", max_slots)
     texts = [prose(n, n % 3 * 9) + edited(ITEMS[n % 5], n // 10, n)[n % 2 :] + prose(-n, n % 4 * 5) for n in range(50)]
     texts += [ITEMS[1] + ITEMS[2] + ITEMS[1], ITEMS[4][:45], ITEMS[4][:28], ITEMS[4][28:], edited(ITEMS[5], 9, "long")]
     expected = []
@@ -65,6 +66,29 @@ def test_leaks_are_those_of_trying_every_window(spark, benchmark, part_bytes):
     assert_rows(find_leaks(docs, benchmark, part_bytes=part_bytes), expected)
 
 
+def test_a_benchmark_of_many_parts_costs_one_scan_also_where_a_third_of_the_texts_quote_one_item(spark):
+    items = [prose(f"part {number}", 20 + number % 9) for number in range(200)]
+    quoted = {doc_id: doc_id % 200 if doc_id % 3 else 0 for doc_id in range(900) if doc_id % 3 < 2}
+    rows = [(n, text_of(prose(n, 400), items[quoted[n]] if n in quoted else [])) for n in range(900)]
+    docs, n_read = documents(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    benchmark = small_table(spark, enumerate(map(text_of, items)), "item_id long, text string")
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, part_bytes=600)
+    assert_rows(leaks.select("doc_id", "item_id", "start_word"), [(*pair, 400) for pair in quoted.items()])
+    assert n_read.value == len(rows)
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (None, "?!")]])
+def test_a_benchmark_without_words_leaves_every_row(spark, items):
+    docs, benchmark = documents(spark, ODD_ROWS), small_table(spark, items, "item_id long, text string")
+    assert_rows(drop_contaminated(docs, benchmark, originals=docs), ODD_ROWS)
+
+
 def test_nine_of_ten_leaks_at_the_least_similarity_lie_within_the_radius(spark):
     items = [prose(f"recall {number}", 15 + number % 45) for number in range(1_200)]
     texts = [edited(item, round(len(item) / 14), number) for number, item in enumerate(items)]

@@ -12,6 +12,10 @@ function words count for little.
 
 A window cannot pass the last step if too little of its weight occurs in any item of its size, so such windows are not
 fingerprinted. That changes no result, and spares nearly all clean text.
+
+The corpus is scanned once, however large the benchmark is. That scan keeps the texts that pass the screen of
+:mod:`trovemart.llm.shingle_screen`. A join on their leading shingles sends each to the parts of the benchmark that it
+may quote, and the task that gets a part with some of its texts builds that part's index.
 """
 
 from __future__ import annotations
@@ -27,21 +31,36 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from trovemart.llm.batches import ROW_KEY, ROW_KEY_SCHEMA, Columns, annotate, expand, row_keys, text_bytes, with_row_key
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from trovemart.llm.batches import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    Columns,
+    annotate,
+    as_batch,
+    expand,
+    row_keys,
+    slices,
+    text_bytes,
+    with_row_key,
+)
 from trovemart.llm.key_filter import split_by_keys
-from trovemart.llm.prefix_sums import running_totals
-from trovemart.llm.words import Words, bounds_of, covered, matches, ranges
-from trovemart.operators.frames import union_all
+from trovemart.llm.shingle_screen import Screen, Shingles
+from trovemart.llm.words import Words, bounds_of, matches, ranges
 from trovemart.operators.skew import lookup_join
-from trovemart.sources.scratch import materialize
+from trovemart.sources.scratch import materialize, materialize_measured, release
 
-# The benchmark is indexed and broadcast in parts of about this many bytes of text, with one scan of the corpus each.
+# A task indexes about this many bytes of the benchmark's text.
 PART_BYTES = 8 << 20
-_HEAVIEST_WORD = 12
+# It searches about twice as many bytes of documents as it has indexed, and at least this many.
+_LEAST_PIECE_BYTES = 1 << 18
 _WINDOWS_AT_ONCE = 256
 _LEAK_COLUMNS = ("item_id", "start_word", "end_word", "hamming", "similarity")
 _LEAK_SCHEMA = "doc_id long, item_id long, start_word long, end_word long, hamming int, similarity double"
+_USE_SCHEMA = "part long, shingle long, width long, size long, weight long"
+_SUSPECT_SCHEMA = f"{ROW_KEY_SCHEMA}, doc_id long, text binary, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -103,10 +122,10 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, start_word, end_word, hamming, similarity``: each item's best window in each document.
 
-    ``benchmark`` has ``item_id, text``. Its repeated rows count once, and texts without words match nothing. Of
-    equally good windows the first is taken. A document that is shorter than an item is one window.
+    ``benchmark`` has ``item_id, text``. Repeated rows of either table count once, and texts without words match
+    nothing. Of equally good windows the first is taken. A document that is shorter than an item is one window.
     """
-    return _leaks(docs, benchmark, matching, part_bytes).drop(*ROW_KEY)
+    return _Benchmark.store(benchmark, matching, part_bytes).leaks(docs).drop(*ROW_KEY)
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -115,7 +134,7 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     The last two are null for a clean document, which includes any without words. Ties go to the lowest item.
     """
     closest = F.expr("min_by(item_id, struct(-similarity, item_id)) AS item_id")
-    leaks = _leaks(docs, benchmark, matching, PART_BYTES).distinct().groupBy(*ROW_KEY)
+    leaks = _Benchmark.store(benchmark, matching).leaks(docs).distinct().groupBy(*ROW_KEY)
     found = leaks.agg(F.count("*").alias("n_items"), closest, F.max("similarity").alias("similarity"))
     marked = with_row_key(docs).drop("n_items", "item_id", "similarity").join(found, ROW_KEY, "left").drop(*ROW_KEY)
     return marked.withColumns({"contaminated": F.expr("n_items IS NOT NULL"), "n_items": F.expr("nvl(n_items, 0)")})
@@ -129,28 +148,70 @@ def drop_contaminated(
     If passages were cut from the texts, too little of an item may be left to find it. So where one of the
     ``originals`` holds an item, the row with its id goes as well if it still has any shingle of that item.
     """
-    leaks = _leaks(docs, benchmark, matching, PART_BYTES).select(*ROW_KEY)
+    stored = _Benchmark.store(benchmark, matching)
+    leaks = stored.leaks(docs).select(*ROW_KEY)
     if originals is not None:
-        leaks = leaks.unionByName(materialize(_remnants(docs, originals, benchmark, matching)))
+        leaks = leaks.unionByName(materialize(_remnants(docs, originals, stored)))
     suspect, clean = split_by_keys(with_row_key(docs), leaks)
     return suspect.join(leaks, ROW_KEY, "left_anti").unionByName(clean).drop(*ROW_KEY)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, part_bytes: int) -> DataFrame:
-    spark, schema = docs.sparkSession, f"{ROW_KEY_SCHEMA}, {_LEAK_SCHEMA}"
-    texts, found = with_row_key(docs.select("doc_id", "text")), []
-    for items in _parts(benchmark, part_bytes):
-        indexes = spark.sparkContext.broadcast(_indexes(items, matching))
-        found.append(materialize(expand(texts, partial(_search, indexes), schema)))
-        indexes.unpersist()
-    return union_all(found)
-
-
-def _remnants(docs: DataFrame, originals: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+@dataclass(frozen=True)
+class _Benchmark:
+    """The stored ``items``, each in a ``part``; the parts that have each shingle; and the screen of all of them."""
+
+    matching: Matching
+    items: DataFrame
+    parts_by_shingle: DataFrame
+    screen: Screen
+    piece_bytes: int
+
+    @classmethod
+    def store(cls, benchmark: DataFrame, matching: Matching, part_bytes: int = PART_BYTES) -> _Benchmark:
+        """Deal the distinct items over parts of about ``part_bytes``. Only the screen leaves the executors."""
+        items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
+        items, n_bytes = materialize_measured(items, F.expr("nvl(sum(length(text) + 1), 0)"))
+        items = items.withColumn("part", F.expr(f"pmod(xxhash64(item_id, text), {n_bytes // part_bytes + 1})"))
+        uses = expand(items, partial(_uses, matching.shingle_words), _USE_SCHEMA)
+        uses, n_uses = materialize_measured(uses, F.count("*"))
+        parts = materialize(uses.groupBy("shingle").agg(F.collect_set("part").alias("parts")))
+        screen = Screen.build(uses, n_uses)
+        release(uses)
+        return cls(matching, items, parts, screen, max(2 * min(n_bytes, part_bytes), _LEAST_PIECE_BYTES))
+
+    def leaks(self, docs: DataFrame) -> DataFrame:
+        """The stored leaks with their row keys. A much-quoted part is copied to as many tasks as its texts need."""
+        suspects = self._suspects(docs)
+        probes = suspects.selectExpr(*ROW_KEY, "length(text) AS size", "explode(shingles) AS shingle")
+        routes = lookup_join(probes, self.parts_by_shingle, "shingle")
+        routes = materialize(routes.selectExpr(*ROW_KEY, "size", "explode(parts) AS part").distinct())
+        loads = materialize(routes.groupBy("part").agg(F.expr(f"sum(size) div {self.piece_bytes} + 1 AS pieces")))
+
+        texts = suspects.drop("shingles").dropDuplicates(ROW_KEY).join(lookup_join(routes, loads, "part"), ROW_KEY)
+        texts = texts.select(*ROW_KEY, "doc_id", "text", "part", F.pmod(F.xxhash64(*ROW_KEY), "pieces").alias("piece"))
+        items = lookup_join(self.items, loads, "part")
+        items = items.selectExpr("item_id", "text", "part", "explode(sequence(0L, pieces - 1)) AS piece")
+        fields = StructType.fromDDL(f"{ROW_KEY_SCHEMA}, {_LEAK_SCHEMA}")
+        search = partial(_search, self.matching, to_arrow_schema(fields))
+        pieces = texts.groupBy("part", "piece").cogroup(items.groupBy("part", "piece"))
+        found = materialize(pieces.applyInArrow(lambda rows, part: search(rows, part), fields))
+        release(suspects, routes, loads)
+        return found
+
+    def _suspects(self, docs: DataFrame) -> DataFrame:
+        """The stored texts that have leading ``shingles``."""
+        screen = docs.sparkSession.sparkContext.broadcast(self.screen)
+        screened = partial(_screened, screen, self.matching.min_similarity)
+        suspects = materialize(expand(with_row_key(docs.select("doc_id", "text")), screened, _SUSPECT_SCHEMA))
+        screen.unpersist()
+        return suspects
+
+
+def _remnants(docs: DataFrame, originals: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The row keys of the texts that share a shingle with an item that their original holds."""
-    item_key = F.expr("nvl(string(bigint(item_id)), '') AS item_key")
-    leaked = find_leaks(originals, benchmark, matching).select("doc_id", item_key).dropna().distinct()
-    items = benchmark.select(item_key, text_bytes().alias("item")).distinct()
+    matching, item_key = benchmark.matching, F.expr("nvl(string(item_id), '') AS item_key")
+    leaked = benchmark.leaks(originals).select("doc_id", item_key).dropna().distinct()
+    items = benchmark.items.select(item_key, F.col("text").alias("item"))
     quoted = materialize(lookup_join(leaked, items, "item_key").select("doc_id", "item"))
     by_id = dict(zip(ROW_KEY, (F.col("doc_id").cast("long"), F.lit(0))))
     concerned, _ = split_by_keys(docs.select("doc_id", "text").withColumns(by_id), quoted.withColumns(by_id))
@@ -179,43 +240,24 @@ def _indexes(items: list[tuple[int | None, bytes]], matching: Matching) -> list[
     return [_ItemIndex(some, replace(matching, shingle_words=size)) for size, some in by_size.items() if size]
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The items in at least one list, each of at most ``part_bytes`` plus one item, fetched one at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
-    items = running_totals(items.withColumn("size", F.length("text") + 1), ["item_id"], "size", "position", "offset")
-    for start in range(0, (items.agg(F.max("offset")).first()[0] or 0) + 1, part_bytes):
-        part = items.filter(F.col("offset").between(start, start + part_bytes - 1)).select("item_id", "text")
-        yield [(item_id, bytes(text)) for item_id, text in part.collect()]
-
-
-class _Shingles:
-    """The weighted shingles of some texts. A span is a range of shingles, named by the words they start at."""
-
-    def __init__(self, words: Words, size: int):
-        self.words = words
-        self.hashes = self.words.grams(size)
-        lengths = np.minimum(self.words.ends - self.words.starts, _HEAVIEST_WORD)
-        self.weights = sum(np.roll(lengths, -word) for word in range(size))
-        self.weight_before = bounds_of(self.weights)
-        self.places = self.words.gram_starts(size)
-        self.starts = self.words.bounds[:-1]
-        self.ends = np.maximum(self.words.bounds[1:] - size + 1, self.starts)
-
-    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The SimHash of each span."""
-        first = starts.min()
-        used = np.flatnonzero(covered(ends.max() - first, starts - first, ends - first)) + first
-        bits = np.unpackbits(self.hashes[used].view(np.uint8)).view(np.int8).reshape(-1, 64)
-        votes = np.zeros((len(used) + 1, 64), np.int32)
-        np.cumsum((2 * bits - 1) * self.weights[used, None].astype(np.int32), axis=0, out=votes[1:])
-        return np.packbits(votes[np.searchsorted(used, ends)] > votes[np.searchsorted(used, starts)]).view(np.uint64)
-
-    def multiset(self, start: int, end: int) -> dict[int, int]:
-        """The total weight of each distinct shingle of a span."""
-        weights: dict[int, int] = defaultdict(int)
-        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
-            weights[shingle] += weight
-        return weights
+def _uses(shingle_words: int, texts: list[bytes], rows: pa.RecordBatch) -> Columns:
+    """Every shingle of some items, with the part, size and weight of its item."""
+    words, parts, found = _words(texts), rows["part"].to_numpy(), []
+    for width in range(1, shingle_words + 1):
+        shingles = Shingles(words, width)
+        places = shingles.places[np.minimum(words.counts, shingle_words)[words.owners[shingles.places]] == width]
+        owners, hashes = words.owners[places], shingles.hashes[places].view(np.int64)
+        starts, ends = shingles.starts[owners], shingles.ends[owners]
+        weights = shingles.weight_before[ends] - shingles.weight_before[starts]
+        found.append([parts[owners], hashes, np.full(len(places), width), ends - starts, weights])
+    return dict(zip(("part", "shingle", "width", "size", "weight"), np.hstack(found)))
+
+
+def _screened(screen: Broadcast, share: float, texts: list[bytes], rows: pa.RecordBatch) -> Columns:
+    owners, shingles = screen.value.leading(_words(texts), share)
+    suspects, counts = np.unique(owners, return_counts=True)
+    kept = {name: rows[name].take(suspects) for name in (*ROW_KEY, "doc_id", "text")}
+    return {**kept, "shingles": pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), shingles)}
 
 
 class _ItemIndex:
@@ -223,7 +265,7 @@ class _ItemIndex:
 
     def __init__(self, items: list[tuple[int | None, bytes]], matching: Matching):
         self.matching, self.item_ids = matching, [item_id for item_id, _ in items]
-        self.shingles = shingles = _Shingles(_words([text for _, text in items]), matching.shingle_words)
+        self.shingles = shingles = Shingles(_words([text for _, text in items]), matching.shingle_words)
         sizes = shingles.ends - shingles.starts
         self.by_size: dict[int, tuple[np.ndarray, HammingIndex]] = {}
         self.lightest = np.zeros(sizes.max(initial=0) + 1, np.int64)
@@ -240,7 +282,7 @@ class _ItemIndex:
         self.may_be_known[self.known & len(self.may_be_known) - 1] = True
         del shingles.words, shingles.places, shingles.weight_before
 
-    def windows(self, text: _Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def windows(self, text: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Item sizes, each with starts and ends of the spans that have enough weight in common with such items."""
         places = text.places[self.may_be_known[text.hashes[text.places] & len(self.may_be_known) - 1]]
         found, entries = matches(self.known, text.hashes[places])
@@ -249,8 +291,7 @@ class _ItemIndex:
         totals = np.bincount(sizes, text.weights[places], len(needed))
         for size in np.flatnonzero((totals > 0) & (totals >= needed)).tolist():
             hits = places[sizes == size]
-            before = bounds_of(text.weights[hits])
-            leading = hits[before[np.searchsorted(hits, hits + size)] - before[:-1] >= needed[size]]
+            before, leading = bounds_of(text.weights[hits]), text.leading(hits, size, needed[size])
             # The spans that hold one of those hits, each counted for the first that it holds.
             first = np.maximum(leading - size + 1, text.starts[text.words.owners[leading]])
             first[1:] = np.maximum(first[1:], leading[:-1] + 1)
@@ -273,9 +314,16 @@ def _few_at_a_time(count: int) -> Iterator[slice]:
     return (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, count, _WINDOWS_AT_ONCE))
 
 
-def _search(shared: Broadcast, texts: list[bytes], rows: pa.RecordBatch) -> Columns:
-    words = _words(texts)
-    found = [leak for index in shared.value for leak in _best_windows(index, words)]
+def _search(matching: Matching, fields: pa.Schema, texts: pa.Table, items: pa.Table) -> pa.Table:
+    """The leaks of one part's items in some texts."""
+    indexes = _indexes(list(zip(items["item_id"].to_pylist(), items["text"].to_pylist())), matching)
+    runs = (batch[some] for batch in texts.to_batches() for some in slices(batch["text"]))
+    return pa.Table.from_batches([as_batch(_leaks_in(rows, indexes), fields) for rows in runs], fields)
+
+
+def _leaks_in(rows: pa.RecordBatch, indexes: list[_ItemIndex]) -> Columns:
+    words = _words(rows["text"].to_pylist())
+    found = [leak for index in indexes for leak in _best_windows(index, words)]
     owners = np.array([text for text, _ in found], np.int64)
     leaks = {name: [leak[place] for _, leak in found] for place, name in enumerate(_LEAK_COLUMNS)}
     return {**row_keys(rows, owners), "doc_id": rows["doc_id"].take(owners), **leaks}
@@ -283,7 +331,7 @@ def _search(shared: Broadcast, texts: list[bytes], rows: pa.RecordBatch) -> Colu
 
 def _best_windows(index: _ItemIndex, words: Words) -> list[tuple[int, tuple]]:
     """Each text with the values of one of its leaks."""
-    shingles, overhang = _Shingles(words, index.matching.shingle_words), index.matching.shingle_words - 1
+    shingles, overhang = Shingles(words, index.matching.shingle_words), index.matching.shingle_words - 1
     best: dict[tuple[int, int], tuple] = {}
     for size, starts, ends in index.windows(shingles):
         members, fingerprints = index.by_size[size]
