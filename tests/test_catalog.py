@@ -80,6 +80,32 @@ def test_a_failed_write_changes_no_table_and_a_stopped_switch_is_finished_later(
     assert seen_by_others(catalog) == [1, 11]
 
 
+def after_a_restart(catalog: Catalog) -> Catalog:
+    """The same folder under a name that Spark does not know, as in a new application without a metastore."""
+    return Catalog(catalog.spark, f"test_{uuid.uuid4().hex}", catalog.folder)
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "tens"}, {"bucket_by": ("id",), "buckets": 2}], ids=str)
+def test_a_later_application_takes_the_tables_over_without_writing_a_file(spark, catalog, tmp_path, layout):
+    for values in ((), (1, 11, 21), (1, 12)):
+        catalog.publish(numbers(spark, *values, **layout))
+        files, catalog = set(tmp_path.rglob("*.*")), after_a_restart(catalog)
+        catalog.attach()
+        assert seen_by_others(catalog) == list(values)
+        catalog.publish(numbers(spark, *values, **layout))
+        assert set(tmp_path.rglob("*.*")) == files
+    editions = {file.split("/numbers/")[1].split("/")[0] for file in catalog.read("numbers").inputFiles()}
+    assert len(editions) == 1 + ("partition_by" in layout) == 3 - len(catalog.unused_folders())
+
+
+def test_a_table_that_another_folder_had_published_is_written_whole(spark, catalog, tmp_path):
+    catalog.publish(numbers(spark, 1, 11, partition_by="tens"))
+    other = Catalog(spark, catalog.database, str(tmp_path / "other"))
+    other.publish(numbers(spark, 1, 12, partition_by="tens"))
+    (later := after_a_restart(other)).attach()
+    assert seen_by_others(later) == [1, 12]
+
+
 def test_other_peoples_tables_and_odd_names_are_refused(spark, catalog):
     catalog.publish()
     spark.range(1).write.saveAsTable(catalog.name_of("numbers"))
@@ -93,6 +119,8 @@ def test_the_star_is_published_whole_and_a_rerun_writes_nothing(spark, star):
     store, catalog = star
     files = set(Path(store.root).rglob("*"))
     counted = operations.warehouse_sql(spark, store.root, "SELECT count(*) FROM finds", catalog.database)
+    by_user.publish_by_user(store, open_catalog(store), buckets=16)
+    publish_star(store, after_a_restart(catalog))
     assert set(Path(store.root).rglob("*")) == files
     for table in PUBLISHED_TABLES:
         assert_rows(catalog.read(table.name).drop("month_key"), stored := rows_of(store.read(table)))

@@ -1,6 +1,6 @@
 """Jobs that publish the warehouse in Spark's catalog and answer from there.
 
-Each builds the warehouse first if the store has none. Without a ``database``, a new one is made for the run.
+Each builds the warehouse first if the store has none. Without a ``database``, each store has one of its own.
 """
 
 from __future__ import annotations

@@ -2,12 +2,16 @@
 
 Files that a reader may have open are never touched. New rows go into a new folder, an *edition*, and once all editions
 are written, each table or partition is pointed at its own. A session that has used a table before may need
-``REFRESH TABLE`` to see the change. The names outlast the application only if Spark has a metastore.
+``REFRESH TABLE`` to see the change.
+
+Without a metastore, Spark forgets the names when the application ends. So each publication also leaves a small *record*
+of what its tables point to, from which a later application creates them again over the same files.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,6 +27,7 @@ from trovemart.sources import filesystem
 
 # The table properties with this prefix say what a table holds. A partition's is its checksum, "@" and its edition.
 _PROPERTY, _PARTITION = "trovemart.", "partition."
+_RECORDS = "_records"
 
 
 @dataclass(frozen=True)
@@ -73,15 +78,30 @@ class Catalog:
         """Whether the table was last published, to the end, from that origin."""
         return self._properties(table).get("origin") == _digest(origin)
 
+    def attach(self) -> None:
+        """Create those of the recorded tables that are absent, unless their files are gone. No row is read."""
+        for table, (definition, column, properties) in self._latest_record()[1].items():
+            home = f"{self.folder}/{table}"
+            editions = {key: f"{home}/{mark.partition('@')[2]}" for key, mark in properties.items() if "@" in mark}
+            if self.has(table) or not all(filesystem.exists(self.spark, folder) for folder in {*editions.values()}):
+                continue
+            partitions = {key.removeprefix(_PARTITION): folder for key, folder in editions.items()} if column else {}
+            location, steps = min(editions.values(), default=f"{home}/empty"), _adding(column, partitions)
+            self._create_database()
+            for statement in _switching(self.name_of(table), definition, location, steps, properties):
+                self.spark.sql(statement)
+
     def publish(self, *tables: Publication) -> None:
         """Create the database and the tables if they are absent, and make them hold the given rows, in this order.
 
         A table whose origin is unchanged is not even read, and of the others only changed partitions are written.
         A table of the same name that something else has made is refused.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder)}")
+        self._create_database()
+        self.attach()
         for statement in chain(*concurrently(self.spark, *(partial(self._prepare, table) for table in tables))):
             self.spark.sql(statement)
+        self._record(tables)
 
     def define_views(self, statements: Mapping[str, str]) -> None:
         """Create those of the views that are absent."""
@@ -97,6 +117,21 @@ class Catalog:
             unused += [edition for edition in editions if edition.rpartition("/")[2] not in used]
         return unused
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder)}")
+
+    def _latest_record(self) -> tuple[int, dict[str, list]]:
+        """Its number, and each table's definition, partition column and properties."""
+        path = next(filesystem.matches(self.spark, f"{self.folder}/{_RECORDS}/*.json"), None)
+        return tuple(json.loads(filesystem.read_text(self.spark, path))) if path else (0, {})
+
+    def _record(self, tables: Sequence[Publication]) -> None:
+        number, known = self._latest_record()
+        new = {table.name: [table.definition(), table.partition_by, self._properties(table.name)] for table in tables}
+        if known | new != known:
+            path = f"{self.folder}/{_RECORDS}/{number + 1:010d}.json"
+            filesystem.create_text(self.spark, path, json.dumps([number + 1, known | new], indent=1))
+
     def _properties(self, table: str) -> dict[str, str]:
         listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect() if self.has(table) else []
         return {key.removeprefix(_PROPERTY): value for key, value in listed if key.startswith(_PROPERTY)}
@@ -106,7 +141,7 @@ class Catalog:
         name, known, definition = self.name_of(table.name), self._properties(table.name), table.definition()
         if not known and self.has(table.name):
             raise ValueError(f"{name} exists already and was not published by this library.")
-        marks, statements = {"definition": _digest([definition]), "origin": _digest(table.origin)}, []
+        marks, statements = {"definition": _digest([definition, self.folder]), "origin": _digest(table.origin)}, []
         if marks.items() <= known.items():
             return statements
         if known and known["definition"] != marks["definition"]:
@@ -116,15 +151,7 @@ class Catalog:
         folder = f"{self.folder}/{table.name}/{uuid.uuid4().hex}"
         write = partial(self._write_partitions, known=known) if table.partition_by else self._write
         switch, parts = write(table, folder)
-        # Whatever is about to change is first marked as unknown, so that a stop in between is made good later.
-        unknown = _assignments({**marks, **dict.fromkeys(["origin", *parts], "")})
-        return [
-            *statements,
-            f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {_quoted(folder)} TBLPROPERTIES ({unknown})",
-            f"ALTER TABLE {name} SET TBLPROPERTIES ({unknown})",
-            *(f"ALTER TABLE {name} {step}" for step in switch),
-            f"ALTER TABLE {name} SET TBLPROPERTIES ({_assignments(marks | parts)})",
-        ]
+        return statements + _switching(name, definition, folder, switch, marks | parts)
 
     def _write(self, table: Publication, folder: str) -> tuple[list[str], dict[str, str]]:
         if table.bucket_by:
@@ -149,15 +176,35 @@ class Catalog:
 
         rows = table.rows.filter(F.col(column).isin(changed)).hint("rebalance", column)
         rows.sortWithinPartitions(column, *table.sort_by).write.partitionBy(column).parquet(folder)
-        places = {value: f"LOCATION {_quoted(f'{folder}/{column}={value}')}" for value in changed}
-        added = " ".join(f"PARTITION ({column} = {value}) {place}" for value, place in places.items())
-        switch = [f"ADD IF NOT EXISTS {added}"] if added else []
-        switch += [f"PARTITION ({column} = {value}) SET {places[value]}" for value in changed if value in stored]
+        switch, moved = _adding(column, dict.fromkeys(changed, folder)), stored.keys() & changed
+        switch += [f"PARTITION ({column} = {value}) SET {_place(folder, column, value)}" for value in moved]
         switch += [f"DROP IF EXISTS PARTITION ({column} = {value})" for value in stored.keys() - present]
         marks = dict.fromkeys(stored.keys() - present, "") | {value: f"{present[value]}@{edition}" for value in changed}
         return switch, {f"{_PARTITION}{value}": mark for value, mark in marks.items()}
 
 
+def _switching(name: str, definition: str, folder: str, steps: list[str], properties: Mapping[str, str]) -> list[str]:
+    """The statements that create a table if it is absent, alter it in some steps, and set its properties."""
+    # Whatever is about to change is first marked as unknown, so that a stop in between is made good later.
+    unknown = _assignments({**dict.fromkeys(properties, ""), "definition": properties["definition"]})
+    return [
+        f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {_quoted(folder)} TBLPROPERTIES ({unknown})",
+        f"ALTER TABLE {name} SET TBLPROPERTIES ({unknown})",
+        *(f"ALTER TABLE {name} {step}" for step in steps),
+        f"ALTER TABLE {name} SET TBLPROPERTIES ({_assignments(properties)})",
+    ]
+
+
+def _adding(column: str | None, editions: Mapping[int | str, str]) -> list[str]:
+    """The step that adds the partitions with some values from their editions, if there are any."""
+    added = [f"PARTITION ({column} = {value}) {_place(folder, column, value)}" for value, folder in editions.items()]
+    return [f"ADD IF NOT EXISTS {' '.join(added)}"] if added else []
+
+
+def _place(folder: str, column: str, value: int | str) -> str:
+    return f"LOCATION {_quoted(f'{folder}/{column}={value}')}"
+
+
 def _digest(values: Sequence[object]) -> str:
     return hashlib.sha256(repr(list(values)).encode()).hexdigest()
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemart.reports.sql_questions import ALL_ANSWERS, FINDS, QUESTIONS, question_sql
+from trovemart.sources import filesystem
 from trovemart.sources.catalog import Catalog, Publication
 from trovemart.sources.store import Store
 from trovemart.warehouse.tables import DATE_DIM, FOUND_FACT, RAIN_DIM, TYPE_DIM, USER_DIM
@@ -17,9 +18,15 @@ PUBLISHED_TABLES = (*DIMENSIONS, FOUND_FACT)
 
 
 def open_catalog(store: Store, database: str | None = None) -> Catalog:
-    """The database that a store is published to, with its files inside the store. Without a name, a new one."""
-    database = database or f"trovemart_{uuid.uuid4().hex}"
-    return Catalog(store.spark, database, f"{store.root}/published/{database}")
+    """The database that a store is published to, with the tables that it had last and its files inside the store.
+
+    Without a name, it has one that follows from the store's folder.
+    """
+    root = filesystem.qualified(store.spark, store.root)
+    database = database or f"trovemart_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+    catalog = Catalog(store.spark, database, f"{root}/published/{database}")
+    catalog.attach()
+    return catalog
 
 
 def publish_star(store: Store, catalog: Catalog) -> None:
