@@ -73,6 +73,38 @@ def test_a_log_that_is_slipped_into_a_loaded_day_reaches_the_facts(spark, tmp_pa
     assert stored(spark, store, tables.FOUND_FACT_REJECTS, "log_id") == [(ident(number),) for number in (1, 4, 10)]
 
 
+def test_withdrawing_logs_rewrites_only_their_days_and_may_empty_them(spark, store):
+    rows, archive = [log(1, day(1)), log(2, day(2)), log(3, day(2)), log(4, day(4)), log(5, day(5))], LogArchive(store)
+    archive.deliver(logs_of(spark, rows))
+    for number in (2, 4, 5, 99):
+        archive.withdraw(small_table(spark, [(ident(number),)] * 2, "log_id binary"))
+    assert_rows(archive.read().select("id", "load_no"), [(ident(1), 1), (ident(3), 2)])
+    assert (archive.days(), archive.deliveries) == (["2021-01-01", "2021-01-02"], 4)
+
+
+def test_logs_that_a_delivery_drops_or_corrects_are_taken_back_from_the_whole_warehouse(spark, tmp_path, store):
+    world = village(user_table=[(ident(number), None, None, ident(1)) for number in (1, 2)])
+    loaded = [*world["treasure_log"], log(21, day(2), hunter=2), log(22, day(3), hunter=2)]
+    # Hunter 1 falls back to ten finds, one of them earlier than it was, and hunter 2 keeps none.
+    corrected = [log(2, day(2), kind=0), log(6, day(1.5), received=day(6))]
+    world["treasure_log"] = [row for row in world["treasure_log"] if row[-1].day not in (2, 3, 6)] + corrected
+    source_dir, archive = write_sources(tmp_path, **world), LogArchive(store)
+    answers.keep_answers(store)
+    for rows, days in ((loaded, ()), (corrected, ["2021-01-03"])):
+        archive.deliver(logs_of(spark, rows), days)
+        keys = stored(spark, store, tables.FOUND_FACT, "log_id", "fact_key")
+        refresh_warehouse(archive.as_source(Sources.parquet(spark, source_dir)), store)
+
+    facts = readable_ids(store.read(tables.FOUND_FACT).drop("fact_key", "user_key"))
+    assert_matches_sql(facts, source_dir, warehouse_sql.FOUND_FACTS)
+    assert_matches_sql(readable_ids(store.read(tables.FOUND_FACT_REJECTS)), source_dir, warehouse_sql.REJECTED_FINDS)
+    assert_matches_sql(answers.current_answers(store), source_dir, published_sql.ALL_ANSWERS)
+    versions = stored(spark, store, tables.USER_DIM, "user_id", "experience_level", "is_active")
+    assert versions == [(ident(1), "Amateur", False), (ident(1), "Professional", True)]
+    assert len(set(keys) & set(stored(spark, store, tables.FOUND_FACT, "log_id", "fact_key"))) == 6
+    assert store.read(tables.WITHDRAWN_LOGS).isEmpty() and not store.note(tables.FACTS_OUTDATED)
+
+
 def test_a_refresh_for_one_new_day_reads_a_small_share_of_the_logs(spark, tmp_path, store):
     n_days, daily, start = 100, 6_000, int(day(0.5).replace(tzinfo=UTC).timestamp())
     world = village(

@@ -58,6 +58,7 @@ STATEMENTS = {
     published.find_rate_by_experience: published_sql.FIND_RATE_BY_EXPERIENCE,
     increments.log_archive_load: increments_sql.ARCHIVED_DAYS,
     increments.archived_fact_increment: warehouse_sql.FACT_CHANGES,
+    increments.double_log_withdrawal: increments_sql.FACT_CHANGES_WITHOUT_DOUBLES,
     increments.weather_history_increment: increments_sql.REQUESTED_SPANS,
     increments.question_answers_refresh: increments_sql.ANSWERS_PER_LOAD,
     reports.finds_by_weekday: reports_sql.FINDS_BY_WEEKDAY,

@@ -10,8 +10,9 @@ from trovemart.functions.text import readable_ids
 from trovemart.sources.operational import Sources
 from trovemart.sources.rain_providers import web_service
 from trovemart.sources.store import Store
-from trovemart.warehouse import answers, rain_ledger, refresh, source_users, tables, weather
+from trovemart.warehouse import answers, quality, rain_ledger, refresh, source_users, tables, weather
 from trovemart.warehouse.archive import LogArchive, daily_summary
+from trovemart.warehouse.build import build_warehouse
 from trovemart.warehouse.loads import due_loads
 
 
@@ -52,6 +53,24 @@ def archived_fact_increment(
     return readable_ids(refresh.latest_fact_changes(store))
 
 
+def double_log_withdrawal(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, weather_url: str | None = None
+) -> DataFrame:
+    """Take the logs that repeat another's visit out of archive and warehouse, and list the facts that this changes.
+
+    Later finds of the same hunters move up, so some change their level. An empty store first gets all logs.
+    """
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    archive, provider = LogArchive(store), web_service(weather_url)
+    build_warehouse(archive.as_source(sources) if archive.deliveries else sources, store, provider)
+    if not archive.deliveries:
+        archive.deliver(sources.treasure_log)
+    inflated = store.read(tables.FOUND_FACT)
+    archive.withdraw(quality.surplus_logs(archive.read()))
+    refresh.refresh_warehouse(archive.as_source(sources), store, provider)
+    return readable_ids(refresh.fact_changes_since(store, inflated))
+
+
 def weather_history_increment(
     spark: SparkSession,
     source_dir: str,

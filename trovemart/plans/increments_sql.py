@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from trovemart.plans.published_sql import answers
-from trovemart.plans.warehouse_sql import LOGS, READINGS, busiest, received_before
+from trovemart.plans.warehouse_sql import LOGS, READINGS, SURPLUS_LOGS, busiest, facts, received_before
 
 
 def _loads(*cutoffs: str) -> enumerate[str]:
@@ -16,6 +16,19 @@ ARCHIVED_DAYS = f"""
            count(DISTINCT found_at::DATE) AS find_dates, min(found_at) AS earliest_find
     FROM (SELECT *, if(log_type = 2, log_time, NULL) AS found_at FROM {LOGS}) GROUP BY 1, 2"""
 
+# The further row holds just the first session of all logs, since the calendar keeps its start.
+_SINGLE_LOGS = f"""(
+    SELECT * FROM treasure_log WHERE hex(id) NOT IN (SELECT log_id FROM ({SURPLUS_LOGS}))
+    UNION ALL BY NAME SELECT min(session_start) AS session_start FROM treasure_log)"""
+
+FACT_CHANGES_WITHOUT_DOUBLES = f"""
+    SELECT hex(log_id) AS log_id,
+           CASE WHEN s.user_id IS NULL THEN 'insert' WHEN t.user_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+           s.experience_level AS old_level, t.experience_level AS new_level,
+           s.weather_key AS old_weather_key, t.weather_key AS new_weather_key
+    FROM {facts()} s FULL JOIN {facts(_SINGLE_LOGS)} t USING (log_id)
+    WHERE s.experience_level IS DISTINCT FROM t.experience_level OR s.weather_key IS DISTINCT FROM t.weather_key"""
+
 ANSWERS_PER_LOAD = " UNION ALL ".join(
     f"SELECT {number} AS load_no, * FROM ({answers(logs)})" for number, logs in _loads("2021-01-01", "2021-12-01")
 )

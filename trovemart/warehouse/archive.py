@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 from trovemart.functions.calendar import calendar_date, instant
 from trovemart.functions.classes import is_find
 from trovemart.operators.frames import no_rows
+from trovemart.operators.sizes import broadcast_if_small
 from trovemart.operators.skew import has_few_copies
 from trovemart.session import shuffle_partitions
 from trovemart.sources import filesystem
 from trovemart.sources.operational import ARRIVAL_DAY, SCHEMAS, Sources
-from trovemart.sources.store import Store
-from trovemart.warehouse.tables import FACTS_OUTDATED, RECEIVED_THROUGH
+from trovemart.sources.scratch import materialize
+from trovemart.sources.store import Change, Store
+from trovemart.warehouse.tables import FACTS_OUTDATED, RECEIVED_THROUGH, WITHDRAWN_LOGS
 
 # The notes that hold each day's delivery folder, and the number and checksum of the latest delivery.
 ARCHIVED_DAYS, LAST_DELIVERY = "archived_days", "last_delivery"
@@ -43,21 +45,29 @@ class LogArchive:
         """The days that have logs, ascending."""
         return sorted(self.store.note(ARCHIVED_DAYS, {}))
 
-    def deliver(self, logs: DataFrame) -> None:
-        """Replace exactly the days on which some of ``logs`` arrived, with each distinct log once.
+    def deliver(self, logs: DataFrame, days: Iterable[str] = ()) -> None:
+        """Replace exactly the days on which some of ``logs`` arrived, and any further ``days``, with each log once.
 
-        Repeating the last delivery changes nothing. If a later one slips in a log before those that the warehouse has
-        loaded, its next refresh looks at all logs. A find that has been loaded is never taken back.
+        Repeating the last delivery changes nothing. If a later one adds, corrects or leaves out a log among those that
+        the warehouse has loaded, its next refresh looks at all logs and follows suit.
         """
         folder = f"load_no={self.deliveries + 1}/attempt={uuid.uuid4().hex[:8]}"
-        checksum = self._write(logs, f"{self.root}/{folder}")
-        if checksum == self.store.note(LAST_DELIVERY, [0])[1:]:
-            return
+        checksum, known = self._write(logs, f"{self.root}/{folder}"), self.store.note(ARCHIVED_DAYS, {})
         written = filesystem.matches(self.store.spark, f"{self.root}/{folder}/{ARRIVAL_DAY}=*")
-        days = dict.fromkeys((path.rpartition("=")[2] for path in written), folder)
-        notes = {FACTS_OUTDATED: True} if self._rewrites_the_past(days) else {}
-        notes[ARCHIVED_DAYS] = self.store.note(ARCHIVED_DAYS, {}) | days
-        self.store.commit(notes={**notes, LAST_DELIVERY: [self.deliveries + 1, *checksum]})
+        delivered = dict.fromkeys((path.rpartition("=")[2] for path in written), folder)
+        emptied = (known.keys() & set(days)) - delivered.keys()
+        if not emptied and checksum == self.store.note(LAST_DELIVERY, [0])[1:]:
+            return
+        changes, notes = self._repairs(delivered, emptied)
+        notes[ARCHIVED_DAYS] = {day: kept for day, kept in known.items() if day not in emptied} | delivered
+        self.store.commit(*changes, notes={**notes, LAST_DELIVERY: [self.deliveries + 1, *checksum]})
+
+    def withdraw(self, logs: DataFrame) -> None:
+        """Take out the logs with some ``log_id``, by delivering just their days again without them."""
+        ids = broadcast_if_small(materialize(logs.selectExpr("log_id AS id").distinct()))
+        concerned = self.read().join(ids, "id", "left_semi").select(F.col(ARRIVAL_DAY).cast("string")).distinct()
+        if days := [day for (day,) in concerned.collect()]:
+            self.deliver(self.read(days).join(ids, "id", "left_anti"), days)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The logs of some days, or of all, with their day and ``load_no``. Other days are not even listed."""
@@ -91,12 +101,18 @@ class LogArchive:
         paths = (f"{self.root}/{folder}/{ARRIVAL_DAY}={day}" for day, folder in folders.items())
         return self.store.spark.read.schema(_COLUMNS).option("basePath", self.root).parquet(*paths).drop("attempt")
 
-    def _rewrites_the_past(self, delivered: dict[str, str]) -> bool:
-        if not self.deliveries or not (loaded := self.store.note(RECEIVED_THROUGH)):
-            return False
-        past = {day: folder for day, folder in delivered.items() if day <= loaded}
-        earlier = self._scan(past).filter(F.col("received_at") < instant(loaded))
-        return not earlier.join(self.read(past), "id", "left_anti").isEmpty()
+    def _repairs(self, delivered: dict[str, str], emptied: set[str]) -> tuple[list[Change], dict]:
+        """The changes and notes that tell the next refresh how a delivery differs from the logs that were loaded."""
+        loaded = self.store.note(RECEIVED_THROUGH) or ""
+        past = [day for day in {*delivered, *emptied} if day <= loaded]
+        if not self.deliveries or not past:
+            return [], {}
+        old, new = self.read(past), self._scan({day: delivered[day] for day in past if day in delivered})
+        gone = old.filter(F.col("received_at") <= instant(loaded)).drop("load_no").subtract(new.drop("load_no"))
+        if not (withdrawn := materialize(gone.selectExpr("id AS log_id", "hunter_id"))).isEmpty():
+            return [WITHDRAWN_LOGS.append(withdrawn)], {FACTS_OUTDATED: True}
+        slipped_in = new.filter(F.col("received_at") < instant(loaded)).join(old, "id", "left_anti")
+        return [], {} if slipped_in.isEmpty() else {FACTS_OUTDATED: True}
 
 
 def daily_summary(logs: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def chain_changes(
     """
     stored = store.read(USER_DIM).join(broadcast_if_small(users), "user_id", "left_semi")
     chains = _chains(sources, stored, seen, store.note(VERSIONS_TOUCH, False), restate)
-    # Finds are never taken back, so a user without any is missing from these logs and stays as stored.
+    # Restating takes no find back, so a user without any is missing from these logs and stays as stored.
     stored = stored.join(chains.select("user_id"), "user_id", "left_semi") if restate else stored
     changes = differences(_identified(stored, "user_key"), _identified(chains), ("user_id", "opened_by", "twin"))
     last_key, last_load = store.highest(USER_DIM, "user_key"), store.highest(USER_DIM, "load_no")

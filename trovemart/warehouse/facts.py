@@ -128,17 +128,20 @@ def fact_differences(
     rejects: Table,
     last_key: int,
     dates: Sequence[int] | None = None,
+    withdrawn: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """How some resolved finds differ from their stored facts, with fact keys, and from their stored rejects.
 
-    If it is known on which ``dates`` the finds that were loaded before lie, only the facts of those are read.
+    If it is known on which ``dates`` the finds that were loaded before lie, only the facts of those are read. The
+    stored rows of a ``withdrawn`` log are deleted, unless it is among the finds again.
     """
     resolved, known = materialize(resolved), store.read(facts)
+    concerned = resolved if withdrawn is None else resolved.select("log_id").union(withdrawn.select("log_id"))
     if dates is not None:
         known = known.filter(f"date_key IN ({', '.join(map(str, dates))})" if dates else "false")
 
     def compare(stored: DataFrame, target: DataFrame) -> DataFrame:
-        return differences(stored.join(resolved, "log_id", "left_semi"), target, ["log_id"])
+        return differences(stored.join(concerned, "log_id", "left_semi"), target, ["log_id"])
 
     fact_changes, reject_changes = concurrently(
         store.spark,

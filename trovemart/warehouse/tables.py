@@ -114,6 +114,8 @@ FIRST_FINDS = Table(
     "treasure_id: binary, session_start: timestamp_ntz, received_at: timestamp_ntz>>",
     key=("hunter_id",),
 )
+# The loaded logs that the archive has dropped or corrected since, until a refresh has taken them back.
+WITHDRAWN_LOGS = Table("withdrawn_logs", "log_id binary, hunter_id binary")
 # The finds that a refresh as of some time took out of the quarantine.
 RELEASED_FINDS = Table("released_finds", "log_id binary, released_at timestamp_ntz")
 # What a rain provider was asked, and the series that it answered with.
