@@ -20,6 +20,7 @@ from trovemart.sources.store import Store
 from trovemart.warehouse import by_user
 from trovemart.warehouse.build import build_warehouse
 from trovemart.warehouse.publish import PUBLISHED_TABLES, open_catalog, publish_star
+from trovemart.warehouse.tables import FOUND_FACT, USER_DIM
 
 
 @pytest.fixture
@@ -80,6 +81,15 @@ def test_a_failed_write_changes_no_table_and_a_stopped_switch_is_finished_later(
     assert seen_by_others(catalog) == [1, 11]
 
 
+def test_a_publication_can_keep_the_partitions_that_it_has_no_rows_for(spark, catalog):
+    more = numbers(spark, 12, 21, partition_by="tens", keeps_other_partitions=True)
+    with pytest.raises(ValueError, match="to keep"):
+        catalog.publish(more)
+    catalog.publish(numbers(spark, 1, 11, partition_by="tens"))
+    catalog.publish(more)
+    assert seen_by_others(catalog) == [1, 12, 21]
+
+
 def after_a_restart(catalog: Catalog) -> Catalog:
     """The same folder under a name that Spark does not know, as in a new application without a metastore."""
     return Catalog(catalog.spark, f"test_{uuid.uuid4().hex}", catalog.folder)
@@ -148,7 +158,68 @@ def test_the_bucketed_tables_are_joined_without_shuffling_them(spark, as_if_larg
 
 
 def test_the_guest_account_is_spread_over_the_buckets(star):
-    facts = star[1].read(by_user.FACTS).select("user_id", F.col("_metadata.file_name").alias("bucket"))
+    facts = star[1].read(by_user.LAYERS).select("user_id", F.col("_metadata.file_name").alias("bucket"))
     guest, n_facts = facts.groupBy("user_id").count().orderBy(F.desc("count")).first()
     shares = [count for _, count in facts.filter(F.col("user_id") == guest).groupBy("bucket").count().collect()]
     assert n_facts > facts.count() / 16 and len(shares) > 8 and max(shares) < n_facts / 4
+
+
+def some_facts(spark, first: int, last: int, date: int = 20200101, user: str = "if(id < 200, 0, id % 50)"):
+    """The facts with the keys from ``first`` up to ``last``, of which those below 200 are one busy user's."""
+    ids = "id AS fact_key", "string(id) AS log_id", f"{user} AS user_key", f"string({user}) AS user_id"
+    measures = (f"1 AS {name}" for name in ("type_key", "weather_key", "description_length", "total_stages"))
+    others = "'Pirate' AS experience_level", f"{date} AS date_key", f"{last} AS search_time"
+    return FOUND_FACT.conform(spark.range(first, last, numPartitions=1).selectExpr(*ids, *measures, *others))
+
+
+@pytest.fixture
+def layered(spark, store):
+    names = ("first_name", "last_name", "city", "country", "is_dedicator", "valid_from", "end_date", "load_no")
+    values = "id AS user_key", "string(id) AS user_id", "'Pirate' AS experience_level", "true AS is_active"
+    versions = spark.range(50, numPartitions=1).selectExpr(*values, *(f"NULL AS {name}" for name in names))
+    store.commit(USER_DIM.replace(versions), FOUND_FACT.replace(some_facts(spark, 0, 500)), check=False)
+    by_user.publish_by_user(store, catalog := open_catalog(store), buckets=2)
+    return catalog
+
+
+def assert_published(store: Store, catalog: Catalog) -> None:
+    joined = catalog.spark.newSession().table(catalog.name_of(by_user.JOINED))
+    assert_rows(joined.select(*FOUND_FACT.schema.names), rows_of(store.read(FOUND_FACT)))
+
+
+def test_changed_facts_are_published_as_layers_over_untouched_files(spark, as_if_large, store, layered, capsys):
+    first_files = set(layered.read(by_user.LAYERS).inputFiles())
+    redated, reassigned = some_facts(spark, 0, 5, date=20200202), some_facts(spark, 300, 305, user="7")
+    store.commit(FOUND_FACT.upsert(redated.union(reassigned), removed=some_facts(spark, 10, 20)), check=False)
+    by_user.publish_by_user(store, layered, buckets=2)
+    assert_published(store, layered)
+    assert layered.read(by_user.LAYERS).filter("layer > 0").count() == 2 * 10 + 10
+
+    # Removed facts return, redated ones go back or go altogether, and another user becomes busy.
+    store.commit(FOUND_FACT.upsert(some_facts(spark, 3, 15), removed=some_facts(spark, 0, 2)), check=False)
+    store.commit(FOUND_FACT.append(some_facts(spark, 500, 600, user="7")), check=False)
+    (later := after_a_restart(layered)).attach()
+    by_user.publish_by_user(store, later, buckets=2)
+    assert_published(store, later)
+    assert first_files < set(later.read(by_user.LAYERS).inputFiles())
+
+    later.read(by_user.JOINED).filter("date_key = 20200202").explain("formatted")
+    assert "Exchange" not in (plan := capsys.readouterr().out) and "EqualTo(date_key,20200202)" in plan
+
+
+def test_layers_become_one_after_a_stopped_switch_or_a_compaction(spark, store, layered, monkeypatch):
+    def assert_one_layer() -> None:
+        by_user.publish_by_user(store, layered, buckets=2)
+        assert_published(store, layered)
+        assert layered.read(by_user.LAYERS).count() == store.read(FOUND_FACT).count()
+
+    store.commit(FOUND_FACT.upsert(some_facts(spark, 0, 5)), check=False)
+    with monkeypatch.context() as patched:
+        patched.setattr(layered, "_prepare", lambda table: Catalog._prepare(layered, table)[:-1])
+        by_user.publish_by_user(store, layered, buckets=2)
+    assert_one_layer()
+
+    store.commit(FOUND_FACT.upsert(some_facts(spark, 5, 9), removed=some_facts(spark, 0, 2)), check=False)
+    by_user.publish_by_user(store, layered, buckets=2)
+    store.compact(FOUND_FACT)
+    assert_one_layer()

@@ -55,6 +55,7 @@ STATEMENTS = {
     warehouse.double_logged_visits: warehouse_sql.SURPLUS_LOGS,
     published.warehouse_sql_questions: published_sql.ALL_ANSWERS,
     published.finds_by_home: published_sql.FINDS_BY_HOME,
+    published.finds_by_home_refresh: published_sql.FINDS_BY_HOME,
     published.find_rate_by_experience: published_sql.FIND_RATE_BY_EXPERIENCE,
     increments.log_archive_load: increments_sql.ARCHIVED_DAYS,
     increments.archived_fact_increment: warehouse_sql.FACT_CHANGES,

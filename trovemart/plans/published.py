@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trovemart.reports import homes
 from trovemart.sources.catalog import Catalog
 from trovemart.sources.operational import Sources
+from trovemart.sources.rain_providers import web_service
 from trovemart.sources.store import Store
 from trovemart.warehouse.build import build_warehouse
 from trovemart.warehouse.by_user import publish_by_user
 from trovemart.warehouse.publish import ask_all_questions, open_catalog, publish_star
+from trovemart.warehouse.refresh import refresh_warehouse
+from trovemart.warehouse.tables import RECEIVED_THROUGH
 
 
 def warehouse_sql_questions(
@@ -34,6 +37,28 @@ def finds_by_home(
     return homes.finds_by_home(catalog)
 
 
+def finds_by_home_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    database: str | None = None,
+    buckets: int = 0,
+    first_load_before: str = "2021-12-01",
+    weather_url: str | None = None,
+) -> DataFrame:
+    """Refresh the warehouse, add only the changed facts to the bucketed tables, and compare hunters by home again.
+
+    An empty store first gets, and publishes, the warehouse of the logs that arrived before ``first_load_before``.
+    """
+    sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
+    first_load = sources if store.note(RECEIVED_THROUGH) else sources.received_before(first_load_before)
+    build_warehouse(first_load, store, web_service(weather_url))
+    publish_by_user(store, catalog := open_catalog(store, database), buckets)
+    refresh_warehouse(sources, store, web_service(weather_url))
+    publish_by_user(store, catalog, buckets)
+    return homes.finds_by_home(catalog)
+
+
 def find_rate_by_experience(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, database: str | None = None, buckets: int = 0
 ) -> DataFrame:

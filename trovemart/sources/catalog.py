@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -34,7 +34,8 @@ _RECORDS = "_records"
 class Publication:
     """The rows that a table is to hold. ``origin`` lists what they follow from, such as folders that never change.
 
-    A table is either partitioned by one whole-number column without nulls, or hashed into ``buckets``, or neither.
+    A table may be partitioned by one whole-number column without nulls, and may be hashed into ``buckets``. The
+    partitions that ``rows`` lack are dropped, unless it ``keeps_other_partitions``.
     """
 
     name: str
@@ -44,14 +45,17 @@ class Publication:
     bucket_by: tuple[str, ...] = ()
     buckets: int = 0
     sort_by: tuple[str, ...] = ()
+    keeps_other_partitions: bool = False
 
     def definition(self) -> str:
         """The columns and layout, as ``CREATE TABLE`` takes them."""
-        columns = f"({', '.join(f'`{name}` {kind}' for name, kind in self.rows.dtypes)}) USING parquet"
+        clauses = [f"({', '.join(f'`{name}` {kind}' for name, kind in self.rows.dtypes)}) USING parquet"]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({self.partition_by})")
         if self.bucket_by:
             keys, order = ", ".join(self.bucket_by), ", ".join(self.bucket_by + self.sort_by)
-            return f"{columns} CLUSTERED BY ({keys}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
-        return f"{columns} PARTITIONED BY ({self.partition_by})" if self.partition_by else columns
+            clauses.append(f"CLUSTERED BY ({keys}) SORTED BY ({order}) INTO {self.buckets} BUCKETS")
+        return " ".join(clauses)
 
 
 class Catalog:
@@ -76,7 +80,12 @@ class Catalog:
 
     def is_current(self, table: str, origin: Sequence[object]) -> bool:
         """Whether the table was last published, to the end, from that origin."""
-        return self._properties(table).get("origin") == _digest(origin)
+        return self.published_from(table, [origin]) is not None
+
+    def published_from(self, table: str, origins: Iterable[Sequence[object]]) -> Sequence[object] | None:
+        """Which of some origins, if any, the table was last published from, to the end."""
+        digest = self._properties(table).get("origin")
+        return next((origin for origin in origins if _digest([self.folder, *origin]) == digest), None)
 
     def attach(self) -> None:
         """Create those of the recorded tables that are absent, unless their files are gone. No row is read."""
@@ -141,9 +150,12 @@ class Catalog:
         name, known, definition = self.name_of(table.name), self._properties(table.name), table.definition()
         if not known and self.has(table.name):
             raise ValueError(f"{name} exists already and was not published by this library.")
-        marks, statements = {"definition": _digest([definition, self.folder]), "origin": _digest(table.origin)}, []
+        marks = {"definition": _digest([definition, self.folder]), "origin": _digest([self.folder, *table.origin])}
+        statements = []
         if marks.items() <= known.items():
             return statements
+        if table.keeps_other_partitions and known.get("definition") != marks["definition"]:
+            raise ValueError(f"{name} has no partitions of this definition to keep.")
         if known and known["definition"] != marks["definition"]:
             # The table is external, so dropping it leaves its files.
             known, statements = {}, [f"DROP TABLE {name}"]
@@ -154,16 +166,23 @@ class Catalog:
         return statements + _switching(name, definition, folder, switch, marks | parts)
 
     def _write(self, table: Publication, folder: str) -> tuple[list[str], dict[str, str]]:
+        self._save(table, table.rows, folder)
+        return [f"SET LOCATION {_quoted(folder)}"], {"edition": f"@{folder.rpartition('/')[2]}"}
+
+    def _save(self, table: Publication, rows: DataFrame, folder: str) -> None:
+        column = table.partition_by
         if table.bucket_by:
             # Spark writes buckets only as a table of their own.
             draft = self.name_of(f"draft_{uuid.uuid4().hex}")
-            writer = table.rows.repartition(table.buckets, *table.bucket_by).write
+            writer = rows.repartition(table.buckets, *table.bucket_by).write
             writer = writer.bucketBy(table.buckets, *table.bucket_by).sortBy(*table.bucket_by, *table.sort_by)
-            writer.saveAsTable(draft, "parquet", path=folder)
+            writer.saveAsTable(draft, "parquet", partitionBy=column, path=folder)
             self.spark.sql(f"DROP TABLE {draft}")
+        elif column:
+            ordered = rows.hint("rebalance", column).sortWithinPartitions(column, *table.sort_by)
+            ordered.write.partitionBy(column).parquet(folder)
         else:
-            table.rows.write.parquet(folder)
-        return [f"SET LOCATION {_quoted(folder)}"], {"edition": f"@{folder.rpartition('/')[2]}"}
+            rows.write.parquet(folder)
 
     def _write_partitions(
         self, table: Publication, folder: str, known: Mapping[str, str]
@@ -174,12 +193,12 @@ class Catalog:
         stored = {int(key.removeprefix(_PARTITION)): mark for key, mark in known.items() if key.startswith(_PARTITION)}
         changed = [value for value in present if not stored.get(value, "").startswith(f"{present[value]}@")]
 
-        rows = table.rows.filter(F.col(column).isin(changed)).hint("rebalance", column)
-        rows.sortWithinPartitions(column, *table.sort_by).write.partitionBy(column).parquet(folder)
+        self._save(table, table.rows.filter(F.col(column).isin(changed)), folder)
+        gone = set() if table.keeps_other_partitions else stored.keys() - present
         switch, moved = _adding(column, dict.fromkeys(changed, folder)), stored.keys() & changed
         switch += [f"PARTITION ({column} = {value}) SET {_place(folder, column, value)}" for value in moved]
-        switch += [f"DROP IF EXISTS PARTITION ({column} = {value})" for value in stored.keys() - present]
-        marks = dict.fromkeys(stored.keys() - present, "") | {value: f"{present[value]}@{edition}" for value in changed}
+        switch += [f"DROP IF EXISTS PARTITION ({column} = {value})" for value in gone]
+        marks = dict.fromkeys(gone, "") | {value: f"{present[value]}@{edition}" for value in changed}
         return switch, {f"{_PARTITION}{value}": mark for value, mark in marks.items()}
 
 

@@ -2,6 +2,10 @@
 
 Buckets by user alone would put all facts of a shared account into one task. So a busy user gets several *slots*. Each
 fact falls into one of them, the user's few versions are repeated in all, and buckets go by user and slot.
+
+Late finds change facts of every month and bucket, so publishing again replaces no file. It adds a *layer* in the same
+buckets, which marks the changed facts' old rows as removed and holds their new ones. A reader takes each fact from its
+highest layer, during the sort that the join needs anyway. When the store compacts the facts, the layers become one.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trovemart.operators.sizes import input_bytes
+from trovemart.operators.sizes import broadcast_if_small, input_bytes
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.catalog import Catalog, Publication
 from trovemart.sources.scratch import materialize
@@ -17,32 +21,42 @@ from trovemart.sources.store import Store
 from trovemart.warehouse.tables import FOUND_FACT, USER_DIM
 
 FACTS, VERSIONS, BUSY_USERS, JOINED = "facts_by_user", "versions_by_user", "busy_users", "facts_with_users"
+LAYERS = "fact_layers"
 BUCKET_KEY = ("user_id", "slot")
+# The date is among a fact's keys so that a filter on it reaches the files.
+_FACT_ORDER = ("date_key", "fact_key")
 BUCKET_BYTES, MIN_BUCKETS = 512 << 20, 8
 # Slots fall into buckets by hash, so they must be small for the buckets to come out even.
 SLOTS_PER_BUCKET = 16
 
 
 def publish_by_user(store: Store, catalog: Catalog, buckets: int | None = None) -> None:
-    """Publish both bucketed tables, and as ``facts_with_users`` their join. Buckets double as the facts grow."""
-    facts, versions = store.read(FOUND_FACT), store.read(USER_DIM)
+    """Publish both bucketed tables, the current facts as ``facts_by_user``, and the join as ``facts_with_users``.
+
+    Of the facts, only those that have changed since the last publication are written. Buckets double as the facts grow.
+    """
+    facts, versions, folders = store.read(FOUND_FACT), store.read(USER_DIM), store.folders(FOUND_FACT)
     buckets = buckets or _bucket_count(facts)
-    origin = [*store.folders(FOUND_FACT), *store.folders(USER_DIM), buckets]
-    if not catalog.is_current(FACTS, origin):
+    fact_origin, origin = [buckets, *folders], [buckets, *folders, *store.folders(USER_DIM)]
+    published = catalog.published_from(LAYERS, ([buckets, *folders[: last + 1]] for last in range(len(folders))))
+    if published != fact_origin or not catalog.is_current(BUSY_USERS, origin):
         busy = _busy_users(facts, catalog, buckets)
         every_slot = F.expr("explode(sequence(0, nvl(slots, 1) - 1))")
         repeated = lookup_join(versions, busy, "user_id", "left").withColumn("slot", every_slot).drop("slots")
-        layout = {"origin": origin, "bucket_by": BUCKET_KEY, "buckets": buckets}
-        catalog.publish(
-            Publication(VERSIONS, repeated, **layout),
-            Publication(BUSY_USERS, busy, origin),
-            Publication(FACTS, _in_slots(facts, busy), **layout, sort_by=("date_key",)),
-        )
+        layout = {"bucket_by": BUCKET_KEY, "buckets": buckets}
+        tables = [Publication(VERSIONS, repeated, origin, **layout), Publication(BUSY_USERS, busy, origin)]
+        if published != fact_origin:
+            rows, layer = _in_slots(facts, busy).withColumn("is_removed", F.lit(False)), 0
+            if published:
+                rows, layer = _changes(rows, catalog, fact_origin[len(published) :]), len(folders)
+            layout |= {"sort_by": _FACT_ORDER, "keeps_other_partitions": bool(published)}
+            tables.append(Publication(LAYERS, rows.withColumn("layer", F.lit(layer)), fact_origin, "layer", **layout))
+        catalog.publish(*tables)
     own = ", ".join(f"v.{name}" for name in versions.columns if name not in facts.columns)
     # Spark would shuffle by a plain equality of the keys too, so they are compared by their difference.
     same_version = "f.user_id = v.user_id AND f.slot = v.slot AND f.user_key - v.user_key = 0"
-    tables = f"{catalog.name_of(FACTS)} f JOIN {catalog.name_of(VERSIONS)} v"
-    catalog.define_views({JOINED: f"SELECT f.*, {own} FROM {tables} ON {same_version}"})
+    joined = f"SELECT f.*, {own} FROM {catalog.name_of(FACTS)} f JOIN {catalog.name_of(VERSIONS)} v ON {same_version}"
+    catalog.define_views({FACTS: _current_facts(catalog), JOINED: joined})
 
 
 def with_version_at(catalog: Catalog, rows: DataFrame, time: str) -> DataFrame:
@@ -52,6 +66,20 @@ def with_version_at(catalog: Catalog, rows: DataFrame, time: str) -> DataFrame:
     return joined.filter(f"valid_from <= {time} AND (end_date IS NULL OR {time} < end_date)")
 
 
+def _changes(rows: DataFrame, catalog: Catalog, new_folders: list[str]) -> DataFrame:
+    """For the logs that some folders of the fact table mention, their present ``rows`` and their published ones."""
+    logs = catalog.spark.read.schema("log_id binary").option("recursiveFileLookup", "true").parquet(*new_folders)
+    logs = broadcast_if_small(materialize(logs.distinct()))
+    old = catalog.read(LAYERS).filter("NOT is_removed").drop("layer").withColumn("is_removed", F.lit(True))
+    return materialize(rows.unionByName(old).join(logs, "log_id", "left_semi").select(*rows.columns))
+
+
+def _current_facts(catalog: Catalog) -> str:
+    newest = f"PARTITION BY {', '.join(BUCKET_KEY + _FACT_ORDER)} ORDER BY layer DESC, is_removed"
+    ranked = f"SELECT *, row_number() OVER ({newest}) AS depth FROM {catalog.name_of(LAYERS)}"
+    return f"SELECT {', '.join(FOUND_FACT.schema.names)}, slot FROM ({ranked}) WHERE depth = 1 AND NOT is_removed"
+
+
 def _bucket_count(facts: DataFrame) -> int:
     most = int(facts.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     return min(max(1 << ((input_bytes(facts) or 0) // BUCKET_BYTES).bit_length(), MIN_BUCKETS), most)
