@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
 
 from tests.llm.support import ODD_ROWS, write_corpus
 from tests.support.compare import assert_rows, rows_of
+from tests.support.work import work_done
 from trovemart.llm import queries
-from trovemart.llm.merkle import Manifest, Node, missing_documents, verify_documents, write_manifest
+from trovemart.llm.merkle import Manifest, Node, compare_manifests, missing_documents, verify_documents, write_manifest
 from trovemart.operators.frames import small_table
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -108,6 +111,27 @@ def test_added_and_removed_rows_are_noticed(spark, tmp_path):
     assert_rows(verdicts, [(ROWS[0][0], [], True), (ROWS[1][0], None, False)])
     assert missing_documents(manifest, only).isEmpty()
     assert_rows(missing_documents(manifest, stranger), [(*ROWS[0][:2], manifest.root)])
+    emptied = replace(manifest, leaves=manifest.leaves.limit(0), blocks=manifest.blocks.limit(0), root=None)
+    assert_rows(compare_manifests(manifest, emptied), [(*ROWS[0][:2], manifest.root, -1)])
+
+
+def test_two_manifests_give_the_difference_of_their_tables_from_the_blocks_that_changed(spark, tmp_path):
+    steady = [(number, "steady", "en", 4, "same") for number in range(5_000)]
+    copy, nameless = (7, "web", "en", 4, "copy"), (None,) * 5
+    before = [*ROWS, *steady, *[copy] * 162]
+    after = [*ROWS[3:], *steady[:9], (9, "steady", "en", 4, None), *steady[10:], *[copy] * 243, nameless]
+    old, new = (
+        write_manifest(small_table(spark, rows, SCHEMA), str(tmp_path / name), block_nodes=81)
+        for name, rows in (("old", before), ("new", after))
+    )
+    (gained := Counter(after)).subtract(before)
+    with work_done(spark) as work:
+        found = queries.manifest_comparison(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+        assert_rows(found, [(*row[:2], plain_leaf(row), count) for row, count in gained.items() if count])
+    assert work.rows_shuffled < len(steady) / 5
+    assert rows_of(compare_manifests(new, new)) == []
+    with pytest.raises(ValueError, match="different columns"):
+        compare_manifests(old, replace(new, columns=["text"]))
 
 
 def test_an_empty_table_has_no_root(spark, tmp_path):

@@ -82,6 +82,21 @@ def test_the_html_of_revisits_is_restored(spark, tmp_path):
         warc.write_warc(small_table(spark, rows, SCHEMA), str(tmp_path / "out"))
 
 
+def test_an_index_fetches_pages_without_opening_other_archives(spark, tmp_path):
+    rows = [(1, "https://a.example/", "same"), (2, "https://a.example/x", "not asked for")]
+    rows += [(page_id, f"https://b.example/{page_id}", html) for page_id, html in enumerate(["same"] * 3 + QUOTING, 3)]
+    archives, index = tmp_path / "archives", str(tmp_path / "index")
+    warc.write_warc(small_table(spark, [rows[0], *rows[2:]], SCHEMA), str(archives / "wanted"))
+    warc.write_warc(small_table(spark, rows[1:2], SCHEMA), str(archives / "other"))
+    queries.archive_index(spark, str(archives)).write.parquet(index)
+    (other,) = (archives / "other").glob("*.warc.gz")
+    other.write_bytes(b"damaged since")
+    assert_rows(queries.archive_lookup(spark, index, "https://b.example/"), rows[2:])
+
+    orphan = spark.sql("SELECT 9L page_id, 'about:blank' url, string(NULL) file, 0L offset, 0L stored_bytes, 1 payload")
+    assert_rows(warc.fetch_pages(orphan), [(9, "about:blank", None)])
+
+
 @pytest.mark.parametrize("split_bytes", [37, 500, 1 << 20])
 def test_records_inside_payloads_are_rejected(spark, tmp_path, split_bytes):
     def stored(content: bytes) -> bytes:

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import column
 from tests.support.compare import rows_of
 from trovemart.llm import queries, spectrum
-from trovemart.llm.whitening import fit_whitening, whiten
+from trovemart.llm.whitening import Whitening, fit_whitening, whiten
 from trovemart.operators.frames import small_table
 
 
@@ -98,6 +98,24 @@ def test_copies_count_once_and_unusable_vectors_go(spark, offset, spread):
     assert_equal_up_to_sign(np.array([row[2] for row in rows]), whitened)
 
 
+def test_a_stored_fit_whitens_in_a_later_run(spark, sample_dir, tmp_path):
+    embeddings, path = column(sample_dir, "embeddings", "embedding"), str(tmp_path / "axes.json")
+    _, deviations, expected, explained = plain_whitening([embeddings[vec_id] for vec_id in sorted(embeddings)], 2)
+    np.testing.assert_allclose(rows_of(queries.whitening_model(spark, sample_dir, path, 2)), [*enumerate(explained, 1)])
+    _, whitened, found = zip(*sorted(rows_of(queries.whitened_by_model(spark, sample_dir, path))))
+    assert list(found) == deviations
+    assert_equal_up_to_sign(np.array(whitened), expected)
+
+
+def test_a_stored_fit_keeps_huge_sums_exact_and_is_never_overwritten(spark, tmp_path):
+    sums, path = np.array([2**90 + 1, -3], object), str(tmp_path / "axes.json")
+    Whitening(256, 1, sums, np.zeros((0, 2)), np.zeros(0), np.zeros(0)).save(spark, path)
+    stored = Whitening.open(spark, path)
+    assert stored.sums.tolist() == sums.tolist() and stored.components.shape == (0, 2)
+    with pytest.raises(FileExistsError):
+        stored.save(spark, path)
+
+
 def test_equal_variances_get_orthogonal_axes(spark):
     model = fit_whitening(vectors_of(spark, np.vstack([np.eye(6), -np.eye(6)]).tolist()), 6)
     assert np.allclose(model.explained, 1 / 6) and model.identity_error < 1e-12

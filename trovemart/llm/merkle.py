@@ -157,6 +157,37 @@ def missing_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return lookup_join(manifest.leaves, present, "leaf", "left_anti").select("doc_id", "source", "leaf")
 
 
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """``doc_id, source, leaf`` of the rows in which two datasets differ, and how many copies of each were ``gained``.
+
+    A removed row has a negative number, and a changed row is one lost and one gained. No text is read. Equal roots
+    settle it at once, and otherwise only the leaves of blocks whose tops differ are shuffled.
+    """
+    if list(old.columns) != list(new.columns):
+        raise ValueError("Manifests over different columns have no leaf in common.")
+
+    def balance(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+        signed = before.selectExpr(*keys, "-1 AS gained").union(after.selectExpr(*keys, "1 AS gained"))
+        return signed.groupBy(*keys).agg(F.sum("gained").alias("gained")).filter("gained != 0")
+
+    def leaves_under(manifest: Manifest, tops: DataFrame) -> DataFrame:
+        blocks = materialize(lookup_join(_block_tops(manifest), tops, "top", "left_semi").select("block"))
+        return lookup_join(manifest.leaves, blocks, "block", "left_semi")
+
+    if old.root == new.root:
+        before = after = old.leaves.filter("false")
+    else:
+        tops = materialize(balance(_block_tops(old), _block_tops(new), "top").select("top"))
+        before, after = leaves_under(old, tops), leaves_under(new, tops)
+    return balance(before, after, "doc_id", "source", "leaf")
+
+
+def _block_tops(manifest: Manifest) -> DataFrame:
+    """``block, top``. A top is a child of the last node on its block's spine, and without a spine it is the root."""
+    parents = manifest.blocks.selectExpr("block", "subroot", "try_element_at(spine, -1) AS parent")
+    return parents.selectExpr("block", "nvl(parent.children[parent.turn], subroot) AS top")
+
+
 def _ranked_leaves(docs: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
     """Each leaf's ``position`` among all and ``place`` among the ``n_nodes`` of its ``tree``; and how many trees."""
     leaf, order = leaf_digest(columns).alias("leaf"), ["source", "doc_id", "leaf"]

@@ -12,8 +12,8 @@ from trovemart.llm.near_duplicates import group_near_duplicates
 from trovemart.llm.repeats import MIN_WORDS, remove_repeats
 from trovemart.llm.sharding import assign_shards
 from trovemart.llm.token_files import read_token_files, write_token_files
-from trovemart.llm.whitening import fit_whitening, whiten
-from trovemart.operators.frames import union_all
+from trovemart.llm.whitening import Whitening, fit_whitening, whiten
+from trovemart.operators.frames import small_table, union_all
 from trovemart.operators.sizes import spread
 from trovemart.sources.scratch import materialize, new_folder
 
@@ -116,6 +116,11 @@ def manifest_verification(spark: SparkSession, sf_dir: str, manifest_dir: str) -
     return merkle.verify_documents(merkle.Manifest.open(spark, manifest_dir), read_table(spark, sf_dir, "documents"))
 
 
+def manifest_comparison(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """List the rows that a dataset has gained and lost between two stored manifests, without reading a text."""
+    return merkle.compare_manifests(merkle.Manifest.open(spark, old_dir), merkle.Manifest.open(spark, new_dir))
+
+
 def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 4) -> DataFrame:
     """Whiten all embeddings, with a row for each vector and leading component.
 
@@ -136,6 +141,19 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 4)
     )
 
 
+def whitening_model(spark: SparkSession, sf_dir: str, model_file: str, n_components: int = 4) -> DataFrame:
+    """Fit a whitening to all embeddings and store it, and report each component's share of the variance."""
+    model = fit_whitening(read_table(spark, sf_dir, "embeddings"), n_components)
+    model.save(spark, model_file)
+    return small_table(spark, enumerate(model.explained.tolist(), 1), "component int, explained double")
+
+
+def whitened_by_model(spark: SparkSession, sf_dir: str, model_file: str) -> DataFrame:
+    """Whiten all embeddings along stored axes, so that they can be compared with those of earlier runs."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return whiten(vectors, Whitening.open(spark, model_file)).drop("embedding")
+
+
 def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC archives that hold each payload once, and report every record as it reads back."""
     output_dir = output_dir or new_folder(spark, "archives")
@@ -144,6 +162,16 @@ def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = No
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def archive_index(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List where each page of some WARC archives has its payload, in order of URL so that a lookup skips most rows."""
+    return warc.index_pages(spark, archive_dir).orderBy("url", "page_id")
+
+
+def archive_lookup(spark: SparkSession, index_dir: str, url_prefix: str) -> DataFrame:
+    """Fetch the archived pages whose URL has a given start through a stored index, without scanning the archives."""
+    return warc.fetch_pages(spark.read.parquet(index_dir).filter(F.col("url").startswith(url_prefix)))
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 

@@ -26,6 +26,7 @@ from trovemart.llm.warc_format import Split, decode_record, digest_of, encode_re
 from trovemart.operators.frames import top_per_group
 from trovemart.operators.keys import with_unique_number
 from trovemart.operators.skew import lookup_join
+from trovemart.session import shuffle_partitions
 from trovemart.sources import filesystem
 from trovemart.sources.scratch import materialize, scratch_scope
 from trovemart.sources.shipping import ship_library
@@ -110,7 +111,34 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload_byte
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """``page_id, url, html`` of all pages in the archives, with the HTML of revisits restored."""
-    pages = resolve_revisits(read_warc(spark, path), ["payload"])
+    return _with_html(resolve_revisits(read_warc(spark, path), ["payload"]))
+
+
+def index_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Every page in the archives with the verified ``file, offset, stored_bytes`` of the record that has its payload.
+
+    For a revisit, that is its response. Store the index to have :func:`fetch_pages` read a few pages without a scan.
+    """
+    return resolve_revisits(read_warc(spark, path), ["payload_digest", "file", "offset", "stored_bytes"])
+
+
+def fetch_pages(entries: DataFrame) -> DataFrame:
+    """``page_id, url, html`` for each of some rows of an index, reading only the ranges in which their records lie.
+
+    A record is read once however many entries name it. A revisit whose response is missing has null HTML, and further
+    columns are ignored.
+    """
+    places = entries.filter("file IS NOT NULL").selectExpr("file", "offset", "offset + stored_bytes AS successor")
+    chain = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("offset", "successor"))
+    ranges = places.groupBy("file", F.expr(f"offset div {SPLIT_BYTES} AS split")).agg(*chain)
+    # These rows are tiny but each stands for a read, so Spark must not gather them into few tasks.
+    ranges = ranges.repartition(shuffle_partitions(entries.sparkSession), "file", "split").drop("split")
+    payloads = materialize(flat_map(ranges, _read_split, _RECORD).select("file", "offset", "payload"))
+    named = entries.select("page_id", "url", "file", "offset")
+    return _with_html(lookup_join(named, payloads, ["file", "offset"], "left"))
+
+
+def _with_html(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
 
 

@@ -8,6 +8,7 @@ Only that matrix, whose size is set by the dimension, leaves the executors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,10 +16,11 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trovemart.llm.spectrum import leading_eigenpairs
+from trovemart.sources import filesystem
 from trovemart.sources.scratch import materialize, release
 from trovemart.sources.shipping import ship_library
 
@@ -47,6 +49,18 @@ class Whitening:
     explained: np.ndarray
     identity_error: float = 0.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit, without rounding, in the new file ``path``, so that later vectors get the same axes."""
+        filesystem.create_text(spark, path, json.dumps(vars(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Whitening:
+        """The fit that :meth:`save` has stored."""
+        stored = cls(**json.loads(filesystem.read_text(spark, path)))
+        sums, variances = np.array(stored.sums, object), np.array(stored.variances)
+        axes = np.reshape(stored.components, (len(variances), len(sums)))
+        return replace(stored, sums=sums, components=axes, variances=variances, explained=np.array(stored.explained))
+
 
 def fit_whitening(vectors: DataFrame, n_components: int, column: str = "embedding", scale: int = SCALE) -> Whitening:
     """Fit up to ``n_components`` axes, in order of falling variance, to all usable vectors in ``column``.
