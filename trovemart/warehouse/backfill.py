@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trovemart.functions.calendar import hour_floor
 from trovemart.functions.classes import weather_key
+from trovemart.operators.differences import written_rows
+from trovemart.operators.keys import assign_key_range
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
-from trovemart.sources.store import Store
+from trovemart.sources.store import Change, Store
 from trovemart.warehouse.answers import answer_changes
 from trovemart.warehouse.logs import found_logs, logs_with_treasure
 from trovemart.warehouse.readings import PLACE, all_readings
 from trovemart.warehouse.tables import FOUND_FACT, WEATHER_CORRECTIONS, WEATHER_EXTENDED, WEATHER_HISTORY
-from trovemart.warehouse.weather import weather_change, with_rain
+from trovemart.warehouse.weather import weather_differences, with_rain
 
 
 def backfill_weather(sources: Sources, store: Store) -> DataFrame:
@@ -22,21 +25,35 @@ def backfill_weather(sources: Sources, store: Store) -> DataFrame:
 
     The result has ``log_id, amount_of_rain, weather_key`` of every fact, and whether a backfill has ``changed`` it.
     """
-    responses = sources.rain_response
-    readings = lookup_join(all_readings(responses), sources.city.select("city_id", *PLACE), PLACE, census=responses)
-    extension = weather_change(store, readings.select("city_id", "log_time", "amount_of_rain"), is_complete=False)
+    extension = store.staged(_extension(sources, store))
 
     # A fact holds neither its city nor its hour, so those come from its log.
-    places = materialize(logs_with_treasure(found_logs(sources.treasure_log), sources, "city_id", "log_time"))
+    finds = found_logs(sources.treasure_log).withColumn("log_time", hour_floor(F.col("log_time")))
+    places = materialize(logs_with_treasure(finds, sources, "city_id", "log_time"))
+    amounts = materialize(with_rain(places, store.preview(extension)).select("log_id", "amount_of_rain"))
     facts = store.read(FOUND_FACT).withColumnRenamed("weather_key", "old_weather_key")
-    measured = facts.join(with_rain(places, store.preview(extension)), "log_id")
+    measured = facts.join(amounts, "log_id")
     classified = measured.withColumn("weather_key", weather_key(F.col("amount_of_rain")))
     corrected = materialize(classified.filter("weather_key != old_weather_key"))
     first_corrections = WEATHER_CORRECTIONS.append(store.unseen(WEATHER_CORRECTIONS, corrected))
     answers = answer_changes(store, corrected, corrected.withColumn("weather_key", F.col("old_weather_key")))
     store.commit(extension, FOUND_FACT.upsert(corrected), first_corrections, *answers, notes={WEATHER_EXTENDED: True})
 
-    amounts = with_rain(places, store.read(WEATHER_HISTORY), "inner")
     facts = store.read(FOUND_FACT).join(store.read(WEATHER_CORRECTIONS), "log_id", "left")
     changed = "nvl(weather_key != old_weather_key, false) AS changed"
-    return facts.join(amounts, "log_id", "left").selectExpr("log_id", "amount_of_rain", "weather_key", changed)
+    known = amounts.filter("amount_of_rain IS NOT NULL")
+    return facts.join(known, "log_id", "left").selectExpr("log_id", "amount_of_rain", "weather_key", changed)
+
+
+def _extension(sources: Sources, store: Store) -> Change:
+    """The new and revised readings. Whole series meet their cities, and only cities with weather are compared."""
+    stored = store.read(WEATHER_HISTORY).selectExpr("city_id", "true AS has_weather").distinct()
+    cities = sources.city.select("city_id", *PLACE).join(stored, "city_id", "left")
+    series = materialize(lookup_join(sources.rain_response, cities, PLACE).drop(*PLACE))
+    unseen, offered = (
+        all_readings(series.filter(condition), ["city_id"]).select("city_id", "log_time", "amount_of_rain")
+        for condition in ("has_weather IS NULL", "has_weather")
+    )
+    added, last_id = assign_key_range(unseen, "id", store.highest(WEATHER_HISTORY, "id"))
+    changes = weather_differences(store, offered, is_complete=False, last_id=last_id)
+    return WEATHER_HISTORY.upsert(added.unionByName(written_rows(changes)))
