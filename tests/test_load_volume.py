@@ -4,17 +4,35 @@ from __future__ import annotations
 
 from datetime import UTC, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from tests.support.compare import assert_rows
-from tests.support.tables import day, hex_id, ident, village, write_sources
+from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.tables import day, hex_id, ident, log, village, write_sources
 from tests.support.work import work_done
+from trovemart.functions.text import readable_ids
 from trovemart.operators import constraints, screens
 from trovemart.operators.frames import small_table
-from trovemart.plans import warehouse
+from trovemart.plans import warehouse, warehouse_sql
+from trovemart.sources.operational import Sources
 from trovemart.sources.store import Store
-from trovemart.warehouse import tables
+from trovemart.warehouse import quality, refresh, tables
+from trovemart.warehouse.archive import LogArchive
+
+FINDS = 6_000
+
+
+def busy_village() -> dict[str, list[tuple]]:
+    """Five hunters who take turns to make a find every few minutes, from day 1 to day 11."""
+    logs = [log(number, day(1 + 10 * number / FINDS), hunter=number % 5) for number in range(FINDS)]
+    return village(user_table=[(ident(number), None, None, ident(1)) for number in range(5)], treasure_log=logs)
+
+
+def assert_as_if_built(store: Store, source_dir: str) -> None:
+    facts = readable_ids(store.read(tables.FOUND_FACT).drop("fact_key", "user_key"))
+    assert_matches_sql(facts, source_dir, warehouse_sql.FOUND_FACTS)
+    assert_matches_sql(readable_ids(store.read(tables.FOUND_FACT_REJECTS)), source_dir, warehouse_sql.REJECTED_FINDS)
 
 
 @pytest.mark.parametrize("words", [4, screens.SCREEN_WORDS])
@@ -51,3 +69,30 @@ def test_a_backfill_shuffles_days_and_not_single_readings(spark, tmp_path, store
     stored = Store(spark, store.root).read(tables.WEATHER_HISTORY)
     assert_rows(stored.groupBy("city_id").count(), [(ident(1), hours), (ident(2), hours)])
     assert_rows(stored.selectExpr("count(DISTINCT id)", "min(id)", "max(id)"), [(2 * hours, 1, 2 * hours)])
+
+
+def test_withdrawing_a_few_logs_does_not_move_all_others_again(spark, tmp_path, store, configure):
+    world, archive = busy_village(), LogArchive(store)
+    logs = world["treasure_log"]
+    # One double brings a promotion forward, and the other is the newest log of all.
+    doubles = [(ident(FINDS), *logs[5][1:]), (ident(FINDS + 1), *logs[3_001][1:-1], day(20))]
+    sources = Sources.parquet(spark, write_sources(tmp_path / "all", **world | {"treasure_log": logs + doubles}))
+    refresh.refresh_warehouse(sources, store)
+    archive.deliver(sources.treasure_log)
+    earlier = Store(spark, store.root)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with work_done(spark) as work:
+        archive.withdraw(quality.surplus_logs(archive.read()))
+    assert work.rows_shuffled < 1.1 * FINDS
+    with patch.object(refresh, "resolve_finds", wraps=refresh.resolve_finds) as resolve:
+        refresh.refresh_warehouse(archive.as_source(sources), store)
+    assert_rows(resolve.call_args.args[0].select("hunter_id").distinct(), [(ident(0),)])
+    assert_rows(archive.read().drop("load_no", "received_date"), logs)
+    assert_as_if_built(store, write_sources(tmp_path / "clean", **world))
+
+    actions = {FINDS: "delete", FINDS + 1: "delete", 10: "insert", 15: "delete", 45: "insert", 50: "delete"}
+    with work_done(spark) as work:
+        changes = refresh.fact_changes_since(store, earlier).select("log_id", "action")
+        assert_rows(changes, [(ident(number), action) for number, action in actions.items()])
+    assert work.rows_shuffled < FINDS / 10

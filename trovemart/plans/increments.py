@@ -65,7 +65,7 @@ def double_log_withdrawal(
     build_warehouse(archive.as_source(sources) if archive.deliveries else sources, store, provider)
     if not archive.deliveries:
         archive.deliver(sources.treasure_log)
-    inflated = store.read(tables.FOUND_FACT)
+    inflated = store.snapshot()
     archive.withdraw(quality.surplus_logs(archive.read()))
     refresh.refresh_warehouse(archive.as_source(sources), store, provider)
     return readable_ids(refresh.fact_changes_since(store, inflated))

@@ -16,14 +16,15 @@ from pyspark.sql.types import StructType
 from trovemart.functions.calendar import calendar_date, instant
 from trovemart.functions.classes import is_find
 from trovemart.operators.frames import no_rows
-from trovemart.operators.sizes import broadcast_if_small
+from trovemart.operators.screens import screened, sparse_join
+from trovemart.operators.sizes import fits_broadcast
 from trovemart.operators.skew import has_few_copies
 from trovemart.session import shuffle_partitions
 from trovemart.sources import filesystem
 from trovemart.sources.operational import ARRIVAL_DAY, SCHEMAS, Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Change, Store
-from trovemart.warehouse.tables import FACTS_OUTDATED, RECEIVED_THROUGH, WITHDRAWN_LOGS
+from trovemart.warehouse.tables import FACTS_OUTDATED, LOGS_REVISED, RECEIVED_THROUGH, WITHDRAWN_LOGS
 
 # The notes that hold each day's delivery folder, and the number and checksum of the latest delivery.
 ARCHIVED_DAYS, LAST_DELIVERY = "archived_days", "last_delivery"
@@ -51,23 +52,21 @@ class LogArchive:
         Repeating the last delivery changes nothing. If a later one adds, corrects or leaves out a log among those that
         the warehouse has loaded, its next refresh looks at all logs and follows suit.
         """
-        folder = f"load_no={self.deliveries + 1}/attempt={uuid.uuid4().hex[:8]}"
-        checksum, known = self._write(logs, f"{self.root}/{folder}"), self.store.note(ARCHIVED_DAYS, {})
-        written = filesystem.matches(self.store.spark, f"{self.root}/{folder}/{ARRIVAL_DAY}=*")
-        delivered = dict.fromkeys((path.rpartition("=")[2] for path in written), folder)
-        emptied = (known.keys() & set(days)) - delivered.keys()
-        if not emptied and checksum == self.store.note(LAST_DELIVERY, [0])[1:]:
-            return
-        changes, notes = self._repairs(delivered, emptied)
-        notes[ARCHIVED_DAYS] = {day: kept for day, kept in known.items() if day not in emptied} | delivered
-        self.store.commit(*changes, notes={**notes, LAST_DELIVERY: [self.deliveries + 1, *checksum]})
+        self._replace_days(_laid_out(logs), days)
 
     def withdraw(self, logs: DataFrame) -> None:
-        """Take out the logs with some ``log_id``, by delivering just their days again without them."""
-        ids = broadcast_if_small(materialize(logs.selectExpr("log_id AS id").distinct()))
-        concerned = self.read().join(ids, "id", "left_semi").select(F.col(ARRIVAL_DAY).cast("string")).distinct()
-        if days := [day for (day,) in concerned.collect()]:
-            self.deliver(self.read(days).join(ids, "id", "left_anti"), days)
+        """Take out the logs with some ``log_id``, by delivering just their days again without them.
+
+        The other logs of those days are distinct and laid out already, so they are copied from file to file.
+        """
+        ids = materialize(logs.selectExpr("log_id AS id").distinct())
+        gone = materialize(sparse_join(self.read().select("id", "hunter_id", "received_at", ARRIVAL_DAY), ids, "id"))
+        if days := [day for (day,) in gone.select(F.col(ARRIVAL_DAY).cast("string")).distinct().collect()]:
+            archived = self.read(days).drop("load_no")
+            kept = screened(archived, ids, "id", "left_anti")
+            if not fits_broadcast(ids):
+                kept = kept.unionByName(screened(archived, ids, "id").join(ids, "id", "left_anti"))
+            self._replace_days(kept, days, gone)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The logs of some days, or of all, with their day and ``load_no``. Other days are not even listed."""
@@ -84,14 +83,24 @@ class LogArchive:
         found = filesystem.matches(self.store.spark, f"{self.root}/*/*/{ARRIVAL_DAY}=*")
         return [path for path in found if "/".join(path.split("/")[-3:]) not in used]
 
+    def _replace_days(self, logs: DataFrame, days: Iterable[str], gone: DataFrame | None = None) -> None:
+        """Publish distinct, dated logs as a delivery. ``gone`` is what it leaves out, if that is all that changes."""
+        folder = f"load_no={self.deliveries + 1}/attempt={uuid.uuid4().hex[:8]}"
+        checksum, known = self._write(logs, f"{self.root}/{folder}"), self.store.note(ARCHIVED_DAYS, {})
+        written = filesystem.matches(self.store.spark, f"{self.root}/{folder}/{ARRIVAL_DAY}=*")
+        delivered = dict.fromkeys((path.rpartition("=")[2] for path in written), folder)
+        emptied = (known.keys() & set(days)) - delivered.keys()
+        if not emptied and checksum == self.store.note(LAST_DELIVERY, [0])[1:]:
+            return
+        changes, notes = self._repairs(delivered, emptied) if gone is None else (self._withdrawals(gone), {})
+        notes[ARCHIVED_DAYS] = {day: kept for day, kept in known.items() if day not in emptied} | delivered
+        self.store.commit(*changes, notes={**notes, LAST_DELIVERY: [self.deliveries + 1, *checksum]})
+
     def _write(self, logs: DataFrame, path: str) -> list[int]:
-        """Write one delivery, in ranges of day and id so that a busy day takes many tasks, and return its checksum."""
-        columns = StructType.fromDDL(SCHEMAS["treasure_log"]).names
-        dated = logs.select(*columns, calendar_date(F.col("received_at")).alias(ARRIVAL_DAY))
-        dated = dated if has_few_copies(logs) else dated.distinct()
-        once = dated.repartitionByRange(shuffle_partitions(logs.sparkSession), ARRIVAL_DAY, "id").distinct()
+        """Write one delivery and return its checksum."""
+        columns = logs.drop(ARRIVAL_DAY).columns
         observation, mixed = Observation(), F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0))
-        measured = once.observe(observation, F.count("*").alias("logs"), mixed.alias("mixed"))
+        measured = logs.observe(observation, F.count("*").alias("logs"), mixed.alias("mixed"))
         measured.write.partitionBy(ARRIVAL_DAY).parquet(path)
         return list(observation.get.values())
 
@@ -108,12 +117,17 @@ class LogArchive:
         if not self.deliveries or not past:
             return [], {}
         old, new = self.read(past), self._scan({day: delivered[day] for day in past if day in delivered})
-        gone = old.filter(F.col("received_at") <= instant(loaded)).drop("load_no").subtract(new.drop("load_no"))
-        if not (withdrawn := materialize(gone.selectExpr("id AS log_id", "hunter_id"))).isEmpty():
-            return [WITHDRAWN_LOGS.append(withdrawn)], {FACTS_OUTDATED: True}
+        if changes := self._withdrawals(old.drop("load_no").subtract(new.drop("load_no"))):
+            return changes, {FACTS_OUTDATED: True, LOGS_REVISED: True}
         slipped_in = new.filter(F.col("received_at") < instant(loaded)).join(old, "id", "left_anti")
         return [], {} if slipped_in.isEmpty() else {FACTS_OUTDATED: True}
 
+    def _withdrawals(self, gone: DataFrame) -> list[Change]:
+        """The change that has the next refresh take back those of some logs that were loaded, if any were."""
+        loaded = gone.filter(F.col("received_at") <= instant(self.store.note(RECEIVED_THROUGH)))
+        withdrawn = materialize(loaded.selectExpr("id AS log_id", "hunter_id"))
+        return [] if withdrawn.isEmpty() else [WITHDRAWN_LOGS.append(withdrawn)]
+
 
 def daily_summary(logs: DataFrame) -> DataFrame:
     """Per day of some archived logs: its delivery, logs and finds, and the hunters and dates that the finds touch."""
@@ -125,3 +139,11 @@ def daily_summary(logs: DataFrame) -> DataFrame:
         F.count_distinct(calendar_date(found_at)).alias("find_dates"),
         F.min(found_at).alias("earliest_find"),
     )
+
+
+def _laid_out(logs: DataFrame) -> DataFrame:
+    """Each log once and with its day, in ranges of day and id so that a busy day takes many tasks."""
+    columns = StructType.fromDDL(SCHEMAS["treasure_log"]).names
+    dated = logs.select(*columns, calendar_date(F.col("received_at")).alias(ARRIVAL_DAY))
+    dated = dated if has_few_copies(logs) else dated.distinct()
+    return dated.repartitionByRange(shuffle_partitions(logs.sparkSession), ARRIVAL_DAY, "id").distinct()

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from trovemart.functions.classes import TYPE_ATTRIBUTES
 from trovemart.operators.constraints import Rule, foreign_key, in_range, not_null, unique, violations
 from trovemart.operators.frames import small_table, union_all
+from trovemart.operators.screens import screened
 from trovemart.operators.sizes import sized
 from trovemart.operators.skew import lookup_join
 from trovemart.sources.operational import Sources
+from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.warehouse.build import row_counts
 from trovemart.warehouse.logs import distinct_logs
@@ -63,7 +65,13 @@ def check_sources(sources: Sources, store: Store) -> DataFrame:
 
 
 def surplus_logs(logs: DataFrame) -> DataFrame:
-    """Each log whose visit is also logged under a lower id, with the lowest as ``original_id``."""
-    ids = logs.dropna(subset=VISIT).groupBy(*VISIT).agg(F.min("id").alias("original_id"), F.max("id").alias("last_id"))
+    """Each log whose visit is also logged under a lower id, with the lowest as ``original_id``.
+
+    Of most logs just a hash of the visit is shuffled. Those that share theirs with another are then compared in full.
+    """
+    visits = logs.dropna(subset=VISIT).select("id", *VISIT, F.xxhash64(*VISIT).alias("visit"))
+    shared = materialize(visits.groupBy("visit").count().filter("count > 1").drop("count"))
+    suspects = materialize(screened(visits, shared, "visit").drop("visit"))
+    ids = suspects.groupBy(*VISIT).agg(F.min("id").alias("original_id"), F.max("id").alias("last_id"))
     doubled = sized(ids.filter("original_id != last_id").drop("last_id"))
-    return distinct_logs(lookup_join(logs, doubled, VISIT).filter("id != original_id"), "original_id", *VISIT)
+    return distinct_logs(lookup_join(suspects, doubled, VISIT).filter("id != original_id"), "original_id", *VISIT)
