@@ -16,6 +16,7 @@ from trovemart.operators import constraints, screens
 from trovemart.operators.frames import small_table
 from trovemart.plans import warehouse, warehouse_sql
 from trovemart.sources.operational import Sources
+from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
 from trovemart.warehouse import quality, refresh, tables
 from trovemart.warehouse.archive import LogArchive
@@ -96,3 +97,30 @@ def test_withdrawing_a_few_logs_does_not_move_all_others_again(spark, tmp_path,
         changes = refresh.fact_changes_since(store, earlier).select("log_id", "action")
         assert_rows(changes, [(ident(number), action) for number, action in actions.items()])
     assert work.rows_shuffled < FINDS / 10
+
+
+def test_new_finds_are_not_shuffled_to_meet_the_stored_facts(spark, tmp_path, store, configure, monkeypatch):
+    world = busy_village()
+    world["treasure_log"].append(log(FINDS, day(0.9), received=day(8)))
+    source_dir = write_sources(tmp_path, **world)
+    sources = Sources.parquet(spark, source_dir)
+    refresh.refresh_warehouse(sources.received_before(str(day(1.4))), store)
+    keys = dict(store.read(tables.FOUND_FACT).selectExpr("hex(log_id)", "fact_key").collect())
+    compare, shuffled = refresh.fact_differences, []
+
+    def measured(store, resolved, *others):
+        resolved = materialize(resolved)
+        with work_done(spark) as work:
+            changes = compare(store, resolved, *others)
+        shuffled.append(work.rows_shuffled)
+        return changes
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(refresh, "fact_differences", measured)
+    refresh.refresh_warehouse(sources, store)
+    assert shuffled[0] < FINDS / 10
+    assert_as_if_built(store, source_dir)
+    now = dict(store.read(tables.FOUND_FACT).selectExpr("hex(log_id)", "fact_key").collect())
+    added = sorted(key for log_id, key in now.items() if log_id not in keys)
+    assert added == list(range(len(keys) + 1, len(keys) + 1 + len(added)))
+    assert all(now[log_id] == key for log_id, key in keys.items() if log_id in now)
