@@ -14,7 +14,7 @@ from tests.support.work import work_done
 from trovemart.functions.text import readable_ids
 from trovemart.operators import constraints, screens
 from trovemart.operators.frames import small_table
-from trovemart.plans import warehouse, warehouse_sql
+from trovemart.plans import increments, published_sql, warehouse, warehouse_sql
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
@@ -124,3 +124,24 @@ def test_new_finds_are_not_shuffled_to_meet_the_stored_facts(spark, tmp_path, st
     added = sorted(key for log_id, key in now.items() if log_id not in keys)
     assert added == list(range(len(keys) + 1, len(keys) + 1 + len(added)))
     assert all(now[log_id] == key for log_id, key in keys.items() if log_id in now)
+
+
+def test_of_a_busy_hunters_new_finds_only_the_first_few_are_shuffled_for_the_levels(
+    spark, tmp_path, store, configure, monkeypatch
+):
+    source_dir = write_sources(tmp_path, **busy_village())
+    refresh.refresh_warehouse(Sources.parquet(spark, source_dir).received_before(str(day(1.05))), store)
+    choose, shuffled = refresh._hunters_in_question, []
+
+    def measured(*arguments):
+        with work_done(spark) as work:
+            chosen = choose(*arguments)
+        shuffled.append(work.rows_shuffled)
+        return chosen
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(refresh, "concurrently", lambda _, *actions: [action() for action in actions])
+    monkeypatch.setattr(refresh, "_hunters_in_question", measured)
+    history = increments.question_answers_refresh(spark, source_dir, store.root, catch_up="")
+    assert shuffled[0] < FINDS / 10
+    assert_matches_sql(history.drop("load_no"), source_dir, published_sql.ALL_ANSWERS)

@@ -101,8 +101,9 @@ def question_answers_refresh(
     """
     sources, store = Sources.parquet(spark, source_dir), Store(spark, store_dir)
     answers.keep_answers(store)
+    measures = refresh.shared_measures(sources)
     for load in due_loads(sources, store, "answered_loads", catch_up, store.note(tables.RECEIVED_THROUGH)):
-        refresh.refresh_warehouse(load.sources, store, web_service(weather_url))
+        refresh.refresh_warehouse(load.sources, store, web_service(weather_url), measures=measures)
         answers.record_answers(store, load)
     return store.read(tables.ANSWER_HISTORY)
 
