@@ -12,6 +12,7 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import day, hex_id, ident, log, village, write_sources
 from tests.support.work import work_done
 from trovemart.functions.text import readable_ids
+from trovemart.geography import duplicates
 from trovemart.operators import constraints, screens
 from trovemart.operators.frames import small_table
 from trovemart.plans import increments, published_sql, warehouse, warehouse_sql
@@ -145,3 +146,21 @@ def test_of_a_busy_hunters_new_finds_only_the_first_few_are_shuffled_for_the_lev
     history = increments.question_answers_refresh(spark, source_dir, store.root, catch_up="")
     assert shuffled[0] < FINDS / 10
     assert_matches_sql(history.drop("load_no"), source_dir, published_sql.ALL_ANSWERS)
+
+
+def test_cities_without_a_namesake_stay_out_of_the_search_for_neighbours(spark, as_if_large):
+    count = 5_000
+    names = "if(id < 2, 'Twin', string(id)) AS city_name", "'XA' AS country_code"
+    cities = spark.range(count).selectExpr("id AS city_id", *names, "id / 13 % 80 AS latitude", "0d AS longitude")
+    with work_done(spark) as work:
+        groups = duplicates.duplicate_groups(cities)
+        assert_rows(groups, [(0, 0, 2), (1, 0, 2), *((number, number, 1) for number in range(2, count))])
+    assert work.rows_shuffled < 5 * count
+
+
+def test_no_task_holds_all_cells_while_looking_for_neighbours(spark, capsys):
+    columns = "'XA' AS country_code", "'a' AS name", "id AS x", "id AS y", "id AS z", "id AS cell"
+    pairs = duplicates._nearby_cells(materialize(spark.range(100).selectExpr(*columns)))
+    assert len(pairs.collect()) == 99 + 98
+    pairs.explain()
+    assert "HashJoin" not in capsys.readouterr().out

@@ -18,6 +18,7 @@ from trovemart.operators.components import connected_components
 from trovemart.operators.keys import with_unique_number
 from trovemart.operators.nearest import nearest_site
 from trovemart.operators.skew import lookup_join
+from trovemart.session import shuffle_partitions
 from trovemart.sources.scratch import materialize
 
 _NAME = ("country_code", "name")
@@ -40,6 +41,9 @@ def duplicate_groups(cities: DataFrame, max_km: float = 10) -> DataFrame:
     indexes = {axis: F.floor(value / side) for axis, value in in_space(latitude, longitude).items()}
     binned = cities.filter(comparable).withColumns({"name": name, **indexes})
     binned = binned.select("city_id", "latitude", "longitude", *_CELL)
+    shared_names = materialize(binned.groupBy(*_NAME).count().filter("count > 1").drop("count"))
+    binned, singles = (lookup_join(binned, shared_names, _NAME, how) for how in ("left_semi", "left_anti"))
+    binned = materialize(binned)
 
     cells = with_unique_number(binned.select(*_CELL).distinct(), "cell")
     towns = materialize(lookup_join(binned, cells, _CELL).select("city_id", "latitude", "longitude", "cell"))
@@ -48,7 +52,8 @@ def duplicate_groups(cities: DataFrame, max_km: float = 10) -> DataFrame:
     members = materialize(labelled.selectExpr("city_id", "coalesce(component, cell) AS component"))
 
     groups = members.groupBy("component").agg(F.min("city_id").alias("group_id"), F.count("*").alias("group_size"))
-    alone = cities.filter(~comparable).selectExpr("city_id", "city_id AS group_id", "1L AS group_size")
+    alone = cities.filter(~comparable).select("city_id").union(singles.select("city_id"))
+    alone = alone.selectExpr("city_id", "city_id AS group_id", "1L AS group_size")
     return lookup_join(members, groups, "component").drop("component").unionByName(alone)
 
 
@@ -66,7 +71,10 @@ def _nearby_cells(cells: DataFrame) -> DataFrame:
         ends = (F.floor((F.col(axis) + shift) / width) for shift in (-_REACH, _REACH))
         cells = cells.withColumn(block, F.explode(F.array(*ends)))
     apart = F.greatest(*(F.abs(F.col(axis) - F.col(f"target_{axis}")) for axis in _AXES))
-    near = cells.join(targets, [*_NAME, *blocks]).filter((F.col("cell") < F.col("target")) & (apart <= _REACH))
+    # Spark judges the cells by their file, not eightfold, and would broadcast them. A merge holds one block at a time.
+    key, partitions = [*_NAME, *blocks], shuffle_partitions(cells.sparkSession)
+    cells, targets = (side.repartition(partitions, *key).hint("merge") for side in (cells, targets))
+    near = cells.join(targets, key).filter((F.col("cell") < F.col("target")) & (apart <= _REACH))
     return near.select("cell", "target")
 
 
