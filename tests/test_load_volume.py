@@ -19,7 +19,7 @@ from trovemart.plans import increments, published_sql, warehouse, warehouse_sql
 from trovemart.sources.operational import Sources
 from trovemart.sources.scratch import materialize
 from trovemart.sources.store import Store
-from trovemart.warehouse import quality, refresh, tables
+from trovemart.warehouse import quality, refresh, source_users, tables
 from trovemart.warehouse.archive import LogArchive
 
 FINDS = 6_000
@@ -164,3 +164,18 @@ def test_no_task_holds_all_cells_while_looking_for_neighbours(spark, capsys):
     assert len(pairs.collect()) == 99 + 98
     pairs.explain()
     assert "HashJoin" not in capsys.readouterr().out
+
+
+def test_the_account_of_changed_users_does_not_shuffle_the_finds_of_the_others(spark, tmp_path, store, configure):
+    world = busy_village()
+    world["treasure_log"] += [log(FINDS + number, day(number), hunter=9) for number in (1, 2, 3)]
+    for number, joined in ((20, []), (21, [(ident(9), None, None, ident(2))])):
+        source_dir = write_sources(tmp_path / str(number), **world | {"user_table": world["user_table"] + joined})
+        sources = Sources.parquet(spark, source_dir)
+        refresh.refresh_from_live_users(sources, store, str(day(number)))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with work_done(spark) as work:
+        effects = source_users.effects_of_changes(sources, store, str(day(21)))
+        assert_rows(effects, [(ident(9), "insert", "B", "Alpha", 1, 2, 1, 2)])
+    assert work.rows_shuffled < FINDS / 10
